@@ -121,9 +121,9 @@ def is_capex(rules: BusinessRules = DEFAULT_RULES) -> Column:
     return is_true(F.col("wbs_number").startswith(rules.capex_wbs_prefix))
 
 
-def pr_number() -> Column:
-    """The requisition of a details row, or its shopping cart if it has no usable one."""
-    return F.coalesce(integer_text("requisition_number"), "cart_number").alias("pr_number")
+def hot_requisitions(details: DataFrame) -> HotKeys:
+    """The requisitions with very many lines, such as standing ones."""
+    return HotKeys.find(details.select(_pr_number()).dropna(), "pr_number")
 
 
 def requisitions(details: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def requisitions(details: DataFrame) -> DataFrame:
     listings = details.select(
         compose_line_id("po_number", "po_line_item").alias("po_line_id"),
         F.struct(
-            pr_number(),
+            _pr_number(),
             F.expr("requisition_item AS pr_line"),
             F.expr("cart_creator AS requester"),
         ).alias("listing"),
@@ -247,3 +247,8 @@ def summary(line_items: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Data
 def _valuation_class() -> Column:
     """The class as a number, so that ``7800.0`` is 7800; null if it isn't one."""
     return F.expr("try_cast(valuation_class AS decimal(38,24))")
+
+
+def _pr_number() -> Column:
+    """The requisition of a details row, or its shopping cart if it has no usable one."""
+    return F.coalesce(integer_text("requisition_number"), "cart_number").alias("pr_number")

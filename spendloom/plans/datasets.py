@@ -96,11 +96,6 @@ class Datasets:
     def enriched_lines(self) -> DataFrame:
         return orders.with_requisitions(self.lines, self.table("po_details"), self.rules)
 
-    @cached_property
-    def hot_requisitions(self) -> HotKeys:
-        numbers = self.table("po_details").select(orders.pr_number())
-        return HotKeys.find(numbers.dropna(), "pr_number")
-
     @cached_property
     def balances(self) -> DataFrame:
         return orders.with_balances(self.kept_lines, self.cost_totals, self.rules)

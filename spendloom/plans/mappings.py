@@ -126,6 +126,6 @@ def _candidates(data: Datasets) -> DataFrame:
 
 
 def _new_mappings(data: Datasets, now: datetime) -> DataFrame:
-    rules = data.table("pr_pre_mappings")
-    matches = allocation.match_rules(_candidates(data), rules, data.hot_requisitions)
+    hot = orders.hot_requisitions(data.table("po_details"))
+    matches = allocation.match_rules(_candidates(data), data.table("pr_pre_mappings"), hot)
     return allocation.pending_mappings(matches, now)

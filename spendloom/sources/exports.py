@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.errors import MissingInput
 from spendloom.functions.dates import utc_date
 from spendloom.operators.columns import conform, union_all
 from spendloom.operators.ordering import with_position
 from spendloom.schemas import ACTIVITY, INPUTS, OPERATION, OPTIONAL_COLUMNS, PROJECT, record, without
 from spendloom.sources.csv_files import read_csv
+from spendloom.sources.files import Files
 from spendloom.sources.headers import MISSING_WORDS, ORIGIN, Layout, latest_file, literal_path
 from spendloom.sources.workbooks import read_workbooks
 
@@ -183,6 +185,13 @@ def read_export(spark: SparkSession, raw_dir: str, export: Export) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in export.constants.items()})
 
 
+def read_lookups(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup table from a JSON file that people maintain: a list with one object per entry."""
+    if not Files(spark).exists(str(path)):
+        raise MissingInput(f"no lookup file at {path}")
+    return spark.read.json(str(path), INPUTS["code_lookups"], multiLine=True, mode="FAILFAST")
+
+
 def as_input_table(table: str, exports: list[DataFrame]) -> DataFrame:
     """Stack the exports of a table, and derive the columns that say where each row stood.
 

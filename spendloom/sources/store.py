@@ -37,6 +37,7 @@ class Commit:
 
     number: int = 0
     tables: dict[str, dict[str, str]] = field(default_factory=dict)  # name -> part -> folder
+    schemas: dict[str, str] = field(default_factory=dict)  # name -> Spark's JSON form
     csv_exports: dict[str, str] = field(default_factory=dict)  # name -> folder
     reports: dict[str, Any] = field(default_factory=dict)
 
@@ -64,11 +65,14 @@ class Snapshot:
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """A table or one part of it. A declared table that was never written is empty."""
-        folders, schema = self.folders(table, part), STORED.get(table)
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-        if schema is None:
+        if table in STORED:
+            schema = STORED[table]
+        elif table in self.commit.schemas:
+            schema = StructType.fromJson(json.loads(self.commit.schemas[table]))
+        else:
             raise MissingInput(f"the store has no table {table}")
+        if folders := self.folders(table, part):
+            return self.spark.read.schema(schema).parquet(*folders)
         return empty_table(self.spark, schema)
 
 
@@ -97,6 +101,8 @@ class Transaction(Snapshot):
         """Replace a table, or add or replace one part of it. Returns a scan of the rows written."""
         if table in STORED:
             rows = conform(rows, STORED[table])
+        else:
+            self.commit.schemas[table] = rows.schema.json()
         if self.dry_run:
             self._put(self._unwritten, table, part, rows)
             return rows
