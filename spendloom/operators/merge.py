@@ -50,12 +50,9 @@ def merge_lines(
 
     With ``insert`` off only the stored lines are refreshed, which is all that a mapping can name.
     """
-    incoming = stamped(zero_filled(batch, "ordered_qty", "po_value_usd"), now).withColumn(
-        "po_line_item_id", new_line_id()
-    )
     merged = _overlay(
         conform(stored, STORED["po_line_items"]),
-        incoming,
+        as_stored_lines(batch, now),
         key=["po_line_id"],
         keep=("po_line_item_id", "created_at"),
         how="full" if insert else "left",
@@ -66,6 +63,12 @@ def merge_lines(
     )
 
 
+def as_stored_lines(batch: DataFrame, now: datetime) -> DataFrame:
+    """Prepared lines as they would be stored if all of them were new."""
+    filled = zero_filled(batch, "ordered_qty", "po_value_usd")
+    return stamped(filled, now).withColumn("po_line_item_id", new_line_id())
+
+
 def new_line_id() -> Column:
     """The id under which a line is first stored."""
     return stable_uuid("po_line_items", "po_line_id")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.operators.columns import union_all
+from spendloom.session import task_count
 
 # A key with about this many rows is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.spendloom.hotKeyRows"
@@ -21,6 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 2_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_TASK = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -110,7 +112,7 @@ class HotKeys:
         on = [self.column, *also_on]
         if not self.values and not self.nulls:
             return rows.join(lookup, on, how)
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
         key = F.col(self.column)
         is_hot = key.isin(*self.values) if self.values else F.lit(False)
         spread = F.pmod(F.hash(*spread_by), F.lit(salts))

@@ -193,7 +193,7 @@ def load_reservation_workbooks(
     )
     if reasons and options.strict:
         raise ValidationFailed(f"{table} has rows that cannot be loaded: {reasons}")
-    _enforce(table, verdicts, options)
+    enforce_guards(verdicts, options)
 
     accepted = judged.where("rejection IS NULL").drop("rejection")
     batch = merge.last_versions(
@@ -207,6 +207,17 @@ def load_reservation_workbooks(
     tx.report(f"load/{table}", {"guards": verdicts, "set_aside": reasons})
 
 
+def enforce_guards(verdicts: list[dict], options: LoadOptions) -> None:
+    """Stop at the first guard that failed, or only warn if the load is forced."""
+    for verdict in verdicts:
+        if verdict["passed"]:
+            continue
+        finding = "{table_name} fails the {guard} guard: {observed} against {baseline}"
+        if not options.force:
+            raise LoadStopped(finding.format(**verdict))
+        log.warning("%s; the load is forced", finding.format(**verdict))
+
+
 def _vet(
     table: str,
     batch: DataFrame,
@@ -225,20 +236,10 @@ def _vet(
     checks.raise_on_errors(
         table, [row for row in findings if not lenient or row["rule_name"] == _KEY_RULE]
     )
-    _enforce(table, outcomes, options)
+    enforce_guards(outcomes, options)
     return {"rules": findings, "guards": outcomes}
 
 
-def _enforce(table: str, verdicts: list[dict], options: LoadOptions) -> None:
-    for verdict in verdicts:
-        if verdict["passed"]:
-            continue
-        finding = "{guard} guard: observed {observed} against {baseline}".format(**verdict)
-        if not options.force:
-            raise LoadStopped(f"{table} fails the {finding}")
-        log.warning("%s is forced past the %s", table, finding)
-
-
 def _set_aside_orphans(
     tx: Transaction, table: str, batch: DataFrame, stored_lines: DataFrame, amount: str
 ) -> dict:

@@ -11,7 +11,7 @@ One job at a time may write to a store; a second one fails when it commits.
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -38,7 +38,7 @@ class Commit:
     number: int = 0
     tables: dict[str, dict[str, str]] = field(default_factory=dict)  # name -> part -> folder
     schemas: dict[str, str] = field(default_factory=dict)  # name -> Spark's JSON form
-    csv_exports: dict[str, str] = field(default_factory=dict)  # name -> folder
+    exports: dict[str, str] = field(default_factory=dict)  # name -> folder
     reports: dict[str, Any] = field(default_factory=dict)
 
 
@@ -60,8 +60,11 @@ class Snapshot:
         """Where a table, or one part of it, lies."""
         return _chosen(self.commit.tables, table, part)
 
-    def csv_folder(self, name: str) -> str:
-        return self.commit.csv_exports[name]
+    def export_folder(self, name: str) -> str:
+        """Where a result that isn't a table lies, such as ``csv/<table>`` or ``models/<name>``."""
+        if name not in self.commit.exports:
+            raise MissingInput(f"the store has no export {name}")
+        return self.commit.exports[name]
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """A table or one part of it. A declared table that was never written is empty."""
@@ -125,12 +128,15 @@ class Transaction(Snapshot):
             for part, rows in list(parts.items()):
                 self.write(table, rows, part)
 
-    def export_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace the CSV copy of a result."""
+    def export(self, name: str, write: Callable[[str], None]) -> None:
+        """Replace a result that isn't a table; ``write`` is given the new folder."""
         if not self.dry_run:
-            folder = self._new_folder(f"csv/{name}")
-            write_csv(rows, folder)
-            self.commit.csv_exports[name] = folder
+            folder = self._new_folder(name)
+            write(folder)
+            self.commit.exports[name] = folder
+
+    def export_csv(self, table: str, rows: DataFrame) -> None:
+        self.export(f"csv/{table}", lambda folder: write_csv(rows, folder))
 
     def report(self, name: str, figures: Any) -> None:
         """Log a job's figures and keep them with the commit."""
