@@ -1,4 +1,4 @@
-"""Linear models over hashed tokens. Their size is bounded, however many lines they learn from.
+"""Linear models over tokens. Their size is bounded, however many lines they learn from.
 
 Examples have the columns ``tokens`` and ``actual``. A trained pipeline needs only ``tokens``.
 """
@@ -6,27 +6,39 @@ Examples have the columns ``tokens`` and ``actual``. A trained pipeline needs on
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    IndexToString,
+    StringIndexerModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MIN_FEATURES, _MAX_FEATURES = 2**13, 2**20
+from spendloom.session import new_folder
+
+_MAX_FEATURES = 2**18
 # Each is a pass over the examples; held-out accuracy stops improving at about a dozen.
 _ITERATIONS = 15
 
 
 def train_classifier(examples: DataFrame, labels: Sequence[str], count: int) -> PipelineModel:
     """A logistic regression that picks one of ``labels``, from ``count`` examples."""
-    hasher = _hasher(count)
+    vocabulary = _vocabulary(examples)
     indexer = StringIndexerModel.from_labels(list(labels), "actual", "label")
     model = LogisticRegression(
         family="multinomial", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
-    ).fit(indexer.transform(hasher.transform(examples)))
+    ).fit(indexer.transform(vocabulary.transform(examples)))
+    if len(labels) <= 2:
+        # The training summary of a binary model holds the session, which cannot be sent to tasks.
+        # A model that was saved and read back has no summary.
+        model.save(folder := new_folder(examples.sparkSession, "model"))
+        model = LogisticRegressionModel.load(folder)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    return PipelineModel([hasher, model, names])
+    return PipelineModel([vocabulary, model, names])
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -41,11 +53,11 @@ def train_duration_model(examples: DataFrame, count: int) -> PipelineModel:
     A slow vendor and a slow kind of goods multiply, and the mean of a logarithm lands near the
     median, which is the guess with the least absolute error.
     """
-    hasher = _hasher(count)
+    vocabulary = _vocabulary(examples)
     model = LinearRegression(
         solver="l-bfgs", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
-    ).fit(hasher.transform(examples).withColumn("label", F.log1p("actual")))
-    return PipelineModel([hasher, model])
+    ).fit(vocabulary.transform(examples).withColumn("label", F.log1p("actual")))
+    return PipelineModel([vocabulary, model])
 
 
 def predict_duration(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -54,7 +66,9 @@ def predict_duration(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, days)
 
 
-def _hasher(examples: int) -> HashingTF:
-    """More examples bring more vendors and words, and can support more coefficients."""
-    size = min(max(2 ** (examples // 4).bit_length(), _MIN_FEATURES), _MAX_FEATURES)
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
+def _vocabulary(examples: DataFrame) -> CountVectorizerModel:
+    """The commonest tokens. Hashing would leave most coefficients 0, which makes scoring slow."""
+    counter = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, binary=True
+    )
+    return counter.fit(examples)

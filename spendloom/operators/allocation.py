@@ -42,6 +42,8 @@ def unmapped_lines(lines: DataFrame, stored_lines: DataFrame, mappings: DataFram
         .where("is_mapped IS NOT TRUE")
         .withColumn("po_line_item_id", F.coalesce("po_line_item_id", new_line_id()))
         .drop("is_mapped")
+        # An earlier run may have mapped a line ahead of its first load.
+        .join(mappings, "po_line_item_id", "left_anti")
     )
 
 

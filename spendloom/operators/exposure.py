@@ -21,6 +21,7 @@ from spendloom.operators.skew import HotKeys, Lane, RunningSum
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
 
+_COLUMNS = PREPARED["grir_exposures"].names
 _OPENS = f"(net > 0 AND net - {NET_CHANGE} <= 0)"
 _CLEARS = f"(net <= 0 AND net - {NET_CHANGE} > 0)"
 
@@ -54,9 +55,18 @@ def open_exposures(
             F.expr(f"{opened} AS first_exposure_date"),
         )
         .where("grir_qty > 0")
-        .withColumn("snapshot_date", F.lit(snapshot_date))
+        .withColumn("grir_value", value_at_line_price("grir_qty"))
     )
-    return _aged(exposed, rules).selectExpr(*PREPARED["grir_exposures"].names, *line_columns)
+    return aged(exposed, snapshot_date, rules).selectExpr(*_COLUMNS, *line_columns)
+
+
+def aged(
+    exposures: DataFrame, snapshot_date: date | Column, rules: BusinessRules = DEFAULT_RULES
+) -> DataFrame:
+    """The same exposures as a snapshot of the given day, with their age and bucket then."""
+    days = days_open("first_exposure_date", snapshot_date)
+    dated = exposures.withColumns({"snapshot_date": F.lit(snapshot_date), "days_open": days})
+    return dated.withColumn("time_bucket", age_bucket(F.col("days_open"), rules))
 
 
 def aging_summary(
@@ -83,6 +93,27 @@ def bucket_totals(exposures: DataFrame) -> DataFrame:
     )
 
 
+def roll_forward(opening: DataFrame, closing: DataFrame) -> DataFrame:
+    """Explain the change between two snapshots by the lines that are new, cleared or moved."""
+    old = opening.selectExpr("po_line_id", "grir_qty AS old_qty", "grir_value AS old_value")
+    movement = """
+        CASE WHEN old_qty IS NULL THEN 'new'
+             WHEN grir_qty IS NULL THEN 'cleared'
+             WHEN grir_qty > old_qty THEN 'grown'
+             WHEN grir_qty < old_qty THEN 'reduced'
+             ELSE 'unchanged' END AS movement"""
+    return (
+        old.join(closing, "po_line_id", "full")
+        .groupBy(F.expr(movement))
+        .agg(
+            F.count("*").alias("line_count"),
+            total("old_value").alias("opening_value"),
+            total("grir_value").alias("closing_value"),
+        )
+        .withColumn("value_change", F.expr("closing_value - opening_value"))
+    )
+
+
 def month_end_exposures(
     postings: DataFrame,
     lines: DataFrame,
@@ -117,12 +148,13 @@ def month_end_exposures(
             "months_held": F.months_between(next_change, "month_end").cast("int"),
         }
     )
-    snapshots = (
+    repeated = (
         states.where("grir_qty > 0")
+        .withColumn("grir_value", value_at_line_price("grir_qty"))
         .withColumn("months_later", F.expr("explode(sequence(0, months_held - 1))"))
-        .withColumn("snapshot_date", F.expr("last_day(add_months(month_end, months_later))"))
     )
-    return _aged(snapshots, rules).selectExpr(*PREPARED["grir_exposures"].names)
+    snapshot_date = F.expr("last_day(add_months(month_end, months_later))")
+    return aged(repeated, snapshot_date, rules).selectExpr(*_COLUMNS)
 
 
 def episodes(
@@ -177,14 +209,3 @@ def _with_net(postings: DataFrame, lines: DataFrame, hot: HotKeys | None) -> Dat
     net = running_net()
     hot = hot or HotKeys.find(postings, "po_line_id")
     return hot.in_lanes(postings, lambda rows, lane: lane.running(lane.join(rows, lines), net))
-
-
-def _aged(exposed: DataFrame, rules: BusinessRules) -> DataFrame:
-    days = days_open("first_exposure_date", F.col("snapshot_date"))
-    return exposed.withColumns(
-        {
-            "grir_value": value_at_line_price("grir_qty"),
-            "days_open": days,
-            "time_bucket": age_bucket(days, rules),
-        }
-    )

@@ -13,11 +13,11 @@ from spendloom.operators.skew import HotKeys
 HIERARCHY = ("sub_business_line", "cost_line", "spend_type", "spend_sub_category")
 
 
-def latest_budgets(projects: DataFrame, budget_lines: DataFrame) -> DataFrame:
-    """Per project with budget lines, the total of its latest version, even if that is empty."""
+def latest_budgets(projects: DataFrame, budget_lines: DataFrame, *by: str) -> DataFrame:
+    """The total of each project's latest version, even an empty one, split ``by`` budget columns."""
     return (
         _with_latest_versions(projects, budget_lines)
-        .groupBy("project_id")
+        .groupBy("project_id", *by)
         .agg(
             F.expr("max(new_version) AS latest_version"),
             total(F.expr(_sum("new_costs"))).alias("total_budget"),

@@ -37,6 +37,8 @@ LEDGER_COLUMNS = (
     "cost_impact_amount",
 )
 
+_AFFECTS_COST = f"NOT is_simple OR posting_type = '{RECEIPT}'"
+
 
 def cost_ledger(
     postings: DataFrame,
@@ -60,6 +62,22 @@ def cost_ledger(
     )
 
 
+def ledger_postings(
+    postings: DataFrame,
+    lines: DataFrame,
+    rules: BusinessRules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """The line and ``transaction_type`` of each ledger row. Counting them needs no running sum."""
+    kinds = lines.select("po_line_id", orders.is_simple(rules).alias("is_simple"))
+    hot = hot or HotKeys.find(postings, "po_line_id")
+    return (
+        hot.join(postings.where(f"NOT {IS_ZERO_RECEIPT}"), kinds, ["source_seq"], "inner")
+        .where(_AFFECTS_COST)
+        .selectExpr("po_line_id", "posting_type AS transaction_type")
+    )
+
+
 def transactions(ledger: DataFrame) -> DataFrame:
     """The ledger as load-ready rows whose ids stay the same from run to run.
 
@@ -160,8 +178,7 @@ def _running(
     prices = lines.select(*PRICE_COLUMNS, orders.is_simple(rules).alias("is_simple"), *line_columns)
 
     def compute(rows: DataFrame, lane: Lane) -> DataFrame:
-        counted = lane.join(rows, prices).where(f"NOT is_simple OR posting_type = '{RECEIPT}'")
-        return lane.running(counted, *sums)
+        return lane.running(lane.join(rows, prices).where(_AFFECTS_COST), *sums)
 
     hot = hot or HotKeys.find(postings, "po_line_id")
     return hot.in_lanes(postings.where(f"NOT {IS_ZERO_RECEIPT}"), compute)

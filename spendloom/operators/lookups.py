@@ -1,7 +1,7 @@
 """Translating codes through the lookup table of vendors, plants, districts and business lines.
 
-The joins carry no hint: Spark broadcasts the table while its files are small and shuffles it
-otherwise.
+Callers mark the table for broadcast after checking its size. A table too large for that is joined
+by shuffles that adaptive execution can split.
 """
 
 from pyspark.sql import DataFrame

@@ -190,11 +190,12 @@ def lines_with_known_wbs(lines: DataFrame, wbs_numbers: DataFrame) -> DataFrame:
     """The ids of the lines whose WBS number is in the master.
 
     Only these two columns are shuffled by number; the full lines are joined by their id alone.
+    Declaring the ids distinct lets Spark drop that join where the flag goes unused.
     """
     numbered = lines.where("wbs_number IS NOT NULL").select("po_line_id", "wbs_number")
     known = wbs_numbers.select("wbs_number").distinct()
     hot = HotKeys.find(numbered, "wbs_number")
-    return hot.join(numbered, known, ["po_line_id"], "left_semi").select("po_line_id")
+    return hot.join(numbered, known, ["po_line_id"], "left_semi").select("po_line_id").distinct()
 
 
 def with_wbs_check(lines: DataFrame, known_lines: DataFrame | None) -> DataFrame:
@@ -244,6 +245,18 @@ def summary(line_items: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Data
     )
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """One row per order, from lines with their status: what it is worth and how much is open."""
+    amounts = ("po_value_usd", "cost_impact_value", "open_po_value")
+    return lines.groupBy("po_number").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count_if(NOT is_effectively_closed) AS unfinished_lines"),
+        F.expr("count_if(po_lifecycle_status NOT IN ('open', 'closed')) AS blocked_lines"),
+        *(total(name).alias(name) for name in amounts),
+        F.expr("min(if(is_effectively_closed, NULL, expected_delivery_date)) AS next_delivery_date"),
+    )
+
+
 def _valuation_class() -> Column:
     """The class as a number, so that ``7800.0`` is 7800; null if it isn't one."""
     return F.expr("try_cast(valuation_class AS decimal(38,24))")

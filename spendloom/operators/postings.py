@@ -66,6 +66,46 @@ def quantity_totals(postings: DataFrame) -> DataFrame:
     )
 
 
+def running_totals(postings: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each posting of ``lines`` with the quantities received and invoiced on its line so far."""
+    sums = [
+        RunningSum(name, F.expr(change), posting_step())
+        for name, change in (("received_so_far", RECEIVED), ("invoiced_so_far", INVOICED))
+    ]
+    known = lines.select("po_line_id")
+    hot = hot or HotKeys.find(postings, "po_line_id")
+    summed = hot.in_lanes(postings, lambda rows, lane: lane.running(lane.join(rows, known), *sums))
+    return summed.select(
+        "posting_type",
+        "source_seq",
+        "po_line_id",
+        "posting_date",
+        "quantity",
+        *(or_zero(running.name, 4).alias(running.name) for running in sums),
+    )
+
+
+def repeated_invoices(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices that look booked twice: the same line, day and quantity, and not reversed that day.
+
+    ``surplus_value`` is what the copies beyond the first are worth at the line's price.
+    """
+    repeats = (
+        invoices.where("posting_date IS NOT NULL AND quantity != 0")
+        .groupBy("po_line_id", "posting_date", F.abs("quantity").alias("quantity"))
+        .agg(
+            F.expr("count_if(quantity > 0) - count_if(quantity < 0) AS copies"),
+            F.expr("min(source_seq) AS first_source_seq"),
+        )
+        .where("copies > 1")
+    )
+    hot = HotKeys.find(invoices, "po_line_id")
+    surplus = F.expr("CAST(quantity * int(copies - 1) AS decimal(18,4))")
+    return hot.join(repeats, lines.select(*PRICE_COLUMNS), ["first_source_seq"], "inner").select(
+        *repeats.columns, value_at_line_price(surplus).alias("surplus_value")
+    )
+
+
 def three_way_match(lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Compare the ordered, received and invoiced quantity of every line."""
     status = """

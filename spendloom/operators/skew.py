@@ -170,6 +170,8 @@ def _sum_in_blocks(rows: DataFrame, source: DataFrame, key: str, running: Runnin
     kind = totals.schema["subtotal"].dataType
     return (
         rows.withColumns(place)
+        # One key's rows compress so well that adaptive execution would merge them into few tasks.
+        .repartition(task_count(rows.sparkSession), *block)
         .join(carried, block, "left")
         .withColumn(running.name, (so_far + F.col("carried")).cast(kind))
         .drop(*place, "carried")

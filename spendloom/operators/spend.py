@@ -155,6 +155,23 @@ def financials_view(financials: DataFrame) -> DataFrame:
     return financials.drop("start_date", "first_order_date")
 
 
+def control_matrix(projects: DataFrame, budget_lines: DataFrame, split: DataFrame) -> DataFrame:
+    """Per project and cost line: the latest budget, what is committed against it, and what is left."""
+    key = ["project_id", "cost_line"]
+    amounts = {
+        "committed_amount": "mapped_amount",
+        "actual_amount": "actual_amount",
+        "future_amount": "future_amount",
+    }
+    spend = split.groupBy(key).agg(*(F.sum(source).alias(name) for name, source in amounts.items()))
+    return (
+        forecasts.latest_budgets(projects, budget_lines, "cost_line")
+        .join(spend, key, "left")
+        .select(*key, "total_budget", *(or_zero(name).alias(name) for name in amounts))
+        .withColumn("uncommitted_budget", F.expr("total_budget - committed_amount"))
+    )
+
+
 def project_kpis(financials: DataFrame, as_of: date) -> DataFrame:
     """Budget variance, utilisation and spend per elapsed month, part months counting pro rata."""
     start = F.coalesce("start_date", "first_order_date", F.lit(DEFAULT_BURN_START))

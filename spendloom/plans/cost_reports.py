@@ -33,6 +33,15 @@ def month_end_exposure_history(
     )
 
 
+def exposure_roll_forward(
+    spark: SparkSession, data_dir: str, last_load: date = PREVIOUS_RUN_TIME.date()
+) -> DataFrame:
+    """How the exposure moved since the last load: new, grown, reduced, cleared and unchanged."""
+    earlier, current = Datasets(spark, data_dir, seen_by=last_load), Datasets(spark, data_dir)
+    opening = earlier.using(hot_lines=current.hot_lines).exposures
+    return exposure.roll_forward(opening, current.exposures)
+
+
 def exposure_episodes(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
     """Every spell in which a simple line was invoiced ahead of receipt, with its peak and end."""
     data = Datasets(spark, data_dir)
@@ -51,7 +60,7 @@ def vendor_exposure_ranking(
         data.rules,
         line_columns=("plant_code", "vendor_id"),
     )
-    return exposure.vendor_ranking(orders.with_location(exposures, data.table("code_lookups")), count)
+    return exposure.vendor_ranking(orders.with_location(exposures, data.lookups), count)
 
 
 def monthly_cost_by_nis_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +84,15 @@ def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the ordered, received and invoiced quantity of every line."""
     data = Datasets(spark, data_dir)
     return postings.three_way_match(data.kept_lines, data.postings)
+
+
+def posting_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trail behind cost and exposure: a line's received and invoiced totals at each posting."""
+    data = Datasets(spark, data_dir)
+    return postings.running_totals(data.postings, data.kept_lines)
+
+
+def repeated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that seem to have been booked more than once, and what the extra copies are worth."""
+    data = Datasets(spark, data_dir)
+    return postings.repeated_invoices(data.table("ir_postings"), data.kept_lines)

@@ -12,7 +12,7 @@ from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
 from spendloom.sources.files import Files
-from spendloom.sources.store import Snapshot
+from spendloom.sources.store import Snapshot, Transaction
 from spendloom.sources.tables import read_table, table_path
 
 # The stored tables that start out as a dump among the inputs, with the name of that dump.
@@ -20,10 +20,10 @@ DUMPS = {
     "po_line_items": "stored_lines",
     "po_mappings": "po_mappings",
     "pr_pre_mappings": "pr_pre_mappings",
-    "projects": "projects",
-    "cost_breakdown": "cost_breakdown",
 }
 
+MAX_BROADCAST_FILE_BYTES = 4 * 2**20
+
 
 class Datasets:
     """The lazily built DataFrames of one folder of inputs."""
@@ -57,7 +57,7 @@ class Datasets:
             self._tables[name] = rows
         return self._tables[name]
 
-    def using(self, **datasets: DataFrame) -> "Datasets":
+    def using(self, **datasets: DataFrame | HotKeys) -> "Datasets":
         """A copy in which the named datasets are the given ones, such as a stage's written output."""
         copy = Datasets(self.spark, self.data_dir, self.rules, self.snapshot_date, self.seen_by)
         copy._tables = dict(self._tables)
@@ -73,6 +73,19 @@ class Datasets:
                 copy._tables[dump] = snapshot.read(stored)
         return copy
 
+    def seed(self, tx: Transaction, *tables: str) -> None:
+        """Start those of the stored tables that the store lacks from their dumps, if there are any."""
+        for table in tables:
+            if not tx.has(table) and self.has(DUMPS[table]):
+                tx.seed(table, self.table(DUMPS[table]))
+
+    @cached_property
+    def lookups(self) -> DataFrame:
+        """The lookup table, marked for broadcast if its files are small."""
+        rows = self.table("code_lookups")
+        size = Files(self.spark).size(table_path(self.data_dir, "code_lookups"))
+        return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
+
     # Order lines
 
     @cached_property
@@ -82,11 +95,11 @@ class Datasets:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return orders.with_names(self.kept_lines, self.table("code_lookups"))
+        return orders.with_names(self.kept_lines, self.lookups)
 
     @cached_property
     def located_lines(self) -> DataFrame:
-        return orders.with_location(self.kept_lines, self.table("code_lookups"))
+        return orders.with_location(self.kept_lines, self.lookups)
 
     @cached_property
     def requisitioned_lines(self) -> DataFrame:
@@ -94,7 +107,9 @@ class Datasets:
 
     @cached_property
     def enriched_lines(self) -> DataFrame:
-        return orders.with_requisitions(self.lines, self.table("po_details"), self.rules)
+        # The wide rows are shuffled once here, which serves every later join on the line id.
+        by_line = self.lines.repartition("po_line_id")
+        return orders.with_requisitions(by_line, self.table("po_details"), self.rules)
 
     @cached_property
     def balances(self) -> DataFrame:
@@ -140,6 +155,11 @@ class Datasets:
     def transactions(self) -> DataFrame:
         return ledger.transactions(self.ledger)
 
+    @cached_property
+    def ledger_postings(self) -> DataFrame:
+        """A row per transaction, for jobs that only count them."""
+        return ledger.ledger_postings(self.postings, self.kept_lines, self.rules, self.hot_lines)
+
     @cached_property
     def exposures(self) -> DataFrame:
         return exposure.open_exposures(
@@ -155,7 +175,7 @@ class Datasets:
 
     @cached_property
     def wbs_entries(self) -> DataFrame:
-        return wbs.with_codes(self.wbs_mentions, self.table("code_lookups"))
+        return wbs.with_codes(self.wbs_mentions, self.lookups)
 
     @cached_property
     def wbs_details(self) -> DataFrame:

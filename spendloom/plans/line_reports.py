@@ -26,6 +26,12 @@ def line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.summary(data.statuses, data.rules)
 
 
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's value, recognised cost, open value, unfinished lines and next delivery."""
+    data = Datasets(spark, data_dir)
+    return orders.order_totals(orders.with_status(data.balances, data.rules))
+
+
 def line_cancellation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's lifecycle status, overruled by the latest decided request to cancel it."""
     data = Datasets(spark, data_dir)
@@ -41,7 +47,7 @@ def change_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign lines to business units by rules on business line and location."""
     data = Datasets(spark, data_dir)
-    return lookups.business_unit_lines(data.located_lines, data.table("code_lookups"))
+    return lookups.business_unit_lines(data.located_lines, data.lookups)
 
 
 def vendor_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,19 @@ are small. For one guarded load of a prepared table, use ``load_prepared``.
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.errors import EmptyBatch
-from spendloom.operators import guards, merge, reservations
+from spendloom.operators import exposure, guards, merge, reservations
 from spendloom.operators.columns import union_all
 from spendloom.plans import loaders
-from spendloom.plans.datasets import Datasets
+from spendloom.plans.datasets import DUMPS, Datasets
 from spendloom.plans.defaults import EXPORT_DAY, PREVIOUS_RUN_TIME, RUN_TIME
 from spendloom.plans.loaders import LoadOptions
+from spendloom.plans.mappings import match_stored_lines
 from spendloom.schemas import PREPARED
 from spendloom.session import materialize, run_together
 from spendloom.sources.csv_files import read_prepared
@@ -47,6 +49,7 @@ SNAPSHOT_LOADS = (
 
 def load_prepared(
     spark: SparkSession,
+    data_dir: str,
     output_dir: str,
     table: str,
     now: datetime,
@@ -55,13 +58,19 @@ def load_prepared(
     strict: bool = False,
     dry_run: bool = False,
 ) -> dict:
-    """Load one table from the store's prepared copy, or from prepared CSV files; returns the report."""
+    """Load one table from the store's prepared copy or from prepared CSV files, and report.
+
+    A load of lines is followed by matching them to the pre-mapping rules.
+    """
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
+        Datasets(spark, data_dir).seed(tx, *DUMPS)
         if csv_pattern:
             batch = materialize(read_prepared(spark, csv_pattern, PREPARED[table]))
         else:
             batch = tx.read(f"prepared/{table}")
         loaders.load_table(tx, table, batch, now, LoadOptions(force, strict))
+        if table == "po_line_items":
+            match_stored_lines(tx, now)
     return tx.reports[f"load/{table}"]
 
 
@@ -76,8 +85,8 @@ def load_po_line_items(
     """Merge the exported lines into the stored ones; returns the main columns of the result."""
     data = Datasets(spark, data_dir)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
-        tx.seed("po_line_items", data.over(tx).table("stored_lines"))
-        loaders.load_line_items(tx, materialize(data.line_items), now, LoadOptions(force))
+        data.seed(tx, "po_line_items")
+        loaders.load_line_items(tx, data.line_items, now, LoadOptions(force))
     return tx.read("po_line_items").selectExpr(
         "po_line_id",
         "po_line_item_id",
@@ -118,15 +127,12 @@ def load_grir_exposures(
     dry_run: bool = False,
 ) -> DataFrame:
     """Build the history of exposure snapshots. An empty snapshot is refused and changes nothing."""
-
-    def snapshot(load: SnapshotLoad) -> Callable[[], DataFrame]:
-        past = Datasets(spark, data_dir, snapshot_date=load.snapshot_date, seen_by=load.seen_by)
-        return lambda: materialize(past.exposures)
-
-    batches = run_together(spark, *map(snapshot, loads))
+    data, days = Datasets(spark, data_dir), sorted({load.seen_by for load in loads})
+    exposed = dict(zip(days, _replayed(data, days, lambda past: past.exposures), strict=True))
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
-        lines = Datasets(spark, data_dir).over(tx).table("stored_lines")
-        for batch, load in zip(batches, loads, strict=True):
+        lines = data.over(tx).table("stored_lines")
+        for load in loads:
+            batch = exposure.aged(exposed[load.seen_by], load.snapshot_date, data.rules)
             try:
                 loaders.load_exposures(tx, batch, lines, load.now)
             except EmptyBatch as refusal:
@@ -181,13 +187,16 @@ def load_guard_verdicts(
     stored_lines = data.table("stored_lines")
     batches = {
         "po_line_items": data.kept_lines,
-        "po_transactions": data.transactions,
+        "po_transactions": data.ledger_postings,
         "grir_exposures": data.exposures,
         "wbs_details": data.wbs_details,
         "reservations": data.reservations,
     }
     loadable = data.kept_lines.join(stored_lines.where("is_active"), "po_line_id", "left_semi")
-    before, after = (source.using(kept_lines=loadable).transactions for source in (past, data))
+    before, after = (
+        exports.using(kept_lines=loadable, hot_lines=data.hot_lines).ledger_postings
+        for exports in (past, data)
+    )
     return union_all(
         [
             *(guards.min_rows(table, batch) for table, batch in batches.items()),
@@ -214,9 +223,13 @@ def line_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     data: Datasets, days: Sequence[date], dataset: Callable[[Datasets], DataFrame]
 ) -> list[DataFrame]:
-    """A dataset as it stood on each of the days, computed side by side."""
+    """A dataset as it stood on each of the days, computed side by side.
+
+    The last day is the present one and sees every row, whatever its ``first_seen`` claims.
+    """
 
-    def as_of(day: date) -> Callable[[], DataFrame]:
-        return lambda: materialize(dataset(Datasets(data.spark, data.data_dir, seen_by=day)))
+    def as_of(day: date) -> DataFrame:
+        seen_by = day if day < max(days) else None
+        return materialize(dataset(Datasets(data.spark, data.data_dir, seen_by=seen_by)))
 
-    return run_together(data.spark, *map(as_of, days))
+    return run_together(data.spark, *(partial(as_of, day) for day in days))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators import allocation, orders, wbs
+from spendloom.operators.skew import HotKeys
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
 from spendloom.session import materialize, run_together
@@ -22,7 +23,7 @@ def match_pre_mappings(
     with TableStore(spark, output_dir).transaction() as tx:
         data = Datasets(spark, data_dir).over(tx)
         added = materialize(_new_mappings(data, now))
-        tx.seed("po_mappings", data.table("po_mappings"))
+        data.seed(tx, "po_mappings")
         tx.append("po_mappings", added)
     return added.drop("mapping_id", "po_line_item_id", "is_amortised", "created_at")
 
@@ -33,26 +34,20 @@ def pre_mapping_upkeep(
     """Match, recount the rules that gained lines and expire overdue ones; returns every rule."""
     with TableStore(spark, output_dir).transaction() as tx:
         data = Datasets(spark, data_dir).over(tx)
-        tx.seed("po_mappings", data.table("po_mappings"))
-        tx.seed("pr_pre_mappings", data.table("pr_pre_mappings"))
-        rules = store_matches(tx, _new_mappings(data, now), now)
+        data.seed(tx, "po_mappings", "pr_pre_mappings")
+        rules = _store_matches(tx, _new_mappings(data, now), now)
     return rules.select(
         "rule_id", "rule_status", "matched_count", "pending_confirmation_count", "confirmed_count"
     )
 
 
-def store_matches(tx: Transaction, new_mappings: DataFrame, now: datetime) -> DataFrame:
-    """Append new mappings and bring their rules up to date; returns the rules with their gains."""
-    earlier = tx.read("po_mappings")
-    rules = tx.read("pr_pre_mappings").withColumn("status_before", F.col("rule_status"))
-    updated = allocation.after_matching(rules, earlier, tx.append("po_mappings", new_mappings), now)
-    figures = updated.selectExpr(
-        "coalesce(sum(matched_count), 0) AS matches",
-        "count_if(rule_status != status_before) AS rules_expired",
-    )
-    _, report = run_together(tx.spark, lambda: tx.write("pr_pre_mappings", updated), figures.first)
-    tx.report("pre_mapping", report.asDict())
-    return updated
+def match_stored_lines(tx: Transaction, now: datetime) -> None:
+    """The step that follows a load of lines: match the active ones, then update the rules."""
+    lines = tx.read("po_line_items").where("is_active AND pr_number IS NOT NULL")
+    unmapped = lines.join(tx.read("po_mappings"), "po_line_item_id", "left_anti")
+    hot = HotKeys.find(lines, "pr_number")
+    matches = allocation.match_rules(unmapped, tx.read("pr_pre_mappings"), hot)
+    _store_matches(tx, allocation.pending_mappings(matches, now), now)
 
 
 def admit_pre_mappings(
@@ -66,7 +61,7 @@ def admit_pre_mappings(
             data.table("projects"), data.table("cost_breakdown"), rules, _candidates(data)
         )
         verdicts = allocation.admit_requests(materialize(screened), now)
-        tx.seed("pr_pre_mappings", rules)
+        data.seed(tx, "pr_pre_mappings")
         tx.append("pr_pre_mappings", allocation.new_rules(verdicts, now))
     return verdicts
 
@@ -114,7 +109,7 @@ def mapping_worklist(
     is_recent = F.col("po_creation_date").between(F.add_months(F.lit(as_of), -months), as_of)
     recent = data.kept_lines.where(is_recent & ~orders.is_capex(data.rules))
     return allocation.worklist(
-        orders.with_vendor_name(recent, data.table("code_lookups")),
+        orders.with_vendor_name(recent, data.lookups),
         wbs.master(data.wbs_mentions),
         allocation.mapping_state(data.table("stored_lines"), data.table("po_mappings")),
     )
@@ -129,3 +124,17 @@ def _new_mappings(data: Datasets, now: datetime) -> DataFrame:
     hot = orders.hot_requisitions(data.table("po_details"))
     matches = allocation.match_rules(_candidates(data), data.table("pr_pre_mappings"), hot)
     return allocation.pending_mappings(matches, now)
+
+
+def _store_matches(tx: Transaction, new_mappings: DataFrame, now: datetime) -> DataFrame:
+    """Append new mappings and bring their rules up to date; returns the rules with their gains."""
+    earlier = tx.read("po_mappings")
+    rules = tx.read("pr_pre_mappings").withColumn("status_before", F.col("rule_status"))
+    updated = allocation.after_matching(rules, earlier, tx.append("po_mappings", new_mappings), now)
+    figures = updated.selectExpr(
+        "coalesce(sum(matched_count), 0) AS matches",
+        "count_if(rule_status != status_before) AS rules_expired",
+    )
+    _, report = run_together(tx.spark, lambda: tx.write("pr_pre_mappings", updated), figures.first)
+    tx.report("pre_mapping", report.asDict())
+    return updated

@@ -54,7 +54,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     columns = (
         (orders.with_status(data.balances, data.rules), ["po_lifecycle_status"]),
-        (data.transactions, ["transaction_type"]),
+        (data.ledger_postings, ["transaction_type"]),
         (data.wbs_details, ["wbs_source", "location"]),
         (data.reservations, ["reservation_status", "reservation_source"]),
     )

@@ -12,18 +12,20 @@ from spendloom.operators.columns import empty_table
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
 from spendloom.schemas import INPUTS
+from spendloom.sources.store import Snapshot
 
 MAPPING_DETAIL_VIEW = "v_po_mapping_detail"
 PROJECT_FINANCIALS_VIEW = "v_project_financials"
 
 
-def publish_views(data: Datasets) -> None:
-    """Register both reporting views over a loaded store, as seen through ``Datasets.over``."""
-    projects, budget_lines, mappings = (
+def publish_views(data: Datasets, store: Snapshot) -> None:
+    """Register both reporting views over a store's lines and mappings and the budgets in ``data``."""
+    projects, budget_lines = (
         data.table(name) if data.has(name) else empty_table(data.spark, INPUTS[name])
-        for name in ("projects", "cost_breakdown", "po_mappings")
+        for name in ("projects", "cost_breakdown")
     )
-    allocated = spend.allocations(mappings, budget_lines, data.table("stored_lines"))
+    mappings, lines = store.read("po_mappings"), store.read("po_line_items")
+    allocated = spend.allocations(mappings, budget_lines, lines)
     financials = spend.project_financials(projects, budget_lines, allocated, data.rules)
     spend.mapping_detail(allocated, projects).createOrReplaceTempView(MAPPING_DETAIL_VIEW)
     spend.financials_view(financials).createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
@@ -50,6 +52,13 @@ def project_kpis(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -
     return spend.project_kpis(Datasets(spark, data_dir).project_financials, as_of)
 
 
+def financial_control_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget, commitments, impact and uncommitted budget of each project's cost lines."""
+    data = Datasets(spark, data_dir)
+    projects, budget_lines = data.table("projects"), data.table("cost_breakdown")
+    return spend.control_matrix(projects, budget_lines, data.split_allocations)
+
+
 def split_mapped_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each mapped amount into what has hit profit and loss and what still will."""
     data = Datasets(spark, data_dir)
@@ -96,6 +105,12 @@ def budget_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.hierarchy(*tables)
 
 
+def latest_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and total of the latest forecast version of each project that has budget lines."""
+    data = Datasets(spark, data_dir)
+    return forecasts.latest_budgets(data.table("projects"), data.table("cost_breakdown"))
+
+
 def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each budget line changed between its project's two latest forecast versions."""
     data = Datasets(spark, data_dir)

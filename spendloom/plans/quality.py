@@ -51,7 +51,7 @@ def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the invariants between freshly built facts and the stored lines."""
     data = Datasets(spark, data_dir)
     lines = data.table("po_lines"), data.table("stored_lines")
-    return audits.business_rules(*lines, data.transactions, data.exposures, data.rules)
+    return audits.business_rules(*lines, data.ledger_postings, data.exposures, data.rules)
 
 
 def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def unmapped_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.selectExpr(f"'{kind}' AS lookup_kind", f"{column} AS raw_value")
         for kind, rows, column in uses
     )
-    return lookups.unlisted_values(used, data.table("code_lookups"))
+    return lookups.unlisted_values(used, data.lookups)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

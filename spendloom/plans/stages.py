@@ -69,8 +69,9 @@ def run_stages(
     if last_stage == "transform":
         return transformed
 
+    by_line = cleaned["po_lines"].repartition("po_line_id")
     data = data.using(
-        enriched_lines=cleaned["po_lines"].join(transformed["requisitions"], "po_line_id", "left"),
+        enriched_lines=by_line.join(transformed["requisitions"], "po_line_id", "left"),
         ledger=transformed["cost_ledger"],
         cost_totals=ledger.cost_totals(transformed["cost_ledger"]),
         exposures=transformed["grir_exposures"],
@@ -80,7 +81,7 @@ def run_stages(
 
 def clean_lines(data: Datasets, tx: Transaction) -> DataFrame:
     labelled = orders.with_outcome(data.table("po_lines"), data.rules)
-    lines = orders.with_names(orders.tidy(labelled, data.rules), data.table("code_lookups"))
+    lines = orders.with_names(orders.tidy(labelled, data.rules), data.lookups)
     reasons = orders.exclusions(data.rules)
     return _write_kept(tx, "clean/po_lines", lines, reasons, orders.CLEAN_COLUMNS)
 

@@ -338,6 +338,4 @@ STORED = {
     "reservations": record(without(PREPARED["reservations"], "source_seq"), _AUDIT),
     "po_mappings": record(INPUTS["po_mappings"], mapped_by=TEXT, mapping_notes=TEXT),
     "pr_pre_mappings": INPUTS["pr_pre_mappings"],
-    "projects": INPUTS["projects"],
-    "cost_breakdown": INPUTS["cost_breakdown"],
 }

@@ -22,6 +22,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, so that it means the same from any working folder."""
         system, location = self._locate(path)
