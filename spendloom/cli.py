@@ -100,6 +100,14 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(build_session(), args.data, **options), args)
 
 
+def _status(args: argparse.Namespace) -> None:
+    """Show where the store's current tables lie, its reports, and its superseded folders."""
+    store = TableStore(build_session(), args.output)
+    commit = store.current().commit
+    state = {name: getattr(commit, name) for name in ("number", "tables", "exports", "reports")}
+    print(json.dumps({**state, "superseded": store.superseded_folders()}, indent=2))
+
+
 def _list(_args: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in catalog.jobs().items():
@@ -180,5 +188,6 @@ def _parser() -> argparse.ArgumentParser:
     argument("--output", help="folder of the table store, for jobs that write")
     argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job's option")
 
+    command(_status, "output")
     command(_list)
     return parser

@@ -31,7 +31,9 @@ def line_tokens(hidden: Collection[str] = ()) -> Column:
         "promised": _magnitude(F.datediff(parse_date("promised_date"), "po_creation_date"), 4),
         "requested": _magnitude(F.datediff(parse_date("requested_date"), "po_creation_date"), 4),
     }
-    named = [F.concat_ws("=", F.lit(name), fact) for name, fact in facts.items() if name not in hidden]
+    named = [
+        F.concat_ws("=", F.lit(name), fact) for name, fact in facts.items() if name not in hidden
+    ]
     words = F.expr(r"regexp_extract_all(lower(coalesce(description, '')), r'[\p{L}\p{N}]+', 0)")
     return F.array_union(words, F.array(*named))
 

@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.session import new_folder
+from spendloom.session import scratch_folder
 
 _MAX_FEATURES = 2**18
 # Each is a pass over the examples; held-out accuracy stops improving at about a dozen.
@@ -35,7 +35,7 @@ def train_classifier(examples: DataFrame, labels: Sequence[str], count: int) ->
     if len(labels) <= 2:
         # The training summary of a binary model holds the session, which cannot be sent to tasks.
         # A model that was saved and read back has no summary.
-        model.save(folder := new_folder(examples.sparkSession, "model"))
+        model.save(folder := f"{scratch_folder(examples.sparkSession)}/model")
         model = LogisticRegressionModel.load(folder)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
     return PipelineModel([vocabulary, model, names])

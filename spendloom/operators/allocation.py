@@ -36,7 +36,7 @@ def mapping_state(stored_lines: DataFrame, mappings: DataFrame) -> DataFrame:
 
 
 def unmapped_lines(lines: DataFrame, stored_lines: DataFrame, mappings: DataFrame) -> DataFrame:
-    """The exported lines that have no mapping, with the id that they have or will be stored under."""
+    """The exported lines without a mapping, with the id that they are or will be stored under."""
     return (
         lines.join(mapping_state(stored_lines, mappings), "po_line_id", "left")
         .where("is_mapped IS NOT TRUE")
@@ -147,7 +147,7 @@ def judge_decisions(mappings: DataFrame, budget_lines: DataFrame) -> DataFrame:
 def mappings_after_decisions(judged: DataFrame, now: datetime) -> DataFrame:
     """Apply the decisions. A changed mapping becomes the user's own and leaves its rule.
 
-    Applied decisions are cleared, so that applying again does nothing; refused ones stay for review.
+    Applied decisions are cleared, so that a rerun does nothing; refused ones stay for review.
     """
     applied, changed = "outcome IN ('confirmed', 'changed')", "outcome = 'changed'"
     new_budget_line = f"if({changed}, decision.new_cost_breakdown_id, cost_breakdown_id)"

@@ -133,7 +133,7 @@ def constraints(checks: Sequence[Constraint]) -> DataFrame:
 
 
 def duplicate_keys(keyed: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that repeat in each dataset, given as rows of ``business_key`` and ``source_seq``."""
+    """The keys that repeat in each dataset, given its ``business_key`` and ``source_seq``."""
     return (
         union_all(
             rows.select(F.lit(name).alias("dataset"), "business_key", "source_seq")
@@ -147,7 +147,7 @@ def duplicate_keys(keyed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def missing_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Each non-null value of ``key`` that ``parents`` lacks, with the ``count`` of rows naming it."""
+    """Each non-null value of ``key`` that ``parents`` lacks, with the ``count`` of its rows."""
     named = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
     return named.join(parents, key, "left_anti").withColumnRenamed(key, "missing_key")
 
@@ -194,8 +194,7 @@ def drift(dataset: str, profiles: DataFrame, order: Sequence[str]) -> DataFrame:
         "if(is_size, old_count, old_base * new_base) AS scale",
     )
     level = f"""
-        CASE WHEN scale = 0 THEN 'ok'
-             WHEN is_size AND 100 * abs(moved) > {ROW_COUNT_ALERT} * scale THEN 'alert'
+        CASE WHEN is_size AND 100 * abs(moved) > {ROW_COUNT_ALERT} * scale THEN 'alert'
              WHEN NOT is_size AND 100 * moved > {NULL_SHARE_ALERT} * scale THEN 'alert'
              WHEN 100 * abs(moved) > {NOTICE} * scale THEN 'notice'
              ELSE 'ok' END"""
@@ -222,7 +221,9 @@ def staleness(lines: DataFrame, stored_lines: DataFrame, as_of: date) -> DataFra
         "open_lines_without_share": lines.where("cost_impact_pct IS NULL"),
     }
     counts = [
-        rows.selectExpr(f"'{name}' AS signal_name", "count(*) AS observed", "count(*) > 0 AS is_stale")
+        rows.selectExpr(
+            f"'{name}' AS signal_name", "count(*) AS observed", "count(*) > 0 AS is_stale"
+        )
         for name, rows in gaps.items()
     ]
     return union_all([since_load, *counts])

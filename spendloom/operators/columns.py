@@ -51,7 +51,7 @@ def literal_table(
 
 
 def records(report: DataFrame) -> list[dict[str, Any]]:
-    """The rows of a report as dictionaries. Only for results whose size doesn't grow with the data."""
+    """The rows of a report as dictionaries. Only for results that don't grow with the data."""
     return [row.asDict() for row in report.collect()]
 
 
@@ -64,7 +64,9 @@ def as_rows(names: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
 
     Over a whole-table aggregate it yields a report whose rows exist even if the table is empty.
     """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row))) for row in rows]
+    structs = [
+        F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row))) for row in rows
+    ]
     return F.inline(F.array(*structs))
 
 

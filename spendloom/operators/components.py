@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW) ->
     for leaders in reversed(passes):
         later = labels.withColumnRenamed("node", "leader")
         labelled = HotKeys.find(leaders, "leader").join(leaders, later, ["node"])
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = materialize(
+            labelled.selectExpr("node", "coalesce(component, leader) AS component")
+        )
     return labels
 
 

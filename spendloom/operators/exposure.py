@@ -13,33 +13,34 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import age_bucket, days_open
 from spendloom.functions.money import total, value_at_line_price
 from spendloom.functions.text import shown
-from spendloom.operators import orders
 from spendloom.operators.columns import as_rows
 from spendloom.operators.ordering import top_per_group
-from spendloom.operators.postings import NET_CHANGE, PRICE_COLUMNS, posting_step, running_net
-from spendloom.operators.skew import HotKeys, Lane, RunningSum
+from spendloom.operators.postings import (
+    NET_CHANGE,
+    PRICE_COLUMNS,
+    Journal,
+    posting_step,
+    running_net,
+)
+from spendloom.operators.skew import Lane, RunningSum
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
 
+# The lines that can be exposed, by their terms.
+IN_SCOPE = "is_simple AND NOT is_closed"
+
 _COLUMNS = PREPARED["grir_exposures"].names
 _OPENS = f"(net > 0 AND net - {NET_CHANGE} <= 0)"
 _CLEARS = f"(net <= 0 AND net - {NET_CHANGE} > 0)"
 
 
-def lines_in_scope(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """The lines that can be exposed: simple ones that are not closed."""
-    return lines.where(orders.is_simple(rules) & ~orders.is_closed(rules))
-
-
 def open_exposures(
-    postings: DataFrame,
-    lines: DataFrame,
+    journal: Journal,
     snapshot_date: date,
     rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
     line_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One aged row per exposed line, carrying ``line_columns`` over from the line.
+    """One aged row per exposed line, carrying ``line_columns`` over from the journal's terms.
 
     The snapshot date sets the age but filters nothing: a posting dated after it still counts.
     """
@@ -48,7 +49,7 @@ def open_exposures(
     opened = f"""
         if(any({_OPENS} AND posting_date IS NULL), NULL, max(if({_OPENS}, posting_date, NULL)))"""
     exposed = (
-        _with_net(postings, lines_in_scope(lines, rules).select(*line), hot)
+        journal.running(IN_SCOPE, running_net())
         .groupBy(*line)
         .agg(
             F.expr(f"CAST(sum({NET_CHANGE}) AS decimal(18,4)) AS grir_qty"),
@@ -115,22 +116,20 @@ def roll_forward(opening: DataFrame, closing: DataFrame) -> DataFrame:
 
 
 def month_end_exposures(
-    postings: DataFrame,
-    lines: DataFrame,
+    journal: Journal,
     first_month_end: date,
     last_month_end: date,
     rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The exposures as they stood at each month end, from the postings dated up to it.
 
     The postings are sorted once for all months. They are reduced to one state per line and month
     with postings, and an exposed state is repeated until the line's next such month.
     """
-    dated = postings.where(F.col("posting_date") <= last_month_end)
     month_end = F.greatest(F.last_day("posting_date"), F.lit(first_month_end)).alias("month_end")
     months = (
-        _with_net(dated, lines_in_scope(lines, rules).select(*PRICE_COLUMNS), hot)
+        journal.where(F.col("posting_date") <= last_month_end)
+        .running(IN_SCOPE, running_net())
         .groupBy(*PRICE_COLUMNS, month_end)
         .agg(
             F.expr(f"sum({NET_CHANGE}) AS net_change"),
@@ -157,24 +156,16 @@ def month_end_exposures(
     return aged(repeated, snapshot_date, rules).selectExpr(*_COLUMNS)
 
 
-def episodes(
-    postings: DataFrame,
-    lines: DataFrame,
-    as_of: date,
-    rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
-) -> DataFrame:
+def episodes(journal: Journal, as_of: date) -> DataFrame:
     """Every spell in which a simple line, closed or not, was invoiced ahead of its receipts."""
-    simple = lines.where(orders.is_simple(rules)).select("po_line_id")
     episode = RunningSum("episode_number", F.expr(f"int({_OPENS})"), posting_step())
 
-    def compute(rows: DataFrame, lane: Lane) -> DataFrame:
-        netted = lane.running(lane.join(rows, simple), running_net())
+    def numbered(rows: DataFrame, lane: Lane) -> DataFrame:
+        netted = lane.running(rows.where("is_simple"), running_net())
         return lane.running(netted.where(f"net > 0 OR {_CLEARS}"), episode)
 
     spells = (
-        (hot or HotKeys.find(postings, "po_line_id"))
-        .in_lanes(postings, compute)
+        journal.per_line(numbered)
         .groupBy("po_line_id", "episode_number")
         .agg(
             F.expr(f"max(if({_OPENS}, posting_date, NULL)) AS start_date"),
@@ -202,10 +193,3 @@ def vendor_ranking(exposures: DataFrame, count: int) -> DataFrame:
     return top_per_group(vendors, ["location"], order, count, "vendor_rank").select(
         "location", "vendor_rank", "vendor_id", "line_count", "exposure_value", "max_days_open"
     )
-
-
-def _with_net(postings: DataFrame, lines: DataFrame, hot: HotKeys | None) -> DataFrame:
-    """The postings of ``lines``, each with its line's columns and running net."""
-    net = running_net()
-    hot = hot or HotKeys.find(postings, "po_line_id")
-    return hot.in_lanes(postings, lambda rows, lane: lane.running(lane.join(rows, lines), net))

@@ -14,7 +14,7 @@ HIERARCHY = ("sub_business_line", "cost_line", "spend_type", "spend_sub_category
 
 
 def latest_budgets(projects: DataFrame, budget_lines: DataFrame, *by: str) -> DataFrame:
-    """The total of each project's latest version, even an empty one, split ``by`` budget columns."""
+    """The total of each project's latest version, even an empty one, split ``by`` columns."""
     return (
         _with_latest_versions(projects, budget_lines)
         .groupBy("project_id", *by)
@@ -84,7 +84,7 @@ def hierarchy(projects: DataFrame, budget_lines: DataFrame, mappings: DataFrame)
 
 
 def _with_latest_versions(projects: DataFrame, budget_lines: DataFrame) -> DataFrame:
-    """Budget lines with the two highest version numbers of their project, and their costs in each."""
+    """Budget lines with their project's two highest version numbers, and their costs in each."""
     numbers = "sort_array(array_distinct(array_compact(forecast_versions.version_number)), false)"
     versions = projects.selectExpr(
         "project_id",
@@ -99,10 +99,9 @@ def _with_latest_versions(projects: DataFrame, budget_lines: DataFrame) -> DataF
         "filter(forecast_versions, v -> v.version_number = old_version).version_id AS old_ids",
     )
     hot = HotKeys.find(budget_lines, "project_id")
+    costs = "filter(forecasts, f -> array_contains({}, f.version_id)).forecasted_cost".format
     return hot.join(budget_lines, versions, ["cost_breakdown_id"]).selectExpr(
-        "*",
-        "filter(forecasts, f -> array_contains(new_ids, f.version_id)).forecasted_cost AS new_costs",
-        "filter(forecasts, f -> array_contains(old_ids, f.version_id)).forecasted_cost AS old_costs",
+        "*", f"{costs('new_ids')} AS new_costs", f"{costs('old_ids')} AS old_costs"
     )
 
 

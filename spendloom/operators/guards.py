@@ -52,7 +52,9 @@ def shrink(
 ) -> DataFrame:
     """Passes unless the batch has under ``min_percent`` of the rows that are stored."""
     sides = stored.selectExpr("false AS in_batch").union(batch.selectExpr("true AS in_batch"))
-    counts = sides.selectExpr("count_if(in_batch) AS observed", "count_if(NOT in_batch) AS baseline")
+    counts = sides.selectExpr(
+        "count_if(in_batch) AS observed", "count_if(NOT in_batch) AS baseline"
+    )
     return _verdict(counts, table, "shrink", f"100 * observed >= {min_percent} * baseline")
 
 

@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from spendloom.functions.identifiers import UNDATED, transaction_id
 from spendloom.functions.money import total, value_at_line_price
 from spendloom.functions.text import empty_as_null, shown
-from spendloom.operators import orders
 from spendloom.operators.postings import (
     IS_ZERO_RECEIPT,
     NET_CHANGE,
-    PRICE_COLUMNS,
     RECEIVED,
+    Journal,
     posting_step,
     running_net,
 )
-from spendloom.operators.skew import HotKeys, Lane, RunningSum
-from spendloom.rules import DEFAULT_RULES, BusinessRules
+from spendloom.operators.skew import RunningSum
 from spendloom.schemas import RECEIPT
 
 LEDGER_COLUMNS = (
@@ -37,45 +35,30 @@ LEDGER_COLUMNS = (
     "cost_impact_amount",
 )
 
-_AFFECTS_COST = f"NOT is_simple OR posting_type = '{RECEIPT}'"
+_IS_ENTERED = f"NOT {IS_ZERO_RECEIPT} AND (NOT is_simple OR posting_type = '{RECEIPT}')"
 
 
-def cost_ledger(
-    postings: DataFrame,
-    lines: DataFrame,
-    rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
-    line_columns: tuple[str, ...] = (),
-) -> DataFrame:
+def cost_ledger(journal: Journal, *line_columns: str) -> DataFrame:
     """One row per posting that can affect cost, with its impact, be that zero or negative.
 
-    ``day_sequence`` numbers a line's postings of one type and date; Spark skips it unless it is
-    used. ``line_columns`` are carried over from the line, which saves joining it a second time.
+    A missing quantity counts as 0. ``day_sequence`` numbers a line's postings of one type and date;
+    Spark skips it unless it is used. ``line_columns`` are carried over from the journal's terms,
+    which saves joining the line a second time.
     """
     day = F.coalesce("posting_date", F.lit(UNDATED))
     day_sequence = RunningSum("day_sequence", F.lit(1), posting_step(day), restart=True)
-    summed = _running(postings, lines, rules, hot, line_columns, running_net(), day_sequence)
     return (
-        summed.withColumn("cost_impact_qty", _impact_qty("net"))
+        journal.running(_IS_ENTERED, running_net(), day_sequence)
+        .withColumn("cost_impact_qty", _impact_qty("net"))
         .withColumn("cost_impact_amount", value_at_line_price("cost_impact_qty"))
         .selectExpr(*LEDGER_COLUMNS, "day_sequence", *line_columns)
     )
 
 
-def ledger_postings(
-    postings: DataFrame,
-    lines: DataFrame,
-    rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """The line and ``transaction_type`` of each ledger row. Counting them needs no running sum."""
-    kinds = lines.select("po_line_id", orders.is_simple(rules).alias("is_simple"))
-    hot = hot or HotKeys.find(postings, "po_line_id")
-    return (
-        hot.join(postings.where(f"NOT {IS_ZERO_RECEIPT}"), kinds, ["source_seq"], "inner")
-        .where(_AFFECTS_COST)
-        .selectExpr("po_line_id", "posting_type AS transaction_type")
-    )
+def ledger_postings(journal: Journal) -> DataFrame:
+    """The postings that enter the ledger, for jobs that count them and need no running sum."""
+    entered = journal.entries().where(_IS_ENTERED)
+    return entered.withColumnRenamed("posting_type", "transaction_type")
 
 
 def transactions(ledger: DataFrame) -> DataFrame:
@@ -121,35 +104,29 @@ def monthly_cost(ledger: DataFrame) -> DataFrame:
     return months.withColumn("year_to_date_amount", F.sum("cost_amount").over(year_so_far))
 
 
-def restatement(
-    postings: DataFrame,
-    lines: DataFrame,
-    last_load: date,
-    rules: BusinessRules = DEFAULT_RULES,
-    hot: HotKeys | None = None,
-) -> DataFrame:
+def restatement(journal: Journal, last_load: date) -> DataFrame:
     """How the postings first seen after ``last_load`` changed each month's cost.
 
     They add their own impact, and a back-dated one also restates later postings of its line. The
     earlier ledger is a second running sum over the same sort, so nothing is joined row by row.
     Undated postings sort last and cannot affect a month, so they are left out from the start.
     """
-    dated = postings.where("posting_date IS NOT NULL").withColumn(
-        "is_new", F.col("first_seen") > last_load
-    )
-    earlier_net = running_net("earlier_net", f"if(is_new, 0, {NET_CHANGE})")
+    is_new = f"first_seen > DATE '{last_load}'"
+    earlier_net = running_net("earlier_net", f"if({is_new}, 0, {NET_CHANGE})")
     impacts = (
-        _running(dated, lines, rules, hot, (), running_net(), earlier_net)
+        journal.where("posting_date IS NOT NULL")
+        .running(_IS_ENTERED, running_net(), earlier_net)
         .withColumns(
             {
+                "is_new": F.expr(is_new),
                 "qty": _impact_qty("net"),
-                "earlier_qty": F.when(~F.col("is_new"), _impact_qty("earlier_net")),
+                "earlier_qty": F.when(~F.expr(is_new), _impact_qty("earlier_net")),
             }
         )
         .select(
             F.trunc("posting_date", "month").alias("month_start"),
             "is_new",
-            F.expr("NOT is_new AND qty IS DISTINCT FROM earlier_qty AS is_restated"),
+            F.expr("qty != earlier_qty AS is_restated"),
             value_at_line_price("qty").alias("amount"),
             value_at_line_price("earlier_qty").alias("earlier_amount"),
         )
@@ -166,25 +143,7 @@ def restatement(
     )
 
 
-def _running(
-    postings: DataFrame,
-    lines: DataFrame,
-    rules: BusinessRules,
-    hot: HotKeys | None,
-    line_columns: tuple[str, ...],
-    *sums: RunningSum,
-) -> DataFrame:
-    """The postings that enter the ledger, with their line's price and the running sums."""
-    prices = lines.select(*PRICE_COLUMNS, orders.is_simple(rules).alias("is_simple"), *line_columns)
-
-    def compute(rows: DataFrame, lane: Lane) -> DataFrame:
-        return lane.running(lane.join(rows, prices).where(_AFFECTS_COST), *sums)
-
-    hot = hot or HotKeys.find(postings, "po_line_id")
-    return hot.in_lanes(postings.where(f"NOT {IS_ZERO_RECEIPT}"), compute)
-
-
 def _impact_qty(net: str) -> Column:
     """The change in recognised quantity at a posting, given the name of its running net."""
     lead_change = f"greatest({net}, 0) - greatest({net} - {NET_CHANGE}, 0)"
-    return F.expr(f"CAST(if(is_simple, quantity, {RECEIVED} + {lead_change}) AS decimal(18,4))")
+    return F.expr(f"CAST({RECEIVED} + if(is_simple, 0, {lead_change}) AS decimal(18,4))")

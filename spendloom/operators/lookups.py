@@ -57,7 +57,9 @@ def business_unit_lines(lines: DataFrame, lookups: DataFrame) -> DataFrame:
         )
         .withColumn(
             "locations",
-            F.expr("filter(unit_rules, r -> r.sub_business_line = sub_business_line).only_location"),
+            F.expr(
+                "filter(unit_rules, r -> r.sub_business_line = sub_business_line).only_location"
+            ),
         )
         .withColumn("anywhere", F.exists("locations", lambda location: location.isNull()))
         .drop("unit_rules")

@@ -1,4 +1,4 @@
-"""Upserts as pure functions: the stored table and a batch go in, the next stored table comes out."""
+"""Upserts as pure functions: the stored table and a batch go in, the next table comes out."""
 
 from collections.abc import Collection, Sequence
 from datetime import datetime

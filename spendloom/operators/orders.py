@@ -253,7 +253,9 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.expr("count_if(NOT is_effectively_closed) AS unfinished_lines"),
         F.expr("count_if(po_lifecycle_status NOT IN ('open', 'closed')) AS blocked_lines"),
         *(total(name).alias(name) for name in amounts),
-        F.expr("min(if(is_effectively_closed, NULL, expected_delivery_date)) AS next_delivery_date"),
+        F.expr(
+            "min(if(is_effectively_closed, NULL, expected_delivery_date)) AS next_delivery_date"
+        ),
     )
 
 

@@ -1,11 +1,16 @@
 """Goods receipts (GR) and invoice receipts (IR): pricing, ordering and totals per line."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import day_number
 from spendloom.functions.money import or_zero, total, value_at_line_price
-from spendloom.operators.skew import HotKeys, RunningSum
+from spendloom.operators import orders
+from spendloom.operators.skew import HotKeys, Lane, RunningSum
+from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import INVOICE, RECEIPT
 
 # A receipt of nothing is noise in the export, whereas an invoice of nothing is a real document.
@@ -18,6 +23,7 @@ INVOICED = f"if(posting_type = '{INVOICE}', coalesce(quantity, 0), 0)"
 NET_CHANGE = f"coalesce(if(posting_type = '{INVOICE}', quantity, -quantity), 0)"
 
 PRICE_COLUMNS = ("po_line_id", "ordered_qty", "po_value_usd")
+TERMS = ("ordered_qty", "po_value_usd", "is_simple", "is_closed")
 
 
 def typed(postings: DataFrame, posting_type: str) -> DataFrame:
@@ -39,22 +45,64 @@ def running_net(name: str = "net", change: str = NET_CHANGE) -> RunningSum:
     return RunningSum(name, F.expr(change), posting_step())
 
 
-def priced(postings: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Every posting with its ``amount`` at the line's price, and its ``outcome``.
+def line_terms(lines: DataFrame, rules: BusinessRules = DEFAULT_RULES, *more: str) -> DataFrame:
+    """What postings need to know of their line: its ``TERMS``, and any ``more`` columns."""
+    simple, closed = orders.is_simple(rules), orders.is_closed(rules)
+    return lines.select(*PRICE_COLUMNS, simple.alias("is_simple"), closed.alias("is_closed"), *more)
+
+
+def priced(postings: DataFrame, terms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Every posting with its line's ``terms``, its ``amount`` at that price, and its ``outcome``.
 
     The outcome is ``zero_quantity``, ``no_line`` (the line is null, unknown or out of scope) or
     ``kept``; only kept postings have an amount.
     """
-    prices = lines.selectExpr(*PRICE_COLUMNS, "true AS has_line")
-    joined = (hot or HotKeys.find(postings, "po_line_id")).join(postings, prices, ["source_seq"])
+    joined = (hot or HotKeys.find(postings, "po_line_id")).join(postings, terms, ["source_seq"])
     outcome = f"""
         CASE WHEN {IS_ZERO_RECEIPT} THEN 'zero_quantity'
-             WHEN has_line IS NULL THEN 'no_line'
+             WHEN is_simple IS NULL THEN 'no_line'
              ELSE 'kept' END"""
     amount = value_at_line_price(F.expr(f"if({IS_ZERO_RECEIPT}, NULL, quantity)"))
-    return joined.withColumns({"outcome": F.expr(outcome), "amount": amount}).drop(
-        "ordered_qty", "po_value_usd", "has_line"
-    )
+    return joined.withColumns({"outcome": F.expr(outcome), "amount": amount})
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Postings, the terms of their lines, and which lines are too busy for one task.
+
+    ``terms`` is None if the postings carry them already, as priced ones do. Then no join is needed,
+    and a condition on the line thins the postings out before they are shuffled.
+    """
+
+    postings: DataFrame
+    terms: DataFrame | None
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, postings: DataFrame, terms: DataFrame | None = None) -> "Journal":
+        return cls(postings, terms, HotKeys.find(postings, "po_line_id"))
+
+    def where(self, condition: Column | str) -> "Journal":
+        """The journal of the postings that meet a condition on their own columns."""
+        return replace(self, postings=self.postings.where(condition))
+
+    def entries(self) -> DataFrame:
+        """The postings of known lines with their terms."""
+        if self.terms is None:
+            return self.postings
+        return self.hot.join(self.postings, self.terms, ["source_seq"], "inner")
+
+    def per_line(self, compute: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
+        """Run a computation over each line's entries, which it gets with their ``Lane``."""
+
+        def with_terms(rows: DataFrame, lane: Lane) -> DataFrame:
+            return compute(rows if self.terms is None else lane.join(rows, self.terms), lane)
+
+        return self.hot.in_lanes(self.postings, with_terms)
+
+    def running(self, condition: str, *sums: RunningSum) -> DataFrame:
+        """The entries that meet ``condition``, with running sums along each line."""
+        return self.per_line(lambda rows, lane: lane.running(rows.where(condition), *sums))
 
 
 def quantity_totals(postings: DataFrame) -> DataFrame:
@@ -66,16 +114,13 @@ def quantity_totals(postings: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(postings: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each posting of ``lines`` with the quantities received and invoiced on its line so far."""
+def running_totals(journal: Journal) -> DataFrame:
+    """Each posting with the quantities received and invoiced on its line so far."""
     sums = [
         RunningSum(name, F.expr(change), posting_step())
         for name, change in (("received_so_far", RECEIVED), ("invoiced_so_far", INVOICED))
     ]
-    known = lines.select("po_line_id")
-    hot = hot or HotKeys.find(postings, "po_line_id")
-    summed = hot.in_lanes(postings, lambda rows, lane: lane.running(lane.join(rows, known), *sums))
-    return summed.select(
+    return journal.per_line(lambda rows, lane: lane.running(rows, *sums)).select(
         "posting_type",
         "source_seq",
         "po_line_id",

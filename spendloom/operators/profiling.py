@@ -78,7 +78,8 @@ def numeric_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
         # At most two slices per column bound the broadcast.
         slices.join(F.broadcast(middle_slices), ["number", "slice"])
         .selectExpr(
-            "*", "before + sum(copies) OVER (PARTITION BY number, slice ORDER BY place) AS last_rank"
+            "*",
+            "before + sum(copies) OVER (PARTITION BY number, slice ORDER BY place) AS last_rank",
         )
         .groupBy("number")
         .agg(F.expr(f"double(({at_rank(low)} + {at_rank(high)}) / 2) AS median_value"))
@@ -210,7 +211,9 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     reported, tracked = int(2 / share), int(35 / share)
     return (
         rows.where(F.isnotnull(column))
-        .selectExpr(f"approx_top_k({column}, {reported}, {tracked}) AS top", "count(*) AS total_rows")
+        .selectExpr(
+            f"approx_top_k({column}, {reported}, {tracked}) AS top", "count(*) AS total_rows"
+        )
         .selectExpr(f"inline(top) AS ({column}, rows_estimate)", "total_rows")
         .where(F.col("rows_estimate") >= F.col("total_rows") * (0.75 * share))
     )

@@ -36,7 +36,7 @@ def newest_workbook(raw: DataFrame) -> DataFrame:
 
 def is_internal_transfer(rules: BusinessRules = DEFAULT_RULES) -> Column:
     """Whether an internal business line reserves for itself, or for no stated cost centre."""
-    no_cost_center = F.col("cost_center_line").isNull()
+    no_cost_center = F.isnull("cost_center_line") & rules.internal_without_cost_center
     tests = (
         reads_as("profit_center_line", code) & (no_cost_center | reads_as("cost_center_line", code))
         for code in rules.internal_business_lines

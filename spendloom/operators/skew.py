@@ -22,7 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 2_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK, _MAX_SALTS = 4, 8_192
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -33,8 +33,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 class RunningSum:
     """The sum of ``value`` over a key's rows so far, ordered by ``step``, then ``source_seq``.
 
-    Neither expression may be null, and ``source_seq`` must be unique within a step. With
-    ``restart`` the sum begins again at every step.
+    Neither expression may be null, values have at most four decimals, and ``source_seq`` must be
+    unique within a step. With ``restart`` the sum begins again at every step.
     """
 
     name: str
@@ -59,13 +59,9 @@ class Lane:
 
     def running(self, rows: DataFrame, *sums: RunningSum) -> DataFrame:
         """Add the running sums as columns."""
-        result = rows
-        for running in sums:
-            if self.large_groups:
-                result = _sum_in_blocks(result, rows, self.key, running)
-            else:
-                result = result.withColumn(running.name, _sum_in_one_window(self.key, running))
-        return result
+        if self.large_groups:
+            return _sum_in_blocks(rows, self.key, sums)
+        return rows.withColumns({each.name: _sum_in_one_window(self.key, each) for each in sums})
 
 
 @dataclass(frozen=True)
@@ -112,7 +108,7 @@ class HotKeys:
         on = [self.column, *also_on]
         if not self.values and not self.nulls:
             return rows.join(lookup, on, how)
-        salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+        salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MAX_SALTS)
         key = F.col(self.column)
         is_hot = key.isin(*self.values) if self.values else F.lit(False)
         spread = F.pmod(F.hash(*spread_by), F.lit(salts))
@@ -145,36 +141,68 @@ def _sum_in_one_window(key: str, running: RunningSum) -> Column:
     return F.sum(running.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _sum_in_blocks(rows: DataFrame, source: DataFrame, key: str, running: RunningSum) -> DataFrame:
+def _sum_in_blocks(rows: DataFrame, key: str, sums: Sequence[RunningSum]) -> DataFrame:
     """A parallel prefix sum: each block of rows is summed alone, on top of what precedes it.
 
-    A block is a fixed range of ``source_seq`` within one step, so its size is bounded even if all
-    of a key's rows fall on one day. Only totals of blocks and of steps are summed across blocks.
-    ``source`` holds the same rows as ``rows`` and is cheaper to compute.
+    A block is a fixed range of ``source_seq``, so its size is bounded even if all of a key's rows
+    fall on one day. What precedes each step of a block travels with it as an opening row, so the
+    rows are shuffled once however many sums there are.
     """
-    place = {
-        "step": running.step,
-        "block": F.expr(f"source_seq div {hot_key_rows(rows.sparkSession)}"),
-    }
-    step, block = [key, "step"], [key, "step", "block"]
-
-    totals = source.withColumns(place).groupBy(block).agg(F.sum(running.value).alias("subtotal"))
-    carried = totals.select(*block, _sum_before(step, "block").alias("carried"))
-    if not running.restart:
-        steps = totals.groupBy(step).agg(F.sum("subtotal").alias("subtotal"))
-        earlier = steps.select(*step, _sum_before([key], "step").alias("earlier"))
-        carried = carried.join(earlier, step).selectExpr(*block, "carried + earlier AS carried")
-
-    in_block = Window.partitionBy(block).orderBy("source_seq")
-    so_far = F.sum(running.value).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    kind = totals.schema["subtotal"].dataType
+    spark = rows.sparkSession
+    working = {"block": F.expr(f"source_seq div {hot_key_rows(spark)}")}
+    for number, running in enumerate(sums):
+        working |= {f"step_{number}": running.step, f"value_{number}": running.value}
+    placed = rows.withColumns(working)
+
+    def so_far(number: int) -> Column:
+        # An opening row has no ``source_seq`` and so comes first.
+        window = Window.partitionBy(key, "block", f"step_{number}").orderBy("source_seq")
+        return F.sum(f"value_{number}").over(window.rowsBetween(Window.unboundedPreceding, 0))
+
     return (
-        rows.withColumns(place)
+        placed.unionByName(_opening_rows(placed, key, sums), allowMissingColumns=True)
         # One key's rows compress so well that adaptive execution would merge them into few tasks.
-        .repartition(task_count(rows.sparkSession), *block)
-        .join(carried, block, "left")
-        .withColumn(running.name, (so_far + F.col("carried")).cast(kind))
-        .drop(*place, "carried")
+        .repartition(task_count(spark), key, "block")
+        .withColumns({running.name: so_far(number) for number, running in enumerate(sums)})
+        .where("source_seq IS NOT NULL")
+        .drop(*working)
+    )
+
+
+def _opening_rows(placed: DataFrame, key: str, sums: Sequence[RunningSum]) -> DataFrame:
+    """For each sum, block and step: the total of earlier steps and of the step's earlier blocks.
+
+    The two windows see one row per step of a key, and one row per block of a step.
+    """
+    numbers = range(len(sums))
+    totals = placed.groupBy(key, "block", *(f"step_{n}" for n in numbers)).agg(
+        *(F.sum(f"value_{n}").alias(f"value_{n}") for n in numbers)
+    )
+    kinds = dict(totals.dtypes)
+    stacked = ", ".join(f"{n}, step_{n}, CAST(value_{n} AS decimal(38,4))" for n in numbers)
+    series = ["number", key]
+    blocks = (
+        totals.selectExpr(
+            key, "block", f"stack({len(sums)}, {stacked}) AS (number, step, subtotal)"
+        )
+        .groupBy(*series, "step", "block")
+        .agg(F.sum("subtotal").alias("subtotal"))
+    )
+    steps = blocks.groupBy(*series, "step").agg(F.sum("subtotal").alias("subtotal"))
+    restarts = F.lit([running.restart for running in sums])[F.col("number")]
+    earlier = F.when(restarts, 0).otherwise(_sum_before(series, "step")).alias("earlier")
+    return (
+        blocks.withColumn("same_step", _sum_before([*series, "step"], "block"))
+        .join(steps.select(*series, "step", earlier), [*series, "step"])
+        .selectExpr(
+            key,
+            "block",
+            *(f"step AS step_{n}" for n in numbers),
+            *(
+                f"CAST(if(number = {n}, earlier + same_step, 0) AS {kinds[f'value_{n}']}) value_{n}"
+                for n in numbers
+            ),
+        )
     )
 
 

@@ -156,7 +156,7 @@ def financials_view(financials: DataFrame) -> DataFrame:
 
 
 def control_matrix(projects: DataFrame, budget_lines: DataFrame, split: DataFrame) -> DataFrame:
-    """Per project and cost line: the latest budget, what is committed against it, and what is left."""
+    """Per project and cost line: the latest budget, what is committed, and what is left."""
     key = ["project_id", "cost_line"]
     amounts = {
         "committed_amount": "mapped_amount",
@@ -271,7 +271,9 @@ def majority_rollup(allocated: DataFrame) -> DataFrame:
             "mapped_amount",
             *attributes,
         )
-        .selectExpr(*node, "mapped_amount", f"stack({len(attributes)}, {ballots}) AS (topic, value)")
+        .selectExpr(
+            *node, "mapped_amount", f"stack({len(attributes)}, {ballots}) AS (topic, value)"
+        )
         .groupBy(*node, "topic", "value")
         .agg(F.expr("count(*) AS votes"), F.expr("sum(mapped_amount) AS amount"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions import codes
@@ -10,7 +10,6 @@ from spendloom.functions.money import total
 from spendloom.functions.text import first_non_blank, has_match
 from spendloom.operators import lookups as lookup
 from spendloom.operators.columns import as_rows, keep_first
-from spendloom.operators.ordering import top_per_group
 from spendloom.operators.skew import HotKeys
 from spendloom.schemas import ACTIVITY, OPERATION, PREPARED, PROJECT, WBS_SOURCES
 
@@ -96,8 +95,9 @@ def commonest_codes(details: DataFrame, count: int) -> DataFrame:
         F.expr("count(*) AS occurrences"),
         F.expr("count_if(array_position(sub_business_lines, sbl_code) = place + 1) AS wbs_count"),
     )
-    ranked = top_per_group(counts, [], [F.desc("occurrences"), "sbl_code"], count, "code_rank")
-    return ranked.select("code_rank", "sbl_code", "occurrences", "wbs_count")
+    order = [F.desc("occurrences"), "sbl_code"]
+    rank = F.row_number().over(Window.orderBy(*order)).alias("code_rank")
+    return counts.orderBy(*order).limit(count).select(rank, *counts.columns)
 
 
 def cost_rollup(lines: DataFrame, details: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.operators import exposure, ledger, orders, postings
+from spendloom.operators.postings import Journal
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY, FIRST_MONTH_END, PREVIOUS_RUN_TIME
 
@@ -27,9 +29,7 @@ def month_end_exposure_history(
     data = Datasets(spark, data_dir)
     last_month_end = as_of.replace(day=1) - timedelta(days=1)
     return exposure.bucket_totals(
-        exposure.month_end_exposures(
-            data.postings, data.kept_lines, first_month_end, last_month_end, data.rules
-        )
+        exposure.month_end_exposures(data.journal, first_month_end, last_month_end, data.rules)
     )
 
 
@@ -37,15 +37,14 @@ def exposure_roll_forward(
     spark: SparkSession, data_dir: str, last_load: date = PREVIOUS_RUN_TIME.date()
 ) -> DataFrame:
     """How the exposure moved since the last load: new, grown, reduced, cleared and unchanged."""
-    earlier, current = Datasets(spark, data_dir, seen_by=last_load), Datasets(spark, data_dir)
-    opening = earlier.using(hot_lines=current.hot_lines).exposures
-    return exposure.roll_forward(opening, current.exposures)
+    data = Datasets(spark, data_dir)
+    earlier = data.using(journal=data.journal.where(F.col("first_seen") <= last_load))
+    return exposure.roll_forward(earlier.exposures, data.exposures)
 
 
 def exposure_episodes(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
     """Every spell in which a simple line was invoiced ahead of receipt, with its peak and end."""
-    data = Datasets(spark, data_dir)
-    return exposure.episodes(data.postings, data.kept_lines, as_of, data.rules)
+    return exposure.episodes(Datasets(spark, data_dir).journal, as_of)
 
 
 def vendor_exposure_ranking(
@@ -53,13 +52,9 @@ def vendor_exposure_ranking(
 ) -> DataFrame:
     """The vendors with the most invoiced but unreceived value at each location."""
     data = Datasets(spark, data_dir)
-    exposures = exposure.open_exposures(
-        data.postings,
-        data.kept_lines,
-        snapshot_date,
-        data.rules,
-        line_columns=("plant_code", "vendor_id"),
-    )
+    columns = ("plant_code", "vendor_id")
+    journal = Journal.of(data.postings, postings.line_terms(data.kept_lines, data.rules, *columns))
+    exposures = exposure.open_exposures(journal, snapshot_date, data.rules, columns)
     return exposure.vendor_ranking(orders.with_location(exposures, data.lookups), count)
 
 
@@ -67,17 +62,15 @@ def monthly_cost_by_nis_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognised operating cost by month and income statement category, with the year to date."""
     data = Datasets(spark, data_dir)
     operating = data.kept_lines.where(~orders.is_capex(data.rules))
-    return ledger.monthly_cost(
-        ledger.cost_ledger(data.postings, operating, data.rules, line_columns=("nis_line",))
-    )
+    journal = Journal.of(data.postings, postings.line_terms(operating, data.rules, "nis_line"))
+    return ledger.monthly_cost(ledger.cost_ledger(journal, "nis_line"))
 
 
 def late_posting_restatement(
     spark: SparkSession, data_dir: str, last_load: date = PREVIOUS_RUN_TIME.date()
 ) -> DataFrame:
     """How the postings that arrived since the last load changed each month's recognised cost."""
-    data = Datasets(spark, data_dir)
-    return ledger.restatement(data.postings, data.kept_lines, last_load, data.rules)
+    return ledger.restatement(Datasets(spark, data_dir).journal, last_load)
 
 
 def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +81,10 @@ def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail behind cost and exposure: a line's received and invoiced totals at each posting."""
-    data = Datasets(spark, data_dir)
-    return postings.running_totals(data.postings, data.kept_lines)
+    return postings.running_totals(Datasets(spark, data_dir).journal)
 
 
 def repeated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices that seem to have been booked more than once, and what the extra copies are worth."""
+    """Invoices that seem to be booked more than once, and what the extra copies are worth."""
     data = Datasets(spark, data_dir)
     return postings.repeated_invoices(data.table("ir_postings"), data.kept_lines)

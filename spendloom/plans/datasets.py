@@ -1,5 +1,6 @@
 """How every dataset derives from the input tables. Nothing is read until a job asks for it."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators import exposure, ledger, merge, orders, postings, reservations, spend, wbs
-from spendloom.operators.skew import HotKeys
+from spendloom.operators.postings import Journal
 from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
-from spendloom.rules import DEFAULT_RULES, BusinessRules
+from spendloom.rules import BusinessRules
 from spendloom.schemas import PREPARED
 from spendloom.sources.files import Files
 from spendloom.sources.store import Snapshot, Transaction
-from spendloom.sources.tables import read_table, table_path
+from spendloom.sources.tables import read_rules, read_table, table_path
 
 # The stored tables that start out as a dump among the inputs, with the name of that dump.
 DUMPS = {
@@ -32,14 +33,12 @@ class Datasets:
         self,
         spark: SparkSession,
         data_dir: str,
-        rules: BusinessRules = DEFAULT_RULES,
         snapshot_date: date = EXPORT_DAY,
         seen_by: date | None = None,
     ):
         """With ``seen_by``, the exports are as they were on that day: later rows are left out."""
         self.spark = spark
         self.data_dir = data_dir
-        self.rules = rules
         self.snapshot_date = snapshot_date
         self.seen_by = seen_by
         self._tables: dict[str, DataFrame] = {}
@@ -57,9 +56,9 @@ class Datasets:
             self._tables[name] = rows
         return self._tables[name]
 
-    def using(self, **datasets: DataFrame | HotKeys) -> "Datasets":
-        """A copy in which the named datasets are the given ones, such as a stage's written output."""
-        copy = Datasets(self.spark, self.data_dir, self.rules, self.snapshot_date, self.seen_by)
+    def using(self, **datasets: DataFrame | Journal) -> "Datasets":
+        """A copy in which the named datasets are the given ones, such as a stage's output."""
+        copy = Datasets(self.spark, self.data_dir, self.snapshot_date, self.seen_by)
         copy._tables = dict(self._tables)
         copy._substitutes = self._substitutes | datasets
         vars(copy).update(copy._substitutes)
@@ -74,11 +73,15 @@ class Datasets:
         return copy
 
     def seed(self, tx: Transaction, *tables: str) -> None:
-        """Start those of the stored tables that the store lacks from their dumps, if there are any."""
+        """Start the tables that the store lacks from their dumps, if there are any."""
         for table in tables:
             if not tx.has(table) and self.has(DUMPS[table]):
                 tx.seed(table, self.table(DUMPS[table]))
 
+    @cached_property
+    def rules(self) -> BusinessRules:
+        return read_rules(self.spark, self.data_dir)
+
     @cached_property
     def lookups(self) -> DataFrame:
         """The lookup table, marked for broadcast if its files are small."""
@@ -136,35 +139,30 @@ class Datasets:
         return postings.combine(self.table("gr_postings"), self.table("ir_postings"))
 
     @cached_property
-    def hot_lines(self) -> HotKeys:
-        return HotKeys.find(self.postings, "po_line_id")
+    def line_terms(self) -> DataFrame:
+        return postings.line_terms(self.kept_lines, self.rules)
+
+    @cached_property
+    def journal(self) -> Journal:
+        return Journal.of(self.postings, self.line_terms)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger.cost_ledger(self.postings, self.kept_lines, self.rules, self.hot_lines)
+        return ledger.cost_ledger(self.journal)
 
     @cached_property
     def cost_totals(self) -> DataFrame:
-        """Balances don't depend on the postings of closed lines, which are most, so these go unsorted."""
-        open_lines = self.kept_lines.where(~orders.is_closed(self.rules))
-        return ledger.cost_totals(
-            ledger.cost_ledger(self.postings, open_lines, self.rules, self.hot_lines)
-        )
+        """No balance depends on the postings of a closed line, so most postings go unsorted."""
+        unsettled = replace(self.journal, terms=self.line_terms.where("NOT is_closed"))
+        return ledger.cost_totals(ledger.cost_ledger(unsettled))
 
     @cached_property
     def transactions(self) -> DataFrame:
         return ledger.transactions(self.ledger)
 
-    @cached_property
-    def ledger_postings(self) -> DataFrame:
-        """A row per transaction, for jobs that only count them."""
-        return ledger.ledger_postings(self.postings, self.kept_lines, self.rules, self.hot_lines)
-
     @cached_property
     def exposures(self) -> DataFrame:
-        return exposure.open_exposures(
-            self.postings, self.kept_lines, self.snapshot_date, self.rules, self.hot_lines
-        )
+        return exposure.open_exposures(self.journal, self.snapshot_date, self.rules)
 
     # Work breakdown
 

@@ -79,7 +79,9 @@ def load_line_items(
     report = _vet(table, batch, ("po_line_id",), rules, verdicts, options)
 
     written = tx.write(table, merge.merge_lines(stored, batch, now))
-    counts = written.selectExpr("count_if(is_active) AS active", "count_if(NOT is_active) AS inactive")
+    counts = written.selectExpr(
+        "count_if(is_active) AS active", "count_if(NOT is_active) AS inactive"
+    )
     tx.report(f"load/{table}", report | counts.first().asDict())
 
 

@@ -7,14 +7,16 @@ are small. For one guarded load of a prepared table, use ``load_prepared``.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.errors import EmptyBatch
-from spendloom.operators import exposure, guards, merge, reservations
+from spendloom.operators import exposure, guards, ledger, merge, reservations
 from spendloom.operators.columns import union_all
 from spendloom.plans import loaders
 from spendloom.plans.datasets import DUMPS, Datasets
@@ -124,6 +126,7 @@ def load_grir_exposures(
     data_dir: str,
     output_dir: str | None = None,
     loads: Sequence[SnapshotLoad] = SNAPSHOT_LOADS,
+    force: bool = True,
     dry_run: bool = False,
 ) -> DataFrame:
     """Build the history of exposure snapshots. An empty snapshot is refused and changes nothing."""
@@ -134,7 +137,7 @@ def load_grir_exposures(
         for load in loads:
             batch = exposure.aged(exposed[load.seen_by], load.snapshot_date, data.rules)
             try:
-                loaders.load_exposures(tx, batch, lines, load.now)
+                loaders.load_exposures(tx, batch, lines, load.now, LoadOptions(force))
             except EmptyBatch as refusal:
                 log.warning("snapshot of %s refused: %s", load.snapshot_date, refusal)
     return tx.read("grir_exposures")
@@ -183,20 +186,18 @@ def load_guard_verdicts(
     spark: SparkSession, data_dir: str, last_load: date = PREVIOUS_RUN_TIME.date()
 ) -> DataFrame:
     """Evaluate every guard against the current exports, without loading anything."""
-    data, past = Datasets(spark, data_dir), Datasets(spark, data_dir, seen_by=last_load)
+    data = Datasets(spark, data_dir)
     stored_lines = data.table("stored_lines")
     batches = {
         "po_line_items": data.kept_lines,
-        "po_transactions": data.ledger_postings,
+        "po_transactions": ledger.ledger_postings(data.journal),
         "grir_exposures": data.exposures,
         "wbs_details": data.wbs_details,
         "reservations": data.reservations,
     }
-    loadable = data.kept_lines.join(stored_lines.where("is_active"), "po_line_id", "left_semi")
-    before, after = (
-        exports.using(kept_lines=loadable, hot_lines=data.hot_lines).ledger_postings
-        for exports in (past, data)
-    )
+    loadable = data.line_terms.join(stored_lines.where("is_active"), "po_line_id", "left_semi")
+    after = ledger.ledger_postings(replace(data.journal, terms=loadable))
+    before = after.where(F.col("first_seen") <= last_load)
     return union_all(
         [
             *(guards.min_rows(table, batch) for table, batch in batches.items()),

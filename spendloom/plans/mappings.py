@@ -104,7 +104,7 @@ def confirmation_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_worklist(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, months: int = 12
 ) -> DataFrame:
-    """List the operating-spend lines of the last ``months``, newest first, for allocation by hand."""
+    """List the operating-spend lines of the last ``months``, newest first, to map by hand."""
     data = Datasets(spark, data_dir)
     is_recent = F.col("po_creation_date").between(F.add_months(F.lit(as_of), -months), as_of)
     recent = data.kept_lines.where(is_recent & ~orders.is_capex(data.rules))

@@ -14,21 +14,21 @@ from spendloom.functions.money import total
 from spendloom.operators import ledger, reservations, wbs
 from spendloom.operators.columns import union_all
 from spendloom.operators.ordering import with_position
+from spendloom.operators.postings import TERMS
 from spendloom.plans import stages
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
-from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.sources.store import TableStore
 
-# The amount by which a table can be reconciled with its source.
+# A table is reconciled with its source by the first of these amounts that it has.
 CONTROL_COLUMNS = (
+    "gr_amount",
+    "invoice_amount",
     "po_value_usd",
     "cost_impact_amount",
     "grir_value",
     "open_reservation_value",
     "open_value",
-    "gr_amount",
-    "invoice_amount",
 )
 
 
@@ -39,10 +39,9 @@ def prepare_all_tables(
     snapshot_date: date = EXPORT_DAY,
     last_stage: str = "prepare",
     strict: bool = False,
-    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Clean, transform and prepare all exports; returns the size and total of each table written."""
-    data = Datasets(spark, data_dir, rules, snapshot_date)
+    """Clean, transform and prepare all exports; returns each table's size and total."""
+    data = Datasets(spark, data_dir, snapshot_date)
     tables = stages.run_stages(data, TableStore(spark, output_dir), last_stage, strict)
 
     def described(name: str, rows: DataFrame) -> DataFrame:
@@ -66,14 +65,14 @@ def clean_gr_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Price the receipts of kept lines, dropping those of quantity 0."""
-    return _run(stages.clean_receipts, Datasets(spark, data_dir), output_dir)
+    return _run(stages.clean_receipts, Datasets(spark, data_dir), output_dir).drop(*TERMS)
 
 
 def clean_ir_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Price the invoices of kept lines."""
-    return _run(stages.clean_invoices, Datasets(spark, data_dir), output_dir)
+    return _run(stages.clean_invoices, Datasets(spark, data_dir), output_dir).drop(*TERMS)
 
 
 def parse_wbs_reports(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, IntegerType
 
-from spendloom.operators import orders, profiling
+from spendloom.operators import ledger, orders, profiling
 from spendloom.operators.columns import union_all
 from spendloom.plans.datasets import Datasets
 
@@ -28,7 +28,9 @@ def profile_numeric_columns(
 
     def measures(rows: DataFrame) -> DataFrame:
         kinds = (DecimalType, IntegerType)
-        return rows.select([field.name for field in rows.schema if isinstance(field.dataType, kinds)])
+        return rows.select(
+            [field.name for field in rows.schema if isinstance(field.dataType, kinds)]
+        )
 
     return profiling.numeric_profiles({name: measures(data.table(name)) for name in tables})
 
@@ -54,7 +56,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     columns = (
         (orders.with_status(data.balances, data.rules), ["po_lifecycle_status"]),
-        (data.ledger_postings, ["transaction_type"]),
+        (ledger.ledger_postings(data.journal), ["transaction_type"]),
         (data.wbs_details, ["wbs_source", "location"]),
         (data.reservations, ["reservation_status", "reservation_source"]),
     )

@@ -19,7 +19,7 @@ PROJECT_FINANCIALS_VIEW = "v_project_financials"
 
 
 def publish_views(data: Datasets, store: Snapshot) -> None:
-    """Register both reporting views over a store's lines and mappings and the budgets in ``data``."""
+    """Register both views over a store's lines and mappings and the budgets in ``data``."""
     projects, budget_lines = (
         data.table(name) if data.has(name) else empty_table(data.spark, INPUTS[name])
         for name in ("projects", "cost_breakdown")
@@ -41,7 +41,7 @@ def mapping_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's budget, commitments, and actual and future impact; also registered as a view."""
+    """Each project's budget, commitments, actual and future impact; also registered as a view."""
     financials = spend.financials_view(Datasets(spark, data_dir).project_financials)
     financials.createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
     return financials

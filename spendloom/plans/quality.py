@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.identifiers import compose_line_id
-from spendloom.operators import audits, checks, lookups, orders, postings, reservations, wbs
+from spendloom.operators import audits, checks, ledger, lookups, orders, postings, reservations, wbs
 from spendloom.operators.audits import Constraint
 from spendloom.operators.columns import union_all
 from spendloom.plans.datasets import Datasets
@@ -51,7 +51,8 @@ def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the invariants between freshly built facts and the stored lines."""
     data = Datasets(spark, data_dir)
     lines = data.table("po_lines"), data.table("stored_lines")
-    return audits.business_rules(*lines, data.ledger_postings, data.exposures, data.rules)
+    facts = ledger.ledger_postings(data.journal), data.exposures
+    return audits.business_rules(*lines, *facts, data.rules)
 
 
 def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def filter_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def priced(table: str, posting_type: str) -> DataFrame:
         rows = postings.typed(data.table(table), posting_type)
-        return postings.priced(rows, data.kept_lines, data.hot_lines)
+        return postings.priced(rows, data.line_terms, data.journal.hot)
 
     lines = orders.with_outcome(data.table("po_lines"), data.rules)
     reserved = reservations.with_outcome(data.newest_workbook, data.rules)

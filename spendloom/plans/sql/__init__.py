@@ -9,7 +9,9 @@ from importlib.resources import files
 
 
 def names() -> list[str]:
-    return sorted(f.name.removesuffix(".sql") for f in files(__name__).iterdir() if ".sql" in f.name)
+    return sorted(
+        f.name.removesuffix(".sql") for f in files(__name__).iterdir() if ".sql" in f.name
+    )
 
 
 def statement(name: str) -> str:

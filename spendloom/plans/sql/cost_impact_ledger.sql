@@ -1,5 +1,5 @@
 WITH unpriced AS (
-    SELECT *, if(is_simple, quantity, greatest(received, invoiced)
+    SELECT *, if(is_simple, coalesce(quantity, 0), greatest(received, invoiced)
               - lag(greatest(received, invoiced), 1, 0) OVER (PARTITION BY po_line_id ORDER BY place)) AS qty
     FROM $running_quantities
 )

@@ -29,5 +29,5 @@ compared AS (
     FROM old_values o JOIN new_values c USING (dataset, metric)
 )
 SELECT dataset, metric, old_x / old_n AS baseline_value, new_x / new_n AS current_value, delta,
-       CASE WHEN if(is_size, abs(delta) > 0.2, delta > 0.1) THEN 'alert' WHEN abs(delta) > 0.01 THEN 'notice' ELSE 'ok' END AS drift_level
+       CASE WHEN if(is_size, coalesce(abs(delta) > 0.2, new_x > 0), delta > 0.1) THEN 'alert' WHEN abs(delta) > 0.01 THEN 'notice' ELSE 'ok' END AS drift_level
 FROM compared

@@ -37,7 +37,9 @@ def run_stages(
 
     def run(inputs: Datasets, **steps: Callable) -> dict[str, DataFrame]:
         with store.transaction() as tx:
-            tables = run_together(data.spark, *(partial(step, inputs, tx) for step in steps.values()))
+            tables = run_together(
+                data.spark, *(partial(step, inputs, tx) for step in steps.values())
+            )
         return dict(zip(steps, tables, strict=True))
 
     cleaned = run(
@@ -51,11 +53,11 @@ def run_stages(
     if last_stage == "clean":
         return cleaned
 
+    receipts = cleaned["gr_postings"].drop("gr_amount")
+    invoices = cleaned["ir_postings"].drop("invoice_amount")
     data = data.using(
         kept_lines=cleaned["po_lines"],
-        postings=postings.combine(
-            cleaned["gr_postings"].drop("gr_amount"), cleaned["ir_postings"].drop("invoice_amount")
-        ),
+        journal=postings.Journal.of(postings.combine(receipts, invoices)),
         wbs_mentions=cleaned["wbs_entries"],
         wbs_entries=cleaned["wbs_entries"],
         clean_reservations=cleaned["reservations"],
@@ -176,9 +178,11 @@ PREPARE_STEPS = {
 def _clean_postings(
     data: Datasets, tx: Transaction, table: str, posting_type: str, amount: str
 ) -> DataFrame:
-    labelled = postings.priced(postings.typed(data.table(table), posting_type), data.kept_lines)
+    """The postings keep their line's terms, so that later stages need not join the lines again."""
+    labelled = postings.priced(postings.typed(data.table(table), posting_type), data.line_terms)
     columns = ("source_seq", "po_line_id", "posting_date", "quantity", f"amount AS {amount}")
-    return _write_kept(tx, f"clean/{table}", labelled, ("zero_quantity", "no_line"), columns)
+    reasons = ("zero_quantity", "no_line")
+    return _write_kept(tx, f"clean/{table}", labelled, reasons, (*columns, *postings.TERMS))
 
 
 def _write_kept(

@@ -57,7 +57,7 @@ def suggest_spend_type(
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Suggest a spend type for each line, learned from the mappings that users made or confirmed."""
+    """Suggest a spend type for each line, learned from mappings that users made or confirmed."""
     data = Datasets(spark, data_dir)
     confirmed = spend.allocations(
         data.table("po_mappings").where("NOT requires_confirmation"),
@@ -65,7 +65,9 @@ def suggest_spend_type(
         conform(data.table("stored_lines"), STORED["po_line_items"]),
     )
     labels = confirmed.dropna(subset="po_line_id").groupBy("po_line_id")
-    lines = data.kept_lines.join(labels.agg(F.min("spend_type").alias("actual")), "po_line_id", "left")
+    lines = data.kept_lines.join(
+        labels.agg(F.min("spend_type").alias("actual")), "po_line_id", "left"
+    )
     return _classified("spend_type", lines, train_before, output_dir).selectExpr(
         "po_line_id",
         "row_role",
@@ -107,14 +109,16 @@ def predict_receipt_lead_time(
 
 
 def score_lines(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:
-    """Score the lines of a later export with the saved ``nis_line``, ``spend_type`` or ``lead_time``."""
+    """Score a later export with a saved model: ``nis_line``, ``spend_type`` or ``lead_time``."""
     folder = TableStore(spark, output_dir).current().export_folder(f"models/{name}")
     target, lines = _TARGETS[name], Datasets(spark, data_dir).kept_lines
     rows = lines.select("po_line_id", line_tokens(target.hidden).alias("tokens"))
     return target.score(PipelineModel.load(folder), rows).drop("tokens")
 
 
-def _classified(name: str, lines: DataFrame, train_before: date, output_dir: str | None) -> DataFrame:
+def _classified(
+    name: str, lines: DataFrame, train_before: date, output_dir: str | None
+) -> DataFrame:
     examples, others = _split(name, lines, train_before)
     counts = dict(examples.groupBy("actual").count().collect())
     labels = sorted(counts, key=lambda label: (-counts[label], label))
@@ -149,7 +153,7 @@ def _keep(
     measures: dict[str, Column],
     output_dir: str | None,
 ) -> DataFrame:
-    """Store the model and its predictions, and report the mean of each measure over the test rows."""
+    """Store the model and its predictions, and report each measure's mean over the test rows."""
     spark, seen = scored.sparkSession, Observation()
     means = [F.avg(measure).alias(label) for label, measure in measures.items()]
     observed = scored.drop("tokens").observe(seen, F.count("actual").alias("test_rows"), *means)

@@ -1,5 +1,6 @@
 """The business constants that decide what is in scope and how it is classified."""
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -40,6 +41,7 @@ class BusinessRules:
 
     # Reservations that stay within one of these business lines are internal transfers.
     internal_business_lines: tuple[str, ...] = ("WCM", "WCF", "WCD")
+    internal_without_cost_center: bool = True
 
     # Exposure ages: the last day of each bucket with its label, then the label of the rest.
     age_buckets: tuple[tuple[int, str], ...] = (
@@ -53,6 +55,16 @@ class BusinessRules:
     # The share of a mapped amount that counts as spent when its line gives no figure.
     fallback_share: Decimal = Decimal("0.6")
 
+    @classmethod
+    def from_json(cls, text: str) -> "BusinessRules":
+        """The defaults, overridden by the fields of a JSON object."""
+
+        def frozen(value):
+            return tuple(map(frozen, value)) if isinstance(value, list) else value
+
+        overrides = json.loads(text, parse_float=Decimal)
+        return cls(**{name: frozen(value) for name, value in overrides.items()})
+
     @property
     def bucket_labels(self) -> tuple[str, ...]:
         """Every age bucket, youngest first."""

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A weekly run has more generated stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -58,23 +60,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder within the shared one, which is removed when the application ends."""
+    return Files(spark).scratch_folder(shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
-    Unlike a cache, the table outlives lost executors, and later scans read only the columns they
-    need. The folder made for it is removed when the application ends.
+    Unlike a cache, the table outlives lost executors, and scans read only the columns they need.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    Files(spark).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to use the cluster that the session is set up for."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

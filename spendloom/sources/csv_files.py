@@ -40,7 +40,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Text is not trimmed, and code lists become ``{A,B}``."""
     lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     flat = rows.withColumns({name: codes_to_text(name) for name in lists})
-    flat.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    flat.write.csv(
+        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    )
 
 
 def read_csv(
@@ -105,14 +107,18 @@ def _read_cells(
     for line, members in groups.items():
         header = next(csv.reader([line], skipinitialspace=True), [])
         places = {
-            name: next((n for n, cell in enumerate(header) if re.match(pattern, cell.strip())), None)
+            name: next(
+                (n for n, cell in enumerate(header) if re.match(pattern, cell.strip())), None
+            )
             for name, pattern in layout.header_patterns().items()
         }
         found = [name for name, place in places.items() if place is not None]
         require_columns(members[0], found, places, layout.optional)
 
         names = _distinct_names(header)
-        source = files if len(groups) == 1 and isinstance(files, str) else [*map(literal_path, members)]
+        source = files if len(groups) == 1 and isinstance(files, str) else [
+            *map(literal_path, members)
+        ]
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
         cells = spark.read.csv(source, schema, multiLine=line_breaks, **_DIALECT, **options)
         scans.append(

@@ -10,7 +10,15 @@ from spendloom.errors import MissingInput
 from spendloom.functions.dates import utc_date
 from spendloom.operators.columns import conform, union_all
 from spendloom.operators.ordering import with_position
-from spendloom.schemas import ACTIVITY, INPUTS, OPERATION, OPTIONAL_COLUMNS, PROJECT, record, without
+from spendloom.schemas import (
+    ACTIVITY,
+    INPUTS,
+    OPERATION,
+    OPTIONAL_COLUMNS,
+    PROJECT,
+    record,
+    without,
+)
 from spendloom.sources.csv_files import read_csv
 from spendloom.sources.files import Files
 from spendloom.sources.headers import MISSING_WORDS, ORIGIN, Layout, latest_file, literal_path
@@ -30,7 +38,9 @@ class Export:
 
     @property
     def layout(self) -> Layout:
-        schema = StructType([column for column in INPUTS[self.table] if column.name in self.headers])
+        schema = StructType(
+            [column for column in INPUTS[self.table] if column.name in self.headers]
+        )
         return Layout(schema, self.headers, OPTIONAL_COLUMNS.get(self.table, ()), MISSING_WORDS)
 
 

@@ -32,11 +32,12 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
+    def matches(self, pattern: str, last: int | None = None) -> list[str]:
+        """The paths that match a glob pattern in order of name, or only the ``last`` so many."""
         system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        found = system.globStatus(location) or []
+        places = range(len(found))[-last if last else 0 :]
+        return [found[place].getPath().toString() for place in places]
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -53,10 +54,13 @@ class Files:
             stream.write(text.encode())
         return not system.exists(location) and system.rename(draft, location)
 
-    def remove_at_exit(self, path: str) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
+    def scratch_folder(self, parent: str) -> str:
+        """Make a new, empty folder that lasts until the application ends."""
+        path = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(path)
+        system.mkdirs(location)
         system.deleteOnExit(location)
+        return path
 
     def first_lines(self, paths: list[str]) -> list[str]:
         """The first line with any content of each text file, compressed or not."""

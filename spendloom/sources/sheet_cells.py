@@ -61,14 +61,18 @@ def _part(book: zipfile.ZipFile, name: str) -> ElementTree.Element:
 def _first_sheet_path(book: zipfile.ZipFile, workbook: ElementTree.Element) -> str:
     sheet = workbook.find("{*}sheets/{*}sheet")
     link = next(value for name, value in sheet.items() if name.endswith("}id"))
-    links = {item.get("Id"): item.get("Target") for item in _part(book, "xl/_rels/workbook.xml.rels")}
+    links = {
+        item.get("Id"): item.get("Target") for item in _part(book, "xl/_rels/workbook.xml.rels")
+    }
     return posixpath.join("/xl", links[link]).lstrip("/")
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     formats = set(_DATE_FORMATS)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        if re.search("[ymd]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode").lower())):
+        if re.search(
+            "[ymd]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode").lower())
+        ):
             formats.add(int(custom.get("numFmtId")))
     cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
     return {str(index) for index, style in cell_styles if int(style.get("numFmtId", 0)) in formats}

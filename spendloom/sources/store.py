@@ -33,7 +33,7 @@ WHOLE = "whole"
 
 @dataclass
 class Commit:
-    """What a store holds at one moment."""
+    """What a store holds at one moment. Folders are relative to the store's root."""
 
     number: int = 0
     tables: dict[str, dict[str, str]] = field(default_factory=dict)  # name -> part -> folder
@@ -41,12 +41,17 @@ class Commit:
     exports: dict[str, str] = field(default_factory=dict)  # name -> folder
     reports: dict[str, Any] = field(default_factory=dict)
 
+    def folders(self) -> set[str]:
+        holders = [*self.tables.values(), self.exports]
+        return {folder for holder in holders for folder in holder.values()}
+
 
 class Snapshot:
     """Read access to one state of a store."""
 
-    def __init__(self, spark: SparkSession, commit: Commit):
+    def __init__(self, spark: SparkSession, root: str, commit: Commit):
         self.spark = spark
+        self.root = root
         self.commit = commit
 
     @property
@@ -58,13 +63,13 @@ class Snapshot:
 
     def folders(self, table: str, part: str | None = None) -> list[str]:
         """Where a table, or one part of it, lies."""
-        return _chosen(self.commit.tables, table, part)
+        return [f"{self.root}/{folder}" for folder in _chosen(self.commit.tables, table, part)]
 
     def export_folder(self, name: str) -> str:
         """Where a result that isn't a table lies, such as ``csv/<table>`` or ``models/<name>``."""
         if name not in self.commit.exports:
             raise MissingInput(f"the store has no export {name}")
-        return self.commit.exports[name]
+        return f"{self.root}/{self.commit.exports[name]}"
 
     def read(self, table: str, part: str | None = None) -> DataFrame:
         """A table or one part of it. A declared table that was never written is empty."""
@@ -85,10 +90,9 @@ class Transaction(Snapshot):
     In a dry run nothing is written, yet later steps see what earlier ones would have written.
     """
 
-    def __init__(self, spark: SparkSession, commit: Commit, root: str, dry_run: bool):
-        super().__init__(spark, commit)
+    def __init__(self, spark: SparkSession, root: str, commit: Commit, dry_run: bool):
+        super().__init__(spark, root, commit)
         self.dry_run = dry_run
-        self._root = root
         self._unwritten: dict[str, dict[str, DataFrame]] = {}
 
     def has(self, table: str, part: str | None = None) -> bool:
@@ -110,9 +114,9 @@ class Transaction(Snapshot):
             self._put(self._unwritten, table, part, rows)
             return rows
         folder = self._new_folder(table)
-        rows.write.parquet(folder)
+        rows.write.parquet(f"{self.root}/{folder}")
         self._put(self.commit.tables, table, part, folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching those it has."""
@@ -132,7 +136,7 @@ class Transaction(Snapshot):
         """Replace a result that isn't a table; ``write`` is given the new folder."""
         if not self.dry_run:
             folder = self._new_folder(name)
-            write(folder)
+            write(f"{self.root}/{folder}")
             self.commit.exports[name] = folder
 
     def export_csv(self, table: str, rows: DataFrame) -> None:
@@ -152,7 +156,7 @@ class Transaction(Snapshot):
         holder.setdefault(table, {})[part or WHOLE] = content
 
     def _new_folder(self, name: str) -> str:
-        return f"{self._root}/{name}/{self.commit.number:08d}-{uuid.uuid4().hex[:12]}"
+        return f"{name}/{self.commit.number:08d}-{uuid.uuid4().hex[:12]}"
 
 
 class TableStore:
@@ -162,10 +166,11 @@ class TableStore:
         self.spark = spark
         self._files = Files(spark)
         self.root = self._files.absolute(str(root) if root else new_folder(spark, "store"))
+        self._commit_pattern = f"{self.root}/_commits/[0-9]*.json"
 
     def current(self) -> Snapshot:
         """The last committed state."""
-        return Snapshot(self.spark, self._last_commit())
+        return Snapshot(self.spark, self.root, self._last_commit())
 
     def read(self, table: str) -> DataFrame:
         return self.current().read(table)
@@ -175,7 +180,7 @@ class TableStore:
         """Publish everything written in the block when it ends, or nothing if it fails."""
         commit = self._last_commit()
         commit.number += 1
-        transaction = Transaction(self.spark, commit, self.root, dry_run)
+        transaction = Transaction(self.spark, self.root, commit, dry_run)
         yield transaction
         if dry_run:
             return
@@ -184,9 +189,16 @@ class TableStore:
         if not self._files.write_new(f"{self.root}/_commits/{commit.number:012d}.json", text):
             raise ConcurrentCommit(f"{self.root} was changed by another job; run this one again")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier commits name. Removing them is left to the operator."""
+        paths = self._files.matches(self._commit_pattern)
+        named = [Commit(**json.loads(self._files.read_text(path))).folders() for path in paths]
+        unused = set().union(*named).difference(*named[-1:])
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
     def _last_commit(self) -> Commit:
-        path = self._files.last_match(f"{self.root}/_commits/[0-9]*.json")
-        return Commit(**json.loads(self._files.read_text(path))) if path else Commit()
+        paths = self._files.matches(self._commit_pattern, last=1)
+        return Commit(**json.loads(self._files.read_text(paths[0]))) if paths else Commit()
 
 
 def _chosen(tables: dict[str, dict], table: str, part: str | None) -> list:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.errors import MissingInput
 from spendloom.operators.columns import require_columns
+from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import INPUTS, OPTIONAL_COLUMNS
 from spendloom.sources.files import Files
 
@@ -24,3 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if (present := files.parquet_columns(path)) is not None:
         require_columns(name, present, schema.names, OPTIONAL_COLUMNS.get(name, ()))
     return spark.read.schema(schema).parquet(path)
+
+
+def read_rules(spark: SparkSession, data_dir: str) -> BusinessRules:
+    """The business rules, with the overrides of any ``rules.json`` beside the tables."""
+    path, files = f"{data_dir}/rules.json", Files(spark)
+    return BusinessRules.from_json(files.read_text(path)) if files.exists(path) else DEFAULT_RULES

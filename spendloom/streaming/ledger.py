@@ -16,9 +16,11 @@ from spendloom.operators import ledger, postings
 from spendloom.operators.columns import keep_first
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
+from spendloom.session import materialize
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 from spendloom.streaming.runner import apply_to_store
 
+_COLUMNS = PREPARED["po_transactions"].names
 _HISTORY = "posting_history"
 _VERSIONS = "transaction_versions"
 
@@ -36,6 +38,7 @@ def track_transactions(
 
     After every ``compact_every`` batches, superseded versions and small files are folded away.
     """
+    terms = materialize(postings.line_terms(lines, rules))
 
     def restate(tx: Transaction, batch: DataFrame, number: int) -> None:
         touched = (
@@ -43,15 +46,13 @@ def track_transactions(
             .groupBy("po_line_id")
             .agg(F.min(day_number("posting_date")).alias("first_day"))
         )
-        recomputed = ledger.cost_ledger(
-            tx.read(_HISTORY), lines.join(touched, "po_line_id"), rules, line_columns=("first_day",)
-        )
+        journal = postings.Journal.of(tx.read(_HISTORY), terms.join(touched, "po_line_id"))
         # Postings really dated on the placeholder day share their numbering with undated ones.
         affected = (day_number("posting_date") >= F.col("first_day")) | (
             F.col("posting_date") == UNDATED
         )
-        rows = ledger.transactions(recomputed.where(affected))
-        tx.append(_VERSIONS, rows.selectExpr(*PREPARED["po_transactions"].names, f"{number}L AS version"))
+        rows = ledger.transactions(ledger.cost_ledger(journal, "first_day").where(affected))
+        tx.append(_VERSIONS, rows.selectExpr(*_COLUMNS, f"{number}L AS version"))
         if (number + 1) % compact_every == 0:
             tx.write(_HISTORY, tx.read(_HISTORY))
             tx.write(_VERSIONS, _latest_versions(tx))

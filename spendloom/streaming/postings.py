@@ -28,8 +28,8 @@ def price_receipts(
     A stream cannot be sampled ahead, so name the blanket orders in ``busy_lines`` to have them
     salted. Adaptive execution splits any others batch by batch.
     """
-    hot = HotKeys("po_line_id", busy_lines)
-    priced = postings.priced(postings.typed(receipts, RECEIPT), lines, hot).selectExpr(
+    terms, hot = postings.line_terms(lines), HotKeys("po_line_id", busy_lines)
+    priced = postings.priced(postings.typed(receipts, RECEIPT), terms, hot).selectExpr(
         "source_seq",
         "po_line_id",
         "posting_date",
@@ -54,7 +54,7 @@ def track_open_exposures(
     these enter, change in or leave the table.
     """
     totals = postings.quantity_totals(postings.combine(receipts, invoices))
-    prices = exposure.lines_in_scope(lines, rules).select(*postings.PRICE_COLUMNS)
+    prices = postings.line_terms(lines, rules).where(exposure.IN_SCOPE)
 
     def update(tx: Transaction, moved: DataFrame, _number: int) -> None:
         net = F.expr("invoiced_qty - received_qty").cast(QUANTITY)
@@ -76,7 +76,7 @@ def track_open_exposures(
 def track_weekly_invoices(
     invoices: DataFrame, store: TableStore, late_after_days: int = 7, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``WEEKLY_INVOICES``: postings, reversals and late arrivals per posting week."""
+    """Keep the table ``WEEKLY_INVOICES``: postings, reversals and late arrivals per week."""
     delay = F.datediff("first_seen", "posting_date")
     weeks = (
         invoices.where("posting_date IS NOT NULL")

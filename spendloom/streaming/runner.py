@@ -13,7 +13,7 @@ from spendloom.sources.store import TableStore, Transaction
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of an input table as they appear in ``folder``, with its declared schema."""
+    """An input table's Parquet files as they appear in ``folder``, with its declared schema."""
     reader = spark.readStream.schema(INPUTS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

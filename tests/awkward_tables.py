@@ -29,6 +29,7 @@ DATE_TEXTS = [
 ]
 WBS_NUMBERS = [f"J.31.{number:06d}" for number in range(14)]
 REQUISITIONS = ["4000000001", "40000000012", "17", "0", "SC1", "SC2", "7001", "p" * 21]
+ODD_RESERVATION_IDS = ["8.0-02", "A-B-7", "8", "8-x", "-1", " ", "8-99999999999"]
 SPEND_TYPES = ["Services", "Spares", ""]
 
 
@@ -72,13 +73,19 @@ def awkward_tables(seed):
             "order_unit": one_of("EA"),
             "po_value_usd": one_of(0, 1, "0.25", "100.01", -36, "27812500.00"),
             "account_assignment_category": mostly("K", "V", "A", "k"),
-            "valuation_class": mostly("3021.0", " 7800 ", "7.9e3", "5008", "78000", "unset", "7800d"),
-            "nis_line": one_of(*TEXTS[:4], "Lease and Rent Total", "Compensation Business Delivery"),
+            "valuation_class": mostly(
+                "3021.0", " 7800 ", "7.9e3", "5008", "78000", "unset", "7800d"
+            ),
+            "nis_line": one_of(
+                *TEXTS[:4], "Lease and Rent Total", "Compensation Business Delivery"
+            ),
             "wbs_number": mostly(skewed(WBS_NUMBERS), "C.QA1", "c.qa1", "CX", "", "J.99.000000"),
             "promised_date": one_of(*DATE_TEXTS),
             "requested_date": one_of(*DATE_TEXTS),
             "po_approval_status": one_of("Approved", f"{NBSP}BLOCKED\t", "Not blocked"),
-            "po_receipt_status": mostly("OPEN PO", "CLOSED PO", "CLOSED PO", f"closed po{EM_SPACE}"),
+            "po_receipt_status": mostly(
+                "OPEN PO", "CLOSED PO", "CLOSED PO", f"closed po{EM_SPACE}"
+            ),
             "po_gts_status": one_of("PO Not blocked by GTS", "was GTS BLOCKED"),
         }
         for order, item in keys
@@ -93,7 +100,9 @@ def awkward_tables(seed):
         return [
             {
                 "source_seq": place,
-                "po_line_id": rng.choice([line_ids[0], skewed(line_ids[1:]), one_of(*line_ids, "7001-01")]),
+                "po_line_id": rng.choice(
+                    [line_ids[0], skewed(line_ids[1:]), one_of(*line_ids, "7001-01")]
+                ),
                 "posting_date": one_of(*days),
                 "quantity": one_of(0, 1, 1, -1, 2, -2, 3, "0.5", "0.0001", 1500, -1500),
                 "first_seen": first_seen(),
@@ -120,7 +129,9 @@ def awkward_tables(seed):
 
     wbs_reports = [
         {
-            "report_level": rng.choice(["Project", "project", *["Operation", "Operation Activity"] * 4]),
+            "report_level": rng.choice(
+                ["Project", "project", *["Operation", "Operation Activity"] * 4]
+            ),
             "project_number": one_of("P1", "P2"),
             "operation_number": one_of("O1", "O2", "P1"),
             "ops_activity_number": one_of("A1"),
@@ -142,16 +153,16 @@ def awkward_tables(seed):
         {
             "file_modified_at": modified_at,
             "file_name": name,
-            "reservation_line_id": mostly(
-                f"8{rng.randint(1, 50)}-1", "8.0-02", "A-B-7", "8", "8-x", "-1", " ", "8-99999999999"
-            ),
+            "reservation_line_id": mostly(f"8{rng.randint(1, 50)}-1", *ODD_RESERVATION_IDS),
             "creation_date": one_of(*DATE_TEXTS),
             "requirement_date": one_of(*DATE_TEXTS),
             "description": one_of(*TEXTS),
             "reservation_source": one_of("Work order", "<NULL>"),
             "wbs_number": one_of(*WBS_NUMBERS, ""),
             "plant": one_of("5101.0", "0051.75", "00", "YARD", "5e3", " 5101"),
-            "pegged_po_line": mostly(skewed(["7001-00001", *line_ids]), "7002-000", "7.0-0x", "77", ""),
+            "pegged_po_line": mostly(
+                skewed(["7001-00001", *line_ids]), "7002-000", "7.0-0x", "77", ""
+            ),
             "pegged_po": one_of("7001.0", "7.0.0", "7001"),
             "asset_num": one_of(f" A{NBSP}| 1 ", "A|1|B", " A ", "|", ""),
             "profit_center_line": mostly("RPX", f" wcm{NBSP}", "WCF"),

@@ -24,7 +24,10 @@ DELIVERY = [
     ),
     (exports.RECEIPTS, [{"po_line_id": "7-1", "posting_date": "2026-01-05", "quantity": 2}]),
     (exports.INVOICES, [{"po_line_id": "7-1", "posting_date": "2026-01-06", "quantity": 5}]),
-    (exports.ORDER_DETAILS, [{"po_number": 7, "po_line_item": 2, "requisition_number": 4000000001}]),
+    (
+        exports.ORDER_DETAILS,
+        [{"po_number": 7, "po_line_item": 2, "requisition_number": 4000000001}],
+    ),
     (exports.PROJECT_REPORT, [{"wbs_cell": "J.31.000001(PUMP), J.31.000002"}]),
     (exports.OPERATION_REPORT, [{"wbs_cell": "J.31.000003", "sbl_cell": "PUMP, INSP"}]),
     (exports.ACTIVITY_REPORT, []),
@@ -49,7 +52,9 @@ def folders(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("delivery")
     deliver(root)
     lookups = root / "lookups.json"
-    lookups.write_text(json.dumps([{"lookup_kind": "plant", "lookup_key": "51", "lookup_value": "Bay"}]))
+    lookups.write_text(
+        json.dumps([{"lookup_kind": "plant", "lookup_key": "51", "lookup_value": "Bay"}])
+    )
     options = ["--data", str(root / "tables"), "--output", str(root / "store")]
     assert main(["land", "--raw", str(root), "--lookups", str(lookups), *options[:2]]) == 0
     assert main(["refresh", *options, "--now", EARLIER.isoformat(), "--force"]) == 0
@@ -90,6 +95,13 @@ def test_a_guard_ends_the_command_unless_it_is_forced(spark, folders, capsys):
     assert bag(store.read("wbs_details")) == before
 
 
+def test_the_status_shows_tables_and_reports(folders, capsys):
+    assert main(["status", *folders[2:]]) == 0
+    status = json.loads(capsys.readouterr().out)
+    assert "csv/po_line_items" in status["exports"]
+    assert status["reports"]["clean/po_lines"]["valuation_class"] == 1
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert all(len(row.split()) > 3 for row in capsys.readouterr().out.splitlines())

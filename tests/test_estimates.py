@@ -33,7 +33,9 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_quantile_estimates_are_real_values_near_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    for row in run_sql(data_dir, "FROM po_lines WHERE po_value_usd NOT NULL ORDER BY po_value_usd").to_pylist():
+    for row in run_sql(
+        data_dir, "FROM po_lines WHERE po_value_usd NOT NULL ORDER BY po_value_usd"
+    ).to_pylist():
         groups[row["vendor_category"] or "<NULL>"].append(row["po_value_usd"])
 
     estimates = profiles.approx_value_quantiles(spark, data_dir).collect()
@@ -51,7 +53,9 @@ def test_every_busy_line_and_no_quiet_one_is_reported(spark, data_dir):
     for table in ("gr_postings", "ir_postings"):
         exact = Counter(run_sql(data_dir, f"FROM {table}")["po_line_id"].drop_null().to_pylist())
         total = exact.total()
-        found = by_key(estimates.where(f"table_name = '{table}'"), "po_line_id", "rows_estimate", "total_rows")
+        found = by_key(
+            estimates.where(f"table_name = '{table}'"), "po_line_id", "rows_estimate", "total_rows"
+        )
         assert {key for key, count in exact.items() if count >= 0.01 * total} <= set(found)
         for key, (estimate, total_rows) in found.items():
             assert total_rows == total and exact[key] >= 0.005 * total >= abs(estimate - exact[key])
@@ -88,19 +92,28 @@ def test_spend_types_are_learned(spark, medium_dir, tmp_path):
 
 def test_lead_times_are_learned(spark, medium_dir, tmp_path):
     predicted = suggestions.predict_receipt_lead_time(spark, medium_dir, tmp_path)
-    assert all(0 <= days < 3650 for days in by_key(predicted, "po_line_id", "predicted_days").values())
+    assert all(
+        0 <= days < 3650 for days in by_key(predicted, "po_line_id", "predicted_days").values()
+    )
     figures = report(spark, tmp_path, "lead_time")
     assert figures["mean_absolute_error"] <= 0.75 * figures["baseline_error"]
 
 
 @pytest.mark.parametrize("labels", [[], ["Fuel"], ["Fuel", "Fuel", "Rent"]], ids=len)
 def test_a_model_copes_with_hardly_any_labels(spark, tmp_path, labels):
-    known = [line(f"1-{n}", nis_line=label, po_creation_date="2024-01-01") for n, label in enumerate(labels)]
+    known = [
+        line(f"1-{n}", nis_line=label, po_creation_date="2024-01-01")
+        for n, label in enumerate(labels)
+    ]
     data = write_inputs(tmp_path, po_lines=[*known, line("2-1", None, None, description="unseen")])
-    guesses = by_key(suggestions.predict_nis_line(spark, data), "po_line_id", "row_role", "predicted_nis_line")
+    guesses = by_key(
+        suggestions.predict_nis_line(spark, data), "po_line_id", "row_role", "predicted_nis_line"
+    )
     assert guesses == {"2-1": ("unlabelled", labels[0] if labels else None)}
 
 
 def test_every_odd_line_gets_a_lead_time(spark, awkward_dir):
-    days = by_key(suggestions.predict_receipt_lead_time(spark, awkward_dir), "po_line_id", "predicted_days")
+    days = by_key(
+        suggestions.predict_receipt_lead_time(spark, awkward_dir), "po_line_id", "predicted_days"
+    )
     assert days and all(0 <= value < float("inf") for value in days.values())

@@ -47,7 +47,10 @@ def apply(spark):
         ),
         (identifiers.normalize_line_id, {"77-00010": "77-10", "77-000": "77-0", "77-0x": "77-0x"}),
         (identifiers.drop_float_suffix, {"7.0.0": "7.0", "7.00": "7.00", "70": "70"}),
-        (identifiers.integer_text, {"04000000001.0": "4000000001", "00": "0", "1.5": None, "": None}),
+        (
+            identifiers.integer_text,
+            {"04000000001.0": "4000000001", "00": "0", "1.5": None, "": None},
+        ),
         (identifiers.integer_part, {"5101.0": "5101", "051.75": "51", "YARD": "YARD"}),
         (
             identifiers.split_asset,

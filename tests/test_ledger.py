@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendloom import BusinessRules
+from spendloom import DEFAULT_RULES, BusinessRules
 from spendloom.operators import exposure, ledger, postings
 from tests.support import SIMPLE, TODAY, by_key, frame, line, posting
 
@@ -20,13 +20,14 @@ def combined(spark, events):
     return postings.combine(*(frame(spark, "gr_postings", rows[kind]) for kind in ("GR", "IR")))
 
 
-def on_one_line(spark, events, **columns):
+def on_one_line(spark, events, rules=DEFAULT_RULES, **columns):
     lines = frame(spark, "po_lines", [line("1-1", **columns)])
-    return combined(spark, [("1-1", *event) for event in events]), lines
+    rows = combined(spark, [("1-1", *event) for event in events])
+    return postings.Journal.of(rows, postings.line_terms(lines, rules))
 
 
 def impacts(spark, events, **columns):
-    rows = ledger.cost_ledger(*on_one_line(spark, events, **columns))
+    rows = ledger.cost_ledger(on_one_line(spark, events, **columns))
     return [row.cost_impact_qty for row in rows.orderBy("source_seq").collect()]
 
 
@@ -43,18 +44,18 @@ def test_on_one_day_the_receipt_comes_first(spark):
 
 def test_a_simple_line_recognises_receipts_only(spark):
     events = [("GR", 1, -3), ("IR", 2, 9), ("GR", 3, 0), ("GR", 4, None)]
-    assert impacts(spark, events, **SIMPLE) == [-3, None]
+    assert impacts(spark, events, **SIMPLE) == [-3, 0]
     assert impacts(spark, events) == [0, 9, 0]
 
 
 def test_business_rules_decide_which_lines_are_simple(spark):
-    rows, lines = on_one_line(spark, [("IR", 1, 5)], **{**SIMPLE, "vendor_category": "HUB"})
-    assert ledger.cost_ledger(rows, lines, BusinessRules(simple_vendor_category="HUB")).isEmpty()
+    rules = BusinessRules(simple_vendor_category="HUB")
+    assert impacts(spark, [("IR", 1, 5)], rules=rules, **SIMPLE) == [5]
 
 
 def test_transaction_numbers_outgrow_three_digits(skewed_spark):
     events = [("GR", 1, 1)] * 1000 + [("IR", None, 1), ("IR", date(1900, 1, 1), 1)]
-    rows = ledger.transactions(ledger.cost_ledger(*on_one_line(skewed_spark, events)))
+    rows = ledger.transactions(ledger.cost_ledger(on_one_line(skewed_spark, events)))
     assert by_key(rows, "transaction_id", "was_undated") == {
         **{f"1-1-GR-20250101-{number:03d}": False for number in range(1, 1001)},
         "1-1-IR-19000101-001": True,
@@ -72,7 +73,7 @@ def test_transaction_numbers_outgrow_three_digits(skewed_spark):
     ],
 )
 def test_an_exposure_dates_from_its_latest_start(spark, events, quantity, day):
-    exposed = exposure.open_exposures(*on_one_line(spark, events, **SIMPLE), TODAY)
+    exposed = exposure.open_exposures(on_one_line(spark, events, **SIMPLE), TODAY)
     found = by_key(exposed, "po_line_id", "grir_qty", "grir_value", "first_exposure_date")
     assert found == {"1-1": (quantity, 10 * quantity, day and date(2025, 1, day))}
 
@@ -113,10 +114,12 @@ random_events = st.lists(
 def test_split_running_sums_equal_the_walk(skewed_spark, events):
     expected_impacts, expected_exposures = walked(events)
     rows = combined(skewed_spark, events).repartition(3)
-    complex_lines = frame(skewed_spark, "po_lines", [line(key) for key in LINE_IDS])
-    simple_lines = frame(skewed_spark, "po_lines", [line(key, **SIMPLE) for key in LINE_IDS])
 
-    recognised = ledger.cost_ledger(rows, complex_lines)
+    def journal(**columns):
+        lines = frame(skewed_spark, "po_lines", [line(key, **columns) for key in LINE_IDS])
+        return postings.Journal.of(rows, postings.line_terms(lines))
+
+    recognised = ledger.cost_ledger(journal())
     assert by_key(recognised, "source_seq", "cost_impact_qty") == expected_impacts
-    exposed = exposure.open_exposures(rows, simple_lines, TODAY)
+    exposed = exposure.open_exposures(journal(**SIMPLE), TODAY)
     assert by_key(exposed, "po_line_id", "grir_qty", "first_exposure_date") == expected_exposures

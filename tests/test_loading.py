@@ -33,13 +33,17 @@ def numbered_lines(spark, count):
     return spark.range(count).selectExpr("string(id) AS po_line_id", "true AS is_active")
 
 
-@pytest.mark.parametrize(("stored", "exported", "passed"), [(100, 95, True), (100, 94, False), (0, 0, True)])
+@pytest.mark.parametrize(
+    ("stored", "exported", "passed"), [(100, 95, True), (100, 94, False), (0, 0, True)]
+)
 def test_deactivation_guard_at_its_limit(spark, stored, exported, passed):
     verdict = guards.deactivation(numbered_lines(spark, stored), numbered_lines(spark, exported))
     assert verdict.first().passed is passed
 
 
-@pytest.mark.parametrize(("stored", "exported", "passed"), [(100, 50, True), (100, 49, False), (0, 0, True)])
+@pytest.mark.parametrize(
+    ("stored", "exported", "passed"), [(100, 50, True), (100, 49, False), (0, 0, True)]
+)
 def test_shrink_guard_at_its_limit(spark, stored, exported, passed):
     verdict = guards.shrink("po_transactions", spark.range(stored), spark.range(exported))
     assert verdict.first().passed is passed
@@ -81,7 +85,12 @@ def test_a_refused_batch_leaves_the_store_alone(store, rows, options, error):
 
 def test_a_snapshot_load_touches_only_its_own_day(store):
     def exposed(line_id, day):
-        return {"po_line_id": line_id, "grir_qty": 1, "time_bucket": ">1 year", "snapshot_date": day}
+        return {
+            "po_line_id": line_id,
+            "grir_qty": 1,
+            "time_bucket": ">1 year",
+            "snapshot_date": day,
+        }
 
     load(store, "po_line_items", [line("1-1")])
     load(store, "grir_exposures", [exposed("1-1", EARLIER.date())], EARLIER)
@@ -90,13 +99,17 @@ def test_a_snapshot_load_touches_only_its_own_day(store):
 
     assert store.current().folders("grir_exposures", str(EARLIER.date())) == first
     assert (report["orphan_lines"], len(report["stored_totals"])) == (1, 2)
-    assert by_key(store.read("set_aside/grir_exposures"), "po_line_id", "reason") == {"9-9": "unknown"}
+    assert by_key(
+        store.read("set_aside/grir_exposures"), "po_line_id", "reason"
+    ) == {"9-9": "unknown"}
     with pytest.raises(EmptyBatch):
         load(store, "grir_exposures", [])
 
 
 def test_code_lists_load_from_either_text_form(spark, store):
-    rows = [{"wbs_number": text, "wbs_source": "Project"} for text in ("{A,B}", '["B", "A"]', "none")]
+    rows = [
+        {"wbs_number": text, "wbs_source": "Project"} for text in ("{A,B}", '["B", "A"]', "none")
+    ]
     batch = frame(spark, PREPARED["wbs_details"], rows)
     load(store, "wbs_details", batch.withColumn("sub_business_lines", F.col("wbs_number")))
     lists = by_key(store.read("wbs_details"), "wbs_number", "sub_business_lines")
@@ -155,11 +168,15 @@ def test_matching_again_finds_nothing(spark, small_dir, store):
 def test_admitted_rules_are_stored_once(spark, small_dir, store):
     before = run_sql(small_dir, "FROM pr_pre_mappings").num_rows
     accepted = [
-        mappings.admit_pre_mappings(spark, small_dir, store.root).where("outcome = 'accepted'").count()
+        mappings.admit_pre_mappings(
+            spark, small_dir, store.root
+        ).where("outcome = 'accepted'").count()
         for _ in range(2)
     ]
     assert accepted[0] > 0 == accepted[1]
-    assert len(by_key(store.read("pr_pre_mappings"), "rule_id", "rule_status")) == before + accepted[0]
+    assert len(
+        by_key(store.read("pr_pre_mappings"), "rule_id", "rule_status")
+    ) == before + accepted[0]
 
 
 def test_decisions_recount_and_close_their_rules(spark, tmp_path, store):
@@ -179,7 +196,12 @@ def test_decisions_recount_and_close_their_rules(spark, tmp_path, store):
         cost_breakdown=[{"cost_breakdown_id": "known"}],
         pr_pre_mappings=[rule("recounted"), rule("closed"), rule("untouched")],
         po_mappings=[
-            {"mapping_id": str(n), "rule_id": rule_id, "requires_confirmation": True, "decision": decision}
+            {
+                "mapping_id": str(n),
+                "rule_id": rule_id,
+                "requires_confirmation": True,
+                "decision": decision,
+            }
             for n, (rule_id, decision) in enumerate(decisions)
         ],
     )

@@ -48,8 +48,16 @@ def test_a_stopped_run_restarts_to_the_same_tables(spark, small_dir, tmp_path, m
 
 
 def test_a_run_can_end_after_an_earlier_stage(spark, tmp_path):
-    lines = [line("1-1"), line("1-2", valuation_class="7800", nis_line="Compensation Business Delivery")]
-    receipts = [posting("1-1", 1, 2), posting("1-1", 1, 0), posting("1-2", 1, 1), posting(None, 1, 1)]
+    lines = [
+        line("1-1"),
+        line("1-2", valuation_class="7800", nis_line="Compensation Business Delivery"),
+    ]
+    receipts = [
+        posting("1-1", 1, 2),
+        posting("1-1", 1, 0),
+        posting("1-2", 1, 1),
+        posting(None, 1, 1),
+    ]
     data = write_inputs(tmp_path / "in", po_lines=lines, gr_postings=receipts)
     totals = preparation.prepare_all_tables(spark, data, tmp_path / "out", last_stage="clean")
 
@@ -90,29 +98,46 @@ def test_strict_mode_publishes_nothing_that_breaks_a_rule(spark, tmp_path, job,
 def test_strict_mode_passes_sound_data(spark, tmp_path):
     data = write_inputs(tmp_path / "in", po_lines=[line("1-1")], gr_postings=[posting("1-1", 2, 3)])
     preparation.build_po_transactions(spark, data, tmp_path / "out", strict=True)
-    records = [row for file in csv_lines(spark, tmp_path / "out", "po_transactions") for row in file[1:]]
+    records = [
+        row for file in csv_lines(spark, tmp_path / "out", "po_transactions") for row in file[1:]
+    ]
     assert records == ["1-1-GR-20250102-001,1-1,GR,2025-01-02,3.0000,3.0000,30.00,30.00"]
 
 
 def test_an_empty_snapshot_keeps_its_header(spark, empty_dir, tmp_path):
     preparation.build_grir_exposures(spark, empty_dir, tmp_path)
-    assert csv_lines(spark, tmp_path, "grir_exposures") == [[",".join(PREPARED["grir_exposures"].names)]]
+    assert csv_lines(spark, tmp_path, "grir_exposures") == [
+        [",".join(PREPARED["grir_exposures"].names)]
+    ]
 
 
 def test_sorted_files_are_in_order_across_files(spark, small_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    places = by_key(preparation.export_sorted_lines(session, small_dir, tmp_path), "po_line_id", "export_position")
+    places = by_key(
+        preparation.export_sorted_lines(session, small_dir, tmp_path),
+        "po_line_id",
+        "export_position",
+    )
     files = csv_lines(spark, tmp_path, "sorted_lines")
     assert len(files) > 1
     written = [places[row.split(",")[0]] for file in files for row in file[1:]]
     assert written == list(range(1, len(places) + 1))
 
 
+def test_rules_beside_the_tables_override_the_defaults(spark, tmp_path):
+    lines = [line("1-1", valuation_class="7800"), line("1-2", valuation_class="42")]
+    data = write_inputs(tmp_path, po_lines=lines)
+    (tmp_path / "rules.json").write_text('{"excluded_valuation_classes": [42]}')
+    assert [row.po_line_id for row in preparation.clean_po_lines(spark, data).collect()] == ["1-1"]
+
+
 def test_missing_tables_and_required_columns_are_errors(spark, tmp_path):
     data = write_inputs(tmp_path / "in", po_lines=[line("1-1")])
     drop_column(data, "po_lines", "description")
-    assert by_key(preparation.clean_po_lines(spark, data), "po_line_id", "description") == {"1-1": None}
+    assert by_key(
+        preparation.clean_po_lines(spark, data), "po_line_id", "description"
+    ) == {"1-1": None}
     drop_column(data, "po_lines", "ordered_qty")
     with pytest.raises(MissingInput, match="ordered_qty"):
         preparation.clean_po_lines(spark, data)

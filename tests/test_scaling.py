@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spendloom.operators import components, skew
+from spendloom.operators import components, skew, spend
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, RunningSum
 from spendloom.plans import profiles
@@ -125,7 +125,26 @@ def test_wide_lines_are_shuffled_once(large_spark, small_dir):
     assert sum("Exchange" in row for row in above) == 1
 
 
+def test_adaptive_execution_splits_a_project_with_many_mappings(large_spark, medium_dir):
+    session = large_spark.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.coalescePartitions.enabled": False,
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.forceOptimizeSkewedJoin": False,
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    data = Datasets(session, medium_dir)
+    project = F.expr("if(mapping_source = 'inline', project_id, 'busy')")
+    allocated = data.allocations_of(data.kept_lines).withColumn("project_id", project)
+    plan = final_plan(spend.mapping_detail(allocated, data.table("projects")))
+    assert re.search(r"Join\(skew=true\) \[project_id", plan)
+
+
 def test_top_values_are_cut_down_before_their_shuffle(large_spark, small_dir):
     assert re.search(
-        r"WindowGroupLimit .* Partial", final_plan(profiles.profile_top_values(large_spark, small_dir))
+        r"WindowGroupLimit .* Partial", final_plan(
+            profiles.profile_top_values(large_spark, small_dir)
+        )
     )

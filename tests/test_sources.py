@@ -24,7 +24,9 @@ NOTES = Layout(record(id=INT, note=TEXT), {"id": "Row * No."}, optional=["note"]
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "é", "\N{ROCKET}"]
-    notes = dict(enumerate("".join(parts) for n in (1, 2, 3) for parts in product(pieces, repeat=n)))
+    notes = dict(
+        enumerate("".join(parts) for n in (1, 2, 3) for parts in product(pieces, repeat=n))
+    )
     rows = frame(spark, NOTES.schema, [{"id": n, "note": note} for n, note in notes.items()])
     write_csv(rows.select("note", "id").repartition(3), str(tmp_path / "csv"))
     assert by_key(read_csv(spark, str(tmp_path / "csv"), NOTES), "id", "note") == notes
@@ -84,7 +86,9 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         's="2"><v>45659.5</v>',
         's="3"><v>12.5</v>',
     ]
-    rows = [f'<row><c r="A2"><v>{n}</v></c><c r="AB2" {cell}</c></row>' for n, cell in enumerate(cells)]
+    rows = [
+        f'<row><c r="A2"><v>{n}</v></c><c r="AB2" {cell}</c></row>' for n, cell in enumerate(cells)
+    ]
     header = text_row("id", *["other"] * 26, "note")
     styles = (
         '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
@@ -92,7 +96,9 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         '<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
     )
     shared = "<si><r><t> a&lt;</t></r><r><t>b_x000D_</t></r><rPh><t>reading aid</t></rPh></si>"
-    write_workbook(tmp_path / "a.xlsx", [header, *rows, "<row/>"], sharedStrings=shared, styles=styles)
+    write_workbook(
+        tmp_path / "a.xlsx", [header, *rows, "<row/>"], sharedStrings=shared, styles=styles
+    )
     old_epoch = [text_row("note", "id"), '<row><c s="1"><v>1</v></c><c><v>8</v></c></row>']
     write_workbook(tmp_path / "b.xlsx", old_epoch, '<workbookPr date1904="1"/>', styles=styles)
 
@@ -133,10 +139,14 @@ class TestIncrementalLanding:
         def read_paths(paths):
             return read(self.store.spark, paths, NOTES)
 
-        return incremental.land_changed_files(self.store, "notes", str(self.folder), read_paths, code_version)
+        return incremental.land_changed_files(
+            self.store, "notes", str(self.folder), read_paths, code_version
+        )
 
     def landed(self):
-        return sorted(row.id for row in incremental.landed_rows(self.store.current(), "notes").collect())
+        return sorted(
+            row.id for row in incremental.landed_rows(self.store.current(), "notes").collect()
+        )
 
     def test_only_a_changed_file_is_read_and_its_rows_are_replaced(self):
         assert self.land() == 0

@@ -1,7 +1,9 @@
 """The table store and the shared folder."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -31,6 +33,13 @@ def test_a_table_can_be_rewritten_from_itself(store):
         assert numbers(store) == [0, 1, 2]
     assert numbers(store) == [10, 11, 12]
     assert numbers(before) == [0, 1, 2]
+    assert store.superseded_folders() == before.folders("numbers")
+
+
+def test_a_copied_store_stands_on_its_own(spark, store, tmp_path, tmp_path_factory):
+    copy = TableStore(spark, shutil.copytree(tmp_path, tmp_path_factory.mktemp("copy") / "store"))
+    assert numbers(copy) == numbers(store)
+    assert all(folder.startswith(copy.root) for folder in copy.current().folders("numbers"))
 
 
 def test_a_failed_transaction_changes_no_table(spark, store):
@@ -77,7 +86,7 @@ def test_a_seed_counts_only_while_the_table_is_absent(spark, store):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert Path(shared_folder(spark).removeprefix("file:")).name == Path(file).parts[-3]
+    assert Path(urlparse(file).path).is_relative_to(urlparse(shared_folder(spark)).path)
 
 
 def test_a_cluster_must_name_its_shared_folder():

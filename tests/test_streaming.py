@@ -47,40 +47,50 @@ def deliveries(spark, awkward_dir, tmp_path):
 
 def test_priced_receipts(spark, deliveries):
     lines, output = deliveries.data.kept_lines, str(deliveries.output)
-    deliveries.run(lambda rows: postings.price_receipts(rows, lines, output, ("7001-1",)), "gr_postings")
+    deliveries.run(
+        lambda rows: postings.price_receipts(rows, lines, output, ("7001-1",)), "gr_postings"
+    )
     assert bag(spark.read.parquet(output)) == bag(deliveries.expected("receipt_outcomes"))
 
 
 @pytest.mark.parametrize("compact_every", [2, 24])
 def test_back_dated_postings_restate_stored_transactions(deliveries, compact_every):
-    def start(receipts, invoices):
-        return ledger.track_transactions(
-            receipts, invoices, deliveries.data.kept_lines, deliveries.store, compact_every=compact_every
-        )
+    lines, store = deliveries.data.kept_lines, deliveries.store
+
+    def start(*streams):
+        return ledger.track_transactions(*streams, lines, store, compact_every=compact_every)
 
     deliveries.run(start, "gr_postings", "ir_postings")
-    stored = ledger.current_transactions(deliveries.store.current())
+    stored = ledger.current_transactions(store.current())
     assert bag(stored) == bag(deliveries.expected("build_po_transactions"))
 
 
 def test_open_exposures_gain_and_lose_lines(deliveries):
     lines, store = deliveries.data.kept_lines, deliveries.store
     deliveries.run(
-        lambda *rows: postings.track_open_exposures(*rows, lines, store), "gr_postings", "ir_postings"
+        lambda *rows: postings.track_open_exposures(
+            *rows, lines, store
+        ), "gr_postings", "ir_postings"
+    )
+    assert bag(store.read(postings.OPEN_EXPOSURES)) == bag(
+        deliveries.expected("exposed_quantities")
     )
-    assert bag(store.read(postings.OPEN_EXPOSURES)) == bag(deliveries.expected("exposed_quantities"))
 
 
 def test_weekly_invoice_volume(deliveries):
     store = deliveries.store
     deliveries.run(lambda rows: postings.track_weekly_invoices(rows, store), "ir_postings")
-    assert bag(store.read(postings.WEEKLY_INVOICES)) == bag(deliveries.expected("weekly_invoice_volume"))
+    assert bag(store.read(postings.WEEKLY_INVOICES)) == bag(
+        deliveries.expected("weekly_invoice_volume")
+    )
 
 
 def test_arriving_lines_are_matched(spark, deliveries):
     names = ("po_details", "stored_lines", "po_mappings", "pr_pre_mappings")
     fixed, output = [deliveries.data.table(name) for name in names], str(deliveries.output)
-    deliveries.run(lambda rows: matching.match_arriving_lines(rows, *fixed, output, NOW), "po_lines")
+    deliveries.run(
+        lambda rows: matching.match_arriving_lines(rows, *fixed, output, NOW), "po_lines"
+    )
     expected = deliveries.expected("pending_matches")
     assert expected.num_rows
     assert bag(spark.read.parquet(output).select(expected.column_names)) == bag(expected)

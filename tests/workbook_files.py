@@ -4,6 +4,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+SHEET = f"<worksheet {MAIN}><sheetData>{{}}</sheetData></worksheet>"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -17,10 +18,11 @@ def write_workbook(path, rows, settings="", **parts):
     files = {
         "workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{settings}<sheets>'
         '<sheet name="Data" r:id="b"/><sheet name="Notes" r:id="a"/></sheets></workbook>',
-        "_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
+        "_rels/workbook.xml.rels": "<Relationships>"
+        '<Relationship Id="a" Target="worksheets/sheet1.xml"/>'
         '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>',
-        "worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData>{text_row('note')}</sheetData></worksheet>",
-        "worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{''.join(rows)}</sheetData></worksheet>",
+        "worksheets/sheet1.xml": SHEET.format(text_row("note")),
+        "worksheets/sheet2.xml": SHEET.format("".join(rows)),
         **{f"{name}.xml": f"<part {MAIN}>{content}</part>" for name, content in parts.items()},
     }
     path.parent.mkdir(parents=True, exist_ok=True)
