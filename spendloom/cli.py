@@ -16,6 +16,7 @@ from spendloom.errors import SpendloomError
 from spendloom.plans import catalog, ingestion, loading, preparation, publishing, refresh, stages
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.project_reports import publish_views
+from spendloom.plans.streams import STREAMS, start_stream
 from spendloom.schemas import PREPARED, STORED
 from spendloom.session import build_session
 from spendloom.sources.database import Database
@@ -77,6 +78,12 @@ def _publish(args: argparse.Namespace) -> None:
     publishing.publish_tables(database, prepared, args.now, args.force).show()
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a result current as files of new rows arrive."""
+    folders = args.arrivals, args.data, args.output
+    start_stream(build_session(), args.name, *folders, args.now, args.every).awaitTermination()
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Query the stored tables and the two reporting views with Spark SQL."""
     spark = build_session()
@@ -180,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_publish, "output", "now", "force")
     argument("--connection", type=Path, required=True, help="JSON file: url and JDBC properties")
 
+    argument = command(_stream, "data", "output", "now")
+    argument("name", choices=STREAMS)
+    argument("--arrivals", required=True, help="folder with a subfolder of new files per table")
+    argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+
     argument = command(_sql, "data", "output", "save", "rows")
     argument("query")
 

@@ -1,5 +1,6 @@
 """Data contracts: the rules that each prepared table must meet, all reported together."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from spendloom.operators.orders import FLAG_COLUMNS
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import LIFECYCLE_STATUSES, POSTING_TYPES, PREPARED, WBS_SOURCES
 
+log = logging.getLogger(__name__)
+
 ERROR, WARNING = "error", "warning"
 
 # Over-delivery leaves small negative balances; anything below these points at a wrong posting.
@@ -65,12 +68,15 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], key: UniqueKey | None = Non
     )
 
 
-def raise_on_errors(table: str, report: Sequence[Mapping]) -> None:
-    """Stop if a collected report shows a broken rule of severity ``error``."""
+def enforce(table: str, report: Sequence[Mapping], strict: bool) -> None:
+    """Stop, or if not ``strict`` only warn, when a collected report shows a broken error rule."""
     broken = [row for row in report if row["severity"] == ERROR and row["failing_rows"]]
-    if broken:
-        listed = ", ".join(f"{row['rule_name']} ({row['failing_rows']} rows)" for row in broken)
+    if not broken:
+        return
+    listed = ", ".join(f"{row['rule_name']} ({row['failing_rows']} rows)" for row in broken)
+    if strict:
         raise ValidationFailed(f"{table} breaks its rules: {listed}")
+    log.warning("%s breaks its rules: %s", table, listed)
 
 
 def any_null(*columns: str) -> str:

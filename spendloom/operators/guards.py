@@ -48,12 +48,16 @@ def deactivation(
 
 
 def shrink(
-    table: str, stored: DataFrame, batch: DataFrame, min_percent: int = MIN_RETAINED_PERCENT
+    table: str,
+    stored: DataFrame,
+    batch: DataFrame,
+    skipped_rows: int = 0,
+    min_percent: int = MIN_RETAINED_PERCENT,
 ) -> DataFrame:
-    """Passes unless the batch has under ``min_percent`` of the rows that are stored."""
+    """Passes unless the batch, less its skipped rows, is under ``min_percent`` of those stored."""
     sides = stored.selectExpr("false AS in_batch").union(batch.selectExpr("true AS in_batch"))
     counts = sides.selectExpr(
-        "count_if(in_batch) AS observed", "count_if(NOT in_batch) AS baseline"
+        f"count_if(in_batch) - {skipped_rows} AS observed", "count_if(NOT in_batch) AS baseline"
     )
     return _verdict(counts, table, "shrink", f"100 * observed >= {min_percent} * baseline")
 

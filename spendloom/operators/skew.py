@@ -6,7 +6,8 @@ plan: every row is processed, and the result is the same whichever keys are take
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,18 +50,18 @@ class Lane:
 
     key: str
     member: Column
-    few_keys: bool
-    large_groups: bool
+    block_size: int | None  # how running sums are cut up; None where one task can take a key
+    few_keys: bool = False  # at most ``MAX_LISTED_KEYS``
 
-    def join(self, rows: DataFrame, parents: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
         """Attach each row's parent. ``parents`` has one row per key, which bounds the broadcast."""
         parents = parents.where(self.member)
-        return rows.join(F.broadcast(parents) if self.few_keys else parents, self.key, how)
+        return rows.join(F.broadcast(parents) if self.few_keys else parents, self.key)
 
     def running(self, rows: DataFrame, *sums: RunningSum) -> DataFrame:
         """Add the running sums as columns."""
-        if self.large_groups:
-            return _sum_in_blocks(rows, self.key, sums)
+        if self.block_size:
+            return _sum_in_blocks(rows, self.key, sums, self.block_size)
         return rows.withColumns({each.name: _sum_in_one_window(self.key, each) for each in sums})
 
 
@@ -72,15 +73,21 @@ class HotKeys:
     values: tuple = ()
     nulls: bool = False  # null is frequent too
     complete: bool = True  # false if more keys are hot than could be listed
+    most_rows: int = field(default=0, compare=False)  # an estimate for the hottest key
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str) -> "HotKeys":
-        """Sample one column. Pass the cheapest table that shows its distribution."""
+    def find(
+        cls, rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "HotKeys":
+        """Sample one column of the cheapest table that shows its distribution.
+
+        If the column has to be looked up, ``derive`` does that for the sampled rows only.
+        """
         limit = hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        sample = rows.sample(fraction=fraction, seed=0)
         frequent = (
-            rows.select(column)
-            .sample(fraction=fraction, seed=0)
+            (derive(sample) if derive else sample)
             .groupBy(column)
             .count()
             .where(f"count >= {round(limit * fraction)}")
@@ -89,7 +96,8 @@ class HotKeys:
         )
         keys = [row[0] for row in frequent]
         values = tuple(sorted(key for key in keys if key is not None))
-        return cls(column, values, nulls=None in keys, complete=len(keys) < MAX_LISTED_KEYS)
+        most_rows = round(frequent[0][1] / fraction) if frequent else 0
+        return cls(column, values, None in keys, len(keys) < MAX_LISTED_KEYS, most_rows)
 
     def join(
         self,
@@ -127,9 +135,11 @@ class HotKeys:
         """
         key = F.col(self.column)
         others = ~key.isin(*self.values) if self.values else key.isNotNull()
-        lanes = [Lane(self.column, others, few_keys=False, large_groups=not self.complete)]
+        # A square root keeps both the blocks and their number small as a key grows.
+        block_size = max(hot_key_rows(rows.sparkSession) // 4, 4 * isqrt(self.most_rows), 1)
+        lanes = [Lane(self.column, others, block_size=None if self.complete else block_size)]
         if self.values:
-            lanes.append(Lane(self.column, ~others, few_keys=True, large_groups=True))
+            lanes.append(Lane(self.column, ~others, block_size, few_keys=True))
         return union_all(compute(rows.where(lane.member), lane) for lane in lanes)
 
 
@@ -141,15 +151,16 @@ def _sum_in_one_window(key: str, running: RunningSum) -> Column:
     return F.sum(running.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _sum_in_blocks(rows: DataFrame, key: str, sums: Sequence[RunningSum]) -> DataFrame:
+def _sum_in_blocks(
+    rows: DataFrame, key: str, sums: Sequence[RunningSum], block_size: int
+) -> DataFrame:
     """A parallel prefix sum: each block of rows is summed alone, on top of what precedes it.
 
     A block is a fixed range of ``source_seq``, so its size is bounded even if all of a key's rows
     fall on one day. What precedes each step of a block travels with it as an opening row, so the
     rows are shuffled once however many sums there are.
     """
-    spark = rows.sparkSession
-    working = {"block": F.expr(f"source_seq div {hot_key_rows(spark)}")}
+    working = {"block": F.expr(f"source_seq div {block_size}")}
     for number, running in enumerate(sums):
         working |= {f"step_{number}": running.step, f"value_{number}": running.value}
     placed = rows.withColumns(working)
@@ -162,7 +173,7 @@ def _sum_in_blocks(rows: DataFrame, key: str, sums: Sequence[RunningSum]) -> Dat
     return (
         placed.unionByName(_opening_rows(placed, key, sums), allowMissingColumns=True)
         # One key's rows compress so well that adaptive execution would merge them into few tasks.
-        .repartition(task_count(spark), key, "block")
+        .repartition(task_count(rows.sparkSession), key, "block")
         .withColumns({running.name: so_far(number) for number, running in enumerate(sums)})
         .where("source_seq IS NOT NULL")
         .drop(*working)
@@ -178,13 +189,11 @@ def _opening_rows(placed: DataFrame, key: str, sums: Sequence[RunningSum]) -> Da
     totals = placed.groupBy(key, "block", *(f"step_{n}" for n in numbers)).agg(
         *(F.sum(f"value_{n}").alias(f"value_{n}") for n in numbers)
     )
-    kinds = dict(totals.dtypes)
-    stacked = ", ".join(f"{n}, step_{n}, CAST(value_{n} AS decimal(38,4))" for n in numbers)
-    series = ["number", key]
+    # From here on each sum has rows of its own, told apart by its ``number``.
+    cells = ", ".join(f"{n}, step_{n}, CAST(value_{n} AS decimal(38,4))" for n in numbers)
+    series, kinds = ["number", key], dict(totals.dtypes)
     blocks = (
-        totals.selectExpr(
-            key, "block", f"stack({len(sums)}, {stacked}) AS (number, step, subtotal)"
-        )
+        totals.selectExpr(key, "block", f"stack({len(sums)}, {cells}) AS (number, step, subtotal)")
         .groupBy(*series, "step", "block")
         .agg(F.sum("subtotal").alias("subtotal"))
     )

@@ -30,6 +30,8 @@ DETAIL_LINE_COLUMNS = (
     "is_active",
 )
 
+_PROJECT = "coalesce(budget_project_id, project_id)"
+
 DAYS_PER_MONTH = 30.4375
 # Where a project has neither a start date nor an order, its spending is counted from this day.
 DEFAULT_BURN_START = date(2024, 1, 1)
@@ -63,20 +65,26 @@ def allocations(mappings: DataFrame, budget_lines: DataFrame, stored_lines: Data
     return hot.join(with_lines(mappings, stored_lines), budget, ["mapping_id"]).withColumns(
         {
             "cost_breakdown_id": F.expr("if(budget_project_id IS NULL, NULL, cost_breakdown_id)"),
-            "project_id": F.expr("coalesce(budget_project_id, project_id)"),
+            "project_id": F.expr(_PROJECT),
             "spend_type": F.expr("coalesce(budget_spend_type, spend_type)"),
         }
     )
 
 
-def mapping_detail(allocated: DataFrame, projects: DataFrame) -> DataFrame:
-    """The reporting view of every mapping.
+def mapping_detail(
+    mappings: DataFrame, budget_lines: DataFrame, projects: DataFrame, stored_lines: DataFrame
+) -> DataFrame:
+    """The reporting view of every mapping."""
+    budget = budget_lines.selectExpr("cost_breakdown_id", "project_id AS budget_project_id")
+
+    def with_project(sample: DataFrame) -> DataFrame:
+        joined = sample.join(budget, "cost_breakdown_id", "left")
+        return joined.selectExpr(f"{_PROJECT} AS project_id")
 
-    Both sides of the join to projects are shuffled for it alone, so adaptive execution splits a
-    project that holds many of the mappings.
-    """
+    hot = HotKeys.find(mappings, "project_id", with_project)
+    allocated = allocations(mappings, budget_lines, stored_lines)
     names = projects.select("project_id", "project_name")
-    return allocated.join(names, "project_id", "left").selectExpr(
+    return hot.join(allocated, names, ["mapping_id"]).selectExpr(
         "mapping_id",
         "mapped_amount",
         "mapping_source",

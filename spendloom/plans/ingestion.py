@@ -4,7 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom import __version__
 from spendloom.session import run_together
+from spendloom.sources import incremental
 from spendloom.sources.csv_files import read_csv
 from spendloom.sources.exports import EXPORTS, as_input_table, read_export, read_lookups
 from spendloom.sources.headers import ORIGIN, Layout
@@ -46,6 +48,21 @@ def land_workbooks(
     return _land(read_workbooks(spark, pattern, layout), table, output_dir)
 
 
+def land_changed_csv(
+    spark: SparkSession,
+    pattern: str,
+    table: str,
+    layout: Layout,
+    output_dir: str,
+    code_version: str = __version__,
+) -> DataFrame:
+    """Land only the matching CSV files that changed since the last run; returns all landed rows."""
+    store = TableStore(spark, output_dir)
+    read = partial(read_csv, spark, layout=layout)
+    incremental.land_changed_files(store, table, pattern, read, code_version)
+    return incremental.landed_rows(store.current(), table)
+
+
 def _land(rows: DataFrame, table: str, output_dir: str | None) -> DataFrame:
     with TableStore(rows.sparkSession, output_dir).transaction() as tx:
         return tx.write(f"landed/{table}", rows.drop(*ORIGIN))

@@ -96,20 +96,17 @@ def load_transactions(
     table, key = "po_transactions", ("transaction_id",)
     require_columns(table, batch.columns, PREPARED[table].names)
     stored = tx.read(table)
-    resolved = merge.under_stored_ids(batch, stored_lines, key)
+    skipped = _set_aside_orphans(tx, table, batch, stored_lines, "cost_impact_amount")
     rules = [
         Rule("keys_filled", any_empty("transaction_id", "po_line_id")),
         Rule("type_valid", not_among("transaction_type", POSTING_TYPES)),
     ]
-    verdicts = [guards.min_rows(table, batch), guards.shrink(table, stored, resolved)]
-    report = _vet(table, batch, key, rules, verdicts, options)
+    shrink = guards.shrink(table, stored, batch, skipped["orphan_rows"])
+    report = _vet(table, batch, key, rules, [guards.min_rows(table, batch), shrink], options)
 
-    filled = merge.zero_filled(resolved, *merge.TRANSACTION_MEASURES)
-    skipped, _ = run_together(
-        tx.spark,
-        partial(_set_aside_orphans, tx, table, batch, stored_lines, "cost_impact_amount"),
-        partial(tx.write, table, merge.upsert(stored, merge.stamped(filled, now), key)),
-    )
+    resolved = merge.under_stored_ids(batch, stored_lines, key)
+    incoming = merge.stamped(merge.zero_filled(resolved, *merge.TRANSACTION_MEASURES), now)
+    tx.write(table, merge.upsert(stored, incoming, key))
     tx.report(f"load/{table}", report | skipped)
 
 
@@ -234,10 +231,8 @@ def _vet(
         partial(records, checks.evaluate(batch, rules, UniqueKey(_KEY_RULE, key))),
         lambda: records(union_all(verdicts)) if verdicts else [],
     )
-    lenient = options.force and not options.strict
-    checks.raise_on_errors(
-        table, [row for row in findings if not lenient or row["rule_name"] == _KEY_RULE]
-    )
+    checks.enforce(table, [row for row in findings if row["rule_name"] == _KEY_RULE], strict=True)
+    checks.enforce(table, findings, strict=options.strict or not options.force)
     enforce_guards(outcomes, options)
     return {"rules": findings, "guards": outcomes}
 

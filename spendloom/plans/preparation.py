@@ -6,8 +6,9 @@ kept in the store's reports.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.money import total
@@ -18,6 +19,8 @@ from spendloom.operators.postings import TERMS
 from spendloom.plans import stages
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
+from spendloom.schemas import PREPARED
+from spendloom.session import materialize, run_together
 from spendloom.sources.store import TableStore
 
 # A table is reconciled with its source by the first of these amounts that it has.
@@ -152,10 +155,32 @@ def export_sorted_lines(
     """Export the kept lines as CSV files that, taken by name, list them in order of their id."""
     columns = ["po_line_id", "po_number", "line_item_number", "po_value_usd"]
     lines = Datasets(spark, data_dir).kept_lines.select(columns)
-    numbered = with_position(lines, ["po_line_id"], "export_position")
+    return _export_sorted("sorted_lines", lines, ["po_line_id"], output_dir)
+
+
+def export_sorted_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the transactions as CSV files in order of line, type, date and sequence number."""
+    rows = Datasets(spark, data_dir).transactions.select(PREPARED["po_transactions"].names)
+    # Among ids that differ only in their number, the longer has the higher one.
+    in_sequence = [F.length("transaction_id"), "transaction_id"]
+    order = ["po_line_id", "transaction_type", "posting_date", *in_sequence]
+    return _export_sorted("sorted_transactions", materialize(rows), order, output_dir)
+
+
+def _export_sorted(
+    name: str, rows: DataFrame, order: list[Column | str], output_dir: str | None
+) -> DataFrame:
+    """Write the rows in one overall order, and return them with their ``export_position``."""
+    spark = rows.sparkSession
     with TableStore(spark, output_dir).transaction() as tx:
-        tx.export_csv("sorted_lines", numbered.orderBy("export_position").select(columns))
-    return numbered.select("export_position", *columns)
+        numbered, _ = run_together(
+            spark,
+            partial(with_position, rows, order, "export_position"),
+            partial(tx.export_csv, name, rows.orderBy(*order)),
+        )
+    return numbered.select("export_position", *rows.columns)
 
 
 def _run(step: Callable, data: Datasets, output_dir: str | None, **options: bool) -> DataFrame:

@@ -27,7 +27,8 @@ def publish_views(data: Datasets, store: Snapshot) -> None:
     mappings, lines = store.read("po_mappings"), store.read("po_line_items")
     allocated = spend.allocations(mappings, budget_lines, lines)
     financials = spend.project_financials(projects, budget_lines, allocated, data.rules)
-    spend.mapping_detail(allocated, projects).createOrReplaceTempView(MAPPING_DETAIL_VIEW)
+    detail = spend.mapping_detail(mappings, budget_lines, projects, lines)
+    detail.createOrReplaceTempView(MAPPING_DETAIL_VIEW)
     spend.financials_view(financials).createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
 
 
@@ -35,7 +36,8 @@ def mapping_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapping with its budget line, project and order line; also registered as a view."""
     data = Datasets(spark, data_dir)
     lines = orders.with_balances(data.lines, data.cost_totals, data.rules)
-    detail = spend.mapping_detail(data.allocations_of(lines), data.table("projects"))
+    planning = map(data.table, ("po_mappings", "cost_breakdown", "projects"))
+    detail = spend.mapping_detail(*planning, data.stored_lines_after(lines))
     detail.createOrReplaceTempView(MAPPING_DETAIL_VIEW)
     return detail
 

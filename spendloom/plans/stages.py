@@ -29,18 +29,16 @@ def run_stages(
 ) -> dict[str, DataFrame]:
     """Run the stages up to ``last_stage`` and return that stage's tables by name.
 
-    A stage's steps run side by side and are committed together. The first failure ends the run
-    and leaves what the failed stage had produced before in place.
+    A stage's steps run side by side and are committed together. The first failure ends the run,
+    and the failed stage's tables stay as an earlier run left them.
     """
     if last_stage not in STAGES:
         raise ValueError(f"last_stage must be one of {', '.join(STAGES)}, not {last_stage!r}")
 
     def run(inputs: Datasets, **steps: Callable) -> dict[str, DataFrame]:
         with store.transaction() as tx:
-            tables = run_together(
-                data.spark, *(partial(step, inputs, tx) for step in steps.values())
-            )
-        return dict(zip(steps, tables, strict=True))
+            actions = [partial(step, inputs, tx) for step in steps.values()]
+            return dict(zip(steps, run_together(tx.spark, *actions), strict=True))
 
     cleaned = run(
         data,
@@ -218,9 +216,10 @@ def _publish(
     prepared = computed.selectExpr(*PREPARED[table].names)
     validate, export = partial(records, check(computed)), partial(tx.export_csv, table, prepared)
     if strict:
-        checks.raise_on_errors(table, report := validate())
+        checks.enforce(table, report := validate(), strict)
         run_together(tx.spark, partial(tx.write, name, computed), export)
     else:
         report, _ = run_together(tx.spark, validate, export)
+        checks.enforce(table, report, strict)
     tx.report(name, report)
     return prepared

@@ -64,10 +64,8 @@ def suggest_spend_type(
         data.table("cost_breakdown"),
         conform(data.table("stored_lines"), STORED["po_line_items"]),
     )
-    labels = confirmed.dropna(subset="po_line_id").groupBy("po_line_id")
-    lines = data.kept_lines.join(
-        labels.agg(F.min("spend_type").alias("actual")), "po_line_id", "left"
-    )
+    labels = confirmed.groupBy("po_line_id").agg(F.min("spend_type").alias("actual"))
+    lines = data.kept_lines.join(labels, "po_line_id", "left")
     return _classified("spend_type", lines, train_before, output_dir).selectExpr(
         "po_line_id",
         "row_role",
@@ -83,7 +81,10 @@ def predict_receipt_lead_time(
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Predict the days from ordering a line to its first receipt."""
+    """Predict the days from ordering a line to its first receipt.
+
+    The report also gives the error of trusting the expected delivery date, where there is one.
+    """
     data = Datasets(spark, data_dir)
     receipts = data.table("gr_postings").where("quantity > 0")
     first_receipts = receipts.groupBy("po_line_id").agg(F.min("posting_date").alias("received"))
@@ -92,14 +93,16 @@ def predict_receipt_lead_time(
         data.kept_lines.where("po_creation_date IS NOT NULL")
         .join(first_receipts, "po_line_id", "left")
         .withColumn("actual", F.when(days >= 0, days))
+        .withColumn("promised", F.datediff("expected_delivery_date", "po_creation_date"))
     )
-    examples, others = _split("lead_time", lines, train_before)
+    examples, others = _split("lead_time", lines, train_before, "promised")
     # The exact median is safe here: its memory grows with the distinct numbers of days.
     count, median = examples.agg(F.count("*"), F.median("actual")).first()
     model = training.train_duration_model(examples, count) if count else None
     errors = {
         "mean_absolute_error": F.abs(F.col("actual") - F.col("predicted")),
         "baseline_error": F.abs(F.col("actual") - F.lit(median).cast("double")),
+        "promised_date_error": F.abs(F.col("actual") - F.col("promised")),
     }
     unscored = others.selectExpr("*", "double(NULL) AS predicted")
     scored = training.predict_duration(model, others) if model else unscored
@@ -132,17 +135,20 @@ def _classified(
     return _keep(name, model, scored, hits, output_dir)
 
 
-def _split(name: str, lines: DataFrame, train_before: date) -> tuple[DataFrame, DataFrame]:
+def _split(
+    name: str, lines: DataFrame, train_before: date, *carried: str
+) -> tuple[DataFrame, DataFrame]:
     """The training examples and the lines to score, from lines with their ``actual`` label."""
     role = (
         F.when(F.isnull("actual"), "unlabelled")
         .when(F.col("po_creation_date") < train_before, "train")
         .otherwise("test")
+        .alias("row_role")
     )
     tokens = line_tokens(_TARGETS[name].hidden).alias("tokens")
     # Training passes over these rows many times, so they are first spread evenly over all cores.
     even = lines.repartition(task_count(lines.sparkSession), "po_line_id")
-    rows = materialize(even.select("po_line_id", role.alias("row_role"), "actual", tokens))
+    rows = materialize(even.select("po_line_id", role, "actual", tokens, *carried))
     return rows.where("row_role = 'train'"), rows.where("row_role != 'train'")
 
 

@@ -15,10 +15,17 @@ from spendloom.functions.dates import ISO_DAY
 from spendloom.functions.identifiers import UNDATED
 from spendloom.functions.text import empty_as_null, first_match, reads_as, strip
 from spendloom.operators.columns import require_columns, union_all
+from spendloom.schemas import TEXT, record
 from spendloom.sources.files import Files
 from spendloom.sources.headers import Layout, list_files, literal_path
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_ORIGIN = (
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
+    "_metadata.file_modification_time AS source_modified_at",
+    "_metadata.file_block_start AS source_offset",
+    "monotonically_increasing_id() AS source_row",
+)
 
 # What an empty field of a prepared file stands for, in the columns that must have a value.
 PREPARED_DEFAULTS = {
@@ -103,37 +110,28 @@ def _read_cells(
     for path, line in zip(paths, Files(spark).first_lines(paths), strict=True):
         groups[line].append(path)
 
-    scans = []
-    for line, members in groups.items():
+    def scan(line: str, members: list[str]) -> DataFrame:
+        # A pattern is listed at once, whereas Spark would look up a list of paths one by one.
+        is_whole = isinstance(files, str) and len(members) == len(paths)
+        source = files if is_whole else [literal_path(path) for path in members]
         header = next(csv.reader([line], skipinitialspace=True), [])
-        places = {
-            name: next(
-                (n for n, cell in enumerate(header) if re.match(pattern, cell.strip())), None
-            )
-            for name, pattern in layout.header_patterns().items()
-        }
-        found = [name for name, place in places.items() if place is not None]
-        require_columns(members[0], found, places, layout.optional)
-
-        names = _distinct_names(header)
-        source = files if len(groups) == 1 and isinstance(files, str) else [
-            *map(literal_path, members)
-        ]
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        schema = record(**dict.fromkeys(_distinct_names(header), TEXT))
+        columns = _chosen_columns(members[0], dict(zip(schema.names, header, strict=True)), layout)
         cells = spark.read.csv(source, schema, multiLine=line_breaks, **_DIALECT, **options)
-        scans.append(
-            cells.selectExpr(
-                *(
-                    f"{'string(NULL)' if place is None else f'`{names[place]}`'} AS {name}"
-                    for name, place in places.items()
-                ),
-                "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
-                "_metadata.file_modification_time AS source_modified_at",
-                "_metadata.file_block_start AS source_offset",
-                "monotonically_increasing_id() AS source_row",
-            )
-        )
-    return union_all(scans)
+        return cells.selectExpr(*columns, *_ORIGIN)
+
+    return union_all(scan(line, members) for line, members in groups.items())
+
+
+def _chosen_columns(path: str, headers: Mapping[str, str], layout: Layout) -> list[str]:
+    """An expression for each column of the layout, given the header of each column of a file."""
+    found = {}
+    for name, pattern in layout.header_patterns().items():
+        for source, header in headers.items():
+            if re.match(pattern, header.strip()):
+                found.setdefault(name, f"`{source}`")
+    require_columns(path, found, layout.schema.names, layout.optional)
+    return [f"{found.get(name, 'string(NULL)')} AS {name}" for name in layout.schema.names]
 
 
 def _distinct_names(header: list[str]) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendloom.operators.columns import keep_first
 from spendloom.sources.files import Files
 from spendloom.sources.headers import ORIGIN, scan_files
-from spendloom.sources.store import Snapshot, TableStore
+from spendloom.sources.store import Snapshot, TableStore, Transaction
 
 _FINGERPRINT = ["source_file", "modified_at", "size", "code_version"]
 
@@ -39,15 +39,18 @@ def land_changed_files(
             F.expr("length AS size"),
             F.lit(code_version).alias("code_version"),
         )
-        part = f"run-{run}" if _is_intact(tx, table) else None
-        if part:
+        if _is_intact(tx, table):
             changed = changed.join(_last_reads(tx, table), _FINGERPRINT, "left_anti")
+        else:
+            tx.forget(table)
+            tx.forget(log)
         # Only names are gathered here, as in the file index that Spark builds for every scan.
         paths = [row.source_file for row in changed.select("source_file").collect()]
         if paths:
             rows = read(paths).drop(*ORIGIN[1:])
-            tx.write(table, rows.withColumn("run", F.lit(run)), part)
-            tx.write(log, changed.withColumn("run", F.lit(run)), part)
+            tx.write(table, rows.withColumn("run", F.lit(run)), part=str(run))
+            tx.write(log, changed.withColumn("run", F.lit(run)), part=str(run))
+            _forget_replaced_runs(tx, table)
         tx.report(log, {"run": run, "files_read": len(paths)})
     return len(paths)
 
@@ -71,7 +74,14 @@ def _last_reads(snapshot: Snapshot, table: str) -> DataFrame:
     return keep_first(read_log(snapshot, table), ["source_file"], [-F.col("run")])
 
 
+def _forget_replaced_runs(tx: Transaction, table: str) -> None:
+    """Spare readers the parts of which every file has since been read again."""
+    current = {str(row.run) for row in _last_reads(tx, table).select("run").distinct().collect()}
+    for part in set(tx.commit.tables[table]) - current:
+        tx.forget(table, part)
+
+
 def _is_intact(snapshot: Snapshot, table: str) -> bool:
     files = Files(snapshot.spark)
-    folders = [snapshot.folders(name) for name in (table, _log_name(table))]
-    return all(folders) and all(files.exists(f"{path}/_SUCCESS") for path in sum(folders, []))
+    rows, log = snapshot.folders(table), snapshot.folders(_log_name(table))
+    return bool(rows and log) and all(map(files.exists, rows + log))

@@ -122,6 +122,14 @@ class Transaction(Snapshot):
         """Add rows to a table without touching those it has."""
         return self.write(table, rows, part=uuid.uuid4().hex)
 
+    def forget(self, table: str, part: str | None = None) -> None:
+        """Leave a table, or one part of it, out of the next commit. Its files stay."""
+        for tables in (self.commit.tables, self._unwritten):
+            if part is None:
+                tables.pop(table, None)
+            else:
+                tables.get(table, {}).pop(part, None)
+
     def seed(self, table: str, rows: DataFrame) -> None:
         """Give a declared table its first content, which is written only if nothing replaces it."""
         if not self.has(table):
@@ -148,11 +156,7 @@ class Transaction(Snapshot):
         self.commit.reports[name] = figures
 
     def _put(self, holder: dict, table: str, part: str | None, content: Any) -> None:
-        for tables in (self.commit.tables, self._unwritten):
-            if part is None:
-                tables.pop(table, None)
-            else:
-                tables.get(table, {}).pop(part, None)
+        self.forget(table, part)
         holder.setdefault(table, {})[part or WHOLE] = content
 
     def _new_folder(self, name: str) -> str:

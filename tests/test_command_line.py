@@ -1,11 +1,13 @@
 """The whole way from raw export files to the store and a database, through the command line."""
 
 import json
+import shutil
 from decimal import Decimal
 
 import pytest
 
 from spendloom.cli import main
+from spendloom.plans.streams import STREAMS
 from spendloom.sources import exports
 from spendloom.sources.database import Database
 from spendloom.sources.store import TableStore
@@ -95,6 +97,15 @@ def test_a_guard_ends_the_command_unless_it_is_forced(spark, folders, capsys):
     assert bag(store.read("wbs_details")) == before
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_can_be_started(spark, folders, tmp_path, name):
+    for table in ("po_lines", "gr_postings", "ir_postings"):
+        shutil.copytree(f"{folders[1]}/{table}.parquet", tmp_path / "new" / table)
+    places = ["--arrivals", str(tmp_path / "new"), "--output", str(tmp_path / "live")]
+    assert main(["stream", name, *folders[:2], *places]) == 0
+    assert list((tmp_path / "live").rglob("commits/0"))
+
+
 def test_the_status_shows_tables_and_reports(folders, capsys):
     assert main(["status", *folders[2:]]) == 0
     status = json.loads(capsys.readouterr().out)

@@ -97,6 +97,7 @@ def test_lead_times_are_learned(spark, medium_dir, tmp_path):
     )
     figures = report(spark, tmp_path, "lead_time")
     assert figures["mean_absolute_error"] <= 0.75 * figures["baseline_error"]
+    assert figures["mean_absolute_error"] < figures["promised_date_error"]
 
 
 @pytest.mark.parametrize("labels", [[], ["Fuel"], ["Fuel", "Fuel", "Rent"]], ids=len)

@@ -83,6 +83,23 @@ def test_a_refused_batch_leaves_the_store_alone(store, rows, options, error):
     assert not store.current().has("po_line_items")
 
 
+def test_orphans_do_not_count_towards_the_size_of_a_batch(store):
+    def batch(orphans):
+        line_ids = ["9-9"] * orphans + ["1-1"] * (1000 - orphans)
+        return [
+            {"transaction_id": str(number), "po_line_id": line_id, "transaction_type": "GR"}
+            for number, line_id in enumerate(line_ids)
+        ]
+
+    load(store, "po_line_items", [line("1-1")])
+    load(store, "po_transactions", batch(orphans=0), options=LoadOptions())
+    with pytest.raises(LoadStopped, match="shrink guard: 499 against 1000"):
+        load(store, "po_transactions", batch(orphans=501), options=LoadOptions())
+    report = load(store, "po_transactions", batch(orphans=500), options=LoadOptions())
+    assert (report["orphan_lines"], report["orphan_rows"]) == (1, 500)
+    assert store.read("po_transactions").count() == 1000
+
+
 def test_a_snapshot_load_touches_only_its_own_day(store):
     def exposed(line_id, day):
         return {

@@ -125,21 +125,12 @@ def test_wide_lines_are_shuffled_once(large_spark, small_dir):
     assert sum("Exchange" in row for row in above) == 1
 
 
-def test_adaptive_execution_splits_a_project_with_many_mappings(large_spark, medium_dir):
-    session = large_spark.newSession()
-    for setting, value in {
-        "autoBroadcastJoinThreshold": -1,
-        "adaptive.coalescePartitions.enabled": False,
-        "adaptive.advisoryPartitionSizeInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "adaptive.forceOptimizeSkewedJoin": False,
-    }.items():
-        session.conf.set(f"spark.sql.{setting}", value)
-    data = Datasets(session, medium_dir)
-    project = F.expr("if(mapping_source = 'inline', project_id, 'busy')")
-    allocated = data.allocations_of(data.kept_lines).withColumn("project_id", project)
-    plan = final_plan(spend.mapping_detail(allocated, data.table("projects")))
-    assert re.search(r"Join\(skew=true\) \[project_id", plan)
+def test_a_project_with_most_mappings_is_spread(large_spark, medium_dir):
+    data = Datasets(large_spark, medium_dir)
+    budget_lines = data.table("cost_breakdown").withColumn("project_id", F.lit("busy"))
+    lines = data.stored_lines_after(data.kept_lines)
+    mappings, projects = data.table("po_mappings"), data.table("projects")
+    assert largest_task_share(spend.mapping_detail(mappings, budget_lines, projects, lines)) < 0.35
 
 
 def test_top_values_are_cut_down_before_their_shuffle(large_spark, small_dir):

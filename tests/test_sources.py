@@ -162,6 +162,7 @@ class TestIncrementalLanding:
         with pytest.raises(Exception, match="is not true"):
             self.land("2", broken)
         assert self.land("2") == 2
+        assert len(self.store.current().folders("notes")) == 1
         assert self.landed() == [1, 2, 3]
 
     def test_everything_is_read_again_if_the_output_is_lost(self):
