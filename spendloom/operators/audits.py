@@ -149,7 +149,8 @@ def duplicate_keys(keyed: Mapping[str, DataFrame]) -> DataFrame:
 def missing_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Each non-null value of ``key`` that ``parents`` lacks, with the ``count`` of its rows."""
     named = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    return named.join(parents, key, "left_anti").withColumnRenamed(key, "missing_key")
+    known = parents.select(key).distinct()
+    return named.join(known, key, "left_anti").withColumnRenamed(key, "missing_key")
 
 
 def outcome_counts(dataset: str, labelled: DataFrame, outcomes: Sequence[str]) -> DataFrame:

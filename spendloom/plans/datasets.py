@@ -1,7 +1,7 @@
-"""How every dataset derives from the input tables. Nothing is read until a job asks for it."""
+"""How every dataset derives from the input tables. Each is built when a job first asks for it."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ class Datasets:
         self.snapshot_date = snapshot_date
         self.seen_by = seen_by
         self._tables: dict[str, DataFrame] = {}
-        self._substitutes: dict[str, DataFrame] = {}
+        self._substitutes: dict[str, DataFrame | Journal] = {}
 
     def has(self, name: str) -> bool:
         return name in self._tables or Files(self.spark).exists(table_path(self.data_dir, name))
@@ -100,10 +100,6 @@ class Datasets:
     def lines(self) -> DataFrame:
         return orders.with_names(self.kept_lines, self.lookups)
 
-    @cached_property
-    def located_lines(self) -> DataFrame:
-        return orders.with_location(self.kept_lines, self.lookups)
-
     @cached_property
     def requisitioned_lines(self) -> DataFrame:
         return orders.with_requisitions(self.kept_lines, self.table("po_details"), self.rules)
@@ -195,9 +191,9 @@ class Datasets:
 
     # Mapped spend
 
-    def stored_lines_after(self, batch: DataFrame, now: datetime = RUN_TIME) -> DataFrame:
+    def stored_lines_after(self, batch: DataFrame) -> DataFrame:
         """The stored lines as a load of ``batch`` would leave them."""
-        return merge.merge_lines(self.table("stored_lines"), batch, now, insert=False)
+        return merge.merge_lines(self.table("stored_lines"), batch, RUN_TIME, insert=False)
 
     def allocations_of(self, batch: DataFrame) -> DataFrame:
         """The mappings with their budget line, and their order line as refreshed from ``batch``."""

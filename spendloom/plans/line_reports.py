@@ -47,7 +47,8 @@ def change_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign lines to business units by rules on business line and location."""
     data = Datasets(spark, data_dir)
-    return lookups.business_unit_lines(data.located_lines, data.lookups)
+    lines = orders.with_location(data.kept_lines, data.lookups)
+    return lookups.business_unit_lines(lines, data.lookups)
 
 
 def vendor_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,13 +64,14 @@ def load_prepared(
 
     A load of lines is followed by matching them to the pre-mapping rules.
     """
+    data = Datasets(spark, data_dir)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
-        Datasets(spark, data_dir).seed(tx, *DUMPS)
+        data.seed(tx, *DUMPS)
         if csv_pattern:
             batch = materialize(read_prepared(spark, csv_pattern, PREPARED[table]))
         else:
             batch = tx.read(f"prepared/{table}")
-        loaders.load_table(tx, table, batch, now, LoadOptions(force, strict))
+        loaders.load_table(tx, table, batch, now, LoadOptions(force, strict), data.rules)
         if table == "po_line_items":
             match_stored_lines(tx, now)
     return tx.reports[f"load/{table}"]
@@ -117,8 +118,7 @@ def load_po_transactions(
         lines = data.over(tx).table("stored_lines")
         for batch, now in zip(batches, run_times, strict=True):
             loaders.load_transactions(tx, batch, lines, now, LoadOptions(force))
-    stored = tx.read("po_transactions")
-    return stored.select("transaction_id", *(c for c in stored.columns if c != "transaction_id"))
+    return tx.read("po_transactions")
 
 
 def load_grir_exposures(
@@ -137,7 +137,7 @@ def load_grir_exposures(
         for load in loads:
             batch = exposure.aged(exposed[load.seen_by], load.snapshot_date, data.rules)
             try:
-                loaders.load_exposures(tx, batch, lines, load.now, LoadOptions(force))
+                loaders.load_exposures(tx, batch, lines, load.now, LoadOptions(force), data.rules)
             except EmptyBatch as refusal:
                 log.warning("snapshot of %s refused: %s", load.snapshot_date, refusal)
     return tx.read("grir_exposures")

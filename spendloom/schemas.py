@@ -320,20 +320,26 @@ PREPARED = {
 }
 
 _AUDIT = record(created_at=TIME, updated_at=TIME)
-_LINE_ID = record(po_line_item_id=TEXT)
 
-# The tables of the store. Facts point at their line by its stored id, not its business key.
+
+def _under_line_id(facts: StructType) -> StructType:
+    """Stored facts point at their line by its stored id, not its business key."""
+    renamed = {"po_line_id": "po_line_item_id"}
+    return record(record(**{renamed.get(f.name, f.name): f.dataType for f in facts}), _AUDIT)
+
+
+# The tables of the store.
 STORED = {
     "po_line_items": record(
-        _LINE_ID,
+        record(po_line_item_id=TEXT),
         PREPARED["po_line_items"],
         _AUDIT,
         is_active=FLAG,
         asset_code=TEXT,
         change_requests=INPUTS["stored_lines"]["change_requests"].dataType,
     ),
-    "po_transactions": record(_LINE_ID, without(PREPARED["po_transactions"], "po_line_id"), _AUDIT),
-    "grir_exposures": record(_LINE_ID, without(PREPARED["grir_exposures"], "po_line_id"), _AUDIT),
+    "po_transactions": _under_line_id(PREPARED["po_transactions"]),
+    "grir_exposures": _under_line_id(PREPARED["grir_exposures"]),
     "wbs_details": record(PREPARED["wbs_details"], _AUDIT),
     "reservations": record(without(PREPARED["reservations"], "source_seq"), _AUDIT),
     "po_mappings": record(INPUTS["po_mappings"], mapped_by=TEXT, mapping_notes=TEXT),

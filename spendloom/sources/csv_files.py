@@ -71,18 +71,21 @@ def read_prepared(
     """Read a prepared table that people or other tools may have edited.
 
     Fields are trimmed and blank lines skipped. Empty fields are null or their default, while words
-    such as ``N/A`` are data.
+    such as ``N/A`` are data. Rows without a ``source_seq`` are numbered in file order.
     """
-    cells = _read_cells(spark, pattern, Layout(schema), True, ignoreLeadingWhiteSpace=True)
-    trimmed = cells.select(*(empty_as_null(strip(n, " \t\r\n")).alias(n) for n in schema.names))
+    # Reservation files of other tools name the business key of a line as if it were its id.
+    layout = Layout(schema, {"po_line_id": "po_line_item_id"}, optional=["source_seq"])
+    cells = _read_cells(spark, pattern, layout, line_breaks=True, ignoreLeadingWhiteSpace=True)
+    trimmed = cells.withColumns({n: empty_as_null(strip(n, " \t\r\n")) for n in schema.names})
+    fallbacks = {"source_seq": F.col("source_row"), **defaults}
 
     def value(field: T.StructField) -> Column:
         typed = _coerce(F.col(field.name), field.dataType)
-        if field.name in defaults:
-            typed = F.coalesce(typed, F.lit(defaults[field.name]).cast(field.dataType))
+        if field.name in fallbacks:
+            typed = F.coalesce(typed, F.lit(fallbacks[field.name]).cast(field.dataType))
         return typed.alias(field.name)
 
-    return trimmed.dropna(how="all").select(*map(value, schema))
+    return trimmed.dropna(how="all", subset=schema.names).select(*map(value, schema))
 
 
 def _coerce(text: Column, kind: T.DataType) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.columns import keep_first
+from spendloom.operators.skew import HotKeys
 from spendloom.sources.files import Files
-from spendloom.sources.headers import ORIGIN, scan_files
+from spendloom.sources.headers import scan_files
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 
 _FINGERPRINT = ["source_file", "modified_at", "size", "code_version"]
@@ -47,7 +48,7 @@ def land_changed_files(
         # Only names are gathered here, as in the file index that Spark builds for every scan.
         paths = [row.source_file for row in changed.select("source_file").collect()]
         if paths:
-            rows = read(paths).drop(*ORIGIN[1:])
+            rows = read(paths).drop("source_modified_at", "source_offset")
             tx.write(table, rows.withColumn("run", F.lit(run)), part=str(run))
             tx.write(log, changed.withColumn("run", F.lit(run)), part=str(run))
             _forget_replaced_runs(tx, table)
@@ -57,8 +58,17 @@ def land_changed_files(
 
 def landed_rows(snapshot: Snapshot, table: str) -> DataFrame:
     """The rows that each file held when it was last read, with their ``source_file``."""
-    current = _last_reads(snapshot, table)
-    return snapshot.read(table).join(current, ["source_file", "run"], "left_semi").drop("run")
+    rows, read = snapshot.read(table), ["source_file", "run"]
+    superseded = (
+        read_log(snapshot, table)
+        .where(F.col("run").isin(*map(int, snapshot.commit.tables[table])))
+        .join(_last_reads(snapshot, table), read, "left_anti")
+        .select(read)
+    )
+    if not superseded.isEmpty():
+        large_files = HotKeys.find(rows, "source_file")
+        rows = large_files.join(rows, superseded, ["source_row"], "left_anti", also_on=["run"])
+    return rows.drop("run", "source_row")
 
 
 def read_log(snapshot: Snapshot, table: str) -> DataFrame:

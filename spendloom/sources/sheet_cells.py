@@ -70,9 +70,8 @@ def _first_sheet_path(book: zipfile.ZipFile, workbook: ElementTree.Element) -> s
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     formats = set(_DATE_FORMATS)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        if re.search(
-            "[ymd]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode").lower())
-        ):
+        without_literals = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode"))
+        if re.search("(?i)[ymd]", without_literals):
             formats.add(int(custom.get("numFmtId")))
     cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
     return {str(index) for index, style in cell_styles if int(style.get("numFmtId", 0)) in formats}

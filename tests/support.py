@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DecimalType
 
 from spendloom.schemas import INPUTS
@@ -46,11 +46,11 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
-def line(line_id, quantity=10, value=100, **columns):
+def line(line_id, quantity=10, value=100, **others):
     """A raw order line, complex unless ``SIMPLE`` is passed."""
     order, _, number = line_id.rpartition("-")
     keys = {"po_line_id": line_id, "po_number": order, "line_item_number": int(number)}
-    return {**keys, "ordered_qty": quantity, "po_value_usd": value, **columns}
+    return {**keys, "ordered_qty": quantity, "po_value_usd": value, **others}
 
 
 def posting(line_id, day, quantity, first_seen=date(2025, 1, 6)):
@@ -64,10 +64,10 @@ def posting(line_id, day, quantity, first_seen=date(2025, 1, 6)):
     }
 
 
-def by_key(result, key, *columns):
+def by_key(result, key, *names):
     """The values of one column, or tuples of several, by a unique key."""
-    rows = result.select(key, *columns).toArrow().to_pylist()
-    values = [tuple(row[name] for name in columns) for row in rows]
+    rows = result.select(key, *names).toArrow().to_pylist()
+    values = [tuple(row[name] for name in names) for row in rows]
     found = {row[key]: v if len(v) > 1 else v[0] for row, v in zip(rows, values, strict=True)}
     assert len(found) == len(rows), f"{key} repeats"
     return found
@@ -85,6 +85,11 @@ def bag(result):
     return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
 
 
+def columns(table):
+    """The names and Spark types of an Arrow table's columns."""
+    return from_arrow_schema(table.schema).simpleString()
+
+
 def run_sql(data_dir, statement, **replacements):
     """The result of DuckDB SQL over a folder of input tables, some replaced by DataFrames."""
     with duckdb.connect() as database:

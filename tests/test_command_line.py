@@ -101,6 +101,7 @@ def test_a_guard_ends_the_command_unless_it_is_forced(spark, folders, capsys):
 def test_every_stream_can_be_started(spark, folders, tmp_path, name):
     for table in ("po_lines", "gr_postings", "ir_postings"):
         shutil.copytree(f"{folders[1]}/{table}.parquet", tmp_path / "new" / table)
+    shutil.copytree(folders[-1], tmp_path / "live")
     places = ["--arrivals", str(tmp_path / "new"), "--output", str(tmp_path / "live")]
     assert main(["stream", name, *folders[:2], *places]) == 0
     assert list((tmp_path / "live").rglob("commits/0"))

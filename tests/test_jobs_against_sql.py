@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spendloom.plans import catalog, sql
-from tests.support import bag, run_sql
+from tests.support import bag, columns, run_sql
 
 JOBS = {name: job for name, job in catalog.jobs().items() if name in sql.names()}
 
@@ -39,7 +39,7 @@ def results(request):
 def test_job_equals_its_sql(request, results, tables, name):
     actual = results[name, tables].result()
     expected = run_sql(request.getfixturevalue(tables), sql.statement(name))
-    assert actual.column_names == expected.column_names
+    assert columns(actual) == columns(expected)
     assert bag(actual) == bag(expected)
 
 

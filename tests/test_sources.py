@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from spendloom.errors import MissingInput
-from spendloom.schemas import DATE, FLAG, INT, QUANTITY, TEXT, record
+from spendloom.schemas import DATE, FLAG, INT, LONG, QUANTITY, TEXT, record
 from spendloom.sources import exports, incremental
 from spendloom.sources.csv_files import read_csv, read_prepared, write_csv
 from spendloom.sources.headers import MISSING_WORDS, Layout, latest_file
@@ -75,6 +75,12 @@ def test_a_prepared_file_is_trimmed_typed_and_defaulted(spark, tmp_path):
     }
 
 
+def test_a_prepared_file_of_another_tool_is_numbered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("po_line_item_id\n7-2\n7-1\n")
+    rows = read_prepared(spark, str(tmp_path), record(source_seq=LONG, po_line_id=TEXT))
+    assert [row.po_line_id for row in rows.orderBy("source_seq").collect()] == ["7-2", "7-1"]
+
+
 def test_workbook_cells_of_every_kind(spark, tmp_path):
     cells = [
         't="s"><v>0</v>',
@@ -155,6 +161,14 @@ class TestIncrementalLanding:
         assert self.land() == 1
         assert self.landed() == [3, 7, 8]
 
+    def test_a_large_file_is_replaced_too(self, skewed_spark):
+        self.store = TableStore(skewed_spark, self.store.root)
+        for numbers in (range(100, 150), range(1000, 1040)):
+            (self.folder / "large.csv").write_text("\n".join(map(str, ["id", *numbers])))
+            (self.folder / f"beside {numbers[0]}.csv").write_text("id\n4\n")
+            assert self.land() == 2
+        assert self.landed() == [1, 2, 3, 4, 4, *range(1000, 1040)]
+
     def test_a_stopped_run_marks_no_file_as_done(self):
         def broken(spark, paths, layout):
             return read_csv(spark, paths, layout).where("assert_true(id < 3) IS NULL")
