@@ -98,7 +98,8 @@ def _run(args: argparse.Namespace) -> None:
     """Run any job by name."""
     job, today = catalog.jobs()[args.job], args.now.date()
     parameters = inspect.signature(job).parameters
-    implied = {"output_dir": args.output, "now": args.now, "as_of": today, "snapshot_date": today}
+    dates = {"now": args.now, "as_of": today, "snapshot_date": today}
+    implied = {**dates, "output_dir": args.output, "force": False}
     options = {name: value for name, value in implied.items() if name in parameters}
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in parameters:

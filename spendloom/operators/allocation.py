@@ -204,7 +204,7 @@ def confirmation_inbox(
 def screen_requests(
     projects: DataFrame, budget_lines: DataFrame, rules: DataFrame, candidates: DataFrame
 ) -> DataFrame:
-    """Judge each request for a new rule against the stored tables, but not yet against the others.
+    """Check each request for a new rule against the stored tables, but not yet against the others.
 
     A rule is meant for future lines, so a requisition that already has unmapped lines (one of the
     ``candidates``) is turned down.

@@ -144,7 +144,7 @@ class Datasets:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger.cost_ledger(self.journal)
+        return ledger.cost_ledger(self.journal, "is_closed")
 
     @cached_property
     def cost_totals(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reporting calendar that jobs assume unless told otherwise.
 
-No job reads the clock, so a rerun gives the same result. The command line passes today's dates.
+No job reads the clock, so a rerun gives the same result. The command line passes the present
+moment for the first two; the others are options of the jobs that use them.
 """
 
 from datetime import UTC, date, datetime

@@ -73,7 +73,7 @@ def run_stages(
     data = data.using(
         enriched_lines=by_line.join(transformed["requisitions"], "po_line_id", "left"),
         ledger=transformed["cost_ledger"],
-        cost_totals=ledger.cost_totals(transformed["cost_ledger"]),
+        cost_totals=ledger.cost_totals(transformed["cost_ledger"].where("NOT is_closed")),
         exposures=transformed["grir_exposures"],
     )
     return run(data, **{name: partial(step, strict=strict) for name, step in PREPARE_STEPS.items()})

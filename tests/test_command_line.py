@@ -93,6 +93,7 @@ def test_a_guard_ends_the_command_unless_it_is_forced(spark, folders, capsys):
     command = ["load", "wbs_details", *folders, "--csv", csv, "--now", EARLIER.isoformat()]
     assert main(command) == 1
     assert "min_rows" in capsys.readouterr().err
+    assert main(["run", "load_wbs_details", *folders]) == 1
     assert main([*command, "--force"]) == 0
     assert bag(store.read("wbs_details")) == before
 
