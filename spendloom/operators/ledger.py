@@ -131,14 +131,13 @@ def restatement(journal: Journal, last_load: date) -> DataFrame:
             value_at_line_price("earlier_qty").alias("earlier_amount"),
         )
     )
+    restated = F.expr("if(is_restated, coalesce(amount, 0) - coalesce(earlier_amount, 0), 0)")
     return impacts.groupBy("month_start").agg(
         total("earlier_amount").alias("earlier_amount"),
         F.count_if("is_new").alias("new_postings"),
         total(F.expr("if(is_new, amount, 0)")).alias("new_amount"),
         F.count_if("is_restated").alias("restated_postings"),
-        total(
-            F.expr("if(is_restated, coalesce(amount, 0) - coalesce(earlier_amount, 0), 0)")
-        ).alias("restated_amount"),
+        total(restated).alias("restated_amount"),
         total("amount").alias("current_amount"),
     )
 

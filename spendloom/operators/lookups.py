@@ -47,6 +47,7 @@ def business_unit_lines(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     A rule names a business line and optionally a location. A unit's rules are first folded into
     one entry per business line, so a line meets each unit once and needs no de-duplication.
     """
+    locations = "filter(unit_rules, r -> r.sub_business_line = sub_business_line).only_location"
     scopes = (
         lookups.where(f"lookup_kind = '{BUSINESS_UNIT}'")
         .selectExpr(
@@ -55,12 +56,7 @@ def business_unit_lines(lines: DataFrame, lookups: DataFrame) -> DataFrame:
             "unit_rules",
             "explode(array_distinct(unit_rules.sub_business_line)) AS sub_business_line",
         )
-        .withColumn(
-            "locations",
-            F.expr(
-                "filter(unit_rules, r -> r.sub_business_line = sub_business_line).only_location"
-            ),
-        )
+        .withColumn("locations", F.expr(locations))
         .withColumn("anywhere", F.exists("locations", lambda location: location.isNull()))
         .drop("unit_rules")
     )

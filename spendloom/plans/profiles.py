@@ -67,10 +67,10 @@ def fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many WBS and reservation rows carry a location, business line, WBS, order or asset."""
     data = Datasets(spark, data_dir)
     value = "open_reservation_value"
+    places = ["location", "sub_business_lines"]
     links = ["wbs_number", "po_number", "asset_code", value]
-    return profiling.fill_rates(
-        "wbs_details", data.wbs_details, ["location", "sub_business_lines"]
-    ).union(profiling.fill_rates("reservations", data.reservations, links, amount=value))
+    master = profiling.fill_rates("wbs_details", data.wbs_details, places)
+    return master.union(profiling.fill_rates("reservations", data.reservations, links, value))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

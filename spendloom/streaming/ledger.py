@@ -47,10 +47,9 @@ def track_transactions(
             .agg(F.min(day_number("posting_date")).alias("first_day"))
         )
         journal = postings.Journal.of(tx.read(_HISTORY), terms.join(touched, "po_line_id"))
+        is_later = day_number("posting_date") >= F.col("first_day")
         # Postings really dated on the placeholder day share their numbering with undated ones.
-        affected = (day_number("posting_date") >= F.col("first_day")) | (
-            F.col("posting_date") == UNDATED
-        )
+        affected = is_later | (F.col("posting_date") == UNDATED)
         rows = ledger.transactions(ledger.cost_ledger(journal, "first_day").where(affected))
         tx.append(_VERSIONS, rows.selectExpr(*_COLUMNS, f"{number}L AS version"))
         if (number + 1) % compact_every == 0:

@@ -25,12 +25,14 @@ def match_arriving_lines(
     """Append a pending mapping to ``folder`` for each arriving line that an active rule fits.
 
     Which rule wins depends only on the fixed tables, so that is settled once for every line id in
-    the details report. A batch is then a single join on a unique key.
+    the details report. A batch is then a single join on a unique key. The ids of matched lines are
+    kept as state, so a line that a later export lists again is not mapped twice.
     """
     expected = allocation.unmapped_lines(orders.requisitions(details), stored_lines, mappings)
     winners = allocation.match_rules(expected, pre_mappings, orders.hot_requisitions(details))
     targets = materialize(
         winners.select("po_line_id", "po_line_item_id", "pr_number", "rule_id", "cost_breakdown_id")
     )
-    matches = orders.kept_lines(raw_lines, rules).join(targets, "po_line_id")
+    fitting = orders.kept_lines(raw_lines, rules).join(targets, "po_line_id")
+    matches = fitting.select(*targets.columns, "po_value_usd").dropDuplicates(["po_line_id"])
     return append_to_folder(allocation.pending_mappings(matches, now), folder, every)

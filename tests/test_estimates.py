@@ -33,9 +33,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_quantile_estimates_are_real_values_near_their_rank(spark, data_dir):
     groups = defaultdict(list)
-    for row in run_sql(
-        data_dir, "FROM po_lines WHERE po_value_usd NOT NULL ORDER BY po_value_usd"
-    ).to_pylist():
+    ascending = "FROM po_lines WHERE po_value_usd NOT NULL ORDER BY po_value_usd"
+    for row in run_sql(data_dir, ascending).to_pylist():
         groups[row["vendor_category"] or "<NULL>"].append(row["po_value_usd"])
 
     estimates = profiles.approx_value_quantiles(spark, data_dir).collect()

@@ -116,9 +116,8 @@ def test_a_snapshot_load_touches_only_its_own_day(store):
 
     assert store.current().folders("grir_exposures", str(EARLIER.date())) == first
     assert (report["orphan_lines"], len(report["stored_totals"])) == (1, 2)
-    assert by_key(
-        store.read("set_aside/grir_exposures"), "po_line_id", "reason"
-    ) == {"9-9": "unknown"}
+    skipped = store.read("set_aside/grir_exposures")
+    assert by_key(skipped, "po_line_id", "reason") == {"9-9": "unknown"}
     with pytest.raises(EmptyBatch):
         load(store, "grir_exposures", [])
 
@@ -183,17 +182,14 @@ def test_matching_again_finds_nothing(spark, small_dir, store):
 
 
 def test_admitted_rules_are_stored_once(spark, small_dir, store):
-    before = run_sql(small_dir, "FROM pr_pre_mappings").num_rows
-    accepted = [
-        mappings.admit_pre_mappings(
-            spark, small_dir, store.root
-        ).where("outcome = 'accepted'").count()
-        for _ in range(2)
-    ]
-    assert accepted[0] > 0 == accepted[1]
-    assert len(
-        by_key(store.read("pr_pre_mappings"), "rule_id", "rule_status")
-    ) == before + accepted[0]
+    def admit():
+        verdicts = mappings.admit_pre_mappings(spark, small_dir, store.root)
+        return verdicts.where("outcome = 'accepted'").count()
+
+    accepted = admit()
+    assert accepted > 0 and admit() == 0
+    rules = by_key(store.read("pr_pre_mappings"), "rule_id", "rule_status")
+    assert len(rules) == run_sql(small_dir, "FROM pr_pre_mappings").num_rows + accepted
 
 
 def test_decisions_recount_and_close_their_rules(spark, tmp_path, store):

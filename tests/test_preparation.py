@@ -135,9 +135,8 @@ def test_rules_beside_the_tables_override_the_defaults(spark, tmp_path):
 def test_missing_tables_and_required_columns_are_errors(spark, tmp_path):
     data = write_inputs(tmp_path / "in", po_lines=[line("1-1")])
     drop_column(data, "po_lines", "description")
-    assert by_key(
-        preparation.clean_po_lines(spark, data), "po_line_id", "description"
-    ) == {"1-1": None}
+    cleaned = preparation.clean_po_lines(spark, data)
+    assert by_key(cleaned, "po_line_id", "description") == {"1-1": None}
     drop_column(data, "po_lines", "ordered_qty")
     with pytest.raises(MissingInput, match="ordered_qty"):
         preparation.clean_po_lines(spark, data)

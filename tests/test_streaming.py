@@ -1,5 +1,6 @@
 """Streams must equal their batch counterparts, across a stop and a replayed batch."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -88,9 +89,14 @@ def test_weekly_invoice_volume(deliveries):
 def test_arriving_lines_are_matched(spark, deliveries):
     names = ("po_details", "stored_lines", "po_mappings", "pr_pre_mappings")
     fixed, output = [deliveries.data.table(name) for name in names], str(deliveries.output)
-    deliveries.run(
-        lambda rows: matching.match_arriving_lines(rows, *fixed, output, NOW), "po_lines"
-    )
+
+    def start(rows):
+        return matching.match_arriving_lines(rows, *fixed, output, NOW)
+
+    deliveries.run(start, "po_lines")
+    arrivals = deliveries.folder / "po_lines"
+    shutil.copy(Path(deliveries.data.data_dir, "po_lines.parquet"), arrivals / "all again.parquet")
+    start(read_arrivals(spark, arrivals, "po_lines")).awaitTermination()
     expected = deliveries.expected("pending_matches")
     assert expected.num_rows
     assert bag(spark.read.parquet(output).select(expected.column_names)) == bag(expected)
