@@ -5,43 +5,36 @@ analysis", 2020): every node joins the neighbour with the lowest hash. Each pass
 share of the nodes whatever the graph's shape, so long chains need only logarithmically many.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.money import total
-from spendloom.operators.skew import HotKeys
+from spendloom.operators.skew import HotKeys, hot_key_rows
 from spendloom.session import materialize
 
-# Once contraction has left no more links than this, one task finishes them.
-FINISH_BELOW = 500_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for each ``node`` that ``edges`` (columns a, b) link to another.
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
-    """A ``component`` label for each ``node`` that ``edges`` (text columns a, b) link to another.
-
-    The label is the name of some node of the component.
+    The label is the name of some node of the component. Contraction goes on until no link is left.
     """
-    links, passes = materialize(_distinct_links(edges)), []
-    while not passes or links.count() > finish_below:
-        leaders = materialize(_choose_leaders(links, seed=len(passes)))
-        links = materialize(_contract(links, leaders))
-        passes.append(leaders)
-
-    labels = _label_remainder(links)
-    for leaders in reversed(passes):
+    links, passes = _Links.of(edges), []
+    while links.count:
+        leaders = materialize(links.leaders(seed=len(passes)))
+        passes.append((leaders, links.count))
+        links = links.between(leaders)
+
+    labels = links.rows.selectExpr("node", "neighbour AS component").where("false")
+    for leaders, most_rows in reversed(passes):
         later = labels.withColumnRenamed("node", "leader")
-        labelled = HotKeys.find(leaders, "leader").join(leaders, later, ["node"])
-        labels = materialize(
-            labelled.selectExpr("node", "coalesce(component, leader) AS component")
-        )
-    return labels
+        labelled = _hubs(leaders, "leader", most_rows).join(leaders, later, ["node"])
+        labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+    return materialize(labels)
 
 
-def vendor_families(raw_lines: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def vendor_families(raw_lines: DataFrame) -> DataFrame:
     """Each vendor's family, following owner links both ways, with the family's size and spend."""
     pairs = materialize(
         raw_lines.groupBy(F.expr("vendor_id AS a"), F.expr("ultimate_vendor_id AS b")).agg(
@@ -54,7 +47,7 @@ def vendor_families(raw_lines: DataFrame, finish_below: int = FINISH_BELOW) -> D
         .groupBy("node")
         .agg(F.expr("sum(value) AS value"))
     )
-    members = vendors.join(connected_components(pairs, finish_below), "node", "left").withColumn(
+    members = vendors.join(connected_components(pairs), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     families = members.groupBy("component").agg(
@@ -69,7 +62,7 @@ def vendor_families(raw_lines: DataFrame, finish_below: int = FINISH_BELOW) -> D
     )
 
 
-def order_groups(lines: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+def order_groups(lines: DataFrame) -> DataFrame:
     """Each order's group of orders tied by shared requisitions, with the group's size and value.
 
     Requisitions are nodes too, so one that spans many orders adds a link per order, not per pair.
@@ -79,7 +72,7 @@ def order_groups(lines: DataFrame, finish_below: int = FINISH_BELOW) -> DataFram
         .groupBy(F.expr("'o' || po_number AS a"), F.expr("'r' || pr_number AS b"))
         .agg(F.expr("sum(po_value_usd) AS value"))
     )
-    labels = connected_components(pairs, finish_below)
+    labels = connected_components(pairs)
     values = pairs.groupBy(F.expr("a AS node")).agg(F.expr("sum(value) AS value"))
     members = labels.selectExpr("*", "if(node LIKE 'o%', substr(node, 2), NULL) AS po_number")
     groups = (
@@ -99,41 +92,39 @@ def order_groups(lines: DataFrame, finish_below: int = FINISH_BELOW) -> DataFram
     )
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+@dataclass(frozen=True)
+class _Links:
+    """The distinct links of a graph, written down once as a ``node`` and a larger ``neighbour``."""
 
+    rows: DataFrame
+    count: int
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    return (
-        links.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader",
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Links":
+        ordered = edges.where("a != b").selectExpr("least(a, b) node", "greatest(a, b) neighbour")
+        rows = materialize(ordered.distinct())
+        return cls(rows, rows.count())
+
+    def leaders(self, seed: int) -> DataFrame:
+        """For each node, the one with the lowest hash among itself and its neighbours."""
+        lower = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)"
+        return (
+            self.rows.selectExpr(f"{lower} AS leader", "array(node, neighbour) AS ends")
+            .selectExpr("explode(ends) AS node", "leader")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
         )
-        .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
-    )
+
+    def between(self, leaders: DataFrame) -> "_Links":
+        """The links that remain between the leaders' groups."""
+        links = self.rows
+        for end, name in (("node", "a"), ("neighbour", "b")):
+            named = leaders.selectExpr(f"node AS {end}", f"leader AS {name}")
+            hubs = _hubs(self.rows, end, self.count)
+            links = hubs.join(links, named, ["node", "neighbour"], "inner")
+        return _Links.of(links)
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between the leaders' groups."""
-    hubs = {end: HotKeys.find(links, end) for end in ("a", "b")}
-    for end, hot in hubs.items():
-        named = leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader")
-        links = hot.join(links, named, ["a", "b"], "inner")
-    return _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (frames := list(batches)):
-            return
-        codes, names = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        ends, root = codes.reshape(-1, 2), np.arange(len(names))
-        while ((roots := root[ends])[:, 0] != roots[:, 1]).any():
-            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": names, "component": names[root]})
-
-    return links.coalesce(1).mapInPandas(label, "node string, component string")
+def _hubs(rows: DataFrame, column: str, links: int) -> HotKeys:
+    """The hot values of a column. A graph with too few links to have any is not searched."""
+    return HotKeys.find(rows, column) if links > hot_key_rows(rows.sparkSession) else HotKeys(column)

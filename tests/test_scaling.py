@@ -90,11 +90,10 @@ def test_positions_run_through_all_slices(large_spark):
     assert largest_task_share(numbered) < 0.3
 
 
-@pytest.mark.parametrize("finish_below", [60, 10_000])
-def test_components_of_a_chain_a_ring_and_a_star(skewed_spark, finish_below):
-    names = [f"n{number}" for number in range(330)]
+def test_components_of_a_long_chain_a_ring_and_a_star(skewed_spark):
+    names = [f"n{number}" for number in range(2130)]
     random.Random(1).shuffle(names)
-    chain, ring, star = names[:200], names[200:250], names[250:]
+    chain, ring, star = names[:2000], names[2000:2050], names[2050:]
     pairs = [
         *zip(chain, chain[1:], strict=False),
         *zip(ring, [*ring[1:], ring[0]], strict=True),
@@ -103,7 +102,7 @@ def test_components_of_a_chain_a_ring_and_a_star(skewed_spark, finish_below):
         ("half", None),
     ]
     edges = frame(skewed_spark, record(a=TEXT, b=TEXT), [{"a": a, "b": b} for a, b in pairs])
-    labels = by_key(components.connected_components(edges, finish_below), "node", "component")
+    labels = by_key(components.connected_components(edges), "node", "component")
     groups = {frozenset(n for n in labels if labels[n] == label) for label in labels.values()}
     assert groups == {frozenset(chain), frozenset(ring), frozenset(star)}
 
