@@ -78,6 +78,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` in the shared folder, and free the shuffle files that led to them at once.
+
+    Spark would keep those until it next collects garbage, which matters after a very large shuffle.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    saved = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to use the cluster that the session is set up for."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
