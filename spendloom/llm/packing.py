@@ -1,9 +1,10 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp differencing.
 
-Documents are cut only where they exceed a sequence. The pieces are dealt by hash into groups of a
-few thousand, which mixes sources and keeps every task small whatever the size of the corpus. Within
-a group, multiway differencing spreads the pieces over sequences of nearly equal length, and the
-number of sequences rises until none of them is over capacity.
+Documents are cut to the length of a sequence, and the pieces are dealt by hash into groups of a few
+thousand, which mixes sources and keeps every task small whatever the size of the corpus. Within a
+group, multiway differencing spreads the pieces over sequences of nearly equal length. What
+overflows is cut off a few times to fill gaps, and then the number of sequences rises until none is
+over capacity.
 """
 
 import heapq
@@ -13,6 +14,7 @@ from functools import cache, partial
 from itertools import count
 from math import ceil
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +37,32 @@ _PIECE = pa.schema(
 )
 
 
+class Part(NamedTuple):
+    """A stretch of an item, after the first ``skipped`` of its tokens."""
+
+    item: int
+    skipped: int
+    length: int
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str | Path,
     end_id: int,
     capacity: int = 2048,
+    trims: int = 3,
     pieces_per_group: int = 8_192,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
-    A document is the ids of its whole ``text`` followed by ``end_id``, ``doc_tokens`` in all. A piece
-    has the ``length`` of them from ``start``, in ``ids`` as little-endian unsigned 32-bit integers,
-    and lies at ``offset`` in the sequence ``sequence_id``. Those ids are unique but not consecutive.
+    A document is the ids of its whole ``text`` followed by ``end_id``, ``doc_tokens`` in all. A
+    piece has ``length`` of them from ``start``, in ``ids`` as little-endian unsigned 32-bit
+    integers, and lies at ``offset`` in ``sequence_id``. Those ids are unique but not consecutive.
+    More ``trims`` mean less padding but more cuts; with none, only overlong documents are cut.
 
     A null or empty text is the end id alone. Every row is packed, even if its doc_id is null or
-    repeated, and an empty table gives an empty result. Pieces of equal length are taken in order of
-    doc_id, so the result does not depend on how the input is ordered or partitioned.
+    repeated, and an empty table gives an empty result. Pieces of equal length are taken in order
+    of doc_id, so the result does not depend on how the input is ordered or partitioned.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     rows, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
@@ -58,7 +70,7 @@ def pack_documents(
     groups = max(1, ceil(expected_pieces / pieces_per_group))
 
     def pack(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity)
+        return _pack_group(group, capacity, trims)
 
     tokenizer = TokenizerFile(documents.sparkSession, tokenizer_path)
     piece = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -102,7 +114,7 @@ def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]
     heapq.heapify(partials)
     while len(partials) > 1:
         two = heapq.heappop(partials), heapq.heappop(partials)
-        (*_, smaller), (_, tie, fullest, larger) = sorted(two, key=lambda partial: len(partial[3]))
+        (*_, smaller), (_, tie, fullest, larger) = sorted(two, key=lambda entry: len(entry[3]))
         vacant = min(windows - len(larger), len(smaller))
         emptiest = [(0, []) for _ in range(vacant)]
         emptiest += [heapq.heappop(larger) for _ in range(len(smaller) - vacant)]
@@ -114,6 +126,23 @@ def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]
     return partials[0][3] if partials else []
 
 
+def trim_overflow(lengths: Sequence[int], capacity: int, trims: int) -> list[Part]:
+    """Cut items so that they come closer to fitting the least possible number of windows.
+
+    Each time, the longest item of every overfull window gives up the excess as an item of its own.
+    """
+    parts = [Part(item, 0, length) for item, length in enumerate(lengths)]
+    for _ in range(trims):
+        sizes = [part.length for part in parts]
+        for load, members in balance(sizes, ceil(sum(sizes) / capacity)):
+            longest, excess = max(members, key=sizes.__getitem__), load - capacity
+            item, skipped, length = parts[longest]
+            if 0 < excess < length:
+                parts[longest] = Part(item, skipped, length - excess)
+                parts.append(Part(item, skipped + length - excess, excess))
+    return sorted(parts)
+
+
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The items of each window, for as few windows as ``balance`` is found to keep within capacity.
 
@@ -148,14 +177,23 @@ def _cut_pieces(
         yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 
-def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
-    pieces = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-    lengths = pieces["length"].to_numpy()
-    sequence, offset = np.empty((2, len(pieces)), np.int64)
-    for number, items in enumerate(fill_windows(lengths.tolist(), capacity)):
-        sequence[items], offset[items] = number, offsets_of(lengths[items])[:-1]
-    return (
-        pieces.drop_columns("group")
-        .append_column("sequence_id", pa.array((pieces["group"].to_numpy() << 32) + sequence))
-        .append_column("offset", pa.array(offset))
+def _pack_group(group: pa.Table, capacity: int, trims: int) -> pa.Table:
+    whole = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
+    item, skipped, lengths = np.array(trim_overflow(whole["length"].to_pylist(), capacity, trims)).T
+    sequence, offset = np.empty((2, len(item)), np.int64)
+    for number, members in enumerate(fill_windows(lengths.tolist(), capacity)):
+        sequence[members], offset[members] = number, offsets_of(lengths[members])[:-1]
+    # The parts are in order, so they divide the same bytes as the whole pieces, only more finely.
+    bounds = pa.py_buffer(offsets_of(lengths * ID_BYTES).astype(np.int32))
+    tokens = whole["ids"].combine_chunks().buffers()[2]
+    return pa.table(
+        {
+            "doc_id": whole["doc_id"].take(item),
+            "start": whole["start"].to_numpy()[item] + skipped,
+            "length": lengths,
+            "doc_tokens": whole["doc_tokens"].take(item),
+            "ids": pa.Array.from_buffers(pa.binary(), len(item), [None, bounds, tokens]),
+            "sequence_id": (whole["group"][0].as_py() << 32) + sequence,
+            "offset": offset,
+        }
     )
