@@ -127,4 +127,5 @@ class _Links:
 
 def _hubs(rows: DataFrame, column: str, links: int) -> HotKeys:
     """The hot values of a column. A graph with too few links to have any is not searched."""
-    return HotKeys.find(rows, column) if links > hot_key_rows(rows.sparkSession) else HotKeys(column)
+    is_small = links <= hot_key_rows(rows.sparkSession)
+    return HotKeys(column) if is_small else HotKeys.find(rows, column)

@@ -35,6 +35,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return slices.withColumn(name, start + F.col("place")).drop("slice", "place")
 
 
+def rank_among(cuts: Sequence[int], value: Column) -> Column:
+    """How many of the ascending ``cuts`` are at or below a value, by binary search."""
+    listed = F.from_json(F.lit(str(list(cuts))), "array<bigint>")
+    steps = F.lit([2**n for n in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[Column | str],

@@ -6,21 +6,21 @@ plan: every row is processed, and the result is the same whichever keys are take
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from math import isqrt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.operators.columns import union_all
-from spendloom.session import task_count
+from spendloom.operators.columns import literal_table, union_all
+from spendloom.operators.ordering import rank_among
+from spendloom.session import materialize, task_count
 
-# A key with about this many rows is split over several tasks.
+# A key with fewer rows than this is never split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.spendloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# The longest list of keys that is written into a plan.
-MAX_LISTED_KEYS = 2_000
+# Nor is one so small that an average task holds this many of its size.
+_KEYS_PER_TASK = 16
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_TASK, _MAX_SALTS = 4, 8_192
@@ -46,22 +46,21 @@ class RunningSum:
 
 @dataclass(frozen=True)
 class Lane:
-    """The keys of a table that are treated alike: the listed hot ones, or all the others."""
+    """The keys of a table that are treated alike: the ``hot`` ones, or else all the others."""
 
     key: str
-    member: Column
-    block_size: int | None  # how running sums are cut up; None where one task can take a key
-    few_keys: bool = False  # at most ``MAX_LISTED_KEYS``
+    hot: DataFrame | None = None
 
     def join(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
         """Attach each row's parent. ``parents`` has one row per key, which bounds the broadcast."""
-        parents = parents.where(self.member)
-        return rows.join(F.broadcast(parents) if self.few_keys else parents, self.key)
+        if self.hot is not None:
+            parents = F.broadcast(parents.join(self.hot, self.key, "left_semi"))
+        return rows.join(parents, self.key)
 
     def running(self, rows: DataFrame, *sums: RunningSum) -> DataFrame:
         """Add the running sums as columns."""
-        if self.block_size:
-            return _sum_in_blocks(rows, self.key, sums, self.block_size)
+        if self.hot is not None:
+            return _sum_in_blocks(materialize(rows), self.key, sums)
         return rows.withColumns({each.name: _sum_in_one_window(self.key, each) for each in sums})
 
 
@@ -72,8 +71,6 @@ class HotKeys:
     column: str
     values: tuple = ()
     nulls: bool = False  # null is frequent too
-    complete: bool = True  # false if more keys are hot than could be listed
-    most_rows: int = field(default=0, compare=False)  # an estimate for the hottest key
 
     @classmethod
     def find(
@@ -81,23 +78,25 @@ class HotKeys:
     ) -> "HotKeys":
         """Sample one column of the cheapest table that shows its distribution.
 
-        If the column has to be looked up, ``derive`` does that for the sampled rows only.
+        A hot key holds a set share of the table, so their number is bounded by the number of tasks
+        and all of them are found. If the column has to be looked up, ``derive`` does that for the
+        sampled rows only.
         """
-        limit = hot_key_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        limit, most_keys = hot_key_rows(spark), _KEYS_PER_TASK * task_count(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         sample = rows.sample(fraction=fraction, seed=0)
-        frequent = (
+        # The first row is the total, and no more keys than follow it can have the required share.
+        counts = (
             (derive(sample) if derive else sample)
-            .groupBy(column)
-            .count()
-            .where(f"count >= {round(limit * fraction)}")
-            .orderBy(F.desc("count"))
-            .take(MAX_LISTED_KEYS)
+            .rollup(column)
+            .agg(F.expr("count(*) AS hits"), F.expr("grouping_id() AS is_total"))
+            .where(f"hits >= {round(limit * fraction)}")
+            .orderBy(F.desc("is_total"), F.desc("hits"))
+            .take(most_keys + 1)
         )
-        keys = [row[0] for row in frequent]
-        values = tuple(sorted(key for key in keys if key is not None))
-        most_rows = round(frequent[0][1] / fraction) if frequent else 0
-        return cls(column, values, None in keys, len(keys) < MAX_LISTED_KEYS, most_rows)
+        keys = [row[0] for row in counts[1:] if row.hits * most_keys >= counts[0].hits]
+        return cls(column, tuple(sorted(key for key in keys if key is not None)), None in keys)
 
     def join(
         self,
@@ -110,19 +109,16 @@ class HotKeys:
         """Join many ``rows`` to one ``lookup`` row each, salting the hot keys.
 
         Rows of a hot or null key are spread by the hash of ``spread_by``, which should identify a
-        row, and only the lookup rows of hot keys are replicated. Keys that didn't fit in the list
-        each hold under 1/2,000 of the table and are joined as they are.
+        row, and only the lookup rows of hot keys are replicated.
         """
         on = [self.column, *also_on]
         if not self.values and not self.nulls:
             return rows.join(lookup, on, how)
-        salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MAX_SALTS)
-        key = F.col(self.column)
-        is_hot = key.isin(*self.values) if self.values else F.lit(False)
-        spread = F.pmod(F.hash(*spread_by), F.lit(salts))
-        salted = rows.withColumn("salt", F.when(key.isNull() | is_hot, spread).otherwise(0))
+        salts, is_hot = _salt_count(rows.sparkSession), F.col("is_hot")
+        spread = F.when(F.isnull(self.column) | is_hot, F.pmod(F.hash(*spread_by), F.lit(salts)))
         copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        replicated = lookup.withColumn("salt", F.explode(copies))
+        salted = self._marked(rows).withColumn("salt", spread.otherwise(0)).drop("is_hot")
+        replicated = self._marked(lookup).withColumn("salt", F.explode(copies)).drop("is_hot")
         return salted.join(replicated, [*on, "salt"], how).drop("salt")
 
     def in_lanes(
@@ -133,14 +129,28 @@ class HotKeys:
         Ordinary keys pay for one shuffle that serves the join, the windows and the grouping. Rows
         with a null key belong to no lane.
         """
-        key = F.col(self.column)
-        others = ~key.isin(*self.values) if self.values else key.isNotNull()
-        # A square root keeps both the blocks and their number small as a key grows.
-        block_size = max(hot_key_rows(rows.sparkSession) // 4, 4 * isqrt(self.most_rows), 1)
-        lanes = [Lane(self.column, others, block_size=None if self.complete else block_size)]
-        if self.values:
-            lanes.append(Lane(self.column, ~others, block_size, few_keys=True))
-        return union_all(compute(rows.where(lane.member), lane) for lane in lanes)
+        keyed = rows.where(F.isnotnull(self.column))
+        if not self.values:
+            return compute(keyed, Lane(self.column))
+        hot = self._table(rows.sparkSession)
+        lanes = {"left_anti": Lane(self.column), "left_semi": Lane(self.column, hot)}
+        return union_all(
+            compute(keyed.join(hot, self.column, how), lane) for how, lane in lanes.items()
+        )
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        marks = ((value, True) for value in self.values)
+        return F.broadcast(literal_table(spark, [self.column, "is_hot"], marks))
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        if not self.values:
+            return rows.withColumn("is_hot", F.lit(False))
+        return rows.join(self._table(rows.sparkSession), self.column, "left")
+
+
+def _salt_count(spark: SparkSession) -> int:
+    """Over how many groups the rows of a hot key are spread."""
+    return min(_SALTS_PER_TASK * task_count(spark), _MAX_SALTS)
 
 
 def _sum_in_one_window(key: str, running: RunningSum) -> Column:
@@ -156,11 +166,13 @@ def _sum_in_blocks(
 ) -> DataFrame:
     """A parallel prefix sum: each block of rows is summed alone, on top of what precedes it.
 
-    A block is a fixed range of ``source_seq``, so its size is bounded even if all of a key's rows
-    fall on one day. What precedes each step of a block travels with it as an opening row, so the
-    rows are shuffled once however many sums there are.
+    Blocks lie between quantiles of ``source_seq``, so they are of equal size whatever gaps it has,
+    and even if all of a key's rows fall on one day. What precedes each step of a block travels with
+    it as an opening row, so the rows are shuffled once however many sums there are.
     """
-    working = {"block": F.expr(f"source_seq div {block_size}")}
+    blocks = _salt_count(rows.sparkSession)
+    cuts = rows.approxQuantile("source_seq", [n / blocks for n in range(1, blocks)], 0.1 / blocks)
+    working = {"block": rank_among([int(cut) for cut in cuts], F.col("source_seq"))}
     for number, running in enumerate(sums):
         working |= {f"step_{number}": running.step, f"value_{number}": running.value}
     placed = rows.withColumns(working)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spendloom.operators import components, skew, spend
+from spendloom.operators import components, spend
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, RunningSum
 from spendloom.plans import profiles
@@ -74,16 +74,20 @@ def test_a_running_sum_is_balanced_even_within_one_day(facts):
     assert largest_task_share(summed) < 0.2
 
 
-def test_hot_keys_beyond_the_list_are_split_too(facts, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    two_giants = facts.fillna("other")
-    hot = HotKeys.find(two_giants, "key")
-    summed = running(two_giants, hot)
-    assert not hot.complete
-    assert by_key(summed, "source_seq", "total") == in_one_window(two_giants)
+def test_wide_and_uneven_gaps_in_the_sequence_do_not_unbalance_a_running_sum(facts):
+    gappy = facts.withColumn(
+        "source_seq", F.expr("source_seq * if(source_seq < 80000, 1, 1000000)")
+    )
+    summed = running(gappy, HotKeys.find(gappy, "key"))
+    assert by_key(summed, "source_seq", "total") == in_one_window(gappy)
     assert largest_task_share(summed) < 0.2
 
 
+def test_every_key_with_a_real_share_of_the_table_is_hot(large_spark):
+    rows = large_spark.range(200_000).selectExpr("if(id < 100000, id % 50, 50 + id % 150) AS key")
+    assert HotKeys.find(rows, "key").values == tuple(range(50))
+
+
 def test_positions_run_through_all_slices(large_spark):
     numbered = with_position(large_spark.range(ROWS).repartition(5), [F.desc("id")], "position")
     assert by_key(numbered, "id", "position") == {number: ROWS - number for number in range(ROWS)}
