@@ -7,21 +7,31 @@ out row by row after a single join. Versions that share a number count as one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import total
+from spendloom.functions.money import or_zero, total
 from spendloom.operators.skew import HotKeys
 
 HIERARCHY = ("sub_business_line", "cost_line", "spend_type", "spend_sub_category")
 
+_VERSION_NUMBERS = (
+    "sort_array(array_distinct(array_compact(forecast_versions.version_number)), false)"
+)
+
 
 def latest_budgets(projects: DataFrame, budget_lines: DataFrame, *by: str) -> DataFrame:
     """The total of each project's latest version, even an empty one, split ``by`` columns."""
     return (
         _with_latest_versions(projects, budget_lines)
         .groupBy("project_id", *by)
-        .agg(
-            F.expr("max(new_version) AS latest_version"),
-            total(F.expr(_sum("new_costs"))).alias("total_budget"),
-        )
+        .agg(total(F.expr(_sum("new_costs"))).alias("total_budget"))
+    )
+
+
+def project_budgets(projects: DataFrame, budget_lines: DataFrame) -> DataFrame:
+    """Every project with the number of its latest version and its total, which may be 0."""
+    return projects.join(latest_budgets(projects, budget_lines), "project_id", "left").select(
+        "project_id",
+        F.expr(f"get({_VERSION_NUMBERS}, 0) AS latest_version"),
+        or_zero("total_budget").alias("total_budget"),
     )
 
 
@@ -85,12 +95,11 @@ def hierarchy(projects: DataFrame, budget_lines: DataFrame, mappings: DataFrame)
 
 def _with_latest_versions(projects: DataFrame, budget_lines: DataFrame) -> DataFrame:
     """Budget lines with their project's two highest version numbers, and their costs in each."""
-    numbers = "sort_array(array_distinct(array_compact(forecast_versions.version_number)), false)"
     versions = projects.selectExpr(
         "project_id",
         "forecast_versions",
-        f"get({numbers}, 0) AS new_version",
-        f"get({numbers}, 1) AS old_version",
+        f"get({_VERSION_NUMBERS}, 0) AS new_version",
+        f"get({_VERSION_NUMBERS}, 1) AS old_version",
     ).selectExpr(
         "project_id",
         "new_version",

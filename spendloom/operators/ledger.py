@@ -41,9 +41,9 @@ _IS_ENTERED = f"NOT {IS_ZERO_RECEIPT} AND (NOT is_simple OR posting_type = '{REC
 def cost_ledger(journal: Journal, *line_columns: str) -> DataFrame:
     """One row per posting that can affect cost, with its impact, be that zero or negative.
 
-    A missing quantity counts as 0. ``day_sequence`` numbers a line's postings of one type and date;
-    Spark skips it unless it is used. ``line_columns`` are carried over from the journal's terms,
-    which saves joining the line a second time.
+    A missing quantity has an unknown impact on a simple line, and counts as 0 on any other.
+    ``day_sequence`` numbers a line's postings of one type and date; Spark skips it unless it is
+    used. ``line_columns`` are carried over from the journal's terms, which saves a second join.
     """
     day = F.coalesce("posting_date", F.lit(UNDATED))
     day_sequence = RunningSum("day_sequence", F.lit(1), posting_step(day), restart=True)
@@ -145,4 +145,4 @@ def restatement(journal: Journal, last_load: date) -> DataFrame:
 def _impact_qty(net: str) -> Column:
     """The change in recognised quantity at a posting, given the name of its running net."""
     lead_change = f"greatest({net}, 0) - greatest({net} - {NET_CHANGE}, 0)"
-    return F.expr(f"CAST({RECEIVED} + if(is_simple, 0, {lead_change}) AS decimal(18,4))")
+    return F.expr(f"CAST(if(is_simple, quantity, {RECEIVED} + {lead_change}) AS decimal(18,4))")

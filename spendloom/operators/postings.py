@@ -140,7 +140,7 @@ def repeated_invoices(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("po_line_id", "posting_date", F.abs("quantity").alias("quantity"))
         .agg(
             F.expr("count_if(quantity > 0) - count_if(quantity < 0) AS copies"),
-            F.expr("min(source_seq) AS first_source_seq"),
+            F.expr("min(source_seq) FILTER (WHERE quantity > 0) AS first_source_seq"),
         )
         .where("copies > 1")
     )

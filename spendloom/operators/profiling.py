@@ -10,6 +10,7 @@ from spendloom.functions.money import divide_half_even, percentage, total
 from spendloom.functions.text import shown
 from spendloom.operators.columns import as_rows, literal_table, union_all
 from spendloom.operators.ordering import sorted_slices, top_per_group
+from spendloom.session import materialize
 
 # HyperLogLog sketches of 2**14 buckets have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -187,18 +188,28 @@ def distinct_estimates(rows: DataFrame, by: str, scope: str, columns: Sequence[s
 def quantile_estimates(
     rows: DataFrame, by: str, column: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Estimated percentiles of a column per value of ``by``. Each is a value that occurs."""
+    """Estimated percentiles of a column per value of ``by``. Each is a value that occurs.
+
+    The sketch holds doubles, which round very large amounts. So a second pass finds the real value
+    behind each estimate.
+    """
+    values = rows.where(F.isnotnull(column)).select(
+        shown(by).alias(by), F.col(column).alias("value"), F.expr(f"double({column}) AS rounded")
+    )
     shares = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx(column, shares, _QUANTILE_ACCURACY)
-    return (
-        rows.where(F.isnotnull(column))
-        .groupBy(shown(by).alias(by))
+    sketched = F.percentile_approx("rounded", shares, _QUANTILE_ACCURACY)
+    estimates = (
+        values.groupBy(by)
         .agg(
             F.count("*").alias("value_count"),
-            F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
+            F.map_from_arrays(F.lit(list(percentiles)), sketched).alias("estimates"),
         )
-        .selectExpr("*", "explode(estimates) AS (percentile, value_estimate)")
-        .select(by, "percentile", "value_count", "value_estimate")
+        .selectExpr(by, "value_count", "explode(estimates) AS (percentile, rounded)")
+    )
+    return (
+        values.join(materialize(estimates), [by, "rounded"])
+        .groupBy(by, "percentile", "value_count")
+        .agg(F.min("value").alias("value_estimate"))
     )
 
 

@@ -1,6 +1,6 @@
 WITH repeats AS (
     SELECT po_line_id, posting_date, abs(quantity) AS quantity, CAST(sum(sign(quantity)) AS BIGINT) AS copies,
-           min(source_seq) AS first_source_seq
+           min(source_seq) FILTER (quantity > 0) AS first_source_seq
     FROM ir_postings WHERE posting_date IS NOT NULL
     GROUP BY 1, 2, 3
     HAVING copies > 1
