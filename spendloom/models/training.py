@@ -1,50 +1,54 @@
-"""Linear models over tokens. Their size is bounded, however many lines they learn from.
+"""Linear models over hashed tokens. Every token counts, and a model's size is still bounded.
 
 Examples have the columns ``tokens`` and ``actual``. A trained pipeline needs only ``tokens``.
+Where there was nothing to train on, the model is None and its scores are null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    IndexToString,
-    StringIndexerModel,
-)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.session import scratch_folder
-
-_MAX_FEATURES = 2**18
+# The optimiser holds some thirty copies of the weights. Past this many, tokens share weights.
+_MAX_WEIGHTS = 2**21
+_CELLS_PER_TOKEN = 4
 # Each is a pass over the examples; held-out accuracy stops improving at about a dozen.
 _ITERATIONS = 15
 
 
 def train_classifier(examples: DataFrame, labels: Sequence[str], count: int) -> PipelineModel:
     """A logistic regression that picks one of ``labels``, from ``count`` examples."""
-    vocabulary = _vocabulary(examples)
+    hasher = _hasher(examples, len(labels))
     indexer = StringIndexerModel.from_labels(list(labels), "actual", "label")
     model = LogisticRegression(
         family="multinomial", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
-    ).fit(indexer.transform(vocabulary.transform(examples)))
-    if len(labels) <= 2:
-        # The training summary of a binary model holds the session, which cannot be sent to tasks.
-        # A model that was saved and read back has no summary.
-        model.save(folder := f"{scratch_folder(examples.sparkSession)}/model")
-        model = LogisticRegressionModel.load(folder)
+    ).fit(indexer.transform(hasher.transform(examples)))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    return PipelineModel([vocabulary, model, names])
+    return PipelineModel([hasher, model, names])
 
 
-def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` label, and the model's ``confidence`` in it from 0 to 1."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(rows).select(*rows.columns, "predicted", confidence)
+    if model is None:
+        return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+    hasher, fitted, names = model.stages
+    labels = names.getLabels()
+
+    def decide(margins: np.ndarray) -> dict[str, pa.Array]:
+        # A model of a single label has an infinite margin.
+        margins = np.nan_to_num(margins)
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        predicted = pa.array(labels).take(margins.argmax(axis=1))
+        return {"predicted": predicted, "confidence": pa.array(1 / odds.sum(axis=1))}
+
+    weights = np.vstack((fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()))
+    return _scored(rows, hasher, weights, decide, "predicted string, confidence double")
 
 
 def train_duration_model(examples: DataFrame, count: int) -> PipelineModel:
@@ -53,22 +57,51 @@ def train_duration_model(examples: DataFrame, count: int) -> PipelineModel:
     A slow vendor and a slow kind of goods multiply, and the mean of a logarithm lands near the
     median, which is the guess with the least absolute error.
     """
-    vocabulary = _vocabulary(examples)
+    hasher = _hasher(examples, outputs=1)
     model = LinearRegression(
         solver="l-bfgs", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
-    ).fit(vocabulary.transform(examples).withColumn("label", F.log1p("actual")))
-    return PipelineModel([vocabulary, model])
+    ).fit(hasher.transform(examples).withColumn("label", F.log1p("actual")))
+    return PipelineModel([hasher, model])
 
 
-def predict_duration(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict_duration(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` number of days."""
-    days = F.expr("greatest(expm1(prediction), 0) AS predicted")
-    return model.transform(rows).select(*rows.columns, days)
+    if model is None:
+        return rows.selectExpr("*", "double(NULL) AS predicted")
+    hasher, fitted = model.stages
+
+    def decide(margins: np.ndarray) -> dict[str, pa.Array]:
+        return {"predicted": pa.array(np.nan_to_num(np.expm1(margins[:, 0])).clip(min=0))}
+
+    weights = np.append(fitted.coefficients.toArray(), fitted.intercept)[:, None]
+    return _scored(rows, hasher, weights, decide, "predicted double")
+
+
+def _hasher(examples: DataFrame, outputs: int) -> HashingTF:
+    tokens = examples.selectExpr("explode(tokens) AS token").agg(F.approx_count_distinct("token"))
+    cells = min(_CELLS_PER_TOKEN * tokens.first()[0], _MAX_WEIGHTS // outputs)
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=cells + 1, binary=True)
+
+
+def _scored(
+    rows: DataFrame,
+    hasher: HashingTF,
+    weights: np.ndarray,
+    decide: Callable[[np.ndarray], dict[str, pa.Array]],
+    columns: str,
+) -> DataFrame:
+    """Add the ``columns`` that ``decide`` makes of the margins. The last weights are the bias.
+
+    Spark ML would walk through all of a sparse model's weights for every row, so the few that a row
+    needs are looked up here.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
 
+    @F.arrow_udf(columns)
+    def score(cells: pa.Array) -> pa.Array:
+        owners, used = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+        margins = [np.bincount(owners, row[used], len(cells)) + row[-1] for row in shared.value.T]
+        return pa.record_batch(decide(np.stack(margins, axis=1))).to_struct_array()
 
-def _vocabulary(examples: DataFrame) -> CountVectorizerModel:
-    """The commonest tokens. Hashing would leave most coefficients 0, which makes scoring slow."""
-    counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_MAX_FEATURES, binary=True
-    )
-    return counter.fit(examples)
+    scores = score(F.unwrap_udt("features")["indices"]).alias("scores")
+    return hasher.transform(rows).select(*rows.columns, scores).select(*rows.columns, "scores.*")

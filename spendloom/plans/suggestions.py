@@ -2,7 +2,7 @@
 
 Each trains on the labelled lines ordered before ``train_before`` and scores all other lines. Those
 that have a label are the ``test`` rows, on which the job reports how it did against a constant
-guess. The model is saved in the store as ``models/<name>``, for ``score_lines`` to use later.
+guess. The model is saved in the store as ``models/<name>``, for ``score_export`` to use later.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.errors import ValidationFailed
 from spendloom.functions.text import empty_as_null
 from spendloom.models import training
 from spendloom.models.features import line_tokens
@@ -24,17 +25,23 @@ from spendloom.schemas import STORED
 from spendloom.session import materialize, run_together, task_count
 from spendloom.sources.store import TableStore
 
+# A column with more values than this is refused as free text.
+MAX_LABELS = 1_000
+
 
 @dataclass(frozen=True)
 class _Target:
-    score: Callable[[PipelineModel, DataFrame], DataFrame]
+    score: Callable[[PipelineModel | None, DataFrame], DataFrame]
+    shown: dict[str, str]  # the scores that ``score_export`` gives, and under what names
     hidden: tuple[str, ...] = ()  # the columns that would give the answer away
 
 
 _TARGETS = {
-    "nis_line": _Target(training.classify, hidden=("nis_line",)),
-    "spend_type": _Target(training.classify),
-    "lead_time": _Target(training.predict_duration),
+    "nis_line": _Target(training.classify, {"predicted": "predicted_nis_line"}, ("nis_line",)),
+    "spend_type": _Target(
+        training.classify, {"predicted": "suggested_spend_type", "confidence": "confidence"}
+    ),
+    "lead_time": _Target(training.predict_duration, {"predicted": "predicted_days"}),
 }
 
 
@@ -104,35 +111,59 @@ def predict_receipt_lead_time(
         "baseline_error": F.abs(F.col("actual") - F.lit(median).cast("double")),
         "promised_date_error": F.abs(F.col("actual") - F.col("promised")),
     }
-    unscored = others.selectExpr("*", "double(NULL) AS predicted")
-    scored = training.predict_duration(model, others) if model else unscored
+    scored = training.predict_duration(model, others)
     return _keep("lead_time", model, scored, errors, output_dir).selectExpr(
         "po_line_id", "row_role", "actual AS actual_days", "predicted AS predicted_days"
     )
 
 
-def score_lines(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:
-    """Score a later export with a saved model: ``nis_line``, ``spend_type`` or ``lead_time``."""
-    folder = TableStore(spark, output_dir).current().export_folder(f"models/{name}")
-    target, lines = _TARGETS[name], Datasets(spark, data_dir).kept_lines
-    rows = lines.select("po_line_id", line_tokens(target.hidden).alias("tokens"))
-    return target.score(PipelineModel.load(folder), rows).drop("tokens")
+def score_with_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_before: date = TRAIN_BEFORE,
+) -> DataFrame:
+    """Train and save all three models, then score every line from the saved copies."""
+    root = TableStore(spark, output_dir).root
+    for train in (predict_nis_line, suggest_spend_type, predict_receipt_lead_time):
+        train(spark, data_dir, root, train_before)
+    return score_export(spark, data_dir, root)
+
+
+def score_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Score every kept line with the store's three models, and keep that as ``suggestions/all``.
+
+    Only the export of lines is read, and nothing is trained. A missing model is an error, unless
+    its job ran and found nothing to learn from; its scores are then null.
+    """
+    lines = Datasets(spark, data_dir).kept_lines
+    tokens = [line_tokens(target.hidden).alias(name) for name, target in _TARGETS.items()]
+    scores = lines.select("po_line_id", *tokens)
+    with TableStore(spark, output_dir).transaction() as tx:
+        for name, target in _TARGETS.items():
+            untrained = tx.reports.get(f"models/{name}", {}).get("trained") is False
+            model = None if untrained else PipelineModel.load(tx.export_folder(f"models/{name}"))
+            scores = target.score(model, scores.withColumnRenamed(name, "tokens")).select(
+                *scores.drop(name).columns,
+                *(F.col(score).alias(shown) for score, shown in target.shown.items()),
+            )
+        return tx.write("suggestions/all", scores)
 
 
 def _classified(
     name: str, lines: DataFrame, train_before: date, output_dir: str | None
 ) -> DataFrame:
     examples, others = _split(name, lines, train_before)
-    counts = dict(examples.groupBy("actual").count().collect())
+    counts = dict(examples.groupBy("actual").count().take(MAX_LABELS + 1))
+    if len(counts) > MAX_LABELS:
+        raise ValidationFailed(f"{name} has over {MAX_LABELS} values, too many to be a category")
     labels = sorted(counts, key=lambda label: (-counts[label], label))
     model = training.train_classifier(examples, labels, sum(counts.values())) if labels else None
     hits = {
         "accuracy": F.expr("int(actual = predicted)"),
         "baseline_accuracy": (F.col("actual") == next(iter(labels), None)).cast("int"),
     }
-    unscored = others.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-    scored = training.classify(model, others) if model else unscored
-    return _keep(name, model, scored, hits, output_dir)
+    return _keep(name, model, training.classify(model, others), hits, output_dir)
 
 
 def _split(
@@ -169,5 +200,5 @@ def _keep(
             lambda: tx.write(f"suggestions/{name}", observed),
             lambda: model and tx.export(f"models/{name}", model.save),
         )
-        tx.report(f"models/{name}", seen.get)
+        tx.report(f"models/{name}", seen.get | {"trained": model is not None})
     return written

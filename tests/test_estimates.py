@@ -2,9 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
+from statistics import mean, median, mode
 
 import pytest
 
+from spendloom.errors import MissingInput, ValidationFailed
+from spendloom.models import training
 from spendloom.plans import profiles, sql, suggestions
 from spendloom.sources.store import TableStore
 from tests.support import by_key, line, run_sql, write_inputs
@@ -47,6 +51,12 @@ def test_quantile_estimates_are_real_values_near_their_rank(spark, data_dir):
         assert first - slack <= count * percentile / 100 <= last + slack
 
 
+def test_a_huge_amount_is_estimated_to_the_cent(spark, tmp_path):
+    data = write_inputs(tmp_path, po_lines=[line("1-1", value="1234567890123456.78")])
+    estimates = by_key(profiles.approx_value_quantiles(spark, data), "percentile", "value_estimate")
+    assert set(estimates.values()) == {Decimal("1234567890123456.78")}
+
+
 def test_every_busy_line_and_no_quiet_one_is_reported(spark, data_dir):
     estimates = profiles.approx_busiest_lines(spark, data_dir)
     for table in ("gr_postings", "ir_postings"):
@@ -64,7 +74,7 @@ def report(spark, output, name):
     return TableStore(spark, output).current().reports[f"models/{name}"]
 
 
-def test_categories_are_learned_and_the_saved_model_agrees(spark, medium_dir, tmp_path):
+def test_categories_are_learned(spark, medium_dir, tmp_path):
     predicted = suggestions.predict_nis_line(spark, medium_dir, tmp_path)
     untrained = f"""
         SELECT po_line_id, nullif(nis_line, '') AS label FROM ({sql.statement("kept_lines")})
@@ -78,25 +88,90 @@ def test_categories_are_learned_and_the_saved_model_agrees(spark, medium_dir, tm
     assert figures["accuracy"] == pytest.approx(sum(hits) / len(hits))
     assert figures["accuracy"] >= figures["baseline_accuracy"] + 0.3
 
-    rescored = suggestions.score_lines(spark, medium_dir, tmp_path, "nis_line")
-    assert guesses.items() <= by_key(rescored, "po_line_id", "predicted").items()
+
+def split_by_date(data_dir, labels):
+    """The labels to train on, and the role and label of every other kept line."""
+    rows = run_sql(
+        data_dir,
+        f"""SELECT po_line_id, label,
+                   label NOT NULL AND po_creation_date < DATE '2025-07-01' AS early
+            FROM ({labels})""",
+    ).to_pylist()
+    roles = {
+        row["po_line_id"]: ("unlabelled" if row["label"] is None else "test", row["label"])
+        for row in rows
+        if not row["early"]
+    }
+    return [row["label"] for row in rows if row["early"]], roles
 
 
 def test_spend_types_are_learned(spark, medium_dir, tmp_path):
+    trained, roles = split_by_date(
+        medium_dir,
+        f"""SELECT po_line_id, po_creation_date,
+                   if(requires_confirmation, NULL, spend_type) AS label
+            FROM ({sql.statement("kept_lines")})
+            LEFT JOIN ({sql.statement("mapping_detail")}) USING (po_line_id)""",
+    )
     suggested = suggestions.suggest_spend_type(spark, medium_dir, tmp_path)
+    assert by_key(suggested, "po_line_id", "row_role", "actual_spend_type") == roles
     assert all(0 <= value <= 1 for value in by_key(suggested, "po_line_id", "confidence").values())
-    figures = report(spark, tmp_path, "spend_type")
-    assert figures["accuracy"] >= figures["baseline_accuracy"] + 0.2
+
+    guesses = by_key(suggested, "po_line_id", "suggested_spend_type")
+    truth = {key: label for key, (role, label) in roles.items() if role == "test"}
+    accuracy = mean(guesses[key] == label for key, label in truth.items())
+    assert accuracy >= list(truth.values()).count(mode(trained)) / len(truth) + 0.2
+    assert report(spark, tmp_path, "spend_type")["accuracy"] == pytest.approx(accuracy)
 
 
 def test_lead_times_are_learned(spark, medium_dir, tmp_path):
-    predicted = suggestions.predict_receipt_lead_time(spark, medium_dir, tmp_path)
-    assert all(
-        0 <= days < 3650 for days in by_key(predicted, "po_line_id", "predicted_days").values()
+    trained, roles = split_by_date(
+        medium_dir,
+        f"""SELECT po_line_id, po_creation_date,
+                   min(posting_date) FILTER (quantity > 0) - po_creation_date AS days,
+                   if(days >= 0, days, NULL) AS label
+            FROM ({sql.statement("kept_lines")}) LEFT JOIN gr_postings USING (po_line_id)
+            WHERE po_creation_date NOT NULL GROUP BY 1, 2""",
     )
+    predicted = suggestions.predict_receipt_lead_time(spark, medium_dir, tmp_path)
+    assert by_key(predicted, "po_line_id", "row_role", "actual_days") == roles
+
+    guesses, usual = by_key(predicted, "po_line_id", "predicted_days"), median(trained)
+    truth = {key: days for key, (role, days) in roles.items() if role == "test"}
+    error = mean(abs(guesses[key] - days) for key, days in truth.items())
     figures = report(spark, tmp_path, "lead_time")
-    assert figures["mean_absolute_error"] <= 0.75 * figures["baseline_error"]
-    assert figures["mean_absolute_error"] < figures["promised_date_error"]
+    assert all(0 <= days < 3650 for days in guesses.values())
+    assert error <= 0.75 * mean(abs(usual - days) for days in truth.values())
+    assert pytest.approx(error) == figures["mean_absolute_error"] < figures["promised_date_error"]
+
+
+def test_saved_models_score_any_export_as_they_did_before(spark, small_dir, tmp_path):
+    store, columns = tmp_path / "store", ("predicted_nis_line", "confidence", "predicted_days")
+    few = run_sql(small_dir, "FROM po_lines ORDER BY po_creation_date DESC LIMIT 80").to_pylist()
+    later = write_inputs(tmp_path / "later", po_lines=few)
+    with pytest.raises(MissingInput, match="models/nis_line"):
+        suggestions.score_export(spark, later, store)
+
+    jobs = ("predict_nis_line", "suggest_spend_type", "predict_receipt_lead_time")
+    trained = [getattr(suggestions, job)(spark, small_dir, store) for job in jobs]
+    scores = suggestions.score_export(spark, later, store)
+    for result, column in zip(trained, columns, strict=True):
+        before, after = by_key(result, "po_line_id", column), by_key(scores, "po_line_id", column)
+        shared = before.keys() & after.keys()
+        assert len(shared) > 40 and all(before[key] == after[key] for key in shared)
+
+
+def test_every_token_counts_even_when_the_weights_run_out(spark, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_WEIGHTS", 8)
+    examples = spark.range(100).selectExpr("array(string(id)) AS tokens", "id AS actual")
+    hasher, _ = training.train_duration_model(examples, 100).stages
+    assert all(row.features.numNonzeros() == 1 for row in hasher.transform(examples).collect())
+
+
+def test_free_text_is_refused_as_a_label(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(suggestions, "MAX_LABELS", 2)
+    with pytest.raises(ValidationFailed, match="too many"):
+        suggestions.predict_nis_line(spark, small_dir)
 
 
 @pytest.mark.parametrize("labels", [[], ["Fuel"], ["Fuel", "Fuel", "Rent"]], ids=len)
