@@ -13,8 +13,8 @@ from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
 from spendloom.rules import BusinessRules
 from spendloom.schemas import PREPARED
 from spendloom.sources.files import Files
-from spendloom.sources.store import Snapshot, Transaction
-from spendloom.sources.tables import read_rules, read_table, table_path
+from spendloom.sources.store import Snapshot, TableStore, Transaction
+from spendloom.sources.tables import find_table, read_rules, read_table
 
 # The stored tables that start out as a dump among the inputs, with the name of that dump.
 DUMPS = {
@@ -44,8 +44,14 @@ class Datasets:
         self._tables: dict[str, DataFrame] = {}
         self._substitutes: dict[str, DataFrame | Journal] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "Datasets":
+        """The inputs, superseded by the tables of the store in ``output_dir`` if one is given."""
+        data = cls(spark, data_dir)
+        return data.over(TableStore(spark, output_dir).current()) if output_dir else data
+
     def has(self, name: str) -> bool:
-        return name in self._tables or Files(self.spark).exists(table_path(self.data_dir, name))
+        return name in self._tables or find_table(self.spark, self.data_dir, name) is not None
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -64,14 +70,17 @@ class Datasets:
         vars(copy).update(copy._substitutes)
         return copy
 
-    def over(self, snapshot: Snapshot) -> "Datasets":
-        """A copy in which the tables of a store supersede the dumps that they started from."""
+    def reading(self, **tables: DataFrame) -> "Datasets":
+        """A copy in which the named input tables are the given ones."""
         copy = self.using()
-        for stored, dump in DUMPS.items():
-            if snapshot.has(stored):
-                copy._tables[dump] = snapshot.read(stored)
+        copy._tables |= tables
         return copy
 
+    def over(self, snapshot: Snapshot) -> "Datasets":
+        """A copy in which the tables of a store supersede the dumps that they started from."""
+        stored = {dump: snapshot.read(name) for name, dump in DUMPS.items() if snapshot.has(name)}
+        return self.reading(**stored)
+
     def seed(self, tx: Transaction, *tables: str) -> None:
         """Start the tables that the store lacks from their dumps, if there are any."""
         for table in tables:
@@ -86,7 +95,7 @@ class Datasets:
     def lookups(self) -> DataFrame:
         """The lookup table, marked for broadcast if its files are small."""
         rows = self.table("code_lookups")
-        size = Files(self.spark).size(table_path(self.data_dir, "code_lookups"))
+        size = Files(self.spark).size(find_table(self.spark, self.data_dir, "code_lookups"))
         return F.broadcast(rows) if size <= MAX_BROADCAST_FILE_BYTES else rows
 
     # Order lines

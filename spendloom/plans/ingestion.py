@@ -1,37 +1,51 @@
 """Jobs that land raw CSV and XLSX exports as typed tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom import __version__
-from spendloom.session import run_together
+from spendloom.session import materialize, run_together
 from spendloom.sources import incremental
 from spendloom.sources.csv_files import read_csv
-from spendloom.sources.exports import EXPORTS, as_input_table, read_export, read_lookups
-from spendloom.sources.headers import ORIGIN, Layout
+from spendloom.sources.exports import EXPORTS, Export, as_input_table, read_export, read_lookups
+from spendloom.sources.headers import ORIGIN, UNREADABLE, Layout, count_unreadable
 from spendloom.sources.store import TableStore
-from spendloom.sources.tables import table_path
 from spendloom.sources.workbooks import read_workbooks
 
 
-def land_exports(spark: SparkSession, raw_dir: str, lookups_file: str, data_dir: str) -> list[str]:
-    """Turn a folder of raw exports into the input tables that all other jobs read.
-
-    Give each delivery a new ``data_dir``: tables that exist are not overwritten. Every export is
-    looked for before anything is written. Returns the names of the tables.
+def land_exports(
+    spark: SparkSession,
+    raw_dir: str,
+    data_dir: str,
+    lookups_file: str | None = None,
+    strict: bool = False,
+    exports: Sequence[Export] = EXPORTS,
+) -> dict:
+    """Turn a folder of raw exports into the input tables that other jobs read from ``data_dir``.
+
+    Every export is found and read before anything is written, and all tables then replace their
+    earlier selves together. Returns the files chosen and skipped, and the unreadable cells of each
+    column, any of which stops a ``strict`` run.
     """
-    exports: dict[str, list[DataFrame]] = {}
-    for export in EXPORTS:
-        exports.setdefault(export.table, []).append(read_export(spark, raw_dir, export))
-    lookups = read_lookups(spark, lookups_file)
 
-    def land(table: str) -> str:
-        rows = as_input_table(table, exports[table]) if table in exports else lookups
-        rows.write.parquet(table_path(data_dir, table))
-        return table
+    def read(table: str) -> tuple[DataFrame, dict]:
+        kinds = {e.name: read_export(spark, raw_dir, e) for e in exports if e.table == table}
+        rows = as_input_table(table, [delivered.rows for delivered in kinds.values()])
+        files = {name: {"chosen": d.chosen, "skipped": d.skipped} for name, d in kinds.items()}
+        return rows, {"files": files, UNREADABLE: count_unreadable(table, rows, strict)}
 
-    return run_together(spark, *(partial(land, table) for table in (*exports, "code_lookups")))
+    tables = list(dict.fromkeys(export.table for export in exports))
+    reads = (partial(read, table) for table in tables)
+    results = dict(zip(tables, run_together(spark, *reads), strict=True))
+    landed = {table: rows.drop(UNREADABLE) for table, (rows, _) in results.items()}
+    if lookups_file:
+        landed["code_lookups"] = materialize(read_lookups(spark, lookups_file))
+    with TableStore(spark, data_dir).transaction() as tx:
+        run_together(spark, *(partial(tx.write, f"landed/{t}", rows) for t, rows in landed.items()))
+        tx.report("landing", {table: report for table, (_, report) in results.items()})
+    return tx.reports["landing"]
 
 
 def land_csv(
@@ -65,4 +79,6 @@ def land_changed_csv(
 
 def _land(rows: DataFrame, table: str, output_dir: str | None) -> DataFrame:
     with TableStore(rows.sparkSession, output_dir).transaction() as tx:
-        return tx.write(f"landed/{table}", rows.drop(*ORIGIN))
+        landed = tx.write(f"landed/{table}", rows.drop(*ORIGIN))
+        tx.report(f"unreadable/{table}", count_unreadable(table, landed, strict=False))
+    return landed.drop(UNREADABLE)

@@ -205,8 +205,16 @@ INPUTS = {
         expires_at=TIME,
         created_at=TIME,
     ),
+    "amortisation_terms": record(
+        source_seq=LONG, mapping_id=TEXT, start_date=DATE, period_months=INT
+    ),
 }
 
+# What users ask to have done with their rules. The new values belong to the action ``edit``.
+RULE_ACTIONS = record(
+    rule_id=TEXT, rule_action=TEXT, new_cost_breakdown_id=TEXT, new_expires_at=TIME
+)
+
 # Input columns that may be absent; they read as null. Every other column is required.
 OPTIONAL_COLUMNS = {
     "po_lines": {"sub_business_line", "part_number", "description", "order_unit", "wbs_number"},

@@ -17,7 +17,7 @@ from spendloom.functions.text import empty_as_null, first_match, reads_as, strip
 from spendloom.operators.columns import require_columns, union_all
 from spendloom.schemas import TEXT, record
 from spendloom.sources.files import Files
-from spendloom.sources.headers import Layout, list_files, literal_path
+from spendloom.sources.headers import UNREADABLE, Layout, list_files, literal_path, with_types
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _ORIGIN = (
@@ -26,6 +26,8 @@ _ORIGIN = (
     "_metadata.file_block_start AS source_offset",
     "monotonically_increasing_id() AS source_row",
 )
+# Spark notices a record with too few or too many cells only if it splits all of them.
+_DAMAGE_CHECK = {"columnNameOfCorruptRecord": "_damaged", "columnPruning": False}
 
 # What an empty field of a prepared file stands for, in the columns that must have a value.
 PREPARED_DEFAULTS = {
@@ -71,21 +73,22 @@ def read_prepared(
     """Read a prepared table that people or other tools may have edited.
 
     Fields are trimmed and blank lines skipped. Empty fields are null or their default, while words
-    such as ``N/A`` are data. Rows without a ``source_seq`` are numbered in file order.
+    such as ``N/A`` are data. Rows without a ``source_seq`` are numbered in file order. A field
+    that cannot be read is null, never the default, and is named in the row's ``UNREADABLE``.
     """
     # Reservation files of other tools name the business key of a line as if it were its id.
     layout = Layout(schema, {"po_line_id": "po_line_item_id"}, optional=["source_seq"])
     cells = _read_cells(spark, pattern, layout, line_breaks=True, ignoreLeadingWhiteSpace=True)
     trimmed = cells.withColumns({n: empty_as_null(strip(n, " \t\r\n")) for n in schema.names})
-    fallbacks = {"source_seq": F.col("source_row"), **defaults}
-
-    def value(field: T.StructField) -> Column:
-        typed = _coerce(F.col(field.name), field.dataType)
-        if field.name in fallbacks:
-            typed = F.coalesce(typed, F.lit(fallbacks[field.name]).cast(field.dataType))
-        return typed.alias(field.name)
-
-    return trimmed.dropna(how="all", subset=schema.names).select(*map(value, schema))
+    filled = trimmed.dropna(how="all", subset=schema.names).withColumns(
+        {
+            name: F.coalesce(name, F.lit(fallback).cast("string"))
+            for name, fallback in {"source_seq": F.col("source_row"), **defaults}.items()
+            if name in schema.names
+        }
+    )
+    typed = with_types(filled, schema, lambda field: _coerce(F.col(field.name), field.dataType))
+    return typed.select(*schema.names, UNREADABLE)
 
 
 def _coerce(text: Column, kind: T.DataType) -> Column:
@@ -120,8 +123,9 @@ def _read_cells(
         header = next(csv.reader([line], skipinitialspace=True), [])
         schema = record(**dict.fromkeys(_distinct_names(header), TEXT))
         columns = _chosen_columns(members[0], dict(zip(schema.names, header, strict=True)), layout)
-        cells = spark.read.csv(source, schema, multiLine=line_breaks, **_DIALECT, **options)
-        return cells.selectExpr(*columns, *_ORIGIN)
+        reader = spark.read.options(multiLine=line_breaks, **_DIALECT, **_DAMAGE_CHECK, **options)
+        cells = reader.csv(source, record(schema, _damaged=TEXT))
+        return cells.selectExpr(*columns, *_ORIGIN, f"nvl2(_damaged, 'record', NULL) {UNREADABLE}")
 
     return union_all(scan(line, members) for line, members in groups.items())
 

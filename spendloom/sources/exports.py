@@ -1,6 +1,7 @@
 """The raw export files as the source systems write them, and how they become the input tables."""
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,20 @@ from spendloom.schemas import (
     record,
     without,
 )
+from spendloom.session import materialize
 from spendloom.sources.csv_files import read_csv
 from spendloom.sources.files import Files
-from spendloom.sources.headers import MISSING_WORDS, ORIGIN, Layout, latest_file, literal_path
+from spendloom.sources.headers import (
+    MISSING_WORDS,
+    ORIGIN,
+    UNREADABLE,
+    Layout,
+    extract_name,
+    latest_files,
+    list_files,
+    literal_path,
+    scan_files,
+)
 from spendloom.sources.workbooks import read_workbooks
 
 
@@ -33,15 +45,25 @@ class Export:
     pattern: str
     headers: dict[str, str]
     constants: dict[str, str] = field(default_factory=dict)
-    newest_only: bool = False  # each file is a full extract that supersedes the earlier ones
+    newest_only: bool = False  # each extract is a full one, which supersedes the earlier ones
     line_breaks: bool = True  # a CSV cell may span lines
 
+    @property
+    def name(self) -> str:
+        return self.constants.get("report_level", self.table)
+
+    @property
+    def is_workbook(self) -> bool:
+        return self.pattern.endswith(".xlsx")
+
     @property
     def layout(self) -> Layout:
         schema = StructType(
             [column for column in INPUTS[self.table] if column.name in self.headers]
         )
-        return Layout(schema, self.headers, OPTIONAL_COLUMNS.get(self.table, ()), MISSING_WORDS)
+        # A workbook leaves a missing cell out, so any word in it is meant as written.
+        missing_words = () if self.is_workbook else MISSING_WORDS
+        return Layout(schema, self.headers, OPTIONAL_COLUMNS.get(self.table, ()), missing_words)
 
 
 # File names and headers of the exports. A large CSV export may come as several numbered files.
@@ -107,6 +129,7 @@ ORDER_DETAILS = Export(
         "cart_number": "ARIBA Shopping cart number",
         "cart_creator": "ARIBA shopping cart number : created by (Text)",
     },
+    newest_only=True,
 )
 _WBS_HEADERS = {
     "project_number": "Project Number",
@@ -170,6 +193,7 @@ RESERVATIONS = Export(
         "open_value": "Open Reservation Value",
         "reservation_status": "Combined SOH & PO Pegging",
     },
+    newest_only=True,
 )
 EXPORTS = (
     ORDER_LINES,
@@ -183,16 +207,31 @@ EXPORTS = (
 )
 
 
-def read_export(spark: SparkSession, raw_dir: str, export: Export) -> DataFrame:
-    """The typed rows of one kind of export, with their origin."""
+class Delivered(NamedTuple):
+    """The typed rows of one kind of export, with the files they are from and those passed over."""
+
+    rows: DataFrame
+    chosen: list[str]
+    skipped: list[str]
+
+
+def read_export(spark: SparkSession, raw_dir: str, export: Export) -> Delivered:
+    """Find the files of one kind of export, and read them with each row's origin."""
     pattern = f"{literal_path(str(raw_dir).rstrip('/'))}/{export.pattern}"
+    found, constants = sorted(list_files(spark, pattern)), dict(export.constants)
+    chosen = latest_files(spark, pattern) if export.newest_only else found
+    patterns = [literal_path(path) for path in chosen]
     if export.newest_only:
-        pattern = literal_path(latest_file(spark, pattern))
-    if export.pattern.endswith(".xlsx"):
-        rows = read_workbooks(spark, pattern, export.layout)
+        # The parts of an extract count as one file, saved when the last of them was.
+        saved = scan_files(spark, patterns).agg(F.max(F.unix_micros("modificationTime"))).first()[0]
+        constants["source_modified_at"] = F.timestamp_micros(F.lit(saved))
+    if export.is_workbook:
+        rows = read_workbooks(spark, patterns, export.layout)
     else:
-        rows = read_csv(spark, pattern, export.layout, export.line_breaks)
-    return rows.withColumns({name: F.lit(value) for name, value in export.constants.items()})
+        rows = read_csv(spark, chosen, export.layout, export.line_breaks)
+    names = [{path.rpartition("/")[2] for path in paths} for paths in (chosen, found)]
+    rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
+    return Delivered(rows, sorted(names[0]), sorted(names[1] - names[0]))
 
 
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
@@ -207,16 +246,15 @@ def as_input_table(table: str, exports: list[DataFrame]) -> DataFrame:
 
     ``first_seen`` is the Monday of the file's week, since a single extract tells no more.
     """
-    schema = INPUTS[table]
-    origin = StructType([exports[0].schema[name] for name in ORIGIN])
-    stacked = record(without(schema, "source_seq"), origin)
-    rows = union_all(conform(export, stacked) for export in exports).withColumns(
+    schema = without(INPUTS[table], "source_seq")
+    origin = StructType([exports[0].schema[name] for name in (*ORIGIN, UNREADABLE)])
+    # Parsed once here, since sorting reads its input twice.
+    rows = materialize(union_all(conform(export, record(schema, origin)) for export in exports))
+    numbered = with_position(rows, ["source_file", "source_offset", "source_row"], "source_seq")
+    return numbered.withColumns(
         {
-            "file_name": F.substring_index("source_file", "/", -1),
+            "file_name": F.substring_index(extract_name("source_file"), "/", -1),
             "file_modified_at": F.col("source_modified_at"),
             "first_seen": F.trunc(utc_date("source_modified_at"), "week"),
         }
-    )
-    if "source_seq" in schema.names:
-        rows = with_position(rows, ["source_file", "source_offset", "source_row"], "source_seq")
-    return conform(rows, schema)
+    ).select("source_seq", *schema.names, UNREADABLE)

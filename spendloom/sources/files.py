@@ -44,6 +44,11 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, path: str, text: str) -> None:
+        system, location = self._locate(path)
+        with closing(system.create(location)) as stream:
+            stream.write(text.encode())
+
     def write_new(self, path: str, text: str) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""
         system, location = self._locate(path)

@@ -1,16 +1,20 @@
 """What CSV files and workbooks have in common: finding files and columns, and typing cells."""
 
+import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from fnmatch import translate
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from spendloom.errors import MissingInput
+from spendloom.errors import MissingInput, ValidationFailed
+
+log = logging.getLogger(__name__)
 
 # Cells that spreadsheet tools write for a missing value.
 MISSING_WORDS = (
@@ -36,6 +40,11 @@ MISSING_WORDS = (
 
 # Where a row came from. The two last columns order the rows of a file.
 ORIGIN = ("source_file", "source_modified_at", "source_offset", "source_row")
+# The columns of a row that could not be read, between commas, and ``record`` if it is cut off.
+UNREADABLE = "unreadable"
+
+# A large extract may come as several files, such as ``report.part-001.xlsx``.
+_PART = r"\.part-[0-9]+(?=\.[^/]*\z)"
 
 
 @dataclass(frozen=True)
@@ -58,22 +67,44 @@ class Layout:
     def typed(self, cells: DataFrame) -> DataFrame:
         """Text cells in their declared types. Empty, missing and unreadable values are null."""
         missing = ", ".join(repr(word) for word in ("", *self.missing_words))
+        texts = {
+            name: F.expr(f"if({name} IN ({missing}), NULL, {name})") for name in self.schema.names
+        }
 
-        def value(column: StructField) -> str:
-            text = f"if({column.name} IN ({missing}), NULL, {column.name})"
+        def value(column: StructField) -> Column:
+            text = F.col(column.name)
             if isinstance(column.dataType, IntegralType):
-                text = rf"regexp_replace({text}, r'\.0+\z', '')"
-            if not isinstance(column.dataType, StringType):
-                text = f"try_cast({text} AS {column.dataType.simpleString()})"
-            return f"{text} AS {column.name}"
+                text = F.regexp_replace(text, r"\.0+\z", "")
+            return text.try_cast(column.dataType)
+
+        return with_types(cells.withColumns(texts), self.schema, value)
+
 
-        return cells.selectExpr(*map(value, self.schema), *ORIGIN)
+def with_types(
+    cells: DataFrame, schema: StructType, value: Callable[[StructField], Column]
+) -> DataFrame:
+    """Replace each text cell by its ``value``, and add to ``UNREADABLE`` those that had none."""
+    values = {field.name: value(field) for field in schema if field.dataType != StringType()}
+    lost = [F.when((F.trim(name) != "") & typed.isNull(), name) for name, typed in values.items()]
+    unreadable = F.concat_ws(",", UNREADABLE, *lost)
+    return cells.withColumns({**values, UNREADABLE: unreadable})
+
+
+def count_unreadable(name: str, rows: DataFrame, strict: bool) -> dict[str, int]:
+    """How many cells of each column could not be read. Any of them stops a ``strict`` job."""
+    damaged = rows.where(F.col(UNREADABLE) != "").select(F.explode(F.split(UNREADABLE, ",")))
+    if counts := dict(sorted(damaged.groupBy("col").count().collect())):
+        if strict:
+            raise ValidationFailed(f"{name} has unreadable cells: {counts}")
+        log.warning("%s has unreadable cells, which are read as null: %s", name, counts)
+    return counts
 
 
 def scan_files(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     """The ``path``, ``modificationTime``, ``length`` and ``content`` of the matching files.
 
-    A file is opened only if its content is selected. No match is an error.
+    A file is opened only if its content is selected. No match is an error, and so is a file of zero
+    bytes, which Spark lists but would silently leave out of the scan.
     """
     try:
         files = spark.read.format("binaryFile").load(pattern)
@@ -81,8 +112,10 @@ def scan_files(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingInput(f"no file matches {pattern}") from error
-    if not files.inputFiles():
+    if not (listed := len(files.inputFiles())):
         raise MissingInput(f"no file matches {pattern}")
+    if emptied := listed - files.count():
+        raise ValidationFailed(f"{emptied} of the files that match {pattern} are empty")
     return files
 
 
@@ -90,12 +123,19 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return [unquote(uri) for uri in scan_files(spark, pattern).inputFiles()]
 
 
-def latest_file(spark: SparkSession, pattern: str) -> str:
-    """The newest matching file; of several saved at the same moment, the last by name."""
-    newest = scan_files(spark, pattern).selectExpr("max_by(path, struct(modificationTime, path))")
-    if (path := newest.first()[0]) is None:
-        raise MissingInput(f"only empty files match {pattern}")
-    return path
+def extract_name(path: Column | str) -> Column:
+    """A file's path without its part number, which all files of one extract share."""
+    return F.regexp_replace(path, _PART, "")
+
+
+def latest_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files of the newest matching extract; of several saved at once, the last by name."""
+    extracts = (
+        scan_files(spark, pattern)
+        .groupBy(extract_name("path").alias("name"))
+        .agg(F.expr("max(modificationTime) AS saved"), F.expr("collect_list(path) AS paths"))
+    )
+    return sorted(extracts.orderBy(F.desc("saved"), F.desc("name")).first().paths)
 
 
 def literal_path(path: str) -> str:

@@ -2,7 +2,7 @@
 
 Parquet folders cannot be merged in place, and overwriting one leaves it broken if the job stops
 half way. So Spark writes each result to a folder of its own, and a small commit file, written
-last, names the folders that are current. Nothing is ever modified or removed. A table can consist
+last, names the folders that are current. No result is ever modified or removed. A table can consist
 of several named parts, so that appending rows or reloading one snapshot rewrites nothing else.
 
 One job at a time may write to a store; a second one fails when it commits.
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 
 WHOLE = "whole"
 
+# One part of a table, several, or with None all of them.
+Parts = str | set[str] | None
+
 
 @dataclass
 class Commit:
@@ -58,10 +61,10 @@ class Snapshot:
     def reports(self) -> dict[str, Any]:
         return self.commit.reports
 
-    def has(self, table: str, part: str | None = None) -> bool:
+    def has(self, table: str, part: Parts = None) -> bool:
         return bool(self.folders(table, part))
 
-    def folders(self, table: str, part: str | None = None) -> list[str]:
+    def folders(self, table: str, part: Parts = None) -> list[str]:
         """Where a table, or one part of it, lies."""
         return [f"{self.root}/{folder}" for folder in _chosen(self.commit.tables, table, part)]
 
@@ -71,8 +74,8 @@ class Snapshot:
             raise MissingInput(f"the store has no export {name}")
         return f"{self.root}/{self.commit.exports[name]}"
 
-    def read(self, table: str, part: str | None = None) -> DataFrame:
-        """A table or one part of it. A declared table that was never written is empty."""
+    def read(self, table: str, part: Parts = None) -> DataFrame:
+        """A table or parts of it. A declared table that was never written is empty."""
         if table in STORED:
             schema = STORED[table]
         elif table in self.commit.schemas:
@@ -95,10 +98,10 @@ class Transaction(Snapshot):
         self.dry_run = dry_run
         self._unwritten: dict[str, dict[str, DataFrame]] = {}
 
-    def has(self, table: str, part: str | None = None) -> bool:
+    def has(self, table: str, part: Parts = None) -> bool:
         return super().has(table, part) or bool(_chosen(self._unwritten, table, part))
 
-    def read(self, table: str, part: str | None = None) -> DataFrame:
+    def read(self, table: str, part: Parts = None) -> DataFrame:
         sources = _chosen(self._unwritten, table, part)
         if not sources or self.folders(table, part):
             sources.append(super().read(table, part))
@@ -118,6 +121,15 @@ class Transaction(Snapshot):
         self._put(self.commit.tables, table, part, folder)
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
+    def write_parts(self, table: str, rows: DataFrame, column: str) -> None:
+        """Add or replace the part for each value of ``column``, in one pass over the rows."""
+        self.commit.schemas[table] = rows.drop(column).schema.json()
+        folder = self._new_folder(table)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.root}/{folder}")
+        for path in Files(self.spark).matches(f"{self.root}/{folder}/{column}=*"):
+            part = path.rpartition("=")[2]
+            self._put(self.commit.tables, table, part, f"{folder}/{column}={part}")
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching those it has."""
         return self.write(table, rows, part=uuid.uuid4().hex)
@@ -184,6 +196,7 @@ class TableStore:
         """Publish everything written in the block when it ends, or nothing if it fails."""
         commit = self._last_commit()
         commit.number += 1
+        earlier_exports = dict(commit.exports)
         transaction = Transaction(self.spark, self.root, commit, dry_run)
         yield transaction
         if dry_run:
@@ -192,6 +205,9 @@ class TableStore:
         text = json.dumps(asdict(commit), indent=1, default=str)
         if not self._files.write_new(f"{self.root}/_commits/{commit.number:012d}.json", text):
             raise ConcurrentCommit(f"{self.root} was changed by another job; run this one again")
+        # For tools that do not read commits, a file of fixed name says where each export now is.
+        for name, folder in commit.exports.items() - earlier_exports.items():
+            self._files.write_text(f"{self.root}/{name}/_CURRENT", folder.rpartition("/")[2])
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier commits name. Removing them is left to the operator."""
@@ -200,10 +216,18 @@ class TableStore:
         unused = set().union(*named).difference(*named[-1:])
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
+    def uncommitted_folders(self) -> list[str]:
+        """The folders that no commit names: those of jobs that stopped, or that still run."""
+        written = self._files.matches(f"{self.root}/{{*,*/*}}/{'[0-9]' * 8}-*")
+        current = (f"{self.root}/{folder}" for folder in self._last_commit().folders())
+        named = {*current, *self.superseded_folders()}
+        return sorted(set(written) - named - {folder.rpartition("/")[0] for folder in named})
+
     def _last_commit(self) -> Commit:
         paths = self._files.matches(self._commit_pattern, last=1)
         return Commit(**json.loads(self._files.read_text(paths[0]))) if paths else Commit()
 
 
-def _chosen(tables: dict[str, dict], table: str, part: str | None) -> list:
-    return [content for name, content in tables.get(table, {}).items() if part in (None, name)]
+def _chosen(tables: dict[str, dict], table: str, part: Parts) -> list:
+    wanted = {part} if isinstance(part, str) else part
+    return [item for name, item in tables.get(table, {}).items() if part is None or name in wanted]

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The input tables: Parquet files or folders named ``<table>.parquet``, or landed exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,31 @@ from spendloom.operators.columns import require_columns
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import INPUTS, OPTIONAL_COLUMNS
 from spendloom.sources.files import Files
+from spendloom.sources.store import TableStore
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where an input table lies: in its own file or folder, or else where it was last landed."""
+    path = table_path(data_dir, name)
+    if Files(spark).exists(path):
+        return path
+    return next(iter(TableStore(spark, data_dir).current().folders(f"landed/{name}")), None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema.
 
     Spark reads a declared column that the files lack as nulls. That is wanted only for the
     optional ones, so a missing table or required column is an error.
     """
-    path, schema, files = table_path(data_dir, name), INPUTS[name], Files(spark)
-    if not files.exists(path):
-        raise MissingInput(f"input table {name} not found at {path}")
-    if (present := files.parquet_columns(path)) is not None:
+    path, schema = find_table(spark, data_dir, name), INPUTS[name]
+    if path is None:
+        raise MissingInput(f"input table {name} not found at {table_path(data_dir, name)}")
+    if (present := Files(spark).parquet_columns(path)) is not None:
         require_columns(name, present, schema.names, OPTIONAL_COLUMNS.get(name, ()))
     return spark.read.schema(schema).parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources import sheet_cells
-from spendloom.sources.headers import Layout, scan_files
+from spendloom.sources.headers import UNREADABLE, Layout, scan_files
 
 _ROWS_PER_BATCH = 10_000
 
@@ -18,7 +18,7 @@ _ROWS_PER_BATCH = 10_000
 cloudpickle.register_pickle_by_value(sheet_cells)
 
 
-def read_workbooks(spark: SparkSession, pattern: str, layout: Layout) -> DataFrame:
+def read_workbooks(spark: SparkSession, pattern: str | list[str], layout: Layout) -> DataFrame:
     """The typed columns of ``layout`` and each row's origin, from every workbook's first sheet.
 
     The first row is the header. A workbook that lacks a required column fails the job.
@@ -51,4 +51,5 @@ def read_workbooks(spark: SparkSession, pattern: str, layout: Layout) -> DataFra
     schema = "".join(f"{name} string, " for name in patterns)
     schema += "source_file string, source_modified_at timestamp, source_row bigint"
     files = scan_files(spark, pattern).select("path", "modificationTime", "content")
-    return layout.typed(files.mapInArrow(decode, schema).withColumn("source_offset", F.lit(0)))
+    constants = {"source_offset": F.lit(0).cast("long"), UNREADABLE: F.lit(None).cast("string")}
+    return layout.typed(files.mapInArrow(decode, schema).withColumns(constants))

@@ -311,4 +311,12 @@ def awkward_tables(seed):
         "cost_breakdown": cost_breakdown,
         "po_mappings": po_mappings,
         "pr_pre_mappings": pr_pre_mappings,
+        "amortisation_terms": [
+            {
+                "mapping_id": rng.choice(po_mappings)["mapping_id"],
+                "start_date": one_of(date(2025, 1, 31), date(2027, 5, 1)),
+                "period_months": one_of(1, 7, 120, 121, 0, -12),
+            }
+            for _ in range(120)
+        ],
     }

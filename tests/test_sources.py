@@ -9,11 +9,11 @@ from itertools import product
 import pytest
 from pyspark.errors import PythonException
 
-from spendloom.errors import MissingInput
+from spendloom.errors import MissingInput, ValidationFailed
 from spendloom.schemas import DATE, FLAG, INT, LONG, QUANTITY, TEXT, record
 from spendloom.sources import exports, incremental
 from spendloom.sources.csv_files import read_csv, read_prepared, write_csv
-from spendloom.sources.headers import MISSING_WORDS, Layout, latest_file
+from spendloom.sources.headers import MISSING_WORDS, Layout, count_unreadable, latest_files
 from spendloom.sources.store import TableStore
 from spendloom.sources.workbooks import read_workbooks
 from tests.support import by_key, frame
@@ -75,6 +75,29 @@ def test_a_prepared_file_is_trimmed_typed_and_defaulted(spark, tmp_path):
     }
 
 
+def test_unreadable_cells_are_counted_and_never_defaulted(spark, tmp_path):
+    schema = record(id=INT, quantity=QUANTITY, posting_date=DATE)
+    # Damaged on purpose: a thousands separator, a foreign date format and a cut-off record.
+    (tmp_path / "a.csv").write_text('id,quantity,posting_date\n1,"1,234.50",03/01/2026\n2,,\n3,7\n')
+    prepared = read_prepared(spark, str(tmp_path), schema)
+    assert by_key(prepared, "id", "quantity") == {1: None, 2: 0, 3: 7}
+    for rows in (prepared, read_csv(spark, str(tmp_path), Layout(schema), line_breaks=False)):
+        assert count_unreadable("a", rows, False) == {"posting_date": 1, "quantity": 1, "record": 1}
+        with pytest.raises(ValidationFailed, match="quantity"):
+            count_unreadable("a", rows, strict=True)
+
+
+def test_only_the_newest_details_report_is_read(spark, tmp_path):
+    header = text_row(*exports.ORDER_DETAILS.headers.values())
+    for month, modified in (("February", 1000), ("March", 2000)):
+        path = tmp_path / f"po details report {month}.xlsx"
+        write_workbook(path, [header, text_row(7, 1, month)])
+        os.utime(path, (modified, modified))
+    delivered = exports.read_export(spark, tmp_path, exports.ORDER_DETAILS)
+    assert by_key(delivered.rows, "po_number", "requisition_number") == {"7": "March"}
+    assert delivered.skipped == ["po details report February.xlsx"]
+
+
 def test_a_prepared_file_of_another_tool_is_numbered(spark, tmp_path):
     (tmp_path / "a.csv").write_text("po_line_item_id\n7-2\n7-1\n")
     rows = read_prepared(spark, str(tmp_path), record(source_seq=LONG, po_line_id=TEXT))
@@ -113,11 +136,12 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
     assert notes == dict(enumerate([*expected, "2025-01-02 12:00:00", "12.5", "1904-01-02"]))
 
 
-def test_the_latest_file_is_the_newest_then_the_last_by_name(spark, tmp_path):
-    for name, modified in (("a", 2000), ("b", 2000), ("c", 1000)):
+def test_the_latest_extract_is_the_newest_then_the_last_by_name(spark, tmp_path):
+    for name, modified in (("a.x", 2000), ("b.part-1.x", 500), ("b.part-2.x", 2000), ("c.x", 1000)):
         (tmp_path / name).write_text("x")
         os.utime(tmp_path / name, (modified, modified))
-    assert latest_file(spark, str(tmp_path)).endswith("/b")
+    names = [path.rpartition("/")[2] for path in latest_files(spark, str(tmp_path))]
+    assert names == ["b.part-1.x", "b.part-2.x"]
 
 
 def test_rows_are_numbered_in_file_order_when_tasks_share_a_file(spark, tmp_path):
@@ -127,7 +151,7 @@ def test_rows_are_numbered_in_file_order_when_tasks_share_a_file(spark, tmp_path
     for part, numbers in enumerate((range(1, 301), range(301, 401))):
         records = "".join(f"1-1,2025-01-02 00:00:00.000,{number}\n" for number in numbers)
         (tmp_path / f"gr table {part}.csv").write_text(f"{header}\n{records}")
-    rows = exports.read_export(session, tmp_path, exports.RECEIPTS)
+    rows = exports.read_export(session, tmp_path, exports.RECEIPTS).rows
     table = exports.as_input_table("gr_postings", [rows])
     assert by_key(table, "source_seq", "quantity") == {number: number for number in range(1, 401)}
 
@@ -161,6 +185,11 @@ class TestIncrementalLanding:
         assert self.land() == 1
         assert self.landed() == [3, 7, 8]
 
+    def test_a_file_cut_to_nothing_is_refused(self):
+        (self.folder / "week 2.csv").write_text("")
+        with pytest.raises(ValidationFailed, match="empty"):
+            self.land()
+
     def test_a_large_file_is_replaced_too(self, skewed_spark):
         self.store = TableStore(skewed_spark, self.store.root)
         for numbers in (range(100, 150), range(1000, 1040)):

@@ -50,6 +50,23 @@ def test_a_failed_transaction_changes_no_table(spark, store):
     assert numbers(store) == [0, 1, 2]
     with pytest.raises(MissingInput):
         store.read("others")
+    assert store.uncommitted_folders() == tx.folders("numbers") + tx.folders("others")
+
+
+def test_a_fixed_file_names_the_current_export(spark, store, tmp_path):
+    for rows in (5, 2):
+        with store.transaction() as tx:
+            tx.export_csv("numbers", spark.range(rows))
+    current = tmp_path / "csv/numbers" / (tmp_path / "csv/numbers/_CURRENT").read_text()
+    assert spark.read.csv(str(current), header=True).count() == 2
+
+
+def test_several_parts_are_replaced_in_one_pass(spark, store):
+    for values in (spark.range(10, 14), spark.range(20, 21)):
+        with store.transaction() as tx:
+            tx.write_parts("numbers", values.selectExpr("id", "id % 2 AS parity"), "parity")
+    assert numbers(store) == [0, 1, 2, 11, 13, 20]
+    assert store.uncommitted_folders() == []
 
 
 def test_replacing_a_part_leaves_the_others(spark, store):
