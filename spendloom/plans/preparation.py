@@ -113,14 +113,14 @@ def build_po_line_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Prepare the order lines with their requisitions, balances and status."""
-    return _run(stages.prepare_line_items, Datasets(spark, data_dir), output_dir, strict=strict)
+    return _build("po_line_items", Datasets(spark, data_dir), output_dir, strict)
 
 
 def build_po_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Prepare the cost ledger as transactions with stable ids."""
-    return _run(stages.prepare_transactions, Datasets(spark, data_dir), output_dir, strict=strict)
+    return _build("po_transactions", Datasets(spark, data_dir), output_dir, strict)
 
 
 def build_grir_exposures(
@@ -132,21 +132,21 @@ def build_grir_exposures(
 ) -> DataFrame:
     """Prepare the aged snapshot of what is invoiced but not received."""
     data = Datasets(spark, data_dir, snapshot_date=snapshot_date)
-    return _run(stages.prepare_exposures, data, output_dir, strict=strict)
+    return _build("grir_exposures", data, output_dir, strict)
 
 
 def build_wbs_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Prepare the WBS master, with one row per number."""
-    return _run(stages.prepare_wbs_details, Datasets(spark, data_dir), output_dir, strict=strict)
+    return _build("wbs_details", Datasets(spark, data_dir), output_dir, strict)
 
 
 def build_reservations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Prepare the open reservations, linked to their order lines and assets."""
-    return _run(stages.prepare_reservations, Datasets(spark, data_dir), output_dir, strict=strict)
+    return _build("reservations", Datasets(spark, data_dir), output_dir, strict)
 
 
 def export_sorted_lines(
@@ -183,6 +183,10 @@ def _export_sorted(
     return numbered.select("export_position", *rows.columns)
 
 
+def _build(table: str, data: Datasets, output_dir: str | None, strict: bool) -> DataFrame:
+    return stages.prepare_tables(data, TableStore(data.spark, output_dir), [table], strict)[table]
+
+
 def _run(step: Callable, data: Datasets, output_dir: str | None, **options: bool) -> DataFrame:
     with TableStore(data.spark, output_dir).transaction() as tx:
         return step(data, tx, **options)

@@ -7,6 +7,7 @@ A step works on any ``Datasets``. Run alone, it derives its inputs on the fly; r
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ log = logging.getLogger(__name__)
 STAGES = ("clean", "transform", "prepare")
 
 
+class _Draft(NamedTuple):
+    """The rows of a load-ready table, and the check of its data contract."""
+
+    rows: DataFrame
+    check: Callable[[DataFrame], DataFrame]
+
+
 def run_stages(
     data: Datasets, store: TableStore, last_stage: str = "prepare", strict: bool = False
 ) -> dict[str, DataFrame]:
@@ -76,7 +84,7 @@ def run_stages(
         cost_totals=ledger.cost_totals(transformed["cost_ledger"].where("NOT is_closed")),
         exposures=transformed["grir_exposures"],
     )
-    return run(data, **{name: partial(step, strict=strict) for name, step in PREPARE_STEPS.items()})
+    return prepare_tables(data, store, PREPARED, strict)
 
 
 def clean_lines(data: Datasets, tx: Transaction) -> DataFrame:
@@ -136,41 +144,64 @@ def recognise_cost(data: Datasets, tx: Transaction) -> DataFrame:
     return written
 
 
-def prepare_line_items(data: Datasets, tx: Transaction, strict: bool = False) -> DataFrame:
-    return _publish(tx, "po_line_items", data.line_items, checks.check_line_items, strict)
-
-
-def prepare_transactions(data: Datasets, tx: Transaction, strict: bool = False) -> DataFrame:
-    return _publish(tx, "po_transactions", data.transactions, checks.check_transactions, strict)
-
-
-def prepare_exposures(data: Datasets, tx: Transaction, strict: bool = False) -> DataFrame:
-    check = partial(checks.check_exposures, business=data.rules)
-    return _publish(tx, "grir_exposures", data.exposures, check, strict)
+def prepare_tables(
+    data: Datasets, store: TableStore, tables: Iterable[str], strict: bool = False
+) -> dict[str, DataFrame]:
+    """Validate load-ready tables, and write them as Parquet and as CSV in one commit.
 
+    The rows are computed once. In strict mode that is into scratch tables, all of which are checked
+    first: a broken rule in any of them then leaves the store with nothing new but the reports.
+    """
+    drafts = {table: _draft(data, table, strict) for table in tables}
 
-def prepare_wbs_details(data: Datasets, tx: Transaction, strict: bool = False) -> DataFrame:
-    if strict and data.wbs_mentions.where(F.col("wbs_source") == PROJECT).isEmpty():
-        raise ValidationFailed("the project report has no row with a WBS number")
-    losses = checks.check_wbs_losses(data.table("wbs_reports"), data.wbs_mentions)
+    def for_each(action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        results = run_together(data.spark, *(partial(action, table) for table in drafts))
+        return dict(zip(drafts, results, strict=True))
 
-    def check(details: DataFrame) -> DataFrame:
-        return losses.union(checks.check_wbs_details(details))
+    def validate(tx: Transaction, table: str, rows: DataFrame) -> DataFrame:
+        tx.report(f"prepared/{table}", records(drafts[table].check(rows)))
+        return rows
 
-    return _publish(tx, "wbs_details", data.wbs_details, check, strict)
+    def publish(tx: Transaction, table: str, rows: DataFrame) -> DataFrame:
+        written = tx.write(f"prepared/{table}", rows)
+        prepared = written.selectExpr(*PREPARED[table].names)
+        unchecked = [] if strict else [partial(validate, tx, table, written)]
+        run_together(tx.spark, partial(tx.export_csv, table, prepared), *unchecked)
+        return prepared
 
+    def enforce(tx: Transaction) -> None:
+        for table in drafts:
+            checks.enforce(table, tx.reports[f"prepared/{table}"], strict)
 
-def prepare_reservations(data: Datasets, tx: Transaction, strict: bool = False) -> DataFrame:
-    return _publish(tx, "reservations", data.reservations, checks.check_reservations, strict)
+    rows = {table: draft.rows for table, draft in drafts.items()}
+    if strict:
+        with store.transaction() as checking:
+            rows = for_each(lambda table: validate(checking, table, materialize(rows[table])))
+        enforce(checking)
+    with store.transaction() as writing:
+        prepared = for_each(lambda table: publish(writing, table, rows[table]))
+    enforce(writing)
+    return prepared
 
 
-PREPARE_STEPS = {
-    "po_line_items": prepare_line_items,
-    "po_transactions": prepare_transactions,
-    "grir_exposures": prepare_exposures,
-    "wbs_details": prepare_wbs_details,
-    "reservations": prepare_reservations,
-}
+def _draft(data: Datasets, table: str, strict: bool) -> _Draft:
+    match table:
+        case "po_line_items":
+            return _Draft(data.line_items, checks.check_line_items)
+        case "po_transactions":
+            return _Draft(data.transactions, checks.check_transactions)
+        case "grir_exposures":
+            return _Draft(data.exposures, partial(checks.check_exposures, business=data.rules))
+        case "reservations":
+            return _Draft(data.reservations, checks.check_reservations)
+        case "wbs_details":
+            if strict and data.wbs_mentions.where(F.col("wbs_source") == PROJECT).isEmpty():
+                raise ValidationFailed("the project report has no row with a WBS number")
+            losses = checks.check_wbs_losses(data.table("wbs_reports"), data.wbs_mentions)
+            return _Draft(
+                data.wbs_details, lambda rows: losses.union(checks.check_wbs_details(rows))
+            )
+    raise ValueError(f"table must be one of {', '.join(PREPARED)}, not {table!r}")
 
 
 def _clean_postings(
@@ -197,29 +228,3 @@ def _write_kept(
     written = tx.write(table, kept.selectExpr(*columns))
     tx.report(table, seen.get)
     return written
-
-
-def _publish(
-    tx: Transaction,
-    table: str,
-    rows: DataFrame,
-    check: Callable[[DataFrame], DataFrame],
-    strict: bool,
-) -> DataFrame:
-    """Validate a prepared table and write it as Parquet and as CSV.
-
-    The rows are computed once. In strict mode that is into a scratch table, so that a broken rule
-    stops the step before anything reaches the store.
-    """
-    name = f"prepared/{table}"
-    computed = materialize(rows) if strict else tx.write(name, rows)
-    prepared = computed.selectExpr(*PREPARED[table].names)
-    validate, export = partial(records, check(computed)), partial(tx.export_csv, table, prepared)
-    if strict:
-        checks.enforce(table, report := validate(), strict)
-        run_together(tx.spark, partial(tx.write, name, computed), export)
-    else:
-        report, _ = run_together(tx.spark, validate, export)
-        checks.enforce(table, report, strict)
-    tx.report(name, report)
-    return prepared

@@ -92,7 +92,18 @@ def test_a_run_can_end_after_an_earlier_stage(spark, tmp_path):
 def test_strict_mode_publishes_nothing_that_breaks_a_rule(spark, tmp_path, job, tables, complaint):
     with pytest.raises(ValidationFailed, match=complaint):
         job(spark, write_inputs(tmp_path / "in", **tables), tmp_path / "out", strict=True)
-    assert TableStore(spark, tmp_path / "out").current().commit.number == 0
+    commit = TableStore(spark, tmp_path / "out").current().commit
+    assert not commit.tables and not commit.exports
+
+
+def test_one_broken_table_stops_all_five_but_their_reports_are_kept(spark, tmp_path):
+    report = {"report_level": "Project", "wbs_cell": "J.31.000001"}
+    data = write_inputs(tmp_path / "in", po_lines=[line("1-1", None)], wbs_reports=[report])
+    with pytest.raises(ValidationFailed, match="ordered_qty_filled"):
+        preparation.prepare_all_tables(spark, data, tmp_path / "out", strict=True)
+    assert not (tmp_path / "out/prepared").exists() and not (tmp_path / "out/csv").exists()
+    reports = TableStore(spark, tmp_path / "out").current().reports
+    assert all(f"prepared/{table}" in reports for table in PREPARED)
 
 
 def test_strict_mode_passes_sound_data(spark, tmp_path):
