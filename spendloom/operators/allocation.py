@@ -6,7 +6,7 @@ budget line. Matching turns a fitting line into a mapping that a user still has
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.identifiers import stable_uuid
@@ -88,10 +88,12 @@ def match_rules(candidates: DataFrame, rules: DataFrame, hot: HotKeys | None = N
 
 
 def pending_mappings(matches: DataFrame, now: datetime) -> DataFrame:
-    """A mapping of the full line value for each match, awaiting confirmation."""
-    return matches.withColumns(
-        {"mapping_id": stable_uuid("po_mappings", "po_line_item_id"), "created_at": F.lit(now)}
-    ).selectExpr(
+    """A mapping of the full line value for each match, awaiting confirmation.
+
+    A line that is matched again after a rejection gets a new id, to which no old decision refers.
+    """
+    mapping_id = stable_uuid("po_mappings", "po_line_item_id", F.unix_micros(F.lit(now)))
+    return matches.withColumns({"mapping_id": mapping_id, "created_at": F.lit(now)}).selectExpr(
         "mapping_id",
         "po_line_item_id",
         "po_line_id",
@@ -118,7 +120,7 @@ def after_matching(
     counted = ["rule_id", "requires_confirmation"]
     mappings = earlier_mappings.select(counted).union(new_mappings.select(counted))
     overdue = F.expr("rule_status = 'active'") & (F.col("expires_at") < now)
-    return _recounted(rules, mappings, gains).withColumns(
+    return recounted(rules, mappings, gains).withColumns(
         {
             "matched_count": F.expr("coalesce(matched_count, 0)"),
             "rule_status": F.when(overdue, "expired").otherwise(F.col("rule_status")),
@@ -171,7 +173,7 @@ def rules_after_decisions(rules: DataFrame, judged: DataFrame, mappings: DataFra
         .agg(F.expr("any(decision.close_rule) AS is_closing"))
     )
     return (
-        _recounted(rules, mappings, touched)
+        recounted(rules, mappings, touched)
         .withColumn("rule_status", F.expr("if(is_closing, 'closed', rule_status)"))
         .drop("is_closing")
     )
@@ -281,12 +283,18 @@ def new_rules(admitted: DataFrame, now: datetime) -> DataFrame:
     return conform(rules, STORED["pr_pre_mappings"])
 
 
-def _recounted(rules: DataFrame, mappings: DataFrame, touched: DataFrame) -> DataFrame:
-    """Join ``touched`` (one row per rule) to the rules and refresh the counters of those rules."""
-    counts = mappings.groupBy("rule_id").agg(
+def mapping_counts(mappings: DataFrame, *more: Column) -> DataFrame:
+    """Each rule's ``pending`` and ``confirmed`` mappings, and any ``more`` aggregates of them."""
+    return mappings.groupBy("rule_id").agg(
         F.expr("count_if(requires_confirmation) AS pending"),
         F.expr("count_if(NOT requires_confirmation) AS confirmed"),
+        *more,
     )
+
+
+def recounted(rules: DataFrame, mappings: DataFrame, touched: DataFrame) -> DataFrame:
+    """Join ``touched`` (one row per rule) to the rules and refresh the counters of those rules."""
+    counts = mapping_counts(mappings)
     fresh = touched.join(counts, "rule_id", "left").fillna(0, ["pending", "confirmed"])
     return (
         rules.join(fresh, "rule_id", "left")

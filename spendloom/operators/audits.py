@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import utc_date
-from spendloom.operators import orders
+from spendloom.operators import merge, orders
 from spendloom.operators.checks import any_null, not_among
 from spendloom.operators.columns import union_all
 from spendloom.rules import DEFAULT_RULES, BusinessRules
@@ -228,3 +228,51 @@ def staleness(lines: DataFrame, stored_lines: DataFrame, as_of: date) -> DataFra
         for name, rows in gaps.items()
     ]
     return union_all([since_load, *counts])
+
+
+def after_load(
+    store: Mapping[str, DataFrame],
+    exported_lines: DataFrame,
+    as_of: date,
+    rules: BusinessRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Ten checks of a store's tables, with the rows that each looked at and those it flagged."""
+    closed, open_ = (F.col("is_active") & (orders.is_closed(rules) == is_) for is_ in (True, False))
+    settled = "cost_impact_pct = 1 AND open_po_value = 0 AND cost_impact_value = po_value_usd"
+    lines = store["po_line_items"].withColumns({"closed": closed, "open": open_})
+    waiting = store["po_mappings"].where("requires_confirmation").groupBy("rule_id").count()
+    numbers = store["wbs_details"].groupBy("wbs_number").count()
+
+    def counted(rows: DataFrame, weight: str = "1", **checks: tuple[str, str]) -> DataFrame:
+        rows_where = f"coalesce(sum({weight}) FILTER (WHERE ({{}}) AND ({{}})), 0)".format
+        figures = (
+            f"'{name}', {rows_where(scope, 'true')}, {rows_where(scope, flagged)}"
+            for name, (scope, flagged) in checks.items()
+        )
+        report = f"stack({len(checks)}, {', '.join(figures)})"
+        return rows.selectExpr(f"{report} AS (check_name, checked_rows, flagged_rows)")
+
+    is_stale = f"datediff(DATE '{as_of}', snapshot_date) > {STALE_AFTER_DAYS}"
+    return union_all(
+        [
+            counted(
+                lines,
+                negative_cost=("is_active", "cost_impact_value < 0"),
+                negative_open_value=("is_active", "open_po_value < 0"),
+                closed_unsettled=("closed", f"({settled}) IS NOT TRUE"),
+                open_without_share=("open", "(cost_impact_pct BETWEEN 0 AND 1) IS NOT TRUE"),
+                never_validated=("true", "wbs_validated IS NULL"),
+            ),
+            counted(
+                merge.load_actions(store["po_line_items"], exported_lines),
+                reload_changes=("action != 'insert'", "action NOT IN ('same', 'stay_inactive')"),
+            ),
+            counted(store["grir_exposures"], stale_snapshot=("true", is_stale)),
+            counted(numbers, "count", wbs_repeated=("true", "count > 1")),
+            counted(store["po_mappings"], awaiting_confirmation=("true", "requires_confirmation")),
+            counted(
+                store["pr_pre_mappings"].join(waiting, "rule_id", "left"),
+                rule_in_inbox=("true", "count > 0"),
+            ),
+        ]
+    )

@@ -23,12 +23,11 @@ def min_rows(table: str, batch: DataFrame) -> DataFrame:
     return _verdict(counts, table, "min_rows", "observed >= baseline")
 
 
-def min_rows_each(table: str, batches: DataFrame, batch_columns: list[str]) -> DataFrame:
-    """``min_rows`` for several batches at once: the smallest of them decides."""
-    counts = (
-        batches.groupBy(batch_columns)
-        .count()
-        .selectExpr("coalesce(min(count), 0) AS observed", f"{MIN_ROWS[table]}L AS baseline")
+def min_rows_each(table: str, rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """``min_rows`` for the listed ``batches`` of some rows: the smallest decides, be it empty."""
+    sizes = rows.groupBy(batches.columns).count()
+    counts = batches.join(sizes, batches.columns, "left").selectExpr(
+        "coalesce(min(coalesce(count, 0)), 0) AS observed", f"{MIN_ROWS[table]}L AS baseline"
     )
     return _verdict(counts, table, "min_rows", "observed >= baseline")
 

@@ -124,8 +124,8 @@ def orphans(facts: DataFrame, stored_lines: DataFrame, amount: str) -> DataFrame
     )
 
 
-def preview_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """How many lines, of what value, a load would insert, change, reactivate or deactivate."""
+def load_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``action`` of a load on each line, and the line's value ``before`` and ``after``."""
     same = " AND ".join(f"stored.{name} <=> batch.{name}" for name in COMPARED_COLUMNS)
     action = f"""
         CASE WHEN in_batch IS NULL THEN if(stored.is_active, 'deactivate', 'stay_inactive')
@@ -134,9 +134,13 @@ def preview_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
              WHEN {same} THEN 'same'
              ELSE 'change' END"""
     incoming = zero_filled(batch, "ordered_qty", "po_value_usd")
-    lines = _paired(stored, incoming, ["po_line_id"], "full").selectExpr(
+    return _paired(stored, incoming, ["po_line_id"], "full").selectExpr(
         f"{action} AS action", "stored.po_value_usd AS before", "batch.po_value_usd AS after"
     )
+
+
+def preview_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """How many lines, of what value, a load would insert, change, reactivate or deactivate."""
     rows = [
         (
             name,
@@ -147,7 +151,7 @@ def preview_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
         for name in LOAD_ACTIONS
     ]
     names = ("load_action", "line_count", "value_before", "value_in_batch")
-    return lines.select(as_rows(names, rows))
+    return load_actions(stored, batch).select(as_rows(names, rows))
 
 
 def field_differences(

@@ -74,9 +74,8 @@ def load_line_items(
     table = "po_line_items"
     require_columns(table, batch.columns, PREPARED[table].names)
     stored = tx.read(table)
-    rules = [Rule("keys_filled", any_empty("po_line_id", "po_number"))]
     verdicts = [guards.min_rows(table, batch), guards.deactivation(stored, batch)]
-    report = _vet(table, batch, ("po_line_id",), rules, verdicts, options)
+    report = vet(table, batch, verdicts, options)
 
     written = tx.write(table, merge.merge_lines(stored, batch, now))
     counts = written.selectExpr(
@@ -97,12 +96,8 @@ def load_transactions(
     require_columns(table, batch.columns, PREPARED[table].names)
     stored = tx.read(table)
     skipped = _set_aside_orphans(tx, table, batch, stored_lines, "cost_impact_amount")
-    rules = [
-        Rule("keys_filled", any_empty("transaction_id", "po_line_id")),
-        Rule("type_valid", not_among("transaction_type", POSTING_TYPES)),
-    ]
     shrink = guards.shrink(table, stored, batch, skipped["orphan_rows"])
-    report = _vet(table, batch, key, rules, [guards.min_rows(table, batch), shrink], options)
+    report = vet(table, batch, [guards.min_rows(table, batch), shrink], options)
 
     resolved = merge.under_stored_ids(batch, stored_lines, key)
     incoming = merge.stamped(merge.zero_filled(resolved, *merge.TRANSACTION_MEASURES), now)
@@ -124,11 +119,7 @@ def load_exposures(
     days = [row.snapshot_date for row in batch.select("snapshot_date").distinct().collect()]
     if not days:
         raise EmptyBatch(f"the batch of {table} is empty")
-    rules = [
-        Rule("required_filled", f"{any_empty('po_line_id')} OR {any_null('grir_qty')}"),
-        Rule("bucket_valid", not_among("time_bucket", business.bucket_labels)),
-    ]
-    report = _vet(table, batch, ("po_line_id", "snapshot_date"), rules, [], options)
+    report = vet(table, batch, [], options, business)
 
     resolved = merge.under_stored_ids(batch, stored_lines)
     incoming = merge.stamped(merge.zero_filled(resolved, "grir_value"), now)
@@ -155,11 +146,7 @@ def load_wbs_details(
     require_columns(table, batch.columns, PREPARED[table].names)
     if isinstance(batch.schema["sub_business_lines"].dataType, StringType):
         batch = batch.withColumn("sub_business_lines", codes_from_text("sub_business_lines"))
-    rules = [
-        Rule("number_filled", any_empty("wbs_number")),
-        Rule("source_valid", not_among("wbs_source", WBS_SOURCES)),
-    ]
-    report = _vet(table, batch, key, rules, [guards.min_rows(table, batch)], options)
+    report = vet(table, batch, [guards.min_rows(table, batch)], options)
 
     tx.write(table, merge.upsert(tx.read(table), merge.stamped(batch, now), key))
     tx.report(f"load/{table}", report)
@@ -170,24 +157,26 @@ def load_reservations(
 ) -> None:
     """Upsert one prepared workbook on the reservation line id, as of ``now``."""
     workbook = batch.withColumns({"file_modified_at": F.lit(now), "file_name": F.lit("")})
-    load_reservation_workbooks(tx, workbook, options)
+    load_reservation_workbooks(tx, workbook, workbook, options)
 
 
 def load_reservation_workbooks(
-    tx: Transaction, workbooks: DataFrame, options: LoadOptions = CAUTIOUS
+    tx: Transaction, workbooks: DataFrame, raw: DataFrame, options: LoadOptions = CAUTIOUS
 ) -> None:
     """Upsert any number of prepared workbooks, oldest first, each as of its modification time.
 
     They are folded into one batch, so the stored table is rewritten once however many there are.
-    Rows that cannot be keyed are kept in ``set_aside/reservations`` with the reason.
+    Rows that cannot be keyed are kept in ``set_aside/reservations`` with the reason. The ``raw``
+    rows tell which workbooks there are, so that one without a usable row still meets the guard.
     """
     table, key = "reservations", "reservation_line_id"
     require_columns(table, workbooks.columns, [*PREPARED[table].names, *reservations.WORKBOOK])
     judged = reservations.with_rejection(workbooks, reservations.WORKBOOK)
     rejected = judged.where("rejection IS NOT NULL")
+    delivered = raw.select(reservations.WORKBOOK).distinct()
     verdicts, reasons = run_together(
         tx.spark,
-        partial(records, guards.min_rows_each(table, workbooks, reservations.WORKBOOK)),
+        partial(records, guards.min_rows_each(table, workbooks, delivered)),
         lambda: dict(rejected.groupBy("rejection").count().collect()),
     )
     if reasons and options.strict:
@@ -217,15 +206,15 @@ def enforce_guards(verdicts: list[dict], options: LoadOptions) -> None:
         log.warning("%s; the load is forced", finding.format(**verdict))
 
 
-def _vet(
+def vet(
     table: str,
     batch: DataFrame,
-    key: tuple[str, ...],
-    rules: list[Rule],
     verdicts: list[DataFrame],
     options: LoadOptions,
+    business: BusinessRules = DEFAULT_RULES,
 ) -> dict:
-    """Stop unless the batch may be loaded, and return the findings."""
+    """Stop unless the batch meets its table's rules and the guards' verdicts. Returns both."""
+    key, rules = _requirements(business)[table]
     findings, outcomes = run_together(
         batch.sparkSession,
         partial(records, checks.evaluate(batch, rules, UniqueKey(_KEY_RULE, key))),
@@ -237,6 +226,37 @@ def _vet(
     return {"rules": findings, "guards": outcomes}
 
 
+def _requirements(business: BusinessRules) -> dict[str, tuple[tuple[str, ...], list[Rule]]]:
+    """Each table's key, and the rules that its batches must meet. Reservations are set aside."""
+    return {
+        "po_line_items": (
+            ("po_line_id",),
+            [Rule("keys_filled", any_empty("po_line_id", "po_number"))],
+        ),
+        "po_transactions": (
+            ("transaction_id",),
+            [
+                Rule("keys_filled", any_empty("transaction_id", "po_line_id")),
+                Rule("type_valid", not_among("transaction_type", POSTING_TYPES)),
+            ],
+        ),
+        "grir_exposures": (
+            ("po_line_id", "snapshot_date"),
+            [
+                Rule("required_filled", f"{any_empty('po_line_id')} OR {any_null('grir_qty')}"),
+                Rule("bucket_valid", not_among("time_bucket", business.bucket_labels)),
+            ],
+        ),
+        "wbs_details": (
+            ("wbs_number",),
+            [
+                Rule("number_filled", any_empty("wbs_number")),
+                Rule("source_valid", not_among("wbs_source", WBS_SOURCES)),
+            ],
+        ),
+    }
+
+
 def _set_aside_orphans(
     tx: Transaction, table: str, batch: DataFrame, stored_lines: DataFrame, amount: str
 ) -> dict:

@@ -19,13 +19,14 @@ from spendloom.errors import EmptyBatch
 from spendloom.operators import exposure, guards, ledger, merge, reservations
 from spendloom.operators.columns import union_all
 from spendloom.plans import loaders
-from spendloom.plans.datasets import DUMPS, Datasets
+from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY, PREVIOUS_RUN_TIME, RUN_TIME
 from spendloom.plans.loaders import LoadOptions
-from spendloom.plans.mappings import match_stored_lines
+from spendloom.plans.mappings import match_stored_lines, take_delivery
 from spendloom.schemas import PREPARED
 from spendloom.session import materialize, run_together
 from spendloom.sources.csv_files import read_prepared
+from spendloom.sources.headers import count_unreadable
 from spendloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -62,17 +63,20 @@ def load_prepared(
 ) -> dict:
     """Load one table from the store's prepared copy or from prepared CSV files, and report.
 
-    A load of lines is followed by matching them to the pre-mapping rules.
+    Cells that cannot be read stop the load as a broken rule does. A load of lines is followed by
+    matching them to the pre-mapping rules.
     """
     data = Datasets(spark, data_dir)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
-        data.seed(tx, *DUMPS)
+        data.seed(tx, "po_line_items")
         if csv_pattern:
             batch = materialize(read_prepared(spark, csv_pattern, PREPARED[table]))
+            tx.report(f"unreadable/{table}", count_unreadable(table, batch, strict or not force))
         else:
             batch = tx.read(f"prepared/{table}")
         loaders.load_table(tx, table, batch, now, LoadOptions(force, strict), data.rules)
         if table == "po_line_items":
+            take_delivery(tx, data)
             match_stored_lines(tx, now)
     return tx.reports[f"load/{table}"]
 
@@ -89,7 +93,7 @@ def load_po_line_items(
     data = Datasets(spark, data_dir)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
         data.seed(tx, "po_line_items")
-        loaders.load_line_items(tx, data.line_items, now, LoadOptions(force))
+        loaders.load_line_items(tx, materialize(data.line_items), now, LoadOptions(force))
     return tx.read("po_line_items").selectExpr(
         "po_line_id",
         "po_line_item_id",
@@ -110,10 +114,12 @@ def load_po_transactions(
     run_times: Sequence[datetime] = RUN_TIMES,
     force: bool = True,
     dry_run: bool = False,
+    as_of: date = EXPORT_DAY,
 ) -> DataFrame:
     """Upsert the transactions of successive runs, so that late postings restate earlier rows."""
     data, store = Datasets(spark, data_dir), TableStore(spark, output_dir)
-    batches = _replayed(data, [now.date() for now in run_times], lambda past: past.transactions)
+    days = [now.date() for now in run_times]
+    batches = _replayed(data, days, as_of, lambda past: past.transactions)
     with store.transaction(dry_run) as tx:
         lines = data.over(tx).table("stored_lines")
         for batch, now in zip(batches, run_times, strict=True):
@@ -128,10 +134,12 @@ def load_grir_exposures(
     loads: Sequence[SnapshotLoad] = SNAPSHOT_LOADS,
     force: bool = True,
     dry_run: bool = False,
+    as_of: date = EXPORT_DAY,
 ) -> DataFrame:
     """Build the history of exposure snapshots. An empty snapshot is refused and changes nothing."""
     data, days = Datasets(spark, data_dir), sorted({load.seen_by for load in loads})
-    exposed = dict(zip(days, _replayed(data, days, lambda past: past.exposures), strict=True))
+    replayed = _replayed(data, days, as_of, lambda past: past.exposures)
+    exposed = dict(zip(days, replayed, strict=True))
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
         lines = data.over(tx).table("stored_lines")
         for load in loads:
@@ -150,10 +158,11 @@ def load_wbs_details(
     run_times: Sequence[datetime] = RUN_TIMES,
     force: bool = True,
     dry_run: bool = False,
+    as_of: date = EXPORT_DAY,
 ) -> DataFrame:
     """Upsert the WBS master of successive runs, keeping each number's creation time."""
     days = [now.date() for now in run_times]
-    batches = _replayed(Datasets(spark, data_dir), days, lambda past: past.wbs_details)
+    batches = _replayed(Datasets(spark, data_dir), days, as_of, lambda past: past.wbs_details)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
         for batch, now in zip(batches, run_times, strict=True):
             loaders.load_wbs_details(tx, batch, now, LoadOptions(force))
@@ -170,23 +179,27 @@ def load_reservations(
 ) -> DataFrame:
     """Upsert every reservations workbook in turn, keeping reservations that later ones drop."""
     data = Datasets(spark, data_dir)
-    workbooks = reservations.prepare(reservations.clean(data.table("reservations"), data.rules))
+    raw = data.table("reservations")
+    workbooks = materialize(reservations.prepare(reservations.clean(raw, data.rules)))
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
-        loaders.load_reservation_workbooks(tx, materialize(workbooks), LoadOptions(force, strict))
+        loaders.load_reservation_workbooks(tx, workbooks, raw, LoadOptions(force, strict))
     return tx.read("reservations")
 
 
-def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dry_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview what loading the lines would insert, change, reactivate and deactivate."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     return merge.preview_lines(data.table("stored_lines"), data.kept_lines)
 
 
 def load_guard_verdicts(
-    spark: SparkSession, data_dir: str, last_load: date = PREVIOUS_RUN_TIME.date()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_load: date = PREVIOUS_RUN_TIME.date(),
 ) -> DataFrame:
     """Evaluate every guard against the current exports, without loading anything."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     stored_lines = data.table("stored_lines")
     batches = {
         "po_line_items": data.kept_lines,
@@ -207,30 +220,32 @@ def load_guard_verdicts(
     )
 
 
-def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the lines whose transactions a load would skip for lack of an active stored line."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     return merge.orphans(data.ledger, data.table("stored_lines"), "cost_impact_amount")
 
 
-def line_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_value_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each field in which a freshly cleaned line differs from the stored one."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     return merge.field_differences(
         data.table("stored_lines"), data.kept_lines, "po_line_id", merge.COMPARED_COLUMNS
     )
 
 
 def _replayed(
-    data: Datasets, days: Sequence[date], dataset: Callable[[Datasets], DataFrame]
+    data: Datasets, days: Sequence[date], as_of: date, dataset: Callable[[Datasets], DataFrame]
 ) -> list[DataFrame]:
     """A dataset as it stood on each of the days, computed side by side.
 
-    The last day is the present one and sees every row, whatever its ``first_seen`` claims.
+    The exports are those of ``as_of``, so that day sees every row, whatever ``first_seen`` claims.
     """
 
     def as_of(day: date) -> DataFrame:
-        seen_by = day if day < max(days) else None
+        seen_by = day if day < as_of else None
         return materialize(dataset(Datasets(data.spark, data.data_dir, seen_by=seen_by)))
 
     return run_together(data.spark, *(partial(as_of, day) for day in days))

@@ -1,6 +1,7 @@
 """Jobs around pre-mapping rules: admitting them, matching lines, and users' confirmations.
 
 They work on the tables of the store in ``output_dir``, and on the dumps where it has none yet.
+Every job that writes first takes over what users have added, edited or decided in the dumps since.
 """
 
 from datetime import date, datetime
@@ -8,22 +9,54 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators import allocation, orders, wbs
+from spendloom.operators import allocation, deliveries, orders, rule_actions, wbs
+from spendloom.operators.columns import conform, empty_table
 from spendloom.operators.skew import HotKeys
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
+from spendloom.schemas import INPUTS, RULE_ACTIONS
 from spendloom.session import materialize, run_together
 from spendloom.sources.store import TableStore, Transaction
 
+MAPPINGS, RULES = "po_mappings", "pr_pre_mappings"
+DECISION_LOG, ACTION_LOG = "decision_log", "rule_action_log"
+
+# The key of each table that users edit, and the columns that a delivery cannot change.
+_DELIVERED = {MAPPINGS: ("mapping_id", ()), RULES: ("rule_id", deliveries.RULE_STATE)}
+
+
+def take_delivery(tx: Transaction, data: Datasets) -> Datasets:
+    """Bring the dumps of mappings and rules into the store, and return ``data`` over the result.
+
+    The first dump starts its table. Of a later one, the new and edited rows are merged in: a user's
+    mapping replaces an automatic match of its line, and a known rule keeps its stored status.
+    """
+    changes = {}
+    for table, (key, protected) in _DELIVERED.items():
+        if not data.has(table):
+            continue
+        dump, copy = data.table(table), f"delivered/{table}"
+        previous = tx.read(copy) if tx.has(copy) else empty_table(tx.spark, INPUTS[table])
+        if tx.has(table):
+            rows = materialize(
+                deliveries.changed_rows(tx.read(table), previous, dump, key, protected)
+            )
+            if not rows.isEmpty():
+                changes[table] = rows
+        tx.seed(table, dump)
+        tx.write(copy, previous.join(dump, key, "left_anti").unionByName(dump))
+    if changes:
+        _merge_changes(tx, *(changes.get(t, tx.read(t).limit(0)) for t in (MAPPINGS, RULES)))
+    return data.over(tx)
+
 
 def match_pre_mappings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Map the unmapped lines that an active rule fits; returns the mappings added."""
     with TableStore(spark, output_dir).transaction() as tx:
-        data = Datasets(spark, data_dir).over(tx)
+        data = take_delivery(tx, Datasets(spark, data_dir))
         added = materialize(_new_mappings(data, now))
-        data.seed(tx, "po_mappings")
         tx.append("po_mappings", added)
     return added.drop("mapping_id", "po_line_item_id", "is_amortised", "created_at")
 
@@ -33,8 +66,7 @@ def pre_mapping_upkeep(
 ) -> DataFrame:
     """Match, recount the rules that gained lines and expire overdue ones; returns every rule."""
     with TableStore(spark, output_dir).transaction() as tx:
-        data = Datasets(spark, data_dir).over(tx)
-        data.seed(tx, "po_mappings", "pr_pre_mappings")
+        data = take_delivery(tx, Datasets(spark, data_dir))
         rules = _store_matches(tx, _new_mappings(data, now), now)
     return rules.select(
         "rule_id", "rule_status", "matched_count", "pending_confirmation_count", "confirmed_count"
@@ -55,13 +87,12 @@ def admit_pre_mappings(
 ) -> DataFrame:
     """Vet users' requests for new rules and store the acceptable ones; returns every verdict."""
     with TableStore(spark, output_dir).transaction() as tx:
-        data = Datasets(spark, data_dir).over(tx)
+        data = take_delivery(tx, Datasets(spark, data_dir))
         rules = data.table("pr_pre_mappings")
         screened = allocation.screen_requests(
             data.table("projects"), data.table("cost_breakdown"), rules, _candidates(data)
         )
         verdicts = allocation.admit_requests(materialize(screened), now)
-        data.seed(tx, "pr_pre_mappings")
         tx.append("pr_pre_mappings", allocation.new_rules(verdicts, now))
     return verdicts
 
@@ -69,9 +100,12 @@ def admit_pre_mappings(
 def apply_confirmations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Apply users' confirm, change and reject decisions; returns the mappings that remain."""
+    """Apply users' confirm, change and reject decisions; returns the mappings that remain.
+
+    Each decision is entered once in ``decision_log``, with its outcome.
+    """
     with TableStore(spark, output_dir).transaction() as tx:
-        data = Datasets(spark, data_dir).over(tx)
+        data = take_delivery(tx, Datasets(spark, data_dir))
         judged = materialize(
             allocation.judge_decisions(data.table("po_mappings"), data.table("cost_breakdown"))
         )
@@ -81,6 +115,7 @@ def apply_confirmations(
             spark,
             lambda: tx.write("po_mappings", mappings),
             lambda: tx.write("pr_pre_mappings", rules),
+            lambda: _log_decisions(tx, judged, now),
         )
     return mappings.selectExpr(
         "mapping_id",
@@ -95,17 +130,68 @@ def apply_confirmations(
     )
 
 
-def confirmation_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_rule_actions(
+    actions: DataFrame, data_dir: str, output_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Cancel, close or edit rules, or confirm all their matches; returns each action's outcome.
+
+    ``actions`` has the columns of ``RULE_ACTIONS``. All are kept in ``rule_action_log``, with the
+    reason if refused. A batch that was applied before is recognised and changes nothing; add any
+    column, such as a request number, to ask for the same things anew.
+    """
+    spark = actions.sparkSession
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    batch = "{}:{}".format(*actions.agg(F.count("*"), checksum).first())
+    with TableStore(spark, output_dir).transaction() as tx:
+        if not tx.has(ACTION_LOG, batch):
+            budget_lines = take_delivery(tx, Datasets(spark, data_dir)).table("cost_breakdown")
+            asked = conform(actions, RULE_ACTIONS)
+            rules, earlier = tx.read(RULES), tx.read(MAPPINGS)
+            verdicts = rule_actions.judge_actions(asked, rules, earlier, budget_lines)
+            judged = tx.write(ACTION_LOG, verdicts.withColumn("judged_at", F.lit(now)), batch)
+            mappings = tx.write(MAPPINGS, rule_actions.mappings_after_actions(earlier, judged, now))
+            tx.write(RULES, rule_actions.rules_after_actions(rules, judged, mappings))
+    outcomes = tx.read(ACTION_LOG, batch).join(tx.read(RULES), "rule_id", "left")
+    return outcomes.selectExpr(
+        "rule_id",
+        "rule_action",
+        "if(refusal IS NULL, 'applied', 'refused') AS outcome",
+        "rule_status",
+        "cost_breakdown_id",
+        "expires_at",
+        "newly_confirmed",
+        "bigint(pending_confirmation_count)",
+        "bigint(confirmed_count)",
+        "refusal",
+    )
+
+
+def confirmation_inbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show the automatic mappings that await confirmation, per rule."""
     tables = ("po_mappings", "pr_pre_mappings", "cost_breakdown", "stored_lines")
-    return allocation.confirmation_inbox(*map(Datasets(spark, data_dir).table, tables))
+    data = Datasets.of(spark, data_dir, output_dir)
+    return allocation.confirmation_inbox(*map(data.table, tables))
+
+
+def pre_mapping_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the rules of each status, with their confirmed and their still pending matches."""
+    data = Datasets.of(spark, data_dir, output_dir)
+    return rule_actions.status_counts(data.table("pr_pre_mappings"), data.table("po_mappings"))
 
 
 def mapping_worklist(
-    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXPORT_DAY,
+    months: int = 12,
 ) -> DataFrame:
     """List the operating-spend lines of the last ``months``, newest first, to map by hand."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     is_recent = F.col("po_creation_date").between(F.add_months(F.lit(as_of), -months), as_of)
     recent = data.kept_lines.where(is_recent & ~orders.is_capex(data.rules))
     return allocation.worklist(
@@ -115,6 +201,28 @@ def mapping_worklist(
     )
 
 
+def _merge_changes(tx: Transaction, new_mappings: DataFrame, new_rules: DataFrame) -> None:
+    """Store new and edited rows, and recount the rules that thereby gain or lose a mapping."""
+    displaced = materialize(deliveries.displaced_mappings(tx.read(MAPPINGS), new_mappings))
+    standing = tx.read(MAPPINGS).join(displaced, "mapping_id", "left_anti")
+    mappings = tx.write(MAPPINGS, standing.unionByName(new_mappings))
+    rules = tx.read(RULES).join(new_rules, "rule_id", "left_anti").unionByName(new_rules)
+    touched = displaced.select("rule_id").union(new_mappings.select("rule_id")).distinct()
+    tx.write(RULES, allocation.recounted(rules, mappings, touched))
+    tx.report("delivery", {"mappings": new_mappings.count(), "rules": new_rules.count()})
+
+
+def _log_decisions(tx: Transaction, judged: DataFrame, now: datetime) -> None:
+    entries = judged.where("outcome != 'none'").select(
+        "mapping_id", "decision", "outcome", "rule_id"
+    )
+    if tx.has(DECISION_LOG):
+        # A refused decision stays on its mapping, and so is judged by every run.
+        refused = tx.read(DECISION_LOG).where("outcome = 'refused'")
+        entries = entries.join(refused, ["mapping_id", "decision", "outcome"], "left_anti")
+    tx.append(DECISION_LOG, entries.withColumn("judged_at", F.lit(now)))
+
+
 def _candidates(data: Datasets) -> DataFrame:
     lines = data.requisitioned_lines.where("pr_number IS NOT NULL")
     return allocation.unmapped_lines(lines, data.table("stored_lines"), data.table("po_mappings"))

@@ -5,14 +5,26 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.errors import EmptyBatch, LoadStopped, ValidationFailed
+from spendloom.errors import EmptyBatch, LoadStopped, MissingInput, ValidationFailed
 from spendloom.operators import guards
-from spendloom.plans import loaders, mappings, refresh, sql
+from spendloom.plans import loaders, loading, mappings, refresh, sql
 from spendloom.plans.loaders import LoadOptions
 from spendloom.plans.project_reports import MAPPING_DETAIL_VIEW, PROJECT_FINANCIALS_VIEW
-from spendloom.schemas import PREPARED
+from spendloom.schemas import PREPARED, STORED
 from spendloom.sources.store import TableStore
-from tests.support import EARLIER, NOW, TODAY, bag, by_key, frame, line, run_sql, write_inputs
+from tests.support import (
+    EARLIER,
+    NOW,
+    SIMPLE,
+    TODAY,
+    bag,
+    by_key,
+    frame,
+    line,
+    posting,
+    run_sql,
+    write_inputs,
+)
 
 FORCED = LoadOptions(force=True)
 
@@ -144,6 +156,62 @@ def test_reservations_without_a_usable_key_are_set_aside(store):
     assert reasons == {2: "repeated_id", 3: "no_number", 4: "no_line_number"}
 
 
+def test_a_workbook_with_only_a_footer_fails_the_guard(spark, tmp_path):
+    older = {"file_name": "a.xlsx", "file_modified_at": EARLIER}
+    rows = [{**older, "reservation_line_id": f"8-{number}"} for number in range(120)]
+    data = write_inputs(tmp_path, reservations=[*rows, {"file_name": "b", "file_modified_at": NOW}])
+    with pytest.raises(LoadStopped, match="0 against 100"):
+        loading.load_reservations(spark, data, force=False)
+
+
+def test_a_lone_earlier_snapshot_sees_only_what_was_exported_by_then(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        po_lines=[line("1-1", **SIMPLE)],
+        stored_lines=[{"po_line_item_id": "id", "po_line_id": "1-1", "is_active": True}],
+        ir_postings=[posting("1-1", 1, 1), posting("1-1", 2, 5, first_seen=TODAY)],
+    )
+    history = loading.load_grir_exposures(spark, data, loads=loading.SNAPSHOT_LOADS[:1])
+    assert by_key(history, "snapshot_date", "grir_qty") == {EARLIER.date(): 1}
+
+
+def test_the_checklist_reads_the_store_and_changes_nothing(spark, tmp_path, store):
+    def stored(line_id, **values):
+        return {**line(line_id), "is_active": True, "wbs_validated": False, **values}
+
+    data = write_inputs(tmp_path / "in", po_lines=[line("1-1"), line("1-2", value=7), line("1-9")])
+    with pytest.raises(MissingInput, match="po_line_items"):
+        refresh.verify_store(spark, data, store.root, TODAY)
+    tables = {
+        "po_line_items": [
+            stored("1-1", cost_impact_value=-1, open_po_value=-1, cost_impact_pct=2),
+            stored("1-2", po_receipt_status="CLOSED PO", cost_impact_pct=1, open_po_value=0),
+            stored("1-3", is_active=False, wbs_validated=None, cost_impact_value=-1),
+        ],
+        "grir_exposures": [{"snapshot_date": TODAY - timedelta(days)} for days in (7, 8)],
+        "wbs_details": [{"wbs_number": number} for number in "aab"],
+        "po_mappings": [{"rule_id": rule, "requires_confirmation": rule == "r"} for rule in "rrs"],
+        "pr_pre_mappings": [{"rule_id": "r"}, {"rule_id": "s"}],
+    }
+    with store.transaction() as tx:
+        for table, schema in STORED.items():
+            tx.write(table, frame(spark, schema, tables.get(table, [])))
+    checklist = refresh.verify_store(spark, data, store.root, TODAY)
+    assert by_key(checklist, "check_name", "checked_rows", "flagged_rows") == {
+        "negative_cost": (2, 1),
+        "negative_open_value": (2, 1),
+        "closed_unsettled": (1, 1),
+        "open_without_share": (1, 1),
+        "never_validated": (3, 1),
+        "reload_changes": (3, 1),
+        "stale_snapshot": (2, 1),
+        "wbs_repeated": (3, 2),
+        "awaiting_confirmation": (3, 2),
+        "rule_in_inbox": (2, 1),
+    }
+    assert store.current().commit.number == 1
+
+
 def test_the_weekly_run_is_all_or_nothing_and_repeatable(spark, small_dir, store, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
