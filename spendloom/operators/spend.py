@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import utc_date
 from spendloom.functions.money import or_zero, round_half_ceiling, total
 from spendloom.operators import forecasts
+from spendloom.operators.columns import keep_first
 from spendloom.operators.ordering import top_per_group
 from spendloom.operators.skew import HotKeys
 from spendloom.rules import DEFAULT_RULES, BusinessRules
@@ -31,6 +31,10 @@ DETAIL_LINE_COLUMNS = (
 )
 
 _PROJECT = "coalesce(budget_project_id, project_id)"
+_IMPACTS = ("actual_amount", "future_amount")
+
+# A longer period is taken for a typing error.
+MAX_AMORTISATION_MONTHS = 120
 
 DAYS_PER_MONTH = 30.4375
 # Where a project has neither a start date nor an order, its spending is counted from this day.
@@ -204,49 +208,70 @@ def timeline(split: DataFrame, as_of: date, months_ahead: int) -> DataFrame:
     The timeline ends ``months_ahead`` after ``as_of``; later deliveries fall in its last month.
     """
     horizon = _month_after(as_of, months_ahead)
-    month = F.least(F.trunc("expected_delivery_date", "month"), horizon).alias("month_start")
-    amounts = ("actual_amount", "future_amount")
-    months = (
-        split.where("project_id IS NOT NULL AND expected_delivery_date IS NOT NULL")
-        .groupBy("project_id", month)
-        .agg(*(total(name).alias(name) for name in amounts))
-    )
-    return _without_gaps(months, amounts, horizon)
+    return _monthly(split.withColumn("month_start", _delivery_month(horizon)), _IMPACTS, horizon)
 
 
 def amortised_timeline(
-    allocated: DataFrame, as_of: date, months_ahead: int, amortisation_months: int
+    split: DataFrame, terms: DataFrame, as_of: date, months_ahead: int, default_months: int
 ) -> DataFrame:
-    """Mapped spend per project and month, with amortised mappings spread in equal instalments.
+    """``timeline``, with both impacts of each amortised mapping spread in monthly instalments.
 
-    Spend starts in its delivery month, at most ``months_ahead`` after ``as_of``; without a delivery
-    date, in the month it was mapped. Instalments differ by at most a cent and add up exactly.
+    A mapping's last entry in ``terms`` counts. Without a start there, the instalments begin in the
+    delivery month, and without a plausible period there are ``default_months`` of them. They differ
+    by at most a cent, add up exactly, and may run past the end of the plain timeline.
     """
     horizon = _month_after(as_of, months_ahead)
-    day = F.coalesce("expected_delivery_date", utc_date("mapping_created_at"), F.lit(as_of))
-    due_by = "(mapped_amount * 100 * {} div instalments)".format
+    latest = keep_first(terms, ["mapping_id"], [-F.col("source_seq")])
+    entered_start = F.expr("if(is_amortised, trunc(start_date, 'month'), NULL)")
+    count = f"""
+        CASE WHEN is_amortised IS NOT TRUE THEN 1
+             WHEN period_months BETWEEN 1 AND {MAX_AMORTISATION_MONTHS} THEN period_months
+             ELSE {default_months} END"""
+    due_by = "({} * 100 * {} div instalments)".format
     instalments = (
-        allocated.where("project_id IS NOT NULL")
-        .select(
-            "project_id",
-            "mapped_amount",
-            "is_amortised",
-            F.least(F.trunc(day, "month"), horizon).alias("first_month"),
-            F.expr(f"if(is_amortised, {amortisation_months}, 1) AS instalments"),
-        )
-        .selectExpr("*", "explode(sequence(1, instalments)) AS n")
+        split.join(latest, "mapping_id", "left")
+        .withColumn("first_month", F.coalesce(entered_start, _delivery_month(horizon)))
+        .withColumn("instalments", F.expr(count))
+        .withColumn("n", F.expr("explode(sequence(1, instalments))"))
         .selectExpr(
             "project_id",
-            "is_amortised",
             "add_months(first_month, n - 1) AS month_start",
-            f"({due_by('n')} - {due_by('(n - 1)')}) * 0.01 AS amount",
+            *(f"({due_by(a, 'n')} - {due_by(a, '(n - 1)')}) * 0.01 AS {a}" for a in _IMPACTS),
         )
     )
-    months = instalments.groupBy("project_id", "month_start").agg(
-        total(F.expr("if(is_amortised, NULL, amount)")).alias("direct_amount"),
-        total(F.expr("if(is_amortised, amount, NULL)")).alias("amortised_amount"),
+    return _monthly(instalments, _IMPACTS, horizon)
+
+
+def burn_down(
+    allocated: DataFrame, ledger: DataFrame, budgets: DataFrame, as_of: date
+) -> DataFrame:
+    """Each project's recognised cost by posting month, and what that leaves of its budget.
+
+    A mapped line's whole recognised value counts. What its dated postings do not explain, as when a
+    line is closed early, falls in the month of the last of them, or without any in that of
+    ``as_of``.
+    """
+    taken = allocated.where("cost_breakdown_id IS NOT NULL AND cost_impact_value > 0")
+    posted = (
+        ledger.where("posting_date IS NOT NULL")
+        .groupBy("po_line_id", F.trunc("posting_date", "month").alias("month_start"))
+        .agg(F.sum("cost_impact_amount").alias("posted"))
+    )
+    line = Window.partitionBy("po_line_id", "mapping_id")
+    rest = F.col("cost_impact_value") - F.sum("posted").over(line)
+    is_last = F.col("month_start") == F.max("month_start").over(line)
+    costs = (
+        taken.join(posted, "po_line_id", "left")
+        .withColumn("month_start", F.coalesce("month_start", F.lit(as_of.replace(day=1))))
+        .withColumn("posted", F.expr("coalesce(posted, 0)"))
+        .withColumn("cost_amount", F.col("posted") + F.when(is_last, rest).otherwise(0))
+    )
+    return (
+        _monthly(costs, ("cost_amount",), horizon=F.col("month_start"))
+        .withColumnRenamed("cumulative_amount", "cumulative_cost")
+        .join(budgets.select("project_id", "total_budget"), "project_id")
+        .withColumn("remaining_budget", F.expr("total_budget - cumulative_cost"))
     )
-    return _without_gaps(months, ("direct_amount", "amortised_amount"), horizon)
 
 
 def promise_dates(split: DataFrame, count: int) -> DataFrame:
@@ -308,8 +333,18 @@ def _month_after(day: date, months: int) -> Column:
     return F.add_months(F.lit(day.replace(day=1)), months)
 
 
-def _without_gaps(months: DataFrame, amounts: tuple[str, ...], horizon: Column) -> DataFrame:
-    """Add a running total, and zero rows for a project's empty months up to the horizon."""
+def _delivery_month(horizon: Column) -> Column:
+    month = F.trunc("expected_delivery_date", "month")
+    return F.when(month > horizon, horizon).otherwise(month)
+
+
+def _monthly(entries: DataFrame, amounts: tuple[str, ...], horizon: Column) -> DataFrame:
+    """Totals per project and month with their running sum, and zero rows up to the horizon."""
+    months = (
+        entries.where("project_id IS NOT NULL AND month_start IS NOT NULL")
+        .groupBy("project_id", "month_start")
+        .agg(*(total(name).alias(name) for name in amounts))
+    )
     in_order = Window.partitionBy("project_id").orderBy("month_start")
     before_next = F.add_months(F.lead("month_start").over(in_order), -1)
     return (

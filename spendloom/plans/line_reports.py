@@ -32,16 +32,20 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_totals(orders.with_status(data.balances, data.rules))
 
 
-def line_cancellation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_cancellation_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each line's lifecycle status, overruled by the latest decided request to cancel it."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     lines = orders.with_status(data.balances, data.rules)
     return change_requests.with_cancellations(lines, data.table("stored_lines"))
 
 
-def change_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_request_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Users' requests to cancel or change active lines, by type and status."""
-    return change_requests.summary(Datasets(spark, data_dir).table("stored_lines"))
+    return change_requests.summary(Datasets.of(spark, data_dir, output_dir).table("stored_lines"))
 
 
 def business_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports on project budgets and on the spend that is mapped to them.
 
-They show the stored lines as loading the current exports would leave them.
+They show the stored lines as loading the current exports would leave them. Lines and mappings are
+those of the store in ``output_dir``, or of the dumps if none is given.
 """
 
 from datetime import date
@@ -20,10 +21,7 @@ PROJECT_FINANCIALS_VIEW = "v_project_financials"
 
 def publish_views(data: Datasets, store: Snapshot) -> None:
     """Register both views over a store's lines and mappings and the budgets in ``data``."""
-    projects, budget_lines = (
-        data.table(name) if data.has(name) else empty_table(data.spark, INPUTS[name])
-        for name in ("projects", "cost_breakdown")
-    )
+    projects, budget_lines = (_table_or_empty(data, n) for n in ("projects", "cost_breakdown"))
     mappings, lines = store.read("po_mappings"), store.read("po_line_items")
     allocated = spend.allocations(mappings, budget_lines, lines)
     financials = spend.project_financials(projects, budget_lines, allocated, data.rules)
@@ -32,9 +30,9 @@ def publish_views(data: Datasets, store: Snapshot) -> None:
     spend.financials_view(financials).createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
 
 
-def mapping_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every mapping with its budget line, project and order line; also registered as a view."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     lines = orders.with_balances(data.lines, data.cost_totals, data.rules)
     planning = map(data.table, ("po_mappings", "cost_breakdown", "projects"))
     detail = spend.mapping_detail(*planning, data.stored_lines_after(lines))
@@ -42,28 +40,36 @@ def mapping_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail
 
 
-def project_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_financials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each project's budget, commitments, actual and future impact; also registered as a view."""
-    financials = spend.financials_view(Datasets(spark, data_dir).project_financials)
+    financials = spend.financials_view(Datasets.of(spark, data_dir, output_dir).project_financials)
     financials.createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
     return financials
 
 
-def project_kpis(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+def project_kpis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
+) -> DataFrame:
     """Each project's budget variance, utilisation and monthly burn rate."""
-    return spend.project_kpis(Datasets(spark, data_dir).project_financials, as_of)
+    return spend.project_kpis(Datasets.of(spark, data_dir, output_dir).project_financials, as_of)
 
 
-def financial_control_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_control_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Budget, commitments, impact and uncommitted budget of each project's cost lines."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     projects, budget_lines = data.table("projects"), data.table("cost_breakdown")
     return spend.control_matrix(projects, budget_lines, data.split_allocations)
 
 
-def split_mapped_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_mapped_amount(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split each mapped amount into what has hit profit and loss and what still will."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     mapped = spend.with_lines(data.table("po_mappings"), data.stored_lines_after(data.balances))
     return spend.with_split(mapped, data.rules).select(
         "mapping_id", "mapped_amount", "share", "used_fallback", "actual_amount", "future_amount"
@@ -71,46 +77,65 @@ def split_mapped_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pl_timeline(
-    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, months_ahead: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXPORT_DAY,
+    months_ahead: int = 3,
 ) -> DataFrame:
     """Each project's actual and future impact by delivery month."""
-    return spend.timeline(Datasets(spark, data_dir).split_allocations, as_of, months_ahead)
+    data = Datasets.of(spark, data_dir, output_dir)
+    return spend.timeline(data.split_allocations, as_of, months_ahead)
 
 
 def amortised_spend_timeline(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     as_of: date = EXPORT_DAY,
     months_ahead: int = 3,
     amortisation_months: int = 12,
 ) -> DataFrame:
-    """Each project's mapped spend by month, with amortised mappings spread over several months."""
-    data = Datasets(spark, data_dir)
-    allocated = data.allocations_of(data.kept_lines)
-    return spend.amortised_timeline(allocated, as_of, months_ahead, amortisation_months)
+    """The profit and loss timeline, with amortised mappings spread over their entered periods."""
+    data = Datasets.of(spark, data_dir, output_dir)
+    split, terms = data.split_allocations, _table_or_empty(data, "amortisation_terms")
+    return spend.amortised_timeline(split, terms, as_of, months_ahead, amortisation_months)
+
+
+def budget_burn_down(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
+) -> DataFrame:
+    """How recognised cost uses up each project's latest budget, month by month as it was posted."""
+    data = Datasets.of(spark, data_dir, output_dir)
+    budgets = forecasts.project_budgets(data.table("projects"), data.table("cost_breakdown"))
+    return spend.burn_down(data.allocations_of(data.balances), data.ledger, budgets, as_of)
 
 
-def promise_dates(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def promise_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Each project's earliest delivery dates that still carry future spend."""
-    return spend.promise_dates(Datasets(spark, data_dir).split_allocations, count)
+    return spend.promise_dates(Datasets.of(spark, data_dir, output_dir).split_allocations, count)
 
 
-def majority_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def majority_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mapped lines per order and project, with their commonest vendor, location and category."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     return spend.majority_rollup(data.allocations_of(data.lines))
 
 
-def budget_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_hierarchy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Budgets and commitments by business line, cost line, spend type and sub-category."""
-    tables = map(Datasets(spark, data_dir).table, ("projects", "cost_breakdown", "po_mappings"))
-    return forecasts.hierarchy(*tables)
+    data = Datasets.of(spark, data_dir, output_dir)
+    return forecasts.hierarchy(*map(data.table, ("projects", "cost_breakdown", "po_mappings")))
 
 
 def latest_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and total of the latest forecast version of each project that has budget lines."""
+    """The number and total of the latest forecast version of every project."""
     data = Datasets(spark, data_dir)
-    return forecasts.latest_budgets(data.table("projects"), data.table("cost_breakdown"))
+    return forecasts.project_budgets(data.table("projects"), data.table("cost_breakdown"))
 
 
 def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +148,7 @@ def effective_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft the next forecast: the user's change, else the latest forecast, else the baseline."""
     data = Datasets(spark, data_dir)
     return forecasts.draft_next_version(data.table("projects"), data.table("cost_breakdown"))
+
+
+def _table_or_empty(data: Datasets, name: str) -> DataFrame:
+    return data.table(name) if data.has(name) else empty_table(data.spark, INPUTS[name])

@@ -1,6 +1,7 @@
 """Data quality reports: table contracts, audits across tables, dropped rows and drift."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from spendloom.functions.identifiers import compose_line_id
 from spendloom.operators import audits, checks, ledger, lookups, orders, postings, reservations, wbs
 from spendloom.operators.audits import Constraint
 from spendloom.operators.columns import union_all
+from spendloom.plans import loading
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
 from spendloom.schemas import ACTIVITY, INVOICE, RECEIPT
+from spendloom.session import materialize, run_together
+from spendloom.sources.store import TableStore
 
 
 def check_po_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +51,23 @@ def check_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_reservations(Datasets(spark, data_dir).reservations)
 
 
-def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_rule_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit the invariants between freshly built facts and the stored lines."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     lines = data.table("po_lines"), data.table("stored_lines")
     facts = ledger.ledger_postings(data.journal), data.exposures
     return audits.business_rules(*lines, *facts, data.rules)
 
 
-def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_constraint_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit the unique and foreign keys that a database would enforce on the planning tables."""
     tables = ("stored_lines", "projects", "cost_breakdown", "po_mappings", "pr_pre_mappings")
-    lines, projects, budget, mappings, rules = map(Datasets(spark, data_dir).table, tables)
+    data = Datasets.of(spark, data_dir, output_dir)
+    lines, projects, budget, mappings, rules = map(data.table, tables)
     forecasts = budget.selectExpr("explode(forecasts.version_id) AS version_id")
     versions = projects.selectExpr("explode(forecast_versions.version_id) AS version_id")
     return audits.constraints(
@@ -77,9 +86,40 @@ def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reservation_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_constraint_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the transactions, exposures and reservations that a database's keys would reject.
+
+    The history of exposures and reservations is the store's, or without one is replayed.
+    """
+    data = Datasets.of(spark, data_dir, output_dir)
+    if output_dir:
+        history = map(TableStore(spark, output_dir).read, ("grir_exposures", "reservations"))
+    else:
+        replays = loading.load_grir_exposures, loading.load_reservations
+        history = run_together(spark, *(partial(replay, spark, data_dir) for replay in replays))
+    snapshots, stored_reservations = history
+    transactions = materialize(data.transactions.select("transaction_id", "po_line_id"))
+    lines, line_key = data.table("stored_lines"), ("reservation_number", "reservation_line_number")
+    return audits.constraints(
+        [
+            Constraint("transaction_unique", transactions, ("transaction_id",)),
+            Constraint("exposure_unique", snapshots, ("po_line_item_id", "snapshot_date")),
+            Constraint("reservation_id_unique", data.reservations, ("reservation_line_id",)),
+            Constraint("reservation_line_unique", data.reservations, line_key),
+            Constraint("stored_reservation_line_unique", stored_reservations, line_key),
+            Constraint("transaction_line", transactions, ("po_line_id",), lines),
+            Constraint("exposure_line", data.exposures, ("po_line_id",), lines),
+        ]
+    )
+
+
+def reservation_orphans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The WBS numbers and order lines that reservations name but the masters lack."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     masters = {
         "wbs": (data.wbs_mentions, "wbs_number"),
         "po_line": (data.table("stored_lines"), "po_line_id"),
@@ -140,9 +180,9 @@ def filter_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits.outcome_counts(name, *labelled) for name, labelled in datasets.items())
 
 
-def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag shifts in row counts and null rates between earlier data and the new exports."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     compared = ("ordered_qty", "po_value_usd", "wbs_number", "po_receipt_status")
     versions = (data.table("stored_lines").where("is_active"), data.kept_lines)
     lines = union_all(
@@ -157,7 +197,9 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staleness_report(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+def staleness_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
+) -> DataFrame:
     """Signal that the stored figures are out of date or incomplete."""
-    data = Datasets(spark, data_dir)
+    data = Datasets.of(spark, data_dir, output_dir)
     return audits.staleness(data.balances, data.table("stored_lines"), as_of)

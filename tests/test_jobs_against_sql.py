@@ -45,4 +45,4 @@ def test_job_equals_its_sql(request, results, tables, name):
 
 def test_only_estimates_and_models_lack_sql():
     others = set(catalog.jobs()) - set(JOBS)
-    assert all(name.startswith(("approx_", "predict_", "suggest_")) for name in others)
+    assert all(name.startswith(("approx_", "predict_", "suggest_", "score_")) for name in others)

@@ -8,7 +8,7 @@ import pytest
 from spendloom.operators import allocation, audits, orders, spend
 from spendloom.plans import cost_reports, line_reports, quality
 from spendloom.schemas import STORED
-from tests.support import EARLIER, NOW, TODAY, by_key, frame, line, posting, write_inputs
+from tests.support import EARLIER, NOW, by_key, frame, line, posting, write_inputs
 
 
 def test_balances_and_status(spark, tmp_path):
@@ -82,19 +82,6 @@ def test_project_financials_count_inactive_spend_but_no_older_budget(spark):
     assert spend.financials_view(financials).first()[3:] == (0, 300, 145, 155, 1, 1)
 
 
-def test_instalments_add_up_to_the_cent(spark):
-    mapping = {"po_line_item_id": "1", "project_id": "p", "mapped_amount": 1, "is_amortised": True}
-    lines = [{"po_line_item_id": "1", "expected_delivery_date": date(2025, 12, 31)}]
-    _, rows = allocated(spark, [mapping], lines)
-    timeline = spend.amortised_timeline(rows, TODAY, months_ahead=0, amortisation_months=3)
-    assert by_key(timeline, "month_start", "amortised_amount", "cumulative_amount") == {
-        date(2025, 12, 1): (Decimal("0.33"), Decimal("0.33")),
-        date(2026, 1, 1): (Decimal("0.33"), Decimal("0.66")),
-        date(2026, 2, 1): (Decimal("0.34"), 1),
-        date(2026, 3, 1): (0, 1),
-    }
-
-
 def test_the_latest_decided_cancellation_sets_the_status(spark, tmp_path):
     def stored(line_id, *statuses):
         moments = (EARLIER + timedelta(days) for days in range(len(statuses)))
@@ -123,11 +110,29 @@ def test_the_latest_decided_cancellation_sets_the_status(spark, tmp_path):
 
 
 def test_a_reversed_copy_is_no_repeated_invoice(spark, tmp_path):
-    days_and_quantities = [(1, 2), (1, 2), (1, 2), (2, 2), (2, -2), (2, 2), (3, 1), (3, 4)]
+    days_and_quantities = [(1, -2), *[(1, 2)] * 4, (2, 2), (2, -2), (2, 2), (3, 1), (3, 4)]
     invoices = [posting("1-1", *entry) for entry in days_and_quantities]
     data = write_inputs(tmp_path, po_lines=[line("1-1")], ir_postings=invoices)
     repeats = cost_reports.repeated_invoices(spark, data)
     assert by_key(repeats, "posting_date", "copies", "surplus_value") == {date(2025, 1, 1): (3, 40)}
+    assert repeats.first().first_source_seq == 2
+
+
+def test_reservation_lines_that_differ_only_in_padding_collide(spark, tmp_path):
+    books = {"8-1": NOW, "8-01": NOW, "8-001": EARLIER, "9-1": NOW}
+    rows = [
+        {"reservation_line_id": key, "file_name": "a", "file_modified_at": saved}
+        for key, saved in books.items()
+    ]
+    audit = quality.fact_constraint_audit(spark, write_inputs(tmp_path, reservations=rows))
+    found = by_key(
+        audit.where("checked_rows > 0"), "constraint_name", "checked_rows", "failing_rows"
+    )
+    assert found == {
+        "reservation_id_unique": (3, 0),
+        "reservation_line_unique": (3, 2),
+        "stored_reservation_line_unique": (4, 3),
+    }
 
 
 def test_missing_and_unreadable_classes_stay_in_scope(spark):
