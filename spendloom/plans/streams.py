@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.plans.datasets import Datasets
+from spendloom.plans.mappings import take_delivery
 from spendloom.sources.store import TableStore
 from spendloom.streaming import ledger, matching, postings
 from spendloom.streaming.runner import read_arrivals
@@ -24,29 +25,34 @@ def start_stream(
 ) -> StreamingQuery:
     """Follow the Parquet files in ``<arrivals_dir>/<table>``, against the tables of ``data_dir``.
 
-    Priced receipts and matches are appended to ``<output_dir>/<name>``; the other streams keep a
-    table of the store. Without ``every`` the stream stops once it has caught up.
+    Priced receipts are appended to ``<output_dir>/<name>``; the other streams keep a table of the
+    store. Lines that are busy in the postings of ``data_dir`` are expected to stay so, and are
+    salted. Without ``every`` the stream stops once it has caught up.
     """
     store = TableStore(spark, output_dir)
-    data, folder = Datasets(spark, data_dir).over(store.current()), f"{store.root}/{name}"
+    data, folder = Datasets(spark, data_dir), f"{store.root}/{name}"
 
     def arriving(table: str) -> DataFrame:
         return read_arrivals(spark, f"{arrivals_dir}/{table}", table)
 
+    def busy_lines() -> tuple[str, ...]:
+        return data.journal.hot.values if data.has("gr_postings") else ()
+
     match name:
         case "priced_receipts":
             receipts = arriving("gr_postings")
-            return postings.price_receipts(receipts, data.kept_lines, folder, every=every)
+            return postings.price_receipts(receipts, data.kept_lines, folder, busy_lines(), every)
         case "transactions":
             inputs = arriving("gr_postings"), arriving("ir_postings"), data.kept_lines
             return ledger.track_transactions(*inputs, store, data.rules, every=every)
         case "open_exposures":
             inputs = arriving("gr_postings"), arriving("ir_postings"), data.kept_lines
-            return postings.track_open_exposures(*inputs, store, data.rules, every)
+            return postings.track_open_exposures(*inputs, store, data.rules, busy_lines(), every)
         case "weekly_invoice_volume":
             return postings.track_weekly_invoices(arriving("ir_postings"), store, every=every)
         case "matches":
-            fixed = ("po_details", "stored_lines", "po_mappings", "pr_pre_mappings")
-            inputs = arriving("po_lines"), *map(data.table, fixed)
-            return matching.match_arriving_lines(*inputs, folder, now, data.rules, every)
+            with store.transaction() as tx:
+                fixed = map(take_delivery(tx, data).table, ("po_details", "stored_lines"))
+            inputs = arriving("po_lines"), *fixed
+            return matching.match_arriving_lines(*inputs, store, now, data.rules, every)
     raise ValueError(f"name must be one of {', '.join(STREAMS)}, not {name!r}")

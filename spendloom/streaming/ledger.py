@@ -2,27 +2,23 @@
 
 A back-dated posting changes the impact of every later posting of its line, so a line's whole
 history is its state. That is too much for a state store to hold under one key, and it is kept as
-a table of postings instead. A batch recomputes only the lines it touches and writes only their
-rows from its earliest date on, as new versions that supersede the stored ones.
+a table of postings instead. History and transactions are both stored in buckets of lines. A batch
+reads and replaces only the buckets that it touches, and recomputes only its own lines in them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.functions.dates import day_number
-from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import ledger, postings
-from spendloom.operators.columns import keep_first
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
-from spendloom.session import materialize
-from spendloom.sources.store import Snapshot, TableStore, Transaction
+from spendloom.session import materialize, run_together, task_count
+from spendloom.sources.store import TableStore, Transaction
 from spendloom.streaming.runner import apply_to_store
 
-_COLUMNS = PREPARED["po_transactions"].names
-_HISTORY = "posting_history"
-_VERSIONS = "transaction_versions"
+TRANSACTIONS = "live_transactions"
+HISTORY = "posting_history"
 
 
 def track_transactions(
@@ -31,39 +27,34 @@ def track_transactions(
     lines: DataFrame,
     store: TableStore,
     rules: BusinessRules = DEFAULT_RULES,
-    compact_every: int = 24,
+    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the transactions after each batch; read them with ``current_transactions``.
+    """Keep the table ``TRANSACTIONS`` equal to the batch job's result over the postings so far.
 
-    After every ``compact_every`` batches, superseded versions and small files are folded away.
+    The number of ``buckets``, by default one per task, is fixed by the first batch.
     """
     terms = materialize(postings.line_terms(lines, rules))
-
-    def restate(tx: Transaction, batch: DataFrame, number: int) -> None:
-        touched = (
-            tx.append(_HISTORY, batch)
-            .groupBy("po_line_id")
-            .agg(F.min(day_number("posting_date")).alias("first_day"))
+    layout = store.current().reports.get(HISTORY, {"buckets": buckets or task_count(store.spark)})
+    bucket = F.pmod(F.xxhash64("po_line_id"), F.lit(layout["buckets"])).alias("bucket")
+
+    def restate(tx: Transaction, arrived: DataFrame, _number: int) -> None:
+        batch = materialize(arrived)
+        touched = batch.select("po_line_id").distinct()
+        parts = {str(row.bucket) for row in batch.select(bucket).distinct().collect()}
+        history = batch.unionByName(tx.read(HISTORY, parts)) if tx.has(HISTORY) else batch
+        journal = postings.Journal.of(history, terms.join(touched, "po_line_id"))
+        rows = ledger.transactions(ledger.cost_ledger(journal))
+        rows = rows.select(PREPARED["po_transactions"].names)
+        if tx.has(TRANSACTIONS):
+            stored = tx.read(TRANSACTIONS, parts)
+            rows = rows.unionByName(journal.hot.join(stored, touched, ["transaction_id"], "anti"))
+        run_together(
+            tx.spark,
+            lambda: tx.write_parts(HISTORY, history.select("*", bucket), "bucket"),
+            lambda: tx.write_parts(TRANSACTIONS, rows.select("*", bucket), "bucket"),
         )
-        journal = postings.Journal.of(tx.read(_HISTORY), terms.join(touched, "po_line_id"))
-        is_later = day_number("posting_date") >= F.col("first_day")
-        # Postings really dated on the placeholder day share their numbering with undated ones.
-        affected = is_later | (F.col("posting_date") == UNDATED)
-        rows = ledger.transactions(ledger.cost_ledger(journal, "first_day").where(affected))
-        tx.append(_VERSIONS, rows.selectExpr(*_COLUMNS, f"{number}L AS version"))
-        if (number + 1) % compact_every == 0:
-            tx.write(_HISTORY, tx.read(_HISTORY))
-            tx.write(_VERSIONS, _latest_versions(tx))
-
-    arrivals = postings.combine(receipts, invoices).drop("first_seen")
-    return apply_to_store(arrivals, store, "transactions", restate, every=every)
-
-
-def current_transactions(snapshot: Snapshot) -> DataFrame:
-    """The transactions of all postings seen so far, as the batch job would build them."""
-    return _latest_versions(snapshot).drop("version")
-
+        tx.report(HISTORY, layout)
 
-def _latest_versions(snapshot: Snapshot) -> DataFrame:
-    return keep_first(snapshot.read(_VERSIONS), ["transaction_id"], [-F.col("version")])
+    arrivals = postings.combine(receipts, invoices).drop("first_seen").dropna(subset="po_line_id")
+    return apply_to_store(arrivals, store, TRANSACTIONS, restate, every=every)

@@ -6,33 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import allocation, orders
+from spendloom.operators.columns import keep_first
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.session import materialize
-from spendloom.streaming.runner import append_to_folder
+from spendloom.sources.store import TableStore, Transaction
+from spendloom.streaming.runner import apply_to_store
 
 
 def match_arriving_lines(
     raw_lines: DataFrame,
     details: DataFrame,
     stored_lines: DataFrame,
-    mappings: DataFrame,
-    pre_mappings: DataFrame,
-    folder: str,
+    store: TableStore,
     now: datetime,
     rules: BusinessRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a pending mapping to ``folder`` for each arriving line that an active rule fits.
+    """Add a pending mapping to the store for each arriving line that one of its active rules fits.
 
-    Which rule wins depends only on the fixed tables, so that is settled once for every line id in
-    the details report. A batch is then a single join on a unique key. The ids of matched lines are
-    kept as state, so a line that a later export lists again is not mapped twice.
+    Which rule wins is settled at the start, for every line id in the details report, so restart the
+    stream when rules change. A batch is then a join on a unique key. A line that has a mapping by
+    the time it arrives, from an earlier batch or from another job, is left alone.
     """
-    expected = allocation.unmapped_lines(orders.requisitions(details), stored_lines, mappings)
-    winners = allocation.match_rules(expected, pre_mappings, orders.hot_requisitions(details))
+    start, hot = store.current(), orders.hot_requisitions(details)
+    requested = orders.requisitions(details)
+    expected = allocation.unmapped_lines(requested, stored_lines, start.read("po_mappings"))
+    winners = allocation.match_rules(expected, start.read("pr_pre_mappings"), hot)
     targets = materialize(
         winners.select("po_line_id", "po_line_item_id", "pr_number", "rule_id", "cost_breakdown_id")
     )
-    fitting = orders.kept_lines(raw_lines, rules).join(targets, "po_line_id")
-    matches = fitting.select(*targets.columns, "po_value_usd").dropDuplicates(["po_line_id"])
-    return append_to_folder(allocation.pending_mappings(matches, now), folder, every)
+
+    def add_mappings(tx: Transaction, fitting: DataFrame, _number: int) -> None:
+        once = keep_first(fitting, ["po_line_item_id"], ["po_value_usd"])
+        unmapped = once.join(tx.read("po_mappings"), "po_line_item_id", "left_anti")
+        added = tx.append("po_mappings", allocation.pending_mappings(unmapped, now))
+        if not added.isEmpty():
+            stored = tx.read("pr_pre_mappings"), tx.read("po_mappings")
+            gaining = added.select("rule_id").distinct()
+            tx.write("pr_pre_mappings", allocation.recounted(*stored, gaining))
+
+    lines = orders.kept_lines(raw_lines, rules).select("po_line_id", "po_value_usd")
+    matches = lines.join(targets, "po_line_id")
+    return apply_to_store(matches, store, "matches", add_mappings, every=every)

@@ -9,6 +9,7 @@ from spendloom.operators import exposure, merge, postings
 from spendloom.operators.skew import HotKeys
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import QUANTITY, RECEIPT
+from spendloom.session import materialize
 from spendloom.sources.store import TableStore, Transaction
 from spendloom.streaming.runner import append_to_folder, apply_to_store
 
@@ -28,7 +29,7 @@ def price_receipts(
     A stream cannot be sampled ahead, so name the blanket orders in ``busy_lines`` to have them
     salted. Adaptive execution splits any others batch by batch.
     """
-    terms, hot = postings.line_terms(lines), HotKeys("po_line_id", busy_lines)
+    terms, hot = materialize(postings.line_terms(lines)), HotKeys("po_line_id", busy_lines)
     priced = postings.priced(postings.typed(receipts, RECEIPT), terms, hot).selectExpr(
         "source_seq",
         "po_line_id",
@@ -46,19 +47,24 @@ def track_open_exposures(
     lines: DataFrame,
     store: TableStore,
     rules: BusinessRules = DEFAULT_RULES,
+    busy_lines: tuple[str, ...] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``OPEN_EXPOSURES``: the lines now invoiced beyond what was received.
 
-    Spark's state holds two totals per line. A batch yields only the lines whose totals moved, and
-    these enter, change in or leave the table.
+    Spark's state holds two totals for each line that can be exposed; other postings are dropped
+    before they reach it. A batch yields only the lines whose totals moved, and these enter, change
+    in or leave the table.
     """
-    totals = postings.quantity_totals(postings.combine(receipts, invoices))
-    prices = postings.line_terms(lines, rules).where(exposure.IN_SCOPE)
+    prices = materialize(postings.line_terms(lines, rules).where(exposure.IN_SCOPE))
+    in_scope = HotKeys("po_line_id", busy_lines).join(
+        postings.combine(receipts, invoices), prices.select("po_line_id"), ["source_seq"], "inner"
+    )
+    totals = postings.quantity_totals(in_scope)
 
     def update(tx: Transaction, moved: DataFrame, _number: int) -> None:
         net = F.expr("invoiced_qty - received_qty").cast(QUANTITY)
-        latest = moved.join(prices, "po_line_id").select(
+        latest = materialize(moved).join(prices, "po_line_id").select(
             "po_line_id",
             "received_qty",
             "invoiced_qty",

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spendloom.plans import sql
+from spendloom.operators.exposure import IN_SCOPE
+from spendloom.plans import mappings, sql
 from spendloom.plans.datasets import Datasets
+from spendloom.schemas import INPUTS
 from spendloom.sources.store import TableStore
 from spendloom.streaming import ledger, matching, postings
 from spendloom.streaming.runner import read_arrivals
-from tests.support import NOW, bag, run_sql
+from tests.support import NOW, arrow_table, bag, by_key, line, posting, run_sql, write_inputs
 
 
 class Deliveries:
@@ -54,28 +56,64 @@ def test_priced_receipts(spark, deliveries):
     assert bag(spark.read.parquet(output)) == bag(deliveries.expected("receipt_outcomes"))
 
 
-@pytest.mark.parametrize("compact_every", [2, 24])
-def test_back_dated_postings_restate_stored_transactions(deliveries, compact_every):
+def test_the_stored_transactions_equal_the_batch_job_after_every_batch(spark, deliveries):
     lines, store = deliveries.data.kept_lines, deliveries.store
+    tables = ("gr_postings", "ir_postings")
 
     def start(*streams):
-        return ledger.track_transactions(*streams, lines, store, compact_every=compact_every)
-
-    deliveries.run(start, "gr_postings", "ir_postings")
-    stored = ledger.current_transactions(store.current())
-    assert bag(stored) == bag(deliveries.expected("build_po_transactions"))
+        query = ledger.track_transactions(*streams, lines, store)
+        query.awaitTermination()
+        seen = {table: spark.read.parquet(str(deliveries.folder / table)) for table in tables}
+        expected = run_sql(deliveries.data.data_dir, sql.statement("build_po_transactions"), **seen)
+        assert bag(store.read(ledger.TRANSACTIONS)) == bag(expected)
+        return query
+
+    deliveries.run(start, *tables)
+
+
+def test_a_back_dated_invoice_is_upserted_without_touching_other_buckets(spark, tmp_path):
+    ids = [f"1-{number}" for number in range(20)]
+    data = write_inputs(tmp_path / "in", po_lines=[line(key) for key in ids])
+    store, tables = TableStore(spark, tmp_path / "store"), ("gr_postings", "ir_postings")
+
+    def deliver(name, *deliveries):
+        for table, rows in zip(tables, deliveries, strict=True):
+            (tmp_path / table).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(INPUTS[table], rows), tmp_path / table / f"{name}.parquet")
+        streams = (read_arrivals(spark, tmp_path / table, table) for table in tables)
+        lines = Datasets(spark, data).kept_lines
+        ledger.track_transactions(*streams, lines, store, buckets=4).awaitTermination()
+
+    deliver("first", [posting(key, 5, 4) for key in ids], [])
+    others = {
+        file: file.read_bytes()
+        for file in (tmp_path / "store").rglob("bucket=*/*.parquet")
+        if "1-7" not in pq.read_table(file)["po_line_id"].to_pylist()
+    }
+    # Corrupted on purpose, so that reading any other bucket would fail the batch.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    deliver("second", [], [posting("1-7", 1, 4)])
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    amounts = by_key(store.read(ledger.TRANSACTIONS), "transaction_id", "amount")
+    assert len(others) == 6 and len(amounts) == 21
+    assert (amounts["1-7-IR-20250101-001"], amounts["1-7-GR-20250105-001"]) == (40, 0)
+
+
+def test_open_exposures_gain_and_lose_lines_and_keep_state_for_no_others(deliveries):
+    data, store, queries = deliveries.data, deliveries.store, []
 
+    def start(*streams):
+        queries.append(postings.track_open_exposures(*streams, data.kept_lines, store))
+        return queries[-1]
 
-def test_open_exposures_gain_and_lose_lines(deliveries):
-    lines, store = deliveries.data.kept_lines, deliveries.store
-    deliveries.run(
-        lambda *rows: postings.track_open_exposures(
-            *rows, lines, store
-        ), "gr_postings", "ir_postings"
-    )
-    assert bag(store.read(postings.OPEN_EXPOSURES)) == bag(
-        deliveries.expected("exposed_quantities")
-    )
+    deliveries.run(start, "gr_postings", "ir_postings")
+    expected = deliveries.expected("exposed_quantities")
+    assert bag(store.read(postings.OPEN_EXPOSURES)) == bag(expected)
+    (state,) = queries[-1].lastProgress["stateOperators"]
+    assert 0 < state["numRowsTotal"] <= data.line_terms.where(IN_SCOPE).count()
 
 
 def test_weekly_invoice_volume(deliveries):
@@ -86,20 +124,28 @@ def test_weekly_invoice_volume(deliveries):
     )
 
 
-def test_arriving_lines_are_matched(spark, deliveries):
-    names = ("po_details", "stored_lines", "po_mappings", "pr_pre_mappings")
-    fixed, output = [deliveries.data.table(name) for name in names], str(deliveries.output)
+def test_arriving_lines_are_matched_once_and_reach_the_inbox(spark, deliveries):
+    data, store = deliveries.data, deliveries.store
+    with store.transaction() as tx:
+        mappings.take_delivery(tx, data)
 
     def start(rows):
-        return matching.match_arriving_lines(rows, *fixed, output, NOW)
+        fixed = data.table("po_details"), data.table("stored_lines")
+        return matching.match_arriving_lines(rows, *fixed, store, NOW)
+
+    def waiting():
+        inbox = mappings.confirmation_inbox(spark, data.data_dir, store.root)
+        return sum(by_key(inbox, "rule_id", "pending_count").values())
 
+    before = waiting()
     deliveries.run(start, "po_lines")
     arrivals = deliveries.folder / "po_lines"
     shutil.copy(Path(deliveries.data.data_dir, "po_lines.parquet"), arrivals / "all again.parquet")
     start(read_arrivals(spark, arrivals, "po_lines")).awaitTermination()
-    expected = deliveries.expected("pending_matches")
-    assert expected.num_rows
-    assert bag(spark.read.parquet(output).select(expected.column_names)) == bag(expected)
+    expected = deliveries.expected("pending_matches").drop_columns("po_line_id")
+    added = store.read("po_mappings").where("mapped_by = 'system'")
+    assert bag(added.select(expected.column_names)) == bag(expected)
+    assert waiting() - before == expected.num_rows > 0
 
 
 def test_a_store_that_is_ahead_of_the_checkpoint_is_refused(deliveries):
