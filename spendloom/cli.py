@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
@@ -13,13 +14,25 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from spendloom.errors import SpendloomError
-from spendloom.plans import catalog, ingestion, loading, preparation, publishing, refresh, stages
+from spendloom.plans import (
+    catalog,
+    ingestion,
+    loading,
+    mappings,
+    preparation,
+    publishing,
+    refresh,
+    stages,
+    suggestions,
+)
 from spendloom.plans.datasets import Datasets
+from spendloom.plans.loaders import LoadOptions
 from spendloom.plans.project_reports import publish_views
 from spendloom.plans.streams import STREAMS, start_stream
-from spendloom.schemas import PREPARED, STORED
+from spendloom.schemas import PREPARED, RULE_ACTIONS, STORED, TEXT, record
 from spendloom.session import build_session
 from spendloom.sources.database import Database
+from spendloom.sources.exports import EXPORTS, RESERVATIONS
 from spendloom.sources.store import TableStore
 
 DEFAULT_JOB = "exposure_aging_summary"
@@ -43,8 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _land(args: argparse.Namespace) -> None:
     """Turn a folder of raw CSV and XLSX exports into input tables."""
-    tables = ingestion.land_exports(build_session(), args.raw, args.lookups, args.data)
-    print(f"landed {', '.join(tables)} in {args.data}")
+    reservations = replace(RESERVATIONS, newest_only=not args.every_workbook)
+    exports = [reservations if export is RESERVATIONS else export for export in EXPORTS]
+    ingestion.land_exports(build_session(), args.raw, args.data, args.lookups, args.strict, exports)
 
 
 def _prepare(args: argparse.Namespace) -> None:
@@ -68,14 +82,32 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh.weekly_refresh(build_session(), args.data, args.output, args.now, **options).show()
 
 
+def _verify(args: argparse.Namespace) -> None:
+    """Run the after-load checklist on the store."""
+    refresh.verify_store(build_session(), args.data, args.output, args.now.date()).show(truncate=0)
+
+
+def _rules(args: argparse.Namespace) -> None:
+    """Cancel, close or edit pre-mapping rules, or confirm all their matches."""
+    schema = record(RULE_ACTIONS, request_id=TEXT)
+    actions = build_session().read.json(args.actions, schema, mode="FAILFAST")
+    _deliver(mappings.apply_rule_actions(actions, args.data, args.output, args.now), args)
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Score the exported lines with the store's saved models."""
+    _deliver(suggestions.score_export(build_session(), args.data, args.output), args)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Upsert the store's prepared tables into a database."""
     spark = build_session()
     properties = json.loads(args.connection.read_text(encoding="utf-8"))
-    database = Database(spark, properties.pop("url"), properties)
+    database = Database(spark, properties.pop("url"), properties, key_length=args.key_length)
     store = TableStore(spark, args.output).current()
     prepared = {table: store.read(f"prepared/{table}") for table in PREPARED}
-    publishing.publish_tables(database, prepared, args.now, args.force).show()
+    options = LoadOptions(args.force, args.strict)
+    publishing.publish_tables(database, prepared, args.now, options).show()
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -88,8 +120,8 @@ def _sql(args: argparse.Namespace) -> None:
     """Query the stored tables and the two reporting views with Spark SQL."""
     spark = build_session()
     store = TableStore(spark, args.output).current()
-    for table in STORED:
-        store.read(table).createOrReplaceTempView(table)
+    for table in {*STORED, *store.commit.tables}:
+        store.read(table).createOrReplaceTempView(table.replace("/", "_"))
     publish_views(Datasets(spark, args.data), store)
     _deliver(spark.sql(args.query), args)
 
@@ -98,6 +130,8 @@ def _run(args: argparse.Namespace) -> None:
     """Run any job by name."""
     job, today = catalog.jobs()[args.job], args.now.date()
     parameters = inspect.signature(job).parameters
+    if args.output and "output_dir" not in parameters:
+        raise SpendloomError(f"{args.job} neither reads nor writes a store, so leave out --output")
     dates = {"now": args.now, "as_of": today, "snapshot_date": today}
     implied = {**dates, "output_dir": args.output, "force": False}
     options = {name: value for name, value in implied.items() if name in parameters}
@@ -109,11 +143,12 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _status(args: argparse.Namespace) -> None:
-    """Show where the store's current tables lie, its reports, and its superseded folders."""
+    """Show where the store's current tables lie, its reports, and the folders not in use."""
     store = TableStore(build_session(), args.output)
     commit = store.current().commit
     state = {name: getattr(commit, name) for name in ("number", "tables", "exports", "reports")}
-    print(json.dumps({**state, "superseded": store.superseded_folders()}, indent=2))
+    unused = {"superseded": store.superseded_folders(), "uncommitted": store.uncommitted_folders()}
+    print(json.dumps(state | unused, indent=2))
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -172,9 +207,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **shared[option])
         return subparser.add_argument
 
-    argument = command(_land, "data")
+    argument = command(_land, "data", "strict")
     argument("--raw", required=True, help="folder of the export files")
-    argument("--lookups", required=True, help="JSON file of the code lookups")
+    argument("--lookups", help="JSON file of the code lookups; needed for the first delivery")
+    argument("--every-workbook", **flag, help="land all reservation workbooks, for a backfill")
 
     argument = command(_prepare, "data", "output", "now", "strict")
     argument("--last-stage", choices=stages.STAGES, default=stages.STAGES[-1])
@@ -185,7 +221,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_refresh, "data", "output", "now", "force", "strict", "dry-run")
 
-    argument = command(_publish, "output", "now", "force")
+    command(_verify, "data", "output", "now")
+    command(_score, "data", "output", "save", "rows")
+
+    argument = command(_rules, "data", "output", "now", "save", "rows")
+    argument("actions", help="JSON lines: rule_id, rule_action, the new values, and a request_id")
+
+    argument = command(_publish, "output", "now", "force", "strict")
+    argument("--key-length", type=int, default=Database.key_length, help="the longest text key")
     argument("--connection", type=Path, required=True, help="JSON file: url and JDBC properties")
 
     argument = command(_stream, "data", "output", "now")
@@ -198,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command(_run, "data", "now", "save", "rows")
     argument("job", nargs="?", choices=catalog.jobs(), default=DEFAULT_JOB, metavar="job")
-    argument("--output", help="folder of the table store, for jobs that write")
+    argument("--output", help="folder of the table store, for jobs that read or write it")
     argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job's option")
 
     command(_status, "output")

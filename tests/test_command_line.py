@@ -7,11 +7,16 @@ from decimal import Decimal
 import pytest
 
 from spendloom.cli import main
+from spendloom.errors import ValidationFailed
+from spendloom.plans import publishing
+from spendloom.plans.loaders import LoadOptions
 from spendloom.plans.streams import STREAMS
+from spendloom.schemas import PREPARED, STORED, without
 from spendloom.sources import exports
 from spendloom.sources.database import Database
 from spendloom.sources.store import TableStore
-from tests.support import EARLIER, NOW, bag, by_key, line, write_inputs
+from spendloom.sources.tables import find_table
+from tests.support import EARLIER, NOW, bag, by_key, frame, line, write_inputs
 from tests.workbook_files import text_row, write_workbook
 
 # A delivery of exports, made up for the test.
@@ -75,6 +80,31 @@ def test_raw_exports_reach_the_store(spark, folders):
     assert store.read("wbs_details").count() == 3
 
 
+def test_landing_again_replaces_the_tables(spark, tmp_path):
+    deliver(tmp_path)
+    command = ["land", "--raw", str(tmp_path), "--data", str(tmp_path / "tables"), "--strict"]
+    assert main(command) == main(command) == 0
+    # Damaged on purpose: a quantity with a thousands separator.
+    with next(tmp_path.glob("gr table*")).open("a") as receipts:
+        receipts.write('7-1,2026-01-07,"1,200"\n')
+    assert main(command) == 1
+    assert TableStore(spark, tmp_path / "tables").read("landed/gr_postings").count() == 1
+
+
+def test_the_store_can_be_verified_and_its_rules_acted_on(folders, tmp_path, capsys):
+    (tmp_path / "actions.json").write_text('{"rule_id": "r", "rule_action": "close"}')
+    assert main(["verify", *folders]) == 0
+    assert main(["rules", str(tmp_path / "actions.json"), *folders]) == 0
+    shown = capsys.readouterr().out
+    assert "stale_snapshot" in shown and "unknown_rule" in shown
+
+
+def test_a_missing_model_and_an_unused_store_are_refused(folders, capsys):
+    assert main(["score", *folders]) == main(["run", "three_way_match", *folders]) == 1
+    complaints = capsys.readouterr().err
+    assert "models/nis_line" in complaints and "--output" in complaints
+
+
 def test_the_default_job_is_the_aging_summary(folders, capsys):
     assert main([*folders[:2], "--set", "snapshot_date=2026-06-01"]) == 0
     assert "3-6 months" in capsys.readouterr().out
@@ -101,7 +131,8 @@ def test_a_guard_ends_the_command_unless_it_is_forced(spark, folders, capsys):
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_can_be_started(spark, folders, tmp_path, name):
     for table in ("po_lines", "gr_postings", "ir_postings"):
-        shutil.copytree(f"{folders[1]}/{table}.parquet", tmp_path / "new" / table)
+        landed = find_table(spark, folders[1], table).removeprefix("file:")
+        shutil.copytree(landed, tmp_path / "new" / table)
     shutil.copytree(folders[-1], tmp_path / "live")
     places = ["--arrivals", str(tmp_path / "new"), "--output", str(tmp_path / "live")]
     assert main(["stream", name, *folders[:2], *places]) == 0
@@ -153,6 +184,38 @@ def test_publishing_upserts_and_soft_deletes(folders, database, tmp_path):
     assert ids.items() <= by_key(lines, "po_line_id", "po_line_item_id").items()
 
 
+def publish_lines(database, lines):
+    rows = {table: [] for table in PREPARED} | {"po_line_items": lines}
+    prepared = {table: frame(database.spark, PREPARED[table], rows[table]) for table in rows}
+    publishing.publish_tables(database, prepared, NOW, LoadOptions(force=True, strict=True))
+
+
+@pytest.mark.parametrize("lines", [[line("1-1")] * 2, [line("-1")]], ids=["repeated", "empty"])
+def test_a_bad_key_is_refused_before_anything_is_staged(database, monkeypatch, lines):
+    monkeypatch.delattr(Database, "staged")
+    with pytest.raises(ValidationFailed):
+        publish_lines(database, lines)
+
+
+def test_an_overlong_key_is_refused(spark, database):
+    overlong = spark.range(1).selectExpr("repeat('k', 256) AS key")
+    with pytest.raises(ValidationFailed, match="key_length"), database.staged(overlong, ["key"]):
+        pass
+
+
+def test_publishing_matches_and_expires_the_rules_in_the_database(spark, database):
+    mapping = without(STORED["po_mappings"], "decision")
+    database.create_if_absent("po_mappings", mapping, ["mapping_id"])
+    database.create_if_absent("pr_pre_mappings", STORED["pr_pre_mappings"], ["rule_id"])
+    overdue = {"rule_id": "r", "pr_number": "4", "rule_status": "active", "expires_at": EARLIER}
+    frame(spark, "pr_pre_mappings", [overdue]).write.jdbc(database.url, "pr_pre_mappings", "append")
+    publish_lines(database, [line("1-1", pr_number="4"), line("1-2", pr_number="5")])
+
+    assert by_key(database.read("po_mappings"), "rule_id", "mapped_amount") == {"r": 100}
+    rules = database.read("pr_pre_mappings")
+    assert by_key(rules, "rule_status", "pending_confirmation_count") == {"expired": 1}
+
+
 def test_rows_doubled_by_a_retried_task_are_staged_afresh(spark, database, monkeypatch):
     write, tables = Database._write, []
 
