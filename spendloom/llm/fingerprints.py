@@ -33,12 +33,10 @@ def weighted_fingerprints(
     group = [*(f"key_{n}" for n in range(len(keys))), "variant"]
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\S+"), 0)
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+    run_starts = "filter(sequence(0, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n))"
     weighted = (
         rows.select(*named, F.xxhash64("text").alias("variant"), terms.alias("terms"))
-        .selectExpr(
-            "*",
-            "filter(sequence(0, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n)) AS runs",
-        )
+        .withColumn("runs", F.expr(run_starts))
         .selectExpr("*", "posexplode_outer(runs) AS (run, start)")
         .selectExpr(
             *group,
@@ -60,13 +58,13 @@ def weighted_fingerprints(
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of samples in which two fingerprints agree, which estimates the texts' similarity."""
+    """The share of samples in which two fingerprints agree, an estimate of their similarity."""
 
     def samples(fingerprint: Column) -> Column:
         return F.regexp_extract_all(fingerprint, F.lit(f".{{{_SAMPLE_DIGITS}}}"), 0)
 
-    agreeing = F.filter(F.zip_with(samples(first), samples(second), lambda a, b: a == b), lambda x: x)
-    return F.array_size(agreeing) * _SAMPLE_DIGITS / F.length(first)
+    agreements = F.zip_with(samples(first), samples(second), lambda a, b: a == b)
+    return F.array_size(F.array_remove(agreements, False)) * _SAMPLE_DIGITS / F.length(first)
 
 
 def _score(sample: int) -> str:

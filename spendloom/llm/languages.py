@@ -45,7 +45,7 @@ _CONFIDENCE_SLOPE = 4.0
 
 @dataclass(frozen=True)
 class Contest:
-    """A choice among ``labels``. ``weights`` has a column per pair, and the bias as its last row."""
+    """A choice among ``labels``. ``weights`` has a column per pair; its last row is the bias."""
 
     labels: tuple[str, ...]
     weights: np.ndarray
@@ -80,8 +80,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``family``, ``language`` and a ``score`` from 0 to 1, from every whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learned nothing. An exact tie goes to the first label in alphabetical order. Rows are independent,
-    so null and repeated doc_ids come back as they are, and an empty table gives an empty result.
+    learned nothing. An exact tie goes to the first label in alphabetical order. Rows are
+    independent, so null and repeated doc_ids come back as they are, and an empty table gives an
+    empty result.
     """
     predicted = documents.select("doc_id", _prediction(model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -142,7 +143,7 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _profile(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
-    """The roots of the shares of a text's hashed n-grams, as a sparse unit vector, and a bias of 1."""
+    """The roots of the shares of a text's hashed n-grams, a sparse unit vector, and a bias."""
     spaced = f" {text.decode(errors='replace').lower()} "
     points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     letters = np.char.isalpha(points.view("U1"))
@@ -210,7 +211,7 @@ def _train_contests(
 
 def _train_machine(duel: pa.Table) -> pa.Table:
     """A hinge-loss machine by dual coordinate descent (Hsieh and others, 2008)."""
-    rows = duel.filter(duel["profile"].is_valid()).sort_by([("draw", "ascending"), ("side", "ascending")])
+    rows = duel.drop_null().sort_by([("draw", "ascending"), ("side", "ascending")])
     examples = [
         (profile["features"].values.to_numpy(), side * profile["values"].values.to_numpy())
         for profile, side in zip(rows["profile"], rows["side"].to_pylist(), strict=True)

@@ -67,10 +67,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id``, ``licenses``, their strictest ``category`` and the ``matches``, for every row.
 
-    A template matches where a passage of the text contains at least ``containment`` of its shingles,
-    and such a passage is retrieved with a probability of at least ``recall``. A match has the offsets
-    of its first character and of the one after its last. Of overlapping matches, the one that explains
-    the most text wins, then the shorter, then the earlier, then the template listed first.
+    A template matches where a passage of the text contains at least ``containment`` of its
+    shingles, and such a passage is retrieved with a probability of at least ``recall``. A match has
+    the offsets of its first character and of the one after its last. Of overlapping matches, the
+    one that explains the most text wins, then the shorter, then the earlier, then the template
+    listed first.
 
     Null and empty texts have no licences and a null category. Rows are independent, so null and
     repeated doc_ids come back as they are, and an empty table gives an empty result.

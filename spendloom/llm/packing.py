@@ -105,10 +105,10 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
 def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
     """Split items into at most ``windows`` sets of nearly equal length: each one's load and items.
 
-    Every item starts as a partial partition of its own. The two with the widest spread between their
-    fullest and emptiest window are merged, the fullest windows of one with the emptiest of the other,
-    until one is left. A partition is a heap of its occupied windows, so that a merge costs only as
-    much as its smaller side.
+    Every item starts as a partial partition of its own. The two with the widest spread between
+    their fullest and emptiest window are merged, the fullest windows of one with the emptiest of
+    the other, until one is left. A partition is a heap of its occupied windows, so that a merge
+    costs only as much as its smaller side.
     """
     partials = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]
     heapq.heapify(partials)

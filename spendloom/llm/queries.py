@@ -57,7 +57,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
     ids = F.col("ids")
     packed = bpe.concatenate(ids, [n.to_bytes(4, "little") for n in range(len(vocabulary.tokens))])
@@ -122,4 +122,6 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     tokenizer = tokenizer_file(PACKING_TOKENIZER_FILE, tokenizer_dir)
     pieces = packing.pack_documents(read_corpus_table(spark, data_dir), tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

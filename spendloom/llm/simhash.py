@@ -133,7 +133,9 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _link_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_cells(batches):
-        cell, prints, tile, alone = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+        cell, prints, tile, alone = (
+            column.to_numpy(zero_copy_only=False) for column in rows.columns
+        )
         names, node = np.unique(prints, return_inverse=True)
         bits = names.view(np.uint64)
         table = np.bitwise_count(bits[:, None] ^ _PIVOTS).astype(np.int8)

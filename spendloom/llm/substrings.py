@@ -3,13 +3,13 @@
 Every window of k words is an edge from its first k - 1 words to its last, so a document is a walk
 through the graph.
 
-1. Edges are shuffled by hash, packed to about ten bytes each. Wherever a document takes an edge that
-   an earlier document has taken, the step is given that earlier occurrence as its source coordinate.
-2. While the two walks run together, their path does not branch and both coordinates advance by one.
-   Only the steps at which the walks meet and part are kept, and a join of these heads to their tails
-   compacts each path into one row, however long it is.
-3. The ends of the paths are joined to their source documents, which supply a checksum of their words
-   up to each end. A path is cut out only if its own words have the checksum of the source's.
+1. Edges are shuffled by hash, packed to about nine bytes each. Wherever a document takes an edge
+   that an earlier one has taken, that earlier occurrence becomes the step's source coordinate.
+2. While the two walks run together, their path does not branch and both coordinates advance by
+   one. Only the steps at which the walks meet and part are kept, and a join of these heads to
+   their tails compacts each path into one row, however long it is.
+3. The ends of the paths are joined to their source documents, which supply a checksum of their
+   words up to each end. A path is cut out only if its own words have the checksum of the source's.
 
 The checksum is independent of the edge hashes, so a collision of those cannot remove any text.
 """
@@ -68,8 +68,8 @@ def repeated_passages(documents: DataFrame, window_words: int = 13) -> DataFrame
     Each span gives its first word, the word after its last, and where an earlier copy starts. The
     remaining words keep the white space after them, and a text that loses nothing is unchanged.
 
-    Null, empty and too short texts lose nothing. Repeats within a document, or between rows with the
-    same doc_id, do not count, and each such row comes back. A row with a null doc_id is neither
+    Null, empty and too short texts lose nothing. Repeats within a document, or between rows with
+    the same doc_id, do not count, and each such row comes back. A row with a null doc_id is neither
     earlier nor later than any other. An empty table gives an empty result.
     """
     judged = _judge(documents.select("doc_id", "text"), window_words)
@@ -83,7 +83,7 @@ def repeated_passages(documents: DataFrame, window_words: int = 13) -> DataFrame
 
 
 def drop_repeated_passages(documents: DataFrame, window_words: int = 13) -> DataFrame:
-    """All rows and columns, with the text that ``repeated_passages`` leaves, even if it is empty."""
+    """All rows and columns, with the text that ``repeated_passages`` leaves, be it empty."""
     row = F.col("row").withField("text", F.coalesce("outcome.text", "row.text"))
     return _judge(documents, window_words).select(row.alias("row")).select("row.*")
 

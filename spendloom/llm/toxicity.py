@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.texts import logistic, per_text, runs_of, slices, text_bytes
-from spendloom.session import materialize, task_count
+from spendloom.session import materialize
 
 # Cyrillic, Greek and phonetic letters that pass for the Latin letter, in either case.
 _HOMOGLYPHS = {
@@ -55,7 +55,7 @@ class Lexicon:
     bias: float = -4.0
 
 
-# Common English insults, and harmless phrases that contain one.
+# Common English insults, and harmless phrases with words that can be insults.
 STARTER_LEXICON = Lexicon(
     weights=dict.fromkeys(
         ("asshole*", "bastard*", "bitch*", "fuck*", "go to hell", "idiot*", "imbecile*",
@@ -106,10 +106,11 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the documents that ``labels`` (doc_id, toxic) mark.
 
-    The fit sees at most ``examples_per_label`` toxic and as many clean doc_ids, picked by hash.
-    Up to ``max_terms`` words and stems that are far denser in the toxic ones become candidates, and
-    a logistic regression weighs them. Null labels are ignored, a document labelled both ways counts
-    as toxic, and copies of a text count once. Without examples of both kinds, ``start`` is returned.
+    The fit sees at most ``examples_per_label`` toxic and as many clean doc_ids, picked by hash. Up
+    to ``max_terms`` words and stems that are far denser in the toxic ones become candidates, and a
+    logistic regression weighs them. Null labels are ignored, a document labelled both ways counts
+    as toxic, and copies of a text count once. Without examples of both kinds, ``start`` is
+    returned.
     """
     examples = materialize(_examples(documents, labels, examples_per_label))
     if examples.select("toxic").distinct().count() < 2:
@@ -154,7 +155,7 @@ def fold(text: str) -> list[str]:
 
 
 def _spell_out(match: re.Match) -> str:
-    """Read a run as letters only within a word. Numbers stay, and rows of symbols are decoration."""
+    """Read a run as letters only within a word. Numbers stay, and rows of symbols are dropped."""
     run, text, start, stop = match[0], match.string, match.start(), match.end()
     in_word = text[start - 1 : start].isalpha() or text[stop : stop + 1].isalpha()
     if not any(digit in run for digit in string.digits) and (len(run) > 2 or not in_word):
@@ -201,7 +202,6 @@ def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFr
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .coalesce(task_count(documents.sparkSession))
     )
 
 
@@ -243,8 +243,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [fold(text.decode(errors="replace")) for text in part["text"].to_pylist()]
         lists = pa.array(texts, pa.list_(pa.string()))
         words, owners = lists.flatten(), pc.list_parent_indices(lists)
+        lengths = pc.utf8_length(words)
         stems = (
-            (pc.utf8_replace_slice(words, n, 2**31, "*"), pc.greater_equal(pc.utf8_length(words), n))
+            (pc.utf8_replace_slice(words, n, 2**31, "*"), pc.greater_equal(lengths, n))
             for n in (0, *_STEM_LENGTHS)
         )
         for terms, present in [(words, words.is_valid()), *stems]:

@@ -61,8 +61,8 @@ class UrlModel:
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, and the ``rule`` that fits with its ``verdict``.
 
-    The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the URL
-    is null or has no ``://``. The longest fitting rule wins, and a blocking one wins a tie.
+    The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the
+    URL is null or has no ``://``. The longest fitting rule wins, and a blocking one wins a tie.
     """
     url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     host = F.translate(
@@ -197,9 +197,9 @@ def _mean_log_ratio(spark: SparkSession, tables: np.ndarray, table: Column) -> C
 
 
 def _calibrate(evidence: np.ndarray, rejected: np.ndarray, urls: np.ndarray) -> tuple[float, float]:
-    """Platt scaling of a histogram: a slope and an intercept, which softened targets keep finite."""
+    """Platt scaling of a histogram: a slope and an intercept, kept finite by soft targets."""
     accepted = urls - rejected
-    targets = rejected * (rejected.sum() + 1) / (rejected.sum() + 2) + accepted / (accepted.sum() + 2)
+    targets = rejected * (1 - 1 / (rejected.sum() + 2)) + accepted / (accepted.sum() + 2)
     design, curve = np.stack((evidence, np.ones_like(evidence))), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chance = logistic(curve @ design)

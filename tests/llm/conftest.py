@@ -5,7 +5,7 @@ from spendloom.operators.skew import HOT_KEY_ROWS_SETTING
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session with tiny Arrow batches, no broadcasts and many hot keys, as if tables were huge."""
+    """Tiny Arrow batches, no broadcasts and many hot keys, as if the tables were huge."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, 12)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -29,7 +29,9 @@ def brute_force(rows):
     degrees, expected = Counter(n for link in links for n in link), Counter()
     for group in groups(range(len(rows)), links):
         name = min((rows[n][0] for n in group if rows[n][0] is not None), default=None)
-        expected.update((rows[n][0], degrees[n], name, name is not None and rows[n][0] == name) for n in group)
+        expected.update(
+            (rows[n][0], degrees[n], name, name is not None and rows[n][0] == name) for n in group
+        )
     return expected
 
 

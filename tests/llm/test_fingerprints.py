@@ -29,13 +29,20 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     pairs = weighted_fingerprints(documents(spark, rows)).groupBy("doc_id")
     alike = pairs.agg(likeness(F.min("fingerprint"), F.max("fingerprint")).alias("likeness"))
     found = by_key(alike, "doc_id", "likeness")
-    rates = [mean(found[1000 * case + trial] for trial in range(200)) for case in range(len(WEIGHTS))]
+    rates = [
+        mean(found[1000 * case + trial] for trial in range(200)) for case in range(len(WEIGHTS))
+    ]
     assert rates == pytest.approx(list(WEIGHTS), abs=0.015)
 
 
 def test_odd_rows_and_very_long_texts(spark):
     long = prose(1, 60_000)
-    rows = [*ODD_ROWS, (1, long), (2, " ".join(reversed(long.upper().split()))), (3, f"{long} {'x ' * 30_000}")]
+    rows = [
+        *ODD_ROWS,
+        (1, long),
+        (2, " ".join(reversed(long.upper().split()))),
+        (3, f"{long} {'x ' * 30_000}"),
+    ]
     found = records(weighted_fingerprints(documents(spark, rows)))
     prints = {row["doc_id"]: row["fingerprint"] for row in found}
     assert Counter(row["doc_id"] for row in found) == Counter(doc_id for doc_id, _ in set(rows))

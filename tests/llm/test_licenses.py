@@ -20,7 +20,9 @@ def best_containment(text, template):
 
 def test_every_template_is_found_at_every_alignment(cramped_spark):
     cases = [(template, lead) for template in TEMPLATES for lead in range(5)]
-    rows = [(n, f"{prose(n, lead)} {t.text.upper()} {prose(n, 9)}") for n, (t, lead) in enumerate(cases)]
+    rows = [
+        (n, f"{prose(n, lead)} {t.text.upper()} {prose(n, 9)}") for n, (t, lead) in enumerate(cases)
+    ]
     found = by_key(licenses.scan_licenses(documents(cramped_spark, rows)), "doc_id", "licenses")
     assert found == {n: [template.license] for n, (template, _) in enumerate(cases)}
 

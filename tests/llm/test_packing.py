@@ -29,7 +29,9 @@ def sequence_lengths(pieces):
 
 
 def pack(spark, rows, file=queries.PACKING_TOKENIZER_FILE, **options):
-    return packing.pack_documents(documents(spark, rows), queries.tokenizer_file(file), 1, **options)
+    return packing.pack_documents(
+        documents(spark, rows), queries.tokenizer_file(file), 1, **options
+    )
 
 
 def test_differencing_by_hand():

@@ -67,7 +67,9 @@ def test_a_dense_cloud_split_into_tiles_loses_no_link(cramped_spark):
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     nodes = table(cramped_spark, [(node,) for node in signed], bits=pa.int64())
     links = list(bag(simhash.near_links(nodes.selectExpr("bits AS node"), 4, tile_rows=64)))
-    assert groups(signed, links) == groups(signed, [(signed[a], signed[b]) for a, b in near_pairs(prints)])
+    assert groups(signed, links) == groups(
+        signed, [(signed[a], signed[b]) for a, b in near_pairs(prints)]
+    )
 
 
 @pytest.mark.parametrize("fingerprints", [10, 10**7, 10**10])

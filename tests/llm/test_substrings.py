@@ -47,7 +47,9 @@ def test_shared_passages_and_odd_rows_equal_brute_force(cramped_spark):
     texts = [f"{prose(n, 20)} {hot}\n{prose(-n, n % 15)}" for n in range(10, 130)]
     texts += [long, f"{prose(3, 50)} {long}", "la " * 40, "la " * 13, "la " * 12, hot.upper()]
     random.Random(0).shuffle(texts)
-    twins = [(500, prose(4, 20)), (500, f"{prose(4, 20)} {hot}"), (501, hot), (501, hot), (None, hot)]
+    twins = [
+        (500, prose(4, 20)), (500, f"{prose(4, 20)} {hot}"), (501, hot), (501, hot), (None, hot)
+    ]
     rows = [*enumerate(texts), *twins, *ODD_ROWS, (2**63 - 1, hot), (-(2**63), prose(10, 13))]
     assert outcome(cramped_spark, rows, 13) == Counter(brute_force(rows, 13))
 
@@ -55,7 +57,9 @@ def test_shared_passages_and_odd_rows_equal_brute_force(cramped_spark):
 @pytest.mark.parametrize("k", [1, 6])
 def test_a_graph_full_of_branches_and_cycles_equals_brute_force(spark, k):
     pick = random.Random(k)
-    rows = [(pick.randrange(60), " ".join(pick.choices("abc", k=pick.randrange(40)))) for _ in range(80)]
+    rows = [
+        (pick.randrange(60), " ".join(pick.choices("abc", k=pick.randrange(40)))) for _ in range(80)
+    ]
     assert outcome(spark, rows, k) == Counter(brute_force(rows, k))
 
 
@@ -70,7 +74,9 @@ def test_a_long_repeat_is_one_span_and_the_rest_keeps_its_layout(spark):
 def test_colliding_edge_hashes_remove_nothing(spark, monkeypatch):
     true_hashes, edge_seed = substrings._window_hashes, substrings._EDGE_SEED
     monkeypatch.setattr(
-        substrings, "_window_hashes", lambda text, k, seed: true_hashes(text, k, seed) * (seed != edge_seed)
+        substrings, "_window_hashes", lambda text, k, seed: true_hashes(text, k, seed) * (
+            seed != edge_seed
+        )
     )
     rows = [(n, prose(n, 13 + n)) for n in range(4)]
     assert outcome(spark, rows, 13) == Counter(brute_force(rows, 13))

@@ -67,7 +67,9 @@ def test_a_score_at_the_threshold_is_toxic(spark):
     assert toxicity.drop_toxic(documents(spark, [(1, "")]), Lexicon({}, bias=0)).count() == 0
 
 
-@pytest.mark.parametrize("marks", [[], [(904, 1)], [(None, 1), (904, None), (905, 0)], [(900, 1), (904, 0)]])
+@pytest.mark.parametrize(
+    "marks", [[], [(904, 1)], [(None, 1), (904, None), (905, 0)], [(900, 1), (904, 0)]]
+)
 def test_too_few_labels_leave_the_lexicon_as_it_was(spark, marks):
     learned = toxicity.learn_lexicon(documents(spark, ODD_ROWS), labels(spark, marks))
     assert learned == STARTER_LEXICON

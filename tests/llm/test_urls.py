@@ -33,7 +33,7 @@ def address(seed, shady):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "HTTP://WWW.Example.NET/en/A?x=/y#z": ("www.example.net", "/en/A", "example.net/en/", ALLOW),
+        "HTTP://M.Example.NET/en/A?x=/y#z": ("m.example.net", "/en/A", "example.net/en/", ALLOW),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", BLOCK),
         "ftp://org/fr/x://y": ("org", "/fr/x://y", "org/fr/", ALLOW),
@@ -63,7 +63,8 @@ def test_scores_equal_a_plain_witten_bell_model(cramped_spark):
         for place in range(3, len(spelled)):
             chance = 1 / 43
             for after in filter(None, (seen[spelled[place - order : place]] for order in range(4))):
-                chance = (after[spelled[place]] + len(after) * chance) / (after.total() + len(after))
+                kinds = len(after)
+                chance = (after[spelled[place]] + kinds * chance) / (after.total() + kinds)
             total += math.log(chance)
         return total / (len(url) + 1)
 
@@ -84,7 +85,9 @@ def test_probabilities_are_calibrated_on_unseen_urls(spark):
     assert sum((chance > 0.5) == n % 2 for n, chance in enumerate(chances)) > 380
 
 
-@pytest.mark.parametrize("rows", [[(1, None), (1, None), (None, ""), (2, "x://net/" + "é" * 10**6)], []])
+@pytest.mark.parametrize(
+    "rows", [[(1, None), (1, None), (None, ""), (2, "x://net/" + "é" * 10**6)], []]
+)
 def test_without_examples_of_both_kinds_only_the_rules_block(spark, rows):
     found = records(urls.filter_urls(pages(spark, rows), queries.URL_RULES))
     assert Counter((row["page_id"], row["verdict"], row["block_probability"]) for row in found) == (
