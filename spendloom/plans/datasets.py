@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.operators import exposure, ledger, merge, orders, postings, reservations, spend, wbs
+from spendloom.operators.columns import empty_table
 from spendloom.operators.postings import Journal
 from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
 from spendloom.rules import BusinessRules
-from spendloom.schemas import PREPARED
+from spendloom.schemas import INPUTS, PREPARED
 from spendloom.sources.files import Files
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 from spendloom.sources.tables import find_table, read_rules, read_table
@@ -62,6 +63,10 @@ class Datasets:
             self._tables[name] = rows
         return self._tables[name]
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """An input table that a folder need not have."""
+        return self.table(name) if self.has(name) else empty_table(self.spark, INPUTS[name])
+
     def using(self, **datasets: DataFrame | Journal) -> "Datasets":
         """A copy in which the named datasets are the given ones, such as a stage's output."""
         copy = Datasets(self.spark, self.data_dir, self.snapshot_date, self.seen_by)

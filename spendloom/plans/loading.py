@@ -244,8 +244,8 @@ def _replayed(
     The exports are those of ``as_of``, so that day sees every row, whatever ``first_seen`` claims.
     """
 
-    def as_of(day: date) -> DataFrame:
+    def replay(day: date) -> DataFrame:
         seen_by = day if day < as_of else None
         return materialize(dataset(Datasets(data.spark, data.data_dir, seen_by=seen_by)))
 
-    return run_together(data.spark, *(partial(as_of, day) for day in days))
+    return run_together(data.spark, *(partial(replay, day) for day in days))

@@ -144,10 +144,10 @@ def apply_rule_actions(
     batch = "{}:{}".format(*actions.agg(F.count("*"), checksum).first())
     with TableStore(spark, output_dir).transaction() as tx:
         if not tx.has(ACTION_LOG, batch):
-            budget_lines = take_delivery(tx, Datasets(spark, data_dir)).table("cost_breakdown")
-            asked = conform(actions, RULE_ACTIONS)
+            data = take_delivery(tx, Datasets(spark, data_dir))
+            asked, budget = conform(actions, RULE_ACTIONS), data.table_or_empty("cost_breakdown")
             rules, earlier = tx.read(RULES), tx.read(MAPPINGS)
-            verdicts = rule_actions.judge_actions(asked, rules, earlier, budget_lines)
+            verdicts = rule_actions.judge_actions(asked, rules, earlier, budget)
             judged = tx.write(ACTION_LOG, verdicts.withColumn("judged_at", F.lit(now)), batch)
             mappings = tx.write(MAPPINGS, rule_actions.mappings_after_actions(earlier, judged, now))
             tx.write(RULES, rule_actions.rules_after_actions(rules, judged, mappings))

@@ -9,10 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.operators import forecasts, orders, spend
-from spendloom.operators.columns import empty_table
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
-from spendloom.schemas import INPUTS
 from spendloom.sources.store import Snapshot
 
 MAPPING_DETAIL_VIEW = "v_po_mapping_detail"
@@ -21,7 +19,7 @@ PROJECT_FINANCIALS_VIEW = "v_project_financials"
 
 def publish_views(data: Datasets, store: Snapshot) -> None:
     """Register both views over a store's lines and mappings and the budgets in ``data``."""
-    projects, budget_lines = (_table_or_empty(data, n) for n in ("projects", "cost_breakdown"))
+    projects, budget_lines = map(data.table_or_empty, ("projects", "cost_breakdown"))
     mappings, lines = store.read("po_mappings"), store.read("po_line_items")
     allocated = spend.allocations(mappings, budget_lines, lines)
     financials = spend.project_financials(projects, budget_lines, allocated, data.rules)
@@ -98,7 +96,7 @@ def amortised_spend_timeline(
 ) -> DataFrame:
     """The profit and loss timeline, with amortised mappings spread over their entered periods."""
     data = Datasets.of(spark, data_dir, output_dir)
-    split, terms = data.split_allocations, _table_or_empty(data, "amortisation_terms")
+    split, terms = data.split_allocations, data.table_or_empty("amortisation_terms")
     return spend.amortised_timeline(split, terms, as_of, months_ahead, amortisation_months)
 
 
@@ -148,7 +146,3 @@ def effective_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft the next forecast: the user's change, else the latest forecast, else the baseline."""
     data = Datasets(spark, data_dir)
     return forecasts.draft_next_version(data.table("projects"), data.table("cost_breakdown"))
-
-
-def _table_or_empty(data: Datasets, name: str) -> DataFrame:
-    return data.table(name) if data.has(name) else empty_table(data.spark, INPUTS[name])
