@@ -116,6 +116,8 @@ def _repeated_steps(texts: DataFrame, k: int) -> DataFrame:
     return (
         texts.select("document.*", "text")
         .where("doc_id IS NOT NULL")
+        # A task that is run again must cut the same slices, or its hot edges would go elsewhere.
+        .sortWithinPartitions("doc_id", "variant")
         .mapInArrow(partial(_edge_packets, k, buckets), _PACKET)
         .repartitionById(buckets, F.col("bucket").cast("int"))
         .mapInArrow(_find_sources, _STEP)
@@ -197,7 +199,7 @@ def _edge_packets(
 ) -> Iterator[pa.RecordBatch]:
     """One packet of edges for each slice of the input and each bucket."""
     for part in slices(batches, _SLICE_BYTES):
-        rows = sorted(set(zip(*(column.to_pylist() for column in part.columns), strict=True)))
+        rows = dict.fromkeys(zip(*(column.to_pylist() for column in part.columns), strict=True))
         doc_ids, variants, texts = zip(*rows, strict=True)
         hashes = [_window_hashes(text, k, _EDGE_SEED) for text in texts]
         sizes = np.array([len(windows) for windows in hashes])
