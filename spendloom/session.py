@@ -20,6 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Postings compress well and are costly to sort and price, so small shuffles are spread too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Where few lines are in scope, a Bloom filter of them thins a large scan before its shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "32000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "32000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
     # Streams keep state per order line, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -120,6 +120,15 @@ def test_one_shuffle_of_each_side_serves_the_whole_ledger(large_spark, small_dir
         assert "description" not in plan
 
 
+def test_large_scans_of_postings_are_thinned_to_the_lines_in_scope(large_spark, small_dir):
+    session = large_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    thinned = Datasets(session, small_dir).exposures
+    assert "might_contain" in final_plan(thinned)
+    assert bag(thinned) == bag(Datasets(large_spark, small_dir).exposures)
+
+
 def test_wide_lines_are_shuffled_once(large_spark, small_dir):
     plan = final_plan(Datasets(large_spark, small_dir).line_items).splitlines()
     depth = [len(re.match(r"[\s:+-]*", row)[0]) for row in plan]
