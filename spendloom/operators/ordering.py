@@ -1,6 +1,6 @@
 """Ranks and positions without sending a table through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,23 +10,30 @@ from spendloom.session import materialize
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
+Save = Callable[[DataFrame], DataFrame]
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+
+def sorted_slices(
+    rows: DataFrame, order: Sequence[Column | str], save: Save = materialize
+) -> DataFrame:
     """Sort into consecutive slices, numbered by ``slice``, with each row's ``place`` in its slice.
 
     The result is written down, because Spark picks new slice boundaries every time it sorts.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1
-    return materialize(ranges.withColumns({"slice": F.spark_partition_id(), "place": place}))
+    return save(ranges.withColumns({"slice": F.spark_partition_id(), "place": place}))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, save: Save = materialize
+) -> DataFrame:
     """Number all rows from 1 in ``order``, which should leave no ties.
 
-    Only the size of each slice is gathered in one place: one number per shuffle partition.
+    Only the size of each slice is gathered in one place: one number per shuffle partition. If
+    ``save`` is a checkpoint, the result also stays in order.
     """
-    slices = sorted_slices(rows, order)
+    slices = sorted_slices(rows, order, save)
     sizes = dict(slices.groupBy("slice").count().collect())
     starts = [0]
     for number in range(max(sizes, default=0)):

@@ -6,7 +6,6 @@ kept in the store's reports.
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from spendloom.plans import stages
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
 from spendloom.schemas import PREPARED
-from spendloom.session import materialize, run_together
+from spendloom.session import checkpoint, materialize
 from spendloom.sources.store import TableStore
 
 # A table is reconciled with its source by the first of these amounts that it has.
@@ -173,13 +172,9 @@ def _export_sorted(
     name: str, rows: DataFrame, order: list[Column | str], output_dir: str | None
 ) -> DataFrame:
     """Write the rows in one overall order, and return them with their ``export_position``."""
-    spark = rows.sparkSession
-    with TableStore(spark, output_dir).transaction() as tx:
-        numbered, _ = run_together(
-            spark,
-            partial(with_position, rows, order, "export_position"),
-            partial(tx.export_csv, name, rows.orderBy(*order)),
-        )
+    numbered = with_position(rows, order, "export_position", save=checkpoint)
+    with TableStore(rows.sparkSession, output_dir).transaction() as tx:
+        tx.export_csv(name, numbered.select(rows.columns))
     return numbered.select("export_position", *rows.columns)
 
 
