@@ -38,6 +38,8 @@ _OTHER_FAMILY, _ALL_FAMILIES = "other", ""
 _FEATURE_BITS, _LONGEST_GRAM = 14, 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _MIN_EXAMPLES_PER_LANGUAGE = 20
+# Every task gets the whole model, which this keeps under 100 MB.
+_MAX_MACHINES = 1_500
 _MAX_DUAL, _MAX_EPOCHS, _TOLERANCE = 10.0, 30, 0.05
 # A text on a machine's margin gets a confidence of 0.98, and one on its boundary gets 0.5.
 _CONFIDENCE_SLOPE = 4.0
@@ -186,6 +188,8 @@ def _train_contests(
 ) -> dict[str, Contest]:
     labels = {contest: tuple(sorted(set(teams.values()))) for contest, teams in entrants.items()}
     duels = {contest: list(combinations(names, 2)) for contest, names in labels.items()}
+    if sum(map(len, duels.values())) > _MAX_MACHINES:
+        raise ValidationFailed("too many languages share a family; divide them into more families")
     sides = [
         (contest, number, language, 1.0 if label == pair[0] else -1.0)
         for contest, teams in entrants.items()

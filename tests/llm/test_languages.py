@@ -76,6 +76,8 @@ def test_models_of_one_language_and_of_none(spark):
 def test_too_many_labels_are_refused_rather_than_dropped(spark):
     with pytest.raises(ValidationFailed):
         languages.learn_languages(labelled(spark, [("a", "x"), ("b", "y")]), max_examples=20)
+    with pytest.raises(ValidationFailed, match="families"):
+        languages.learn_languages(labelled(spark, [("a", str(label)) for label in range(60)]))
 
 
 def test_held_out_accuracy(spark, medium_dir):
