@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.texts import offsets_of, slices, text_bytes
+from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, slices, text_bytes
 from spendloom.llm.tokens import ID_BYTES, ID_TYPE, TokenizerFile
 
 _SLICE_BYTES = 2 << 20
@@ -51,7 +51,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     trims: int = 3,
-    pieces_per_group: int = 8_192,
+    pieces_per_group: int = 4_096,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
@@ -168,7 +168,7 @@ def _cut_pieces(
     encode, end = tokenizer.encoder(), np.array(end_id, ID_TYPE).tobytes()
     for part in slices(batches, _SLICE_BYTES):
         pieces = []
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
             ids += end
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, capacity):
@@ -184,15 +184,14 @@ def _pack_group(group: pa.Table, capacity: int, trims: int) -> pa.Table:
     for number, members in enumerate(fill_windows(lengths.tolist(), capacity)):
         sequence[members], offset[members] = number, offsets_of(lengths[members])[:-1]
     # The parts are in order, so they divide the same bytes as the whole pieces, only more finely.
-    bounds = pa.py_buffer(offsets_of(lengths * ID_BYTES).astype(np.int32))
-    tokens = whole["ids"].combine_chunks().buffers()[2]
+    tokens, _ = joined_bytes(whole["ids"].combine_chunks())
     return pa.table(
         {
             "doc_id": whole["doc_id"].take(item),
             "start": whole["start"].to_numpy()[item] + skipped,
             "length": lengths,
             "doc_tokens": whole["doc_tokens"].take(item),
-            "ids": pa.Array.from_buffers(pa.binary(), len(item), [None, bounds, tokens]),
+            "ids": cut_bytes(tokens, offsets_of(lengths * ID_BYTES)),
             "sequence_id": (whole["group"][0].as_py() << 32) + sequence,
             "offset": offset,
         }

@@ -44,6 +44,20 @@ def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, stop - start)
 
 
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary values end to end, without a copy, and the offsets between them."""
+    wide = texts.cast(pa.large_binary())
+    _, bounds, data = wide.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The binary values that lie between the offsets: the reverse of ``joined_bytes``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -1,18 +1,22 @@
 """Running a ``tokenizers`` file in tasks, without encoding the same word again and again."""
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from spendloom.llm.texts import cut_bytes, joined_bytes
+
 ID_TYPE, ID_BYTES = "<u4", 4
 
-_CACHED_WORDS = 600_000
-_PROBE = " It's one  word,\tthen 23 more.\r\n\nÉtude ΟΔΟΣ \x0b e\x0ć ... 's "
+_CACHED_WORDS, _WORDS_AT_ONCE = 600_000, 256
+_PROBE = " It's one  word,\tthen 23 more...\r\n\nÉtude ΟΔΟΣ \v e\f\u0301 e.g.,'s Last.one"
 _SEPARATOR = "\x01"
 
 
@@ -24,39 +28,64 @@ class TokenizerFile:
         # A Python worker keeps its copy of a broadcast, so this cache serves its later tasks too.
         self._cache = spark.sparkContext.broadcast({})
 
-    def encoder(self) -> Callable[[list[bytes]], list[bytes]]:
+    def encoder(self) -> Callable[[pa.Array], list[bytes]]:
         """A function from UTF-8 texts to their packed ids, to which no special tokens are added.
 
-        A tokenizer that drops white space treats every word alike wherever it stands, so its words
-        are encoded once and remembered. Any other is given the whole texts.
+        A tokenizer that drops white space and case treats a word alike wherever it stands, so its
+        words are encoded once and remembered. Any other is given the whole texts.
         """
+        # A task has one core, and every further thread would hold on to memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = _encode_each(tokenizer, [_PROBE.encode(), *_PROBE.encode().split()])
-        if whole == b"".join(words):
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = [f"{_PROBE} {added} {added.title()}".encode()]
+        if _encode_by_word(tokenizer, {}, pa.array(probe)) == _encode_each(tokenizer, probe):
             return partial(_encode_by_word, tokenizer, self._cache.value)
-        return partial(_encode_each, tokenizer)
+        return lambda texts: _encode_each(tokenizer, texts.to_pylist())
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
     decoded = [text.decode(errors="replace") for text in texts]
     encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict, texts: list[bytes]) -> list[bytes]:
-    if len(known) > _CACHED_WORDS:
-        # The words met first are the commonest, so the later half makes room.
-        for _ in range(len(known) // 2):
-            known.popitem()
-    split = [text.split() for text in texts]
-    new = list(set().union(*split).difference(known))
-    known.update(zip(new, _encode_words(tokenizer, new), strict=True))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+def _encode_by_word(tokenizer: Tokenizer, known: dict, texts: pa.Array) -> list[bytes]:
+    # The words met first are the commonest, so the latest make room.
+    while len(known) > _CACHED_WORDS:
+        known.popitem()
+    words, firsts = _words(texts)
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    for new in batched([word for word in distinct if word not in known], _WORDS_AT_ONCE):
+        known.update(zip(new, _encode_words(tokenizer, new), strict=True))
+    encoded = pa.array(list(map(known.__getitem__, distinct)), pa.binary())
+    ids, offsets = joined_bytes(encoded.take(numbered.indices))
+    return cut_bytes(ids, offsets[firsts]).to_pylist()
+
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the first word of each text.
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    So that words repeat more often, they lose an initial capital and a comma or full stop after a
+    letter becomes a word of its own.
+    """
+    data, starts = joined_bytes(texts)
+    space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    small = (data >= ord("a")) & (data <= ord("z"))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-1] = np.roll(space, 1) | np.roll(small, 1) & ((data == ord(",")) | (data == ord(".")))
+    begins[starts] = True
+    initial = begins[:-1] & (data >= ord("A")) & (data <= ord("Z")) & np.roll(small, -1)
+    letters = np.where(initial, data | 0x20, data)[~space]
+    cuts = np.flatnonzero(np.append(begins[:-1][~space], True))
+    firsts = np.flatnonzero(begins[:-1] & ~space).searchsorted(starts)
+    return cut_bytes(letters, cuts), firsts
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:
     """Encode the words as one text with a separator after each, which is much the faster way.
 
     If the separators cannot be told from the words afterwards, each word is encoded alone.

@@ -15,6 +15,7 @@ ODD_ROWS = [
     (903, "12345 !?"),
     (904, "one"),
     (905, "Ünï cödé\u00a0漢字 🙂 İstanbul ΟΔΟΣ e\u0301 \x00 \x1c <|endoftext|> \x01 it's"),
+    (908, "J\u030c Ab Cd.e, <|Endoftext|> X"),
     (906, "the same row twice"),
     (906, "the same row twice"),
     (907, "one id"),
