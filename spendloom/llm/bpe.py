@@ -1,9 +1,12 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-Each task splits a block of texts into words and lists the block's distinct ones. Spark folds the
-ranked merges over the bytes of those, and puts the documents together from the encoded words.
-Nothing is shuffled: words are distinct within a block, because joining a corpus-wide dictionary
-back to every occurrence would move several times the corpus.
+Spark folds the ranked merges over the bytes of each distinct word, taking each merge from a literal
+table by its rank, and puts the documents together from the encoded words. A merge can apply only to
+a word that contains its bytes, so each word is folded over just those few ranks.
+
+The corpus's commonest words are encoded once and broadcast, and the rare ones once in each block of
+texts. So no text is shuffled, whereas joining one dictionary of all words back to every occurrence
+would move several times the corpus.
 """
 
 import base64
@@ -12,26 +15,26 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import batched, chain, count, pairwise
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.texts import offsets_of, slices, text_bytes
+from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, runs_of, slices, text_bytes
 
 # Contractions, words, numbers, punctuation and white space: no merge crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 32 << 20
-_BLOCK = "words array<array<int>>, documents array<struct<doc_id: bigint, words: array<int>>>"
-_RANK_BUCKETS = 32_749
-_LONG_WORD = 128
-
-Rank = Callable[[Column, Column], Column]
+_BLOCK_BYTES, _WORDS_AT_ONCE = 6 << 20, 8_192
+# These bound the broadcast at under 100 MB. They affect only speed.
+_COMMON_CHUNKS, _COMMON_CHUNK_BYTES = 500_000, 32
 
 
 @dataclass(frozen=True)
@@ -48,17 +51,20 @@ class Vocabulary:
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls(tuple(tokens.get(rank, b"") for rank in range(max(tokens) + 1)), pattern)
 
-    def byte_ids(self) -> np.ndarray:
-        """The id of each of the 256 single bytes."""
-        return np.array([self.tokens.index(bytes([byte])) for byte in range(256)], np.int32)
-
-    def merges(self) -> Iterator[tuple[int, int, int]]:
-        """The ids of every two tokens that together spell a third, and the id of that one."""
-        ids = {token: rank for rank, token in enumerate(self.tokens)}
-        for token, rank in ids.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in ids and token[cut:] in ids:
-                    yield ids[token[:cut]], ids[token[cut:]], rank
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """By rank, the two ids that each merge joins: what the earlier merges make of its bytes."""
+        ranks, merges = {token: rank for rank, token in enumerate(self.tokens)}, {}
+        for token, rank in ranks.items():
+            pieces = [bytes([byte]) for byte in token]
+            while len(pieces) > 2:
+                joined = [ranks.get(left + right, rank) for left, right in pairwise(pieces)]
+                if min(joined) >= rank:
+                    raise ValueError(f"token {rank} is not the merge of two earlier ones")
+                at = joined.index(min(joined))
+                pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+            if len(pieces) == 2:
+                merges[rank] = ranks[pieces[0]], ranks[pieces[1]]
+        return merges
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -68,24 +74,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     as they are, and an empty table gives an empty result. Of merges that tie, the leftmost goes
     first. There are no special tokens, and no limit on the length of a text or a word.
     """
-    split = partial(_split_blocks, vocabulary.pattern, vocabulary.byte_ids())
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-
-    def encoded_words(table: Column) -> Column:
-        rank = partial(_look_up_rank, table, len(vocabulary.tokens))
-        return F.transform("words", lambda word: _merge_word(word, rank))
-
-    def assemble(words: Column) -> Column:
-        return F.transform(
-            "documents",
-            lambda document: F.struct(
-                document["doc_id"].alias("doc_id"),
-                F.flatten(F.transform(document["words"], lambda n: words[n])).alias("ids"),
-            ),
-        )
-
-    encoded = _let(_let(_rank_table(vocabulary), encoded_words), assemble)
-    return texts.mapInArrow(split, _BLOCK).select(F.inline(encoded))
+    texts = documents.select(F.col("doc_id").cast("long").alias("key"), text_bytes().alias("text"))
+    merges = _merge_table(vocabulary)
+    common = (
+        texts.mapInArrow(partial(_repeated_chunks, vocabulary.pattern), "text binary, hits bigint")
+        .groupBy("text")
+        .agg(F.sum("hits").alias("hits"))
+        .orderBy(F.desc("hits"), "text")
+        .limit(_COMMON_CHUNKS)
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("text AS key", "text")
+    )
+    nothing = pa.schema({"key": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
+    known = _encode(common, vocabulary, merges, nothing).toArrow().cast(nothing.schema)
+    return _encode(texts, vocabulary, merges, known).withColumnRenamed("key", "doc_id")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -101,105 +103,152 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda n: F.get(table, n)), "").cast("binary")
 
 
-def _split_blocks(
-    pattern: str, byte_ids: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words as byte ids, and its documents as word numbers."""
-    split = regex.compile(pattern).findall
+def _encode(texts: DataFrame, vocabulary: Vocabulary, merges: Column, known: pa.Table) -> DataFrame:
+    """The ``ids`` of each ``text`` by its ``key``, given those of some ``known`` chunks."""
 
-    def lists(lengths: list[int], values: np.ndarray | pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays(offsets_of(lengths), values)
+    def encoded(word: Column, table: Column) -> Column:
+        folded = _fold(word["ids"], word["ranks"], table)
+        return F.when(F.size(word["ranks"]) > 0, folded).otherwise(word["ids"])
 
-    for block in slices(batches, _BLOCK_BYTES):
-        numbers = defaultdict(count().__next__)
-        texts = (text.as_py().decode(errors="replace") for text in block["text"])
-        numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
-        words = [word.encode() for word in numbers]
-        spelled = lists(list(map(len, words)), byte_ids[np.frombuffer(b"".join(words), np.uint8)])
-        documents = pa.StructArray.from_arrays(
-            [block["doc_id"], lists(list(map(len, numbered)), np.concatenate(numbered))],
-            ["doc_id", "words"],
-        )
-        yield pa.record_batch(
-            {"words": lists([len(words)], spelled), "documents": lists([len(block)], documents)}
+    def assemble(words: Column) -> Column:
+        return F.transform(
+            "texts",
+            lambda text: F.struct(
+                text["key"].alias("key"),
+                F.flatten(F.transform(text["words"], lambda n: words[n])).alias("ids"),
+            ),
         )
 
-
-def _rank_table(vocabulary: Vocabulary) -> Column:
-    """The literal map from two ids to their merge, in buckets since Spark scans maps linearly."""
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for left, right, rank in vocabulary.merges():
-        pair = left * len(vocabulary.tokens) + right
-        buckets[pair % _RANK_BUCKETS][pair] = rank
-    spelled = F.lit(json.dumps(buckets, separators=(",", ":")))
-    return F.from_json(spelled, "array<map<string, int>>").cast("array<map<bigint, int>>")
-
-
-def _look_up_rank(table: Column, size: int, left: Column, right: Column) -> Column:
-    pair = left.cast("long") * size + right
-    return table[(pair % _RANK_BUCKETS).cast("int")][pair]
-
-
-def _merge_word(word: Column, rank: Rank) -> Column:
-    """Both folds give the same ids. The second is dearer per step but needs far fewer of them."""
-    return F.when(F.size(word) <= _LONG_WORD, _fold_pair_by_pair(word, rank)).otherwise(
-        _fold_rank_by_rank(word, rank)
+    block = (
+        "words array<struct<ids: array<int>, ranks: array<int>>>,"
+        f" texts array<struct<key: {dict(texts.dtypes)['key']}, words: array<int>>>"
     )
+    shared = texts.sparkSession.sparkContext.broadcast(known.combine_chunks())
+    words = _let(merges, lambda table: F.transform("words", lambda word: encoded(word, table)))
+    blocks = texts.mapInArrow(partial(_split_blocks, vocabulary, shared), block)
+    return blocks.select(F.inline(_let(words, assemble)))
 
 
-def _fold_pair_by_pair(word: Column, rank: Rank) -> Column:
-    """Merge the best pair at each step, and look up only the two ranks beside it afresh.
+def _fold(byte_ids: Column, ranks: Column, merges: Column) -> Column:
+    """Apply the merges of the ascending ``ranks`` to a word, and give its ids.
 
-    ``gaps[n]`` is the rank of the merge that would close the gap before id n.
+    On the way the ids are spelled out, as in `` 71, 68,``. A merge is then one ``replace``, which
+    joins every occurrence from the left, and costs a fraction of cutting up an array.
     """
 
-    def state(ids: Column, gaps: Column) -> Column:
-        return F.struct(ids.alias("ids"), gaps.alias("gaps"))
+    def merge(word: Column, rank: Column) -> Column:
+        return F.replace(word, merges["pairs"][rank], merges["results"][rank])
 
-    def close(ids: Column, gaps: Column, at: Column) -> Column:
-        merged = gaps[at]
-        beside = F.array(rank(F.get(ids, at - 2), merged), rank(merged, F.get(ids, at + 1)))
-        return state(
-            F.concat(F.slice(ids, 1, at - 1), F.array(merged), F.slice(ids, at + 2, _LONG_WORD)),
-            F.concat(F.slice(gaps, 1, at - 1), beside, F.slice(gaps, at + 3, _LONG_WORD)),
-        )
+    def ids(word: Column) -> Column:
+        return F.split(F.rtrim(word, F.lit(",")), ",").cast("array<int>")
 
-    def step(now: Column, _: Column) -> Column:
-        ids, gaps = now["ids"], now["gaps"]
-        best = F.array_min(gaps)
-        place = F.array_position(gaps, best).cast("int") - 1
-        return F.when(best.isNull(), now).otherwise(_let(place, lambda at: close(ids, gaps, at)))
+    spelled = F.concat(F.lit(" "), F.array_join(byte_ids.cast("array<string>"), ", "), F.lit(","))
+    return F.aggregate(ranks, spelled, merge, ids)
 
-    gaps = F.transform(word, lambda right, n: rank(F.get(word, n - 1), right))
-    return F.aggregate(word, state(word, gaps), step)["ids"]
 
+def _merge_table(vocabulary: Vocabulary) -> Column:
+    """The literal map from each rank to its pair and its result, as arrays: Spark scans maps."""
+    ranks, merges = range(len(vocabulary.tokens)), vocabulary.merges()
+    table = {
+        "pairs": ["".join(f" {n}," for n in merges.get(rank, ())) for rank in ranks],
+        "results": [f" {rank}," for rank in ranks],
+    }
+    return F.from_json(F.lit(json.dumps(table)), "pairs array<string>, results array<string>")
 
-def _fold_rank_by_rank(word: Column, rank: Rank) -> Column:
-    """Merge every occurrence of the best pair at each step.
 
-    That is safe in a trained vocabulary, where a merge only makes pairs of a later rank.
+def _split_blocks(
+    vocabulary: Vocabulary, known: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per block: its distinct words, and its texts as numbers of those words.
+
+    A known chunk counts as one word that needs no more merges.
     """
+    split, describe = regex.compile(vocabulary.pattern).findall, _word_describer(vocabulary)
+    for block in slices(batches, _BLOCK_BYTES):
+        chunks, firsts = _chunks(block["text"], vocabulary.pattern)
+        distinct = chunks.dictionary_encode()
+        places = pc.index_in(distinct.dictionary, known.value["key"])
+        done = known.value["ids"].take(places.drop_null()).combine_chunks()
+        is_new = places.is_null().to_numpy(zero_copy_only=False)
+
+        numbers = defaultdict(count(len(done)).__next__)
+        new = distinct.dictionary.filter(is_new).to_numpy(zero_copy_only=False)
+        numbered = ([numbers[word] for word in split(c.decode(errors="replace"))] for c in new)
+        known_first = pa.concat_arrays(
+            [
+                _lists(np.ones(len(done), int), np.arange(len(done), dtype=np.int32)),
+                pa.array(numbered, done.type),
+            ]
+        )
+        in_order = known_first.take(is_new.argsort(stable=True).argsort()).take(distinct.indices)
+        by_text = pa.ListArray.from_arrays(in_order.offsets.take(firsts), in_order.values)
+        texts = pa.StructArray.from_arrays([block["key"], by_text], ["key", "words"])
+        finished = pa.StructArray.from_arrays(
+            [done, pa.nulls(len(done), done.type)], ["ids", "ranks"]
+        )
+        words = pa.concat_arrays([finished, *map(describe, batched(numbers, _WORDS_AT_ONCE))])
+        yield pa.record_batch(
+            {"words": _lists([len(words)], words), "texts": _lists([len(texts)], texts)}
+        )
 
-    def state(ids: Column, done: Column) -> Column:
-        return F.struct(ids.alias("ids"), done.alias("done"))
 
-    def close(ids: Column, ranks: Column, best: Column) -> Column:
-        marks = F.array_join(F.transform(ranks, lambda r: F.when(r == best, "m").otherwise("k")), "")
-        # From the left, each merging id absorbs the next one, even if that could merge as well.
-        for pair in ("mm", "mk"):
-            marks = F.replace(marks, F.lit(pair), F.lit("m-"))
-        merged = F.zip_with(
-            ids, F.split(marks, ""), lambda n, mark: F.when(mark == "m", best).when(mark == "k", n)
+def _repeated_chunks(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short chunks that repeat within a block, with their counts."""
+    for block in slices(batches, _BLOCK_BYTES):
+        chunks, hits = _chunks(block["text"], pattern)[0].value_counts().flatten()
+        is_short = pc.binary_length(chunks).to_numpy() <= _COMMON_CHUNK_BYTES
+        yield pa.record_batch({"text": chunks, "hits": hits}).filter(
+            is_short & (hits.to_numpy() > 1)
         )
-        return state(F.filter(merged, lambda n: n.isNotNull()), best.isNull())
 
-    def step(now: Column, _: Column) -> Column:
-        ids = now["ids"]
-        ranks = F.transform(ids, lambda left, n: rank(left, F.get(ids, n + 1)))
-        closed = _let(ranks, lambda known: _let(F.array_min(known), lambda b: close(ids, known, b)))
-        return F.when(now["done"], now).otherwise(closed)
 
-    return F.aggregate(word, state(word, F.lit(False)), step)["ids"]
+def _chunks(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts in chunks that can each be split into words alone, and every text's first chunk.
+
+    The usual pattern always starts a word at a space that has a visible character on either side,
+    so most chunks are one word with any punctuation. Under another pattern, a text is one chunk.
+    """
+    data, starts = joined_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        visible = (data > ord(" ")) & (data <= ord("~"))
+        follows = np.roll(visible, -1)
+        follows[starts[starts > 0] - 1] = False
+        is_cut[:-1] = (data == ord(" ")) & (np.roll(visible, 1) | follows)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), cuts.searchsorted(starts)
+
+
+def _word_describer(vocabulary: Vocabulary) -> Callable[[Sequence[str]], pa.StructArray]:
+    """A function that gives the ids of each word's bytes, and the ranks of the tokens within it."""
+    byte_ids = np.array([vocabulary.tokens.index(bytes([byte])) for byte in range(256)], np.int32)
+    automaton = ahocorasick.Automaton()
+    for rank, token in enumerate(vocabulary.tokens):
+        if len(token) > 1:
+            automaton.add_word(token.decode("latin-1"), rank)
+    automaton.make_automaton()
+
+    def describe(words: Sequence[str]) -> pa.StructArray:
+        encoded = [word.encode() for word in words]
+        lengths = np.array([len(word) for word in encoded], np.int64)
+        # Bytes are searched as Latin-1 characters, so any other character keeps the words apart.
+        searched = "Ā".join(word.decode("latin-1") for word in encoded)
+        hits = chain.from_iterable(automaton.iter(searched) if len(automaton) else ())
+        places, ranks = np.fromiter(hits, np.int64).reshape(-1, 2).T
+        found = np.sort(np.repeat(np.arange(len(words)), lengths + 1)[places] << 32 | ranks)
+        found = found[runs_of(found)[0]]
+        columns = {
+            "ids": _lists(lengths, byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]),
+            "ranks": _lists(np.bincount(found >> 32, minlength=len(words)), found.astype(np.int32)),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    return describe
+
+
+def _lists(lengths: np.ndarray | list[int], values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths), values)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -31,6 +31,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(cramped_spark, vocabulary
         *("".join(pick.choices("aab=", k=600)) for _ in range(5)),
         *("".join(pick.choices("ethanois", k=length)) for length in (127, 130, 2_000)),
         *("".join(pick.choices(" \n\t'sdé漢🙂1.", k=80)) for _ in range(60)),
+        *("".join(pick.choices("  a\u00a0\u2003", k=6)) for _ in range(200)),
         "ha" * 400 + " " * 300 + "-" * 333 + "\n" * 201,
         prose(1, 60_000),
     ]
@@ -47,6 +48,12 @@ def test_of_equal_merges_the_leftmost_goes_first(spark):
     encoded = bpe.encode(documents(spark, [(1, "aaa")]), tiny)
     assert by_key(encoded, "doc_id", "ids") == {1: [256, ord("a")]}
     assert bpe.encode(documents(spark, []), tiny).count() == 0
+    assert bpe.encode(documents(spark, [(1, None)]), tiny).first().ids == []
+
+
+def test_a_token_that_no_merge_can_make_is_refused():
+    with pytest.raises(ValueError, match="token 256"):
+        bpe.Vocabulary((*(bytes([byte]) for byte in range(256)), b"abc")).merges()
 
 
 def test_decoding_keeps_partial_characters_and_skips_unknown_ids(spark):
@@ -55,7 +62,7 @@ def test_decoding_keeps_partial_characters_and_skips_unknown_ids(spark):
     assert spark.range(1).select(decoded).first()[0] == b"\xc3\x00"
 
 
-def test_the_round_trip_report_digests_every_document_without_a_shuffle(spark, small_dir, vocabulary):
+def test_the_report_digests_every_document_without_a_shuffle(spark, small_dir, vocabulary):
     def digests(text):
         ids = np.array(encode(text), "<u4")
         return len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
