@@ -205,6 +205,12 @@ class Datasets:
 
     # Mapped spend
 
+    @cached_property
+    def mapped(self) -> "Datasets":
+        """A copy whose ledger, and so whose balances, cover only the lines that have a mapping."""
+        ids = self.table("stored_lines").join(self.table("po_mappings"), "po_line_item_id", "semi")
+        return self.using(kept_lines=self.kept_lines.join(ids, "po_line_id", "semi"))
+
     def stored_lines_after(self, batch: DataFrame) -> DataFrame:
         """The stored lines as a load of ``batch`` would leave them."""
         return merge.merge_lines(self.table("stored_lines"), batch, RUN_TIME, insert=False)
@@ -217,10 +223,10 @@ class Datasets:
 
     @cached_property
     def split_allocations(self) -> DataFrame:
-        return spend.with_split(self.allocations_of(self.balances), self.rules)
+        return spend.with_split(self.allocations_of(self.mapped.balances), self.rules)
 
     @cached_property
     def project_financials(self) -> DataFrame:
         projects, budget_lines = self.table("projects"), self.table("cost_breakdown")
-        allocated = self.allocations_of(self.balances)
+        allocated = self.allocations_of(self.mapped.balances)
         return spend.project_financials(projects, budget_lines, allocated, self.rules)

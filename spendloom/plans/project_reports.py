@@ -31,7 +31,7 @@ def publish_views(data: Datasets, store: Snapshot) -> None:
 def mapping_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every mapping with its budget line, project and order line; also registered as a view."""
     data = Datasets.of(spark, data_dir, output_dir)
-    lines = orders.with_balances(data.lines, data.cost_totals, data.rules)
+    lines = orders.with_balances(data.lines, data.mapped.cost_totals, data.rules)
     planning = map(data.table, ("po_mappings", "cost_breakdown", "projects"))
     detail = spend.mapping_detail(*planning, data.stored_lines_after(lines))
     detail.createOrReplaceTempView(MAPPING_DETAIL_VIEW)
@@ -68,7 +68,8 @@ def split_mapped_amount(
 ) -> DataFrame:
     """Split each mapped amount into what has hit profit and loss and what still will."""
     data = Datasets.of(spark, data_dir, output_dir)
-    mapped = spend.with_lines(data.table("po_mappings"), data.stored_lines_after(data.balances))
+    lines = data.stored_lines_after(data.mapped.balances)
+    mapped = spend.with_lines(data.table("po_mappings"), lines)
     return spend.with_split(mapped, data.rules).select(
         "mapping_id", "mapped_amount", "share", "used_fallback", "actual_amount", "future_amount"
     )
@@ -106,7 +107,8 @@ def budget_burn_down(
     """How recognised cost uses up each project's latest budget, month by month as it was posted."""
     data = Datasets.of(spark, data_dir, output_dir)
     budgets = forecasts.project_budgets(data.table("projects"), data.table("cost_breakdown"))
-    return spend.burn_down(data.allocations_of(data.balances), data.ledger, budgets, as_of)
+    allocated = data.allocations_of(data.mapped.balances)
+    return spend.burn_down(allocated, data.mapped.ledger, budgets, as_of)
 
 
 def promise_dates(
