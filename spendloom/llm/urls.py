@@ -185,13 +185,17 @@ def _smooth(grams: np.ndarray) -> np.ndarray:
 
 def _mean_log_ratio(spark: SparkSession, tables: np.ndarray, table: Column) -> Column:
     """The log-likelihood ratio per symbol of ``url``, by the given one of the ``tables``."""
-    shared = spark.sparkContext.broadcast(tables)
+    # Unseen contexts repeat the rows of shorter ones, so the tables travel well compressed.
+    shared = spark.sparkContext.broadcast(pa.compress(tables.tobytes(), "zstd", asbytes=True))
+    size = tables.nbytes
 
     @F.arrow_udf("double")
-    def mean_log_ratio(urls: pa.Array, table: pa.Array) -> pa.Array:
-        grams, sizes = _grams(urls)
-        ratios = shared.value[np.repeat(table.to_numpy(), sizes), grams].astype(np.float64)
-        return pa.array(np.add.reduceat(ratios, offsets_of(sizes)[:-1]) / sizes)
+    def mean_log_ratio(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cells = np.frombuffer(pa.decompress(shared.value, size, "zstd"), np.float32)
+        for urls, chosen in batches:
+            grams, sizes = _grams(urls)
+            ratios = cells[np.repeat(chosen.to_numpy(), sizes) * _GRAMS + grams].astype(np.float64)
+            yield pa.array(np.add.reduceat(ratios, offsets_of(sizes)[:-1]) / sizes)
 
     return mean_log_ratio(text_bytes("url"), table)
 
