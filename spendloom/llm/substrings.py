@@ -17,7 +17,7 @@ The checksum is independent of the edge hashes, so a collision of those cannot r
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress, repeat
+from itertools import compress, groupby, repeat
 from math import ceil
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ from spendloom.llm.texts import offsets_of, places_in_runs, runs_of, slices, tex
 from spendloom.operators.skew import HotKeys
 from spendloom.session import checkpoint, materialize, task_count
 
-_SLICE_BYTES, _BUCKET_BYTES = 4 << 20, 12 << 20
+_SLICE_BYTES, _BUCKET_BYTES = 2 << 20, 12 << 20
 _EDGE_SEED, _CHECKSUM_SEED = 1, 2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # An edge with more occurrences than this in one slice of the input is treated as hot.
@@ -112,15 +112,17 @@ def _judge(documents: DataFrame, k: int) -> DataFrame:
 def _repeated_steps(texts: DataFrame, k: int) -> DataFrame:
     """The occurrences of edges that an earlier document has too, ``shift`` words further on."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(task_count(texts.sparkSession), ceil(size / _BUCKET_BYTES))
+    tasks = task_count(texts.sparkSession)
+    buckets = max(tasks, ceil(size / _BUCKET_BYTES))
     return (
         texts.select("document.*", "text")
         .where("doc_id IS NOT NULL")
         # A task that is run again must cut the same slices, or its hot edges would go elsewhere.
         .sortWithinPartitions("doc_id", "variant")
         .mapInArrow(partial(_edge_packets, k, buckets), _PACKET)
-        .repartitionById(buckets, F.col("bucket").cast("int"))
-        .mapInArrow(_find_sources, _STEP)
+        .repartitionById(tasks, F.col("bucket").cast("int"))
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_steps_by_bucket, _STEP)
     )
 
 
@@ -273,22 +275,34 @@ def _unsqueeze(squeezed: bytes, count: int) -> np.ndarray:
     return planes.reshape(8, -1).T.ravel().view(np.int64)
 
 
-def _find_sources(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within one bucket, refer each edge of a later document to the edge's first occurrence."""
-    parts = [_unpack(packet) for batch in packets for packet in batch.to_pylist()]
-    if not parts:
-        return
-    found = _Occurrences(*map(np.concatenate, zip(*parts, strict=True)))
-    parts.clear()
-    order = np.argsort(found.edge)
-    equal = np.diff(found.edge[order]) == 0
-    found = found.take(order[np.append(equal, False) | np.append(False, equal)])
+def _steps_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task takes its buckets one at a time, so its memory does not grow with the corpus."""
+    packets = (packet.as_py() for batch in batches for packet in batch.to_struct_array())
+    for _, bucket in groupby(packets, lambda packet: packet["bucket"]):
+        yield _find_sources(_repeated_edges(list(bucket)))
+
+
+def _repeated_edges(packets: list[dict[str, bytes]]) -> _Occurrences:
+    """The edges that occur more than once. Most do not, and their coordinates are never held."""
+    edges = [np.frombuffer(packet["edges"], np.int64) for packet in packets]
+    together = np.concatenate(edges)
+    order = np.argsort(together)
+    twins = np.flatnonzero(np.diff(together[order]) == 0)
+    repeated = np.zeros(len(order), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    masks = np.split(repeated, np.cumsum([len(each) for each in edges[:-1]], dtype=np.int64))
+    parts = (_unpack(packet).take(mask) for packet, mask in zip(packets, masks, strict=True))
+    return _Occurrences(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _find_sources(found: _Occurrences) -> pa.RecordBatch:
+    """Refer each edge of a later document to the edge's first occurrence."""
     found = found.take(np.lexsort(found[::-1]))
     source = found.take(np.repeat(*runs_of(found.edge)))
     later = np.flatnonzero(found.doc_id > source.doc_id)
     later = later[np.lexsort((found.position[later], found.doc_id[later]))]
     step, source = found.take(later), source.take(later)
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": step.doc_id,
             "variant": step.variant,
