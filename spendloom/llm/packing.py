@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, slices, text_bytes
 from spendloom.llm.tokens import ID_BYTES, ID_TYPE, TokenizerFile
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 _TEXT_BYTES_PER_TOKEN = 4
 _PIECE = pa.schema(
     [

@@ -1,9 +1,9 @@
 """Running a ``tokenizers`` file in tasks, without encoding the same word again and again."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +15,10 @@ from spendloom.llm.texts import cut_bytes, joined_bytes
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
-_CACHED_WORDS, _WORDS_AT_ONCE = 600_000, 256
+_CACHED_WORDS = 800_000
+# The letters of ASCII and the accented ones of Latin-1.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = " It's one  word,\tthen 23 more...\r\n\nÉtude ΟΔΟΣ \v e\f\u0301 e.g.,'s Last.one"
-_SEPARATOR = "\x01"
 
 
 class TokenizerFile:
@@ -32,17 +33,19 @@ class TokenizerFile:
         """A function from UTF-8 texts to their packed ids, to which no special tokens are added.
 
         A tokenizer that drops white space and case treats a word alike wherever it stands, so its
-        words are encoded once and remembered. Any other is given the whole texts.
+        words are encoded once and remembered. One that fails a trial of that gets the whole texts.
         """
         # A task has one core, and every further thread would hold on to memory of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = [f"{_PROBE} {added} {added.title()}".encode()]
-        if _encode_by_word(tokenizer, {}, pa.array(probe)) == _encode_each(tokenizer, probe):
-            return partial(_encode_by_word, tokenizer, self._cache.value)
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            added = " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+            probe = [f"{_PROBE} {_LETTERS} {added} {added.title()}".encode()]
+            by_word = partial(_encode_by_word, _word_encoder(tokenizer))
+            if by_word({}, pa.array(probe)) == _encode_each(tokenizer, probe):
+                return partial(by_word, self._cache.value)
         return lambda texts: _encode_each(tokenizer, texts.to_pylist())
 
 
@@ -52,17 +55,36 @@ def _encode_each(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict, texts: pa.Array) -> list[bytes]:
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """A word of plain letters is respelled letter by letter, which skips the costly splitting."""
+
+    def spelled(letter: str) -> str:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(
+            tokenizer.normalizer.normalize_str(letter)
+        )
+        return "".join(piece for piece, _ in pieces)
+
+    spelling, model = {ord(letter): spelled(letter) for letter in _LETTERS}, tokenizer.model
+
+    def encode(word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.strip(_LETTERS):
+            return _encode_each(tokenizer, [word])[0]
+        tokens = model.tokenize(text.translate(spelling))
+        return b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokens])
+
+    return encode
+
+
+def _encode_by_word(encode: Callable[[bytes], bytes], known: dict, texts: pa.Array) -> list[bytes]:
     # The words met first are the commonest, so the latest make room.
     while len(known) > _CACHED_WORDS:
         known.popitem()
     words, firsts = _words(texts)
     numbered = words.dictionary_encode()
     distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-    for new in batched([word for word in distinct if word not in known], _WORDS_AT_ONCE):
-        known.update(zip(new, _encode_words(tokenizer, new), strict=True))
-    encoded = pa.array(list(map(known.__getitem__, distinct)), pa.binary())
-    ids, offsets = joined_bytes(encoded.take(numbered.indices))
+    encoded = [known.get(word) or known.setdefault(word, encode(word)) for word in distinct]
+    ids, offsets = joined_bytes(pa.array(encoded, pa.binary()).take(numbered.indices))
     return cut_bytes(ids, offsets[firsts]).to_pylist()
 
 
@@ -83,18 +105,3 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(np.append(begins[:-1][~space], True))
     firsts = np.flatnonzero(begins[:-1] & ~space).searchsorted(starts)
     return cut_bytes(letters, cuts), firsts
-
-
-def _encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:
-    """Encode the words as one text with a separator after each, which is much the faster way.
-
-    If the separators cannot be told from the words afterwards, each word is encoded alone.
-    """
-    separator = f" {_SEPARATOR} ".encode()
-    mark, joined = _encode_each(tokenizer, [separator, separator.join([*words, b""])])
-    if len(mark) == ID_BYTES:
-        ends = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == np.frombuffer(mark, ID_TYPE))
-        if len(ends) == len(words):
-            cuts = pairwise([-ID_BYTES, *(ends * ID_BYTES).tolist()])
-            return [joined[before + ID_BYTES : after] for before, after in cuts]
-    return _encode_each(tokenizer, words)
