@@ -48,7 +48,13 @@ def with_component(rows: DataFrame, links: DataFrame, id_column: str) -> DataFra
 def with_component_id(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """Add the smallest id of each row's component. A row without a node stands alone."""
     members = materialize(with_component(rows, links, id_column))
-    smallest = members.groupBy("component").agg(F.min(id_column).alias("component_id"))
+    # Written down, since Spark cannot split a skewed join that directly follows a grouping.
+    smallest = materialize(
+        members.groupBy("component")
+        .agg(F.min(id_column).alias("component_id"), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("size")
+    )
     return (
         HotKeys.find(members, "component")
         .join(members, smallest, [id_column])
