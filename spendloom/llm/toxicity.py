@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.errors import ValidationFailed
 from spendloom.llm.texts import logistic, per_text, runs_of, slices, text_bytes
 from spendloom.session import materialize
 
@@ -41,6 +42,9 @@ _STEM_LENGTHS = range(3, 9)
 _MIN_TOXIC_DOCUMENTS, _MIN_RATE_RATIO = 3, 20
 _SLICE_BYTES = 2 << 20
 _PENALTY, _SWEEPS = 0.01, 25
+# The fit runs in one process. Roughly what it holds for a term, and for each text with that term.
+_TERM_BYTES, _MATCH_BYTES = 1_000, 50
+_FIT_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -102,20 +106,20 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     examples_per_label: int = 15_000,
-    max_terms: int = 2_000,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the documents that ``labels`` (doc_id, toxic) mark.
 
-    The fit sees at most ``examples_per_label`` toxic and as many clean doc_ids, picked by hash. Up
-    to ``max_terms`` words and stems that are far denser in the toxic ones become candidates, and a
-    logistic regression weighs them. Null labels are ignored, a document labelled both ways counts
-    as toxic, and copies of a text count once. Without examples of both kinds, ``start`` is
-    returned.
+    The fit sees at most ``examples_per_label`` toxic and as many clean doc_ids, picked by hash. All
+    words and stems that are far denser in the toxic ones become candidates, and a logistic
+    regression weighs them. If that would take over a gigabyte, ``ValidationFailed`` is raised.
+
+    Null labels are ignored, a document labelled both ways counts as toxic, and copies of a text
+    count once. Without examples of both kinds, ``start`` is returned.
     """
     examples = materialize(_examples(documents, labels, examples_per_label))
     if examples.select("toxic").distinct().count() < 2:
         return start
-    prior = dict.fromkeys(_candidate_terms(examples, max_terms), 0.0) | dict(start.weights)
+    prior = dict.fromkeys(_candidate_terms(examples), 0.0) | dict(start.weights)
     candidates = replace(start, weights=prior)
     found = per_text(
         lambda: _matcher(candidates), "array<struct<term: int, density: double>>", F.col("text")
@@ -205,7 +209,7 @@ def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFr
     )
 
 
-def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
+def _candidate_terms(examples: DataFrame) -> list[str]:
     """The words and stems that are far denser in toxic texts than in clean ones, surest first."""
     counted = examples.mapInArrow(
         _count_terms, "term string, toxic boolean, hits bigint, documents bigint"
@@ -216,6 +220,7 @@ def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
             F.expr("sum(if(toxic, documents, 0)) AS documents"),
             F.expr("sum(if(toxic, hits, 0)) AS toxic"),
             F.expr("sum(if(toxic, 0, hits)) AS clean"),
+            F.expr("sum(documents) AS matches"),
         )
         .where(f"documents >= {_MIN_TOXIC_DOCUMENTS}")
     )
@@ -223,10 +228,12 @@ def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
     if words is None:
         return []
     ratio = F.col("toxic") / (F.col("clean") + 1) * (words.clean / words.toxic)
+    qualifying = counts.where(ratio >= _MIN_RATE_RATIO)
+    _require_room(qualifying)
     best = (
-        counts.where(ratio >= _MIN_RATE_RATIO)
-        .orderBy(F.desc(F.col("documents") * F.log(ratio)), "term")
-        .take(limit)
+        qualifying.orderBy(F.desc(F.col("documents") * F.log(ratio)), "term")
+        .select("term", "toxic")
+        .collect()
     )
     # A stem that finds no more than some longer term would only add chance matches.
     needless = {
@@ -237,6 +244,16 @@ def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
     return [row.term for row in best if (row.term, row.toxic) not in needless]
 
 
+def _require_room(terms: DataFrame) -> None:
+    """Refuse a fit that is too large, since leaving terms out would let toxic texts pass."""
+    count, matches = terms.selectExpr("count(*)", "coalesce(sum(matches), 0)").first()
+    if count * _TERM_BYTES + matches * _MATCH_BYTES > _FIT_BYTES:
+        raise ValidationFailed(
+            f"{count:,} candidate terms with {matches:,} matches are too many to weigh in memory; "
+            "lower examples_per_label"
+        )
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often, and in how many texts, each word and stem occurs. ``*`` is the stem of all."""
     for part in slices(batches, _SLICE_BYTES):

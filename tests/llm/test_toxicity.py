@@ -3,11 +3,13 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from spendloom.errors import ValidationFailed
 from spendloom.llm import queries, toxicity
 from spendloom.llm.toxicity import STARTER_LEXICON, Lexicon
 from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample, table
@@ -25,6 +27,27 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
+def learn(spark, toxic, clean):
+    rows = list(enumerate([*toxic, *clean]))
+    marks = [(n, int(n < len(toxic))) for n, _ in rows]
+    return toxicity.learn_lexicon(documents(spark, rows), labels(spark, marks))
+
+
+def rare_words(seed, count):
+    pick = random.Random(seed)
+    return ["".join(pick.choices(string.ascii_lowercase, k=10)) for _ in range(count)]
+
+
+def near_copies(text, count, edits):
+    """Copies of a text, each with its own few words replaced by made-up ones."""
+    for n in range(count):
+        words = text.split()
+        places = random.Random(n).sample(range(len(words)), edits)
+        for place, word in zip(places, rare_words(f"copy {n}", edits), strict=True):
+            words[place] = word
+        yield " ".join(words)
+
+
 def test_scores_equal_a_plain_search(cramped_spark):
     def expected(text):
         rest = re.sub(r"\b(pond scum|idiot proof)\b", "excused", text)
@@ -86,6 +109,29 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert rude > 0.9 and innocent < 0.1
 
 
+def test_a_long_much_copied_text_does_not_crowd_out_other_insults(spark):
+    rude = [f"{prose(n, 100)} zorbak zorbak zorbak" for n in range(40)]
+    copies = near_copies(" ".join(rare_words(0, 2_450) + ["idiot"] * 50), 300, edits=2)
+    learned = learn(spark, [*rude, *copies], [prose(n, 1_000) for n in range(40, 240)])
+    calm = prose(999, 100)
+    insulting, innocent = scores(spark, [f"{calm} zorbak zorbak zorbak", calm], learned)
+    assert insulting > 0.9 and innocent < 0.1
+
+
+def test_thousands_of_insults_are_all_weighed(spark):
+    insults = rare_words(0, 2_100)
+    rude = [f"{prose(n, 10)} {insult}" for n, insult in enumerate(insults * 3)]
+    learned = learn(spark, rude, [prose(f"calm {n}", 3_000) for n in range(200)])
+    assert len(learned.weights.keys() & insults) == len(insults)
+
+
+def test_a_fit_too_large_for_memory_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FIT_BYTES", 100)
+    rude = [f"{prose(n, 100)} zorbak" for n in range(40)]
+    with pytest.raises(ValidationFailed, match="lower examples_per_label"):
+        learn(spark, rude, [prose(n, 100) for n in range(40, 140)])
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     marks = sample(medium_dir, "labels", column="toxic")
     scored = records(queries.toxicity_scores(spark, medium_dir))
