@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import ValidationFailed
+from spendloom.llm.minhash import near_copy_groups, signature
 from spendloom.llm.texts import logistic, per_text, runs_of, slices, text_bytes
 from spendloom.session import materialize
 
@@ -114,12 +115,13 @@ def learn_lexicon(
     regression weighs them. If that would take over a gigabyte, ``ValidationFailed`` is raised.
 
     Null labels are ignored, a document labelled both ways counts as toxic, and copies of a text
-    count once. Without examples of both kinds, ``start`` is returned.
+    count once. In choosing the candidates, so does a group of near copies with the same label.
+    Without examples of both kinds, ``start`` is returned.
     """
     examples = materialize(_examples(documents, labels, examples_per_label))
     if examples.select("toxic").distinct().count() < 2:
         return start
-    prior = dict.fromkeys(_candidate_terms(examples), 0.0) | dict(start.weights)
+    prior = dict.fromkeys(_candidate_terms(_with_groups(examples)), 0.0) | dict(start.weights)
     candidates = replace(start, weights=prior)
     found = per_text(
         lambda: _matcher(candidates), "array<struct<term: int, density: double>>", F.col("text")
@@ -206,21 +208,55 @@ def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFr
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
 
 
+def _with_groups(examples: DataFrame) -> DataFrame:
+    """Add each text's ``group`` of near copies within its label, and how many ``copies`` it has.
+
+    Labels are kept apart, since a toxic text may differ from a clean one by nothing but an insult.
+    """
+    signed = per_text(
+        lambda: lambda text: signature(fold(text.decode(errors="replace"))), "binary", F.col("text")
+    )
+    sample = examples.select("digest", "toxic", signed.alias("signature")).toArrow()
+    members = []
+    for verdict in (True, False):
+        texts = sample.filter(pc.field("toxic") == verdict)
+        groups = near_copy_groups(texts["signature"].to_pylist())
+        copies = np.bincount(groups)[groups]
+        members.append(pa.table({"digest": texts["digest"], "group": groups, "copies": copies}))
+    grouped = examples.sparkSession.createDataFrame(pa.concat_tables(members).combine_chunks())
+    return examples.join(F.broadcast(grouped), "digest")
+
+
 def _candidate_terms(examples: DataFrame) -> list[str]:
-    """The words and stems that are far denser in toxic texts than in clean ones, surest first."""
-    counted = examples.mapInArrow(
-        _count_terms, "term string, toxic boolean, hits bigint, documents bigint"
+    """The words and stems that are far denser in toxic texts than in clean ones, surest first.
+
+    A group of near copies is one document, with the mean hits of its texts. Otherwise the length
+    of a much-copied text would thin out the terms of all others.
+    """
+    # Lone texts go without a group, so that their counts can be summed before the shuffle.
+    texts = examples.selectExpr("text", "toxic", "if(copies > 1, `group`, NULL) `group`", "copies")
+    counted = texts.mapInArrow(
+        _count_terms,
+        "term string, toxic boolean, group bigint, copies bigint, hits bigint, documents bigint",
+    )
+    per_group = counted.groupBy("term", "toxic", "group", "copies").agg(
+        F.expr("if(copies > 1, 1, sum(documents)) AS documents"),
+        F.expr("CAST(sum(hits) / copies AS decimal(28, 12)) AS mean_hits"),
+        F.expr("sum(hits) AS hits"),
+        F.expr("sum(documents) AS matches"),
     )
     counts = materialize(
-        counted.groupBy("term")
+        per_group.groupBy("term")
         .agg(
             F.expr("sum(if(toxic, documents, 0)) AS documents"),
-            F.expr("sum(if(toxic, hits, 0)) AS toxic"),
-            F.expr("sum(if(toxic, 0, hits)) AS clean"),
-            F.expr("sum(documents) AS matches"),
+            F.expr("double(sum(if(toxic, mean_hits, 0))) AS toxic"),
+            F.expr("double(sum(if(toxic, 0, mean_hits))) AS clean"),
+            F.expr("sum(if(toxic, hits, 0)) AS toxic_hits"),
+            F.expr("sum(matches) AS matches"),
         )
         .where(f"documents >= {_MIN_TOXIC_DOCUMENTS}")
     )
@@ -232,16 +268,16 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
     _require_room(qualifying)
     best = (
         qualifying.orderBy(F.desc(F.col("documents") * F.log(ratio)), "term")
-        .select("term", "toxic")
+        .select("term", "toxic_hits")
         .collect()
     )
     # A stem that finds no more than some longer term would only add chance matches.
     needless = {
-        (f"{row.term[:length]}*", row.toxic)
+        (f"{row.term[:length]}*", row.toxic_hits)
         for row in best
         for length in range(len(row.term) - 1 if row.term.endswith("*") else len(row.term) + 1)
     }
-    return [row.term for row in best if (row.term, row.toxic) not in needless]
+    return [row.term for row in best if (row.term, row.toxic_hits) not in needless]
 
 
 def _require_room(terms: DataFrame) -> None:
@@ -260,6 +296,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [fold(text.decode(errors="replace")) for text in part["text"].to_pylist()]
         lists = pa.array(texts, pa.list_(pa.string()))
         words, owners = lists.flatten(), pc.list_parent_indices(lists)
+        keys = {name: part[name].take(owners) for name in ("toxic", "group", "copies")}
         lengths = pc.utf8_length(words)
         stems = (
             (pc.utf8_replace_slice(words, n, 2**31, "*"), pc.greater_equal(lengths, n))
@@ -267,9 +304,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         for terms, present in [(words, words.is_valid()), *stems]:
             yield from (
-                pa.table({"term": terms, "toxic": part["toxic"].take(owners), "owner": owners})
+                pa.table({"term": terms, **keys, "owner": owners})
                 .filter(present)
-                .group_by(["term", "toxic"], use_threads=False)
+                .group_by(["term", *keys], use_threads=False)
                 .aggregate([("owner", "count"), ("owner", "count_distinct")])
                 .rename_columns({"owner_count": "hits", "owner_count_distinct": "documents"})
                 .to_batches()

@@ -132,6 +132,26 @@ def test_a_fit_too_large_for_memory_is_refused(spark, monkeypatch):
         learn(spark, rude, [prose(n, 100) for n in range(40, 140)])
 
 
+@pytest.mark.parametrize(("edits", "repeats"), [(1, 0), (125, 0), (20, 2_430)])
+def test_toxic_near_copies_leave_held_out_recall_unchanged(cramped_spark, edits, repeats):
+    insults = rare_words(0, 10)
+    rude = [f"{prose(n, 100)} {insult} {insult}" for n, insult in enumerate(insults * 6)]
+    calm = [prose(f"calm {n}", 500) for n in range(110)]
+    rant = prose("rant", 2_450 - repeats) + " ka" * repeats + " idiot" * 50
+    for copies in ([], near_copies(rant, 300, edits)):
+        learned = learn(cramped_spark, [*rude[10:], rant, *copies], calm[10:])
+        held_out = scores(cramped_spark, rude[:10] + calm[:10], learned)
+        assert [score >= 0.5 for score in held_out] == [True] * 10 + [False] * 10
+
+
+def test_an_insult_in_only_one_near_copy_of_each_text_is_learned(spark):
+    rants = [prose(n, 100) + " idiot idiot" for n in range(3)]
+    rude = [copy for rant in rants for copy in near_copies(rant, 3, edits=1)]
+    rude += [rant.replace("idiot", "zorbak") for rant in rants]
+    learned = learn(spark, rude, [prose(n, 100) for n in range(200)])
+    assert learned.weights["zorbak"] > 0
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     marks = sample(medium_dir, "labels", column="toxic")
     scored = records(queries.toxicity_scores(spark, medium_dir))
