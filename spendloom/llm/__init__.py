@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 * Filters: ``toxicity``, ``languages``, ``urls`` and ``licenses``.
-* Duplicates: ``simhash``, ``embeddings``, ``substrings`` and ``fingerprints``.
+* Duplicates: ``simhash``, ``embeddings``, ``substrings``, ``suffixes`` and ``fingerprints``.
+* Patterns: ``collocations`` and ``periodic``.
 * Tokens: ``bpe`` and ``packing``.
 
 Operators take DataFrames and read only the columns that they name, so other columns never clash

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from spendloom.errors import MissingInput
 from spendloom.llm import (
     bpe,
+    collocations,
     embeddings,
     languages,
     licenses,
     packing,
+    periodic,
     simhash,
     substrings,
+    suffixes,
     toxicity,
     urls,
 )
@@ -125,3 +128,40 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of each language, with the counts behind the scores."""
+    return collocations.find_collocations(read_corpus_table(spark, data_dir))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in 400 that occur twice, with a digest of the others."""
+    return suffixes.repeated_bytes(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all its runs and its collapsed text.
+
+    Of equally long runs the earliest counts, and then the one with the smaller period.
+    """
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    return (
+        periodic.periodic_runs(documents)
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
