@@ -13,23 +13,24 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from spendloom.errors import SpendloomError
+from spendloom.errors import LoadStopped, SpendloomError
 from spendloom.plans import (
     catalog,
     ingestion,
     loading,
     mappings,
+    partial,
     preparation,
     publishing,
     refresh,
     stages,
     suggestions,
+    views,
 )
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.loaders import LoadOptions
-from spendloom.plans.project_reports import publish_views
 from spendloom.plans.streams import STREAMS, start_stream
-from spendloom.schemas import PREPARED, RULE_ACTIONS, STORED, TEXT, record
+from spendloom.schemas import PREPARED, RULE_ACTIONS, TEXT, record
 from spendloom.session import build_session
 from spendloom.sources.database import Database
 from spendloom.sources.exports import EXPORTS, RESERVATIONS
@@ -58,7 +59,8 @@ def _land(args: argparse.Namespace) -> None:
     """Turn a folder of raw CSV and XLSX exports into input tables."""
     reservations = replace(RESERVATIONS, newest_only=not args.every_workbook)
     exports = [reservations if export is RESERVATIONS else export for export in EXPORTS]
-    ingestion.land_exports(build_session(), args.raw, args.data, args.lookups, args.strict, exports)
+    inputs = args.raw, args.data, args.lookups
+    ingestion.land_exports(build_session(), *inputs, args.strict, exports, args.force)
 
 
 def _prepare(args: argparse.Namespace) -> None:
@@ -71,9 +73,8 @@ def _prepare(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Upsert one prepared table into the store."""
     options = {"force": args.force, "strict": args.strict, "dry_run": args.dry_run}
-    loading.load_prepared(
-        build_session(), args.data, args.output, args.table, args.now, args.csv, **options
-    )
+    batch = args.data, args.output, args.table, args.now, args.csv
+    loading.load_prepared(build_session(), *batch, sound_only=args.sound_only, **options)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -82,6 +83,30 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh.weekly_refresh(build_session(), args.data, args.output, args.now, **options).show()
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Do a partial run for the exports that arrived, and list the rows that it changed."""
+    folders, options = (args.data, args.output), (args.now, args.force, args.strict)
+    _deliver(partial.refresh_exports(build_session(), *folders, args.exports, *options), args)
+
+
+def _sync(args: argparse.Namespace) -> None:
+    """Carry the dump of mappings into the store, with users' deletions."""
+    dump = Datasets(build_session(), args.data).table(mappings.MAPPINGS)
+    if (report := mappings.sync_mappings(dump, args.output, args.force))["refused"]:
+        raise LoadStopped("the dump lacks {missing} of {expected} mappings".format(**report))
+
+
+def _statement(args: argparse.Namespace) -> None:
+    """State one month's recognised cost per line and project, from the store alone."""
+    month = args.month or views.last_closed_month(args.now)
+    _deliver(views.month_statement(build_session(), args.output, month), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Fold the amendments and appended parts of the store's tables, to make reads cheaper."""
+    refresh.compact_store(build_session(), args.output)
+
+
 def _verify(args: argparse.Namespace) -> None:
     """Run the after-load checklist on the store."""
     refresh.verify_store(build_session(), args.data, args.output, args.now.date()).show(truncate=0)
@@ -119,10 +144,7 @@ def _stream(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Query the stored tables and the two reporting views with Spark SQL."""
     spark = build_session()
-    store = TableStore(spark, args.output).current()
-    for table in {*STORED, *store.commit.tables}:
-        store.read(table).createOrReplaceTempView(table.replace("/", "_"))
-    publish_views(Datasets(spark, args.data), store)
+    views.open_store(spark, args.output)
     _deliver(spark.sql(args.query), args)
 
 
@@ -169,6 +191,10 @@ def _moment(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parse_like(example: Any, text: str) -> Any:
     """Read an option's value as the type of its default."""
     match example:
@@ -207,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **shared[option])
         return subparser.add_argument
 
-    argument = command(_land, "data", "strict")
+    argument = command(_land, "data", "force", "strict")
     argument("--raw", required=True, help="folder of the export files")
     argument("--lookups", help="JSON file of the code lookups; needed for the first delivery")
     argument("--every-workbook", **flag, help="land all reservation workbooks, for a backfill")
@@ -218,9 +244,18 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_load, "data", "output", "now", "force", "strict", "dry-run")
     argument("table", choices=PREPARED)
     argument("--csv", help="prepared CSV files to load instead of the store's prepared table")
+    argument("--sound-only", **flag, help="load only the rows that the last quarantine let pass")
 
     command(_refresh, "data", "output", "now", "force", "strict", "dry-run")
 
+    argument = command(_update, "data", "output", "now", "force", "strict", "save", "rows")
+    argument("exports", nargs="+", choices=partial.DEPENDENTS)
+
+    argument = command(_statement, "output", "now", "save", "rows")
+    argument("--month", type=_month, help="yyyy-MM; by default the last closed month")
+
+    command(_sync, "data", "output", "force")
+    command(_compact, "output")
     command(_verify, "data", "output", "now")
     command(_score, "data", "output", "save", "rows")
 
@@ -236,7 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--arrivals", required=True, help="folder with a subfolder of new files per table")
     argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
 
-    argument = command(_sql, "data", "output", "save", "rows")
+    argument = command(_sql, "output", "save", "rows")
     argument("query")
 
     argument = command(_run, "data", "now", "save", "rows")

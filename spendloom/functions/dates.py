@@ -26,6 +26,11 @@ def day_number(day: Column | str) -> Column:
     return F.coalesce(F.unix_date(day), F.lit(2**31))
 
 
+def month_label(day: Column | str) -> Column:
+    """A date's month as ``yyyy-MM``, which sorts as text; ``undated`` follows all months."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
+
+
 def days_open(since: Column | str, until: Column | date) -> Column:
     """Whole days from ``since`` to ``until``; 0 without a date and negative for a future one."""
     return F.coalesce(F.datediff(F.lit(until), since), F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.identifiers import stable_uuid
 from spendloom.functions.money import total
 from spendloom.operators.columns import conform, keep_first
-from spendloom.operators.merge import new_line_id
+from spendloom.operators.merge import new_line_id, upsert
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HotKeys
 from spendloom.schemas import STORED
@@ -128,6 +128,22 @@ def after_matching(
     )
 
 
+def rules_after_changes(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add or overwrite rules with their latest change. A known rule keeps its counters.
+
+    Of changes made at the same moment, one that ends the rule wins.
+    """
+    order = "struct(changed_at, rule_status != 'active', struct(*))"
+    latest = (
+        changes.where("rule_id IS NOT NULL")
+        .groupBy("rule_id")
+        .agg(F.expr(f"max_by(struct(*), {order}) AS latest"))
+        .select("latest.*")
+    )
+    counters = dict.fromkeys(("pending_confirmation_count", "confirmed_count"), F.lit(0))
+    return upsert(rules, latest.withColumns(counters), ["rule_id"], keep=counters)
+
+
 def judge_decisions(mappings: DataFrame, budget_lines: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each mapping's decision, without applying it yet."""
     decided = mappings.withColumn("new_budget_line", F.col("decision.new_cost_breakdown_id"))

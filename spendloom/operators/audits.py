@@ -170,29 +170,39 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def drift(dataset: str, profiles: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Compare the first and the last of several ``null_counts`` profiles, metric by metric.
-
-    Levels are judged on whole numbers, so that a change of exactly the limit never trips it.
-    """
+    """Compare the first and the last of several ``null_counts`` profiles, metric by metric."""
     place = f"struct({', '.join(order)})"
     ends = profiles.selectExpr(
         f"min_by(profile, {place}) AS old", f"max_by(profile, {place}) AS new"
     )
-    exact = "CAST(coalesce({}, 0) AS decimal(17,0))".format
     metrics = profiles.schema["profile"].dataType.names
-    pairs = ", ".join(f"'{m}', {exact(f'old.{m}')}, {exact(f'new.{m}')}" for m in metrics)
+    pairs = ", ".join(f"'{metric}', old.{metric}, new.{metric}" for metric in metrics)
+    return drift_levels(
+        ends.selectExpr(
+            f"'{dataset}' AS dataset",
+            f"stack({len(metrics)}, {pairs}) AS (metric, old_count, new_count)",
+            "old.row_count AS old_rows",
+            "new.row_count AS new_rows",
+        )
+    )
+
+
+def drift_levels(counts: DataFrame, *more: str) -> DataFrame:
+    """Judge each metric by its ``old_count`` of ``old_rows`` and its ``new_count`` of ``new_rows``.
+
+    Levels are judged on whole numbers, so that a change of exactly the limit never trips it.
+    """
+    exact = "CAST(coalesce({}, 0) AS decimal(17,0))".format
     # Each value is count ÷ base, and the change between the two is moved ÷ scale.
-    fractions = ends.selectExpr(
-        "*", f"stack({len(metrics)}, {pairs}) AS (metric, old_count, new_count)"
-    ).selectExpr(
-        "metric",
-        "old_count",
-        "new_count",
+    fractions = counts.selectExpr(
+        "*",
         "metric = 'row_count' AS is_size",
-        f"{exact('if(is_size, 1, greatest(old.row_count, 1))')} AS old_base",
-        f"{exact('if(is_size, 1, greatest(new.row_count, 1))')} AS new_base",
-        "new_count * old_base - old_count * new_base AS moved",
-        "if(is_size, old_count, old_base * new_base) AS scale",
+        f"{exact('old_count')} AS old_value",
+        f"{exact('new_count')} AS new_value",
+        f"{exact('if(is_size, 1, greatest(old_rows, 1))')} AS old_base",
+        f"{exact('if(is_size, 1, greatest(new_rows, 1))')} AS new_base",
+        "new_value * old_base - old_value * new_base AS moved",
+        "if(is_size, old_value, old_base * new_base) AS scale",
     )
     level = f"""
         CASE WHEN is_size AND 100 * abs(moved) > {ROW_COUNT_ALERT} * scale THEN 'alert'
@@ -200,12 +210,13 @@ def drift(dataset: str, profiles: DataFrame, order: Sequence[str]) -> DataFrame:
              WHEN 100 * abs(moved) > {NOTICE} * scale THEN 'notice'
              ELSE 'ok' END"""
     return fractions.selectExpr(
-        f"'{dataset}' AS dataset",
+        "dataset",
         "metric",
-        "double(old_count) / double(old_base) AS baseline_value",
-        "double(new_count) / double(new_base) AS current_value",
+        "double(old_value) / double(old_base) AS baseline_value",
+        "double(new_value) / double(new_base) AS current_value",
         "try_divide(double(moved), double(scale)) AS delta",
         f"{level} AS drift_level",
+        *more,
     )
 
 

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.money import total
-from spendloom.functions.text import shown
+from spendloom.functions.dates import ISO_DAY
+from spendloom.functions.money import total, value_at_line_price
+from spendloom.functions.text import first_match, shown
+from spendloom.operators import orders
+from spendloom.rules import DEFAULT_RULES, BusinessRules
+from spendloom.schemas import QUANTITY
 
 
 def summary(stored_lines: DataFrame) -> DataFrame:
@@ -57,6 +61,53 @@ def with_cancellations(lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
     )
 
 
+def outstanding(stored_lines: DataFrame) -> DataFrame:
+    """Per line with a usable request that is pending or approved: what those requests ask for.
+
+    A new quantity must be a JSON number that is not negative and fits a quantity, and a new date
+    valid ``yyyy-MM-dd`` text. Of several, the latest request wins and then the greatest value.
+    """
+    asked = F.try_parse_json("new_value")
+    number = F.try_variant_get(asked, "$.quantity", "variant")
+    is_amount = F.schema_of_variant(number).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    quantity = F.when(is_amount & (number.try_cast("double") >= 0), number.try_cast(QUANTITY))
+    day = first_match(F.try_variant_get(asked, "$.delivery_date", "string"), rf"\A({ISO_DAY})\z")
+    kind = F.col("operation_type")
+    values = {
+        "new_qty": F.when(kind == "change_quantity", quantity),
+        "new_date": F.when(kind == "change_date", day.try_cast("date")),
+    }
+    winner = "max_by({0}, struct(requested_at, {0})) FILTER (WHERE {0} IS NOT NULL) AS {0}".format
+    return (
+        _requests(stored_lines)
+        .where("request_status IN ('pending', 'approved')")
+        .withColumns(values)
+        .where("operation_type = 'cancel' OR new_qty IS NOT NULL OR new_date IS NOT NULL")
+        .groupBy("po_line_id")
+        .agg(
+            F.expr("count(*) AS request_count"),
+            F.expr("any(operation_type = 'cancel') AS to_cancel"),
+            *(F.expr(winner(name)) for name in values),
+        )
+    )
+
+
+def impact(lines: DataFrame, asked: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """What the ``outstanding`` requests would make of lines that have their balances."""
+    resized = value_at_line_price(F.expr("new_qty - ordered_qty"))
+    open_value = F.col("open_po_value") + F.when(F.isnull("new_qty"), 0).otherwise(resized)
+    planned = F.when(F.col("to_cancel") | orders.is_closed(rules), 0).otherwise(open_value)
+    return lines.join(asked, "po_line_id").select(
+        "po_line_id",
+        "request_count",
+        "to_cancel",
+        F.coalesce("new_qty", "ordered_qty").alias("planned_qty"),
+        F.coalesce("new_date", "expected_delivery_date").alias("planned_delivery_date"),
+        "open_po_value",
+        planned.cast("decimal(38,2)").alias("planned_open_value"),
+    )
+
+
 def _requests(stored_lines: DataFrame) -> DataFrame:
     line = ("po_line_item_id", "po_line_id", "po_value_usd")
     return (

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from spendloom.functions.text import fully_matches, is_blank, is_true
 from spendloom.operators import wbs
 from spendloom.operators.columns import require_columns, union_all
 from spendloom.operators.orders import FLAG_COLUMNS
+from spendloom.operators.skew import HotKeys
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import LIFECYCLE_STATUSES, POSTING_TYPES, PREPARED, WBS_SOURCES
+from spendloom.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,10 @@ class Rule:
     fails: Column | str
     severity: str = ERROR
 
+    @property
+    def test(self) -> Column:
+        return F.expr(self.fails) if isinstance(self.fails, str) else self.fails
+
 
 @dataclass(frozen=True)
 class UniqueKey:
@@ -44,12 +51,19 @@ class UniqueKey:
     severity: str = ERROR
 
 
+class Contract(NamedTuple):
+    """All that a table's rows must meet."""
+
+    rules: Sequence[Rule]
+    key: UniqueKey | None = None
+
+
+_ENTRY_UNIQUE = Rule("entry_unique", "is_outranked", WARNING)
+
+
 def evaluate(rows: DataFrame, rules: Sequence[Rule], key: UniqueKey | None = None) -> DataFrame:
     """One row per rule with ``checked_rows`` and ``failing_rows``, from one pass over the table."""
-    tests = [
-        (F.expr(rule.fails) if isinstance(rule.fails, str) else rule.fails).alias(rule.name)
-        for rule in rules
-    ]
+    tests = [rule.test.alias(rule.name) for rule in rules]
     counts = ["count(*) AS checked_rows", *(f"count_if({r.name}) AS {r.name}" for r in rules)]
     if key is None:
         totals = rows.select(*tests).selectExpr(*counts)
@@ -68,6 +82,37 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], key: UniqueKey | None = Non
     )
 
 
+def with_broken_rules(rows: DataFrame, contract: Contract) -> DataFrame:
+    """Add the sorted names of each row's ``broken_rules``, and their worst ``severity`` or null.
+
+    Repeated keys are few as a rule. They are written down first, so that Spark knows their size and
+    need not shuffle the rows to mark them.
+    """
+    rules, key, marked = list(contract.rules), contract.key, rows
+    if key:
+        copies = rows.groupBy(*key.columns).count().where("count > 1")
+        repeated = materialize(copies.selectExpr(*key.columns, "true AS is_repeated"))
+        first, *others = key.columns
+        marked = HotKeys.find(rows, first).join(rows, repeated, rows.columns, also_on=others)
+        rules.append(Rule(key.name, f"is_repeated OR {any_null(*key.columns)}", key.severity))
+    rules.sort(key=lambda rule: rule.name)
+    broken = F.array_compact(F.array(*(F.when(rule.test, rule.name) for rule in rules)))
+    errors = F.array(*(F.lit(rule.name) for rule in rules if rule.severity == ERROR))
+    severity = F.when(F.arrays_overlap("broken_rules", errors), ERROR)
+    return marked.select(*rows.columns, broken.alias("broken_rules")).withColumn(
+        "severity", severity.when(F.size("broken_rules") > 0, WARNING)
+    )
+
+
+def tally(failing: DataFrame, contract: Contract, checked_rows: int) -> DataFrame:
+    """The report of ``evaluate``, counted from the failing rows of ``with_broken_rules``."""
+    listed = [
+        Rule(rule.name, F.array_contains("broken_rules", rule.name), rule.severity)
+        for rule in filter(None, [*contract.rules, contract.key])
+    ]
+    return evaluate(failing, listed).withColumn("checked_rows", F.expr(f"{checked_rows}L"))
+
+
 def enforce(table: str, report: Sequence[Mapping], strict: bool) -> None:
     """Stop, or if not ``strict`` only warn, when a collected report shows a broken error rule."""
     broken = [row for row in report if row["severity"] == ERROR and row["failing_rows"]]
@@ -92,6 +137,39 @@ def not_among(column: str, allowed: Sequence[str]) -> Column:
 
 
 def check_line_items(lines: DataFrame) -> DataFrame:
+    return evaluate(lines, *line_items_contract(lines))
+
+
+def check_transactions(transactions: DataFrame) -> DataFrame:
+    return evaluate(transactions, *transactions_contract(transactions))
+
+
+def check_exposures(exposures: DataFrame, business: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    return evaluate(exposures, *exposures_contract(exposures, business))
+
+
+def check_wbs_details(details: DataFrame) -> DataFrame:
+    return evaluate(details, *wbs_details_contract(details))
+
+
+def check_wbs_losses(reports: DataFrame, entries: DataFrame) -> DataFrame:
+    """Warnings about the report rows and the entries that don't reach the master."""
+    contract = wbs_cells_contract(reports)
+    # To count the outranked entries, it is enough to count the numbers.
+    outranked = entries.selectExpr(
+        f"'{_ENTRY_UNIQUE.name}' AS rule_name",
+        f"'{_ENTRY_UNIQUE.severity}' AS severity",
+        "count(*) AS checked_rows",
+        "count(*) - count(DISTINCT wbs_number) AS failing_rows",
+    )
+    return union_all([evaluate(wbs.known_levels(reports), *contract), outranked])
+
+
+def check_reservations(reservations: DataFrame) -> DataFrame:
+    return evaluate(reservations, *reservations_contract(reservations))
+
+
+def line_items_contract(lines: DataFrame) -> Contract:
     amounts = ("ordered_qty", "po_value_usd", "open_po_qty", "open_po_value", "cost_impact_value")
     keys = ("po_line_id", "po_number", "line_item_number", "plant_code", "po_lifecycle_status")
     require_columns("po_line_items", lines.columns, (*keys, *amounts, *FLAG_COLUMNS))
@@ -106,10 +184,10 @@ def check_line_items(lines: DataFrame) -> DataFrame:
         Rule("open_value_floor", f"open_po_value < {OPEN_VALUE_FLOOR}"),
         Rule("status_valid", F.expr(any_null(*FLAG_COLUMNS)) | bad_status),
     ]
-    return evaluate(lines, rules, UniqueKey("id_unique", ("po_line_id",)))
+    return Contract(rules, UniqueKey("id_unique", ("po_line_id",)))
 
 
-def check_transactions(transactions: DataFrame) -> DataFrame:
+def transactions_contract(transactions: DataFrame) -> Contract:
     """Without the ``was_undated`` marker, the placeholder date itself counts as a missing one."""
     require_columns("po_transactions", transactions.columns, PREPARED["po_transactions"].names)
     marked = "was_undated" in transactions.columns
@@ -120,10 +198,10 @@ def check_transactions(transactions: DataFrame) -> DataFrame:
         Rule("posting_date_filled", "was_undated" if marked else f"posting_date = '{UNDATED}'"),
         *(Rule(f"{name}_filled", any_null(name)) for name in amounts),
     ]
-    return evaluate(transactions, rules, UniqueKey("id_unique", ("transaction_id",), WARNING))
+    return Contract(rules, UniqueKey("id_unique", ("transaction_id",), WARNING))
 
 
-def check_exposures(exposures: DataFrame, business: BusinessRules = DEFAULT_RULES) -> DataFrame:
+def exposures_contract(exposures: DataFrame, business: BusinessRules = DEFAULT_RULES) -> Contract:
     require_columns("grir_exposures", exposures.columns, PREPARED["grir_exposures"].names)
     measures = ("grir_qty", "grir_value", "days_open")
     rules = [
@@ -132,36 +210,31 @@ def check_exposures(exposures: DataFrame, business: BusinessRules = DEFAULT_RULE
         *(Rule(f"{name}_non_negative", f"{name} < 0") for name in measures),
         Rule("bucket_valid", not_among("time_bucket", business.bucket_labels)),
     ]
-    return evaluate(exposures, rules)
+    return Contract(rules)
 
 
-def check_wbs_details(details: DataFrame) -> DataFrame:
+def wbs_details_contract(details: DataFrame) -> Contract:
     require_columns("wbs_details", details.columns, ("wbs_number", "wbs_source"))
     rules = [
         Rule("number_format", ~is_standard_wbs("wbs_number"), WARNING),
         Rule("source_valid", not_among("wbs_source", WBS_SOURCES)),
     ]
-    return evaluate(details, rules, UniqueKey("number_unique", ("wbs_number",)))
+    return Contract(rules, UniqueKey("number_unique", ("wbs_number",)))
 
 
-def check_wbs_losses(reports: DataFrame, entries: DataFrame) -> DataFrame:
-    """Warnings about the report rows and the entries that don't reach the master."""
+def wbs_cells_contract(reports: DataFrame) -> Contract:
     require_columns("wbs_reports", reports.columns, ("report_level", "wbs_cell"))
     blank = is_blank("wbs_cell")
-    cell_rules = [
-        Rule("cell_filled", blank, WARNING),
-        Rule("cell_parsed", ~blank & ~wbs.names_a_number(), WARNING),
-    ]
-    outranked = entries.selectExpr(
-        "'entry_unique' AS rule_name",
-        f"'{WARNING}' AS severity",
-        "count(*) AS checked_rows",
-        "count(*) - count(DISTINCT wbs_number) AS failing_rows",
-    )
-    return union_all([evaluate(wbs.known_levels(reports), cell_rules), outranked])
+    unparsed = ~blank & ~wbs.names_a_number()
+    return Contract([Rule("cell_filled", blank, WARNING), Rule("cell_parsed", unparsed, WARNING)])
 
 
-def check_reservations(reservations: DataFrame) -> DataFrame:
+def wbs_entries_contract(entries: DataFrame) -> Contract:
+    require_columns("wbs_entries", entries.columns, ["is_outranked"])
+    return Contract([_ENTRY_UNIQUE])
+
+
+def reservations_contract(reservations: DataFrame) -> Contract:
     keys = ("reservation_line_id", "reservation_number", "reservation_line_number")
     amounts = ("open_reservation_qty", "open_reservation_value")
     require_columns("reservations", reservations.columns, (*keys, *amounts))
@@ -172,4 +245,4 @@ def check_reservations(reservations: DataFrame) -> DataFrame:
         Rule("qty_filled", any_null("open_reservation_qty"), WARNING),
         Rule("value_filled", any_null("open_reservation_value"), WARNING),
     ]
-    return evaluate(reservations, rules, UniqueKey("id_unique", ("reservation_line_id",)))
+    return Contract(rules, UniqueKey("id_unique", ("reservation_line_id",)))

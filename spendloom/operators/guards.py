@@ -14,6 +14,7 @@ MIN_ROWS = {
     "reservations": 100,
 }
 MAX_DEACTIVATED_PERCENT = 5
+MAX_DELETED_PERCENT = 5
 MIN_RETAINED_PERCENT = 50
 
 
@@ -46,6 +47,12 @@ def deactivation(
     return _verdict(counts, "po_line_items", "deactivation", passed)
 
 
+def deletion(table: str, delivered: DataFrame, max_percent: int = MAX_DELETED_PERCENT) -> DataFrame:
+    """Passes unless more than ``max_percent`` of the rows delivered earlier are now missing."""
+    counts = delivered.selectExpr("count_if(is_missing) AS observed", "count(*) AS baseline")
+    return _verdict(counts, table, "deletion", f"100 * observed <= {max_percent} * baseline")
+
+
 def shrink(
     table: str,
     stored: DataFrame,

@@ -45,14 +45,19 @@ def cost_ledger(journal: Journal, *line_columns: str) -> DataFrame:
     ``day_sequence`` numbers a line's postings of one type and date; Spark skips it unless it is
     used. ``line_columns`` are carried over from the journal's terms, which saves a second join.
     """
-    day = F.coalesce("posting_date", F.lit(UNDATED))
-    day_sequence = RunningSum("day_sequence", F.lit(1), posting_step(day), restart=True)
-    return (
-        journal.running(_IS_ENTERED, running_net(), day_sequence)
-        .withColumn("cost_impact_qty", _impact_qty("net"))
-        .withColumn("cost_impact_amount", value_at_line_price("cost_impact_qty"))
-        .selectExpr(*LEDGER_COLUMNS, "day_sequence", *line_columns)
-    )
+    entered = journal.running(_IS_ENTERED, running_net(), _day_sequence())
+    return _with_impact(entered).selectExpr(*LEDGER_COLUMNS, "day_sequence", *line_columns)
+
+
+def resumed_ledger(journal: Journal, since: str, opening_net: str) -> DataFrame:
+    """The ledger of each line's later postings, on top of the net that the earlier ones left.
+
+    ``since`` is the condition for being later, and ``opening_net`` is SQL over the line's terms.
+    All columns stay, and so do the postings that cannot affect cost; ``is_entered`` marks the rest.
+    """
+    later = journal.running(since, running_net(), _day_sequence())
+    resumed = later.withColumn("net", F.expr(f"net + ({opening_net})"))
+    return _with_impact(resumed).withColumn("is_entered", F.expr(_IS_ENTERED))
 
 
 def ledger_postings(journal: Journal) -> DataFrame:
@@ -142,6 +147,16 @@ def restatement(journal: Journal, last_load: date) -> DataFrame:
     )
 
 
+def _day_sequence() -> RunningSum:
+    day = F.coalesce("posting_date", F.lit(UNDATED))
+    return RunningSum("day_sequence", F.lit(1), posting_step(day), restart=True)
+
+
+def _with_impact(postings: DataFrame) -> DataFrame:
+    counted = postings.withColumn("cost_impact_qty", _impact_qty("net"))
+    return counted.withColumn("cost_impact_amount", value_at_line_price("cost_impact_qty"))
+
+
 def _impact_qty(net: str) -> Column:
     """The change in recognised quantity at a posting, given the name of its running net."""
     lead_change = f"greatest({net}, 0) - greatest({net} - {NET_CHANGE}, 0)"

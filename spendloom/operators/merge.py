@@ -43,6 +43,32 @@ def upsert(
     return _overlay(stored, batch, key, keep, "full").drop("in_batch")
 
 
+def differing_rows(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    compared: Collection[str],
+    keep: Collection[str] = ("created_at",),
+) -> DataFrame:
+    """The rows that ``upsert`` would insert, or alter in a ``compared`` column, as it leaves them.
+
+    Each has its ``load_action`` and the sorted ``changed_columns``, which an insert has none of.
+    Null equals only null. Columns that only the batch has are carried along.
+    """
+    names = (f"if(stored.{name} <=> batch.{name}, NULL, '{name}')" for name in sorted(compared))
+    same = " AND ".join(f"stored.{name} <=> batch.{name}" for name in compared)
+    return (
+        _paired(stored, batch, key, "right")
+        .where(f"is_stored IS NULL OR NOT ({same})")
+        .selectExpr(
+            *_merged_columns(stored, batch, key, keep),
+            *(name for name in batch.columns if name not in stored.columns),
+            "if(is_stored, 'update', 'insert') AS load_action",
+            f"if(is_stored, array_compact(array({', '.join(names)})), array()) AS changed_columns",
+        )
+    )
+
+
 def merge_lines(
     stored: DataFrame, batch: DataFrame, now: datetime, insert: bool = True
 ) -> DataFrame:
@@ -183,6 +209,14 @@ def _paired(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -
 def _overlay(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Collection[str], how: str
 ) -> DataFrame:
+    return _paired(stored, batch, key, how).selectExpr(
+        *_merged_columns(stored, batch, key, keep), "in_batch IS NOT NULL AS in_batch"
+    )
+
+
+def _merged_columns(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], keep: Collection[str]
+) -> list[str]:
     incoming = set(batch.columns)
 
     def value(name: str) -> str:
@@ -194,6 +228,4 @@ def _overlay(
             return f"if(is_stored, stored.{name}, batch.{name}) AS {name}"
         return f"if(in_batch, batch.{name}, stored.{name}) AS {name}"
 
-    return _paired(stored, batch, key, how).selectExpr(
-        *map(value, stored.columns), "in_batch IS NOT NULL AS in_batch"
-    )
+    return [value(name) for name in stored.columns]

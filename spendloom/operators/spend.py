@@ -14,6 +14,8 @@ from spendloom.operators.columns import keep_first
 from spendloom.operators.ordering import top_per_group
 from spendloom.operators.skew import HotKeys
 from spendloom.rules import DEFAULT_RULES, BusinessRules
+from spendloom.schemas import INVOICE, RECEIPT
+from spendloom.session import materialize
 
 DETAIL_LINE_COLUMNS = (
     "po_line_id",
@@ -33,9 +35,6 @@ DETAIL_LINE_COLUMNS = (
 _PROJECT = "coalesce(budget_project_id, project_id)"
 _IMPACTS = ("actual_amount", "future_amount")
 
-# A longer period is taken for a typing error.
-MAX_AMORTISATION_MONTHS = 120
-
 DAYS_PER_MONTH = 30.4375
 # Where a project has neither a start date nor an order, its spending is counted from this day.
 DEFAULT_BURN_START = date(2024, 1, 1)
@@ -212,7 +211,12 @@ def timeline(split: DataFrame, as_of: date, months_ahead: int) -> DataFrame:
 
 
 def amortised_timeline(
-    split: DataFrame, terms: DataFrame, as_of: date, months_ahead: int, default_months: int
+    split: DataFrame,
+    terms: DataFrame,
+    as_of: date,
+    months_ahead: int,
+    default_months: int,
+    rules: BusinessRules = DEFAULT_RULES,
 ) -> DataFrame:
     """``timeline``, with both impacts of each amortised mapping spread in monthly instalments.
 
@@ -221,15 +225,14 @@ def amortised_timeline(
     by at most a cent, add up exactly, and may run past the end of the plain timeline.
     """
     horizon = _month_after(as_of, months_ahead)
-    latest = keep_first(terms, ["mapping_id"], [-F.col("source_seq")])
     entered_start = F.expr("if(is_amortised, trunc(start_date, 'month'), NULL)")
     count = f"""
         CASE WHEN is_amortised IS NOT TRUE THEN 1
-             WHEN period_months BETWEEN 1 AND {MAX_AMORTISATION_MONTHS} THEN period_months
+             WHEN is_plausible THEN period_months
              ELSE {default_months} END"""
     due_by = "({} * 100 * {} div instalments)".format
     instalments = (
-        split.join(latest, "mapping_id", "left")
+        split.join(latest_terms(terms, rules), "mapping_id", "left")
         .withColumn("first_month", F.coalesce(entered_start, _delivery_month(horizon)))
         .withColumn("instalments", F.expr(count))
         .withColumn("n", F.expr("explode(sequence(1, instalments))"))
@@ -242,6 +245,41 @@ def amortised_timeline(
     return _monthly(instalments, _IMPACTS, horizon)
 
 
+def latest_terms(terms: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
+    """Each mapping's last entry, and whether the period ``is_plausible`` if one was entered."""
+    plausible = F.col("period_months").between(1, rules.max_amortisation_months)
+    latest = keep_first(terms, ["mapping_id"], [-F.col("source_seq")])
+    return latest.withColumn("is_plausible", plausible)
+
+
+def statement(
+    transactions: DataFrame, stored_lines: DataFrame, detail: DataFrame, financials: DataFrame
+) -> DataFrame:
+    """The cost of some stored transactions per line, with its mapping and its project's standing.
+
+    Of several mappings of a line, the one with the lowest id counts.
+    """
+    cost = "if(transaction_type = '{}', cost_impact_amount, NULL)".format
+    costs = transactions.groupBy("po_line_item_id").agg(
+        F.count("*").alias("transaction_count"),
+        total(F.expr(cost(RECEIPT))).alias("receipt_cost"),
+        total(F.expr(cost(INVOICE))).alias("invoice_cost"),
+    )
+    of_line, of_project = ["nis_line", "is_capex"], ["total_budget", "total_committed"]
+    of_mapping = ["project_id", "cost_breakdown_id", "requires_confirmation"]
+    mappings = detail.select("po_line_id", "mapping_id", *of_mapping).dropna(subset="po_line_id")
+    first = materialize(keep_first(mappings, ["po_line_id"], ["mapping_id"]))
+    standing = HotKeys.find(first, "project_id").join(
+        first, financials.select("project_id", *of_project), ["po_line_id"]
+    )
+    return (
+        stored_lines.select("po_line_item_id", "po_line_id", *of_line)
+        .join(standing, "po_line_id", "left")
+        .join(costs, "po_line_item_id")
+        .select("po_line_id", *costs.columns[1:], *of_line, *of_mapping, *of_project)
+    )
+
+
 def burn_down(
     allocated: DataFrame, ledger: DataFrame, budgets: DataFrame, as_of: date
 ) -> DataFrame:

@@ -71,12 +71,20 @@ def with_codes(parsed: DataFrame, lookups: DataFrame) -> DataFrame:
 def master(parsed: DataFrame) -> DataFrame:
     """One entry per number: that of the highest-ranking report, then the first in its export."""
     columns = [name for name in PREPARED["wbs_details"].names if name in parsed.columns]
-    rank = F.array_position(F.lit(list(WBS_SOURCES)), F.col("wbs_source"))
     candidates = parsed.selectExpr(*columns, "source_seq", "entry_position")
-    winners = keep_first(candidates, ["wbs_number"], [rank, "source_seq", "entry_position"])
+    winners = keep_first(candidates, ["wbs_number"], _precedence())
     return winners.selectExpr(*columns)
 
 
+def with_standing(parsed: DataFrame) -> DataFrame:
+    """Add whether an entry ``is_outranked`` by another, so that ``master`` leaves it out."""
+    place = ["source_seq", "entry_position"]
+    ranked = parsed.select("wbs_number", "wbs_source", *place)
+    winners = keep_first(ranked, ["wbs_number"], _precedence()).selectExpr(*place, "true AS wins")
+    marked = parsed.join(winners, place, "left")
+    return marked.withColumn("is_outranked", F.isnull("wins")).drop("wins")
+
+
 def holding_codes(details: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The numbers that involve any of the wanted business lines, and whether they involve all."""
     held, wanted_codes = F.col("sub_business_lines"), F.lit(list(wanted))
@@ -117,3 +125,8 @@ def cost_rollup(lines: DataFrame, details: DataFrame, hot: HotKeys | None = None
             *(total(name).alias(name) for name in amounts),
         )
     )
+
+
+def _precedence() -> list[Column | str]:
+    rank = F.array_position(F.lit(list(WBS_SOURCES)), F.col("wbs_source"))
+    return [rank, "source_seq", "entry_position"]

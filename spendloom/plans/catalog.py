@@ -6,14 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from spendloom.plans import (
+    books,
     cost_reports,
     line_reports,
     loading,
     mappings,
+    monitoring,
     preparation,
     profiles,
     project_reports,
     quality,
+    quarantine,
     refresh,
     suggestions,
 )
@@ -22,11 +25,14 @@ _MODULES = (
     preparation,
     loading,
     refresh,
+    books,
     mappings,
     cost_reports,
     line_reports,
     project_reports,
     quality,
+    quarantine,
+    monitoring,
     profiles,
     suggestions,
 )

@@ -9,6 +9,10 @@ from datetime import UTC, date, datetime
 EXPORT_DAY = date(2026, 3, 2)
 RUN_TIME = datetime(2026, 3, 2, 6, tzinfo=UTC)
 PREVIOUS_RUN_TIME = datetime(2026, 2, 2, 6, tzinfo=UTC)
+LAST_WEEK = date(2026, 2, 23)
+
+# The days on which the exports are profiled. The first gives only a baseline.
+PROFILE_DAYS = (date(2025, 9, 1), PREVIOUS_RUN_TIME.date(), LAST_WEEK, EXPORT_DAY)
 
 FIRST_MONTH_END = date(2023, 1, 31)
 

@@ -1,20 +1,30 @@
 """Jobs that land raw CSV and XLSX exports as typed tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom import __version__
+from spendloom.plans import tracking
 from spendloom.session import materialize, run_together
 from spendloom.sources import incremental
 from spendloom.sources.csv_files import read_csv
 from spendloom.sources.exports import EXPORTS, Export, as_input_table, read_export, read_lookups
 from spendloom.sources.headers import ORIGIN, UNREADABLE, Layout, count_unreadable
-from spendloom.sources.store import TableStore
+from spendloom.sources.store import TableStore, Transaction
 from spendloom.sources.workbooks import read_workbooks
 
 
+class _Landing(NamedTuple):
+    table: str
+    rows: DataFrame
+    week: date
+    report: dict
+
+
 def land_exports(
     spark: SparkSession,
     raw_dir: str,
@@ -22,29 +32,38 @@ def land_exports(
     lookups_file: str | None = None,
     strict: bool = False,
     exports: Sequence[Export] = EXPORTS,
+    force: bool = False,
 ) -> dict:
     """Turn a folder of raw exports into the input tables that other jobs read from ``data_dir``.
 
-    Every export is found and read before anything is written, and all tables then replace their
-    earlier selves together. Returns the files chosen and skipped, and the unreadable cells of each
-    column, any of which stops a ``strict`` run.
+    The newest extract of every export is found and read before anything is written, and all tables
+    then replace their earlier selves together. Postings that an earlier delivery held keep their
+    arrival date and order, and an extract that has lost over half of them stops the run unless it
+    is forced. Returns the files chosen and skipped, and the unreadable cells of each column, any of
+    which stops a ``strict`` run.
     """
 
-    def read(table: str) -> tuple[DataFrame, dict]:
+    def read(table: str) -> _Landing:
         kinds = {e.name: read_export(spark, raw_dir, e) for e in exports if e.table == table}
         rows = as_input_table(table, [delivered.rows for delivered in kinds.values()])
         files = {name: {"chosen": d.chosen, "skipped": d.skipped} for name, d in kinds.items()}
-        return rows, {"files": files, UNREADABLE: count_unreadable(table, rows, strict)}
-
-    tables = list(dict.fromkeys(export.table for export in exports))
-    reads = (partial(read, table) for table in tables)
-    results = dict(zip(tables, run_together(spark, *reads), strict=True))
-    landed = {table: rows.drop(UNREADABLE) for table, (rows, _) in results.items()}
-    if lookups_file:
-        landed["code_lookups"] = materialize(read_lookups(spark, lookups_file))
+        report = {"files": files, UNREADABLE: count_unreadable(table, rows, strict)}
+        return _Landing(table, rows.drop(UNREADABLE), max(d.week for d in kinds.values()), report)
+
+    def write(tx: Transaction, landing: _Landing) -> None:
+        if landing.table in tracking.POSTING_TABLES:
+            tracking.take_extract(tx, landing.table, landing.rows, landing.week, force)
+        else:
+            tx.write(f"landed/{landing.table}", landing.rows)
+
+    tables = dict.fromkeys(export.table for export in exports)
+    landings = run_together(spark, *(partial(read, table) for table in tables))
+    lookups = materialize(read_lookups(spark, lookups_file)) if lookups_file else None
     with TableStore(spark, data_dir).transaction() as tx:
-        run_together(spark, *(partial(tx.write, f"landed/{t}", rows) for t, rows in landed.items()))
-        tx.report("landing", {table: report for table, (_, report) in results.items()})
+        run_together(spark, *(partial(write, tx, landing) for landing in landings))
+        if lookups is not None:
+            tx.write("landed/code_lookups", lookups)
+        tx.report("landing", {landing.table: landing.report for landing in landings})
     return tx.reports["landing"]
 
 

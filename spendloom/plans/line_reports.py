@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators import change_requests, components, lookups, orders, reservations, wbs
 from spendloom.operators.skew import HotKeys
 from spendloom.plans.datasets import Datasets
+from spendloom.session import materialize
 
 
 def line_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,17 @@ def change_request_summary(
     return change_requests.summary(Datasets.of(spark, data_dir, output_dir).table("stored_lines"))
 
 
+def change_request_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What outstanding requests to cancel, resize or reschedule would do to each line."""
+    data = Datasets.of(spark, data_dir, output_dir)
+    # Few lines have a request, and only their postings need a ledger.
+    asked = materialize(change_requests.outstanding(data.table("stored_lines")))
+    concerned = data.using(kept_lines=data.kept_lines.join(asked, "po_line_id", "left_semi"))
+    return change_requests.impact(concerned.balances, asked, data.rules)
+
+
 def business_unit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign lines to business units by rules on business line and location."""
     data = Datasets(spark, data_dir)

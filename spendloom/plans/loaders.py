@@ -3,9 +3,13 @@
 Every loader validates its batch, consults its guards, merges, and reports under ``load/<table>``.
 It works within a transaction, so a stop at any point leaves the stored table as it was. A batch is
 read several times; pass one that is written down or cheap to compute.
+
+Tables are stored in buckets by their key, so a later load shuffles only its batch. Transactions
+are also partitioned by posting month.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -20,13 +24,15 @@ from spendloom.operators import checks, exposure, guards, merge, reservations
 from spendloom.operators.checks import Rule, UniqueKey, any_empty, any_null, not_among
 from spendloom.operators.columns import records, require_columns, union_all
 from spendloom.rules import DEFAULT_RULES, BusinessRules
-from spendloom.schemas import POSTING_TYPES, PREPARED, WBS_SOURCES
+from spendloom.schemas import POSTING_TYPES, PREPARED, STORED_KEYS, WBS_SOURCES
 from spendloom.session import run_together
+from spendloom.sources.arrangement import Arrangement, bucket_count
 from spendloom.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
 _KEY_RULE = "key_unique"
+_MONTH_OF = {"po_transactions": "posting_date"}
 
 
 @dataclass(frozen=True)
@@ -73,11 +79,10 @@ def load_line_items(
     """Upsert a full export of lines, and deactivate the stored ones that it no longer holds."""
     table = "po_line_items"
     require_columns(table, batch.columns, PREPARED[table].names)
-    stored = tx.read(table)
-    verdicts = [guards.min_rows(table, batch), guards.deactivation(stored, batch)]
+    verdicts = [guards.min_rows(table, batch), guards.deactivation(tx.read(table), batch)]
     report = vet(table, batch, verdicts, options)
 
-    written = tx.write(table, merge.merge_lines(stored, batch, now))
+    written = _merge_into(tx, table, batch, _size(report), partial(merge.merge_lines, now=now))
     counts = written.selectExpr(
         "count_if(is_active) AS active", "count_if(NOT is_active) AS inactive"
     )
@@ -94,14 +99,13 @@ def load_transactions(
     """Upsert on the transaction id, so that a restated row replaces its earlier self."""
     table, key = "po_transactions", ("transaction_id",)
     require_columns(table, batch.columns, PREPARED[table].names)
-    stored = tx.read(table)
-    skipped = _set_aside_orphans(tx, table, batch, stored_lines, "cost_impact_amount")
-    shrink = guards.shrink(table, stored, batch, skipped["orphan_rows"])
+    skipped = set_aside_orphans(tx, table, batch, stored_lines, "cost_impact_amount")
+    shrink = guards.shrink(table, tx.read(table), batch, skipped["orphan_rows"])
     report = vet(table, batch, [guards.min_rows(table, batch), shrink], options)
 
     resolved = merge.under_stored_ids(batch, stored_lines, key)
     incoming = merge.stamped(merge.zero_filled(resolved, *merge.TRANSACTION_MEASURES), now)
-    tx.write(table, merge.upsert(stored, incoming, key))
+    _merge_into(tx, table, incoming, _size(report))
     tx.report(f"load/{table}", report | skipped)
 
 
@@ -126,12 +130,12 @@ def load_exposures(
 
     def load_snapshot(day: date) -> None:
         rows = incoming.where(F.col("snapshot_date") == day)
-        merged = merge.upsert(tx.read(table, str(day)), rows, ("po_line_item_id", "snapshot_date"))
+        merged = merge.upsert(tx.read(table, str(day)), rows, STORED_KEYS[table])
         tx.write(table, merged, str(day))
 
     skipped, *_ = run_together(
         tx.spark,
-        partial(_set_aside_orphans, tx, table, batch, stored_lines, "grir_value"),
+        partial(set_aside_orphans, tx, table, batch, stored_lines, "grir_value"),
         *(partial(load_snapshot, day) for day in days),
     )
     totals = records(exposure.bucket_totals(tx.read(table)))
@@ -142,13 +146,13 @@ def load_wbs_details(
     tx: Transaction, batch: DataFrame, now: datetime, options: LoadOptions = CAUTIOUS
 ) -> None:
     """Upsert on the WBS number. Code lists may be arrays, JSON text or ``{A,B}`` text."""
-    table, key = "wbs_details", ("wbs_number",)
+    table = "wbs_details"
     require_columns(table, batch.columns, PREPARED[table].names)
     if isinstance(batch.schema["sub_business_lines"].dataType, StringType):
         batch = batch.withColumn("sub_business_lines", codes_from_text("sub_business_lines"))
     report = vet(table, batch, [guards.min_rows(table, batch)], options)
 
-    tx.write(table, merge.upsert(tx.read(table), merge.stamped(batch, now), key))
+    _merge_into(tx, table, merge.stamped(batch, now), _size(report))
     tx.report(f"load/{table}", report)
 
 
@@ -190,7 +194,7 @@ def load_reservation_workbooks(
     run_together(
         tx.spark,
         partial(tx.write, f"set_aside/{table}", rejected),
-        partial(tx.write, table, merge.upsert(tx.read(table), batch, [key])),
+        partial(_merge_into, tx, table, batch, verdicts[0]["observed"]),
     )
     tx.report(f"load/{table}", {"guards": verdicts, "set_aside": reasons})
 
@@ -226,6 +230,26 @@ def vet(
     return {"rules": findings, "guards": outcomes}
 
 
+def _merge_into(
+    tx: Transaction,
+    table: str,
+    batch: DataFrame,
+    size: int,
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Upsert about ``size`` rows, or ``combine`` them with the stored ones, bucket by bucket."""
+    key, earlier = STORED_KEYS[table], tx.arrangement(table)
+    buckets = max(bucket_count(tx.spark, size), earlier.buckets if earlier else 0)
+    arrangement = Arrangement(key, buckets, _MONTH_OF.get(table))
+    sides = arrangement.dealt(tx.read(table)), arrangement.dealt(batch)
+    merged = combine(*sides) if combine else merge.upsert(*sides, key)
+    return tx.write(table, merged, arrangement=arrangement)
+
+
+def _size(vetted: dict) -> int:
+    return vetted["rules"][0]["checked_rows"]
+
+
 def _requirements(business: BusinessRules) -> dict[str, tuple[tuple[str, ...], list[Rule]]]:
     """Each table's key, and the rules that its batches must meet. Reservations are set aside."""
     return {
@@ -257,7 +281,7 @@ def _requirements(business: BusinessRules) -> dict[str, tuple[tuple[str, ...], l
     }
 
 
-def _set_aside_orphans(
+def set_aside_orphans(
     tx: Transaction, table: str, batch: DataFrame, stored_lines: DataFrame, amount: str
 ) -> dict:
     """Keep the list of lines whose rows are skipped, and count them."""

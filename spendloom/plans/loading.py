@@ -60,11 +60,13 @@ def load_prepared(
     force: bool = False,
     strict: bool = False,
     dry_run: bool = False,
+    sound_only: bool = False,
 ) -> dict:
     """Load one table from the store's prepared copy or from prepared CSV files, and report.
 
     Cells that cannot be read stop the load as a broken rule does. A load of lines is followed by
-    matching them to the pre-mapping rules.
+    matching them to the pre-mapping rules. With ``sound_only`` the batch is what the last
+    quarantine run let pass.
     """
     data = Datasets(spark, data_dir)
     with TableStore(spark, output_dir).transaction(dry_run) as tx:
@@ -73,10 +75,10 @@ def load_prepared(
             batch = materialize(read_prepared(spark, csv_pattern, PREPARED[table]))
             tx.report(f"unreadable/{table}", count_unreadable(table, batch, strict or not force))
         else:
-            batch = tx.read(f"prepared/{table}")
+            batch = tx.read(f"sound/{table}" if sound_only else f"prepared/{table}")
         loaders.load_table(tx, table, batch, now, LoadOptions(force, strict), data.rules)
         if table == "po_line_items":
-            take_delivery(tx, data)
+            take_delivery(tx, data, force)
             match_stored_lines(tx, now)
     return tx.reports[f"load/{table}"]
 

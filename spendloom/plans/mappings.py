@@ -1,55 +1,54 @@
 """Jobs around pre-mapping rules: admitting them, matching lines, and users' confirmations.
 
 They work on the tables of the store in ``output_dir``, and on the dumps where it has none yet.
-Every job that writes first takes over what users have added, edited or decided in the dumps since.
+Every job that writes first takes over what users have since added, edited, deleted or decided.
 """
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators import allocation, deliveries, orders, rule_actions, wbs
-from spendloom.operators.columns import conform, empty_table
+from spendloom.operators import allocation, deliveries, guards, orders, rule_actions, wbs
+from spendloom.operators.columns import conform, empty_table, require_columns
 from spendloom.operators.skew import HotKeys
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY, RUN_TIME
-from spendloom.schemas import INPUTS, RULE_ACTIONS
+from spendloom.schemas import INPUTS, OPTIONAL_COLUMNS, RULE_ACTIONS
 from spendloom.session import materialize, run_together
 from spendloom.sources.store import TableStore, Transaction
 
+log = logging.getLogger(__name__)
+
 MAPPINGS, RULES = "po_mappings", "pr_pre_mappings"
 DECISION_LOG, ACTION_LOG = "decision_log", "rule_action_log"
+DELETION_LOG, DUMP_REPORT = "deleted_mappings", "mapping_dump"
 
 # The key of each table that users edit, and the columns that a delivery cannot change.
 _DELIVERED = {MAPPINGS: ("mapping_id", ()), RULES: ("rule_id", deliveries.RULE_STATE)}
 
 
-def take_delivery(tx: Transaction, data: Datasets) -> Datasets:
+def take_delivery(tx: Transaction, data: Datasets, force: bool = False) -> Datasets:
     """Bring the dumps of mappings and rules into the store, and return ``data`` over the result.
 
     The first dump starts its table. Of a later one, the new and edited rows are merged in: a user's
     mapping replaces an automatic match of its line, and a known rule keeps its stored status.
+    Mappings that an earlier dump had and this one lacks move to ``DELETION_LOG``. If those are over
+    5% of the delivered ones, the dump looks cut off: unless forced, nothing of it is taken over.
     """
-    changes = {}
-    for table, (key, protected) in _DELIVERED.items():
-        if not data.has(table):
-            continue
-        dump, copy = data.table(table), f"delivered/{table}"
-        previous = tx.read(copy) if tx.has(copy) else empty_table(tx.spark, INPUTS[table])
-        if tx.has(table):
-            rows = materialize(
-                deliveries.changed_rows(tx.read(table), previous, dump, key, protected)
-            )
-            if not rows.isEmpty():
-                changes[table] = rows
-        tx.seed(table, dump)
-        tx.write(copy, previous.join(dump, key, "left_anti").unionByName(dump))
-    if changes:
-        _merge_changes(tx, *(changes.get(t, tx.read(t).limit(0)) for t in (MAPPINGS, RULES)))
+    _take_dumps(tx, {table: data.table(table) for table in _DELIVERED if data.has(table)}, force)
     return data.over(tx)
 
 
+def sync_mappings(dump: DataFrame, output_dir: str, force: bool = False) -> dict:
+    """``take_delivery`` for one full dump of mappings; returns what it lacked and its verdict."""
+    require_columns(MAPPINGS, dump.columns, INPUTS[MAPPINGS].names, OPTIONAL_COLUMNS[MAPPINGS])
+    with TableStore(dump.sparkSession, output_dir).transaction() as tx:
+        _take_dumps(tx, {MAPPINGS: conform(dump, INPUTS[MAPPINGS])}, force)
+    return tx.reports[DUMP_REPORT]
+
+
 def match_pre_mappings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
@@ -67,7 +66,7 @@ def pre_mapping_upkeep(
     """Match, recount the rules that gained lines and expire overdue ones; returns every rule."""
     with TableStore(spark, output_dir).transaction() as tx:
         data = take_delivery(tx, Datasets(spark, data_dir))
-        rules = _store_matches(tx, _new_mappings(data, now), now)
+        rules = store_matches(tx, _new_mappings(data, now), now)
     return rules.select(
         "rule_id", "rule_status", "matched_count", "pending_confirmation_count", "confirmed_count"
     )
@@ -79,7 +78,21 @@ def match_stored_lines(tx: Transaction, now: datetime) -> None:
     unmapped = lines.join(tx.read("po_mappings"), "po_line_item_id", "left_anti")
     hot = HotKeys.find(lines, "pr_number")
     matches = allocation.match_rules(unmapped, tx.read("pr_pre_mappings"), hot)
-    _store_matches(tx, allocation.pending_mappings(matches, now), now)
+    store_matches(tx, allocation.pending_mappings(matches, now), now)
+
+
+def store_matches(tx: Transaction, new_mappings: DataFrame, now: datetime) -> DataFrame:
+    """Append new mappings and bring their rules up to date; returns the rules with their gains."""
+    earlier = tx.read("po_mappings")
+    rules = tx.read("pr_pre_mappings").withColumn("status_before", F.col("rule_status"))
+    updated = allocation.after_matching(rules, earlier, tx.append("po_mappings", new_mappings), now)
+    figures = updated.selectExpr(
+        "coalesce(sum(matched_count), 0) AS matches",
+        "count_if(rule_status != status_before) AS rules_expired",
+    )
+    _, report = run_together(tx.spark, lambda: tx.write("pr_pre_mappings", updated), figures.first)
+    tx.report("pre_mapping", report.asDict())
+    return updated
 
 
 def admit_pre_mappings(
@@ -136,14 +149,15 @@ def apply_rule_actions(
     """Cancel, close or edit rules, or confirm all their matches; returns each action's outcome.
 
     ``actions`` has the columns of ``RULE_ACTIONS``. All are kept in ``rule_action_log``, with the
-    reason if refused. A batch that was applied before is recognised and changes nothing; add any
-    column, such as a request number, to ask for the same things anew.
+    reason if refused. A batch that was applied before changes nothing: it comes back with its
+    earlier outcomes, marked ``is_replay`` and with nothing newly confirmed. Add any column, such as
+    a request number, to ask for the same things anew.
     """
     spark = actions.sparkSession
     checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
     batch = "{}:{}".format(*actions.agg(F.count("*"), checksum).first())
     with TableStore(spark, output_dir).transaction() as tx:
-        if not tx.has(ACTION_LOG, batch):
+        if not (is_replay := tx.has(ACTION_LOG, batch)):
             data = take_delivery(tx, Datasets(spark, data_dir))
             asked, budget = conform(actions, RULE_ACTIONS), data.table_or_empty("cost_breakdown")
             rules, earlier = tx.read(RULES), tx.read(MAPPINGS)
@@ -159,10 +173,11 @@ def apply_rule_actions(
         "rule_status",
         "cost_breakdown_id",
         "expires_at",
-        "newly_confirmed",
+        f"if({is_replay}, 0, newly_confirmed) AS newly_confirmed",
         "bigint(pending_confirmation_count)",
         "bigint(confirmed_count)",
         "refusal",
+        f"{is_replay} AS is_replay",
     )
 
 
@@ -201,13 +216,64 @@ def mapping_worklist(
     )
 
 
-def _merge_changes(tx: Transaction, new_mappings: DataFrame, new_rules: DataFrame) -> None:
-    """Store new and edited rows, and recount the rules that thereby gain or lose a mapping."""
-    displaced = materialize(deliveries.displaced_mappings(tx.read(MAPPINGS), new_mappings))
-    standing = tx.read(MAPPINGS).join(displaced, "mapping_id", "left_anti")
+def _take_dumps(tx: Transaction, dumps: dict[str, DataFrame], force: bool) -> None:
+    deleted = _missing_mappings(tx, dumps[MAPPINGS], force) if MAPPINGS in dumps else None
+    if deleted is not None and tx.reports[DUMP_REPORT]["refused"]:
+        log.warning("the dump of %s looks cut off and is not taken over", MAPPINGS)
+        return
+    changes = {}
+    for table, dump in dumps.items():
+        (key, protected), previous = _DELIVERED[table], _delivered_before(tx, table)
+        if tx.has(table):
+            rows = materialize(
+                deliveries.changed_rows(tx.read(table), previous, dump, key, protected)
+            )
+            if not rows.isEmpty():
+                changes[table] = rows
+        tx.seed(table, dump)
+        if table == MAPPINGS and deleted is not None:
+            # Forgotten, so that a later dump can restore them.
+            previous = previous.join(deleted, key, "left_anti")
+        tx.write(f"delivered/{table}", previous.join(dump, key, "left_anti").unionByName(dump))
+    if changes or deleted is not None:
+        new_rows = (changes.get(table, tx.read(table).limit(0)) for table in (MAPPINGS, RULES))
+        _merge_changes(tx, *new_rows, deleted)
+
+
+def _delivered_before(tx: Transaction, table: str) -> DataFrame:
+    copy = f"delivered/{table}"
+    return tx.read(copy) if tx.has(copy) else empty_table(tx.spark, INPUTS[table])
+
+
+def _missing_mappings(tx: Transaction, dump: DataFrame, force: bool) -> DataFrame | None:
+    """Report on a dump, and keep the mappings that it lacks, if any, as deleted or as set aside."""
+    number, is_later = tx.reports.get(DUMP_REPORT, {"dump": -1})["dump"] + 1, tx.has(MAPPINGS)
+    earlier = _delivered_before(tx, MAPPINGS)
+    delivered = deliveries.delivered_rows(tx.read(MAPPINGS), earlier, dump, "mapping_id")
+    verdict = guards.deletion(MAPPINGS, delivered).select("observed", "baseline", "passed")
+    missing, expected, passed = verdict.first() if is_later else (0, 0, True)
+    refused = not (passed or force)
+    report = {"dump": number, "expected": expected, "missing": missing, "refused": refused}
+    tx.report(DUMP_REPORT, report)
+    tx.forget(f"set_aside/{MAPPINGS}")
+    if not missing:
+        return None
+    rows = delivered.where("is_missing").drop("is_missing").withColumn("dump", F.lit(number))
+    return tx.write(f"set_aside/{MAPPINGS}", rows) if refused else tx.append(DELETION_LOG, rows)
+
+
+def _merge_changes(
+    tx: Transaction, new_mappings: DataFrame, new_rules: DataFrame, deleted: DataFrame | None
+) -> None:
+    """Store new and edited rows, drop deleted ones, and recount the rules that gain or lose."""
+    leaving = deliveries.displaced_mappings(tx.read(MAPPINGS), new_mappings)
+    if deleted is not None:
+        leaving = leaving.union(deleted.select(leaving.columns))
+    leaving = materialize(leaving)
+    standing = tx.read(MAPPINGS).join(leaving, "mapping_id", "left_anti")
     mappings = tx.write(MAPPINGS, standing.unionByName(new_mappings))
     rules = tx.read(RULES).join(new_rules, "rule_id", "left_anti").unionByName(new_rules)
-    touched = displaced.select("rule_id").union(new_mappings.select("rule_id")).distinct()
+    touched = leaving.select("rule_id").union(new_mappings.select("rule_id")).distinct()
     tx.write(RULES, allocation.recounted(rules, mappings, touched))
     tx.report("delivery", {"mappings": new_mappings.count(), "rules": new_rules.count()})
 
@@ -232,17 +298,3 @@ def _new_mappings(data: Datasets, now: datetime) -> DataFrame:
     hot = orders.hot_requisitions(data.table("po_details"))
     matches = allocation.match_rules(_candidates(data), data.table("pr_pre_mappings"), hot)
     return allocation.pending_mappings(matches, now)
-
-
-def _store_matches(tx: Transaction, new_mappings: DataFrame, now: datetime) -> DataFrame:
-    """Append new mappings and bring their rules up to date; returns the rules with their gains."""
-    earlier = tx.read("po_mappings")
-    rules = tx.read("pr_pre_mappings").withColumn("status_before", F.col("rule_status"))
-    updated = allocation.after_matching(rules, earlier, tx.append("po_mappings", new_mappings), now)
-    figures = updated.selectExpr(
-        "coalesce(sum(matched_count), 0) AS matches",
-        "count_if(rule_status != status_before) AS rules_expired",
-    )
-    _, report = run_together(tx.spark, lambda: tx.write("pr_pre_mappings", updated), figures.first)
-    tx.report("pre_mapping", report.asDict())
-    return updated

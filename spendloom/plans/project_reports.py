@@ -4,6 +4,7 @@ They show the stored lines as loading the current exports would leave them. Line
 those of the store in ``output_dir``, or of the dumps if none is given.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators import forecasts, orders, spend
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import EXPORT_DAY
-from spendloom.sources.store import Snapshot
+from spendloom.plans.views import MAPPING_DETAIL_VIEW, PROJECT_FINANCIALS_VIEW
 
-MAPPING_DETAIL_VIEW = "v_po_mapping_detail"
-PROJECT_FINANCIALS_VIEW = "v_project_financials"
-
-
-def publish_views(data: Datasets, store: Snapshot) -> None:
-    """Register both views over a store's lines and mappings and the budgets in ``data``."""
-    projects, budget_lines = map(data.table_or_empty, ("projects", "cost_breakdown"))
-    mappings, lines = store.read("po_mappings"), store.read("po_line_items")
-    allocated = spend.allocations(mappings, budget_lines, lines)
-    financials = spend.project_financials(projects, budget_lines, allocated, data.rules)
-    detail = spend.mapping_detail(mappings, budget_lines, projects, lines)
-    detail.createOrReplaceTempView(MAPPING_DETAIL_VIEW)
-    spend.financials_view(financials).createOrReplaceTempView(PROJECT_FINANCIALS_VIEW)
+log = logging.getLogger(__name__)
 
 
 def mapping_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,7 +87,10 @@ def amortised_spend_timeline(
     """The profit and loss timeline, with amortised mappings spread over their entered periods."""
     data = Datasets.of(spark, data_dir, output_dir)
     split, terms = data.split_allocations, data.table_or_empty("amortisation_terms")
-    return spend.amortised_timeline(split, terms, as_of, months_ahead, amortisation_months)
+    if replaced := spend.latest_terms(terms, data.rules).where("NOT is_plausible").count():
+        log.warning("%d implausible periods count as %d months", replaced, amortisation_months)
+    spread = as_of, months_ahead, amortisation_months
+    return spend.amortised_timeline(split, terms, *spread, data.rules)
 
 
 def budget_burn_down(

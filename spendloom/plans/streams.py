@@ -1,6 +1,7 @@
 """Starting the streaming jobs on a folder in which new rows arrive."""
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,14 @@ from spendloom.sources.store import TableStore
 from spendloom.streaming import ledger, matching, postings
 from spendloom.streaming.runner import read_arrivals
 
-STREAMS = ("priced_receipts", "transactions", "open_exposures", "weekly_invoice_volume", "matches")
+STREAMS = (
+    "priced_receipts",
+    "transactions",
+    "open_exposures",
+    "weekly_invoice_volume",
+    "matches",
+    "live_matches",
+)
 
 
 def start_stream(
@@ -27,7 +35,8 @@ def start_stream(
 
     Priced receipts are appended to ``<output_dir>/<name>``; the other streams keep a table of the
     store. Lines that are busy in the postings of ``data_dir`` are expected to stay so, and are
-    salted. Without ``every`` the stream stops once it has caught up.
+    salted. Without ``every`` the stream stops once it has caught up. ``live_matches`` also follows
+    ``<arrivals_dir>/rule_changes``, by a clock that runs on from ``now``.
     """
     store = TableStore(spark, output_dir)
     data, folder = Datasets(spark, data_dir), f"{store.root}/{name}"
@@ -38,6 +47,15 @@ def start_stream(
     def busy_lines() -> tuple[str, ...]:
         return data.journal.hot.values if data.has("gr_postings") else ()
 
+    def details_and_stored_lines() -> list[DataFrame]:
+        with store.transaction() as tx:
+            return list(map(take_delivery(tx, data).table, ("po_details", "stored_lines")))
+
+    started = time.monotonic()
+
+    def clock(_batch: int) -> datetime:
+        return now + timedelta(seconds=time.monotonic() - started)
+
     match name:
         case "priced_receipts":
             receipts = arriving("gr_postings")
@@ -51,8 +69,9 @@ def start_stream(
         case "weekly_invoice_volume":
             return postings.track_weekly_invoices(arriving("ir_postings"), store, every=every)
         case "matches":
-            with store.transaction() as tx:
-                fixed = map(take_delivery(tx, data).table, ("po_details", "stored_lines"))
-            inputs = arriving("po_lines"), *fixed
+            inputs = arriving("po_lines"), *details_and_stored_lines()
             return matching.match_arriving_lines(*inputs, store, now, data.rules, every)
+        case "live_matches":
+            inputs = arriving("po_lines"), arriving("rule_changes"), *details_and_stored_lines()
+            return matching.match_with_live_rules(*inputs, store, clock, data.rules, every)
     raise ValueError(f"name must be one of {', '.join(STREAMS)}, not {name!r}")

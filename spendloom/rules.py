@@ -1,7 +1,7 @@
 """The business constants that decide what is in scope and how it is classified."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 
@@ -55,6 +55,9 @@ class BusinessRules:
     # The share of a mapped amount that counts as spent when its line gives no figure.
     fallback_share: Decimal = Decimal("0.6")
 
+    # A longer period entered for an amortised mapping is taken for a typing error.
+    max_amortisation_months: int = 120
+
     @classmethod
     def from_json(cls, text: str) -> "BusinessRules":
         """The defaults, overridden by the fields of a JSON object."""
@@ -65,6 +68,9 @@ class BusinessRules:
         overrides = json.loads(text, parse_float=Decimal)
         return cls(**{name: frozen(value) for name, value in overrides.items()})
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=float)
+
     @property
     def bucket_labels(self) -> tuple[str, ...]:
         """Every age bucket, youngest first."""

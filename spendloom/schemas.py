@@ -2,10 +2,12 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -215,6 +217,12 @@ RULE_ACTIONS = record(
     rule_id=TEXT, rule_action=TEXT, new_cost_breakdown_id=TEXT, new_expires_at=TIME
 )
 
+# A rule as it stands after it was created, edited or ended.
+RULE_CHANGES = record(
+    without(INPUTS["pr_pre_mappings"], "pending_confirmation_count", "confirmed_count"),
+    changed_at=TIME,
+)
+
 # Input columns that may be absent; they read as null. Every other column is required.
 OPTIONAL_COLUMNS = {
     "po_lines": {"sub_business_line", "part_number", "description", "order_unit", "wbs_number"},
@@ -352,4 +360,42 @@ STORED = {
     "reservations": record(without(PREPARED["reservations"], "source_seq"), _AUDIT),
     "po_mappings": record(INPUTS["po_mappings"], mapped_by=TEXT, mapping_notes=TEXT),
     "pr_pre_mappings": INPUTS["pr_pre_mappings"],
+    "projects": INPUTS["projects"],
+    "cost_breakdown": INPUTS["cost_breakdown"],
+}
+
+# What the loads upsert on.
+STORED_KEYS = {
+    "po_line_items": ("po_line_id",),
+    "po_transactions": ("transaction_id",),
+    "grir_exposures": ("po_line_item_id", "snapshot_date"),
+    "wbs_details": ("wbs_number",),
+    "reservations": ("reservation_line_id",),
 }
+
+# A line's standing in each month with a posting, and the ``pricing`` that it was worked out under.
+BALANCES = record(
+    po_line_id=TEXT,
+    posting_month=TEXT,
+    opening_received_qty=DecimalType(38, 4),
+    opening_invoiced_qty=DecimalType(38, 4),
+    closing_received_qty=DecimalType(38, 4),
+    closing_invoiced_qty=DecimalType(38, 4),
+    cost_amount=DecimalType(38, 2),
+    closing_cost=DecimalType(38, 2),
+    last_batch=INT,
+    pricing=record(ordered_qty=QUANTITY, po_value_usd=MONEY, is_simple=FLAG),
+)
+
+# What is saved of the exports from run to run, and how each run differs from the one before.
+PROFILES = record(dataset=TEXT, is_early=FLAG, metric=TEXT, count=LONG, sketch=BinaryType())
+DRIFT_REPORTS = record(
+    run_date=DATE,
+    dataset=TEXT,
+    metric=TEXT,
+    baseline_value=DoubleType(),
+    current_value=DoubleType(),
+    delta=DoubleType(),
+    drift_level=TEXT,
+    distinct_estimate=LONG,
+)

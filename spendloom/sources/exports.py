@@ -1,6 +1,7 @@
 """The raw export files as the source systems write them, and how they become the input tables."""
 
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ from spendloom.sources.headers import (
 )
 from spendloom.sources.workbooks import read_workbooks
 
+# What may follow ``.csv`` in the name of an export. Any other ending marks a copy or a draft.
+_COMPRESSION_SUFFIXES = ("", ".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -45,7 +49,7 @@ class Export:
     pattern: str
     headers: dict[str, str]
     constants: dict[str, str] = field(default_factory=dict)
-    newest_only: bool = False  # each extract is a full one, which supersedes the earlier ones
+    newest_only: bool = True  # each extract is a full one, which supersedes the earlier ones
     line_breaks: bool = True  # a CSV cell may span lines
 
     @property
@@ -66,10 +70,10 @@ class Export:
         return Layout(schema, self.headers, OPTIONAL_COLUMNS.get(self.table, ()), missing_words)
 
 
-# File names and headers of the exports. A large CSV export may come as several numbered files.
+# File names and headers of the exports. A large export may come as several numbered parts.
 ORDER_LINES = Export(
     "po_lines",
-    "po line items*.csv*",
+    "po line items*.csv",
     {
         "po_line_id": "PO Line ID",
         "po_number": "PO Number",
@@ -100,7 +104,7 @@ ORDER_LINES = Export(
 )
 RECEIPTS = Export(
     "gr_postings",
-    "gr table*.csv*",
+    "gr table*.csv",
     {
         "po_line_id": "PO Line ID",
         "posting_date": "GR Posting Date",
@@ -110,7 +114,7 @@ RECEIPTS = Export(
 )
 INVOICES = Export(
     "ir_postings",
-    "invoice table*.csv*",
+    "invoice table*.csv",
     {
         "po_line_id": "PO Line ID",
         "posting_date": "Invoice Posting Date",
@@ -129,7 +133,6 @@ ORDER_DETAILS = Export(
         "cart_number": "ARIBA Shopping cart number",
         "cart_creator": "ARIBA shopping cart number : created by (Text)",
     },
-    newest_only=True,
 )
 _WBS_HEADERS = {
     "project_number": "Project Number",
@@ -142,7 +145,6 @@ PROJECT_REPORT = Export(
     "*/ProjectDashboard_Export_*.xlsx",
     {**_WBS_HEADERS, "wbs_name": "Project Name", "rig": "Rigs", "project_type": "Project Type"},
     {"report_level": PROJECT},
-    newest_only=True,
 )
 OPERATION_REPORT = Export(
     "wbs_reports",
@@ -155,7 +157,6 @@ OPERATION_REPORT = Export(
         "sbl_cell": "Sub Business Line(s)",
     },
     {"report_level": OPERATION},
-    newest_only=True,
 )
 ACTIVITY_REPORT = Export(
     "wbs_reports",
@@ -169,7 +170,6 @@ ACTIVITY_REPORT = Export(
         "sbl_cell": "Sub Business Line",
     },
     {"report_level": ACTIVITY},
-    newest_only=True,
 )
 RESERVATIONS = Export(
     "reservations",
@@ -193,7 +193,6 @@ RESERVATIONS = Export(
         "open_value": "Open Reservation Value",
         "reservation_status": "Combined SOH & PO Pegging",
     },
-    newest_only=True,
 )
 EXPORTS = (
     ORDER_LINES,
@@ -213,25 +212,29 @@ class Delivered(NamedTuple):
     rows: DataFrame
     chosen: list[str]
     skipped: list[str]
+    week: date  # the Monday of the week in which the newest of them was saved
 
 
 def read_export(spark: SparkSession, raw_dir: str, export: Export) -> Delivered:
     """Find the files of one kind of export, and read them with each row's origin."""
-    pattern = f"{literal_path(str(raw_dir).rstrip('/'))}/{export.pattern}"
-    found, constants = sorted(list_files(spark, pattern)), dict(export.constants)
-    chosen = latest_files(spark, pattern) if export.newest_only else found
-    patterns = [literal_path(path) for path in chosen]
+    named = f"{literal_path(str(raw_dir).rstrip('/'))}/{export.pattern}"
+    pattern = named if export.is_workbook else f"{named}{{{','.join(_COMPRESSION_SUFFIXES)}}}"
+    chosen = sorted((latest_files if export.newest_only else list_files)(spark, pattern))
+    patterns, constants = [literal_path(path) for path in chosen], dict(export.constants)
+    saved = scan_files(spark, patterns).agg(F.max(F.unix_micros("modificationTime"))).first()[0]
     if export.newest_only:
         # The parts of an extract count as one file, saved when the last of them was.
-        saved = scan_files(spark, patterns).agg(F.max(F.unix_micros("modificationTime"))).first()[0]
         constants["source_modified_at"] = F.timestamp_micros(F.lit(saved))
     if export.is_workbook:
         rows = read_workbooks(spark, patterns, export.layout)
     else:
         rows = read_csv(spark, chosen, export.layout, export.line_breaks)
-    names = [{path.rpartition("/")[2] for path in paths} for paths in (chosen, found)]
     rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-    return Delivered(rows, sorted(names[0]), sorted(names[1] - names[0]))
+
+    found = Files(spark).matches(f"{named}*")
+    taken, seen = ({path.rpartition("/")[2] for path in paths} for paths in (chosen, found))
+    day = datetime.fromtimestamp(saved // 10**6, UTC).date()
+    return Delivered(rows, sorted(taken), sorted(seen - taken), day - timedelta(day.weekday()))
 
 
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
@@ -244,7 +247,7 @@ def read_lookups(spark: SparkSession, path: str) -> DataFrame:
 def as_input_table(table: str, exports: list[DataFrame]) -> DataFrame:
     """Stack the exports of a table, and derive the columns that say where each row stood.
 
-    ``first_seen`` is the Monday of the file's week, since a single extract tells no more.
+    ``first_seen`` is the Monday of the file's week, since one extract alone tells no more.
     """
     schema = without(INPUTS[table], "source_seq")
     origin = StructType([exports[0].schema[name] for name in (*ORIGIN, UNREADABLE)])

@@ -2,7 +2,7 @@
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import ExitStack, closing
 
 from pyspark.sql import SparkSession
 
@@ -59,12 +59,15 @@ class Files:
             stream.write(text.encode())
         return not system.exists(location) and system.rename(draft, location)
 
-    def scratch_folder(self, parent: str) -> str:
-        """Make a new, empty folder that lasts until the application ends."""
+    def scratch_folder(self, parent: str, scope: ExitStack | None = None) -> str:
+        """Make a new, empty folder that lasts until the ``scope`` or the application ends."""
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        system.deleteOnExit(location)
+        if scope is None:
+            system.deleteOnExit(location)
+        else:
+            scope.callback(system.delete, location, True)
         return path
 
     def first_lines(self, paths: list[str]) -> list[str]:

@@ -4,6 +4,7 @@ Parquet folders cannot be merged in place, and overwriting one leaves it broken
 half way. So Spark writes each result to a folder of its own, and a small commit file, written
 last, names the folders that are current. No result is ever modified or removed. A table can consist
 of several named parts, so that appending rows or reloading one snapshot rewrites nothing else.
+Keyed tables can also have an ``Arrangement`` of buckets, month partitions and amendments.
 
 One job at a time may write to a store; a second one fails when it commits.
 """
@@ -11,24 +12,26 @@ One job at a time may write to a store; a second one fails when it commits.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendloom.errors import ConcurrentCommit, MissingInput
+from spendloom.functions.dates import month_label
 from spendloom.operators.columns import conform, empty_table, union_all
 from spendloom.schemas import STORED
 from spendloom.session import new_folder
+from spendloom.sources.arrangement import MONTH, Arrangement
 from spendloom.sources.csv_files import write_csv
 from spendloom.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-WHOLE = "whole"
+WHOLE, _APPENDED = "whole", "appended-"
 
 # One part of a table, several, or with None all of them.
 Parts = str | set[str] | None
@@ -43,10 +46,12 @@ class Commit:
     schemas: dict[str, str] = field(default_factory=dict)  # name -> Spark's JSON form
     exports: dict[str, str] = field(default_factory=dict)  # name -> folder
     reports: dict[str, Any] = field(default_factory=dict)
+    arrangements: dict[str, dict] = field(default_factory=dict)  # folder -> fields
 
     def folders(self) -> set[str]:
         holders = [*self.tables.values(), self.exports]
-        return {folder for holder in holders for folder in holder.values()}
+        named = {folder for holder in holders for folder in holder.values()}
+        return named.union(*(self.arrangements.get(f, {}).get("amendments", ()) for f in named))
 
 
 class Snapshot:
@@ -74,17 +79,35 @@ class Snapshot:
             raise MissingInput(f"the store has no export {name}")
         return f"{self.root}/{self.commit.exports[name]}"
 
+    def arrangement(self, table: str, part: str = WHOLE) -> Arrangement | None:
+        fields = self.commit.arrangements.get(self.commit.tables.get(table, {}).get(part))
+        return fields and Arrangement(**fields)
+
     def read(self, table: str, part: Parts = None) -> DataFrame:
         """A table or parts of it. A declared table that was never written is empty."""
+        schema, scans, plain = self._schema(table), [], []
+        for folder in _chosen(self.commit.tables, table, part):
+            if fields := self.commit.arrangements.get(folder):
+                scans.append(Arrangement(**fields).scan(self.spark, schema, self.root, folder))
+            else:
+                plain.append(f"{self.root}/{folder}")
+        if plain:
+            scans.append(self.spark.read.schema(schema).parquet(*plain))
+        return union_all(scans) if scans else empty_table(self.spark, schema)
+
+    def read_by_month(self, table: str) -> DataFrame:
+        """A table of dated postings with their ``MONTH``, by which its files can be skipped."""
+        if not (arrangement := self.arrangement(table)) or not arrangement.month_of:
+            return self.read(table).withColumn(MONTH, month_label("posting_date"))
+        (folder,) = self.commit.tables[table].values()
+        return arrangement.scan_by_month(self.spark, self._schema(table), self.root, folder)
+
+    def _schema(self, table: str) -> StructType:
         if table in STORED:
-            schema = STORED[table]
-        elif table in self.commit.schemas:
-            schema = StructType.fromJson(json.loads(self.commit.schemas[table]))
-        else:
+            return STORED[table]
+        if table not in self.commit.schemas:
             raise MissingInput(f"the store has no table {table}")
-        if folders := self.folders(table, part):
-            return self.spark.read.schema(schema).parquet(*folders)
-        return empty_table(self.spark, schema)
+        return StructType.fromJson(json.loads(self.commit.schemas[table]))
 
 
 class Transaction(Snapshot):
@@ -107,7 +130,13 @@ class Transaction(Snapshot):
             sources.append(super().read(table, part))
         return union_all(sources)
 
-    def write(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        part: str | None = None,
+        arrangement: Arrangement | None = None,
+    ) -> DataFrame:
         """Replace a table, or add or replace one part of it. Returns a scan of the rows written."""
         if table in STORED:
             rows = conform(rows, STORED[table])
@@ -117,22 +146,47 @@ class Transaction(Snapshot):
             self._put(self._unwritten, table, part, rows)
             return rows
         folder = self._new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
+        path = f"{self.root}/{folder}"
+        if arrangement is None:
+            rows.write.parquet(path)
+        else:
+            arrangement.write(rows, path)
+            if not self.spark.read.schema(rows.schema).parquet(path).isEmpty():
+                self.commit.arrangements[folder] = asdict(arrangement)
+            else:
+                # No rows make no bucket and no partition, but a file must still show the columns.
+                rows.limit(0).write.parquet(path, mode="append")
         self._put(self.commit.tables, table, part, folder)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
-
-    def write_parts(self, table: str, rows: DataFrame, column: str) -> None:
-        """Add or replace the part for each value of ``column``, in one pass over the rows."""
-        self.commit.schemas[table] = rows.drop(column).schema.json()
-        folder = self._new_folder(table)
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.root}/{folder}")
-        for path in Files(self.spark).matches(f"{self.root}/{folder}/{column}=*"):
-            part = path.rpartition("=")[2]
-            self._put(self.commit.tables, table, part, f"{folder}/{column}={part}")
+        return super().read(table, part or WHOLE)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching those it has."""
-        return self.write(table, rows, part=uuid.uuid4().hex)
+        return self.write(table, rows, part=_APPENDED + uuid.uuid4().hex)
+
+    def amend(self, table: str, rows: DataFrame, key: Sequence[str], part: str = WHOLE) -> None:
+        """Insert or replace the rows of some keys, each given once, and write no other row."""
+        if self.dry_run or not self.folders(table, part):
+            if self.has(table, part):
+                standing = self.read(table, part).join(rows, list(key), "left_anti")
+                rows = standing.unionByName(conform(rows, standing.schema))
+            self.write(table, rows, part)
+            return
+        earlier, folder = self.arrangement(table, part) or Arrangement(key), self._new_folder(table)
+        earlier.write_amendment(conform(rows, self._schema(table)), f"{self.root}/{folder}")
+        amended = replace(earlier, amendments=[*earlier.amendments, folder])
+        self.commit.arrangements[self.commit.tables[table][part]] = asdict(amended)
+
+    def compact(self, table: str) -> None:
+        """Fold a table's amendments into it, and its appended parts into one. No row changes."""
+        parts = list(self.commit.tables[table])
+        for part in parts:
+            if (amended := self.arrangement(table, part)) and amended.amendments:
+                rows = amended.dealt(self.read(table, part))
+                self.write(table, rows, part, replace(amended, amendments=()))
+        if len(appended := {part for part in parts if part.startswith(_APPENDED)}) > 1:
+            self.append(table, self.read(table, appended))
+            for part in appended:
+                self.forget(table, part)
 
     def forget(self, table: str, part: str | None = None) -> None:
         """Leave a table, or one part of it, out of the next commit. Its files stay."""
@@ -202,6 +256,8 @@ class TableStore:
         if dry_run:
             return
         transaction.write_seeds()
+        for folder in commit.arrangements.keys() - commit.folders():
+            del commit.arrangements[folder]
         text = json.dumps(asdict(commit), indent=1, default=str)
         if not self._files.write_new(f"{self.root}/_commits/{commit.number:012d}.json", text):
             raise ConcurrentCommit(f"{self.root} was changed by another job; run this one again")
@@ -221,7 +277,7 @@ class TableStore:
         written = self._files.matches(f"{self.root}/{{*,*/*}}/{'[0-9]' * 8}-*")
         current = (f"{self.root}/{folder}" for folder in self._last_commit().folders())
         named = {*current, *self.superseded_folders()}
-        return sorted(set(written) - named - {folder.rpartition("/")[0] for folder in named})
+        return sorted(set(written) - named)
 
     def _last_commit(self) -> Commit:
         paths = self._files.matches(self._commit_pattern, last=1)

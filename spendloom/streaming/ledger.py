@@ -1,24 +1,30 @@
 """The transactions table, kept current from streams of receipts and invoices.
 
 A back-dated posting changes the impact of every later posting of its line, so a line's whole
-history is its state. That is too much for a state store to hold under one key, and it is kept as
-a table of postings instead. History and transactions are both stored in buckets of lines. A batch
-reads and replaces only the buckets that it touches, and recomputes only its own lines in them.
+history is its state. That is too much for a state store to hold under one key. It is kept as tables
+of postings and monthly balances instead, and a batch writes a line's transactions anew only from
+the earliest month that it touches.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import ledger, postings
+from spendloom.plans.books import Books, post_batch
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
-from spendloom.session import materialize, run_together, task_count
+from spendloom.session import materialize
 from spendloom.sources.store import TableStore, Transaction
 from spendloom.streaming.runner import apply_to_store
 
 TRANSACTIONS = "live_transactions"
-HISTORY = "posting_history"
+
+# Postings are never taken back, so a restated month has every transaction id that it had before.
+_BOOKS = Books(
+    TRANSACTIONS,
+    lambda rows: ledger.transactions(rows).select(PREPARED["po_transactions"].names),
+    ("transaction_id",),
+)
 
 
 def track_transactions(
@@ -27,34 +33,13 @@ def track_transactions(
     lines: DataFrame,
     store: TableStore,
     rules: BusinessRules = DEFAULT_RULES,
-    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``TRANSACTIONS`` equal to the batch job's result over the postings so far.
-
-    The number of ``buckets``, by default one per task, is fixed by the first batch.
-    """
+    """Keep the table ``TRANSACTIONS`` equal to the batch job's result over the postings so far."""
     terms = materialize(postings.line_terms(lines, rules))
-    layout = store.current().reports.get(HISTORY, {"buckets": buckets or task_count(store.spark)})
-    bucket = F.pmod(F.xxhash64("po_line_id"), F.lit(layout["buckets"])).alias("bucket")
 
     def restate(tx: Transaction, arrived: DataFrame, _number: int) -> None:
-        batch = materialize(arrived)
-        touched = batch.select("po_line_id").distinct()
-        parts = {str(row.bucket) for row in batch.select(bucket).distinct().collect()}
-        history = batch.unionByName(tx.read(HISTORY, parts)) if tx.has(HISTORY) else batch
-        journal = postings.Journal.of(history, terms.join(touched, "po_line_id"))
-        rows = ledger.transactions(ledger.cost_ledger(journal))
-        rows = rows.select(PREPARED["po_transactions"].names)
-        if tx.has(TRANSACTIONS):
-            stored = tx.read(TRANSACTIONS, parts)
-            rows = rows.unionByName(journal.hot.join(stored, touched, ["transaction_id"], "anti"))
-        run_together(
-            tx.spark,
-            lambda: tx.write_parts(HISTORY, history.select("*", bucket), "bucket"),
-            lambda: tx.write_parts(TRANSACTIONS, rows.select("*", bucket), "bucket"),
-        )
-        tx.report(HISTORY, layout)
-
-    arrivals = postings.combine(receipts, invoices).drop("first_seen").dropna(subset="po_line_id")
+        post_batch(tx, arrived, terms, _BOOKS)
+
+    arrivals = postings.combine(receipts, invoices)
     return apply_to_store(arrivals, store, TRANSACTIONS, restate, every=every)

@@ -1,5 +1,12 @@
-"""Matching order lines to pre-mapping rules as the lines arrive."""
+"""Matching order lines to pre-mapping rules as the lines arrive and the rules change.
 
+The state is three tables of the store: the rules, the mappings and the lines that still wait for a
+rule. Under a requisition's key in a state store, a standing requisition would put a third of all
+lines into one task. As tables they go through the salted joins of the batch job, and whatever other
+jobs do to rules and mappings between two batches takes effect with the next.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,11 +14,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import allocation, orders
 from spendloom.operators.columns import keep_first
+from spendloom.plans.mappings import MAPPINGS, RULES, store_matches
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.session import materialize
 from spendloom.sources.store import TableStore, Transaction
 from spendloom.streaming.runner import apply_to_store
 
+WAITING_LINES = "waiting_lines"
+
+
+class _Matcher:
+    """Knows the requisition and the stored id of every line in the details report."""
+
+    def __init__(self, details: DataFrame, stored_lines: DataFrame, store: TableStore):
+        requested = orders.requisitions(details).where("pr_number IS NOT NULL")
+        expected = allocation.unmapped_lines(requested, stored_lines, store.read(MAPPINGS))
+        self._hot = orders.hot_requisitions(details)
+        self._expected = materialize(
+            expected.select("po_line_id", "po_line_item_id", "pr_number", "pr_line")
+        )
+
+    def candidates(self, lines: DataFrame) -> DataFrame:
+        """The arrived lines that have a requisition, each once."""
+        once = keep_first(lines, ["po_line_id"], ["po_value_usd"])
+        return once.join(self._expected, "po_line_id")
+
+    def of_requisitions(self, candidates: DataFrame, numbers: DataFrame) -> DataFrame:
+        return self._hot.join(candidates, numbers, ["po_line_id"], "left_semi")
+
+    def mappings(self, tx: Transaction, candidates: DataFrame, now: datetime) -> DataFrame:
+        """A pending mapping for each unmapped candidate that a rule now active fits."""
+        unmapped = candidates.join(tx.read(MAPPINGS), "po_line_item_id", "left_anti")
+        matches = allocation.match_rules(unmapped, tx.read(RULES), self._hot)
+        return allocation.pending_mappings(matches, now)
+
 
 def match_arriving_lines(
     raw_lines: DataFrame,
@@ -24,27 +60,58 @@ def match_arriving_lines(
 ) -> StreamingQuery:
     """Add a pending mapping to the store for each arriving line that one of its active rules fits.
 
-    Which rule wins is settled at the start, for every line id in the details report, so restart the
-    stream when rules change. A batch is then a join on a unique key. A line that has a mapping by
-    the time it arrives, from an earlier batch or from another job, is left alone.
+    A line that has a mapping by the time it arrives, from an earlier batch or from another job, is
+    left alone. No rule expires, and a line that no rule fits is left to the weekly run.
     """
-    start, hot = store.current(), orders.hot_requisitions(details)
-    requested = orders.requisitions(details)
-    expected = allocation.unmapped_lines(requested, stored_lines, start.read("po_mappings"))
-    winners = allocation.match_rules(expected, start.read("pr_pre_mappings"), hot)
-    targets = materialize(
-        winners.select("po_line_id", "po_line_item_id", "pr_number", "rule_id", "cost_breakdown_id")
-    )
-
-    def add_mappings(tx: Transaction, fitting: DataFrame, _number: int) -> None:
-        once = keep_first(fitting, ["po_line_item_id"], ["po_value_usd"])
-        unmapped = once.join(tx.read("po_mappings"), "po_line_item_id", "left_anti")
-        added = tx.append("po_mappings", allocation.pending_mappings(unmapped, now))
+    matcher = _Matcher(details, stored_lines, store)
+
+    def add_mappings(tx: Transaction, lines: DataFrame, _number: int) -> None:
+        added = tx.append(MAPPINGS, matcher.mappings(tx, matcher.candidates(lines), now))
         if not added.isEmpty():
-            stored = tx.read("pr_pre_mappings"), tx.read("po_mappings")
             gaining = added.select("rule_id").distinct()
-            tx.write("pr_pre_mappings", allocation.recounted(*stored, gaining))
+            tx.write(RULES, allocation.recounted(tx.read(RULES), tx.read(MAPPINGS), gaining))
+
+    return apply_to_store(_kept(raw_lines, rules), store, "matches", add_mappings, every=every)
+
+
+def match_with_live_rules(
+    raw_lines: DataFrame,
+    rule_changes: DataFrame,
+    details: DataFrame,
+    stored_lines: DataFrame,
+    store: TableStore,
+    clock: Callable[[int], datetime],
+    rules: BusinessRules = DEFAULT_RULES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Match arriving lines while a second stream creates, edits and ends the rules.
+
+    Each batch is a round, at the time that ``clock`` gives for its number. It takes the changes of
+    rules, then matches, and last expires the overdue rules. A line that no rule fits is kept in
+    ``WAITING_LINES`` and tried again whenever an active rule arrives for its requisition. Matches
+    are never revised.
+    """
+    matcher = _Matcher(details, stored_lines, store)
+
+    def play_round(tx: Transaction, batch: DataFrame, number: int) -> None:
+        events, now = materialize(batch), clock(number)
+        changes = events.where("change IS NOT NULL").select("change.*")
+        arrived = matcher.candidates(events.where("line IS NOT NULL").select("line.*"))
+        candidates = arrived
+        if not changes.isEmpty():
+            tx.write(RULES, allocation.rules_after_changes(tx.read(RULES), changes))
+            if tx.has(WAITING_LINES):
+                wanted = changes.where("rule_status = 'active'").select("pr_number").distinct()
+                woken = matcher.of_requisitions(tx.read(WAITING_LINES), wanted)
+                candidates = arrived.unionByName(woken.join(arrived, "po_line_id", "left_anti"))
+        store_matches(tx, matcher.mappings(tx, candidates, now), now)
+        unmatched = arrived.join(tx.read(MAPPINGS), "po_line_item_id", "left_anti")
+        tx.amend(WAITING_LINES, unmatched, ["po_line_id"])
+
+    lines = _kept(raw_lines, rules).selectExpr("struct(*) AS line")
+    both = lines.unionByName(rule_changes.selectExpr("struct(*) AS change"), True)
+    return apply_to_store(both, store, "live_matches", play_round, every=every)
+
 
-    lines = orders.kept_lines(raw_lines, rules).select("po_line_id", "po_value_usd")
-    matches = lines.join(targets, "po_line_id")
-    return apply_to_store(matches, store, "matches", add_mappings, every=every)
+def _kept(raw_lines: DataFrame, rules: BusinessRules) -> DataFrame:
+    return orders.kept_lines(raw_lines, rules).select("po_line_id", "po_value_usd")

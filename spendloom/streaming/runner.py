@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendloom.errors import SpendloomError
-from spendloom.schemas import INPUTS
+from spendloom.schemas import INPUTS, RULE_CHANGES
+from spendloom.session import scratch_scope
 from spendloom.sources.store import TableStore, Transaction
 
+_ARRIVING = {**INPUTS, "rule_changes": RULE_CHANGES}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table's Parquet files as they appear in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(INPUTS[table])
+    reader = spark.readStream.schema(_ARRIVING[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -40,7 +43,7 @@ def apply_to_store(
     """Run ``apply`` on each batch within a transaction of its own.
 
     The batch's number is committed along with its effects, so a batch that is replayed after a
-    stop is recognised and not applied again.
+    stop is recognised and not applied again. Its scratch tables are removed when it ends.
     """
     progress = f"stream/{name}"
 
@@ -52,7 +55,7 @@ def apply_to_store(
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as tx:
+        with scratch_scope(), store.transaction() as tx:
             apply(tx, batch, number)
             tx.report(progress, {"batch": number})
 
