@@ -12,12 +12,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import ValidationFailed
+from spendloom.llm.sampling import draw, varied_sample
 from spendloom.llm.texts import logistic, per_text
 from spendloom.operators.columns import literal_table
+from spendloom.session import materialize
 
 UNDETERMINED = "und"
 
@@ -83,8 +85,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned nothing. An exact tie goes to the first label in alphabetical order. Rows are
-    independent, so null and repeated doc_ids come back as they are, and an empty table gives an
-    empty result.
+    independent, so null and repeated doc_ids come back as they are. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     predicted = documents.select("doc_id", _prediction(model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -115,28 +117,30 @@ def learn_languages(
     max_examples: int = 8_000,
     families: Mapping[str, tuple[str, ...]] = FAMILIES,
 ) -> LanguageModel:
-    """Fit a model to ``text`` and ``lang``, ignoring rows in which either is null.
+    """Fit a model to ``text`` and ``lang``, ignoring rows that lack a language or a letter.
 
-    The fit sees at most ``max_examples`` distinct texts, picked by hash and shared evenly among
-    the languages. A short excerpt of each is added, so that short texts are recognised too.
+    The fit sees at most ``max_examples`` distinct texts, shared evenly among the languages; no
+    flood of copies or near copies can crowd them out. A short excerpt of each is added, so that
+    short texts are recognised too.
     """
-    labelled = documents.select("text", "lang").dropna()
+    labelled = documents.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    tickets = materialize(labelled.select(F.col("lang").alias("label"), draw()).distinct())
     most_languages = max_examples // _MIN_EXAMPLES_PER_LANGUAGE
-    sizes = dict(documents.select("lang").dropna().groupBy("lang").count().take(most_languages + 1))
-    if len(sizes) > most_languages:
+    names = [row.label for row in tickets.select("label").distinct().take(most_languages + 1)]
+    if len(names) > most_languages:
         raise ValidationFailed(f"more than {most_languages} languages need a larger max_examples")
-    if not sizes:
+    if not names:
         return LanguageModel({})
 
     known = {code: family for family, codes in families.items() for code in codes}
-    family_of = {language: known.get(language, _OTHER_FAMILY) for language in sorted(sizes)}
+    family_of = {language: known.get(language, _OTHER_FAMILY) for language in sorted(names)}
     # For every contest, the label under which each of its languages competes.
     entrants = {_ALL_FAMILIES: family_of} | {
         family: {language: language for language in family_of if family_of[language] == family}
         for family in family_of.values()
     }
-    examples = _examples(labelled, sizes, max_examples // len(sizes))
-    return LanguageModel(_train_contests(examples, entrants))
+    sample = varied_sample(documents, tickets, max_examples // len(names))
+    return LanguageModel(_train_contests(_examples(sample), entrants))
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -163,24 +167,14 @@ def _profile(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     return features, np.sqrt(counts[features] / len(grams))
 
 
-def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+def _examples(sample: DataFrame) -> DataFrame:
     """The ``lang`` and ``profile`` of the sampled texts and their excerpts."""
-    shares = F.create_map(
-        *(F.lit(cell) for lang, size in sizes.items() for cell in (lang, 1.5 * per_language / size))
-    )
-    draw = F.xxhash64("text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    # The filter thins every language before the shuffle, and the rank makes the bound exact.
-    thinned = labelled.where(draw / 2.0**64 + 0.5 <= shares[F.col("lang")]).distinct()
-    excerpt = F.substring("text", F.pmod(draw, F.length("text") + 1), 8 + F.pmod(draw, F.lit(61)))
-    texts = (
-        thinned.withColumn("rank", rank)
-        .where(F.col("rank") <= per_language)
-        .select("lang", F.explode(F.array("text", excerpt)).alias("text"))
-    )
+    whole = F.col("text").cast("string")
+    excerpt = F.substring(whole, F.pmod("draw", F.length(whole) + 1), 8 + F.pmod("draw", F.lit(61)))
+    texts = sample.select("label", F.explode(F.array(whole, excerpt)).alias("text"))
     result = "struct<features: array<int>, values: array<float>>"
     profile = per_text(lambda: _profile, result, F.col("text"))
-    return texts.select("lang", draw.alias("draw"), profile.alias("profile"))
+    return texts.select(F.col("label").alias("lang"), draw(), profile.alias("profile"))
 
 
 def _train_contests(

@@ -38,9 +38,23 @@ def signature(words: list[str]) -> bytes:
     return np.min(least, axis=0).astype(np.uint32).tobytes()
 
 
+def as_table(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, len(_MULTIPLIERS))
+
+
+def are_near(table: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which signatures of a table are those of near copies of the text that has ``row``."""
+    return (table == row).mean(axis=1) >= _MIN_SIMILARITY
+
+
+def consensus(table: np.ndarray) -> np.ndarray:
+    """The signature of what near copies have in common: a median is the majority, if any."""
+    return np.sort(table, axis=0)[len(table) // 2]
+
+
 def near_copy_groups(signatures: list[bytes]) -> np.ndarray:
     """For each signature, the place of the first one that a chain of near copies links it to."""
-    table = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, len(_MULTIPLIERS))
+    table = as_table(signatures)
     forest = Forest(len(table))
     for band in np.split(table.T, _BANDS):
         order = np.lexsort(band)
@@ -56,5 +70,5 @@ def _link_bucket(table: np.ndarray, members: np.ndarray, forest: Forest) -> None
         others = later[forest.apart(later, member)]
         if not others.size:
             return
-        near = others[(table[others] == table[member]).mean(axis=1) >= _MIN_SIMILARITY]
+        near = others[are_near(table[others], table[member])]
         forest.link(near, np.full_like(near, member))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import ValidationFailed
-from spendloom.llm.minhash import near_copy_groups, signature
-from spendloom.llm.texts import logistic, per_text, runs_of, slices, text_bytes
+from spendloom.llm.sampling import draw, varied_sample
+from spendloom.llm.texts import logistic, per_text, runs_of, slices
 from spendloom.session import materialize
 
 # Cyrillic, Greek and phonetic letters that pass for the Latin letter, in either case.
@@ -88,8 +88,9 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id``, ``score`` and ``toxic`` for every row. A score at the threshold is toxic.
 
-    Null and empty texts score as texts without a term do. Rows are independent, so null and
-    repeated doc_ids come back as they are, and an empty table gives an empty result.
+    Null and empty texts score as texts without a term do, and very long ones are read whole. Rows
+    are independent, so null and repeated doc_ids come back as they are. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     scored = documents.select("doc_id", toxicity_score(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("toxic", F.col("score") >= threshold)
@@ -110,18 +111,21 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the documents that ``labels`` (doc_id, toxic) mark.
 
-    The fit sees at most ``examples_per_label`` toxic and as many clean doc_ids, picked by hash. All
-    words and stems that are far denser in the toxic ones become candidates, and a logistic
-    regression weighs them. If that would take over a gigabyte, ``ValidationFailed`` is raised.
+    The fit sees at most ``examples_per_label`` distinct toxic texts and as many clean ones, which
+    no flood of copies or near copies can crowd out. All words and stems that are far denser in the
+    toxic ones become candidates, and a logistic regression weighs them. If that would take over a
+    gigabyte, ``ValidationFailed`` is raised.
 
-    Null labels are ignored, a document labelled both ways counts as toxic, and copies of a text
-    count once. In choosing the candidates, so does a group of near copies with the same label.
-    Without examples of both kinds, ``start`` is returned.
+    Null labels are ignored, a text labelled both ways counts as toxic, and copies of a text count
+    once. In choosing the candidates, so does a group of near copies with the same label. Without
+    examples of both kinds, ``start`` is returned.
     """
-    examples = materialize(_examples(documents, labels, examples_per_label))
-    if examples.select("toxic").distinct().count() < 2:
+    tickets = materialize(_labelled_draws(documents, labels))
+    if tickets.select("label").distinct().count() < 2:
         return start
-    prior = dict.fromkeys(_candidate_terms(_with_groups(examples)), 0.0) | dict(start.weights)
+    sample = varied_sample(documents, tickets, examples_per_label, fold)
+    examples = sample.withColumnRenamed("label", "toxic")
+    prior = dict.fromkeys(_candidate_terms(examples), 0.0) | dict(start.weights)
     candidates = replace(start, weights=prior)
     found = per_text(
         lambda: _matcher(candidates), "array<struct<term: int, density: double>>", F.col("text")
@@ -197,38 +201,16 @@ def _matcher(lexicon: Lexicon) -> Callable[[bytes], list[tuple[int, float]]]:
     return densities
 
 
-def _examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    toxic, clean = (
-        verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(per_label)
-        for verdict in (True, False)
-    )
+def _labelled_draws(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``label`` of each distinct labelled text, by its ``draw``. No text is shuffled."""
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     return (
-        documents.select("doc_id", text_bytes().alias("text"))
-        .join(F.broadcast(toxic.union(clean)), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-    )
-
-
-def _with_groups(examples: DataFrame) -> DataFrame:
-    """Add each text's ``group`` of near copies within its label, and how many ``copies`` it has.
-
-    Labels are kept apart, since a toxic text may differ from a clean one by nothing but an insult.
-    """
-    signed = per_text(
-        lambda: lambda text: signature(fold(text.decode(errors="replace"))), "binary", F.col("text")
+        documents.select("doc_id", draw())
+        .distinct()
+        .join(verdicts.dropna().hint("merge"), "doc_id")
+        .groupBy("draw")
+        .agg(F.max("label").alias("label"))
     )
-    sample = examples.select("digest", "toxic", signed.alias("signature")).toArrow()
-    members = []
-    for verdict in (True, False):
-        texts = sample.filter(pc.field("toxic") == verdict)
-        groups = near_copy_groups(texts["signature"].to_pylist())
-        copies = np.bincount(groups)[groups]
-        members.append(pa.table({"digest": texts["digest"], "group": groups, "copies": copies}))
-    grouped = examples.sparkSession.createDataFrame(pa.concat_tables(members).combine_chunks())
-    return examples.join(F.broadcast(grouped), "digest")
 
 
 def _candidate_terms(examples: DataFrame) -> list[str]:

@@ -32,6 +32,11 @@ def prose(seed, words, syllables=("ka", "lo", "mi", "tur", "esh", "va", "no", "p
     return " ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(words))
 
 
+def flood(text, count):
+    """Exact copies of a text, near copies of it that each end in another word, and null texts."""
+    return [text] * count + [f"{text} {number}" for number in range(count)] + [None] * count
+
+
 def table(spark, rows, **types):
     """A DataFrame in three partitions, with extra columns whose names clash with internal ones."""
     columns = {

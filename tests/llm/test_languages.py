@@ -1,11 +1,16 @@
+import math
+import re
 from collections import Counter
+from functools import reduce
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from spendloom.errors import ValidationFailed
 from spendloom.llm import languages, queries
-from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample, table
+from tests.llm.corpus import ODD_ROWS, documents, flood, prose, records, sample, table
 from tests.support import by_key
 
 # Made-up languages. Those of one family share most of their syllables.
@@ -44,6 +49,41 @@ def test_close_relatives_are_separated_within_their_family(spark, model):
     assert model.contests["germanic"].weights.shape[1] == 3
 
 
+def test_predictions_equal_a_plain_count_of_grams_and_votes(model):
+    def features(text):
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        grams = [spaced[i : i + n] for n in range(1, 5) for i in range(len(spaced) - n + 1)]
+        hashes = (reduce(lambda h, c: (h + ord(c)) * 0x9E3779B1 % 2**32, g, 0) for g in grams)
+        cells = Counter(value >> 18 for value in hashes)
+        return {cell: math.sqrt(n / len(grams)) for cell, n in cells.items()} | {2**14: 1}
+
+    def winner(contest, text):
+        margins = {label: [math.inf] for label in contest.labels}
+        for duel, (first, second) in enumerate(combinations(contest.labels, 2)):
+            margin = sum(x * contest.weights[cell, duel] for cell, x in features(text).items())
+            margins[first].append(margin)
+            margins[second].append(-margin)
+        return max(margins, key=lambda x: (sum(m > 0 for m in margins[x]), min(margins[x])))
+
+    for number in range(60):
+        text = prose(number, 1 + number % 4, sum(SYLLABLES.values(), ())).title() + ", 12!"
+        family = winner(model.contests[""], text)
+        assert model.predict(text.encode())[:2] == (family, winner(model.contests[family], text))
+
+
+def test_a_tie_goes_to_the_first_label():
+    undecided = languages.Contest(("da", "no", "sv"), np.zeros((1, 3)))
+    assert undecided.decide(np.array([0]), np.array([1.0])) == ("da", 0.5)
+
+
+def test_a_flood_of_copies_and_empty_rows_erases_no_language(spark):
+    rows = [(prose(n, 40, parts), lang) for lang, parts in SYLLABLES.items() for n in range(90)]
+    junk = [*flood(prose("line", 20, NORDIC), 5_000), *map(str, range(5_000))]
+    flooded = languages.learn_languages(labelled(spark, rows + [(t, "no") for t in junk]), 300)
+    for number, lang in enumerate(list(SYLLABLES) * 20):
+        assert flooded.predict(prose(1000 + number, 30, SYLLABLES[lang]).encode())[1] == lang
+
+
 def test_a_very_long_text_is_judged_whole(model):
     text = f"{prose(1, 2_000, SYLLABLES['es'])} {prose(2, 200_000, SYLLABLES['sv'])}"
     assert model.predict(text.encode())[1] == "sv"

@@ -12,7 +12,7 @@ import pytest
 from spendloom.errors import ValidationFailed
 from spendloom.llm import queries, toxicity
 from spendloom.llm.toxicity import STARTER_LEXICON, Lexicon
-from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample, table
+from tests.llm.corpus import ODD_ROWS, documents, flood, prose, records, sample, table
 from tests.support import bag, by_key
 
 LEXICON = Lexicon({"idiot*": 5, "loser": 3, "scum": 4, "get lost": 2}, ("pond scum", "idiot proof"))
@@ -27,10 +27,10 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
-def learn(spark, toxic, clean):
+def learn(spark, toxic, clean, **options):
     rows = list(enumerate([*toxic, *clean]))
     marks = [(n, int(n < len(toxic))) for n, _ in rows]
-    return toxicity.learn_lexicon(documents(spark, rows), labels(spark, marks))
+    return toxicity.learn_lexicon(documents(spark, rows), labels(spark, marks), **options)
 
 
 def rare_words(seed, count):
@@ -144,6 +144,16 @@ def test_toxic_near_copies_leave_held_out_recall_unchanged(cramped_spark, edits,
         assert [score >= 0.5 for score in held_out] == [True] * 10 + [False] * 10
 
 
+def test_a_flood_of_copies_does_not_use_up_the_sample(spark):
+    insults = rare_words(0, 10)
+    rude = [f"{prose(n, 100)} {insult} {insult}" for n, insult in enumerate(insults * 6)]
+    calm = [prose(f"calm {n}", 500) for n in range(110)]
+    copies = flood(f"{prose('rant', 30)} idiot", 5_000)
+    learned = learn(spark, [*rude[10:], *copies], calm[10:], examples_per_label=100)
+    held_out = scores(spark, rude[:10] + calm[:10], learned)
+    assert [score >= 0.5 for score in held_out] == [True] * 10 + [False] * 10
+
+
 def test_an_insult_in_only_one_near_copy_of_each_text_is_learned(spark):
     rants = [prose(n, 100) + " idiot idiot" for n in range(3)]
     rude = [copy for rant in rants for copy in near_copies(rant, 3, edits=1)]
@@ -161,5 +171,5 @@ def test_held_out_documents_are_told_apart(spark, medium_dir):
         if row["held_out"] and row["doc_id"] in marks
     )
     assert len(scored) == len(sample(medium_dir))
-    assert outcomes[1, 1] > 2 * outcomes[1, 0]
+    assert outcomes[1, 1] > 9 * outcomes[1, 0]
     assert outcomes[0, 0] > 50 * outcomes[0, 1]
