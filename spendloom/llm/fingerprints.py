@@ -6,7 +6,8 @@ Two texts have the same lowest score with a probability equal to their generalis
 similarity: the sum of the smaller counts over the sum of the larger ones.
 
 Words are counted within their row and the minima are taken before the shuffle, so only one row
-per text is ever moved.
+per text is ever moved. No minimum is above the scores of a text's commonest words, and a cheap
+lower bound shows most other words to be above those, which spares their logarithms.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_DIGITS = 8
-# A text's lowest score is exponential with its word count as the rate, so it exceeds this many
-# times its mean once in nine million samples. The sample then reads as that of an empty text.
-_HORIZON = 16
+# So many of a text's commonest words set the score to beat. This affects only speed.
+_PACESETTERS = 2
 
 
 def weighted_fingerprints(
@@ -27,25 +27,31 @@ def weighted_fingerprints(
 
     Texts with the same words, however ordered, have the same fingerprint, and so have all that are
     null or without words. Null keys are kept. Rows that are equal in keys and text give one row,
-    while different texts under one key give one each. An empty table gives an empty result.
+    while different texts under one key give one each. A very long text is read whole. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     named = [F.col(key).alias(f"key_{n}") for n, key in enumerate(keys)]
     group = [*(f"key_{n}" for n in range(len(keys))), "variant"]
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\S+"), 0)
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     run_starts = "filter(sequence(0, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n))"
+    bag = """transform(slice(runs, 2, size(runs)), (stop, n) ->
+                       named_struct('weight', double(stop - runs[n]), 'term', terms[stop - 1]))"""
+    to_beat = f"""aggregate(
+        slice(sort_array(bag, false), 1, {_PACESETTERS}), array_repeat(double('inf'), {samples}),
+        (lows, c) -> transform(lows, (low, n) -> least(low, {_score("c.term", "c.weight", "n")}))
+    )"""
     weighted = (
         rows.select(*named, F.xxhash64("text").alias("variant"), terms.alias("terms"))
         .withColumn("runs", F.expr(run_starts))
-        .selectExpr("*", "posexplode_outer(runs) AS (run, start)")
-        .selectExpr(
-            *group,
-            "coalesce(get(terms, start), 0) AS term",
-            "double(coalesce(get(runs, run + 1) - start, 0)) AS weight",
-            f"{_HORIZON}D / greatest(size(terms), 1) AS horizon",
-        )
+        .withColumn("bag", F.expr(bag))
+        .withColumn("to_beat", F.expr(to_beat))
+        .select(*group, "to_beat", F.inline_outer("bag"))
     )
-    lowest = [F.expr(f"min({_score(n)}) AS lowest_{n}") for n in range(samples)]
+    lowest = [
+        F.expr(f"min(if({_may_win(n)}, {_score('term', 'weight', n)}, NULL)) AS lowest_{n}")
+        for n in range(samples)
+    ]
     digits = [f"lpad(hex(xxhash64(lowest_{n})), {_SAMPLE_DIGITS}, '0')" for n in range(samples)]
     return (
         weighted.groupBy(*group)
@@ -67,19 +73,27 @@ def likeness(first: Column, second: Column) -> Column:
     return F.array_size(F.array_remove(agreements, False)) * _SAMPLE_DIGITS / F.length(first)
 
 
-def _score(sample: int) -> str:
-    """SQL for a term's score in one sample, or null if it is plainly too high to be the lowest.
+def _uniforms(term: str, sample: int | str) -> list[str]:
+    return [
+        f"((shiftright(xxhash64({term}, {sample}), {shift}) & 65535) + 0.5D) * {2**-16}D"
+        for shift in (0, 16, 32, 48)
+    ]
+
+
+def _score(term: str, weight: str, sample: int | str) -> str:
+    """SQL for a term's score in one sample.
 
     The score depends on the weight only through its whole number of steps of r, so it identifies
-    the sampled term and step. It is at least ``(1 - u3 u4) u1 u2 / weight``, which rules out most
-    terms before any logarithm is taken.
+    the sampled term and step.
     """
-    u1, u2, u3, u4 = (
-        f"((shiftright(xxhash64(term, {sample}), {shift}) & 65535) + 0.5D) * {2**-16}D"
-        for shift in (0, 16, 32, 48)
-    )
+    u1, u2, u3, u4 = _uniforms(term, sample)
     r, c = f"(-ln({u1} * {u2}))", f"(-ln({u3} * {u4}))"
-    beta = f"(shiftrightunsigned(xxhash64({sample}, term), 11) * {2**-53}D)"
-    steps = f"if(weight = 1, 0, floor(ln(weight) / {r} + {beta}))"
-    in_reach = f"(1 - {u3} * {u4}) * {u1} * {u2} < horizon * weight"
-    return f"if({in_reach}, {c} * exp(-{r} * ({steps} - {beta} + 1)), NULL)"
+    beta = f"(shiftrightunsigned(xxhash64({sample}, {term}), 11) * {2**-53}D)"
+    steps = f"if({weight} = 1, 0, floor(ln({weight}) / {r} + {beta}))"
+    return f"{c} * exp(-{r} * ({steps} - {beta} + 1))"
+
+
+def _may_win(sample: int) -> str:
+    """False only if a term cannot be lowest: its score is above ``(1 - u3 u4) u1 u2 / weight``."""
+    u1, u2, u3, u4 = _uniforms("term", sample)
+    return f"(1 - {u3} * {u4}) * {u1} * {u2} < to_beat[{sample}] * weight"

@@ -1,8 +1,11 @@
 from collections import Counter
+from itertools import combinations
+from math import exp, floor, log
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from spendloom.llm.fingerprints import likeness, weighted_fingerprints
 from tests.llm.corpus import ODD_ROWS, documents, prose, records
@@ -19,6 +22,33 @@ WEIGHTS = {
 }
 
 
+def sampled_word_and_step(text, sample):
+    """Consistent weighted sampling as published, with no word skipped."""
+
+    def scored(word, weight):
+        term = xxh64_intdigest(word.encode(), 42).to_bytes(8, "little")
+        number = sample.to_bytes(4, "little")
+        bits = xxh64_intdigest(number, xxh64_intdigest(term, 42))
+        u1, u2, u3, u4 = (((bits >> shift & 65535) + 0.5) / 2**16 for shift in (0, 16, 32, 48))
+        r, c = -log(u1 * u2), -log(u3 * u4)
+        beta = (xxh64_intdigest(term, xxh64_intdigest(number, 42)) >> 11) / 2**53
+        step = floor(log(weight) / r + beta)
+        return c / exp(r * (step - beta + 1)), word, step
+
+    return min(scored(*counted) for counted in Counter(text.split()).items())[1:]
+
+
+def test_samples_agree_exactly_where_those_of_brute_force_do(spark):
+    texts = [f"{prose(0, 150)} {prose(n, 5 * n)} {'ka ' * n}" for n in range(20)] + ["ka", "ka ka"]
+    prints = weighted_fingerprints(documents(spark, list(enumerate(texts))))
+    found = by_key(prints, "doc_id", "fingerprint")
+    for sample in range(64):
+        expected = [sampled_word_and_step(text, sample) for text in texts]
+        digits = [found[n][8 * sample : 8 * sample + 8] for n in range(len(texts))]
+        for m, n in combinations(range(len(texts)), 2):
+            assert (digits[m] == digits[n]) == (expected[m] == expected[n])
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rows = [
         (1000 * case + trial, " ".join(f"t{trial}w{n} " * count for n, count in enumerate(counts)))
