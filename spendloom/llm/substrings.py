@@ -3,23 +3,20 @@
 Every window of k words is an edge from its first k - 1 words to its last, so a document is a walk
 through the graph.
 
-1. Edges are shuffled by hash, packed to about nine bytes each. Wherever a document takes an edge
-   that an earlier one has taken, that earlier occurrence becomes the step's source coordinate.
-2. While the two walks run together, their path does not branch and both coordinates advance by
-   one. Only the steps at which the walks meet and part are kept, and a join of these heads to
-   their tails compacts each path into one row, however long it is.
-3. The ends of the paths are joined to their source documents, which supply a checksum of their
-   words up to each end. A path is cut out only if its own words have the checksum of the source's.
+1. Equal edges are brought together. Each that several documents take becomes one row. Its first
+   occurrence is its source coordinate, and its *colour* stands for the set of later walks on it.
+2. A join of the edges that enter a node to those that leave it gives the node's degrees in each
+   colour. Where both are 1, no walk joins or parts. The other nodes are the ends of nonbranching
+   paths, and a join of heads to tails compacts each path into one row for all its walks.
+3. The source documents supply a checksum of each path's words. Only now is a path handed to its
+   documents, and each cuts it out only if its own words have that checksum.
 
 The checksum is independent of the edge hashes, so a collision of those cannot remove any text.
 """
 
 import re
-from collections.abc import Iterator
 from functools import partial
-from itertools import compress, groupby, repeat
-from math import ceil
-from typing import NamedTuple
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,37 +26,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from spendloom.llm.texts import offsets_of, places_in_runs, runs_of, slices, text_bytes
-from spendloom.operators.skew import HotKeys
-from spendloom.session import checkpoint, materialize, task_count
+from spendloom.llm.routing import Occurrences, gather_repeats
+from spendloom.llm.texts import offsets_of, places_in_runs, runs_of, text_bytes
+from spendloom.session import checkpoint, materialize
 
-_SLICE_BYTES, _BUCKET_BYTES = 2 << 20, 12 << 20
 _EDGE_SEED, _CHECKSUM_SEED = 1, 2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# An edge with more occurrences than this in one slice of the input is treated as hot.
-_CROWD = 8
+# More walks than this share an edge in several colours, which keeps every row small.
+_WALKS_PER_COLOUR = 1_024
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
-_PACKET = "bucket bigint, doc_ids binary, variants binary, sizes binary, gaps binary, edges binary"
-_STEP = "doc_id bigint, variant int, position int, source_id bigint, source_variant int, shift int"
+# An edge leaves ``node``, a position in its source. Each walk takes it ``shift`` words further on.
+_EDGE = (
+    "source_id bigint, source_variant bigint, colour bigint, node int,"
+    " doc_id array<bigint>, variant array<bigint>, shift array<int>"
+)
+_SOURCE = ["source_id", "source_variant"]
+_WALKS = ["doc_id", "variant", "shift"]
 _OUTCOME = (
     "struct<text: string, n_words: bigint, n_removed: bigint,"
     " spans: array<struct<start: int, stop: int, source_id: bigint, source_start: int>>>"
 )
 
 
-class _Occurrences(NamedTuple):
-    """Edges and where they occur. ``variant`` tells apart different texts with one doc_id."""
-
-    edge: np.ndarray
-    doc_id: np.ndarray
-    variant: np.ndarray
-    position: np.ndarray
-
-    def take(self, rows: np.ndarray | slice) -> "_Occurrences":
-        return _Occurrences(*(column[rows] for column in self))
-
-
 def repeated_passages(documents: DataFrame, window_words: int = 13) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the ``spans``, per row.
 
@@ -70,7 +59,8 @@ def repeated_passages(documents: DataFrame, window_words: int = 13) -> DataFrame
 
     Null, empty and too short texts lose nothing. Repeats within a document, or between rows with
     the same doc_id, do not count, and each such row comes back. A row with a null doc_id is neither
-    earlier nor later than any other. An empty table gives an empty result.
+    earlier nor later than any other. A very long text is read whole, and its edges are spread like
+    any others. Other columns are ignored, and an empty table gives an empty result.
     """
     judged = _judge(documents.select("doc_id", "text"), window_words)
     return judged.select(
@@ -90,93 +80,81 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = 13) -> Data
 
 def _judge(documents: DataFrame, k: int) -> DataFrame:
     """Each ``row`` and its ``outcome``, in which the text is null if nothing was removed."""
-    identity = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant")
-    )
-    rows = documents.select(identity.alias("document"), F.struct("*").alias("row"))
-    texts = documents.select(identity.alias("document"), text_bytes().alias("text"))
-    paths = materialize(_compact(_repeated_steps(texts, k)))
+    size, ids_are_unique = documents.agg(
+        F.sum(F.length(text_bytes())), F.count("*") == F.count_distinct("doc_id")
+    ).first()
+    # Where the id alone tells the texts apart, the variant is constant and takes no room.
+    variant = F.lit(0).cast("long") if ids_are_unique else F.xxhash64("text")
+    identity = F.col("doc_id").cast("long"), variant.alias("variant")
+    rows = documents.select(*identity, F.struct("*").alias("row"))
+    texts = documents.select(*identity, text_bytes().alias("text")).where("doc_id IS NOT NULL")
+    if not ids_are_unique:
+        texts = texts.dropDuplicates(["doc_id", "variant"])
+
+    # Each checkpoint frees the shuffle files before it, so they never lie on disk together.
+    edges = checkpoint(gather_repeats(texts, size or 0, partial(_edges, k), _coloured, _EDGE))
+    paths = checkpoint(_by_document(_with_checksums(materialize(_compact(edges)), texts, k)))
     outcome_type = DataType.fromDDL(_OUTCOME)
     arrow_type = to_arrow_type(outcome_type)
 
     @F.arrow_udf(outcome_type)
     def cut(text: pa.Array, paths: pa.Array) -> pa.Array:
         pairs = zip(text, paths, strict=True)
-        return pa.array([_cut_paths(t.as_py(), p.as_py(), k) for t, p in pairs], arrow_type)
+        return pa.array([_cut_paths(t.as_py(), p.values, k) for t, p in pairs], arrow_type)
 
-    return rows.join(_with_source_checksums(paths, texts, k), "document", "left").select(
+    return rows.join(paths, ["doc_id", "variant"], "left").select(
         "row", cut(text_bytes("row.text"), "paths").alias("outcome")
     )
 
 
-def _repeated_steps(texts: DataFrame, k: int) -> DataFrame:
-    """The occurrences of edges that an earlier document has too, ``shift`` words further on."""
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = task_count(texts.sparkSession)
-    buckets = max(tasks, ceil(size / _BUCKET_BYTES))
-    return (
-        texts.select("document.*", "text")
-        .where("doc_id IS NOT NULL")
-        # A task that is run again must cut the same slices, or its hot edges would go elsewhere.
-        .sortWithinPartitions("doc_id", "variant")
-        .mapInArrow(partial(_edge_packets, k, buckets), _PACKET)
-        .repartitionById(tasks, F.col("bucket").cast("int"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_steps_by_bucket, _STEP)
-    )
-
-
-def _compact(steps: DataFrame) -> DataFrame:
-    """One row per unbranched path, which covers the edges from ``start`` up to ``stop``."""
-    track = ["doc_id", "variant", "source_id", "source_variant", "shift"]
-    along, position = Window.partitionBy(*track).orderBy("position"), F.col("position")
-    # The edges' shuffle files are released here, before the texts are shuffled.
+def _compact(edges: DataFrame) -> DataFrame:
+    """One row per nonbranching path, which covers its source's edges from ``start`` to ``stop``."""
+    colour = [*_SOURCE, "colour"]
+    leaving = edges.withColumn("out_degree", F.lit(1))
+    entering = edges.selectExpr(*colour, "node + 1 AS node", "1 AS in_degree")
+    # Along a source the heads and tails of a colour alternate, so counting the heads pairs them.
+    heads_so_far = F.count("out_degree").over(Window.partitionBy(colour).orderBy("node"))
     ends = checkpoint(
-        steps.withColumn("head", F.lag(position, 1, -2).over(along) < position - 1)
-        .withColumn("tail", F.lead(position, 1, 2**31 - 1).over(along) > position + 1)
-        .where("head OR tail")
-        .withColumn("path", F.count_if("head").over(along))
-    )
-    heads = ends.where("head").select(*track, "path", position.alias("start"))
-    tails = ends.where("tail").select(*track, "path", (position + 1).alias("stop"))
-    return heads.join(tails, [*track, "path"]).selectExpr(
-        "struct(doc_id, variant) AS document",
-        "struct(source_id AS doc_id, source_variant AS variant) AS source",
-        "start",
-        "stop",
-        "shift",
+        leaving.join(entering, [*colour, "node"], "full")
+        .where("in_degree IS DISTINCT FROM out_degree")
+        .withColumn("path", heads_so_far)
     )
+    heads = ends.where("out_degree = 1").selectExpr(*colour, "path", "node AS start", *_WALKS)
+    tails = ends.where("in_degree = 1").selectExpr(*colour, "path", "node AS stop")
+    return heads.join(tails, [*colour, "path"]).drop("colour", "path")
 
 
-def _with_source_checksums(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Each document's ``paths``, with the source's running checksum at both ends of each.
-
-    A source is read once however many documents repeat it: it has at most one node per word.
-    """
-    ends = paths.selectExpr("*", "explode(array(start + shift, stop + shift)) AS node")
-    junctions = ends.groupBy("source").agg(F.collect_set("node").alias("nodes"))
+def _with_checksums(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Add the ``checksum`` of each path's words. A source is read once for all its paths."""
 
     @F.arrow_udf("array<bigint>")
-    def checksums(text: pa.Array, nodes: pa.Array) -> pa.Array:
-        pairs = zip(text, nodes, strict=True)
-        found = [_running_checksum(t.as_py(), k).take(n.as_py(), mode="clip") for t, n in pairs]
+    def checksums(sources: pa.Array, spans: pa.Array) -> pa.Array:
+        found = []
+        for text, wanted in zip(sources, spans, strict=True):
+            sums = _running_checksum(text.as_py(), k)
+            start, stop = (ends.to_numpy() for ends in wanted.values.flatten())
+            found.append(sums[stop] - sums[start])
         return pa.array(found, pa.list_(pa.int64()))
 
-    nodes = (
-        texts.withColumnRenamed("document", "source")
-        .join(junctions, "source")
-        .select("source", F.map_from_arrays("nodes", checksums("text", "nodes")).alias("sums"))
-        .select("source", F.explode_outer("sums").alias("node", "checksum"))
+    wanted = paths.groupBy(_SOURCE).agg(F.expr("collect_set(struct(start, stop)) AS span"))
+    summed = (
+        texts.toDF(*_SOURCE, "text")
+        .join(wanted, _SOURCE)
+        .withColumn("checksum", checksums("text", "span"))
+        .select(*_SOURCE, F.inline(F.arrays_zip("span", "checksum")))
+        .select(*_SOURCE, "span.*", "checksum")
     )
-    junction = F.concat_ws(":", "source.doc_id", "source.variant", "node").alias("junction")
-    ends = ends.select("*", junction)
+    return paths.join(summed, [*_SOURCE, "start", "stop"])
+
+
+def _by_document(paths: DataFrame) -> DataFrame:
+    """The ``paths`` that each document walks. It has no more of them than it has words."""
+    path = ["source_id", "start", "stop", "checksum"]
     return (
-        HotKeys.find(ends, "junction")
-        .join(ends, nodes.select(junction, "checksum"), ["document"], "inner")
-        .groupBy("document", "source", "start", "stop", "shift")
-        .agg(F.expr("min_by(checksum, node) AS before"), F.expr("max_by(checksum, node) AS after"))
-        .groupBy("document")
-        .agg(F.expr("collect_list(struct(start, stop, source, shift, before, after)) AS paths"))
+        paths.select(*path, F.inline(F.arrays_zip(*_WALKS)))
+        .repartition("doc_id", "variant")
+        .groupBy("doc_id", "variant")
+        .agg(F.collect_list(F.struct(*path, "shift")).alias("paths"))
     )
 
 
@@ -196,134 +174,64 @@ def _running_checksum(text: bytes, k: int) -> np.ndarray:
     return offsets_of(_window_hashes(text, k, _CHECKSUM_SEED)[:, 0])
 
 
-def _edge_packets(
-    k: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One packet of edges for each slice of the input and each bucket."""
-    for part in slices(batches, _SLICE_BYTES):
-        rows = dict.fromkeys(zip(*(column.to_pylist() for column in part.columns), strict=True))
-        doc_ids, variants, texts = zip(*rows, strict=True)
-        hashes = [_window_hashes(text, k, _EDGE_SEED) for text in texts]
-        sizes = np.array([len(windows) for windows in hashes])
-        edge, route = np.concatenate(hashes).T
-        found = _Occurrences(
-            edge, np.repeat(doc_ids, sizes), np.repeat(variants, sizes), places_in_runs(sizes)
-        )
-
-        shared, salted = _split_crowds(found)
-        salt = xxhash.xxh3_64_intdigest(repr(doc_ids).encode()) >> 1
-        chosen = np.concatenate((shared, salted))
-        bucket = np.concatenate((route[shared], route[salted] ^ salt)) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bucket, found = bucket[order], found.take(chosen[order])
-        packets = [
-            {"bucket": bucket[start], **_pack(found.take(slice(start, start + size)))}
-            for start, size in zip(*runs_of(bucket), strict=True)
-        ]
-        if packets:
-            yield pa.RecordBatch.from_pylist(packets)
-
-
-def _split_crowds(found: _Occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences that go to their edge's own bucket, and those that go to a salted one.
-
-    A hot edge is settled within the slice, in a salted bucket, and only the slice's first document
-    takes it to the edge's own bucket. So a passage in a third of all documents crowds no task.
-    """
-    order = np.argsort(found.edge)
-    starts, sizes = runs_of(found.edge[order])
-    doc_id = found.doc_id[order]
-    hot, later = np.empty((2, len(order)), bool)
-    hot[order] = np.repeat(sizes > _CROWD, sizes)
-    later[order] = doc_id > np.repeat(np.minimum.reduceat(doc_id, starts), sizes)
-    return np.flatnonzero(~(hot & later)), np.flatnonzero(hot)
-
-
-def _pack(found: _Occurrences) -> dict[str, bytes]:
-    """Name each document once, and give ids and positions as differences, which compress well."""
-    starts, sizes = runs_of(found.doc_id, found.variant)
-    gaps = np.diff(found.position, prepend=0)
-    gaps[starts] = found.position[starts]
-    return {
-        "doc_ids": _squeeze(np.diff(found.doc_id[starts], prepend=0)),
-        "variants": found.variant[starts].astype(np.int32).tobytes(),
-        "sizes": _squeeze(sizes),
-        "gaps": _squeeze(gaps),
-        "edges": found.edge.tobytes(),
-    }
-
-
-def _unpack(packet: dict[str, bytes]) -> _Occurrences:
-    edges = np.frombuffer(packet["edges"], np.int64)
-    variants = np.frombuffer(packet["variants"], np.int32)
-    doc_ids = np.cumsum(_unsqueeze(packet["doc_ids"], len(variants)))
-    sizes = _unsqueeze(packet["sizes"], len(variants))
-    walked = offsets_of(_unsqueeze(packet["gaps"], len(edges)))
-    positions = walked[1:] - np.repeat(walked[offsets_of(sizes)[:-1]], sizes)
-    return _Occurrences(
-        edges, np.repeat(doc_ids, sizes), np.repeat(variants, sizes), positions.astype(np.int32)
-    )
-
-
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress longs with their first bytes together, then their second bytes, and so on."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unsqueeze(squeezed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(squeezed, 8 * count, "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.ravel().view(np.int64)
-
-
-def _steps_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task takes its buckets one at a time, so its memory does not grow with the corpus."""
-    packets = (packet.as_py() for batch in batches for packet in batch.to_struct_array())
-    for _, bucket in groupby(packets, lambda packet: packet["bucket"]):
-        yield _find_sources(_repeated_edges(list(bucket)))
-
-
-def _repeated_edges(packets: list[dict[str, bytes]]) -> _Occurrences:
-    """The edges that occur more than once. Most do not, and their coordinates are never held."""
-    edges = [np.frombuffer(packet["edges"], np.int64) for packet in packets]
-    together = np.concatenate(edges)
-    order = np.argsort(together)
-    twins = np.flatnonzero(np.diff(together[order]) == 0)
-    repeated = np.zeros(len(order), bool)
-    repeated[order[twins]] = repeated[order[twins + 1]] = True
-    masks = np.split(repeated, np.cumsum([len(each) for each in edges[:-1]], dtype=np.int64))
-    parts = (_unpack(packet).take(mask) for packet, mask in zip(packets, masks, strict=True))
-    return _Occurrences(*map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _find_sources(found: _Occurrences) -> pa.RecordBatch:
-    """Refer each edge of a later document to the edge's first occurrence."""
-    found = found.take(np.lexsort(found[::-1]))
-    source = found.take(np.repeat(*runs_of(found.edge)))
-    later = np.flatnonzero(found.doc_id > source.doc_id)
-    later = later[np.lexsort((found.position[later], found.doc_id[later]))]
-    step, source = found.take(later), source.take(later)
+def _edges(k: int, texts: pa.RecordBatch) -> Occurrences:
+    hashes = [_window_hashes(text, k, _EDGE_SEED) for text in texts["text"].to_pylist()]
+    sizes = np.array([len(windows) for windows in hashes])
+    names = (np.repeat(texts[name].to_numpy(), sizes) for name in ("doc_id", "variant"))
+    return Occurrences(*np.concatenate(hashes).T, *names, places_in_runs(sizes))
+
+
+def _coloured(found: Occurrences) -> pa.RecordBatch:
+    """A row for each edge that a later document takes again, at the edge's first occurrence."""
+    order = np.lexsort((found.position, found.variant, found.doc_id, found.edge))
+    source = order[np.repeat(*runs_of(found.edge[order]))]
+    is_later = found.doc_id[order] > found.doc_id[source]
+    step, source = order[is_later], source[is_later]
+    shift = (found.position[step] - found.position[source]).astype(np.int32)
+    walks = dict(zip(_WALKS, (found.doc_id[step], found.variant[step], shift), strict=True))
+
+    hashes = np.ones(len(step), np.uint64)
+    for column in walks.values():
+        hashes += column.astype(np.uint64)
+        for _ in range(2):
+            hashes *= _HASH_FACTOR
+            hashes ^= hashes >> np.uint64(29)
+    firsts = np.flatnonzero(places_in_runs(runs_of(source)[1]) % _WALKS_PER_COLOUR == 0)
+    bounds, origin = np.append(firsts, len(step)).astype(np.int32), found.take(source[firsts])
     return pa.record_batch(
         {
-            "doc_id": step.doc_id,
-            "variant": step.variant,
-            "position": step.position,
-            "source_id": source.doc_id,
-            "source_variant": source.variant,
-            "shift": source.position - step.position,
+            "source_id": origin.doc_id,
+            "source_variant": origin.variant,
+            # Odd, so that no walk's hash is zero and leaves the sum as it was.
+            "colour": np.add.reduceat(hashes | np.uint64(1), firsts).view(np.int64),
+            "node": origin.position.astype(np.int32),
+            **{name: pa.ListArray.from_arrays(bounds, column) for name, column in walks.items()},
         }
     )
 
 
-def _cut_paths(text: bytes, paths: list[dict] | None, k: int) -> tuple:
+def _cut_paths(text: bytes, paths: pa.StructArray | None, k: int) -> tuple:
     """Verify a document's paths against its own words, and remove the words that they cover."""
-    if not paths:
+    spans = _verified_spans(_running_checksum(text, k), paths, k) if paths else []
+    if not spans:
         return None, len(text.split()), 0, []
-    words, sums = _WORD_AND_SPACE.findall(text), _running_checksum(text, k).tolist()
-    kept, spans = np.ones(len(words), bool), []
-    for path in paths:
-        start, stop, expected = path["start"], path["stop"], path["after"] - path["before"]
-        if stop < len(sums) and (sums[stop] - sums[start] - expected) % 2**64 == 0:
-            kept[start : stop + k - 1] = False
-            spans.append((start, stop + k - 1, path["source"]["doc_id"], start + path["shift"]))
-    remaining = b"".join(compress(words, kept)).rstrip().decode(errors="replace")
-    return remaining if spans else None, len(words), int((~kept).sum()), sorted(spans)
+    words = _WORD_AND_SPACE.findall(text)
+    kept = np.ones(len(words), bool)
+    for start, stop, *_ in spans:
+        kept[start:stop] = False
+    remaining = b"".join(compress(words, kept.tolist())).rstrip().decode(errors="replace")
+    return remaining, len(words), int((~kept).sum()), spans
+
+
+def _verified_spans(sums: np.ndarray, paths: pa.StructArray, k: int) -> list[tuple]:
+    """The paths that have their checksum, merged where one goes on as the last one ends."""
+    source, start, stop, checksum, shift = (column.to_numpy() for column in paths.flatten())
+    first, after = start + shift, stop + shift
+    sound = np.flatnonzero(sums[after] - sums[first] == checksum)
+    sound = sound[np.argsort(first[sound])]
+    source, first, after, shift = source[sound], first[sound], after[sound], shift[sound]
+    skipped = first - offsets_of(after - first)[:-1]
+    heads, sizes = runs_of(source, shift, skipped)
+    ends = after[heads + sizes - 1] + k - 1
+    columns = first[heads], ends, source[heads], first[heads] - shift[heads]
+    return list(zip(*(column.tolist() for column in columns), strict=True))

@@ -1,13 +1,14 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm import queries, substrings
+from spendloom.llm import queries, routing, substrings
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, records, sample
 from tests.support import bag, by_key
 
@@ -42,7 +43,11 @@ def outcome(spark, rows, k):
     )
 
 
-def test_shared_passages_and_odd_rows_equal_brute_force(cramped_spark):
+@pytest.mark.parametrize("fan_out", [512, 2], ids=["one hop", "several hops"])
+def test_shared_passages_and_odd_rows_equal_brute_force(cramped_spark, monkeypatch, fan_out):
+    monkeypatch.setattr(routing, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(routing, "_CROWD", 2)
+    monkeypatch.setattr(substrings, "_WALKS_PER_COLOUR", 5)
     hot, long = prose(1, 30), prose(2, 40_000)
     texts = [f"{prose(n, 20)} {hot}\n{prose(-n, n % 15)}" for n in range(10, 130)]
     texts += [long, f"{prose(3, 50)} {long}", "la " * 40, "la " * 13, "la " * 12, hot.upper()]
@@ -71,6 +76,35 @@ def test_a_long_repeat_is_one_span_and_the_rest_keeps_its_layout(spark):
     assert found == {1: (f" a b  {passage} ", []), 2: ("x\ny z\n\nend", [span])}
 
 
+def test_a_path_is_compacted_once_for_all_its_documents(spark, monkeypatch):
+    def keep_paths(edges):
+        paths.extend(records(compacted := compact(edges)))
+        return compacted
+
+    paths, compact = [], substrings._compact
+    monkeypatch.setattr(substrings, "_compact", keep_paths)
+    # Fifty documents repeat all of the first, and one more branches off after its fourth word.
+    rows = [*((n, f"{n} a b c d e f") for n in range(51)), (51, "a b c d x")]
+    found = by_key(substrings.repeated_passages(documents(spark, rows), 3), "doc_id", "spans")
+    walked = sorted((path["start"], path["stop"], len(path["doc_id"])) for path in paths)
+    assert walked == [(1, 3, 51), (3, 5, 50)]
+    assert found[7] == [{"start": 1, "stop": 7, "source_id": 0, "source_start": 1}]
+
+
+def test_packets_keep_their_size_from_hop_to_hop():
+    def part(number):
+        text = prose(number, 4_000).encode()
+        return pa.record_batch({"doc_id": [number], "variant": [0], "text": [text]})
+
+    def mean_size(packets):
+        return np.mean([len(edges) for edges in packets["edges"].to_pylist()])
+
+    sent = routing._first_hop(partial(substrings._edges, 13), 16, 2, map(part, range(32)))
+    first = pa.Table.from_batches(sent).sort_by("bucket")
+    second = pa.Table.from_batches(routing._next_hop(16, 1, first.to_batches()))
+    assert len(second["bucket"].unique()) == 256 and mean_size(second) == mean_size(first)
+
+
 def test_colliding_edge_hashes_remove_nothing(spark, monkeypatch):
     true_hashes, edge_seed = substrings._window_hashes, substrings._EDGE_SEED
     monkeypatch.setattr(
@@ -88,7 +122,8 @@ def test_a_passage_in_every_document_does_not_crowd_one_bucket():
         return pa.record_batch({"doc_id": ids, "variant": ids, "text": [b"one hot window"] * 100})
 
     loads = Counter()
-    for packets in substrings._edge_packets(3, 64, map(part, range(0, 4_000, 100))):
+    parts = map(part, range(0, 4_000, 100))
+    for packets in routing._first_hop(partial(substrings._edges, 3), 64, 1, parts):
         loads.update({packet["bucket"]: len(packet["edges"]) for packet in packets.to_pylist()})
     assert max(loads.values()) < 0.15 * loads.total()
 
