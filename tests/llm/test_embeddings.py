@@ -1,11 +1,13 @@
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from spendloom.llm import embeddings, queries
+from spendloom.llm.hyperplanes import Index
 from tests.llm.corpus import groups, sample, table
 from tests.support import bag, by_key
 
@@ -35,7 +37,9 @@ def brute_force(rows):
     return expected
 
 
-def test_links_around_the_threshold_equal_brute_force(cramped_spark):
+@pytest.mark.parametrize("index", [Index(), Index(bits=3, tables=12)], ids=str)
+def test_links_around_the_threshold_equal_brute_force(cramped_spark, monkeypatch, index):
+    monkeypatch.setattr(embeddings, "Index", Mock(**{"cheapest.return_value": index}))
     random = np.random.default_rng(0)
     cloud = np.repeat(random.normal(size=(12, 24)), 25, axis=0) + random.normal(0, 0.25, (300, 24))
     cloud = cloud.astype(np.float32).tolist()
@@ -51,6 +55,22 @@ def test_links_around_the_threshold_equal_brute_force(cramped_spark):
     assert bag(found) == brute_force(rows)
 
 
+@pytest.mark.parametrize(("count", "most_tables"), [(10**3, 1), (10**6, 30), (10**10, 200)])
+def test_the_index_keeps_its_recall_with_few_copies_at_any_size(count, most_tables):
+    def units(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    first, noise = map(units, np.random.default_rng(2).normal(size=(2, 20_000, 64)))
+    across = units(noise - first * (noise * first).sum(axis=1, keepdims=True))
+    at_threshold = 0.95 * first + np.sqrt(1 - 0.95**2) * across
+    sample, options = pa.array(list(first[:512])), {"threshold": 0.95, "copy_cost": 2_048}
+    index = Index.cheapest(sample, count, recall=0.9999, **options)
+    keys, near_keys = (index.keys(pa.array(list(side))) for side in (first, at_threshold))
+    assert index.tables <= most_tables and count / 2**index.bits < 2_048
+    assert (keys == near_keys).any(axis=1).mean() > 0.9995
+    assert Index.cheapest(sample, count, recall=1, **options) == Index()
+
+
 def test_a_cosine_at_the_threshold_links_at_any_magnitude(spark):
     rows = [(1, [2.0**600, 0, 0, 0, 0]), (2, [n * 2.0**-600 for n in (19, 5, 3, 2, 1)])]
     found = embeddings.near_duplicate_vectors(vectors(spark, rows, pa.float64()))
