@@ -2,7 +2,7 @@
 
 Accepted and rejected URLs each get a variable-order Markov model with Witten-Bell smoothing. A
 URL's evidence is the difference of its two log-likelihoods per character, and a logistic curve,
-fitted on URLs that the models had not seen, turns that into the probability of rejection.
+fitted on hosts that the models had not seen, turns that into the probability of rejection.
 
 The counts cover all labelled URLs. They are taken over a small fixed alphabet, which bounds the
 model at 14 MB whatever the corpus, so scoring is a plain map with a broadcast table.
@@ -21,6 +21,15 @@ from spendloom.llm.texts import logistic, offsets_of, places_in_runs, text_bytes
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark a host as one for gambling, drugs, pornography, piracy or advertising.
+SUSPECT_WORDS = (
+    "bet", "bets", "betting", "casino", "casinos", "jackpot", "poker", "roulette", "slots",
+    "cialis", "pills", "viagra",
+    "escort", "escorts", "porn", "porno", "xxx",
+    "keygen", "warez",
+    "ads", "adserver", "popunder",
+)
+
 # Each letter and separator is a symbol, and all digits are one. Two more symbols stand for any
 # other byte and for the ends of a URL.
 _CLASSES = (*(c + c.upper() for c in string.ascii_lowercase), *"-._~:/?#&=%+@,", string.digits)
@@ -33,6 +42,7 @@ _SYMBOLS = bytes(
 _CONTEXT = 3
 _GRAMS = _ALPHABET ** (_CONTEXT + 1)
 _FOLDS = 2
+_HOST, _PATH, _REST = 1, 2, 3
 _CALIBRATION_DIGITS, _NEWTON_STEPS = 3, 50
 
 
@@ -49,13 +59,40 @@ class Rule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class Mask:
+    """Hides a URL's scheme, domain ending, these host ``labels`` and its first path ``segments``.
+
+    Examples that rules have picked differ in just those parts, and a model that saw them would only
+    learn the rules over again.
+    """
+
+    labels: tuple[str, ...] = ()
+    segments: int = 0
+
+    @classmethod
+    def over(cls, rules: Sequence[Rule]) -> "Mask":
+        labels = {label for rule in rules for label in rule.host.split(".")}
+        depths = (rule.path.rstrip("/").count("/") for rule in rules)
+        return cls(tuple(sorted(labels)), max(depths, default=0))
+
+    def apply(self) -> Column:
+        """What is left of ``url``."""
+        labels, segments = F.split(_host(), r"\."), F.split(_part(_PATH), "/")
+        names = F.filter(F.slice(labels, 1, F.size(labels) - 1), lambda x: ~x.isin(*self.labels))
+        deeper = F.slice(segments, self.segments + 2, F.size(segments))
+        place = F.concat_ws("/", F.array_join(names, "."), F.array_join(deeper, "/"))
+        return F.concat(place, _part(_REST))
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Each symbol's log-likelihood ratio after each context, and the calibration of their mean."""
 
     log_ratios: np.ndarray
-    slope: float
-    intercept: float
+    slope: float = 0.0
+    intercept: float = 0.0
+    mask: Mask | None = None
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -64,13 +101,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the
     URL is null or has no ``://``. The longest fitting rule wins, and a blocking one wins a tie.
     """
-    url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    host = F.translate(
-        F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase
-    )
-    split = pages.select(
-        "page_id", "url", host.alias("host"), F.regexp_extract(url, parts, 2).alias("path")
-    )
+    split = pages.select("page_id", "url", _host().alias("host"), _part(_PATH).alias("path"))
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
@@ -84,38 +115,56 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None, threshold: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    model: UrlModel | None = None,
+    threshold: float = 0.5,
+    suspect_words: Sequence[str] = SUSPECT_WORDS,
 ) -> DataFrame:
     """The columns of ``apply_rules`` and a ``block_probability``, with a verdict for every row.
 
-    Where no rule fits, a probability above the threshold blocks, so a tie allows. Without a
-    ``model``, one is learned from the verdicts of the rules. A null URL is judged as an empty one.
-    Null and repeated page_ids come back as they are, and an empty table gives an empty result.
+    Where no rule fits, a URL is blocked if it is spelled more like the rejected ones and its
+    probability is above the threshold; a tie allows. Without a ``model``, one is learned from the
+    pages: hosts with one of the ``suspect_words`` are rejected, and other pages that a rule allows
+    are accepted. A blocking rule bars a place and not a spelling, so its pages teach nothing.
+
+    A null URL is judged as an empty one, and a very long one is read whole. Null and repeated
+    page_ids come back as they are. Other columns are ignored, and an empty table gives no rows.
     """
     ruled = apply_rules(pages, rules)
     if model is None:
-        model = learn_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
+        is_suspect = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*suspect_words))
+        rejected = F.when(is_suspect, True).when(F.col("verdict") == ALLOW, False)
+        model = learn_url_model(ruled.select("url", rejected.alias("rejected")), Mask.over(rules))
     evidence = _mean_log_ratio(pages.sparkSession, model.log_ratios[None], F.lit(0))
-    probability = 1 / (1 + F.exp(-(model.slope * evidence + model.intercept)))
-    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("block_probability", probability).withColumn(
-        "verdict", F.coalesce("verdict", by_model)
+    probability = 1 / (1 + F.exp(-(model.slope * F.col("evidence") + model.intercept)))
+    blocks = (F.col("evidence") > 0) & (F.col("block_probability") > threshold)
+    return (
+        ruled.withColumn("spelling", _spelling(model.mask))
+        .withColumn("evidence", evidence)
+        .withColumn("block_probability", probability)
+        .withColumn("verdict", F.coalesce("verdict", F.when(blocks, BLOCK).otherwise(ALLOW)))
+        .drop("spelling", "evidence")
     )
 
 
-def learn_url_model(examples: DataFrame) -> UrlModel:
+def learn_url_model(examples: DataFrame, mask: Mask | None = None) -> UrlModel:
     """Fit both models to every ``url`` whose ``rejected`` is not null. Repeated rows all count.
 
-    Unless there are examples of both kinds, the model gives every URL a probability of one half.
+    The hosts are dealt into folds, and each fold is scored by models of the others to calibrate.
+    If some fold lacks a kind of example, or the scores say nothing about unseen hosts, there is no
+    evidence: the model then gives every URL a probability of one half.
     """
     labelled = examples.where("rejected IS NOT NULL").select(
-        "url", F.col("rejected").cast("int"), F.pmod(F.hash("url"), F.lit(_FOLDS)).alias("fold")
+        _spelling(mask).alias("spelling"),
+        F.col("rejected").cast("int"),
+        F.pmod(F.hash(_host()), F.lit(_FOLDS)).alias("fold"),
     )
-    counts = _count_grams(labelled)
-    total = counts.sum(axis=0)
-    if not total.any(axis=1).all():
-        return UrlModel(np.zeros(_GRAMS, np.float32), slope=0.0, intercept=0.0)
+    counts, undecided = _count_grams(labelled), UrlModel(np.zeros(_GRAMS, np.float32))
+    if not counts.any(axis=2).all():
+        return undecided
 
+    total = counts.sum(axis=0)
     without_fold = np.stack([_log_ratios(total - fold) for fold in counts])
     evidence = _mean_log_ratio(examples.sparkSession, without_fold, F.col("fold"))
     histogram = (
@@ -123,7 +172,21 @@ def learn_url_model(examples: DataFrame) -> UrlModel:
         .groupBy("evidence")
         .agg(F.sum("rejected"), F.count("*"))
     )
-    return UrlModel(_log_ratios(total), *_calibrate(*np.array(sorted(histogram.collect())).T))
+    slope, intercept = _calibrate(*np.array(sorted(histogram.collect())).T)
+    return UrlModel(_log_ratios(total), slope, intercept, mask) if slope > 0 else undecided
+
+
+def _part(number: int) -> Column:
+    return F.regexp_extract(F.coalesce("url", F.lit("")), "(?s)://([^/?#]*)([^?#]*)(.*)", number)
+
+
+def _host() -> Column:
+    return F.translate(_part(_HOST), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _spelling(mask: Mask | None) -> Column:
+    """The bytes of ``url`` that a model reads."""
+    return text_bytes(mask.apply() if mask else "url")
 
 
 def _grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,12 +207,12 @@ def _count_grams(labelled: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, sizes = _grams(batch["url"])
+            grams, sizes = _grams(batch["spelling"])
             cells = np.repeat(batch["table"].to_numpy(), sizes) * _GRAMS + grams
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "hits"])
 
     cells = (
-        labelled.select(text_bytes("url").alias("url"), F.expr("2 * fold + rejected AS table"))
+        labelled.selectExpr("spelling", "2 * fold + rejected AS table")
         .mapInArrow(count, "cell bigint, hits bigint")
         .groupBy("cell")
         .agg(F.sum("hits").alias("hits"))
@@ -184,7 +247,7 @@ def _smooth(grams: np.ndarray) -> np.ndarray:
 
 
 def _mean_log_ratio(spark: SparkSession, tables: np.ndarray, table: Column) -> Column:
-    """The log-likelihood ratio per symbol of ``url``, by the given one of the ``tables``."""
+    """The log-likelihood ratio per symbol of ``spelling``, by the given one of the ``tables``."""
     # Unseen contexts repeat the rows of shorter ones, so the tables travel well compressed.
     shared = spark.sparkContext.broadcast(pa.compress(tables.tobytes(), "zstd", asbytes=True))
     size = tables.nbytes
@@ -197,7 +260,7 @@ def _mean_log_ratio(spark: SparkSession, tables: np.ndarray, table: Column) -> C
             ratios = cells[np.repeat(chosen.to_numpy(), sizes) * _GRAMS + grams].astype(np.float64)
             yield pa.array(np.add.reduceat(ratios, offsets_of(sizes)[:-1]) / sizes)
 
-    return mean_log_ratio(text_bytes("url"), table)
+    return mean_log_ratio("spelling", table)
 
 
 def _calibrate(evidence: np.ndarray, rejected: np.ndarray, urls: np.ndarray) -> tuple[float, float]:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import count
 
 import pyarrow as pa
 import pytest
@@ -75,10 +76,39 @@ def test_scores_equal_a_plain_witten_bell_model(cramped_spark):
     assert probabilities(cramped_spark, unseen, model) == pytest.approx(expected, rel=1e-4)
 
 
-def test_probabilities_are_calibrated_on_unseen_urls(spark):
+def test_verdicts_on_single_hosts_do_not_carry_over_to_unseen_hosts(spark):
+    hosts = [f"https://{prose(n, 3).replace(' ', '')}.test" for n in range(600)]
+    arbitrary = [(f"{hosts[n % 400]}/{n}", n % 2 == 0) for n in range(8_000)]
+    chances = probabilities(spark, hosts[400:], learn(spark, arbitrary))
+    assert chances == pytest.approx([0.5] * 200, abs=0.2)
+
+
+def test_spelling_decides_where_no_rule_fits_and_the_domain_ending_does_not(spark):
+    taught = [f"https://{prose(n, 1)}.org/fr/{n}" for n in range(200)]
+    taught += [f"https://casino-{n}.com/{lang}/{n}" for n in range(20) for lang in ("en", "es")]
+    names = {"kalomi": ALLOW, "casinocasino": BLOCK}
+    cases = {f"https://{n}.{end}/es/1": names[n] for n in names for end in ("com", "org", "io")}
+    judged = urls.filter_urls(pages(spark, list(enumerate([*taught, *cases]))), queries.URL_RULES)
+    assert by_key(judged, "url", "verdict").items() >= cases.items()
+
+
+def test_a_mask_hides_what_the_rules_look_at(spark):
+    cases = {
+        "HTTPS://M.Shop.example.co/es/a/b?c=/d#e": "m.shop/a/b?c=/d#e",
+        "http://example.net": "/",
+        None: "/",
+    }
+    rows = pages(spark, list(enumerate(cases)))
+    masked = rows.withColumn("left", urls.Mask.over(queries.URL_RULES).apply())
+    assert by_key(masked, "url", "left") == cases
+
+
+def test_probabilities_are_calibrated_on_unseen_hosts(spark):
     pick = random.Random(0)
     noisy = [(address(n, n % 2), pick.random() < (0.8 if n % 2 else 0.1)) for n in range(6_000)]
-    unseen = [address(10_000 + n, n % 2) for n in range(400)]
+    known = {url.split("/")[2] for url, _ in noisy}
+    tries = ((address(f"{n} {attempt}", n % 2) for attempt in count()) for n in range(400))
+    unseen = [next(url for url in each if url.split("/")[2] not in known) for each in tries]
     chances = probabilities(spark, unseen, learn(spark, noisy))
     assert sum(chances[1::2]) / 200 == pytest.approx(0.8, abs=0.05)
     assert sum(chances[::2]) / 200 == pytest.approx(0.1, abs=0.05)
@@ -95,9 +125,9 @@ def test_without_examples_of_both_kinds_only_the_rules_block(spark, rows):
     )
 
 
-def test_the_model_of_the_sample_agrees_with_its_rules(spark, medium_dir):
-    found = records(queries.url_verdicts(spark, medium_dir))
-    agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == BLOCK) for row in found]
-    ruled = [agrees for agrees, row in zip(agreeing, found, strict=True) if row["rule"]]
-    assert sum(ruled) > 0.9 * len(ruled)
-    assert len(agreeing) - sum(agreeing) == len(ruled) - sum(ruled)
+def test_of_the_samples_unruled_pages_only_the_spam_is_blocked(spark, medium_dir):
+    unruled = [row for row in records(queries.url_verdicts(spark, medium_dir)) if not row["rule"]]
+    # In the sample, only the names of spam hosts have a hyphen.
+    outcomes = Counter(("-" in row["host"], row["verdict"]) for row in unruled)
+    assert outcomes[True, BLOCK] > 9 * outcomes[True, ALLOW]
+    assert outcomes[False, ALLOW] > 50 * outcomes[False, BLOCK]
