@@ -15,27 +15,41 @@ class Template:
     text: str
 
 
+def _tag(identifier: str, category: str) -> Template:
+    return Template(identifier, category, f"SPDX-License-Identifier: {identifier}")
+
+
+def _named(name: str) -> tuple[str, ...]:
+    """A name of one word needs a neighbour to make a template."""
+    spellings = (f"{name} License", f"{name} Licence")
+    settings = ("the {}", "an {}", "under {}", "{} Copyright")
+    return tuple(setting.format(spelling) for spelling in spellings for setting in settings)
+
+
 def _gnu(code: str, name: str, versions: tuple[str, ...]) -> list[Template]:
     templates = [Template(code, "copyleft", name)]
     for version in versions:
+        identifier = f"{code}-{float(version)}"
         notice = (
             f"you can redistribute it and/or modify it under the terms of the {name} as published"
             f" by the Free Software Foundation, either version {version} of the License"
         )
-        wordings = (f"{name}, version {version}", f"{name} v{version}", notice)
-        templates += [Template(f"{code}-{float(version)}", "copyleft", text) for text in wordings]
+        names = (f"{name}, version {version}", f"{name} v{version}", f"GNU {code} v{version}")
+        wordings = (*names, f"under the {code}v{version}", notice)
+        templates += [Template(identifier, "copyleft", text) for text in wordings]
+        templates += [_tag(identifier + reach, "copyleft") for reach in ("", "-only", "-or-later")]
     return templates
 
 
 def _creative_commons(code: str, name: str, category: str) -> list[Template]:
-    return [
-        Template(f"CC-{code}-{version}", category, text)
-        for version in ("3.0", "4.0")
-        for text in (
-            f"CC {code} {version}",
-            f"Creative Commons {name} {version}",
-            f"creativecommons.org/licenses/{code}/{version}",
-        )
+    # Before version 4.0, NoDerivatives was spelled NoDerivs.
+    spellings = (name, name.replace("NoDerivatives", "NoDerivs").replace("Alike", " Alike"))
+    titles = [f"Creative Commons {spelling}" for spelling in dict.fromkeys(spellings)]
+    unversioned = [*titles, f"CC {code}"] if "-" in code else titles
+    return [Template(f"CC-{code}", category, text) for text in unversioned] + [
+        Template(f"CC-{code}-{version}", category, f"{text} {version}")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for text in (*titles, f"CC {code}", f"creativecommons.org/licenses/{code}/")
     ]
 
 
@@ -58,25 +72,26 @@ _WORDINGS = {
     ("Apache-2.0", "permissive"): (
         "Apache License, Version 2.0",
         "Apache License 2.0",
+        "Apache 2.0 License",
         "apache.org/licenses/LICENSE-2.0",
     ),
     ("BSD-2-Clause", "permissive"): ("BSD 2-Clause", _BSD_CONDITIONS),
     ("BSD-3-Clause", "permissive"): ("BSD 3-Clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}"),
     ("CC0-1.0", "public-domain"): ("CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("ISC", "permissive"): (
-        "the ISC License",
+        *_named("ISC"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ),
     ("MIT", "permissive"): (
-        "the MIT License",
-        "SPDX-License-Identifier: MIT",
+        *_named("MIT"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files (the Software), to deal in the Software"
         " without restriction",
     ),
     ("MPL-2.0", "copyleft"): (
         "Mozilla Public License, Version 2.0",
+        "Mozilla Public License 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     ("Unlicense", "public-domain"): (
@@ -87,6 +102,7 @@ _WORDINGS = {
 
 TEMPLATES = (
     *(Template(*key, text) for key, wordings in _WORDINGS.items() for text in wordings),
+    *(_tag(*key) for key in _WORDINGS),
     *_gnu("GPL", "GNU General Public License", ("2", "3")),
     *_gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
     *_gnu("AGPL", "GNU Affero General Public License", ("3",)),

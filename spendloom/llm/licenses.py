@@ -32,6 +32,8 @@ from spendloom.llm.texts import offsets_of, places_in_runs, slices, text_bytes
 _STRIDE, _WINDOW, _BAND_ROWS = 4, 8, 2
 # A match may be spread over this many times the template's length.
 _STRETCH = 2
+# A template of up to so many words is a name, in which a word more or less is another licence.
+_NAME_WORDS = 10
 _SLICE_BYTES = 384 << 10
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -68,13 +70,14 @@ def scan_licenses(
     """``doc_id``, ``licenses``, their strictest ``category`` and the ``matches``, for every row.
 
     A template matches where a passage of the text contains at least ``containment`` of its
-    shingles, and such a passage is retrieved with a probability of at least ``recall``. A match has
-    the offsets of its first character and of the one after its last. Of overlapping matches, the
-    one that explains the most text wins, then the shorter, then the earlier, then the template
-    listed first.
-
-    Null and empty texts have no licences and a null category. Rows are independent, so null and
-    repeated doc_ids come back as they are, and an empty table gives an empty result.
+    shingles, but one of up to ten words only where it stands whole and unbroken. Such a passage is
+    retrieved with a probability of at least ``recall``. A match has the offsets of its first
+    character and of the one after its last. Of overlapping matches, the one that explains the most
+    text wins, then the shorter, then the earlier, then the template listed first.
+
+    Null and empty texts have no licences and a null category, and very long ones are scanned to
+    their end. Rows are independent, so null and repeated doc_ids come back as they are. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     index = _TemplateIndex(templates, containment, recall)
     schema = to_arrow_schema(DataType.fromDDL(_RESULT))
@@ -105,10 +108,13 @@ class _TemplateIndex:
         words = [_plain(template.text.encode()).split() for template in templates]
         if min(map(len, words), default=0) < 3:
             raise ValueError("there must be templates, each of at least three words")
-        self.templates = templates
+        self.templates, self.words = templates, words
         self.pairs = [set(pairwise(each)) for each in words]
         self.shingles = [_shingle_hashes(each) for each in words]
-        self.needed = [ceil(round(containment * len(pairs), 9)) for pairs in self.pairs]
+        self.needed = [
+            len(pairs) if len(each) <= _NAME_WORDS else ceil(round(containment * len(pairs), 9))
+            for each, pairs in zip(words, self.pairs, strict=True)
+        ]
 
         # With m shingles missing, the others fall into at most m + 1 runs.
         runs = [
@@ -179,6 +185,9 @@ class _TemplateIndex:
 
     def _verify(self, template: int, words: list[bytes], places: np.ndarray) -> _Match | None:
         """Count the shared shingles on the words themselves, and within one text only."""
+        name, first = self.words[template], places[0]
+        if len(name) <= _NAME_WORDS and words[first : first + len(name)] != name:
+            return None
         shared = {}
         for place in places.tolist():
             if (pair := tuple(words[place : place + 2])) in self.pairs[template]:

@@ -40,6 +40,25 @@ def test_damaged_notices_match_just_where_brute_force_finds_them(spark):
     assert {n: matches[0]["containment"] for n, matches in found.items() if matches} == expected
 
 
+def test_common_notices_get_their_exact_identifier(spark):
+    notices = {
+        "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+        "Photo: CC BY-NC-SA 2.0": ["CC-BY-NC-SA-2.0"],
+        "Released under MIT License": ["MIT"],
+        "Creative Commons Attribution-NoDerivs 3.0": ["CC-BY-ND-3.0"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": ["CC-BY-NC-ND-3.0"],
+        "Creative Commons Attribution-Share Alike 2.5 Generic": ["CC-BY-SA-2.5"],
+        "a Creative Commons Attribution-NonCommercial licence": ["CC-BY-NC"],
+        "the Apache License, Version 1.1, not Version 2.0": [],
+        "all rights, or no rights reserved": [],
+    }
+    found = licenses.scan_licenses(documents(spark, list(enumerate(notices))))
+    assert by_key(found, "doc_id", "licenses") == dict(enumerate(notices.values()))
+
+
 def test_matches_have_character_offsets_and_the_strictest_category(spark):
     text = f"Ünïcödé “the MIT License” {prose(2, 120_000)} © All\u00a0rights\nreserved."
     (row,) = records(licenses.scan_licenses(documents(spark, [(1, text)])))
