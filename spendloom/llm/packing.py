@@ -9,7 +9,8 @@ over capacity.
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from functools import cache, partial
 from itertools import count
 from math import ceil
@@ -18,11 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, slices, text_bytes
 from spendloom.llm.tokens import ID_BYTES, ID_TYPE, TokenizerFile
+from spendloom.operators.skew import HotKeys
 
 _SLICE_BYTES = 4 << 20
 _TEXT_BYTES_PER_TOKEN = 4
@@ -33,6 +37,7 @@ _PIECE = pa.schema(
         ("length", pa.int64()),
         ("doc_tokens", pa.int64()),
         ("ids", pa.binary()),
+        ("copy", pa.int64()),
     ]
 )
 
@@ -61,8 +66,9 @@ def pack_documents(
     More ``trims`` mean less padding but more cuts; with none, only overlong documents are cut.
 
     A null or empty text is the end id alone. Every row is packed, even if its doc_id is null or
-    repeated, and an empty table gives an empty result. Pieces of equal length are taken in order
-    of doc_id, so the result does not depend on how the input is ordered or partitioned.
+    repeated, and the copies of a row are spread over the groups. Pieces of equal length are taken
+    in order of doc_id, so with unique ids the result does not depend on how the input is ordered or
+    partitioned. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     rows, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
@@ -74,9 +80,12 @@ def pack_documents(
 
     tokenizer = TokenizerFile(documents.sparkSession, tokenizer_path)
     piece = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    hot = HotKeys.find(texts.select("doc_id"), "doc_id")
+    cut = partial(_cut_pieces, tokenizer, end_id, capacity, {None, *hot.values})
     return (
-        texts.mapInArrow(partial(_cut_pieces, tokenizer, end_id, capacity), piece)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
+        texts.mapInArrow(cut, f"{piece}, copy bigint")
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(groups)))
+        .drop("copy")
         .groupBy("group")
         .applyInArrow(pack, f"{piece}, sequence_id bigint, offset bigint")
     )
@@ -163,17 +172,25 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 
 
 def _cut_pieces(
-    tokenizer: TokenizerFile, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: TokenizerFile,
+    end_id: int,
+    capacity: int,
+    hot_ids: Collection[int | None],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """``copy`` tells equal rows apart. It is 0 for a task's first one, unless its id is hot."""
     encode, end = tokenizer.encoder(), np.array(end_id, ID_TYPE).tobytes()
+    task, seen = TaskContext.get().partitionId(), Counter()
     for part in slices(batches, _SLICE_BYTES):
         pieces = []
         for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
             ids += end
-            tokens = len(ids) // ID_BYTES
+            tokens, row = len(ids) // ID_BYTES, xxhash.xxh3_64_intdigest(ids, doc_id or 0)
+            seen[row] += 1
+            copy = (task << 32) + seen[row] if seen[row] > 1 or doc_id in hot_ids else 0
             for start in range(0, tokens, capacity):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                pieces.append((doc_id, start, len(piece) // ID_BYTES, tokens, piece))
+                pieces.append((doc_id, start, len(piece) // ID_BYTES, tokens, piece, copy))
         yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 

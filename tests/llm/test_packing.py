@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -39,6 +40,23 @@ def test_differencing_by_hand():
     assert sorted(load for load, _ in packing.balance([8, 7, 6, 5, 4], 3)) == [8, 11, 11]
 
 
+@pytest.mark.parametrize("windows", [2, 3, 7, 40])
+def test_differencing_equals_the_plain_method(windows):
+    # Lengths from so wide a range leave no ties to be broken differently.
+    lengths = random.Random(windows).sample(range(10**12), 60)
+    partitions = [[0] * (windows - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(map(sum, zip(first, reversed(second), strict=True))))
+    assert sorted(load for load, _ in packing.balance(lengths, windows)) == partitions[0]
+
+
+def test_a_flood_of_equal_rows_is_spread_over_the_groups(spark):
+    pieces = records(pack(spark, [(None, None), (7, "again")] * 2_000, pieces_per_group=200))
+    groups = Counter(piece["sequence_id"] >> 32 for piece in pieces)
+    assert len(pieces) == 4_000 and max(groups.values()) < 300
+
+
 def test_the_count_rises_when_a_window_is_over_capacity():
     assert len(packing.fill_windows([8, 7, 6, 5, 4], 16)) == 2
     assert len(packing.fill_windows([8, 7, 6, 5, 4], 15)) == 3
