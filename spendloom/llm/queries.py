@@ -5,6 +5,7 @@ Texts and token ids are reduced to digests here. Call the operators themselves t
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,42 @@ URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/fr/"),
 )
 
+# ``top_collocations`` restated plainly in DuckDB SQL, for the tests to compare with.
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]'
+                 )) AS piece
+          FROM documents)
+),
+counts AS (
+    SELECT lang, words, count(*) AS a
+    FROM (SELECT lang, unnest([words[i:i + k] FOR i IN range(1, len(words) - k + 1)]) AS words
+          FROM pieces, range(5) AS further (k))
+    GROUP BY ALL HAVING a >= 100
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, tail.a AS r, n,
+           (1000 * c.a::HUGEINT * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM counts c
+    JOIN range(1, 5) AS cuts (k) ON k < len(c.words)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY ALL) t ON t.lang = c.lang
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.a >= c.a
+          AND contains(' ' || array_to_string(longer.words, ' ') || ' ',
+                       ' ' || array_to_string(c.words, ' ') || ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

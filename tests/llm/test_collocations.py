@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -97,3 +98,12 @@ def test_the_report_on_the_sample_documents(spark, medium_dir):
     rows = zip(sample(medium_dir, column="lang").values(), sample(medium_dir).values(), strict=True)
     expected = sorted(brute_force(rows))
     assert expected and as_tuples(queries.top_collocations(spark, medium_dir)) == expected
+
+
+def test_the_report_equals_its_sql(spark, tmp_path):
+    rows = texts(spark, varied_rows() * 20).select("lang", "text")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    with duckdb.connect() as database:
+        database.register("documents", rows.toArrow())
+        expected = sorted(database.sql(queries.TOP_COLLOCATIONS_SQL).fetchall())
+    assert expected and as_tuples(queries.top_collocations(spark, str(tmp_path))) == expected
