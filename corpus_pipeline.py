@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, what the stage before it kept, and the folder of the input tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, and any further ones whatever they are called.
+Every stage reads very long texts whole, and makes an empty table of an empty one.
 """
 
 import argparse
@@ -14,30 +15,49 @@ from spendloom.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from ``labels`` finds toxic."""
+    """Drop the documents that a lexicon learned from ``labels`` finds toxic.
+
+    Null and empty texts stay. A score right at the threshold goes, and repeated rows fare alike.
+    """
     lexicon = toxicity.learn_lexicon(docs, queries.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, lexicon)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognisably in one of the corpus's languages."""
+    """Drop the documents that are not recognisably in one of the corpus's languages.
+
+    Texts that are null, empty or without a letter go. A row with a null ``lang`` teaches nothing
+    but is judged like any other. A tie between languages is no reason to go by itself, and repeated
+    rows fare alike.
+    """
     return languages.keep_languages(docs, languages.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts are copies of each other. Of rows that tie on the smallest id, one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 13 words or more that an earlier document has too."""
+    """Cut out the passages of 13 words or more that an earlier document has too.
+
+    Every row stays, even if nothing is left of its text. Null and empty texts, and rows with a null
+    id, lose nothing, and rows with the same id are not earlier than each other.
+    """
     return substrings.drop_repeated_passages(docs, window_words=13).withColumn(
         "n_chars", F.length("text").cast("long")
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, with checksums, in sequences of 2,048."""
+    """Tokenise the documents and place their pieces, with checksums, in sequences of 2,048.
+
+    A null or empty text is one end token. Every row is packed, repeated and id-less ones too, and
+    pieces of equal length are taken in order of doc_id.
+    """
     tokenizer = queries.tokenizer_file(queries.PACKING_TOKENIZER_FILE)
     pieces = packing.pack_documents(docs, tokenizer, queries.END_OF_DOCUMENT, capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

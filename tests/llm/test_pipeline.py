@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from spendloom.session import materialize
-from tests.llm.corpus import CLASHING, ODD_ROWS, records, sample, table
+from tests.llm.corpus import CLASHING, ODD_ROWS, prose, records, sample, table
 from tests.support import by_key
 
 
@@ -58,6 +58,16 @@ def test_every_stage_takes_odd_rows(spark, small_dir, name, stage):
     assert name == "packing" or all(row[extra] == extra for row in found for extra in CLASHING)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_a_very_long_text_in_tied_rows(spark, small_dir, name, stage):
+    long = prose(0, 100_000)
+    found = records(stage(spark, documents(spark, [(1_000, long, "en")] * 3), small_dir))
+    if name == "packing":
+        assert sum(piece["length"] for piece in found) == 3 * found[0]["doc_tokens"]
+    else:
+        assert [row["text"] for row in found] == [long] * (1 if "simhash" in name else 3)
+
+
 def test_empty_tables_give_no_pieces(spark, small_dir, tmp_path):
     for file in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_dir}/{file}").slice(0, 0), tmp_path / file)
