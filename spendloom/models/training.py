@@ -1,5 +1,8 @@
 """Linear models over hashed tokens. Every token counts, and a model's size is still bounded.
 
+Tokens are hashed into ``hash_width`` cells, however many there are of them or of the labels; tokens
+in one cell share their weights. A model that would be too large to fit is refused, not narrowed.
+
 Examples have the columns ``tokens`` and ``actual``. A trained pipeline needs only ``tokens``.
 Where there was nothing to train on, the model is None and its scores are null.
 """
@@ -15,16 +18,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The optimiser holds some thirty copies of the weights. Past this many, tokens share weights.
-_MAX_WEIGHTS = 2**21
-_CELLS_PER_TOKEN = 4
+from spendloom.errors import ValidationFailed
+
+HASH_WIDTH = 2**15
+# The optimiser holds some thirty copies of the weights, which this keeps within a gigabyte.
+MAX_WEIGHTS = 2**22
 # Each is a pass over the examples; held-out accuracy stops improving at about a dozen.
 _ITERATIONS = 15
 
 
-def train_classifier(examples: DataFrame, labels: Sequence[str], count: int) -> PipelineModel:
+def train_classifier(
+    examples: DataFrame, labels: Sequence[str], count: int, hash_width: int = HASH_WIDTH
+) -> PipelineModel:
     """A logistic regression that picks one of ``labels``, from ``count`` examples."""
-    hasher = _hasher(examples, len(labels))
+    hasher = _hasher(hash_width, len(labels))
     indexer = StringIndexerModel.from_labels(list(labels), "actual", "label")
     model = LogisticRegression(
         family="multinomial", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
@@ -51,13 +58,15 @@ def classify(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return _scored(rows, hasher, weights, decide, "predicted string, confidence double")
 
 
-def train_duration_model(examples: DataFrame, count: int) -> PipelineModel:
+def train_duration_model(
+    examples: DataFrame, count: int, hash_width: int = HASH_WIDTH
+) -> PipelineModel:
     """A regression on the logarithm of ``actual`` days, from ``count`` examples.
 
     A slow vendor and a slow kind of goods multiply, and the mean of a logarithm lands near the
     median, which is the guess with the least absolute error.
     """
-    hasher = _hasher(examples, outputs=1)
+    hasher = _hasher(hash_width, outputs=1)
     model = LinearRegression(
         solver="l-bfgs", maxIter=_ITERATIONS, regParam=3 / count, standardization=False
     ).fit(hasher.transform(examples).withColumn("label", F.log1p("actual")))
@@ -77,10 +86,13 @@ def predict_duration(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return _scored(rows, hasher, weights, decide, "predicted double")
 
 
-def _hasher(examples: DataFrame, outputs: int) -> HashingTF:
-    tokens = examples.selectExpr("explode(tokens) AS token").agg(F.approx_count_distinct("token"))
-    cells = min(_CELLS_PER_TOKEN * tokens.first()[0], _MAX_WEIGHTS // outputs)
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=cells + 1, binary=True)
+def _hasher(width: int, outputs: int) -> HashingTF:
+    if width * outputs > MAX_WEIGHTS:
+        raise ValidationFailed(
+            f"a model of {outputs} labels and {width} cells is too large;"
+            f" lower hash_width to {MAX_WEIGHTS // outputs} or less"
+        )
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
 
 
 def _scored(

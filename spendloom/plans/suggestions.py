@@ -3,6 +3,7 @@
 Each trains on the labelled lines ordered before ``train_before`` and scores all other lines. Those
 that have a label are the ``test`` rows, on which the job reports how it did against a constant
 guess. The model is saved in the store as ``models/<name>``, for ``score_export`` to use later.
+Raise ``hash_width`` where there are far more than 30,000 vendors and words to tell apart.
 """
 
 from collections.abc import Callable
@@ -50,10 +51,11 @@ def predict_nis_line(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    hash_width: int = training.HASH_WIDTH,
 ) -> DataFrame:
     """Suggest an income statement category for each line, learned from lines that have one."""
     lines = Datasets(spark, data_dir).kept_lines.withColumn("actual", empty_as_null("nis_line"))
-    return _classified("nis_line", lines, train_before, output_dir).selectExpr(
+    return _classified("nis_line", lines, train_before, hash_width, output_dir).selectExpr(
         "po_line_id", "row_role", "actual AS actual_nis_line", "predicted AS predicted_nis_line"
     )
 
@@ -63,6 +65,7 @@ def suggest_spend_type(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    hash_width: int = training.HASH_WIDTH,
 ) -> DataFrame:
     """Suggest a spend type for each line, learned from mappings that users made or confirmed."""
     data = Datasets(spark, data_dir)
@@ -73,7 +76,7 @@ def suggest_spend_type(
     )
     labels = confirmed.groupBy("po_line_id").agg(F.min("spend_type").alias("actual"))
     lines = data.kept_lines.join(labels, "po_line_id", "left")
-    return _classified("spend_type", lines, train_before, output_dir).selectExpr(
+    return _classified("spend_type", lines, train_before, hash_width, output_dir).selectExpr(
         "po_line_id",
         "row_role",
         "actual AS actual_spend_type",
@@ -87,6 +90,7 @@ def predict_receipt_lead_time(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    hash_width: int = training.HASH_WIDTH,
 ) -> DataFrame:
     """Predict the days from ordering a line to its first receipt.
 
@@ -105,7 +109,7 @@ def predict_receipt_lead_time(
     examples, others = _split("lead_time", lines, train_before, "promised")
     # The exact median is safe here: its memory grows with the distinct numbers of days.
     count, median = examples.agg(F.count("*"), F.median("actual")).first()
-    model = training.train_duration_model(examples, count) if count else None
+    model = training.train_duration_model(examples, count, hash_width) if count else None
     errors = {
         "mean_absolute_error": F.abs(F.col("actual") - F.col("predicted")),
         "baseline_error": F.abs(F.col("actual") - F.lit(median).cast("double")),
@@ -122,11 +126,12 @@ def score_with_saved_models(
     data_dir: str,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    hash_width: int = training.HASH_WIDTH,
 ) -> DataFrame:
     """Train and save all three models, then score every line from the saved copies."""
     root = TableStore(spark, output_dir).root
     for train in (predict_nis_line, suggest_spend_type, predict_receipt_lead_time):
-        train(spark, data_dir, root, train_before)
+        train(spark, data_dir, root, train_before, hash_width)
     return score_export(spark, data_dir, root)
 
 
@@ -151,14 +156,15 @@ def score_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
 
 def _classified(
-    name: str, lines: DataFrame, train_before: date, output_dir: str | None
+    name: str, lines: DataFrame, train_before: date, hash_width: int, output_dir: str | None
 ) -> DataFrame:
     examples, others = _split(name, lines, train_before)
     counts = dict(examples.groupBy("actual").count().take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise ValidationFailed(f"{name} has over {MAX_LABELS} values, too many to be a category")
     labels = sorted(counts, key=lambda label: (-counts[label], label))
-    model = training.train_classifier(examples, labels, sum(counts.values())) if labels else None
+    count = sum(counts.values())
+    model = training.train_classifier(examples, labels, count, hash_width) if labels else None
     hits = {
         "accuracy": F.expr("int(actual = predicted)"),
         "baseline_accuracy": (F.col("actual") == next(iter(labels), None)).cast("int"),

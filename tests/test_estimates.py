@@ -161,11 +161,13 @@ def test_saved_models_score_any_export_as_they_did_before(spark, small_dir, tmp_
         assert len(shared) > 40 and all(before[key] == after[key] for key in shared)
 
 
-def test_every_token_counts_even_when_the_weights_run_out(spark, monkeypatch):
-    monkeypatch.setattr(training, "_MAX_WEIGHTS", 8)
+def test_every_token_counts_at_the_given_width_and_too_large_a_model_is_refused(spark):
     examples = spark.range(100).selectExpr("array(string(id)) AS tokens", "id AS actual")
-    hasher, _ = training.train_duration_model(examples, 100).stages
+    hasher, _ = training.train_duration_model(examples, 100, hash_width=8).stages
+    assert hasher.getNumFeatures() == 8
     assert all(row.features.numNonzeros() == 1 for row in hasher.transform(examples).collect())
+    with pytest.raises(ValidationFailed, match="lower hash_width to 4194"):
+        training.train_classifier(examples, list(map(str, range(1_000))), 100)
 
 
 def test_free_text_is_refused_as_a_label(spark, small_dir, monkeypatch):
