@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
+import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +75,13 @@ def by_key(result, key, *names):
     return found
 
 
+def row_set(result, *names):
+    """The distinct tuples of some columns, or of all, which must tell the rows apart."""
+    rows = [tuple(row.values()) for row in result.select(*names or "*").toArrow().to_pylist()]
+    assert len(set(rows)) == len(rows), "rows repeat"
+    return set(rows)
+
+
 def bag(result):
     """The rows of a DataFrame or Arrow table regardless of order, with floats to 11 digits."""
 
@@ -106,3 +115,38 @@ def final_plan(result):
     """The physical plan as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def steps_above(plan, mark):
+    """The steps of a physical plan that the rows pass of its one file scan that shows ``mark``."""
+    steps = plan.splitlines()
+    depth = [len(re.match(r"[\s:+-]*", step)[0]) for step in steps]
+    (scan,) = [n for n, step in enumerate(steps) if "FileScan" in step and mark in step]
+    return [step for n, step in enumerate(steps[:scan]) if depth[n] < min(depth[n + 1 : scan + 1])]
+
+
+def session_with_scratch(spark, folder):
+    """A session whose scratch tables lie in a folder that nothing else uses."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(folder))
+    return session
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupt files on purpose for the length of the block, so that opening one fails the test."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents, "there is no file to guard"
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def stop(*_, **__):
+    """Stands in for a step of a job, to end the job there."""
+    raise RuntimeError("stopped")

@@ -9,7 +9,7 @@ from spendloom.errors import EmptyBatch, LoadStopped, MissingInput, ValidationFa
 from spendloom.operators import guards
 from spendloom.plans import loaders, loading, mappings, refresh, sql
 from spendloom.plans.loaders import LoadOptions
-from spendloom.plans.project_reports import MAPPING_DETAIL_VIEW, PROJECT_FINANCIALS_VIEW
+from spendloom.plans.views import MAPPING_DETAIL_VIEW, PROJECT_FINANCIALS_VIEW
 from spendloom.schemas import PREPARED, STORED
 from spendloom.sources.store import TableStore
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     line,
     posting,
     run_sql,
+    stop,
     write_inputs,
 )
 
@@ -213,9 +214,6 @@ def test_the_checklist_reads_the_store_and_changes_nothing(spark, tmp_path, stor
 
 
 def test_the_weekly_run_is_all_or_nothing_and_repeatable(spark, small_dir, store, monkeypatch):
-    def stop(*_):
-        raise RuntimeError("stopped")
-
     def contents():
         return {table: bag(store.read(table)) for table in refresh.MAINTAINED_TABLES}
 

@@ -14,7 +14,7 @@ from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, RunningSum
 from spendloom.plans import profiles
 from spendloom.plans.datasets import Datasets
 from spendloom.schemas import TEXT, record
-from tests.support import bag, by_key, final_plan, frame
+from tests.support import bag, by_key, final_plan, frame, steps_above
 
 ROWS = 30_000
 
@@ -130,10 +130,7 @@ def test_large_scans_of_postings_are_thinned_to_the_lines_in_scope(large_spark,
 
 
 def test_wide_lines_are_shuffled_once(large_spark, small_dir):
-    plan = final_plan(Datasets(large_spark, small_dir).line_items).splitlines()
-    depth = [len(re.match(r"[\s:+-]*", row)[0]) for row in plan]
-    (scan,) = [n for n, row in enumerate(plan) if "FileScan" in row and "description" in row]
-    above = [row for n, row in enumerate(plan[:scan]) if depth[n] < min(depth[n + 1 : scan + 1])]
+    above = steps_above(final_plan(Datasets(large_spark, small_dir).line_items), "description")
     assert sum("Exchange" in row for row in above) == 1
 
 
