@@ -1,8 +1,8 @@
 """Jobs that keep track of the postings in successive full extracts of receipts and invoices.
 
-Every extract repeats all postings, without keys and in any order. Tracking them gives each a lasting
-number and the day on which it first arrived, which late-posting reports and stable transaction ids
-depend on, and shows what was added to or removed from the books between two deliveries.
+Every extract repeats all postings, without keys and in any order. Tracking them gives each a
+lasting number and the day on which it first arrived, which late-posting reports and stable
+transaction ids depend on, and shows what was added to or removed from the books in between.
 """
 
 from datetime import date
@@ -45,12 +45,13 @@ def take_extract(
     compared = materialize(extracts.compared(tracked, conform(extract, schema), day))
     tracked = tx.write(f"tracked/{table}", extracts.numbered(compared, last["postings"]))
     changed = tracked.where("change IS NOT NULL").withColumn("delivered_on", F.lit(day))
-    counts, *_ = run_together(
+    tallies, *_ = run_together(
         tx.spark,
-        lambda: dict.fromkeys(extracts.CHANGES, 0) | dict(changed.groupBy("change").count().collect()),
+        changed.groupBy("change").count().collect,
         partial(tx.append, f"posting_changes/{table}", changed.drop("is_vanished")),
         partial(tx.write, f"landed/{table}", extracts.present(tracked)),
     )
+    counts = dict.fromkeys(extracts.CHANGES, 0) | dict(tallies)
     known = last["postings"] + counts["added"]
     tx.report(f"tracked/{table}", {"day": str(day), "postings": known, **counts})
 
@@ -64,6 +65,15 @@ def tracked_postings(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def posting_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The postings that each delivery added, dropped or brought back."""
+    store = TableStore(spark, output_dir).current()
+    return union_all(
+        store.read(f"posting_changes/{table}").select(F.lit(kind).alias("posting_type"), "*")
+        for table, kind in POSTING_TABLES.items()
+    )
+
+
 def _tracked(store: Snapshot, table: str) -> DataFrame:
     name = f"tracked/{table}"
     return store.read(name) if store.has(name) else empty_table(store.spark, extracts.TRACKED)

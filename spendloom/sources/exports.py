@@ -25,6 +25,7 @@ from spendloom.session import materialize
 from spendloom.sources.csv_files import read_csv
 from spendloom.sources.files import Files
 from spendloom.sources.headers import (
+    COMPRESSION_SUFFIXES,
     MISSING_WORDS,
     ORIGIN,
     UNREADABLE,
@@ -37,9 +38,6 @@ from spendloom.sources.headers import (
 )
 from spendloom.sources.workbooks import read_workbooks
 
-# What may follow ``.csv`` in the name of an export. Any other ending marks a copy or a draft.
-_COMPRESSION_SUFFIXES = ("", ".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
-
 
 @dataclass(frozen=True)
 class Export:
@@ -218,7 +216,7 @@ class Delivered(NamedTuple):
 def read_export(spark: SparkSession, raw_dir: str, export: Export) -> Delivered:
     """Find the files of one kind of export, and read them with each row's origin."""
     named = f"{literal_path(str(raw_dir).rstrip('/'))}/{export.pattern}"
-    pattern = named if export.is_workbook else f"{named}{{{','.join(_COMPRESSION_SUFFIXES)}}}"
+    pattern = named if export.is_workbook else f"{named}{{,{','.join(COMPRESSION_SUFFIXES)}}}"
     chosen = sorted((latest_files if export.newest_only else list_files)(spark, pattern))
     patterns, constants = [literal_path(path) for path in chosen], dict(export.constants)
     saved = scan_files(spark, patterns).agg(F.max(F.unix_micros("modificationTime"))).first()[0]

@@ -45,6 +45,8 @@ UNREADABLE = "unreadable"
 
 # A large extract may come as several files, such as ``report.part-001.xlsx``.
 _PART = r"\.part-[0-9]+(?=\.[^/]*\z)"
+# What may follow ``.csv`` in the name of an export. Any other ending marks a copy or a draft.
+COMPRESSION_SUFFIXES = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 
 @dataclass(frozen=True)
@@ -129,11 +131,17 @@ def extract_name(path: Column | str) -> Column:
 
 
 def latest_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files of the newest matching extract; of several saved at once, the last by name."""
+    """The files of the newest matching extract; of several saved at once, the last by name.
+
+    Its parts may be compressed differently. Of a file and a compressed copy, the newer is taken.
+    """
+    compression = rf"({'|'.join(map(re.escape, COMPRESSION_SUFFIXES))})\z"
     extracts = (
         scan_files(spark, pattern)
-        .groupBy(extract_name("path").alias("name"))
-        .agg(F.expr("max(modificationTime) AS saved"), F.expr("collect_list(path) AS paths"))
+        .groupBy(F.regexp_replace("path", compression, "").alias("plain"))
+        .agg(F.expr("max(struct(modificationTime AS saved, path)) AS file"))
+        .groupBy(extract_name("plain").alias("name"))
+        .agg(F.expr("max(file.saved) AS saved"), F.expr("collect_list(file.path) AS paths"))
     )
     return sorted(extracts.orderBy(F.desc("saved"), F.desc("name")).first().paths)
 

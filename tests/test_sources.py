@@ -150,7 +150,7 @@ def test_rows_are_numbered_in_file_order_when_tasks_share_a_file(spark, tmp_path
     header = ",".join(exports.RECEIPTS.headers.values())
     for part, numbers in enumerate((range(1, 301), range(301, 401))):
         records = "".join(f"1-1,2025-01-02 00:00:00.000,{number}\n" for number in numbers)
-        (tmp_path / f"gr table {part}.csv").write_text(f"{header}\n{records}")
+        (tmp_path / f"gr table.part-{part}.csv").write_text(f"{header}\n{records}")
     rows = exports.read_export(session, tmp_path, exports.RECEIPTS).rows
     table = exports.as_input_table("gr_postings", [rows])
     assert by_key(table, "source_seq", "quantity") == {number: number for number in range(1, 401)}
