@@ -58,16 +58,18 @@ def monthly_ledger_balances(
     week's run takes only the postings first seen after that.
     """
     data, store, progress = Datasets(spark, data_dir), TableStore(spark, output_dir), "posted_up_to"
-    terms, first_seen = materialize(data.line_terms), F.col("first_seen")
+    first_seen = F.col("first_seen")
     newest = data.postings.agg(F.max(first_seen)).first()[0] or date.min
     done = store.current().reports.get(progress)
     start = date.fromisoformat(done) if done else None
     ends = [min(day, newest) for day in (*batch_days, newest)]
-    for after, end in pairwise([start, *(end for end in ends if start is None or end > start)]):
-        batch = data.postings.where((first_seen <= end) & (first_seen > after if after else True))
-        with scratch_scope(), store.transaction() as tx:
-            post_batch(tx, batch, terms)
-            tx.report(progress, str(end))
+    with scratch_scope():
+        terms = materialize(data.line_terms)
+        for after, end in pairwise([start, *(end for end in ends if start is None or end > start)]):
+            is_due = (first_seen <= end) & (first_seen > after if after else True)
+            with scratch_scope(), store.transaction() as tx:
+                post_batch(tx, data.postings.where(is_due), terms)
+                tx.report(progress, str(end))
     return store.read(COST_BOOKS.balances).drop("pricing")
 
 

@@ -188,6 +188,10 @@ class Transaction(Snapshot):
             for part in appended:
                 self.forget(table, part)
 
+    def compact_all(self) -> None:
+        for table in list(self.commit.tables):
+            self.compact(table)
+
     def forget(self, table: str, part: str | None = None) -> None:
         """Leave a table, or one part of it, out of the next commit. Its files stay."""
         for tables in (self.commit.tables, self._unwritten):

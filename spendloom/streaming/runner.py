@@ -12,6 +12,10 @@ from spendloom.sources.store import TableStore, Transaction
 
 _ARRIVING = {**INPUTS, "rule_changes": RULE_CHANGES}
 
+# After so many batches a stream folds the small folders that it has added into their tables.
+COMPACT_EVERY_SETTING = "spark.spendloom.compactEveryBatches"
+DEFAULT_COMPACT_EVERY = 100
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -43,9 +47,11 @@ def apply_to_store(
     """Run ``apply`` on each batch within a transaction of its own.
 
     The batch's number is committed along with its effects, so a batch that is replayed after a
-    stop is recognised and not applied again. Its scratch tables are removed when it ends.
+    stop is recognised and not applied again. Its scratch tables are removed when it ends. Now and
+    then the store is compacted, so that reading a table does not get slower with every batch.
     """
     progress = f"stream/{name}"
+    compact_every = int(store.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
 
     def apply_once(batch: DataFrame, number: int) -> None:
         done = store.current().reports.get(progress, {}).get("batch", -1)
@@ -57,6 +63,8 @@ def apply_to_store(
             return
         with scratch_scope(), store.transaction() as tx:
             apply(tx, batch, number)
+            if (number + 1) % compact_every == 0:
+                tx.compact_all()
             tx.report(progress, {"batch": number})
 
     writer = _writer(rows, f"{store.root}/_checkpoints/{name}", every)

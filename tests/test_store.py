@@ -11,7 +11,7 @@ from spendloom.errors import ConcurrentCommit, MissingInput, SpendloomError
 from spendloom.schemas import STORED
 from spendloom.session import materialize, run_together, shared_folder
 from spendloom.sources.store import TableStore
-from tests.support import frame
+from tests.support import by_key, frame
 
 
 @pytest.fixture
@@ -61,12 +61,26 @@ def test_a_fixed_file_names_the_current_export(spark, store, tmp_path):
     assert spark.read.csv(str(current), header=True).count() == 2
 
 
-def test_several_parts_are_replaced_in_one_pass(spark, store):
-    for values in (spark.range(10, 14), spark.range(20, 21)):
+def test_amendments_replace_rows_by_key_and_compaction_changes_none(spark, store):
+    def versioned(first, last, version):
+        return spark.range(first, last + 1).selectExpr("id", f"{version} AS version")
+
+    with store.transaction() as tx:
+        tx.amend("versions", versioned(0, 3, 1), ["id"])
+    base = store.current().folders("versions")
+    for first, last, version in ((2, 4, 2), (4, 5, 3)):
         with store.transaction() as tx:
-            tx.write_parts("numbers", values.selectExpr("id", "id % 2 AS parity"), "parity")
-    assert numbers(store) == [0, 1, 2, 11, 13, 20]
-    assert store.uncommitted_folders() == []
+            tx.amend("versions", versioned(first, last, version), ["id"])
+            tx.append("numbers", spark.range(last, last + 1))
+    expected = {0: 1, 1: 1, 2: 2, 3: 2, 4: 3, 5: 3}
+    assert by_key(store.read("versions"), "id", "version") == expected
+    assert store.current().folders("versions") == base and not store.superseded_folders()
+
+    with store.transaction() as tx:
+        tx.compact_all()
+    assert by_key(store.read("versions"), "id", "version") == expected
+    assert numbers(store) == [0, 1, 2, 4, 5]
+    assert len(store.current().commit.folders()) == 3 and not store.uncommitted_folders()
 
 
 def test_replacing_a_part_leaves_the_others(spark, store):

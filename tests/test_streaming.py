@@ -1,6 +1,7 @@
 """Streams must equal their batch counterparts, across a stop and a replayed batch."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,23 @@ from pyspark.errors import StreamingQueryException
 from spendloom.operators.exposure import IN_SCOPE
 from spendloom.plans import mappings, sql
 from spendloom.plans.datasets import Datasets
-from spendloom.schemas import INPUTS
+from spendloom.schemas import INPUTS, RULE_CHANGES
 from spendloom.sources.store import TableStore
 from spendloom.streaming import ledger, matching, postings
-from spendloom.streaming.runner import read_arrivals
-from tests.support import NOW, arrow_table, bag, by_key, line, posting, run_sql, write_inputs
+from spendloom.streaming.runner import COMPACT_EVERY_SETTING, read_arrivals
+from tests.support import (
+    EARLIER,
+    NOW,
+    arrow_table,
+    bag,
+    by_key,
+    frame,
+    line,
+    posting,
+    run_sql,
+    session_with_scratch,
+    write_inputs,
+)
 
 
 class Deliveries:
@@ -48,6 +61,13 @@ def deliveries(spark, awkward_dir, tmp_path):
     return Deliveries(spark, awkward_dir, tmp_path)
 
 
+def drop_off(folder, name, schema, rows):
+    """Let a file appear whole in a folder that a stream may be watching."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), folder / "_writing")
+    (folder / "_writing").replace(folder / f"{name}.parquet")
+
+
 def test_priced_receipts(spark, deliveries):
     lines, output = deliveries.data.kept_lines, str(deliveries.output)
     deliveries.run(
@@ -71,34 +91,30 @@ def test_the_stored_transactions_equal_the_batch_job_after_every_batch(spark, de
     deliveries.run(start, *tables)
 
 
-def test_a_back_dated_invoice_is_upserted_without_touching_other_buckets(spark, tmp_path):
-    ids = [f"1-{number}" for number in range(20)]
-    data = write_inputs(tmp_path / "in", po_lines=[line(key) for key in ids])
-    store, tables = TableStore(spark, tmp_path / "store"), ("gr_postings", "ir_postings")
-
+def test_a_back_dated_invoice_rewrites_only_its_line_and_folders_are_folded(spark, tmp_path):
     def deliver(name, *deliveries):
         for table, rows in zip(tables, deliveries, strict=True):
-            (tmp_path / table).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(INPUTS[table], rows), tmp_path / table / f"{name}.parquet")
-        streams = (read_arrivals(spark, tmp_path / table, table) for table in tables)
-        lines = Datasets(spark, data).kept_lines
-        ledger.track_transactions(*streams, lines, store, buckets=4).awaitTermination()
-
-    deliver("first", [posting(key, 5, 4) for key in ids], [])
-    others = {
-        file: file.read_bytes()
-        for file in (tmp_path / "store").rglob("bucket=*/*.parquet")
-        if "1-7" not in pq.read_table(file)["po_line_id"].to_pylist()
-    }
-    # Corrupted on purpose, so that reading any other bucket would fail the batch.
-    for file, content in others.items():
-        file.write_bytes(bytes(len(content)))
-    deliver("second", [], [posting("1-7", 1, 4)])
-    for file, content in others.items():
-        file.write_bytes(content)
-
-    amounts = by_key(store.read(ledger.TRANSACTIONS), "transaction_id", "amount")
-    assert len(others) == 6 and len(amounts) == 21
+            drop_off(tmp_path / table, name, INPUTS[table], rows)
+        streams = (read_arrivals(session, tmp_path / table, table) for table in tables)
+        query = ledger.track_transactions(*streams, Datasets(session, data).kept_lines, store)
+        query.awaitTermination()
+        return store.current()
+
+    scratch, ids = tmp_path / "scratch", [f"1-{number}" for number in range(20)]
+    session = session_with_scratch(spark, scratch)
+    session.conf.set(COMPACT_EVERY_SETTING, 3)
+    data = write_inputs(tmp_path / "in", po_lines=[line(key) for key in ids])
+    store, tables = TableStore(session, tmp_path / "store"), ("gr_postings", "ir_postings")
+
+    first = deliver("first", [posting(key, 5, 4) for key in ids], [])
+    second = deliver("second", [], [posting("1-7", 1, 4)])
+    assert len(list(scratch.iterdir())) == 2, "only each start's line terms outlast a batch"
+    assert second.reports[ledger.TRANSACTIONS]["ledger_rows"] == 2
+    assert second.folders(ledger.TRANSACTIONS) == first.folders(ledger.TRANSACTIONS)
+
+    third = deliver("third", [], [posting("9-9", 1, 4) | {"source_seq": 2}])
+    amounts = by_key(third.read(ledger.TRANSACTIONS), "transaction_id", "amount")
+    assert len(third.commit.folders()) == 3 and len(amounts) == 21
     assert (amounts["1-7-IR-20250101-001"], amounts["1-7-GR-20250105-001"]) == (40, 0)
 
 
@@ -148,6 +164,54 @@ def test_arriving_lines_are_matched_once_and_reach_the_inbox(spark, deliveries):
     assert waiting() - before == expected.num_rows > 0
 
 
+def test_rules_begin_and_end_while_the_stream_runs(spark, tmp_path):
+    def start():
+        streams = (read_arrivals(spark, tmp_path / table, table) for table in schemas)
+        return matching.match_with_live_rules(
+            *streams, details, stored, store, lambda _: NOW, every="100 milliseconds"
+        )
+
+    def send(table, *rows):
+        drop_off(tmp_path / table, store.current().commit.number, schemas[table], rows)
+        query.processAllAvailable()
+        return by_key(store.read("po_mappings"), "po_line_item_id", "rule_id")
+
+    def rule(name, number, status="active", expires=NOW + timedelta(days=1)):
+        return {"rule_id": name, "pr_number": number, "rule_status": status, "expires_at": expires}
+
+    requisitions = {"1-1": "10", "1-2": "10", "1-3": "20", "1-4": "20"}
+    listed = [
+        {"po_number": "1", "po_line_item": int(key[2:]), "requisition_number": number}
+        | {"po_line_item_id": key, "po_line_id": key}
+        for key, number in requisitions.items()
+    ]
+    details, stored = (frame(spark, table, listed) for table in ("po_details", "stored_lines"))
+    schemas = {"po_lines": INPUTS["po_lines"], "rule_changes": RULE_CHANGES}
+    store = TableStore(spark, tmp_path / "store")
+    for table in schemas:
+        (tmp_path / table).mkdir()
+
+    query = start()
+    try:
+        assert send("po_lines", line("1-1"), line("1-3")) == {}
+        caught = {"1-1": "first", "1-3": "overdue"}
+        overdue = rule("overdue", "20", expires=EARLIER)
+        assert send("rule_changes", rule("first", "10"), overdue) == caught
+        send("rule_changes", rule("first", "10", "cancelled"))
+        assert send("po_lines", line("1-2"), line("1-4"), line("1-1")) == caught
+        query.stop()
+        query = start()
+        assert send("rule_changes", rule("second", "10")) == caught | {"1-2": "second"}
+    finally:
+        query.stop()
+    rules = store.read("pr_pre_mappings")
+    assert by_key(rules, "rule_id", "rule_status", "pending_confirmation_count") == {
+        "first": ("cancelled", 1),
+        "overdue": ("expired", 1),
+        "second": ("active", 1),
+    }
+
+
 def test_a_store_that_is_ahead_of_the_checkpoint_is_refused(deliveries):
     with deliveries.store.transaction() as tx:
         tx.report(f"stream/{postings.WEEKLY_INVOICES}", {"batch": 5})
