@@ -25,6 +25,7 @@ from spendloom.plans import (
     refresh,
     stages,
     suggestions,
+    tracking,
     views,
 )
 from spendloom.plans.datasets import Datasets
@@ -98,10 +99,22 @@ def _sync(args: argparse.Namespace) -> None:
 
 def _statement(args: argparse.Namespace) -> None:
     """State one month's recognised cost per line and project, from the store alone."""
-    month = args.month or views.last_closed_month(args.now)
+    month = args.month or views.last_closed_month(args.now.date())
     _deliver(views.month_statement(build_session(), args.output, month), args)
 
 
+def _reopened(args: argparse.Namespace) -> None:
+    """Restate, from the store, the closed months that have had late postings since a day."""
+    arrivals = Datasets(build_session(), args.data).postings.where(f"first_seen > '{args.since}'")
+    closed = views.last_closed_month(args.since)
+    _deliver(views.reopened_months(arrivals, args.output, closed), args)
+
+
+def _changes(args: argparse.Namespace) -> None:
+    """List the postings that each delivery added, dropped or brought back."""
+    _deliver(tracking.posting_changes(build_session(), args.data), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Fold the amendments and appended parts of the store's tables, to make reads cheaper."""
     refresh.compact_store(build_session(), args.output)
@@ -254,6 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_statement, "output", "now", "save", "rows")
     argument("--month", type=_month, help="yyyy-MM; by default the last closed month")
 
+    argument = command(_reopened, "data", "output", "save", "rows")
+    argument("--since", type=date.fromisoformat, required=True, help="the day of the last report")
+
+    command(_changes, "data", "save", "rows")
     command(_sync, "data", "output", "force")
     command(_compact, "output")
     command(_verify, "data", "output", "now")

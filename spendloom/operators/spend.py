@@ -252,6 +252,16 @@ def latest_terms(terms: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> Data
     return latest.withColumn("is_plausible", plausible)
 
 
+def posted_cost(transactions: DataFrame, by: str) -> DataFrame:
+    """How many transactions each group has, and what its receipts and its invoices cost."""
+    cost = "if(transaction_type = '{}', cost_impact_amount, NULL)".format
+    return transactions.groupBy(by).agg(
+        F.count("*").alias("transaction_count"),
+        total(F.expr(cost(RECEIPT))).alias("receipt_cost"),
+        total(F.expr(cost(INVOICE))).alias("invoice_cost"),
+    )
+
+
 def statement(
     transactions: DataFrame, stored_lines: DataFrame, detail: DataFrame, financials: DataFrame
 ) -> DataFrame:
@@ -259,12 +269,7 @@ def statement(
 
     Of several mappings of a line, the one with the lowest id counts.
     """
-    cost = "if(transaction_type = '{}', cost_impact_amount, NULL)".format
-    costs = transactions.groupBy("po_line_item_id").agg(
-        F.count("*").alias("transaction_count"),
-        total(F.expr(cost(RECEIPT))).alias("receipt_cost"),
-        total(F.expr(cost(INVOICE))).alias("invoice_cost"),
-    )
+    costs = posted_cost(transactions, "po_line_item_id")
     of_line, of_project = ["nis_line", "is_capex"], ["total_budget", "total_committed"]
     of_mapping = ["project_id", "cost_breakdown_id", "requires_confirmation"]
     mappings = detail.select("po_line_id", "mapping_id", *of_mapping).dropna(subset="po_line_id")

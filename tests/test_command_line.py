@@ -44,7 +44,7 @@ DELIVERY = [
 
 def deliver(raw_dir):
     for export, rows in DELIVERY:
-        path = raw_dir / export.pattern.removesuffix("*").replace("*", "1")
+        path = raw_dir / export.pattern.replace("*", "1")
         table = [list(export.headers.values())]
         table += [[str(row.get(name, "")) for name in export.headers] for row in rows]
         if path.suffix == ".xlsx":
@@ -112,7 +112,7 @@ def test_the_default_job_is_the_aging_summary(folders, capsys):
 
 def test_the_store_can_be_queried(spark, folders, tmp_path):
     query = "SELECT po_line_id FROM po_line_items ANTI JOIN v_po_mapping_detail USING (po_line_id)"
-    assert main(["sql", query, *folders, "--save", str(tmp_path / "result")]) == 0
+    assert main(["sql", query, *folders[2:], "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
@@ -133,12 +133,27 @@ def test_every_stream_can_be_started(spark, folders, tmp_path, name):
     for table in ("po_lines", "gr_postings", "ir_postings"):
         landed = find_table(spark, folders[1], table).removeprefix("file:")
         shutil.copytree(landed, tmp_path / "new" / table)
+    (tmp_path / "new/rule_changes").mkdir()
     shutil.copytree(folders[-1], tmp_path / "live")
     places = ["--arrivals", str(tmp_path / "new"), "--output", str(tmp_path / "live")]
     assert main(["stream", name, *folders[:2], *places]) == 0
     assert list((tmp_path / "live").rglob("commits/0"))
 
 
+def test_the_commands_between_two_weekly_runs(folders, tmp_path, capsys):
+    data, store = folders[:2], ["--output", str(shutil.copytree(folders[-1], tmp_path / "store"))]
+    expectations = [
+        (["changes", *data], "added"),
+        (["update", "reservations", *data, *store, "--force"], "changed_columns"),
+        (["compact", *store], ""),
+        (["statement", *store, "--month", "2026-01"], "20.00"),
+        (["reopened", *data, *store, "--since", "2026-02-01"], "2026-01"),
+    ]
+    for command, shown in expectations:
+        assert main(command) == 0
+        assert shown in capsys.readouterr().out
+
+
 def test_the_status_shows_tables_and_reports(folders, capsys):
     assert main(["status", *folders[2:]]) == 0
     status = json.loads(capsys.readouterr().out)
