@@ -111,6 +111,41 @@ def test_an_edit_is_taken_over_but_a_stale_value_is_not(spark, tmp_path, store):
     assert rules == {"hire": ("active", 0, 1)}
 
 
+def test_a_deleted_mapping_goes_but_a_cut_off_dump_deletes_nothing(spark, tmp_path, store):
+    def sync(rows, force=False):
+        report = mappings.sync_mappings(frame(spark, "po_mappings", rows), store.root, force)
+        return report["missing"], report["expected"], report["refused"]
+
+    def state():
+        lines = by_key(store.read("po_mappings"), "po_line_item_id", "rule_id")
+        return set(lines), by_key(store.read("pr_pre_mappings"), "rule_id", *STATE)
+
+    dump = [mapping(f"2-{n}", "10" if n < 2 else "20") for n in range(20)]
+    data = write_inputs(
+        tmp_path / "in",
+        po_lines=[line("1-1")],
+        po_details=[{"po_number": "1", "po_line_item": 1, "requisition_number": "10"}],
+        stored_lines=[{"po_line_item_id": "1-1", "po_line_id": "1-1"}],
+        pr_pre_mappings=[rule("10"), rule("20")],
+        po_mappings=dump,
+    )
+    mappings.pre_mapping_upkeep(spark, data, store.root)
+    everything = {"1-1", *(row["po_line_item_id"] for row in dump)}
+
+    assert sync(dump[2:]) == (2, 20, True)
+    assert state() == (everything, {"10": ("active", 1, 2), "20": ("active", 9, 9)})
+    assert store.read("set_aside/po_mappings").count() == 2
+
+    # One in twenty is exactly the share that a dump may lack.
+    weeded = everything - {"2-0"}, {"10": ("active", 1, 1), "20": ("active", 9, 9)}
+    assert (sync(dump[1:]), state()) == ((1, 20, False), weeded)
+    assert (sync(dump[1:]), state()) == ((0, 19, False), weeded)
+    assert by_key(store.read(mappings.DELETION_LOG), "po_line_item_id", "dump") == {"2-0": 2}
+
+    assert sync([], force=True) == (19, 19, False)
+    assert state() == ({"1-1"}, {"10": ("active", 1, 0), "20": ("active", 0, 0)})
+
+
 def test_rule_actions_are_applied_once_or_refused_with_a_reason(spark, tmp_path, store):
     cases = {
         "unused": ("cancel", None, ("cancelled", 0, 0)),
@@ -142,6 +177,8 @@ def test_rule_actions_are_applied_once_or_refused_with_a_reason(spark, tmp_path,
         assert by_key(done, "rule_id", "refusal", *STATE) == {
             name: (refusal, *state) for name, (_, refusal, state) in cases.items()
         }
+        confirmed = by_key(done, "rule_id", "is_replay", "newly_confirmed")["waiting"]
+        assert confirmed == ((False, 1) if now == NOW else (True, 0))
     moved = done.where("cost_breakdown_id = 'hire'")
     assert by_key(moved, "rule_id", "expires_at") == {"edited": LATER}
     assert by_key(store.read("po_mappings"), "rule_id", "cost_breakdown_id", "confirmed_at") == {
