@@ -29,7 +29,7 @@ def per_text(prepare: Callable[[], Callable[[bytes], Any]], result: str, text: C
     @F.arrow_udf(spark_type)
     def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for texts in batches:
+        for texts in _tidily(batches):
             yield pa.array([function(one.as_py()) for one in texts], arrow_type)
 
     return each_text(text_bytes(text))
@@ -37,13 +37,25 @@ def per_text(prepare: Callable[[], Callable[[bytes], Any]], result: str, text: C
 
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text`` each."""
-    for batch in filter(len, batches):
+    for batch in filter(len, _tidily(batches)):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
 
+def _tidily(batches: Iterable) -> Iterator:
+    """Give freed memory back to the system before each batch.
+
+    A Python worker serves one task after another. Arrow and NumPy would each hold on to the most
+    that they ever needed, and neither can use what the other holds.
+    """
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of binary values end to end, without a copy, and the offsets between them."""
     wide = texts.cast(pa.large_binary())

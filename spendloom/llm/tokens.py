@@ -15,7 +15,8 @@ from spendloom.llm.texts import cut_bytes, joined_bytes
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
-_CACHED_WORDS = 800_000
+# About 60 MB in each worker. This affects only speed.
+_CACHED_WORDS = 400_000
 # The letters of ASCII and the accented ones of Latin-1.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = " It's one  word,\tthen 23 more...\r\n\nÉtude ΟΔΟΣ \v e\f\u0301 e.g.,'s Last.one"
