@@ -48,7 +48,10 @@ def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFra
     carried = (
         balances.join(touched, "po_line_id")
         .groupBy("po_line_id")
-        .agg(F.expr(f"max_by({_CARRIED}, {earlier}) opening"), F.expr(f"every({still_holds}) holds"))
+        .agg(
+            F.expr(f"max_by({_CARRIED}, {earlier}) AS opening"),
+            F.expr(f"every({still_holds}) AS holds"),
+        )
         .where("holds")
     )
     return (

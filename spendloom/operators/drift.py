@@ -28,7 +28,8 @@ def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         F.struct(F.lit(name).alias("metric"), F.expr(f"{count} count"), F.expr(f"{values} sketch"))
         for name, count, values in metrics
     ]
-    return rows.groupBy(*by).agg(F.array(*entries).alias("entries")).select(*by, F.inline("entries"))
+    gathered = rows.groupBy(*by).agg(F.array(*entries).alias("entries"))
+    return gathered.select(*by, F.inline("entries"))
 
 
 def combined(profiles: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -39,13 +39,14 @@ def with_occurrence(extract: DataFrame) -> DataFrame:
 
 def compared(tracked: DataFrame, extract: DataFrame, day: date) -> DataFrame:
     """The tracked postings after an extract. Added ones have a ``source_seq`` and no number yet."""
+    identity = ["spelling", "occurrence"]
     known = tracked.select(_spelling(), "occurrence", F.struct("*").alias("old"))
-    delivered = with_occurrence(extract).select("spelling", "occurrence", F.struct("*").alias("new"))
+    delivered = with_occurrence(extract).select(*identity, F.struct("*").alias("new"))
     change = """
         CASE WHEN old IS NULL THEN 'added'
              WHEN new IS NULL AND NOT old.is_vanished THEN 'vanished'
              WHEN new IS NOT NULL AND old.is_vanished THEN 'returned' END"""
-    return known.join(delivered, ["spelling", "occurrence"], "full").selectExpr(
+    return known.join(delivered, identity, "full").selectExpr(
         "old.posting_seq",
         *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in _VALUES.names),
         "occurrence",
@@ -58,7 +59,7 @@ def compared(tracked: DataFrame, extract: DataFrame, day: date) -> DataFrame:
 
 
 def numbered(postings: DataFrame, known: int) -> DataFrame:
-    """Give the added postings of ``compared`` the numbers after the ``known`` ones, in file order."""
+    """Number the added postings of ``compared`` after the ``known`` ones, in file order."""
     added = with_position(postings.where("posting_seq IS NULL"), ["source_seq"], "posting_seq")
     return (
         postings.where("posting_seq IS NOT NULL")

@@ -39,7 +39,9 @@ EXPORTS = {
     "ir_postings": [posting("1-1", FEBRUARY, 5)],
     "wbs_reports": [{"report_level": "Project", "wbs_cell": "J.31.000001"}],
     "stored_lines": [{"po_line_item_id": "id", "po_line_id": "1-1", "is_active": True}],
-    "projects": [{"project_id": "p", "forecast_versions": [{"version_id": "v", "version_number": 1}]}],
+    "projects": [
+        {"project_id": "p", "forecast_versions": [{"version_id": "v", "version_number": 1}]},
+    ],
     "cost_breakdown": [
         {"cost_breakdown_id": "fuel", "project_id": "p", "forecasts": [("v", 500)]},
     ],

@@ -219,7 +219,8 @@ def test_first_values_are_distinct_and_in_file_order(run):
 
 
 def test_a_repeated_code_occurs_twice_in_one_wbs_row(run):
-    assert row_set(run("top_sbl_codes")) == {(1, "PUMP", 3, 2), (2, "INSP", 1, 1), (3, "pump", 1, 1)}
+    ranked = {(1, "PUMP", 3, 2), (2, "INSP", 1, 1), (3, "pump", 1, 1)}
+    assert row_set(run("top_sbl_codes")) == ranked
 
 
 def test_codes_are_searched_whole_and_in_their_case(run):
@@ -249,7 +250,8 @@ def test_a_line_without_a_location_fits_only_rules_without_one(run):
 
 
 def test_the_worklist_spans_exactly_a_year_of_operating_spend(run):
-    assert by_key(run("mapping_worklist"), "po_line_id", "list_position", "wbs_name", "is_mapped") == {
+    worklist = run("mapping_worklist")
+    assert by_key(worklist, "po_line_id", "list_position", "wbs_name", "is_mapped") == {
         "1-1": (1, "Alpha", True),
         "1-3": (2, None, False),
     }
