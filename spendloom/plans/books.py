@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import balances, ledger
 from spendloom.operators.columns import empty_table
 from spendloom.operators.postings import Journal
@@ -59,7 +60,7 @@ def monthly_ledger_balances(
     """
     data, store, progress = Datasets(spark, data_dir), TableStore(spark, output_dir), "posted_up_to"
     first_seen = F.col("first_seen")
-    newest = data.postings.agg(F.max(first_seen)).first()[0] or date.min
+    newest = data.postings.agg(F.max(first_seen)).first()[0] or UNDATED
     done = store.current().reports.get(progress)
     start = date.fromisoformat(done) if done else None
     ends = [min(day, newest) for day in (*batch_days, newest)]
