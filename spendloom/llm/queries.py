@@ -40,17 +40,21 @@ URL_RULES = (
 # ``top_collocations`` restated plainly in DuckDB SQL, for the tests to compare with.
 TOP_COLLOCATIONS_SQL = rf"""
 WITH pieces AS (
-    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    SELECT lang, row_number() OVER () AS number, regexp_extract_all(piece, '[^ \t]+') AS words
     FROM (SELECT coalesce(lang, 'und') AS lang,
                  unnest(regexp_split_to_array(
                      translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]'
                  )) AS piece
           FROM documents)
 ),
+windows AS (
+    SELECT lang, list(word) OVER (PARTITION BY number ORDER BY place
+                                  ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    FROM (SELECT lang, number, unnest(words) word, generate_subscripts(words, 1) place FROM pieces)
+),
 counts AS (
-    SELECT lang, words, count(*) AS a
-    FROM (SELECT lang, unnest([words[i:i + k] FOR i IN range(1, len(words) - k + 1)]) AS words
-          FROM pieces, range(5) AS further (k))
+    SELECT lang, ahead[:k] AS words, count(*) AS a
+    FROM windows JOIN range(1, 6) AS sizes (k) ON k <= len(ahead)
     GROUP BY ALL HAVING a >= 100
 ),
 scored AS (
