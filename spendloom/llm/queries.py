@@ -48,29 +48,31 @@ WITH pieces AS (
           FROM documents)
 ),
 windows AS (
-    SELECT lang, list(word) OVER (PARTITION BY number ORDER BY place
-                                  ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    SELECT lang, [word, lead(word, 1) OVER along, lead(word, 2) OVER along,
+                  lead(word, 3) OVER along, lead(word, 4) OVER along] AS ahead
     FROM (SELECT lang, number, unnest(words) word, generate_subscripts(words, 1) place FROM pieces)
+    WINDOW along AS (PARTITION BY number ORDER BY place)
 ),
-counts AS (
-    SELECT lang, ahead[:k] AS words, count(*) AS a
-    FROM windows JOIN range(1, 6) AS sizes (k) ON k <= len(ahead)
+counts AS MATERIALIZED (
+    SELECT lang, k AS size, array_to_string(ahead[:k], ' ') AS phrase, count(*) AS a
+    FROM (SELECT *, unnest(range(1, list_count(ahead) + 1)) AS k FROM windows)
     GROUP BY ALL HAVING a >= 100
 ),
+cuts AS MATERIALIZED (
+    SELECT *, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+          FROM counts c ANTI JOIN counts longer
+            ON longer.lang = c.lang AND longer.a = c.a AND longer.size > c.size
+           AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+),
 scored AS (
-    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, tail.a AS r, n,
-           (1000 * c.a::HUGEINT * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
-    FROM counts c
-    JOIN range(1, 5) AS cuts (k) ON k < len(c.words)
-    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
-    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    SELECT c.lang, c.phrase, c.a, x.a AS l, y.a AS r, n,
+           (1000 * c.a::HUGEINT * n // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = head
+    JOIN counts y ON y.lang = c.lang AND y.phrase = tail
     JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY ALL) t ON t.lang = c.lang
-    WHERE NOT EXISTS (
-        FROM counts longer
-        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.a >= c.a
-          AND contains(' ' || array_to_string(longer.words, ' ') || ' ',
-                       ' ' || array_to_string(c.words, ' ') || ' '))
-    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
        phrase, a, l, r, n, score
