@@ -22,11 +22,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.llm.splitting import WordSplitter
 from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, runs_of, slices, text_bytes
 
 # Contractions, words, numbers, punctuation and white space: no merge crosses from one to the next.
@@ -72,7 +72,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. Rows are independent, so null and repeated doc_ids come back
     as they are, and an empty table gives an empty result. Of merges that tie, the leftmost goes
-    first. There are no special tokens, and no limit on the length of a text or a word.
+    first. There are no special tokens, and no limit on the length of a text or a word. A character
+    that tiktoken's Unicode tables lack is neither a letter nor a digit.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("key"), text_bytes().alias("text"))
     merges = _merge_table(vocabulary)
@@ -125,7 +126,8 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, merges: Column, known: pa.
     )
     shared = texts.sparkSession.sparkContext.broadcast(known.combine_chunks())
     words = _let(merges, lambda table: F.transform("words", lambda word: encoded(word, table)))
-    blocks = texts.mapInArrow(partial(_split_blocks, vocabulary, shared), block)
+    split = WordSplitter(vocabulary.pattern).split
+    blocks = texts.mapInArrow(partial(_split_blocks, vocabulary, split, shared), block)
     return blocks.select(F.inline(_let(words, assemble)))
 
 
@@ -157,13 +159,16 @@ def _merge_table(vocabulary: Vocabulary) -> Column:
 
 
 def _split_blocks(
-    vocabulary: Vocabulary, known: Broadcast, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    split: Callable[[str], list[str]],
+    known: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, and its texts as numbers of those words.
 
     A known chunk counts as one word that needs no more merges.
     """
-    split, describe = regex.compile(vocabulary.pattern).findall, _word_describer(vocabulary)
+    describe = _word_describer(vocabulary)
     for block in slices(batches, _BLOCK_BYTES):
         chunks, firsts = _chunks(block["text"], vocabulary.pattern)
         distinct = chunks.dictionary_encode()

@@ -1,4 +1,5 @@
 import random
+import sys
 from collections import Counter
 from hashlib import sha256
 
@@ -7,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from spendloom.llm import bpe, queries
+from spendloom.llm import bpe, queries, splitting
 from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample
 from tests.support import by_key, final_plan
 
@@ -43,6 +44,20 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(cramped_spark, vocabulary
     )
 
 
+def test_letters_of_newer_unicode_versions_are_split_as_the_library_does(spark, vocabulary):
+    unusual = "\u088f\ufdd0\U00011de0\U000323b0" + splitting.newer_characters()[::97]
+    rows = list(enumerate(f"a{each}'s 1{each}2 {each}{each}'ll é{each}." for each in unusual))
+    encoded, expected = bpe.encode(documents(spark, rows), vocabulary), library_encoder(vocabulary)
+    assert by_key(encoded, "doc_id", "ids") == {doc_id: expected(text) for doc_id, text in rows}
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_class_that_the_library_gives_it(kind):
+    every = "".join(chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF)
+    matched = library_encoder(bpe.Vocabulary(tuple(bytes([n]) for n in range(256)), kind))(every)
+    assert not set(splitting.WordSplitter(kind).split(every)) ^ set(bytes(matched).decode())
+
+
 def test_of_equal_merges_the_leftmost_goes_first(spark):
     tiny = bpe.Vocabulary((*(bytes([byte]) for byte in range(256)), b"aa"))
     encoded = bpe.encode(documents(spark, [(1, "aaa")]), tiny)
