@@ -11,11 +11,10 @@ would move several times the corpus.
 
 import base64
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, count, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -35,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLOCK_BYTES, _WORDS_AT_ONCE = 6 << 20, 8_192
 # These bound the broadcast at under 100 MB. They affect only speed.
 _COMMON_CHUNKS, _COMMON_CHUNK_BYTES = 500_000, 32
+# Bytes are searched as Latin-1 characters, so this one keeps the words apart.
+_WORD_END = 256
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, merges: Column, known: pa.
             "texts",
             lambda text: F.struct(
                 text["key"].alias("key"),
-                F.flatten(F.transform(text["words"], lambda n: words[n])).alias("ids"),
+                F.transform(text["words"], lambda n: words[n]).alias("words"),
             ),
         )
 
@@ -128,7 +129,8 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, merges: Column, known: pa.
     words = _let(merges, lambda table: F.transform("words", lambda word: encoded(word, table)))
     split = WordSplitter(vocabulary.pattern).split
     blocks = texts.mapInArrow(partial(_split_blocks, vocabulary, split, shared), block)
-    return blocks.select(F.inline(_let(words, assemble)))
+    # Outside the lambdas ``flatten`` is compiled; inside, it would box every id of a whole block.
+    return blocks.select(F.inline(_let(words, assemble))).selectExpr("key", "flatten(words) AS ids")
 
 
 def _fold(byte_ids: Column, ranks: Column, merges: Column) -> Column:
@@ -176,13 +178,11 @@ def _split_blocks(
         done = known.value["ids"].take(places.drop_null()).combine_chunks()
         is_new = places.is_null().to_numpy(zero_copy_only=False)
 
-        numbers = defaultdict(count(len(done)).__next__)
-        new = distinct.dictionary.filter(is_new).to_numpy(zero_copy_only=False)
-        numbered = ([numbers[word] for word in split(c.decode(errors="replace"))] for c in new)
+        words_of_new, new_words = _distinct_words(distinct.dictionary.filter(is_new), split)
         known_first = pa.concat_arrays(
             [
                 _lists(np.ones(len(done), int), np.arange(len(done), dtype=np.int32)),
-                pa.array(numbered, done.type),
+                _lists(words_of_new.value_lengths(), words_of_new.values.to_numpy() + len(done)),
             ]
         )
         in_order = known_first.take(is_new.argsort(stable=True).argsort()).take(distinct.indices)
@@ -191,12 +191,26 @@ def _split_blocks(
         finished = pa.StructArray.from_arrays(
             [done, pa.nulls(len(done), done.type)], ["ids", "ranks"]
         )
-        words = pa.concat_arrays([finished, *map(describe, batched(numbers, _WORDS_AT_ONCE))])
+        starts = range(0, len(new_words), _WORDS_AT_ONCE)
+        described = (describe(new_words.slice(start, _WORDS_AT_ONCE)) for start in starts)
+        words = pa.concat_arrays([finished, *described])
         yield pa.record_batch(
             {"words": _lists([len(words)], words), "texts": _lists([len(texts)], texts)}
         )
 
 
+def _distinct_words(
+    chunks: pa.Array, split: Callable[[str], list[str]]
+) -> tuple[pa.ListArray, pa.Array]:
+    """Each chunk as numbers of words, and the bytes of the words that those stand for."""
+    words, ends = [], [0]
+    for chunk in chunks.to_numpy(zero_copy_only=False):
+        words += split(chunk.decode("utf-8", "replace"))
+        ends.append(len(words))
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    return pa.ListArray.from_arrays(ends, coded.indices), coded.dictionary
+
+
 def _repeated_chunks(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The short chunks that repeat within a block, with their counts."""
     for block in slices(batches, _BLOCK_BYTES):
@@ -225,26 +239,31 @@ def _chunks(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts), cuts.searchsorted(starts)
 
 
-def _word_describer(vocabulary: Vocabulary) -> Callable[[Sequence[str]], pa.StructArray]:
-    """A function that gives the ids of each word's bytes, and the ranks of the tokens within it."""
+def _word_describer(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.StructArray]:
+    """A function that gives the ids of each word's bytes, and the ranks of the tokens within it.
+
+    Most hits are tokens of two bytes, which are looked up in a table. An automaton finds the rest.
+    """
     byte_ids = np.array([vocabulary.tokens.index(bytes([byte])) for byte in range(256)], np.int32)
-    automaton = ahocorasick.Automaton()
+    automaton, pair_ranks = ahocorasick.Automaton(), np.full((_WORD_END + 1,) * 2, -1)
     for rank, token in enumerate(vocabulary.tokens):
-        if len(token) > 1:
+        if len(token) == 2:
+            pair_ranks[*token] = rank
+        elif len(token) > 2:
             automaton.add_word(token.decode("latin-1"), rank)
     automaton.make_automaton()
 
-    def describe(words: Sequence[str]) -> pa.StructArray:
-        encoded = [word.encode() for word in words]
-        lengths = np.array([len(word) for word in encoded], np.int64)
-        # Bytes are searched as Latin-1 characters, so any other character keeps the words apart.
-        searched = "Ā".join(word.decode("latin-1") for word in encoded)
-        hits = chain.from_iterable(automaton.iter(searched) if len(automaton) else ())
-        places, ranks = np.fromiter(hits, np.int64).reshape(-1, 2).T
-        found = np.sort(np.repeat(np.arange(len(words)), lengths + 1)[places] << 32 | ranks)
+    def describe(words: pa.Array) -> pa.StructArray:
+        data, offsets = joined_bytes(words)
+        lengths, searched = np.diff(offsets), np.insert(data.astype("<u2"), offsets[1:], _WORD_END)
+        owners = np.repeat(np.arange(len(words)), lengths + 1) << 32
+        hits = automaton.iter(searched.tobytes().decode("utf-16-le")) if len(automaton) else ()
+        places, ranks = np.fromiter(chain.from_iterable(hits), np.int64).reshape(-1, 2).T
+        pairs = pair_ranks[searched[:-1], searched[1:]]
+        found = np.sort(np.concatenate((owners[places] | ranks, (owners[1:] | pairs)[pairs >= 0])))
         found = found[runs_of(found)[0]]
         columns = {
-            "ids": _lists(lengths, byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]),
+            "ids": _lists(lengths, byte_ids[data]),
             "ranks": _lists(np.bincount(found >> 32, minlength=len(words)), found.astype(np.int32)),
         }
         return pa.record_batch(columns).to_struct_array()

@@ -20,12 +20,13 @@ class WordSplitter:
 
     def __init__(self, pattern: str):
         self._pattern = regex.compile(pattern)
-        self._masks = dict.fromkeys(map(ord, newer_characters()), _NONCHARACTER)
+        self._newer = frozenset(newer_characters())
 
     def split(self, text: str) -> list[str]:
         """The matches in a text, with ``newer_characters`` taken to be unassigned."""
-        if text.isascii() or (masked := text.translate(self._masks)) == text:
+        if text.isascii() or self._newer.isdisjoint(text):
             return self._pattern.findall(text)
+        masked = "".join(_NONCHARACTER if each in self._newer else each for each in text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
 
