@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_label
 from spendloom.functions.identifiers import UNDATED
-from spendloom.functions.money import total
+from spendloom.functions.money import or_zero, total
 from spendloom.operators import ledger
 from spendloom.operators.postings import INVOICED, IS_ZERO_RECEIPT, RECEIVED, Journal
 
@@ -37,6 +37,7 @@ def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFra
 
     A line starts afresh if it has no balances yet or its price or kind has changed since. So does
     one with postings in the month of the placeholder date, which are numbered with undated ones.
+    ``turned_simple`` marks the lines whose invoices are in the ledger and no longer belong there.
     """
     touched = (
         batch.groupBy("po_line_id")
@@ -51,16 +52,50 @@ def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFra
         .agg(
             F.expr(f"max_by({_CARRIED}, {earlier}) AS opening"),
             F.expr(f"every({still_holds}) AS holds"),
+            F.expr("any(is_simple AND NOT pricing.is_simple) AS turned_simple"),
         )
-        .where("holds")
     )
     return (
         touched.join(carried, "po_line_id", "left")
         .withColumn("first_month", F.expr("if(holds, first_month, '')"))
+        .withColumn("opening", F.expr("if(holds, opening, NULL)"))
         .drop("holds")
     )
 
 
+def outdated(history: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFrame:
+    """The known lines whose books don't reflect their terms, with the ``reason`` and first month.
+
+    A ``new_line`` had postings before any export listed it. A ``reclassified`` one has turned
+    simple or complex, and a ``repriced`` one has another ordered quantity or value.
+    """
+    booked = balances.select("po_line_id", "pricing").distinct()
+    reason = f"""
+        CASE WHEN pricing IS NULL THEN 'new_line'
+             WHEN pricing.is_simple != is_simple THEN 'reclassified'
+             WHEN NOT pricing <=> {_PRICING} THEN 'repriced' END"""
+    return (
+        history.groupBy("po_line_id")
+        .agg(F.min("posting_month").alias("posting_month"))
+        .join(terms, "po_line_id")
+        .join(booked, "po_line_id", "left")
+        .selectExpr("po_line_id", "posting_month", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+    )
+
+
+def cost_changes(lines: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each month's cost of the ``outdated`` lines, by the balances before and after restating."""
+    month = ["po_line_id", "posting_month"]
+    return (
+        after.select(*month, F.col("cost_amount").alias("cost_after"))
+        .join(lines.select("po_line_id", "reason"), "po_line_id")
+        .join(before.select(*month, "cost_amount"), month, "left")
+        .select(*month, "reason", or_zero("cost_amount").alias("cost_before"), "cost_after")
+        .withColumn("cost_change", or_zero(F.col("cost_after") - F.col("cost_before")))
+    )
+
+
 def restated_postings(journal: Journal) -> DataFrame:
     """The ledger from each line's first month on, given a history with ``reopened`` terms."""
     net = f"{_opening('closing_invoiced_qty', 4)} - {_opening('closing_received_qty', 4)}"

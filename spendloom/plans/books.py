@@ -2,6 +2,7 @@
 
 The postings received so far are only ever added to. A batch reopens each of its lines at the
 earliest month that it touches there, and amends the ledger and the balances from that month on.
+A new export of order lines reopens, from their first month, the lines whose terms it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import balances, ledger
@@ -19,9 +21,9 @@ from spendloom.operators.columns import empty_table
 from spendloom.operators.postings import Journal
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import LAST_WEEK, PREVIOUS_RUN_TIME
-from spendloom.schemas import BALANCES
+from spendloom.schemas import BALANCES, REVALUATIONS
 from spendloom.session import materialize, run_together, scratch_scope
-from spendloom.sources.store import TableStore, Transaction
+from spendloom.sources.store import Snapshot, TableStore, Transaction
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,15 @@ class Books:
     def balances(self) -> str:
         return f"{self.ledger}_balances"
 
+    @property
+    def revaluations(self) -> str:
+        return f"{self.ledger}_revaluations"
+
 
 COST_BOOKS = Books(
     "cost_ledger", lambda rows: rows.select(*ledger.LEDGER_COLUMNS), ("posting_type", "source_seq")
 )
+_PROGRESS = "posted_up_to"
 
 
 def monthly_ledger_balances(
@@ -56,24 +63,39 @@ def monthly_ledger_balances(
 
     The postings first seen up to each of the ascending ``batch_days`` make a batch, and so do those
     after the last. Each batch is committed with the arrival day that it reaches, so a rerun or next
-    week's run takes only the postings first seen after that.
+    week's run takes only the postings first seen after that. Such a run first revalues the lines
+    whose terms have changed in between.
     """
-    data, store, progress = Datasets(spark, data_dir), TableStore(spark, output_dir), "posted_up_to"
-    first_seen = F.col("first_seen")
-    newest = data.postings.agg(F.max(first_seen)).first()[0] or UNDATED
-    done = store.current().reports.get(progress)
-    start = date.fromisoformat(done) if done else None
-    ends = [min(day, newest) for day in (*batch_days, newest)]
+    data, store = Datasets(spark, data_dir), TableStore(spark, output_dir)
     with scratch_scope():
         terms = materialize(data.line_terms)
-        for after, end in pairwise([start, *(end for end in ends if start is None or end > start)]):
-            is_due = (first_seen <= end) & (first_seen > after if after else True)
-            with scratch_scope(), store.transaction() as tx:
-                post_batch(tx, data.postings.where(is_due), terms)
-                tx.report(progress, str(end))
+        revalue(store, terms)
+        _post_up_to(store, data.postings, terms, [*batch_days, date.max])
     return store.read(COST_BOOKS.balances).drop("pricing")
 
 
+def price_change_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_load: date = PREVIOUS_RUN_TIME.date(),
+) -> DataFrame:
+    """How changes to order lines have restated cost that was already booked, by line and month.
+
+    The stored ledger is revalued to the exported lines, and all its revaluations are returned. A
+    store without one first gets the ledger of the last load: the postings first seen by then, at
+    the quantities and values of the active stored lines.
+    """
+    data, store = Datasets(spark, data_dir), TableStore(spark, output_dir)
+    with scratch_scope():
+        terms = materialize(data.line_terms)
+        if not store.current().has(COST_BOOKS.postings):
+            loaded = _as_loaded(terms, data.table("stored_lines"))
+            _post_up_to(store, data.postings, loaded, [last_load])
+        revalue(store, terms)
+    return _table(store.current(), COST_BOOKS.revaluations, REVALUATIONS)
+
+
 def post_batch(
     tx: Transaction, batch: DataFrame, terms: DataFrame, books: Books = COST_BOOKS
 ) -> None:
@@ -82,10 +104,57 @@ def post_batch(
     # In order of month, so that later batches skip the row groups of months they don't reopen.
     history = balances.as_history(batch, number).sortWithinPartitions("posting_month")
     arrived = tx.append(books.postings, history)
-    earlier = tx.read(books.balances) if number > 1 else empty_table(tx.spark, BALANCES)
-    lines = materialize(balances.reopened(arrived, terms, earlier))
+    written = _restate(tx, arrived, terms, books)
+    tx.report(books.ledger, {"batch": number, "postings": arrived.count(), **written})
+
+
+def revalue(store: TableStore, terms: DataFrame, books: Books = COST_BOOKS) -> None:
+    """Restate the lines that are ``outdated`` under these terms, and log what that does to cost.
+
+    Nothing is committed if there is no such line. A line that the terms no longer list keeps its
+    books, just as a load keeps the transactions of a deactivated line.
+    """
+    state = store.current()
+    if not state.has(books.postings):
+        return
+    with scratch_scope():
+        before = state.read(books.balances)
+        lines = materialize(balances.outdated(state.read(books.postings), terms, before))
+        if not (reasons := dict(lines.groupBy("reason").count().collect())):
+            return
+        with store.transaction() as tx:
+            number = tx.reports.get(books.revaluations, {"number": 0})["number"] + 1
+            written = _restate(tx, lines, terms, books)
+            changes = balances.cost_changes(lines, before, tx.read(books.balances))
+            tx.append(books.revaluations, changes.selectExpr(f"{number} AS revaluation", "*"))
+            tx.report(books.revaluations, {"number": number, "lines": reasons, **written})
+
+
+def _post_up_to(
+    store: TableStore, postings: DataFrame, terms: DataFrame, days: Sequence[date]
+) -> None:
+    """Commit one batch for each of the ascending arrival days that the books have not reached."""
+    first_seen = F.col("first_seen")
+    newest = postings.agg(F.max(first_seen)).first()[0] or UNDATED
+    done = store.current().reports.get(_PROGRESS)
+    start = date.fromisoformat(done) if done else None
+    ends = [min(day, newest) for day in days]
+    for after, end in pairwise([start, *(end for end in ends if start is None or end > start)]):
+        is_due = (first_seen <= end) & (first_seen > after if after else True)
+        with scratch_scope(), store.transaction() as tx:
+            post_batch(tx, postings.where(is_due), terms)
+            tx.report(_PROGRESS, str(end))
+
+
+def _restate(tx: Transaction, touched: DataFrame, terms: DataFrame, books: Books) -> dict[str, int]:
+    """Amend the books of the ``touched`` lines and months. Returns the numbers of rows written."""
+    lines = materialize(balances.reopened(touched, terms, _table(tx, books.balances, BALANCES)))
+    first_month, some_turned = lines.agg(F.min("first_month"), F.bool_or("turned_simple")).first()
+    if some_turned:
+        # An amendment cannot take rows away, so this rare change costs a rewrite of the ledger.
+        standing = tx.read(books.ledger).join(lines.where("turned_simple"), "po_line_id", "anti")
+        tx.write(books.ledger, standing.select(tx.read(books.ledger).columns))
 
-    first_month = lines.agg(F.min("first_month")).first()[0]
     in_reach = tx.read(books.postings).where(F.col("posting_month") >= first_month)
     restated = materialize(balances.restated_postings(Journal.of(in_reach, lines)))
     entered = restated.where("is_entered")
@@ -96,6 +165,20 @@ def post_batch(
         return months.count()
 
     amend_ledger = partial(tx.amend, books.ledger, books.shape(entered), books.key)
-    _, *counts = run_together(tx.spark, amend_ledger, arrived.count, entered.count, amend_balances)
-    written = dict(zip(("postings", "ledger_rows", "balance_rows"), counts, strict=True))
-    tx.report(books.ledger, {"batch": number, **written})
+    _, *counts = run_together(tx.spark, amend_ledger, entered.count, amend_balances)
+    return dict(zip(("ledger_rows", "balance_rows"), counts, strict=True))
+
+
+def _as_loaded(terms: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """The terms of the active stored lines at their stored price; of two, the smaller id counts."""
+    prices = (
+        stored_lines.where("is_active")
+        .groupBy("po_line_id")
+        .agg(F.expr("min_by(struct(ordered_qty, po_value_usd), po_line_item_id) AS price"))
+        .select("po_line_id", "price.*")
+    )
+    return terms.drop("ordered_qty", "po_value_usd").join(prices, "po_line_id")
+
+
+def _table(store: Snapshot, name: str, schema: StructType) -> DataFrame:
+    return store.read(name) if store.has(name) else empty_table(store.spark, schema)

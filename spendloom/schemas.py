@@ -387,6 +387,17 @@ BALANCES = record(
     pricing=record(ordered_qty=QUANTITY, po_value_usd=MONEY, is_simple=FLAG),
 )
 
+# What each change of the lines' terms did to the cost that was already booked.
+REVALUATIONS = record(
+    revaluation=INT,
+    po_line_id=TEXT,
+    posting_month=TEXT,
+    reason=TEXT,
+    cost_before=DecimalType(38, 2),
+    cost_after=DecimalType(38, 2),
+    cost_change=DecimalType(38, 2),
+)
+
 # What is saved of the exports from run to run, and how each run differs from the one before.
 PROFILES = record(dataset=TEXT, is_early=FLAG, metric=TEXT, count=LONG, sketch=BinaryType())
 DRIFT_REPORTS = record(

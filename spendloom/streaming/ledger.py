@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import ledger, postings
-from spendloom.plans.books import Books, post_batch
+from spendloom.plans.books import Books, post_batch, revalue
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
 from spendloom.session import materialize
@@ -35,8 +35,12 @@ def track_transactions(
     rules: BusinessRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``TRANSACTIONS`` equal to the batch job's result over the postings so far."""
+    """Keep the table ``TRANSACTIONS`` equal to the batch job's result over the postings so far.
+
+    The ``lines`` are read once, at the start. A restart first revalues those that have changed.
+    """
     terms = materialize(postings.line_terms(lines, rules))
+    revalue(store, terms, _BOOKS)
 
     def restate(tx: Transaction, arrived: DataFrame, _number: int) -> None:
         post_batch(tx, arrived, terms, _BOOKS)

@@ -40,10 +40,10 @@ def store(spark, tmp_path):
 def post_week(spark, tmp_path, store):
     """Run the job on the exports as they were on a day; both lines have ten units."""
 
-    def run(day, value=100):
+    def run(day, value=100, lines=None):
         data = write_inputs(
             tmp_path / str(day),
-            po_lines=[line("1-1", value=value), line("1-2", **SIMPLE)],
+            po_lines=lines or [line("1-1", value=value), line("1-2", **SIMPLE)],
             gr_postings=[row for row in RECEIPTS if row["first_seen"] <= day],
             ir_postings=[row for row in INVOICES if row["first_seen"] <= day],
         )
@@ -89,6 +89,35 @@ def test_a_repriced_line_is_restated_from_its_first_month(store, post_week):
     assert row_set(ledger, "quantity", "cost_impact_amount") == {(4, 80), (3, 60), (6, 0), (1, 20)}
 
 
+def test_changed_lines_are_revalued_without_any_new_posting(spark, store, post_week, tmp_path):
+    post_week(FIRST, lines=[line("1-1")])
+    post_week(FIRST, value=200)
+    assert store.current().reports[COST_BOOKS.revaluations] == {
+        "number": 1,
+        "lines": {"new_line": 1, "repriced": 1},
+        "ledger_rows": 4,
+        "balance_rows": 4,
+    }
+    # Once simple, the first line no longer books the two units by which its invoice led.
+    post_week(FIRST, lines=[line("1-1", value=200, **SIMPLE), line("1-2", **SIMPLE)])
+    data = str(tmp_path / str(FIRST))
+    rebuilt = run_sql(data, sql.statement("cost_impact_ledger"))
+    assert bag(store.read(COST_BOOKS.ledger)) == bag(rebuilt)
+
+    commits = store.current().commit.number
+    assert row_set(books.price_change_restatement(spark, data, store.root)) == {
+        (1, "1-1", "2025-01", "repriced", 40, 80, 40),
+        (1, "1-1", "2025-03", "repriced", 20, 40, 20),
+        (1, "1-1", "2025-04", "repriced", 0, 0, 0),
+        (1, "1-2", "2025-01", "new_line", 0, 20, 20),
+        (2, "1-1", "2025-01", "reclassified", 80, 80, 0),
+        (2, "1-1", "2025-03", "reclassified", 40, 0, -40),
+        (2, "1-1", "2025-04", "reclassified", 0, 20, 20),
+    }
+    post_week(FIRST, lines=[line("1-2", **SIMPLE)])
+    assert store.current().commit.number == commits
+
+
 def test_a_weeks_batch_writes_little_and_leaves_no_scratch(spark, medium_dir, store, tmp_path):
     scratch = tmp_path / "scratch"
     books.monthly_ledger_balances(session_with_scratch(spark, scratch), medium_dir, store.root)
