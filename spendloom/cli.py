@@ -115,6 +115,11 @@ def _changes(args: argparse.Namespace) -> None:
     _deliver(tracking.posting_changes(build_session(), args.data), args)
 
 
+def _corrections(args: argparse.Namespace) -> None:
+    """Tell which of the dropped postings were deleted, and which got another date or quantity."""
+    _deliver(tracking.posting_corrections(build_session(), args.data), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Fold the amendments and appended parts of the store's tables, to make reads cheaper."""
     refresh.compact_store(build_session(), args.output)
@@ -271,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--since", type=date.fromisoformat, required=True, help="the day of the last report")
 
     command(_changes, "data", "save", "rows")
+    command(_corrections, "data", "save", "rows")
     command(_sync, "data", "output", "force")
     command(_compact, "output")
     command(_verify, "data", "output", "now")

@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.operators.columns import union_all
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HotKeys, RunningSum
 from spendloom.schemas import DATE, FLAG, INPUTS, LONG, TEXT, record, without
+from spendloom.session import materialize
 
 _VALUES = without(INPUTS["gr_postings"], "source_seq", "first_seen")
 
@@ -28,6 +30,9 @@ TRACKED = record(
 )
 CHANGES = ("added", "vanished", "returned")
 
+# Each kind of correction with the value that it leaves as it was, in the order they are tried.
+_CORRECTIONS = {"date_corrected": "quantity", "quantity_corrected": "posting_date"}
+
 
 def with_occurrence(extract: DataFrame) -> DataFrame:
     """Number the equal rows of an extract from 1 by ``source_seq``, however many there are."""
@@ -75,6 +80,55 @@ def present(tracked: DataFrame) -> DataFrame:
     )
 
 
+def corrections(changes: DataFrame) -> DataFrame:
+    """Every vanishing of a posting with its ``outcome``, and the posting that took its place.
+
+    Without row keys, an edit shows as one posting that vanishes and one of the same type and line
+    that the same delivery adds or brings back. Those of equal quantity are paired first, then those
+    of equal date, each in order of ``posting_seq`` and with null equal to null. A posting that is
+    left over, or has no line, was ``deleted``.
+    """
+    # There is one day for each delivery, and the first, in which everything is added, isn't listed.
+    days = changes.where("change = 'vanished'").select("delivered_on").distinct().collect()
+    unpaired = changes.where(F.col("delivered_on").isin([day for (day,) in days]))
+    settled = []
+    for outcome, unchanged in _CORRECTIONS.items():
+        pairs = materialize(_paired(unpaired, unchanged))
+        is_whole = F.expr("old IS NOT NULL AND new IS NOT NULL")
+        settled.append(pairs.where(is_whole).withColumn("outcome", F.lit(outcome)))
+        singles = pairs.where(~is_whole)
+        unpaired = singles.selectExpr("coalesce(old, new) AS posting").select("posting.*")
+    settled.append(singles.where("old IS NOT NULL").withColumn("outcome", F.lit("deleted")))
+    return union_all(settled).selectExpr(
+        *(f"old.{name}" for name in ("posting_type", "delivered_on", "posting_seq")),
+        *(f"old.{name}" for name in _VALUES.names),
+        "outcome",
+        *(f"new.{name} AS new_{name}" for name in ("posting_seq", "posting_date", "quantity")),
+    )
+
+
+def _paired(changes: DataFrame, unchanged: str) -> DataFrame:
+    """The n-th ``old`` posting that vanished beside the n-th ``new`` one that could replace it."""
+    shared = f"posting_type, string(delivered_on), coalesce(string({unchanged}), '')"
+    line = "nvl2(po_line_id, '=' || po_line_id, string(posting_seq))"
+    sides = changes.selectExpr(
+        f"concat_ws('|', {shared}, {line}) AS likeness",
+        "posting_seq AS source_seq",
+        "change = 'vanished' AS is_old",
+        "struct(*) AS posting",
+    )
+    turn = RunningSum("turn", F.lit(1), step=F.col("is_old").cast("int"), restart=True)
+    return (
+        HotKeys.find(sides, "likeness")
+        .in_lanes(sides, lambda rows, lane: lane.running(rows, turn))
+        .groupBy("likeness", "turn")
+        .agg(
+            F.expr("first(posting) FILTER (WHERE is_old) AS old"),
+            F.expr("first(posting) FILTER (WHERE NOT is_old) AS new"),
+        )
+    )
+
+
 def _spelling() -> Column:
     """A posting's values as one text that is never null. Only the last of them can hold a bar."""
     fixed = "coalesce(string(unix_date(posting_date)), ''), coalesce(string(quantity), '')"

@@ -74,6 +74,11 @@ def posting_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def posting_corrections(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Whether each posting that a delivery dropped was deleted, or corrected and to what."""
+    return extracts.corrections(posting_changes(spark, output_dir))
+
+
 def _tracked(store: Snapshot, table: str) -> DataFrame:
     name = f"tracked/{table}"
     return store.read(name) if store.has(name) else empty_table(store.spark, extracts.TRACKED)

@@ -144,6 +144,7 @@ def test_the_commands_between_two_weekly_runs(folders, tmp_path, capsys):
     data, store = folders[:2], ["--output", str(shutil.copytree(folders[-1], tmp_path / "store"))]
     expectations = [
         (["changes", *data], "added"),
+        (["corrections", *data], "new_posting_date"),
         (["update", "reservations", *data, *store, "--force"], "changed_columns"),
         (["compact", *store], ""),
         (["statement", *store, "--month", "2026-01"], "20.00"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendloom.errors import LoadStopped
 from spendloom.operators import extracts
 from spendloom.plans import cost_reports, ingestion, tracking
+from spendloom.schemas import DATE, TEXT, record
 from spendloom.sources import exports
 from spendloom.sources.store import TableStore, Transaction
 from tests.support import bag, by_key, frame, line, posting, row_set, stop
@@ -91,6 +92,39 @@ def test_a_flood_of_equal_rows_is_numbered_in_file_order(skewed_spark):
     assert [blanks[place] for place in sorted(blanks)] == list(range(1, 201))
 
 
+def changes_of(spark, *deliveries):
+    """The change log of receipts, given each delivery's day, vanished and added postings."""
+    rows = [
+        {**row, "posting_type": "GR", "delivered_on": day, "change": change}
+        for day, vanished, added in deliveries
+        for change, postings in {"vanished": vanished, "added": added}.items()
+        for row in postings
+    ]
+    schema = record(extracts.TRACKED, posting_type=TEXT, delivered_on=DATE)
+    return frame(spark, schema, [{**row, "posting_seq": n} for n, row in enumerate(rows, 1)])
+
+
+def test_corrections_are_told_from_deletions(spark):
+    vanished = [BOOKED, BOOKED, BOOKED, OTHER, BLANK, posting("1-3", None, 2)]
+    added = [posting("1-1", 5, 9), LATER, posting(None, 5, None), posting("1-3", None, None)]
+    changes = changes_of(spark, (SECOND, vanished, added), (THIRD, [], [posting("1-2", 6, 4)]))
+    assert by_key(extracts.corrections(changes), "posting_seq", "outcome", "new_posting_seq") == {
+        1: ("date_corrected", 8),
+        2: ("quantity_corrected", 7),
+        3: ("deleted", None),
+        4: ("deleted", None),
+        5: ("deleted", None),
+        6: ("quantity_corrected", 10),
+    }
+    assert extracts.corrections(changes_of(spark, (FIRST, [], added))).isEmpty()
+
+
+def test_a_flood_of_corrections_is_paired_one_to_one_in_order(skewed_spark):
+    found = extracts.corrections(changes_of(skewed_spark, (SECOND, [BOOKED] * 150, [LATER] * 100)))
+    successors = {n: n + 150 if n <= 100 else None for n in range(1, 151)}
+    assert by_key(found, "posting_seq", "new_posting_seq") == successors
+
+
 def test_a_cut_off_older_or_interrupted_delivery_changes_nothing(spark, store, monkeypatch):
     deliver(store, SECOND, WEEKS[SECOND])
     with pytest.raises(LoadStopped, match="1 against 4"):
