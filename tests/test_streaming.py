@@ -18,6 +18,7 @@ from spendloom.streaming.runner import COMPACT_EVERY_SETTING, read_arrivals
 from tests.support import (
     EARLIER,
     NOW,
+    SIMPLE,
     arrow_table,
     bag,
     by_key,
@@ -118,6 +119,22 @@ def test_a_back_dated_invoice_rewrites_only_its_line_and_folders_are_folded(spar
     assert (amounts["1-7-IR-20250101-001"], amounts["1-7-GR-20250105-001"]) == (40, 0)
 
 
+def test_a_restart_revalues_changed_lines_though_nothing_has_arrived(spark, tmp_path):
+    arrived = {"gr_postings": [posting("1-1", 5, 4)], "ir_postings": [posting("1-1", 1, 6)]}
+    for table, rows in arrived.items():
+        drop_off(tmp_path / table, "only", INPUTS[table], rows)
+    store = TableStore(spark, tmp_path / "store")
+
+    def amounts(export, row):
+        lines = Datasets(spark, write_inputs(tmp_path / export, po_lines=[row])).kept_lines
+        streams = (read_arrivals(spark, tmp_path / table, table) for table in arrived)
+        ledger.track_transactions(*streams, lines, store).awaitTermination()
+        return by_key(store.read(ledger.TRANSACTIONS), "transaction_type", "amount")
+
+    assert amounts("first", line("1-1")) == {"IR": 60, "GR": 0}
+    assert amounts("second", line("1-1", value=200, **SIMPLE)) == {"GR": 80}
+
+
 def test_open_exposures_gain_and_lose_lines_and_keep_state_for_no_others(deliveries):
     data, store, queries = deliveries.data, deliveries.store, []
 
