@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.errors import LoadStopped, SpendloomError
 from spendloom.plans import (
+    books,
     catalog,
     ingestion,
     loading,
@@ -120,6 +121,17 @@ def _corrections(args: argparse.Namespace) -> None:
     _deliver(tracking.posting_corrections(build_session(), args.data), args)
 
 
+def _postings(args: argparse.Namespace) -> None:
+    """List the postings as they stood on an earlier day, to retrace a report of that time."""
+    _deliver(tracking.postings_as_delivered(build_session(), args.data, args.on), args)
+
+
+def _reconcile(args: argparse.Namespace) -> None:
+    """Make the incremental ledger follow deleted and corrected postings, and list the effects."""
+    data, store = Datasets(build_session(), args.data), TableStore(build_session(), args.output)
+    _deliver(books.reconcile(data, store, args.force), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Fold the amendments and appended parts of the store's tables, to make reads cheaper."""
     refresh.compact_store(build_session(), args.output)
@@ -275,6 +287,10 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_reopened, "data", "output", "save", "rows")
     argument("--since", type=date.fromisoformat, required=True, help="the day of the last report")
 
+    argument = command(_postings, "data", "save", "rows")
+    argument("--on", type=date.fromisoformat, required=True, help="the day, as yyyy-MM-dd")
+
+    command(_reconcile, "data", "output", "force", "save", "rows")
     command(_changes, "data", "save", "rows")
     command(_corrections, "data", "save", "rows")
     command(_sync, "data", "output", "force")

@@ -13,6 +13,9 @@ from spendloom.functions.identifiers import UNDATED
 from spendloom.functions.money import or_zero, total
 from spendloom.operators import ledger
 from spendloom.operators.postings import INVOICED, IS_ZERO_RECEIPT, RECEIVED, Journal
+from spendloom.operators.skew import HotKeys
+
+POSTING_KEY = ("posting_type", "source_seq")
 
 # The terms under which a balance was worked out.
 _PRICING = "struct(ordered_qty, po_value_usd, is_simple)"
@@ -32,6 +35,78 @@ def as_history(batch: DataFrame, number: int) -> DataFrame:
     )
 
 
+def standing(history: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """The history without what was withdrawn. A posting that came back is in a later batch."""
+    return history.join(withdrawals, [*POSTING_KEY, "batch"], "left_anti")
+
+
+def with_departed_lines(terms: DataFrame, balances: DataFrame) -> DataFrame:
+    """The terms, and those last booked of each line that ``has_departed`` from the export."""
+    departed = (
+        balances.select("po_line_id", "pricing.*")
+        .join(terms, "po_line_id", "left_anti")
+        .distinct()
+        .withColumn("has_departed", F.lit(True))
+    )
+    listed = terms.withColumn("has_departed", F.lit(False))
+    return listed.unionByName(departed, allowMissingColumns=True)
+
+
+def discrepancies(booked: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` form of each posting in which two histories differ; null if absent."""
+    values = ("po_line_id", "posting_date", "quantity")
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in values)
+    old = booked.select(*POSTING_KEY, F.struct("*").alias("old"))
+    new = delivered.select(*POSTING_KEY, F.struct("*").alias("new"))
+    return old.join(new, list(POSTING_KEY), "full").where(f"NOT ({is_same})").select("old", "new")
+
+
+def to_withdraw(differing: DataFrame, terms: DataFrame) -> DataFrame:
+    """The booked side of ``discrepancies``, given the terms ``with_departed_lines``.
+
+    Postings that have left the extract along with their line were archived, not deleted, and stay.
+    """
+    booked = differing.where("old IS NOT NULL").selectExpr("old.*", "new IS NULL AS is_gone")
+    departed = terms.where("has_departed").select("po_line_id", "has_departed")
+    return (
+        HotKeys.find(booked, "po_line_id")
+        .join(booked, departed, ["source_seq"])
+        .where("(is_gone AND has_departed) IS NOT TRUE")
+        .drop("is_gone", "has_departed")
+    )
+
+
+def adjustments(
+    withdrawn: DataFrame, added: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Each booked month that lost or gained a posting, or whose cost changed through another's."""
+    month = ["po_line_id", "posting_month"]
+    moved = (
+        withdrawn.select(*month, F.lit(False).alias("is_added"))
+        .unionByName(added.select(*month, F.lit(True).alias("is_added")))
+        .groupBy(month)
+        .agg(F.expr("count_if(NOT is_added) AS withdrawn"), F.expr("count_if(is_added) AS added"))
+    )
+
+    def cost(balances: DataFrame, name: str) -> DataFrame:
+        of_touched_lines = balances.join(moved, "po_line_id", "left_semi")
+        return of_touched_lines.select(*month, F.col("cost_amount").alias(name))
+
+    return (
+        cost(before, "cost_before")
+        .join(cost(after, "cost_after"), month, "full")
+        .join(moved, month, "left")
+        .where("added IS NOT NULL OR cost_before != cost_after")
+        .select(
+            *month,
+            F.expr("coalesce(withdrawn, 0) AS postings_withdrawn"),
+            F.expr("coalesce(added, 0) AS postings_added"),
+            *(or_zero(name).alias(name) for name in ("cost_before", "cost_after")),
+        )
+        .withColumn("cost_change", or_zero(F.col("cost_after") - F.col("cost_before")))
+    )
+
+
 def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFrame:
     """The terms of each known line in a batch, the ``first_month`` to restate and its ``opening``.
 

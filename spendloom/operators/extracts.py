@@ -80,6 +80,21 @@ def present(tracked: DataFrame) -> DataFrame:
     )
 
 
+def held_on(changes: DataFrame, day: date) -> DataFrame:
+    """The postings of the last extracts up to a day, worked out from the changes of each delivery.
+
+    A posting is held if it has come more often than gone, which needs no order within a day.
+    """
+    return (
+        changes.where(F.col("delivered_on") <= day)
+        .withColumnsRenamed({"posting_seq": "source_seq", "first_delivered": "first_seen"})
+        .groupBy("posting_type", "source_seq", *_VALUES.names, "first_seen")
+        .agg(F.expr("sum(if(change = 'vanished', -1, 1)) > 0 AS is_held"))
+        .where("is_held")
+        .drop("is_held")
+    )
+
+
 def corrections(changes: DataFrame) -> DataFrame:
     """Every vanishing of a posting with its ``outcome``, and the posting that took its place.
 

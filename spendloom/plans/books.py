@@ -3,25 +3,28 @@
 The postings received so far are only ever added to. A batch reopens each of its lines at the
 earliest month that it touches there, and amends the ledger and the balances from that month on.
 A new export of order lines reopens, from their first month, the lines whose terms it changes.
+
+The source system can also delete or correct a posting. Reconciling the books with a full extract
+logs such a posting as withdrawn, and reopens its line just as an arrival would.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.errors import LoadStopped
 from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import balances, ledger
-from spendloom.operators.columns import empty_table
+from spendloom.operators.columns import empty_table, union_all
 from spendloom.operators.postings import Journal
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import LAST_WEEK, PREVIOUS_RUN_TIME
-from spendloom.schemas import BALANCES, REVALUATIONS
+from spendloom.schemas import ADJUSTMENTS, BALANCES, REVALUATIONS
 from spendloom.session import materialize, run_together, scratch_scope
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 
@@ -46,9 +49,24 @@ class Books:
     def revaluations(self) -> str:
         return f"{self.ledger}_revaluations"
 
+    @property
+    def withdrawals(self) -> str:
+        return f"{self.ledger}_withdrawals"
+
+    @property
+    def adjustments(self) -> str:
+        return f"{self.ledger}_adjustments"
+
+    def history(self, store: Snapshot) -> DataFrame:
+        """The postings that were received and not withdrawn since."""
+        received = store.read(self.postings)
+        if not store.has(self.withdrawals):
+            return received
+        return balances.standing(received, store.read(self.withdrawals))
+
 
 COST_BOOKS = Books(
-    "cost_ledger", lambda rows: rows.select(*ledger.LEDGER_COLUMNS), ("posting_type", "source_seq")
+    "cost_ledger", lambda rows: rows.select(*ledger.LEDGER_COLUMNS), balances.POSTING_KEY
 )
 _PROGRESS = "posted_up_to"
 
@@ -68,7 +86,7 @@ def monthly_ledger_balances(
     """
     data, store = Datasets(spark, data_dir), TableStore(spark, output_dir)
     with scratch_scope():
-        terms = materialize(data.line_terms)
+        terms = terms_in_force(store, data.line_terms)
         revalue(store, terms)
         _post_up_to(store, data.postings, terms, [*batch_days, date.max])
     return store.read(COST_BOOKS.balances).drop("pricing")
@@ -96,11 +114,50 @@ def price_change_restatement(
     return _table(store.current(), COST_BOOKS.revaluations, REVALUATIONS)
 
 
+def reconcile(data: Datasets, store: TableStore, force: bool = False) -> DataFrame:
+    """Make the stored ledger agree with the full extracts; returns all adjustments made so far.
+
+    Postings that the extracts no longer hold as they were booked are withdrawn, and new, corrected
+    and returned ones are posted, all as one batch. Only their lines are restated, each from its
+    earliest month concerned, and books that already agree get no commit. Unless forced, extracts
+    that would withdraw over half of the postings are refused as cut off, and nothing changes.
+    """
+    with scratch_scope():
+        terms, state = terms_in_force(store, data.line_terms), store.current()
+        number = _next_batch(state, COST_BOOKS)
+        delivered = balances.as_history(data.postings, number)
+        booked = COST_BOOKS.history(state) if number > 1 else delivered.limit(0)
+        differing = materialize(balances.discrepancies(booked, delivered))
+        withdrawn = materialize(balances.to_withdraw(differing, terms))
+        added = differing.where("new IS NOT NULL").select("new.*")
+        held, lost, gained = run_together(data.spark, booked.count, withdrawn.count, added.count)
+        if 2 * lost > held and not force:
+            raise LoadStopped(f"the extracts would withdraw {lost} of {held} booked postings")
+        revalue(store, terms)
+        if lost or gained:
+            with store.transaction() as tx:
+                written = _adjust(tx, number, withdrawn, added, terms)
+                counts = {"batch": number, "postings": gained, "withdrawn": lost}
+                tx.report(COST_BOOKS.ledger, counts | written)
+                reached = str(_newest_arrival(data.postings))
+                tx.report(_PROGRESS, max(reached, tx.reports.get(_PROGRESS, reached)))
+    return _table(store.current(), COST_BOOKS.adjustments, ADJUSTMENTS)
+
+
+def terms_in_force(store: TableStore, terms: DataFrame, books: Books = COST_BOOKS) -> DataFrame:
+    """The exported ``line_terms``, and for booked lines that have left the export their last ones.
+
+    So a line's books stay whole while it is away, and are right as they are if it comes back.
+    """
+    booked = _table(store.current(), books.balances, BALANCES)
+    return materialize(balances.with_departed_lines(terms, booked))
+
+
 def post_batch(
     tx: Transaction, batch: DataFrame, terms: DataFrame, books: Books = COST_BOOKS
 ) -> None:
     """Add typed postings to the books, given the ``line_terms``, and report the rows written."""
-    number = tx.reports.get(books.ledger, {"batch": 0})["batch"] + 1
+    number = _next_batch(tx, books)
     # In order of month, so that later batches skip the row groups of months they don't reopen.
     history = balances.as_history(batch, number).sortWithinPartitions("posting_month")
     arrived = tx.append(books.postings, history)
@@ -134,8 +191,7 @@ def _post_up_to(
     store: TableStore, postings: DataFrame, terms: DataFrame, days: Sequence[date]
 ) -> None:
     """Commit one batch for each of the ascending arrival days that the books have not reached."""
-    first_seen = F.col("first_seen")
-    newest = postings.agg(F.max(first_seen)).first()[0] or UNDATED
+    first_seen, newest = F.col("first_seen"), _newest_arrival(postings)
     done = store.current().reports.get(_PROGRESS)
     start = date.fromisoformat(done) if done else None
     ends = [min(day, newest) for day in days]
@@ -146,25 +202,56 @@ def _post_up_to(
             tx.report(_PROGRESS, str(end))
 
 
-def _restate(tx: Transaction, touched: DataFrame, terms: DataFrame, books: Books) -> dict[str, int]:
-    """Amend the books of the ``touched`` lines and months. Returns the numbers of rows written."""
+def _next_batch(store: Snapshot, books: Books) -> int:
+    return store.reports.get(books.ledger, {"batch": 0})["batch"] + 1
+
+
+def _newest_arrival(postings: DataFrame) -> date:
+    return postings.agg(F.max("first_seen")).first()[0] or UNDATED
+
+
+def _adjust(
+    tx: Transaction, batch: int, withdrawn: DataFrame, added: DataFrame, terms: DataFrame
+) -> dict[str, int]:
+    """Withdraw and add postings, restate their lines, and log what that does to each month."""
+    before = _table(tx, COST_BOOKS.balances, BALANCES)
+    tx.append(COST_BOOKS.withdrawals, withdrawn.withColumn("withdrawn_by_batch", F.lit(batch)))
+    added = tx.append(COST_BOOKS.postings, added.sortWithinPartitions("posting_month"))
+    written = _restate(tx, added.unionByName(withdrawn), terms, COST_BOOKS, withdrawn)
+    changes = balances.adjustments(withdrawn, added, before, tx.read(COST_BOOKS.balances))
+    tx.append(COST_BOOKS.adjustments, changes.selectExpr(f"{batch} AS batch", "*"))
+    return written
+
+
+def _restate(
+    tx: Transaction,
+    touched: DataFrame,
+    terms: DataFrame,
+    books: Books,
+    withdrawn: DataFrame | None = None,
+) -> dict[str, int]:
+    """Amend the books of the ``touched`` lines and months. Returns the numbers of rows written.
+
+    The ledger rows and months of ``withdrawn`` postings go, unless the restatement still has them.
+    """
     lines = materialize(balances.reopened(touched, terms, _table(tx, books.balances, BALANCES)))
     first_month, some_turned = lines.agg(F.min("first_month"), F.bool_or("turned_simple")).first()
-    if some_turned:
-        # An amendment cannot take rows away, so this rare change costs a rewrite of the ledger.
-        standing = tx.read(books.ledger).join(lines.where("turned_simple"), "po_line_id", "anti")
-        tx.write(books.ledger, standing.select(tx.read(books.ledger).columns))
-
-    in_reach = tx.read(books.postings).where(F.col("posting_month") >= first_month)
+    in_reach = books.history(tx).where(F.col("posting_month") >= first_month)
     restated = materialize(balances.restated_postings(Journal.of(in_reach, lines)))
     entered = restated.where("is_entered")
+    struck = [] if withdrawn is None else [withdrawn]
+    if some_turned:
+        struck.append(books.shape(restated.where("turned_simple AND NOT is_entered")))
+
+    def amend_ledger() -> None:
+        removed = union_all(rows.select(*books.key) for rows in struck) if struck else None
+        tx.amend(books.ledger, books.shape(entered), books.key, removed=removed)
 
     def amend_balances() -> int:
         months = materialize(balances.monthly_balances(restated))
-        tx.amend(books.balances, months, ("po_line_id", "posting_month"))
+        tx.amend(books.balances, months, ("po_line_id", "posting_month"), removed=withdrawn)
         return months.count()
 
-    amend_ledger = partial(tx.amend, books.ledger, books.shape(entered), books.key)
     _, *counts = run_together(tx.spark, amend_ledger, entered.count, amend_balances)
     return dict(zip(("ledger_rows", "balance_rows"), counts, strict=True))
 

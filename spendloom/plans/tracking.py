@@ -74,6 +74,11 @@ def posting_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def postings_as_delivered(spark: SparkSession, output_dir: str, day: date) -> DataFrame:
+    """The postings as they stood on a day, with those that were deleted or corrected since."""
+    return extracts.held_on(posting_changes(spark, output_dir), day)
+
+
 def posting_corrections(spark: SparkSession, output_dir: str) -> DataFrame:
     """Whether each posting that a delivery dropped was deleted, or corrected and to what."""
     return extracts.corrections(posting_changes(spark, output_dir))

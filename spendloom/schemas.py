@@ -398,6 +398,18 @@ REVALUATIONS = record(
     cost_change=DecimalType(38, 2),
 )
 
+# What each reconciliation with a full extract did to the postings and the cost of a month.
+ADJUSTMENTS = record(
+    batch=INT,
+    po_line_id=TEXT,
+    posting_month=TEXT,
+    postings_withdrawn=LONG,
+    postings_added=LONG,
+    cost_before=DecimalType(38, 2),
+    cost_after=DecimalType(38, 2),
+    cost_change=DecimalType(38, 2),
+)
+
 # What is saved of the exports from run to run, and how each run differs from the one before.
 PROFILES = record(dataset=TEXT, is_early=FLAG, metric=TEXT, count=LONG, sketch=BinaryType())
 DRIFT_REPORTS = record(

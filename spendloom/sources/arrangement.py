@@ -3,6 +3,7 @@
 * Spark's **buckets** by key let a load join its batch to the stored rows without shuffling those.
 * **Month partitions** let a report on one month open only that month's files.
 * **Amendments** are folders of newer versions of a few rows, so that a small change writes little.
+  A version can also say that its row is gone.
 """
 
 import uuid
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.dates import month_label
 from spendloom.operators.columns import keep_first, union_all
-from spendloom.schemas import INT, TEXT, record
+from spendloom.schemas import FLAG, INT, TEXT, record
 from spendloom.session import task_count
 
 MONTH = "posting_month"
 
 _MIN_BUCKET_ROWS = 10_000
+_VERSION = record(amendment=INT, is_removed=FLAG)
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,11 @@ class Arrangement:
         with _external_table(rows.sparkSession) as name:
             writer.bucketBy(self.buckets, *self.key).saveAsTable(name, "parquet", path=path)
 
-    def write_amendment(self, rows: DataFrame, path: str) -> None:
+    def write_amendment(self, rows: DataFrame, removed: DataFrame | None, path: str) -> None:
+        if removed is not None:
+            gone = removed.select(*self.key, *filter(None, [self.month_of])).distinct()
+            marked = gone.withColumn("is_removed", F.lit(True))
+            rows = rows.unionByName(marked, allowMissingColumns=True)
         numbered = rows.withColumn("amendment", F.lit(len(self.amendments)))
         gathered = numbered.hint("rebalance", *filter(None, [self.month_of]))
         Arrangement(self.key, month_of=self.month_of).write(gathered, path)
@@ -72,7 +78,7 @@ class Arrangement:
         if not self.amendments:
             return rows
         paths = (f"{root}/{amendment}" for amendment in self.amendments)
-        newer = reader.schema(record(schema, amendment=INT)).parquet(*paths)
+        newer = reader.schema(record(schema, _VERSION)).parquet(*paths)
         return _amended(rows, self.dealt(newer), self.key)
 
     def scan_by_month(
@@ -84,7 +90,7 @@ class Arrangement:
             return spark.read.schema(record(columns, **{MONTH: TEXT})).parquet(f"{root}/{name}")
 
         rows = partitions(folder, schema)
-        newer = [partitions(name, record(schema, amendment=INT)) for name in self.amendments]
+        newer = [partitions(name, record(schema, _VERSION)) for name in self.amendments]
         return _amended(rows, union_all(newer), [*self.key, MONTH]) if newer else rows
 
 
@@ -94,8 +100,9 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
 
 
 def _amended(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = keep_first(newer, key, [-F.col("amendment")]).drop("amendment")
-    return rows.join(newer, list(key), "left_anti").unionByName(latest).select(rows.columns)
+    latest = keep_first(newer, key, [-F.col("amendment"), "is_removed"])
+    standing = latest.where("is_removed IS NULL").drop(*_VERSION.names)
+    return rows.join(newer, list(key), "left_anti").unionByName(standing).select(rows.columns)
 
 
 @contextmanager

@@ -163,16 +163,29 @@ class Transaction(Snapshot):
         """Add rows to a table without touching those it has."""
         return self.write(table, rows, part=_APPENDED + uuid.uuid4().hex)
 
-    def amend(self, table: str, rows: DataFrame, key: Sequence[str], part: str = WHOLE) -> None:
-        """Insert or replace the rows of some keys, each given once, and write no other row."""
+    def amend(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        part: str = WHOLE,
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Insert or replace the rows of some keys, each given once, and write no other row.
+
+        The keys of the ``removed`` rows leave the table, unless they are among ``rows`` as well.
+        """
         if self.dry_run or not self.folders(table, part):
             if self.has(table, part):
                 standing = self.read(table, part).join(rows, list(key), "left_anti")
+                if removed is not None:
+                    standing = standing.join(removed, list(key), "left_anti")
                 rows = standing.unionByName(conform(rows, standing.schema))
             self.write(table, rows, part)
             return
         earlier, folder = self.arrangement(table, part) or Arrangement(key), self._new_folder(table)
-        earlier.write_amendment(conform(rows, self._schema(table)), f"{self.root}/{folder}")
+        versions = conform(rows, self._schema(table))
+        earlier.write_amendment(versions, removed, f"{self.root}/{folder}")
         amended = replace(earlier, amendments=[*earlier.amendments, folder])
         self.commit.arrangements[self.commit.tables[table][part]] = asdict(amended)
 

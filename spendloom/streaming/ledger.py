@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.operators import ledger, postings
-from spendloom.plans.books import Books, post_batch, revalue
+from spendloom.plans.books import Books, post_batch, revalue, terms_in_force
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import PREPARED
-from spendloom.session import materialize
 from spendloom.sources.store import TableStore, Transaction
 from spendloom.streaming.runner import apply_to_store
 
@@ -39,7 +38,7 @@ def track_transactions(
 
     The ``lines`` are read once, at the start. A restart first revalues those that have changed.
     """
-    terms = materialize(postings.line_terms(lines, rules))
+    terms = terms_in_force(store, postings.line_terms(lines, rules), _BOOKS)
     revalue(store, terms, _BOOKS)
 
     def restate(tx: Transaction, arrived: DataFrame, _number: int) -> None:

@@ -118,6 +118,18 @@ def test_changed_lines_are_revalued_without_any_new_posting(spark, store, post_w
     assert store.current().commit.number == commits
 
 
+def test_postings_of_a_line_that_is_away_from_the_export_are_not_lost(store, post_week):
+    post_week(FIRST)
+    post_week(SECOND, lines=[line("1-2", **SIMPLE)])
+    months = post_week(THIRD).where("po_line_id = '1-1'")
+    assert row_set(months, "posting_month", "closing_cost") == {
+        ("2025-01", 40),
+        ("2025-02", 70),
+        ("2025-03", 70),
+        ("2025-04", 80),
+    }
+
+
 def test_a_weeks_batch_writes_little_and_leaves_no_scratch(spark, medium_dir, store, tmp_path):
     scratch = tmp_path / "scratch"
     books.monthly_ledger_balances(session_with_scratch(spark, scratch), medium_dir, store.root)

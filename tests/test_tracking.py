@@ -73,6 +73,13 @@ def test_postings_keep_their_number_as_they_vanish_and_return(spark, store):
     present = by_key(store.read("landed/gr_postings"), "source_seq", "first_seen")
     assert present == {1: FIRST, 2: FIRST, 3: FIRST, 5: SECOND, 6: THIRD}
 
+    def held_on(day):
+        return set(by_key(extracts.held_on(typed, day), "source_seq", "first_seen"))
+
+    typed = changes.withColumn("posting_type", F.lit("GR"))
+    days = (date(2026, 2, 1), FIRST, date(2026, 2, 12), THIRD)
+    assert list(map(held_on, days)) == [set(), {1, 2, 3, 4}, {1, 3, 4, 5}, set(present)]
+
     deliver(store, THIRD, WEEKS[THIRD])
     assert bag(tracking.tracked_postings(spark, store.root)) == bag(tracked)
     assert bag(store.read("posting_changes/gr_postings")) == bag(changes)
