@@ -13,6 +13,7 @@ matches nothing sleeps until its first word comes again. So n words take n log n
 and about n in ordinary prose. Texts are independent, and nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, compress
@@ -85,6 +86,16 @@ def periodic_runs(documents: DataFrame, min_words: int = 6, min_periods: int = 4
     )
 
 
+def drop_loops(documents: DataFrame, min_words: int = 6, min_periods: int = 4) -> DataFrame:
+    """All rows and columns, with the words that ``periodic_runs`` drops cut out of each text.
+
+    A word goes with the white space before it and all other layout stays, so a text without a run,
+    be it null or empty, is unchanged. Long texts, repeated rows and empty tables are as there.
+    """
+    cut = per_text(lambda: partial(_cut_loops, min_words, min_periods), "binary", F.col("text"))
+    return documents.withColumn("text", F.coalesce(cut.cast("string"), "text"))
+
+
 def catch_runs(words: Iterable, min_words: int = 6, min_periods: int = 4) -> Iterator[Run]:
     """The runs of a stream of words, each reported as soon as a word has broken it."""
     text: list = []
@@ -121,7 +132,22 @@ def catch_runs(words: Iterable, min_words: int = 6, min_periods: int = 4) -> Ite
 def _collapse(min_words: int, min_periods: int, text: bytes) -> tuple:
     words = text.split()
     runs = sorted(catch_runs(words, min_words, min_periods), key=attrgetter("start", "period"))
-    kept = bytearray([True]) * len(words)
+    kept = _kept_words(len(words), runs)
+    return len(words), kept.count(False), b" ".join(compress(words, kept)), runs
+
+
+def _cut_loops(min_words: int, min_periods: int, text: bytes) -> bytes | None:
+    """None for a text without a run, which saves sending it back."""
+    words = text.split()
+    if not (runs := list(catch_runs(words, min_words, min_periods))):
+        return None
+    body = text.rstrip()
+    spaced_words = re.findall(rb"\s*\S+", body)
+    return b"".join(compress(spaced_words, _kept_words(len(words), runs))) + text[len(body) :]
+
+
+def _kept_words(n_words: int, runs: Iterable[Run]) -> bytearray:
+    kept = bytearray([True]) * n_words
     for start, length, period in runs:
         kept[start + period : start + length] = bytes(length - period)
-    return len(words), kept.count(False), b" ".join(compress(words, kept)), runs
+    return kept

@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.texts import joined_bytes, offsets_of, places_in_runs, runs_of, text_bytes
@@ -35,6 +35,10 @@ _BLOCK_WINDOWS, _COMPARED_AT_ONCE = 1 << 15, 1 << 10
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Two different bytes, so that no run of equal bytes goes on from one stretch into the next.
 _SEPARATOR = b"\x01\x00"
+# The end of a UTF-8 character at the start of some bytes, or the start of one at their end.
+_BROKEN_CHARACTER = (
+    r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+)
 
 _PLACE = "key binary, start int, size int, anchor long, digest binary, copies long, recurs boolean"
 _COVER = "digest binary, low int, high int"
@@ -56,12 +60,40 @@ def repeated_bytes(
     repeated rows remove each other, and all come back. Other columns are ignored, and an empty
     table gives an empty result.
     """
+    return _cut_out(documents, F.col("doc_id"), min_bytes, shard_bytes).selectExpr(
+        "carried AS doc_id",
+        "bigint(length(text)) AS n_bytes",
+        "aggregate(zip_with(starts, stops, (a, b) -> b - a), 0L, (a, b) -> a + b) AS n_removed",
+        "zip_with(starts, stops, (a, b) -> named_struct('start', a, 'stop', b)) AS spans",
+        "binary(array_join(gaps, '')) AS kept",
+    )
+
+
+def drop_repeated_bytes(
+    documents: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 18
+) -> DataFrame:
+    """All rows and columns, with the spans of ``repeated_bytes`` cut out of each text.
+
+    A character goes if any of its bytes does, so the texts stay valid UTF-8. A null text stays
+    null, and one that repeats as a whole becomes empty. The other odd cases are as there.
+    """
+    emptied = F.struct("*").withField("text", F.substring("text", 1, 0))
+    one_per_byte = "decode(binary(gap), 'ISO-8859-1')"
+    whole = f"encode(regexp_replace({one_per_byte}, r'{_BROKEN_CHARACTER}', ''), 'ISO-8859-1')"
+    pieces = f"if(size(starts) = 0, gaps, transform(gaps, gap -> string({whole})))"
+    row = F.col("carried").withField("text", F.expr(f"carried.text || array_join({pieces}, '')"))
+    cut = _cut_out(documents, emptied, min_bytes, shard_bytes)
+    return cut.select(row.alias("row")).select("row.*")
+
+
+def _cut_out(documents: DataFrame, carried: Column, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Each row's ``carried`` value and ``text``, with its spans as ``_with_gaps`` gives them."""
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
     # The id keeps the many copies of one text from sharing a key.
     named = F.concat(F.format_string("%d:", F.xxhash64("doc_id")).cast("binary"), text_bytes())
     key = F.unhex(F.md5(named)).alias("key")
-    rows = documents.select("doc_id", key, text_bytes().alias("text"))
+    rows = documents.select(carried.alias("carried"), key, text_bytes().alias("text"))
     texts = rows.where(F.length("text") >= min_bytes).selectExpr("key", "text", "1L AS copies")
     anchor_lengths = sorted({ceil(min_bytes / 4), min_bytes - min_bytes // 12, min_bytes})
     covers = (
@@ -70,25 +102,19 @@ def repeated_bytes(
         .agg(F.expr("sort_array(collect_set(struct(low, high))) AS covers"))
     )
     hot, placed = HotKeys.find(rows, "key"), rows.withColumn("origin", F.spark_partition_id())
-    return _cut_out(hot.join(placed, checkpoint(covers), ["origin"]))
+    return _with_gaps(hot.join(placed, checkpoint(covers), ["origin"]))
 
 
-def _cut_out(rows: DataFrame) -> DataFrame:
-    """Merge each text's ascending ``covers`` into spans, and keep the bytes between those."""
+def _with_gaps(rows: DataFrame) -> DataFrame:
+    """Merge ascending ``covers`` into spans with ``starts`` and ``stops``, and cut the ``gaps``."""
     starts = "filter(covers, (cover, i) -> i = 0 OR cover.low > covers[i - 1].high).low"
     stops = "filter(covers, (cover, i) -> (get(covers, i + 1).low > cover.high) IS NOT FALSE).high"
     gaps = """zip_with(array_prepend(stops, 0), array_append(starts, length(text)),
                        (low, high) -> string(substring(text, low + 1, high - low)))"""
     return (
-        rows.selectExpr("doc_id", "text", "coalesce(covers, array()) AS covers")
-        .selectExpr("doc_id", "text", f"{starts} AS starts", f"{stops} AS stops")
-        .selectExpr(
-            "doc_id",
-            "bigint(length(text)) AS n_bytes",
-            "aggregate(zip_with(starts, stops, (a, b) -> b - a), 0L, (a, b) -> a + b) AS n_removed",
-            "zip_with(starts, stops, (a, b) -> named_struct('start', a, 'stop', b)) AS spans",
-            f"binary(array_join({gaps}, '')) AS kept",
-        )
+        rows.selectExpr("carried", "text", "coalesce(covers, array()) AS covers")
+        .selectExpr("carried", "text", f"{starts} AS starts", f"{stops} AS stops")
+        .withColumn("gaps", F.expr(gaps))
     )
 
 

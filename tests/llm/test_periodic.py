@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendloom.llm import periodic, queries
-from tests.llm.corpus import ODD_ROWS, documents, prose, records
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, records
 
 
 def brute_force(words, min_words=6, min_periods=4):
@@ -86,7 +86,20 @@ def test_the_report_on_odd_rows_ties_and_overlaps(cramped_spark):
     assert Counter(tuple(row.values()) for row in actual) == Counter(expected)
 
 
+def test_dropping_loops_keeps_the_layout_and_every_other_row_and_column(spark):
+    cut = {
+        " Title\n\n" + "buy  né\n" * 5 + "\n\tThe end. \n": " Title\n\nbuy  né\n\n\tThe end. \n",
+        "a b a b a b a b b b b b b c": "a b c",
+        "la " * 40_000 + " " * 100_000: "la " + " " * 100_000,
+    }
+    rows = [*ODD_ROWS, *enumerate(cut)]
+    actual = records(periodic.drop_loops(documents(spark, rows)))
+    expected = [(doc_id, cut.get(text, text), *CLASHING) for doc_id, text in rows]
+    assert Counter(tuple(row.values()) for row in actual) == Counter(expected)
+
+
 def test_an_empty_table_and_too_few_periods(spark):
+    assert not records(periodic.drop_loops(documents(spark, [])))
     assert not records(periodic.periodic_runs(documents(spark, [])))
     with pytest.raises(ValueError, match="at least 3"):
         periodic.periodic_runs(documents(spark, []), min_periods=2)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendloom.llm import queries, suffixes
-from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, records, sample
 
 
 def brute_force(rows, size):
@@ -77,8 +77,24 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(cramped_spark):
     assert found(cramped_spark, rows, 48, shard_bytes=2_000) == Counter(brute_force(rows, 48))
 
 
+def test_dropping_keeps_all_columns_and_leaves_only_whole_characters(spark):
+    # The characters around each shared part differ, but have their nearest bytes in common.
+    rows = [*ODD_ROWS, (1, "aé shared passage 🙂1"), (2, "bĩ shared passage 🙃2")]
+    rows += [(3, "ü another common one漢\n"), (4, "ñ another common one漣é")]
+    expected = Counter()
+    for (doc_id, text), (*_, spans, _) in zip(rows, brute_force(rows, 12), strict=True):
+        ends = [0, *(end for span in spans for end in span), None]
+        gaps = (slice(low, high) for low, high in zip(ends[::2], ends[1::2], strict=True))
+        left = text and "".join(text.encode()[gap].decode(errors="ignore") for gap in gaps)
+        expected[doc_id, left, *CLASHING] += 1
+    actual = records(suffixes.drop_repeated_bytes(documents(spark, rows), 12))
+    assert Counter(tuple(row.values()) for row in actual) == expected
+    assert {"a1", "b2", "ü\n", "ñé"} < {row["text"] for row in actual}
+
+
 def test_an_empty_table(spark):
     assert not found(spark, [], 400)
+    assert not records(suffixes.drop_repeated_bytes(documents(spark, [])))
 
 
 def test_the_report_on_the_sample_documents(spark, small_dir):
