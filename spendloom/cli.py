@@ -82,12 +82,13 @@ def _load(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Do the whole weekly run: prepare, load, match rules and audit."""
     options = {"force": args.force, "strict": args.strict, "dry_run": args.dry_run}
-    refresh.weekly_refresh(build_session(), args.data, args.output, args.now, **options).show()
+    run = args.data, args.output, args.now
+    refresh.weekly_refresh(build_session(), *run, retire=args.retire, **options).show()
 
 
 def _update(args: argparse.Namespace) -> None:
     """Do a partial run for the exports that arrived, and list the rows that it changed."""
-    folders, options = (args.data, args.output), (args.now, args.force, args.strict)
+    folders, options = (args.data, args.output), (args.now, args.force, args.strict, args.retire)
     _deliver(partial.refresh_exports(build_session(), *folders, args.exports, *options), args)
 
 
@@ -250,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
         "force": {**flag, "help": "load even if a guard fails"},
         "strict": {**flag, "help": "stop if any data rule is broken"},
         "dry-run": {**flag, "help": "validate and report, but change nothing"},
+        "retire": {**flag, "help": "retire the transactions of deleted and redated postings"},
         "save": {"help": "write the whole result to this new Parquet folder"},
         "rows": {"type": int, "default": 50, "help": "rows to show if the result isn't saved"},
     }
@@ -276,9 +278,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("--csv", help="prepared CSV files to load instead of the store's prepared table")
     argument("--sound-only", **flag, help="load only the rows that the last quarantine let pass")
 
-    command(_refresh, "data", "output", "now", "force", "strict", "dry-run")
+    loading_options = "data", "output", "now", "force", "strict", "retire"
+    command(_refresh, *loading_options, "dry-run")
 
-    argument = command(_update, "data", "output", "now", "force", "strict", "save", "rows")
+    argument = command(_update, *loading_options, "save", "rows")
     argument("exports", nargs="+", choices=partial.DEPENDENTS)
 
     argument = command(_statement, "output", "now", "save", "rows")

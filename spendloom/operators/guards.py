@@ -53,6 +53,15 @@ def deletion(table: str, delivered: DataFrame, max_percent: int = MAX_DELETED_PE
     return _verdict(counts, table, "deletion", f"100 * observed <= {max_percent} * baseline")
 
 
+def retirement(
+    table: str, stored: DataFrame, retired: DataFrame, max_percent: int = MAX_DELETED_PERCENT
+) -> DataFrame:
+    """Passes unless the rows to be retired are more than ``max_percent`` of the stored ones."""
+    rows = retired.selectExpr("true AS is_retired").union(stored.selectExpr("false"))
+    counts = rows.selectExpr("count_if(is_retired) observed", "count_if(NOT is_retired) baseline")
+    return _verdict(counts, table, "retirement", f"100 * observed <= {max_percent} * baseline")
+
+
 def shrink(
     table: str,
     stored: DataFrame,

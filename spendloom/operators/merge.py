@@ -132,6 +132,18 @@ def under_stored_ids(
     return hot.join(facts, parents, row_key, "inner").drop("po_line_id")
 
 
+def unlisted_facts(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], stored_lines: DataFrame
+) -> DataFrame:
+    """The stored facts of active lines that a full batch no longer has, with their ``po_line_id``.
+
+    An inactive line has left the export with all its facts, which is no reason to doubt them.
+    """
+    unlisted = stored.join(batch, list(key), "left_anti")
+    parents = stored_lines.where("is_active").select("po_line_item_id", "po_line_id")
+    return HotKeys.find(stored, "po_line_item_id").join(unlisted, parents, key, "inner")
+
+
 def orphans(facts: DataFrame, stored_lines: DataFrame, amount: str) -> DataFrame:
     """One row per line whose facts a load skips, because it is inactive or unknown."""
     per_line = facts.groupBy("po_line_id").agg(

@@ -31,6 +31,8 @@ from spendloom.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
+RETIRED_TRANSACTIONS = "retired_transactions"
+
 _KEY_RULE = "key_unique"
 _MONTH_OF = {"po_transactions": "posting_date"}
 
@@ -39,11 +41,13 @@ _MONTH_OF = {"po_transactions": "posting_date"}
 class LoadOptions:
     """``force`` overrides failed guards and rules; ``strict`` upholds the rules even then.
 
-    Nothing overrides a missing or repeated key, which would corrupt the stored table.
+    Nothing overrides a missing or repeated key, which would corrupt the stored table. A load only
+    adds and replaces transactions, unless it is told to ``retire`` those that its batch lacks.
     """
 
     force: bool = False
     strict: bool = False
+    retire: bool = False
 
 
 CAUTIOUS = LoadOptions()
@@ -102,6 +106,8 @@ def load_transactions(
     skipped = set_aside_orphans(tx, table, batch, stored_lines, "cost_impact_amount")
     shrink = guards.shrink(table, tx.read(table), batch, skipped["orphan_rows"])
     report = vet(table, batch, [guards.min_rows(table, batch), shrink], options)
+    if options.retire:
+        retire_transactions(tx, batch, stored_lines, now, options)
 
     resolved = merge.under_stored_ids(batch, stored_lines, key)
     incoming = merge.stamped(merge.zero_filled(resolved, *merge.TRANSACTION_MEASURES), now)
@@ -109,6 +115,29 @@ def load_transactions(
     tx.report(f"load/{table}", report | skipped)
 
 
+def retire_transactions(
+    tx: Transaction,
+    batch: DataFrame,
+    stored_lines: DataFrame,
+    now: datetime,
+    options: LoadOptions = CAUTIOUS,
+) -> None:
+    """Move the transactions of active lines that a full batch lacks to ``RETIRED_TRANSACTIONS``.
+
+    An id holds its posting's date, so a redated posting comes back under a new one, and an upsert
+    alone would count it in both months. Retiring over 5% of the table must be forced.
+    """
+    table = "po_transactions"
+    stored, key = tx.read(table), STORED_KEYS[table]
+    unlisted = merge.unlisted_facts(stored, batch, key, stored_lines)
+    retired = tx.append(RETIRED_TRANSACTIONS, unlisted.withColumn("retired_at", F.lit(now)))
+    (verdict,) = records(guards.retirement(table, stored, retired))
+    enforce_guards([verdict], options)
+    if verdict["observed"]:
+        tx.amend(table, stored.limit(0), key, removed=retired)
+    tx.report(RETIRED_TRANSACTIONS, verdict)
+
+
 def load_exposures(
     tx: Transaction,
     batch: DataFrame,

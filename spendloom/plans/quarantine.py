@@ -1,5 +1,6 @@
 """Setting aside the rows that break a data contract, to be mended while the others load."""
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -7,14 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators import checks, wbs
+from spendloom.operators import cases, checks, wbs
 from spendloom.operators.checks import Contract
-from spendloom.operators.columns import records, union_all
+from spendloom.operators.columns import empty_table, records, union_all
 from spendloom.plans.datasets import Datasets
-from spendloom.plans.defaults import EXPORT_DAY
-from spendloom.schemas import PREPARED
+from spendloom.plans.defaults import EXPORT_DAY, PREVIOUS_RUN_TIME
+from spendloom.schemas import CASES, PREPARED
 from spendloom.session import materialize, run_together, scratch_scope
-from spendloom.sources.store import TableStore, Transaction
+from spendloom.sources.store import Snapshot, TableStore, Transaction
+
+CASE_LOG, _OPEN = "quarantine_cases", "open"
+
+# The other datasets name a row by its place in a file, which the next delivery changes.
+_FOLLOWED = ("po_line_items", "po_transactions", "grir_exposures", "wbs_details")
 
 
 class _Subject(NamedTuple):
@@ -36,19 +42,66 @@ def quarantine_failing_rows(
 
     ``quarantine/<dataset>`` holds those rows with all their values, and ``sound/<table>`` the
     prepared rows without an error. The reports under ``check/<table>`` are counted from the
-    quarantine, so the two always agree. All of it replaces an earlier run's in one commit.
+    quarantine, so the two always agree. All of it replaces an earlier run's in one commit, which
+    also brings the ``quarantine_cases`` up to date.
     """
-    subjects = _subjects(Datasets(spark, data_dir, snapshot_date=snapshot_date))
-    with scratch_scope(), TableStore(spark, output_dir).transaction() as tx:
+    return _check(Datasets(spark, data_dir, snapshot_date), TableStore(spark, output_dir))
+
+
+def quarantine_cases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_date: date = EXPORT_DAY,
+    earlier_runs: Sequence[date] = (PREVIOUS_RUN_TIME.date(),),
+) -> DataFrame:
+    """Check the prepared tables; returns since when each row has broken each rule, and until when.
+
+    A case closes with the first run that no longer finds it, and a relapse opens a new one. A store
+    without cases is first backfilled from the rows that had arrived by each of the ``earlier_runs``.
+    Those too age exposures to the snapshot date, so only a change of data opens or closes a case.
+    """
+    store = TableStore(spark, output_dir)
+    if not store.current().has(CASE_LOG):
+        for day in sorted(day for day in earlier_runs if day < snapshot_date):
+            _check(Datasets(spark, data_dir, snapshot_date, seen_by=day), store)
+    _check(Datasets(spark, data_dir, snapshot_date), store)
+    return cases.with_age(store.read(CASE_LOG), _last_run(store.current()))
+
+
+def _check(data: Datasets, store: TableStore) -> DataFrame:
+    spark, subjects = data.spark, _subjects(data)
+    with scratch_scope(), store.transaction() as tx:
         sorting = (partial(_sort_out, tx, name, subject) for name, subject in subjects.items())
         reports = list(zip(subjects.values(), run_together(spark, *sorting), strict=True))
         for table in PREPARED:
             findings = (report for subject, report in reports if subject.table == table)
             tx.report(f"check/{table}", [finding for report in findings for finding in report])
+        _follow_cases(tx, data.seen_by or data.snapshot_date)
+    return _quarantined(tx, subjects)
+
+
+def _follow_cases(tx: Transaction, day: date) -> None:
+    """Rewrite the open cases and append the closed ones. A run older than the last changes none."""
+    if day < _last_run(tx):
+        return
+    waiting = tx.read(CASE_LOG, _OPEN) if tx.has(CASE_LOG) else empty_table(tx.spark, CASES)
+    followed = materialize(cases.followed(waiting, _quarantined(tx, _FOLLOWED), day))
+    still_open = tx.write(CASE_LOG, followed.where("closed_on IS NULL"), _OPEN)
+    closed = tx.append(CASE_LOG, followed.where("closed_on IS NOT NULL"))
+    tx.report(CASE_LOG, {"day": str(day), "open": still_open.count(), "closed": closed.count()})
+
+
+def _last_run(store: Snapshot) -> date:
+    report = store.reports.get(CASE_LOG)
+    return date.fromisoformat(report["day"]) if report else date.min
+
+
+def _quarantined(store: Snapshot, datasets: Iterable[str]) -> DataFrame:
     shown = ("row_key", "broken_rules", "severity")
     return union_all(
-        tx.read(f"quarantine/{name}").select(F.lit(name).alias("dataset"), *shown)
-        for name in subjects
+        store.read(f"quarantine/{name}").select(F.lit(name).alias("dataset"), *shown)
+        for name in datasets
     )
 
 

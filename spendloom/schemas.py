@@ -410,6 +410,9 @@ ADJUSTMENTS = record(
     cost_change=DecimalType(38, 2),
 )
 
+# One row's breach of one rule, from the run that first found it to the first that no longer did.
+CASES = record(dataset=TEXT, row_key=TEXT, rule_name=TEXT, opened_on=DATE, closed_on=DATE)
+
 # What is saved of the exports from run to run, and how each run differs from the one before.
 PROFILES = record(dataset=TEXT, is_early=FLAG, metric=TEXT, count=LONG, sketch=BinaryType())
 DRIFT_REPORTS = record(

@@ -111,3 +111,17 @@ def test_the_quarantine_has_the_counts_of_the_five_checks(skewed_spark, awkward_
         expected = run_sql(awkward_dir, sql.statement(f"check_{table}")).to_pylist()
         findings = store.current().reports[f"check/{table}"]
         assert {row["rule_name"]: row for row in findings} == {r["rule_name"]: r for r in expected}
+
+
+def test_cases_close_rule_by_rule_and_a_relapse_opens_a_new_one(spark, store, tmp_path):
+    def check(day, plant):
+        data = write_inputs(tmp_path / str(day), po_lines=[line("X-1", plant_code=plant)])
+        return quarantine.quarantine_cases(spark, data, store.root, day, earlier_runs=())
+
+    check(FIRST, "P1")
+    check(SECOND, "51")
+    assert row_set(check(THIRD, "P2")) == {
+        ("po_line_items", "X-1", "po_number_integer", FIRST, None, 14),
+        ("po_line_items", "X-1", "plant_integer", FIRST, SECOND, 7),
+        ("po_line_items", "X-1", "plant_integer", THIRD, None, 0),
+    }

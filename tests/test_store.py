@@ -83,6 +83,16 @@ def test_amendments_replace_rows_by_key_and_compaction_changes_none(spark, store
     assert len(store.current().commit.folders()) == 3 and not store.uncommitted_folders()
 
 
+@pytest.mark.parametrize("dry_run", [False, True])
+def test_a_removed_key_stays_gone_until_it_is_written_again(spark, store, dry_run):
+    with store.transaction(dry_run) as tx:
+        tx.amend("numbers", spark.range(1, 2), ["id"], removed=spark.range(2))
+        tx.amend("numbers", spark.range(5, 6), ["id"], removed=spark.range(2, 4))
+        assert sorted(row.id for row in tx.read("numbers").collect()) == [1, 5]
+        tx.amend("numbers", spark.range(1), ["id"])
+    assert numbers(store) == ([0, 1, 2] if dry_run else [0, 1, 5])
+
+
 def test_replacing_a_part_leaves_the_others(spark, store):
     for value in (7, 8):
         with store.transaction() as tx:

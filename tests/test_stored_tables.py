@@ -197,3 +197,36 @@ def test_unknown_names_and_unfilled_stores_are_refused(spark, root, later_export
         partial.refresh_exports(spark, later_exports, tmp_path / "new", ["po_lines"])
     with pytest.raises(MissingInput, match="po_transactions"):
         views.month_statement(spark, tmp_path / "new", FEBRUARY)
+
+
+def test_retiring_counts_a_redated_receipt_in_its_new_month_only(spark, root, tmp_path):
+    receipts = [posting("1-1", JANUARY, 4), posting("1-2", JANUARY, 1), posting("1-2", FEBRUARY, 2)]
+    data = write_inputs(tmp_path / "in", **EXPORTS | {"gr_postings": receipts})
+    store = TableStore(spark, root)
+    folders = store.current().folders("po_transactions")
+    partial.refresh_exports(spark, data, root, ["gr_postings"], NOW, force=True, retire=True)
+
+    retired = store.read(loaders.RETIRED_TRANSACTIONS)
+    assert by_key(retired, "transaction_id", "amount", "retired_at") == {
+        "1-2-GR-20251205-001": (10, NOW)
+    }
+    months = store.current().read_by_month("po_transactions").groupBy("posting_month").sum("amount")
+    assert row_set(months) == {("2026-01", 50), ("2026-02", 30)}
+    assert store.current().folders("po_transactions") == folders
+    with unreadable(other_months(root, DECEMBER)):
+        assert not views.month_statement(spark, root, DECEMBER).collect()
+
+
+def test_retiring_is_guarded_and_spares_the_lines_that_left_the_export(spark, root, tmp_path):
+    store = TableStore(spark, root)
+    with pytest.raises(LoadStopped, match="1 against 4"), store.transaction() as tx:
+        receipts = tx.read("prepared/po_transactions").where("transaction_type = 'GR'")
+        loaders.retire_transactions(tx, receipts, tx.read("po_line_items"), NOW)
+
+    fewer = {"po_lines": EXPORTS["po_lines"][:1], "ir_postings": []}
+    data = write_inputs(tmp_path / "in", **EXPORTS | fewer)
+    refresh.weekly_refresh(spark, data, root, NOW, retire=True)
+    retired = store.read(loaders.RETIRED_TRANSACTIONS)
+    assert row_set(retired, "transaction_id") == {("1-1-IR-20260201-001",)}
+    assert row_set(store.read("po_transactions"), "amount") == {(40,), (10,), (20,)}
+    assert not store.current().arrangement("po_transactions").amendments
