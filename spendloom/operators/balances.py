@@ -53,7 +53,7 @@ def with_departed_lines(terms: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def discrepancies(booked: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` form of each posting in which two histories differ; null if absent."""
+    """Each posting in which two histories differ, as ``old`` and ``new``; null where absent."""
     values = ("po_line_id", "posting_date", "quantity")
     is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in values)
     old = booked.select(*POSTING_KEY, F.struct("*").alias("old"))

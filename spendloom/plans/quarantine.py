@@ -58,7 +58,7 @@ def quarantine_cases(
     """Check the prepared tables; returns since when each row has broken each rule, and until when.
 
     A case closes with the first run that no longer finds it, and a relapse opens a new one. A store
-    without cases is first backfilled from the rows that had arrived by each of the ``earlier_runs``.
+    without cases is first backfilled from the rows first seen by each of the ``earlier_runs``.
     Those too age exposures to the snapshot date, so only a change of data opens or closes a case.
     """
     store = TableStore(spark, output_dir)
