@@ -110,14 +110,23 @@ def _with_gaps(rows: DataFrame) -> DataFrame:
     starts = "filter(covers, (cover, i) -> i = 0 OR cover.low > covers[i - 1].high).low"
     stops = "filter(covers, (cover, i) -> (get(covers, i + 1).low > cover.high) IS NOT FALSE).high"
     gaps = """zip_with(array_prepend(stops, 0), array_append(starts, length(text)),
-                       (low, high) -> string(substring(text, low + 1, high - low)))"""
+                       (low, high) -> string(substring(whole, low + 1, high - low)))"""
     return (
         rows.selectExpr("carried", "text", "coalesce(covers, array()) AS covers")
         .selectExpr("carried", "text", f"{starts} AS starts", f"{stops} AS stops")
-        .withColumn("gaps", F.expr(gaps))
+        .withColumn("gaps", F.expr(_reading_text_once(gaps)))
     )
 
 
+def _reading_text_once(expression: str) -> str:
+    """Give an expression the ``text`` as ``whole``.
+
+    Spark copies a binary column whenever a lambda names it, so cutting a text into many pieces
+    would be quadratic in its length. A lambda's own variable is not copied.
+    """
+    return f"transform(array(text), whole -> {expression})[0]"
+
+
 def _covers(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], shard_bytes: int
 ) -> DataFrame:
@@ -168,12 +177,13 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted stretches with their bytes as ``text``. A text is copied once, not per stretch."""
     requests = wanted.groupBy("key").agg(F.collect_list(F.struct("*")).alias("requests"))
     stretch = """named_struct('anchor', r.anchor, 'load', r.load, 'digest', r.digest,
-                              'copies', r.copies, 'text', substring(text, r.start + 1, r.size))"""
+                              'copies', r.copies, 'text', substring(whole, r.start + 1, r.size))"""
+    stretches = _reading_text_once(f"transform(requests, r -> {stretch})")
     return (
         texts.select("key", "text")
         .dropDuplicates(["key"])
         .join(requests.hint("merge"), "key")
-        .selectExpr(f"inline(transform(requests, r -> {stretch}))")
+        .selectExpr(f"inline({stretches})")
     )
 
 

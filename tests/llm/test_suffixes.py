@@ -77,6 +77,16 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(cramped_spark):
     assert found(cramped_spark, rows, 48, shard_bytes=2_000) == Counter(brute_force(rows, 48))
 
 
+def test_two_texts_of_megabytes_that_differ_in_every_thousandth_byte(spark):
+    digits = random.Random(2).randbytes(2_000_000).hex()
+    shared = [digits[start : start + 999] for start in range(0, len(digits), 1_000)]
+    spans = tuple((start, start + 999) for start in range(0, len(digits), 1_000))
+    assert found(spark, [(1, "x".join(shared)), (2, "y".join(shared))], 400) == Counter(
+        (doc_id, 3_999_999, 3_996_000, spans, mark * 3_999)
+        for doc_id, mark in ((1, b"x"), (2, b"y"))
+    )
+
+
 def test_dropping_keeps_all_columns_and_leaves_only_whole_characters(spark):
     # The characters around each shared part differ, but have their nearest bytes in common.
     rows = [*ODD_ROWS, (1, "aé shared passage 🙂1"), (2, "bĩ shared passage 🙃2")]
