@@ -5,9 +5,9 @@ product of two such approximations is within ``e1 + e2 + e1 * e2`` of the cosine
 product stays that far below the threshold is safely discarded. Only the others are recomputed in
 double precision.
 
-Tiles are made within the buckets of ``hyperplanes``, so that vectors which are far apart seldom
-meet at all. A task holds two tiles and emits one row per linked vector, however many pairs it
-finds.
+Every tile meets every other, so no link is lost. A caller who accepts a lower recall gets tiles
+within the buckets of ``hyperplanes``, where vectors that are far apart seldom meet at all. A task
+holds two tiles and emits one row per linked vector, however many pairs it finds.
 """
 
 from collections.abc import Iterator
@@ -70,7 +70,7 @@ class Quantised:
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    recall: float = 0.9999,
+    recall: float = 1.0,
     tile_rows: int = 8_192,
     sample_rows: int = 512,
 ) -> DataFrame:
@@ -82,9 +82,10 @@ def near_duplicate_vectors(
     link. Repeated rows link with each other. A row with a null id counts and links, but is never
     kept. Other columns are ignored, and an empty table gives an empty result.
 
-    At any size, a pair at the threshold is found with a probability of at least ``recall``, and a
-    nearer one more surely. A ``recall`` of 1 compares all pairs, at a quadratic cost. The index is
-    sized on ``sample_rows`` vectors and holds all. Lower ``tile_rows`` for very long vectors.
+    All pairs are compared whatever the table's size, at a quadratic cost. With a ``recall`` below 1
+    a pair at the threshold is found with at least that probability, and a nearer one more surely;
+    which are missed then depends on the table. That index is sized on ``sample_rows`` vectors and
+    holds all. Lower ``tile_rows`` for very long vectors.
     """
     if not -1 <= threshold <= 1 or not 0 < recall <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1, and a recall between 0 and 1")

@@ -71,6 +71,19 @@ def test_the_index_keeps_its_recall_with_few_copies_at_any_size(count, most_tabl
     assert Index.cheapest(sample, count, recall=1, **options) == Index()
 
 
+def test_a_large_table_is_compared_as_fully_as_a_small_one(spark, monkeypatch):
+    cheapest, chosen = Index.cheapest, []
+
+    def as_if_huge(sample, _count, *options, **named):
+        chosen.append(cheapest(sample, 10**9, *options, **named))
+        return Index()
+
+    monkeypatch.setattr(Index, "cheapest", as_if_huge)
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(60, 8)).astype("f").tolist()))
+    assert bag(embeddings.near_duplicate_vectors(vectors(spark, rows))) == brute_force(rows)
+    assert chosen == [Index()]
+
+
 def test_a_cosine_at_the_threshold_links_at_any_magnitude(spark):
     rows = [(1, [2.0**600, 0, 0, 0, 0]), (2, [n * 2.0**-600 for n in (19, 5, 3, 2, 1)])]
     found = embeddings.near_duplicate_vectors(vectors(spark, rows, pa.float64()))
