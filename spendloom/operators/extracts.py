@@ -36,30 +36,33 @@ _CORRECTIONS = {"date_corrected": "quantity", "quantity_corrected": "posting_dat
 
 def with_occurrence(extract: DataFrame) -> DataFrame:
     """Number the equal rows of an extract from 1 by ``source_seq``, however many there are."""
-    named = extract.select("source_seq", *_VALUES.names, _spelling())
+    named = extract.select("source_seq", _spelling())
     so_far = RunningSum("occurrence", F.lit(1), step=F.lit(0))
     hot = HotKeys.find(named, "spelling")
-    return hot.in_lanes(named, lambda rows, lane: lane.running(rows, so_far))
+    counted = hot.in_lanes(named, lambda rows, lane: lane.running(rows, so_far))
+    return counted.select("source_seq", *_spelled_values(), "spelling", "occurrence")
 
 
 def compared(tracked: DataFrame, extract: DataFrame, day: date) -> DataFrame:
     """The tracked postings after an extract. Added ones have a ``source_seq`` and no number yet."""
     identity = ["spelling", "occurrence"]
-    known = tracked.select(_spelling(), "occurrence", F.struct("*").alias("old"))
-    delivered = with_occurrence(extract).select(*identity, F.struct("*").alias("new"))
+    history = ("posting_seq", "first_delivered", "last_delivered", "is_vanished")
+    # The spelling holds all of a posting's values, so they are not shuffled beside it.
+    known = tracked.select(_spelling(), "occurrence", *history)
+    delivered = with_occurrence(extract).selectExpr(*identity, "source_seq", "true AS is_delivered")
     change = """
-        CASE WHEN old IS NULL THEN 'added'
-             WHEN new IS NULL AND NOT old.is_vanished THEN 'vanished'
-             WHEN new IS NOT NULL AND old.is_vanished THEN 'returned' END"""
-    return known.join(delivered, identity, "full").selectExpr(
-        "old.posting_seq",
-        *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in _VALUES.names),
+        CASE WHEN is_vanished IS NULL THEN 'added'
+             WHEN is_delivered IS NULL AND NOT is_vanished THEN 'vanished'
+             WHEN is_delivered AND is_vanished THEN 'returned' END"""
+    return known.join(delivered, identity, "full").select(
+        "posting_seq",
+        *_spelled_values(),
         "occurrence",
-        f"coalesce(old.first_delivered, DATE '{day}') AS first_delivered",
-        f"if(new IS NULL, old.last_delivered, DATE '{day}') AS last_delivered",
-        "new IS NULL AS is_vanished",
-        f"{change} AS change",
-        "new.source_seq",
+        F.expr(f"coalesce(first_delivered, DATE '{day}') AS first_delivered"),
+        F.expr(f"if(is_delivered, DATE '{day}', last_delivered) AS last_delivered"),
+        F.expr("is_delivered IS NULL AS is_vanished"),
+        F.expr(f"{change} AS change"),
+        "source_seq",
     )
 
 
@@ -148,3 +151,14 @@ def _spelling() -> Column:
     """A posting's values as one text that is never null. Only the last of them can hold a bar."""
     fixed = "coalesce(string(unix_date(posting_date)), ''), coalesce(string(quantity), '')"
     return F.expr(f"concat_ws('|', {fixed}, po_line_id) AS spelling")
+
+
+def _spelled_values() -> list[Column]:
+    """The values back from their ``spelling``."""
+    parts = F.split("spelling", r"\|", 3)
+    values = {
+        "posting_date": F.date_from_unix_date(F.nullif(parts[0], F.lit("")).cast("int")),
+        "quantity": F.nullif(parts[1], F.lit("")),
+        "po_line_id": F.get(parts, 2),
+    }
+    return [values[field.name].cast(field.dataType).alias(field.name) for field in _VALUES]

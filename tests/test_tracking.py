@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 from datetime import UTC, date, datetime, time
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import LoadStopped
 from spendloom.operators import extracts
+from spendloom.operators.columns import empty_table
 from spendloom.plans import cost_reports, ingestion, tracking
 from spendloom.schemas import DATE, TEXT, record
 from spendloom.sources import exports
 from spendloom.sources.store import TableStore, Transaction
-from tests.support import bag, by_key, frame, line, posting, row_set, stop
+from tests.support import bag, by_key, final_plan, frame, line, posting, row_set, stop
 
 FIRST, SECOND, THIRD = date(2026, 2, 2), date(2026, 2, 9), date(2026, 2, 16)
 
@@ -181,3 +183,14 @@ def test_after_a_second_delivery_only_its_new_postings_count_as_late(spark, tmp_
     restated = cost_reports.late_posting_restatement(spark, store.root, last_load=FIRST)
     # The invoice of 90 now leads, and takes the 40 from each of the two receipts.
     assert row_set(restated) == {(date(2025, 1, 1), 80, 1, 90, 2, -80, 90)}
+
+
+def test_an_extract_is_shuffled_without_the_values_that_its_spelling_holds(spark):
+    keys, days = [None, "", "|", "a|b|", "1-1\n"], [None, 5, date(1969, 12, 31)]
+    rows = [posting(key, day, qty) for key in keys for day in days for qty in (None, 0, -0.0001)]
+    extract = frame(spark, "gr_postings", rows)
+    compared = extracts.compared(empty_table(spark, extracts.TRACKED), extract, FIRST)
+    values = ("source_seq", "po_line_id", "posting_date", "quantity")
+    assert by_key(compared, *values) == by_key(extract, *values)
+    below_shuffle = final_plan(compared).split("Exchange")[-1].splitlines()[1]
+    assert not re.search(r"quantity#\d+[,\]]", below_shuffle.split("concat_ws")[0])
