@@ -42,6 +42,26 @@ def with_position(
     return slices.withColumn(name, start + F.col("place")).drop("slice", "place")
 
 
+def with_position_by_block(
+    rows: DataFrame, block: Sequence[str], place: str, name: str
+) -> DataFrame:
+    """``with_position`` for rows that have a ``place`` in a ``block``, such as a file's split.
+
+    If no block skips a place, the sizes of the blocks give every position and no row is shuffled.
+    Only one row per block is gathered in one task. None of these columns may be null.
+    """
+    sizes = rows.groupBy(*block).agg(
+        F.count("*").alias("size"), F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    blocks = materialize(sizes)
+    if not blocks.where("last - first + 1 != size").isEmpty():
+        return with_position(rows, [*block, place], name)
+    so_far = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, 0)
+    shifts = blocks.select(*block, (F.sum("size").over(so_far) - F.col("last")).alias(name))
+    shifted = rows.join(F.broadcast(shifts), list(block))
+    return shifted.select(*rows.columns, (F.col(name) + F.col(place)).alias(name))
+
+
 def rank_among(cuts: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``cuts`` are at or below a value, by binary search."""
     listed = F.from_json(F.lit(str(list(cuts))), "array<bigint>")

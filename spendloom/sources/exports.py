@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spendloom.errors import MissingInput
 from spendloom.functions.dates import utc_date
 from spendloom.operators.columns import conform, union_all
-from spendloom.operators.ordering import with_position
+from spendloom.operators.ordering import with_position_by_block
 from spendloom.schemas import (
     ACTIVITY,
     INPUTS,
@@ -249,9 +249,11 @@ def as_input_table(table: str, exports: list[DataFrame]) -> DataFrame:
     """
     schema = without(INPUTS[table], "source_seq")
     origin = StructType([exports[0].schema[name] for name in (*ORIGIN, UNREADABLE)])
-    # Parsed once here, since sorting reads its input twice.
+    # Parsed once here, since numbering reads its input twice.
     rows = materialize(union_all(conform(export, record(schema, origin)) for export in exports))
-    numbered = with_position(rows, ["source_file", "source_offset", "source_row"], "source_seq")
+    numbered = with_position_by_block(
+        rows, ["source_file", "source_offset"], "source_row", "source_seq"
+    )
     return numbered.withColumns(
         {
             "file_name": F.substring_index(extract_name("source_file"), "/", -1),

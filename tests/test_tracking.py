@@ -194,3 +194,19 @@ def test_an_extract_is_shuffled_without_the_values_that_its_spelling_holds(spark
     assert by_key(compared, *values) == by_key(extract, *values)
     below_shuffle = final_plan(compared).split("Exchange")[-1].splitlines()[1]
     assert not re.search(r"quantity#\d+[,\]]", below_shuffle.split("concat_ws")[0])
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_landed_rows_are_sorted_only_if_their_files_have_gaps(spark, monkeypatch, step):
+    export = spark.range(60, numPartitions=3).selectExpr(
+        "string(id) AS po_line_id",
+        "'file-' || (id DIV 30) AS source_file",
+        "timestamp_seconds(0) AS source_modified_at",
+        "id DIV 10 AS source_offset",
+        f"1000 - 100 * (id DIV 10) + {step} * (id % 10) AS source_row",
+        f"string(NULL) AS {exports.UNREADABLE}",
+    )
+    if step == 1:
+        monkeypatch.setattr(type(export), "repartitionByRange", None)
+    landed = exports.as_input_table("gr_postings", [export])
+    assert by_key(landed, "source_seq", "po_line_id") == {n + 1: str(n) for n in range(60)}
