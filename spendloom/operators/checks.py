@@ -15,7 +15,7 @@ from spendloom.functions.text import fully_matches, is_blank, is_true
 from spendloom.operators import wbs
 from spendloom.operators.columns import require_columns, union_all
 from spendloom.operators.orders import FLAG_COLUMNS
-from spendloom.operators.skew import HotKeys
+from spendloom.operators.skew import HotKeys, in_bounded_tasks
 from spendloom.rules import DEFAULT_RULES, BusinessRules
 from spendloom.schemas import LIFECYCLE_STATUSES, POSTING_TYPES, PREPARED, WBS_SOURCES
 from spendloom.session import materialize
@@ -61,14 +61,20 @@ class Contract(NamedTuple):
 _ENTRY_UNIQUE = Rule("entry_unique", "is_outranked", WARNING)
 
 
-def evaluate(rows: DataFrame, rules: Sequence[Rule], key: UniqueKey | None = None) -> DataFrame:
-    """One row per rule with ``checked_rows`` and ``failing_rows``, from one pass over the table."""
+def evaluate(
+    rows: DataFrame, rules: Sequence[Rule], key: UniqueKey | None = None, expected_rows: int = 0
+) -> DataFrame:
+    """One row per rule with ``checked_rows`` and ``failing_rows``, from one pass over the table.
+
+    Where keys seldom repeat, give the ``expected_rows`` to bound how many of them a task holds.
+    """
     tests = [rule.test.alias(rule.name) for rule in rules]
     counts = ["count(*) AS checked_rows", *(f"count_if({r.name}) AS {r.name}" for r in rules)]
     if key is None:
         totals = rows.select(*tests).selectExpr(*counts)
     else:
-        per_key = rows.select(*key.columns, *tests).groupBy(*key.columns).agg(*map(F.expr, counts))
+        tested = in_bounded_tasks(rows.select(*key.columns, *tests), expected_rows, *key.columns)
+        per_key = tested.groupBy(*key.columns).agg(*map(F.expr, counts))
         broken = f"checked_rows > 1 OR {any_null(*key.columns)}"
         totals = per_key.selectExpr(
             "coalesce(sum(checked_rows), 0) AS checked_rows",
@@ -140,8 +146,8 @@ def check_line_items(lines: DataFrame) -> DataFrame:
     return evaluate(lines, *line_items_contract(lines))
 
 
-def check_transactions(transactions: DataFrame) -> DataFrame:
-    return evaluate(transactions, *transactions_contract(transactions))
+def check_transactions(transactions: DataFrame, expected_rows: int = 0) -> DataFrame:
+    return evaluate(transactions, *transactions_contract(transactions), expected_rows)
 
 
 def check_exposures(exposures: DataFrame, business: BusinessRules = DEFAULT_RULES) -> DataFrame:

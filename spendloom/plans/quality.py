@@ -28,7 +28,8 @@ def check_po_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_po_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the prepared transactions against their contract."""
-    return checks.check_transactions(Datasets(spark, data_dir).transactions)
+    data = Datasets(spark, data_dir)
+    return checks.check_transactions(data.transactions, data.journal.hot.rows)
 
 
 def check_grir_exposures(

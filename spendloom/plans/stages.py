@@ -192,7 +192,8 @@ def _draft(data: Datasets, table: str, strict: bool) -> _Draft:
         case "po_line_items":
             return _Draft(data.line_items, checks.check_line_items)
         case "po_transactions":
-            return _Draft(data.transactions, checks.check_transactions)
+            check = partial(checks.check_transactions, expected_rows=data.journal.hot.rows)
+            return _Draft(data.transactions, check)
         case "grir_exposures":
             return _Draft(data.exposures, partial(checks.check_exposures, business=data.rules))
         case "reservations":
