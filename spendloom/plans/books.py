@@ -69,6 +69,7 @@ COST_BOOKS = Books(
     "cost_ledger", lambda rows: rows.select(*ledger.LEDGER_COLUMNS), balances.POSTING_KEY
 )
 _PROGRESS = "posted_up_to"
+_MAX_BROADCAST_LINES = 100_000
 
 
 def monthly_ledger_balances(
@@ -235,9 +236,14 @@ def _restate(
     The ledger rows and months of ``withdrawn`` postings go, unless the restatement still has them.
     """
     lines = materialize(balances.reopened(touched, terms, _table(tx, books.balances, BALANCES)))
-    first_month, some_turned = lines.agg(F.min("first_month"), F.bool_or("turned_simple")).first()
+    figures = lines.agg(F.min("first_month"), F.bool_or("turned_simple"), F.count("*"))
+    first_month, some_turned, line_count = figures.first()
     in_reach = books.history(tx).where(F.col("posting_month") >= first_month)
-    restated = materialize(balances.restated_postings(Journal.of(in_reach, lines)))
+    if line_count <= _MAX_BROADCAST_LINES:
+        # A small batch must not shuffle the history of the lines that it leaves alone.
+        in_reach = in_reach.join(F.broadcast(lines.select("po_line_id")), "po_line_id", "left_semi")
+    journal = Journal.of(in_reach, lines)
+    restated = materialize(balances.restated_postings(journal))
     entered = restated.where("is_entered")
     struck = [] if withdrawn is None else [withdrawn]
     if some_turned:
@@ -248,7 +254,8 @@ def _restate(
         tx.amend(books.ledger, books.shape(entered), books.key, removed=removed)
 
     def amend_balances() -> int:
-        months = materialize(balances.monthly_balances(restated))
+        by_line = journal.hot.in_lanes(restated, lambda rows, _: balances.monthly_balances(rows))
+        months = materialize(by_line)
         tx.amend(books.balances, months, ("po_line_id", "posting_month"), removed=withdrawn)
         return months.count()
 

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from spendloom.operators import balances
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
-from spendloom.plans import quality
+from spendloom.plans import books, quality
 from spendloom.plans.datasets import Datasets
+from spendloom.sources.store import TableStore
 from tests.support import bag, final_plan, line, posting, write_inputs
 
 LINES = 200
@@ -49,3 +51,19 @@ def test_the_key_check_takes_more_tasks_for_more_transactions(spark, narrow_spar
     report = quality.check_po_transactions(narrow_spark, inputs)
     assert ("transaction_id", 2 * LINES // 4) in shuffles(final_plan(report))
     assert bag(report) == bag(quality.check_po_transactions(spark, inputs))
+
+
+def test_monthly_balances_take_one_shuffle_to_bounded_tasks(narrow_spark, inputs, monkeypatch):
+    monthly, made = balances.monthly_balances, []
+
+    def recorded(restated):
+        made.append(monthly(restated))
+        return made[-1]
+
+    monkeypatch.setattr(balances, "monthly_balances", recorded)
+    data = Datasets(narrow_spark, inputs)
+    with TableStore(narrow_spark).transaction() as tx:
+        books.post_batch(tx, data.postings, data.line_terms)
+    months = tx.read(books.COST_BOOKS.balances)
+    assert bag(months.select("closing_received_qty", "closing_invoiced_qty")) == {(2, 3): LINES}
+    assert shuffles(final_plan(made[0])) == [("po_line_id", 2 * LINES // 4)]
