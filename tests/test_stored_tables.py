@@ -9,6 +9,7 @@ from spendloom.errors import LoadStopped, MissingInput
 from spendloom.operators.columns import conform
 from spendloom.plans import loaders, partial, refresh, views
 from spendloom.schemas import PREPARED
+from spendloom.sources.csv_files import read_prepared
 from spendloom.sources.store import TableStore, Transaction
 from tests.support import (
     EARLIER,
@@ -112,6 +113,16 @@ def test_a_second_load_does_not_shuffle_the_stored_rows(spark, tmp_path, monkeyp
         assert bag(store.read(table).select("created_at", "updated_at")) == {(EARLIER, NOW): 1_000}
 
 
+def test_a_weekly_run_compresses_its_csv_copies(spark, root):
+    assert {file.suffix for file in (root / "csv").rglob("part-*")} == {".gz"}
+    store = TableStore(spark, root).current()
+    for table in ("po_line_items", "po_transactions"):
+        schema = PREPARED[table]
+        exported = read_prepared(spark, store.export_folder(f"csv/{table}"), schema)
+        written = store.read(f"prepared/{table}")
+        assert bag(exported.select(schema.names)) == bag(written.select(schema.names))
+
+
 def test_a_months_statement_opens_no_other_month_and_writes_nothing(spark, root):
     files = set(root.rglob("*"))
     with unreadable(other_months(root, FEBRUARY)):
