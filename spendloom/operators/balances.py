@@ -13,7 +13,7 @@ from spendloom.functions.identifiers import UNDATED
 from spendloom.functions.money import or_zero, total
 from spendloom.operators import ledger
 from spendloom.operators.postings import INVOICED, IS_ZERO_RECEIPT, RECEIVED, Journal
-from spendloom.operators.skew import HotKeys
+from spendloom.operators.skew import HotKeys, in_bounded_tasks
 
 POSTING_KEY = ("posting_type", "source_seq")
 
@@ -52,13 +52,27 @@ def with_departed_lines(terms: DataFrame, balances: DataFrame) -> DataFrame:
     return listed.unionByName(departed, allowMissingColumns=True)
 
 
-def discrepancies(booked: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each posting in which two histories differ, as ``old`` and ``new``; null where absent."""
+def discrepancies(booked: DataFrame, delivered: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Each posting in which two histories differ, as ``old`` and ``new``; null where absent.
+
+    The key is shuffled once and the month not at all; only differing postings get them back.
+    """
     values = ("po_line_id", "posting_date", "quantity")
     is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in values)
-    old = booked.select(*POSTING_KEY, F.struct("*").alias("old"))
-    new = delivered.select(*POSTING_KEY, F.struct("*").alias("new"))
-    return old.join(new, list(POSTING_KEY), "full").where(f"NOT ({is_same})").select("old", "new")
+
+    def packed(history: DataFrame, side: str) -> DataFrame:
+        narrow = history.select(*POSTING_KEY, *values, "batch")
+        dealt = in_bounded_tasks(narrow, expected_rows, *POSTING_KEY)
+        return dealt.select(*POSTING_KEY, F.struct(*values, "batch").alias(side))
+
+    def whole(side: str) -> Column:
+        month = month_label(f"{side}.posting_date").alias("posting_month")
+        own = (F.col(f"{side}.{name}").alias(name) for name in values)
+        posting = F.struct(*POSTING_KEY, *own, month, F.col(f"{side}.batch").alias("batch"))
+        return F.when(F.isnotnull(side), posting).alias(side)
+
+    paired = packed(booked, "old").join(packed(delivered, "new"), list(POSTING_KEY), "full")
+    return paired.where(f"NOT ({is_same})").select(whole("old"), whole("new"))
 
 
 def to_withdraw(differing: DataFrame, terms: DataFrame) -> DataFrame:
@@ -79,7 +93,10 @@ def to_withdraw(differing: DataFrame, terms: DataFrame) -> DataFrame:
 def adjustments(
     withdrawn: DataFrame, added: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
-    """Each booked month that lost or gained a posting, or whose cost changed through another's."""
+    """Each booked month that lost or gained a posting, or whose cost changed through another's.
+
+    Of the balances ``after`` the change, those of the restated months are enough.
+    """
     month = ["po_line_id", "posting_month"]
     moved = (
         withdrawn.select(*month, F.lit(False).alias("is_added"))
@@ -89,13 +106,13 @@ def adjustments(
     )
 
     def cost(balances: DataFrame, name: str) -> DataFrame:
-        of_touched_lines = balances.join(moved, "po_line_id", "left_semi")
-        return of_touched_lines.select(*month, F.col("cost_amount").alias(name))
+        return balances.select(*month, F.col("cost_amount").alias(name))
 
     return (
-        cost(before, "cost_before")
-        .join(cost(after, "cost_after"), month, "full")
-        .join(moved, month, "left")
+        cost(after, "cost_after")
+        .join(moved, month, "full")
+        .join(cost(before, "cost_before"), month, "left")
+        .where("cost_before IS NOT NULL OR cost_after IS NOT NULL")
         .where("added IS NOT NULL OR cost_before != cost_after")
         .select(
             *month,

@@ -22,10 +22,11 @@ from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import balances, ledger
 from spendloom.operators.columns import empty_table, union_all
 from spendloom.operators.postings import Journal
+from spendloom.operators.skew import HotKeys
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import LAST_WEEK, PREVIOUS_RUN_TIME
 from spendloom.schemas import ADJUSTMENTS, BALANCES, REVALUATIONS
-from spendloom.session import materialize, run_together, scratch_scope
+from spendloom.session import materialize, materialize_densely, run_together, scratch_scope
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 
 
@@ -128,7 +129,7 @@ def reconcile(data: Datasets, store: TableStore, force: bool = False) -> DataFra
         number = _next_batch(state, COST_BOOKS)
         delivered = balances.as_history(data.postings, number)
         booked = COST_BOOKS.history(state) if number > 1 else delivered.limit(0)
-        differing = materialize(balances.discrepancies(booked, delivered))
+        differing = materialize(balances.discrepancies(booked, delivered, data.postings.count()))
         withdrawn = materialize(balances.to_withdraw(differing, terms))
         added = differing.where("new IS NOT NULL").select("new.*")
         held, lost, gained = run_together(data.spark, booked.count, withdrawn.count, added.count)
@@ -162,7 +163,7 @@ def post_batch(
     # In order of month, so that later batches skip the row groups of months they don't reopen.
     history = balances.as_history(batch, number).sortWithinPartitions("posting_month")
     arrived = tx.append(books.postings, history)
-    written = _restate(tx, arrived, terms, books)
+    written, _ = _restate(tx, arrived, terms, books)
     tx.report(books.ledger, {"batch": number, "postings": arrived.count(), **written})
 
 
@@ -182,7 +183,7 @@ def revalue(store: TableStore, terms: DataFrame, books: Books = COST_BOOKS) -> N
             return
         with store.transaction() as tx:
             number = tx.reports.get(books.revaluations, {"number": 0})["number"] + 1
-            written = _restate(tx, lines, terms, books)
+            written, _ = _restate(tx, lines, terms, books)
             changes = balances.cost_changes(lines, before, tx.read(books.balances))
             tx.append(books.revaluations, changes.selectExpr(f"{number} AS revaluation", "*"))
             tx.report(books.revaluations, {"number": number, "lines": reasons, **written})
@@ -218,8 +219,8 @@ def _adjust(
     before = _table(tx, COST_BOOKS.balances, BALANCES)
     tx.append(COST_BOOKS.withdrawals, withdrawn.withColumn("withdrawn_by_batch", F.lit(batch)))
     added = tx.append(COST_BOOKS.postings, added.sortWithinPartitions("posting_month"))
-    written = _restate(tx, added.unionByName(withdrawn), terms, COST_BOOKS, withdrawn)
-    changes = balances.adjustments(withdrawn, added, before, tx.read(COST_BOOKS.balances))
+    written, months = _restate(tx, added.unionByName(withdrawn), terms, COST_BOOKS, withdrawn)
+    changes = balances.adjustments(withdrawn, added, before, months)
     tx.append(COST_BOOKS.adjustments, changes.selectExpr(f"{batch} AS batch", "*"))
     return written
 
@@ -230,20 +231,27 @@ def _restate(
     terms: DataFrame,
     books: Books,
     withdrawn: DataFrame | None = None,
-) -> dict[str, int]:
-    """Amend the books of the ``touched`` lines and months. Returns the numbers of rows written.
+) -> tuple[dict[str, int], DataFrame]:
+    """Amend the books of the ``touched`` lines and months.
 
+    Returns the numbers of rows written, and the balances of the restated months.
     The ledger rows and months of ``withdrawn`` postings go, unless the restatement still has them.
     """
     lines = materialize(balances.reopened(touched, terms, _table(tx, books.balances, BALANCES)))
     figures = lines.agg(F.min("first_month"), F.bool_or("turned_simple"), F.count("*"))
     first_month, some_turned, line_count = figures.first()
-    in_reach = books.history(tx).where(F.col("posting_month") >= first_month)
-    if line_count <= _MAX_BROADCAST_LINES:
+
+    def in_reach(history: DataFrame) -> DataFrame:
+        later = history.where(F.col("posting_month") >= first_month)
+        if line_count > _MAX_BROADCAST_LINES:
+            return later
         # A small batch must not shuffle the history of the lines that it leaves alone.
-        in_reach = in_reach.join(F.broadcast(lines.select("po_line_id")), "po_line_id", "left_semi")
-    journal = Journal.of(in_reach, lines)
-    restated = materialize(balances.restated_postings(journal))
+        return later.join(F.broadcast(lines.select("po_line_id")), "po_line_id", "left_semi")
+
+    # Busy lines show among all that was received, which spares the sample a join to withdrawals.
+    hot = HotKeys.find(in_reach(tx.read(books.postings)), "po_line_id")
+    journal = Journal(in_reach(books.history(tx)), lines, hot)
+    restated = materialize_densely(balances.restated_postings(journal))
     entered = restated.where("is_entered")
     struck = [] if withdrawn is None else [withdrawn]
     if some_turned:
@@ -253,14 +261,14 @@ def _restate(
         removed = union_all(rows.select(*books.key) for rows in struck) if struck else None
         tx.amend(books.ledger, books.shape(entered), books.key, removed=removed)
 
-    def amend_balances() -> int:
+    def amend_balances() -> DataFrame:
         by_line = journal.hot.in_lanes(restated, lambda rows, _: balances.monthly_balances(rows))
-        months = materialize(by_line)
+        months = materialize_densely(by_line)
         tx.amend(books.balances, months, ("po_line_id", "posting_month"), removed=withdrawn)
-        return months.count()
+        return months
 
-    _, *counts = run_together(tx.spark, amend_ledger, entered.count, amend_balances)
-    return dict(zip(("ledger_rows", "balance_rows"), counts, strict=True))
+    _, ledger_rows, months = run_together(tx.spark, amend_ledger, entered.count, amend_balances)
+    return {"ledger_rows": ledger_rows, "balance_rows": months.count()}, months
 
 
 def _as_loaded(terms: DataFrame, stored_lines: DataFrame) -> DataFrame:

@@ -67,3 +67,13 @@ def test_monthly_balances_take_one_shuffle_to_bounded_tasks(narrow_spark, inputs
     months = tx.read(books.COST_BOOKS.balances)
     assert bag(months.select("closing_received_qty", "closing_invoiced_qty")) == {(2, 3): LINES}
     assert shuffles(final_plan(made[0])) == [("po_line_id", 2 * LINES // 4)]
+
+
+def test_reconciling_compares_postings_in_bounded_tasks(narrow_spark, inputs):
+    booked = balances.as_history(Datasets(narrow_spark, inputs).postings, 1)
+    delivered = balances.as_history(booked.where("source_seq != 7"), 2)
+    differing = balances.discrepancies(booked, delivered, 2 * LINES)
+    assert {tasks for _, tasks in shuffles(final_plan(differing))} == {2 * LINES // 4}
+    gone = differing.where("new IS NULL").select("old.*")
+    assert bag(gone) == bag(booked.where("source_seq = 7"))
+    assert differing.count() == 2
