@@ -2,9 +2,10 @@
 
 An extract is a bag of rows, and two bookings can be equal in every column. So a posting is named by
 its values and its *occurrence*: its number among the equal rows of the extract. Under that name one
-join gives the difference of two bags, however the rows were reordered in between.
+grouping gives the difference of two bags, however the rows were reordered in between.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from spendloom.operators.columns import union_all
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HotKeys, RunningSum
 from spendloom.schemas import DATE, FLAG, INPUTS, LONG, TEXT, record, without
-from spendloom.session import materialize
+from spendloom.session import materialize, materialize_densely
 
 _VALUES = without(INPUTS["gr_postings"], "source_seq", "first_seen")
 
@@ -34,29 +35,49 @@ CHANGES = ("added", "vanished", "returned")
 _CORRECTIONS = {"date_corrected": "quantity", "quantity_corrected": "posting_date"}
 
 
-def with_occurrence(extract: DataFrame) -> DataFrame:
-    """Number the equal rows of an extract from 1 by ``source_seq``, however many there are."""
-    named = extract.select("source_seq", _spelling())
-    so_far = RunningSum("occurrence", F.lit(1), step=F.lit(0))
-    hot = HotKeys.find(named, "spelling")
-    counted = hot.in_lanes(named, lambda rows, lane: lane.running(rows, so_far))
-    return counted.select("source_seq", *_spelled_values(), "spelling", "occurrence")
+def with_occurrence(
+    extract: DataFrame,
+    known: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Number the equal rows of an extract from 1 by ``source_seq``, however many there are.
+
+    Rows that are ``known`` by their ``spelling`` and ``occurrence`` go along in the same shuffle,
+    so that ``then`` can group them with those that are ``is_delivered`` without another one.
+    """
+    named = extract.select("source_seq", _spelling(), F.expr("bigint(NULL) AS occurrence"))
+    if known is not None:
+        named = named.unionByName(known, allowMissingColumns=True)
+    is_delivered = F.isnull("occurrence")
+    so_far = RunningSum("turn", is_delivered.cast("int"), step=is_delivered.cast("int"))
+    numbers = {"is_delivered": is_delivered, "occurrence": F.coalesce("occurrence", "turn")}
+    counted = HotKeys.find(named, "spelling").in_lanes(
+        named, lambda rows, lane: then(lane.running(rows, so_far).withColumns(numbers).drop("turn"))
+    )
+    return counted.select(*_spelled_values(), "*")
 
 
 def compared(tracked: DataFrame, extract: DataFrame, day: date) -> DataFrame:
     """The tracked postings after an extract. Added ones have a ``source_seq`` and no number yet."""
-    identity = ["spelling", "occurrence"]
-    history = ("posting_seq", "first_delivered", "last_delivered", "is_vanished")
+    history = ("first_delivered", "last_delivered", "is_vanished")
     # The spelling holds all of a posting's values, so they are not shuffled beside it.
-    known = tracked.select(_spelling(), "occurrence", *history)
-    delivered = with_occurrence(extract).selectExpr(*identity, "source_seq", "true AS is_delivered")
+    known = tracked.select(_spelling(), F.expr("posting_seq AS source_seq"), "occurrence", *history)
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("spelling", "occurrence").agg(
+            F.expr("max(if(is_delivered, NULL, source_seq)) AS posting_seq"),
+            F.expr("max(if(is_delivered, source_seq, NULL)) AS source_seq"),
+            F.expr("max(if(is_delivered, true, NULL)) AS is_delivered"),
+            *(F.max(name).alias(name) for name in history),
+        )
+
     change = """
         CASE WHEN is_vanished IS NULL THEN 'added'
              WHEN is_delivered IS NULL AND NOT is_vanished THEN 'vanished'
              WHEN is_delivered AND is_vanished THEN 'returned' END"""
-    return known.join(delivered, identity, "full").select(
+    return with_occurrence(extract, known, paired).select(
         "posting_seq",
-        *_spelled_values(),
+        *_VALUES.names,
         "occurrence",
         F.expr(f"coalesce(first_delivered, DATE '{day}') AS first_delivered"),
         F.expr(f"if(is_delivered, DATE '{day}', last_delivered) AS last_delivered"),
@@ -68,7 +89,8 @@ def compared(tracked: DataFrame, extract: DataFrame, day: date) -> DataFrame:
 
 def numbered(postings: DataFrame, known: int) -> DataFrame:
     """Number the added postings of ``compared`` after the ``known`` ones, in file order."""
-    added = with_position(postings.where("posting_seq IS NULL"), ["source_seq"], "posting_seq")
+    unnumbered = postings.where("posting_seq IS NULL")
+    added = with_position(unnumbered, ["source_seq"], "posting_seq", materialize_densely)
     return (
         postings.where("posting_seq IS NOT NULL")
         .unionByName(added.withColumn("posting_seq", F.col("posting_seq") + known))

@@ -16,7 +16,7 @@ from spendloom.operators import extracts, guards
 from spendloom.operators.columns import conform, empty_table, records, require_columns, union_all
 from spendloom.plans.loaders import LoadOptions, enforce_guards
 from spendloom.schemas import INPUTS, INVOICE, RECEIPT, without
-from spendloom.session import materialize, run_together
+from spendloom.session import materialize_densely, run_together
 from spendloom.sources.store import Snapshot, TableStore, Transaction
 
 POSTING_TABLES = {"gr_postings": RECEIPT, "ir_postings": INVOICE}
@@ -42,7 +42,7 @@ def take_extract(
     shrink = guards.shrink(table, extracts.present(tracked), extract)
     enforce_guards(records(shrink), LoadOptions(force))
 
-    compared = materialize(extracts.compared(tracked, conform(extract, schema), day))
+    compared = materialize_densely(extracts.compared(tracked, conform(extract, schema), day))
     tracked = tx.write(f"tracked/{table}", extracts.numbered(compared, last["postings"]))
     changed = tracked.where("change IS NOT NULL").withColumn("delivered_on", F.lit(day))
     tallies, *_ = run_together(

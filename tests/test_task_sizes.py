@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from spendloom.operators import balances
+from spendloom.operators import balances, extracts
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
-from spendloom.plans import books, quality
+from spendloom.plans import books, quality, tracking
 from spendloom.plans.datasets import Datasets
 from spendloom.sources.store import TableStore
-from tests.support import bag, final_plan, line, posting, write_inputs
+from tests.support import TODAY, bag, final_plan, line, posting, write_inputs
 
 LINES = 200
 
@@ -77,3 +77,19 @@ def test_reconciling_compares_postings_in_bounded_tasks(narrow_spark, inputs):
     gone = differing.where("new IS NULL").select("old.*")
     assert bag(gone) == bag(booked.where("source_seq = 7"))
     assert differing.count() == 2
+
+
+def test_an_extract_meets_the_tracked_postings_in_one_shuffle(narrow_spark, spark, inputs):
+    store, first = TableStore(spark), Datasets(spark, inputs).table("gr_postings")
+    with store.transaction() as tx:
+        tracking.take_extract(tx, "gr_postings", first, TODAY)
+    tracked = TableStore(narrow_spark, store.root).read("tracked/gr_postings")
+    receipts = Datasets(narrow_spark, inputs).table("gr_postings")
+    repeat = receipts.where("source_seq = 1").withColumn("source_seq", receipts.source_seq + LINES)
+    compared = extracts.compared(tracked, receipts.where("source_seq != 2").union(repeat), TODAY)
+    assert shuffles(final_plan(compared)) == [("spelling", 2 * LINES // 4)]
+    assert bag(compared.select("change", "occurrence")) == {
+        (None, 1): LINES - 1,
+        ("vanished", 1): 1,
+        ("added", 2): 1,
+    }
