@@ -124,18 +124,16 @@ def adjustments(
     )
 
 
-def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFrame:
+def reopened(
+    batch: DataFrame, terms: DataFrame, balances: DataFrame, expected_rows: int = 0
+) -> DataFrame:
     """The terms of each known line in a batch, the ``first_month`` to restate and its ``opening``.
 
     A line starts afresh if it has no balances yet or its price or kind has changed since. So does
     one with postings in the month of the placeholder date, which are numbered with undated ones.
     ``turned_simple`` marks the lines whose invoices are in the ledger and no longer belong there.
     """
-    touched = (
-        batch.groupBy("po_line_id")
-        .agg(F.min("posting_month").alias("first_month"))
-        .join(terms, "po_line_id")
-    )
+    touched = _with_first_month(batch, terms, expected_rows)
     still_holds = f"pricing <=> {_PRICING} AND posting_month != '{UNDATED:%Y-%m}'"
     earlier = "if(posting_month < first_month, posting_month, NULL)"
     carried = (
@@ -155,23 +153,24 @@ def reopened(batch: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFra
     )
 
 
-def outdated(history: DataFrame, terms: DataFrame, balances: DataFrame) -> DataFrame:
+def outdated(
+    history: DataFrame, terms: DataFrame, balances: DataFrame, expected_rows: int = 0
+) -> DataFrame:
     """The known lines whose books don't reflect their terms, with the ``reason`` and first month.
 
     A ``new_line`` had postings before any export listed it. A ``reclassified`` one has turned
     simple or complex, and a ``repriced`` one has another ordered quantity or value.
     """
-    booked = balances.select("po_line_id", "pricing").distinct()
+    priced = balances.select("po_line_id", "pricing")
+    booked = in_bounded_tasks(priced, expected_rows, "po_line_id").distinct()
     reason = f"""
         CASE WHEN pricing IS NULL THEN 'new_line'
              WHEN pricing.is_simple != is_simple THEN 'reclassified'
              WHEN NOT pricing <=> {_PRICING} THEN 'repriced' END"""
     return (
-        history.groupBy("po_line_id")
-        .agg(F.min("posting_month").alias("posting_month"))
-        .join(terms, "po_line_id")
+        _with_first_month(history, terms, expected_rows)
         .join(booked, "po_line_id", "left")
-        .selectExpr("po_line_id", "posting_month", f"{reason} AS reason")
+        .selectExpr("po_line_id", "first_month AS posting_month", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )
 
@@ -229,6 +228,17 @@ def monthly_balances(restated: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_month(postings: DataFrame, terms: DataFrame, expected_rows: int) -> DataFrame:
+    """The terms of the lines that have postings, with the ``first_month`` of those.
+
+    The joins by line that follow share these tasks, so they are sized for the ``expected_rows`` of
+    the whole history. A busy line has shrunk to one row before it is dealt.
+    """
+    months = postings.groupBy("po_line_id").agg(F.min("posting_month").alias("first_month"))
+    months, terms = (in_bounded_tasks(t, expected_rows, "po_line_id") for t in (months, terms))
+    return months.join(terms, "po_line_id")
+
+
 def _opening(name: str, scale: int) -> str:
     """An opening figure in a type that leaves Spark room to add without giving up decimals."""
     return f"CAST(coalesce(opening.{name}, 0) AS decimal(30,{scale}))"

@@ -22,7 +22,7 @@ from spendloom.functions.identifiers import UNDATED
 from spendloom.operators import balances, ledger
 from spendloom.operators.columns import empty_table, union_all
 from spendloom.operators.postings import Journal
-from spendloom.operators.skew import HotKeys
+from spendloom.operators.skew import HotKeys, in_bounded_tasks
 from spendloom.plans.datasets import Datasets
 from spendloom.plans.defaults import LAST_WEEK, PREVIOUS_RUN_TIME
 from spendloom.schemas import ADJUSTMENTS, BALANCES, REVALUATIONS
@@ -177,8 +177,8 @@ def revalue(store: TableStore, terms: DataFrame, books: Books = COST_BOOKS) -> N
     if not state.has(books.postings):
         return
     with scratch_scope():
-        before = state.read(books.balances)
-        lines = materialize(balances.outdated(state.read(books.postings), terms, before))
+        before, history = state.read(books.balances), state.read(books.postings)
+        lines = materialize(balances.outdated(history, terms, before, history.count()))
         if not (reasons := dict(lines.groupBy("reason").count().collect())):
             return
         with store.transaction() as tx:
@@ -237,7 +237,8 @@ def _restate(
     Returns the numbers of rows written, and the balances of the restated months.
     The ledger rows and months of ``withdrawn`` postings go, unless the restatement still has them.
     """
-    lines = materialize(balances.reopened(touched, terms, _table(tx, books.balances, BALANCES)))
+    booked, received = _table(tx, books.balances, BALANCES), tx.read(books.postings).count()
+    lines = materialize(balances.reopened(touched, terms, booked, received))
     figures = lines.agg(F.min("first_month"), F.bool_or("turned_simple"), F.count("*"))
     first_month, some_turned, line_count = figures.first()
 
@@ -273,9 +274,10 @@ def _restate(
 
 def _as_loaded(terms: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """The terms of the active stored lines at their stored price; of two, the smaller id counts."""
+    size, active = stored_lines.count(), stored_lines.where("is_active")
+    active, terms = (in_bounded_tasks(rows, size, "po_line_id") for rows in (active, terms))
     prices = (
-        stored_lines.where("is_active")
-        .groupBy("po_line_id")
+        active.groupBy("po_line_id")
         .agg(F.expr("min_by(struct(ordered_qty, po_value_usd), po_line_item_id) AS price"))
         .select("po_line_id", "price.*")
     )

@@ -93,3 +93,19 @@ def test_an_extract_meets_the_tracked_postings_in_one_shuffle(narrow_spark, spar
         ("vanished", 1): 1,
         ("added", 2): 1,
     }
+
+
+@pytest.mark.parametrize("step", [balances.outdated, balances.reopened])
+def test_lines_meet_their_balances_in_bounded_tasks(spark, narrow_spark, inputs, step):
+    store, first = TableStore(spark), Datasets(spark, inputs)
+    with store.transaction() as tx:
+        books.post_batch(tx, first.postings, first.line_terms)
+    state = TableStore(narrow_spark, store.root).current()
+    history, booked = state.read(books.COST_BOOKS.postings), state.read(books.COST_BOOKS.balances)
+    terms = Datasets(narrow_spark, inputs).line_terms
+    repriced = terms.withColumn("po_value_usd", terms.ordered_qty.cast("decimal(18,2)"))
+    lines = step(history, repriced, booked, 2 * LINES)
+    plan = final_plan(lines)
+    assert shuffles(plan)[0] == ("po_line_id", 2 * LINES // 4)
+    assert "AQEShuffleRead" not in plan.split("Exchange")[0]
+    assert lines.count() == LINES and bag(lines) == bag(step(history, repriced, booked))
