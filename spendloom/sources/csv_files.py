@@ -15,6 +15,7 @@ from spendloom.functions.dates import ISO_DAY
 from spendloom.functions.identifiers import UNDATED
 from spendloom.functions.text import empty_as_null, first_match, reads_as, strip
 from spendloom.operators.columns import require_columns, union_all
+from spendloom.operators.skew import task_rows
 from spendloom.schemas import TEXT, record
 from spendloom.sources.files import Files
 from spendloom.sources.headers import UNREADABLE, Layout, list_files, literal_path, with_types
@@ -47,10 +48,14 @@ PREPARED_DEFAULTS = {
 
 
 def write_csv(rows: DataFrame, folder: str, gzip: bool = False) -> None:
-    """Write a new folder of CSV files. Text is not trimmed, and code lists become ``{A,B}``."""
+    """Write a new folder of CSV files. Text is not trimmed, and code lists become ``{A,B}``.
+
+    One task has to read back a whole file, so no file gets more than a task's share of rows.
+    """
     lists = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     flat = rows.withColumns({name: codes_to_text(name) for name in lists})
-    flat.write.options(**(_GZIP if gzip else {})).csv(
+    writer = flat.write.option("maxRecordsPerFile", task_rows(rows.sparkSession))
+    writer.options(**(_GZIP if gzip else {})).csv(
         folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
     )
 

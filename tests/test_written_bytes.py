@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from spendloom.operators.skew import TASK_ROWS_SETTING
 from spendloom.sources.arrangement import Arrangement
+from spendloom.sources.csv_files import write_csv
 from spendloom.sources.store import TableStore
 from tests.support import bag
 
@@ -21,3 +23,11 @@ def test_tables_and_their_amendments_are_stored_densely(spark, tmp_path, arrange
         tx.amend("days", rows.where("id >= 10"), ["id"])
     assert codecs(tmp_path) == {"ZSTD"}
     assert bag(tx.read("days")) == bag(rows)
+
+
+def test_no_csv_file_holds_more_rows_than_a_task_should_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 10)
+    write_csv(session.range(35, numPartitions=1), str(tmp_path / "export"))
+    files = [file.read_text().split() for file in sorted(tmp_path.glob("export/*.csv"))]
+    assert files == [["id", *map(str, range(n, min(n + 10, 35)))] for n in range(0, 35, 10)]
