@@ -12,12 +12,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.errors import ValidationFailed
 from spendloom.llm.sampling import draw, varied_sample
-from spendloom.llm.texts import logistic, per_text
+from spendloom.llm.texts import logistic, per_text, release_memory
 from spendloom.operators.columns import literal_table
 from spendloom.session import materialize
 
@@ -150,6 +151,18 @@ def _prediction(model: LanguageModel) -> Column:
 
 def _profile(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     """The roots of the shares of a text's hashed n-grams, a sparse unit vector, and a bias."""
+    if (counted := _gram_counts(text)) is None:
+        return None
+    features, counts = counted
+    return features, _root_shares(counts)
+
+
+def _root_shares(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(counts / counts[-1])
+
+
+def _gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+    """The hashed n-grams of a text and their counts. The last, the bias, counts all of them."""
     spaced = f" {text.decode(errors='replace').lower()} "
     points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     letters = np.char.isalpha(points.view("U1"))
@@ -164,16 +177,31 @@ def _profile(text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     counts = np.bincount(grams, minlength=2**_FEATURE_BITS + 1)
     counts[-1] = len(grams)
     features = np.flatnonzero(counts > 0)
-    return features, np.sqrt(counts[features] / len(grams))
+    return features, counts[features]
+
+
+def _packed_profile(text: bytes) -> tuple[bytes, bytes, int] | None:
+    """``_gram_counts`` in the narrowest integers: mostly three bytes a feature, and the total."""
+    if (counted := _gram_counts(text)) is None:
+        return None
+    features, counts = counted
+    narrow = counts[:-1].astype(np.min_scalar_type(counts[:-1].max()))
+    return features.astype(np.uint16).tobytes(), narrow.tobytes(), int(counts[-1])
+
+
+def _unpacked_profile(features: bytes, counts: bytes, total: int) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.frombuffer(features, np.uint16)
+    narrow = np.frombuffer(counts, f"u{len(counts) // (len(cells) - 1)}")
+    return cells, _root_shares(np.append(narrow, total)).astype(np.float32)
 
 
 def _examples(sample: DataFrame) -> DataFrame:
-    """The ``lang`` and ``profile`` of the sampled texts and their excerpts."""
+    """The ``lang`` and packed ``profile`` of the sampled texts and their excerpts."""
     whole = F.col("text").cast("string")
     excerpt = F.substring(whole, F.pmod("draw", F.length(whole) + 1), 8 + F.pmod("draw", F.lit(61)))
     texts = sample.select("label", F.explode(F.array(whole, excerpt)).alias("text"))
-    result = "struct<features: array<int>, values: array<float>>"
-    profile = per_text(lambda: _profile, result, F.col("text"))
+    result = "struct<features: binary, counts: binary, total: bigint>"
+    profile = per_text(lambda: _packed_profile, result, F.col("text"))
     return texts.select(F.col("label").alias("lang"), draw(), profile.alias("profile"))
 
 
@@ -209,11 +237,14 @@ def _train_contests(
 
 def _train_machine(duel: pa.Table) -> pa.Table:
     """A hinge-loss machine by dual coordinate descent (Hsieh and others, 2008)."""
-    rows = duel.drop_null().sort_by([("draw", "ascending"), ("side", "ascending")])
-    examples = [
-        (profile["features"].values.to_numpy(), side * profile["values"].values.to_numpy())
-        for profile, side in zip(rows["profile"], rows["side"].to_pylist(), strict=True)
-    ]
+    release_memory()
+    # Only the row numbers are sorted: filtering or sorting the table would copy every profile.
+    order = pc.sort_indices(duel, [("draw", "ascending"), ("side", "ascending")])
+    profiles, sides, examples = duel["profile"], duel["side"].to_pylist(), []
+    for row in order.to_pylist():
+        if packed := profiles[row].as_py():
+            features, values = _unpacked_profile(**packed)
+            examples.append((features, sides[row] * values))
     weights, duals = np.zeros(2**_FEATURE_BITS + 1, np.float32), np.zeros(len(examples))
     shuffle = np.random.default_rng(0).permutation
     for _ in range(_MAX_EPOCHS):

@@ -24,11 +24,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.texts import cut_bytes, joined_bytes, offsets_of, slices, text_bytes
+from spendloom.llm.texts import (
+    cut_bytes,
+    joined_bytes,
+    offsets_of,
+    release_memory,
+    slices,
+    text_bytes,
+)
 from spendloom.llm.tokens import ID_BYTES, ID_TYPE, TokenizerFile
 from spendloom.operators.skew import HotKeys
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _TEXT_BYTES_PER_TOKEN = 4
 _PIECE = pa.schema(
     [
@@ -195,6 +202,7 @@ def _cut_pieces(
 
 
 def _pack_group(group: pa.Table, capacity: int, trims: int) -> pa.Table:
+    release_memory()
     whole = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
     item, skipped, lengths = np.array(trim_overflow(whole["length"].to_pylist(), capacity, trims)).T
     sequence, offset = np.empty((2, len(item)), np.int64)

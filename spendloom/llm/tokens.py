@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from spendloom.llm.texts import cut_bytes, joined_bytes
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
-# About 60 MB in each worker. This affects only speed.
+# About 12 MB in each worker. This affects only speed.
 _CACHED_WORDS = 400_000
 # The letters of ASCII and the accented ones of Latin-1.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -78,17 +79,31 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
 
 
 def _encode_by_word(encode: Callable[[bytes], bytes], known: dict, texts: pa.Array) -> list[bytes]:
-    # The words met first are the commonest, so the latest make room.
-    while len(known) > _CACHED_WORDS:
-        known.popitem()
     words, firsts = _words(texts)
     numbered = words.dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-    encoded = [known.get(word) or known.setdefault(word, encode(word)) for word in distinct]
-    ids, offsets = joined_bytes(pa.array(encoded, pa.binary()).take(numbered.indices))
+    encoded = _encode_distinct(encode, known, numbered.dictionary)
+    ids, offsets = joined_bytes(encoded.take(numbered.indices))
     return cut_bytes(ids, offsets[firsts]).to_pylist()
 
 
+def _encode_distinct(encode: Callable[[bytes], bytes], known: dict, distinct: pa.Array) -> pa.Array:
+    """The ids of each word. ``known`` remembers words and their ids in two Arrow arrays.
+
+    As Python objects they would take several times the memory, which a worker seldom gives back.
+    """
+    words, ids = (known.get(name, distinct[:0]) for name in ("words", "ids"))
+    places, rows = pc.index_in(words, distinct), np.full(len(distinct), -1)
+    rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    new = distinct.filter(rows < 0)
+    rows[rows < 0] = len(words) + np.arange(len(new))
+    fresh = pa.array(map(encode, new.to_pylist()), pa.binary())
+    ids = pa.concat_arrays([ids, fresh])
+    # The words met first are the commonest, so the latest go without a place.
+    if (room := _CACHED_WORDS - len(words)) > 0:
+        known.update(words=pa.concat_arrays([words, new[:room]]), ids=ids[:_CACHED_WORDS])
+    return ids.take(rows)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the first word of each text.
 

@@ -71,6 +71,25 @@ def test_predictions_equal_a_plain_count_of_grams_and_votes(model):
         assert model.predict(text.encode())[:2] == (family, winner(model.contests[family], text))
 
 
+@pytest.mark.parametrize("repeats", [1, 300, 70_000])
+def test_a_packed_profile_loses_nothing(repeats):
+    text = f"{prose(1, 40, NORDIC)} {'ab ' * repeats}"
+    features, values = languages._profile(text.encode())
+    cells, shares = languages._unpacked_profile(*languages._packed_profile(text.encode()))
+    assert cells.tolist() == features.tolist()
+    assert shares.tolist() == values.astype(np.float32).tolist()
+
+
+def test_training_examples_travel_in_under_four_bytes_a_feature(spark):
+    texts = [prose(n, 100, NORDIC) for n in range(20)]
+    drawn = labelled(spark, [(text, "da") for text in texts]).selectExpr(
+        "lang AS label", "binary(text) AS text", "xxhash64(text) AS draw"
+    )
+    features = sum(len(languages._profile(text.encode())[0]) for text in texts)
+    profiles = languages._examples(drawn).toArrow()["profile"]
+    assert len(profiles) == 2 * len(texts) and profiles.nbytes < 4 * features
+
+
 def test_a_tie_goes_to_the_first_label():
     undecided = languages.Contest(("da", "no", "sv"), np.zeros((1, 3)))
     assert undecided.decide(np.array([0]), np.array([1.0])) == ("da", 0.5)

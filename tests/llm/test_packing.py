@@ -3,12 +3,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spendloom.llm import packing, queries
+from spendloom.llm import packing, queries, tokens
 from tests.llm.corpus import ODD_ROWS, documents, prose, records, sample
 from tests.support import bag
 
@@ -121,3 +122,20 @@ def test_the_sample_is_packed_with_little_padding(spark, medium_dir):
     assert not any(map(len, unplaced.values()))
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 2048 and sum(lengths) > 0.985 * 2048 * len(lengths)
+
+
+def test_remembered_words_are_few_bytes_and_a_full_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
+    known, asked = {}, []
+
+    def encode(word):
+        asked.append(word)
+        return word[::-1]
+
+    for first, last in ((0, 30), (20, 80), (0, 0), (0, 100)):
+        words = [b"w%d" % n for n in range(first, last)]
+        asked.clear()
+        ids = tokens._encode_by_word(encode, known, pa.array([b" ".join(words), b""]))
+        assert ids == [b"".join(word[::-1] for word in words), b""]
+    assert asked == words[50:]
+    assert sum(column.nbytes for column in known.values()) < 20 * 50
