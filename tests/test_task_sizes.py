@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from spendloom.operators import balances, extracts
+from spendloom.operators import balances, extracts, merge
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
-from spendloom.plans import books, quality, tracking
+from spendloom.plans import books, quality, stages, tracking
 from spendloom.plans.datasets import Datasets
+from spendloom.sources.arrangement import Arrangement
 from spendloom.sources.store import TableStore
 from tests.support import TODAY, bag, final_plan, line, posting, write_inputs
 
@@ -109,3 +110,25 @@ def test_lines_meet_their_balances_in_bounded_tasks(spark, narrow_spark, inputs,
     assert shuffles(plan)[0] == ("po_line_id", 2 * LINES // 4)
     assert "AQEShuffleRead" not in plan.split("Exchange")[0]
     assert lines.count() == LINES and bag(lines) == bag(step(history, repriced, booked))
+
+
+def test_a_busy_line_does_not_make_a_load_shuffle_the_stored_lines(skewed_spark):
+    lines = skewed_spark.range(50).selectExpr(
+        "string(id) AS po_line_id", "concat('id-', id) AS po_line_item_id", "id != 1 AS is_active"
+    )
+    buckets = Arrangement(["po_line_id"], 8)
+    with TableStore(skewed_spark).transaction() as tx:
+        stored = tx.write("lines", buckets.dealt(lines), arrangement=buckets)
+    facts = skewed_spark.range(200).selectExpr("id", "string(if(id < 60, id, 0)) AS po_line_id")
+    resolved = merge.under_stored_ids(facts, stored, True)
+    assert shuffles(final_plan(resolved)) == [("po_line_id", 8)]
+    expected = [(n, f"id-{n if n < 60 else 0}") for n in range(200) if n != 1 and not 50 <= n < 60]
+    assert bag(resolved) == dict.fromkeys(expected, 1)
+
+
+def test_requisitions_meet_their_lines_without_another_shuffle(skewed_spark, inputs):
+    data = Datasets(skewed_spark, inputs)
+    with TableStore(skewed_spark).transaction() as tx:
+        requisitions = stages.enrich_lines(data, tx)
+    assert tx.arrangement("transform/requisitions") == data.line_buckets
+    assert requisitions.count() == LINES
