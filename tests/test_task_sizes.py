@@ -5,12 +5,14 @@ import re
 import pytest
 
 from spendloom.operators import balances, extracts, merge
+from spendloom.operators.columns import conform
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
-from spendloom.plans import books, quality, stages, tracking
+from spendloom.plans import books, loaders, quality, stages, tracking
 from spendloom.plans.datasets import Datasets
-from spendloom.sources.arrangement import Arrangement
-from spendloom.sources.store import TableStore
-from tests.support import TODAY, bag, final_plan, line, posting, write_inputs
+from spendloom.schemas import PREPARED
+from spendloom.sources.arrangement import Arrangement, bucket_count
+from spendloom.sources.store import TableStore, Transaction
+from tests.support import NOW, TODAY, bag, final_plan, line, posting, write_inputs
 
 LINES = 200
 
@@ -132,3 +134,63 @@ def test_requisitions_meet_their_lines_without_another_shuffle(skewed_spark, inp
         requisitions = stages.enrich_lines(data, tx)
     assert tx.arrangement("transform/requisitions") == data.line_buckets
     assert requisitions.count() == LINES
+
+
+@pytest.mark.parametrize("rows", [4 * 10**6, 10**8, 10**10])
+def test_a_bucket_stays_of_bounded_size_however_large_its_table(spark, rows):
+    assert 250_000 <= rows / bucket_count(spark, rows) < 500_000
+    assert 500_000 <= rows / bucket_count(spark, rows, by_month=True) < 1_000_000
+
+
+def test_a_load_takes_more_buckets_for_more_rows(narrow_spark):
+    rows = narrow_spark.range(100).selectExpr("string(id) AS wbs_number", "'Project' AS wbs_source")
+    with TableStore(narrow_spark).transaction() as tx:
+        loaders.load_wbs_details(tx, conform(rows, PREPARED["wbs_details"]), NOW)
+    assert tx.arrangement("wbs_details").buckets == 16
+    assert bag(tx.read("wbs_details").select(rows.columns)) == bag(rows)
+
+
+def test_a_staged_run_shuffles_by_line_only_to_clean(skewed_spark, tmp_path, monkeypatch):
+    write, bucketed = Transaction.write, {}
+
+    def recorded(tx, table, rows, part=None, arrangement=None):
+        if arrangement:
+            bucketed[table] = rows
+        return write(tx, table, rows, part, arrangement)
+
+    monkeypatch.setattr(Transaction, "write", recorded)
+    monkeypatch.setattr("spendloom.sources.arrangement._MIN_BUCKET_ROWS", 1)
+    ids = [f"1-{n}" for n in range(20)]
+    keys = [*ids, *["1-0", "9-9", None] * 15, "9-8"]
+    inputs = write_inputs(
+        tmp_path,
+        po_lines=list(map(line, ids)),
+        gr_postings=[posting(key, 5, 2) for key in keys],
+        ir_postings=[posting(key, 6, 3) for key in keys],
+    )
+    data, store = Datasets(skewed_spark, inputs), TableStore(skewed_spark)
+    prepared = stages.run_stages(data, store)
+    reports = store.current().reports
+    assert reports["clean/gr_postings"] == {"zero_quantity": 0, "no_line": 31, "kept": 35}
+    assert reports["transform/cost_ledger"] == {"rows": 70, "total_cost_impact": "1050.00"}
+    assert bag(store.read("prepared/po_transactions")) == bag(data.transactions)
+
+    as_stored = ("po_line_id", "po_line_id AS po_line_item_id", "true AS is_active")
+    lines = prepared["po_line_items"].selectExpr(*as_stored)
+    resolved = merge.under_stored_ids(prepared["po_transactions"], lines, True)
+    assert bag(resolved.select("po_line_item_id")) == bag(data.transactions.select("po_line_id"))
+    assert shuffles(final_plan(bucketed["clean/gr_postings"])) == [("po_line_id", 8)]
+    assert shuffles(final_plan(bucketed["transform/cost_ledger"])) == []
+    # The only shuffle lists the busy lines.
+    assert len(shuffles(final_plan(resolved))) == 1
+
+
+def test_lines_are_counted_even_if_none_reaches_a_bucket(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path, po_lines=[line("1-1", valuation_class="7800")], gr_postings=[posting("1-1", 5, 2)]
+    )
+    store = TableStore(spark)
+    assert stages.run_stages(Datasets(spark, inputs), store, "clean")["po_lines"].isEmpty()
+    reports = store.current().reports
+    assert reports["clean/po_lines"] == {"valuation_class": 1, "nis_line": 0, "kept": 0}
+    assert reports["clean/gr_postings"] == {"zero_quantity": 0, "no_line": 1, "kept": 0}
