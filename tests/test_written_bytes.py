@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom.operators.skew import TASK_ROWS_SETTING
+from spendloom.session import materialize
 from spendloom.sources.arrangement import Arrangement
 from spendloom.sources.csv_files import write_csv
 from spendloom.sources.store import TableStore
-from tests.support import bag
+from tests.support import bag, session_with_scratch
 
 
 def codecs(folder):
@@ -31,3 +32,19 @@ def test_no_csv_file_holds_more_rows_than_a_task_should_read(spark, tmp_path):
     write_csv(session.range(35, numPartitions=1), str(tmp_path / "export"))
     files = [file.read_text().split() for file in sorted(tmp_path.glob("export/*.csv"))]
     assert files == [["id", *map(str, range(n, min(n + 10, 35)))] for n in range(0, 35, 10)]
+
+
+def test_only_columns_that_repeat_get_a_dictionary(spark, tmp_path):
+    session = session_with_scratch(spark, tmp_path / "scratch")
+    rows = session.range(1_000, numPartitions=1).selectExpr(
+        "string(id % 2) AS po_line_id",
+        "CAST(id % 2 AS decimal(18,2)) AS amount",
+        "DATE '2025-01-01' AS day",
+    )
+    with TableStore(session, tmp_path / "store").transaction() as tx:
+        buckets = Arrangement(["po_line_id"], 2, "day")
+        copies = [materialize(rows), tx.write("a", rows), tx.write("b", rows, arrangement=buckets)]
+    assert [bag(copy) for copy in copies] == [bag(rows)] * 3
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.rglob("*.parquet")]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page} == {"day"}
