@@ -103,11 +103,10 @@ def with_broken_rules(rows: DataFrame, contract: Contract) -> DataFrame:
         rules.append(Rule(key.name, f"is_repeated OR {any_null(*key.columns)}", key.severity))
     rules.sort(key=lambda rule: rule.name)
     broken = F.array_compact(F.array(*(F.when(rule.test, rule.name) for rule in rules)))
-    errors = F.array(*(F.lit(rule.name) for rule in rules if rule.severity == ERROR))
-    severity = F.when(F.arrays_overlap("broken_rules", errors), ERROR)
-    return marked.select(*rows.columns, broken.alias("broken_rules")).withColumn(
-        "severity", severity.when(F.size("broken_rules") > 0, WARNING)
-    )
+    # Not derived from the list of names, so that a filter on it builds no list for sound rows.
+    worst_first = sorted(rules, key=lambda rule: rule.severity != ERROR)
+    severity = F.coalesce(*(F.when(rule.test, rule.severity) for rule in worst_first))
+    return marked.select(*rows.columns, broken.alias("broken_rules"), severity.alias("severity"))
 
 
 def tally(failing: DataFrame, contract: Contract, checked_rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.operators import cases, checks, wbs
+from spendloom.operators import cases, checks, ledger, wbs
 from spendloom.operators.checks import Contract
 from spendloom.operators.columns import empty_table, records, union_all
 from spendloom.plans.datasets import Datasets
@@ -70,8 +70,8 @@ def quarantine_cases(
 
 
 def _check(data: Datasets, store: TableStore) -> DataFrame:
-    spark, subjects = data.spark, _subjects(data)
     with scratch_scope(), store.transaction() as tx:
+        spark, subjects = data.spark, _subjects(data)
         sorting = (partial(_sort_out, tx, name, subject) for name, subject in subjects.items())
         reports = list(zip(subjects.values(), run_together(spark, *sorting), strict=True))
         for table in PREPARED:
@@ -106,16 +106,26 @@ def _quarantined(store: Snapshot, datasets: Iterable[str]) -> DataFrame:
 
 
 def _subjects(data: Datasets) -> dict[str, _Subject]:
-    reports, entries = data.table("wbs_reports"), wbs.with_standing(data.wbs_entries)
+    """The rows are read several times, so each dataset is computed once into a scratch table."""
+    data = data.using(journal=data.journal, wbs_entries=data.wbs_entries)
+    (lines, transactions), exposures, reports, entries, details, reservations = run_together(
+        data.spark,
+        partial(_lines_and_transactions, data),
+        lambda: materialize(data.exposures),
+        lambda: materialize(wbs.known_levels(data.table("wbs_reports"))),
+        lambda: materialize(wbs.with_standing(data.wbs_entries)),
+        lambda: materialize(data.wbs_details),
+        lambda: materialize(data.reservations),
+    )
     exposures_contract = partial(checks.exposures_contract, business=data.rules)
     listed = {
-        "po_line_items": (data.line_items, checks.line_items_contract, "po_line_id"),
-        "po_transactions": (data.transactions, checks.transactions_contract, "transaction_id"),
-        "grir_exposures": (data.exposures, exposures_contract, "po_line_id"),
-        "wbs_reports": (wbs.known_levels(reports), checks.wbs_cells_contract, "source_seq"),
+        "po_line_items": (lines, checks.line_items_contract, "po_line_id"),
+        "po_transactions": (transactions, checks.transactions_contract, "transaction_id"),
+        "grir_exposures": (exposures, exposures_contract, "po_line_id"),
+        "wbs_reports": (reports, checks.wbs_cells_contract, "source_seq"),
         "wbs_entries": (entries, checks.wbs_entries_contract, "source_seq", "entry_position"),
-        "wbs_details": (data.wbs_details, checks.wbs_details_contract, "wbs_number"),
-        "reservations": (data.reservations, checks.reservations_contract, "source_seq"),
+        "wbs_details": (details, checks.wbs_details_contract, "wbs_number"),
+        "reservations": (reservations, checks.reservations_contract, "source_seq"),
     }
     return {
         name: _Subject(rows, contract_of(rows), key, name if name in PREPARED else "wbs_details")
@@ -123,13 +133,19 @@ def _subjects(data: Datasets) -> dict[str, _Subject]:
     }
 
 
+def _lines_and_transactions(data: Datasets) -> tuple[DataFrame, DataFrame]:
+    """The lines take their balances from the transactions, so the ledger is worked out once."""
+    transactions = materialize(ledger.transactions(data.ledger, "is_closed"))
+    totals = ledger.cost_totals(transactions.where("NOT is_closed"))
+    return materialize(data.using(cost_totals=totals).line_items), transactions.drop("is_closed")
+
+
 def _sort_out(tx: Transaction, dataset: str, subject: _Subject) -> list[dict]:
     """Write a dataset's quarantine and, if it is a prepared table, its sound rows; report."""
-    rows = materialize(subject.rows)
-    judged = checks.with_broken_rules(rows, subject.contract)
+    judged = checks.with_broken_rules(subject.rows, subject.contract)
     row_key = F.concat_ws("-", *subject.key).alias("row_key")
     failing = judged.where("severity IS NOT NULL").select(row_key, "*")
-    actions = [partial(tx.write, f"quarantine/{dataset}", failing), rows.count]
+    actions = [partial(tx.write, f"quarantine/{dataset}", failing), subject.rows.count]
     if dataset in PREPARED:
         sound = judged.where(f"severity IS DISTINCT FROM '{checks.ERROR}'")
         actions.append(partial(tx.write, f"sound/{dataset}", sound.select(PREPARED[dataset].names)))
