@@ -2,13 +2,14 @@
 
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spendloom.operators import components, spend
+from spendloom.operators import components, skew, spend
 from spendloom.operators.ordering import with_position
 from spendloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, RunningSum
 from spendloom.plans import profiles
@@ -83,6 +84,17 @@ def test_wide_and_uneven_gaps_in_the_sequence_do_not_unbalance_a_running_sum(fac
     assert largest_task_share(summed) < 0.2
 
 
+def test_the_rows_of_a_busy_key_find_their_blocks_in_compiled_code(facts):
+    assert "lambda" not in final_plan(running(facts, HotKeys.find(facts, "key")))
+
+
+@pytest.mark.parametrize("cuts", [[], [3], [1, 1, 4, 9], list(range(0, 16_382, 2))])
+def test_blocks_equal_a_binary_search(spark, cuts):
+    values = range(-2, max(cuts, default=0) + 3)
+    placed = skew._with_block(spark.range(values.start, values.stop).toDF("source_seq"), cuts)
+    assert by_key(placed, "source_seq", "block") == {n: bisect_right(cuts, n) for n in values}
+
+
 def test_every_key_with_a_real_share_of_the_table_is_hot(large_spark):
     rows = large_spark.range(200_000).selectExpr("if(id < 100000, id % 50, 50 + id % 150) AS key")
     assert HotKeys.find(rows, "key").values == tuple(range(50))
