@@ -241,10 +241,11 @@ def _restate(
     lines = materialize(balances.reopened(touched, terms, booked, received))
     figures = lines.agg(F.min("first_month"), F.bool_or("turned_simple"), F.count("*"))
     first_month, some_turned, line_count = figures.first()
+    is_small = line_count <= _MAX_BROADCAST_LINES
 
     def in_reach(history: DataFrame) -> DataFrame:
         later = history.where(F.col("posting_month") >= first_month)
-        if line_count > _MAX_BROADCAST_LINES:
+        if not is_small:
             return later
         # A small batch must not shuffle the history of the lines that it leaves alone.
         return later.join(F.broadcast(lines.select("po_line_id")), "po_line_id", "left_semi")
@@ -260,13 +261,12 @@ def _restate(
 
     def amend_ledger() -> None:
         removed = union_all(rows.select(*books.key) for rows in struck) if struck else None
-        tx.amend(books.ledger, books.shape(entered), books.key, removed=removed)
+        tx.amend(books.ledger, books.shape(entered), books.key, removed=removed, gather=is_small)
 
     def amend_balances() -> DataFrame:
         by_line = journal.hot.in_lanes(restated, lambda rows, _: balances.monthly_balances(rows))
-        months = materialize_densely(by_line)
-        tx.amend(books.balances, months, ("po_line_id", "posting_month"), removed=withdrawn)
-        return months
+        key = ("po_line_id", "posting_month")
+        return tx.amend(books.balances, by_line, key, removed=withdrawn, gather=is_small)
 
     _, ledger_rows, months = run_together(tx.spark, amend_ledger, entered.count, amend_balances)
     return {"ledger_rows": ledger_rows, "balance_rows": months.count()}, months

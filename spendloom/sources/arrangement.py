@@ -11,12 +11,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.functions.dates import month_label
-from spendloom.operators.columns import keep_first, union_all
+from spendloom.operators.columns import union_all
 from spendloom.operators.skew import task_rows
 from spendloom.schemas import FLAG, INT, TEXT, record
 from spendloom.session import parquet_writer, task_count
@@ -53,14 +53,21 @@ class Arrangement:
         with _external_table(rows.sparkSession) as name:
             writer.bucketBy(self.buckets, *self.key).saveAsTable(name, "parquet", path=path)
 
-    def write_amendment(self, rows: DataFrame, removed: DataFrame | None, path: str) -> None:
+    def write_amendment(
+        self, rows: DataFrame, removed: DataFrame | None, path: str, gather: bool = True
+    ) -> DataFrame:
+        """Write the next amendment, and return a scan of its ``rows``."""
+        schema = rows.schema
         if removed is not None:
             gone = removed.select(*self.key, *filter(None, [self.month_of])).distinct()
             marked = gone.withColumn("is_removed", F.lit(True))
             rows = rows.unionByName(marked, allowMissingColumns=True)
         numbered = rows.withColumn("amendment", F.lit(len(self.amendments)))
-        gathered = numbered.hint("rebalance", *filter(None, [self.month_of]))
-        Arrangement(self.key, month_of=self.month_of).write(gathered, path)
+        if gather:
+            numbered = numbered.hint("rebalance", *filter(None, [self.month_of]))
+        Arrangement(self.key, month_of=self.month_of).write(numbered, path)
+        reader = rows.sparkSession.read.option("recursiveFileLookup", True)
+        return _standing(reader.schema(record(schema, _VERSION)).parquet(path))
 
     def scan(self, spark: SparkSession, schema: StructType, root: str, folder: str) -> DataFrame:
         """The current rows, which Spark knows to be in buckets."""
@@ -109,11 +116,17 @@ def bucket_count(spark: SparkSession, rows: int, by_month: bool = False) -> int:
 
 
 def _amended(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = keep_first(newer, key, [-F.col("amendment"), "is_removed"])
-    standing = latest.where("is_removed IS NULL").drop(*_VERSION.names)
+    # A key has few versions. A grouping or a rank limit would sort them before the shuffle too.
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("amendment"), "is_removed")
+    followed = newer.withColumn("superseded_by", F.lag("amendment").over(newest_first))
+    standing = _standing(followed.where("superseded_by IS NULL").drop("superseded_by"))
     return rows.join(newer, list(key), "left_anti").unionByName(standing).select(rows.columns)
 
 
+def _standing(versions: DataFrame) -> DataFrame:
+    return versions.where("is_removed IS NULL").drop(*_VERSION.names)
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """A name for the catalog entry that buckets require. Dropping the entry touches no file."""

@@ -170,24 +170,28 @@ class Transaction(Snapshot):
         key: Sequence[str],
         part: str = WHOLE,
         removed: DataFrame | None = None,
-    ) -> None:
+        gather: bool = True,
+    ) -> DataFrame:
         """Insert or replace the rows of some keys, each given once, and write no other row.
 
         The keys of the ``removed`` rows leave the table, unless they are among ``rows`` as well.
+        To ``gather`` the rows into few files takes a shuffle, which very many can do without.
+        Returns the given rows, as a scan if they were written by themselves.
         """
+        if not self.has(table, part):
+            return self.write(table, rows, part)
         if self.dry_run or not self.folders(table, part):
-            if self.has(table, part):
-                standing = self.read(table, part).join(rows, list(key), "left_anti")
-                if removed is not None:
-                    standing = standing.join(removed, list(key), "left_anti")
-                rows = standing.unionByName(conform(rows, standing.schema))
-            self.write(table, rows, part)
-            return
+            standing = self.read(table, part).join(rows, list(key), "left_anti")
+            if removed is not None:
+                standing = standing.join(removed, list(key), "left_anti")
+            self.write(table, standing.unionByName(conform(rows, standing.schema)), part)
+            return rows
         earlier, folder = self.arrangement(table, part) or Arrangement(key), self._new_folder(table)
         versions = conform(rows, self._schema(table))
-        earlier.write_amendment(versions, removed, f"{self.root}/{folder}")
+        written = earlier.write_amendment(versions, removed, f"{self.root}/{folder}", gather)
         amended = replace(earlier, amendments=[*earlier.amendments, folder])
         self.commit.arrangements[self.commit.tables[table][part]] = asdict(amended)
+        return written
 
     def compact(self, table: str) -> None:
         """Fold a table's amendments into it, and its appended parts into one. No row changes."""

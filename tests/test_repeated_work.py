@@ -4,7 +4,7 @@ from spendloom.operators import checks, ledger
 from spendloom.operators.checks import WARNING, Contract, Rule
 from spendloom.plans import quarantine
 from spendloom.sources.store import TableStore
-from tests.support import by_key, final_plan, line, posting, write_inputs
+from tests.support import bag, by_key, final_plan, line, posting, steps_above, write_inputs
 
 
 def test_the_quarantine_works_out_the_ledger_once(spark, tmp_path, monkeypatch):
@@ -39,3 +39,23 @@ def test_sound_rows_are_chosen_without_listing_broken_rules(spark):
         3: (["a_odd", "b_high"], "error"),
     }
     assert "lambda" not in final_plan(judged.where("severity IS NULL").select("id"))
+
+
+def test_amended_rows_are_sorted_only_after_their_shuffle(skewed_spark):
+    with TableStore(skewed_spark).transaction() as tx:
+        for version in range(3):
+            rows = skewed_spark.range(version, 4).selectExpr("id", f"'v{version}' AS version")
+            tx.amend("versions", rows, ["id"])
+    assert by_key(tx.read("versions"), "id", "version") == {0: "v0", 1: "v1", 2: "v2", 3: "v2"}
+    above = steps_above(final_plan(tx.read("versions")), "amendment#")
+    assert sum(" Sort [" in step for step in above) == 1
+
+
+def test_a_large_amendment_is_written_as_it_lies_and_read_back(spark):
+    with TableStore(spark).transaction() as tx:
+        tx.write("numbers", spark.range(4))
+        rows = spark.range(2, 8, numPartitions=3)
+        written = tx.amend("numbers", rows, ["id"], removed=spark.range(1, 3), gather=False)
+    assert bag(written) == bag(rows)
+    assert written.selectExpr("input_file_name()").distinct().count() == 3
+    assert sorted(row.id for row in tx.read("numbers").collect()) == [0, 2, 3, 4, 5, 6, 7]
